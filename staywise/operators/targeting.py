@@ -1,0 +1,114 @@
+"""The targeting step of targeted maximum likelihood estimation (van der Laan and Rubin, 2006).
+
+Many effects are estimated at once. Each arm of each effect has one fluctuation parameter, and one Spark
+aggregation advances the search for all of them.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from staywise.functions import named
+from staywise.functions.stats import clip, double_array, expit, logit
+from staywise.session import materialize
+
+PROPENSITY_BOUNDS = (0.05, 0.95)
+OUTCOME_BOUNDS = (0.0005, 0.9995)
+
+# The search converges quadratically, so the error left after a step this small is about its square.
+STEP_TOLERANCE = 1e-6
+MAX_STEP = 4.0
+MAX_PASSES = 100
+
+
+def targeted_effects(predictions: DataFrame, n_effects: int) -> DataFrame:
+    """Average treatment effects with influence-curve standard errors: `effect`, `n`, `psi`, `se`.
+
+    `predictions` has, per effect (numbered from 0) and unit: the arm `a` (0 or 1), the outcome `y` in [0, 1],
+    the propensity `g`, the initial outcome predictions `q1` and `q0`, and `copies`, the number of units that
+    the row stands for. `psi` and `se` are null if an arm is empty or the outcome is constant.
+    """
+    g = clip("g", PROPENSITY_BOUNDS)
+    arms = {
+        "h1": 1 / g,
+        "h0": 1 / (1 - g),
+        "offset1": logit(clip("q1", OUTCOME_BOUNDS)),
+        "offset0": logit(clip("q0", OUTCOME_BOUNDS)),
+    }
+    units = predictions.select("effect", "a", "y", "copies", *named(arms)).persist()
+    try:
+        return materialize(_estimate(units, _solve_fluctuations(units, n_effects)))
+    finally:
+        units.unpersist()
+
+
+@dataclass
+class _Search:
+    """Newton's method for one arm's fluctuation, kept inside the bracket that earlier passes established."""
+
+    epsilon: float = 0.0
+    low: float = -math.inf
+    high: float = math.inf
+    done: bool = False
+
+    def advance(self, sums: Row) -> None:
+        if sums.observed == 0 or sums.unobserved == 0:
+            self.epsilon, self.done = (math.inf if sums.observed else -math.inf), True
+            return
+        # Matching the log odds of the weighted means is the score equation in a nearly linear form.
+        fitted, unfitted = max(sums.fitted, 1e-100), max(sums.unfitted, 1e-100)
+        gap = math.log(sums.observed / sums.unobserved) - math.log(fitted / unfitted)
+        slope = max(sums.slope * (1 / fitted + 1 / unfitted), 1e-100)
+        step = max(-MAX_STEP, min(gap / slope, MAX_STEP))
+        self.low, self.high = (self.epsilon, self.high) if gap > 0 else (self.low, self.epsilon)
+        self.done = abs(step) < STEP_TOLERANCE or self.high - self.low < STEP_TOLERANCE**2
+        inside = self.low <= self.epsilon + step <= self.high and abs(step) < 0.9 * (self.high - self.low)
+        self.epsilon = self.epsilon + step if inside else (self.low + self.high) / 2
+
+
+def _own_arm(prefix: str) -> Column:
+    return F.when(F.col("a") == 1, F.col(f"{prefix}1")).otherwise(F.col(f"{prefix}0"))
+
+
+def _solve_fluctuations(units: DataFrame, n_effects: int) -> Column:
+    """The fluctuation of every arm, as an array indexed by `2 * effect + a`."""
+    arm = 2 * F.col("effect") + F.col("a")
+    observed = units.select("y", "copies", *named({"arm": arm, "h": _own_arm("h"), "offset": _own_arm("offset")}))
+    weight, y, p = F.col("copies") * F.col("h"), F.col("y"), F.col("p")
+    terms = {"observed": y, "unobserved": 1 - y, "fitted": p, "unfitted": 1 - p, "slope": F.col("h") * p * (1 - p)}
+    sums = named({name: F.sum(weight * term) for name, term in terms.items()})
+    fitted = expit(F.col("offset") + F.col("epsilon") * F.col("h"))
+    searches = [_Search() for _ in range(2 * n_effects)]
+    for _ in range(MAX_PASSES):
+        open_searches = double_array(math.nan if search.done else search.epsilon for search in searches)
+        pending = observed.withColumn("epsilon", open_searches[F.col("arm")]).where("NOT isnan(epsilon)")
+        totals = pending.withColumn("p", fitted).groupBy("arm").agg(*sums).collect()
+        for row in totals:
+            searches[row.arm].advance(row)
+        if all(searches[row.arm].done for row in totals):
+            return double_array(search.epsilon for search in searches)
+    raise ArithmeticError(f"the targeting step did not converge in {MAX_PASSES} passes")
+
+
+def _estimate(units: DataFrame, epsilon: Column) -> DataFrame:
+    updated = units.withColumns(
+        {f"t{a}": expit(F.col(f"offset{a}") + epsilon[2 * F.col("effect") + a] * F.col(f"h{a}")) for a in (0, 1)}
+    )
+    contrast = F.col("t1") - F.col("t0")
+    influence = (2 * F.col("a") - 1) * _own_arm("h") * (F.col("y") - _own_arm("t")) + contrast
+    n = F.sum("copies")
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("copies") * value) / n
+
+    spread = F.greatest(mean(influence * influence) - mean(influence) * mean(influence), F.lit(0.0))
+    estimable = (F.min("a") < F.max("a")) & (F.min("y") < F.max("y"))
+    return updated.groupBy("effect").agg(
+        n.alias("n"),
+        F.when(estimable, mean(contrast)).alias("psi"),
+        F.when(estimable, F.sqrt(F.try_divide(spread, n - 1))).alias("se"),
+    )

@@ -1,0 +1,97 @@
+"""Upserts into a Parquet table, for jobs that revise a few keys of a large result.
+
+Each merge adds one folder with the new rows of the keys it changes, so it costs as much as the change and
+never touches earlier files. A folder counts only once Spark has marked it complete, hence a job that stops
+midway leaves the table as it was. Merges carry a label, and a label is applied once, which makes a repeated
+delivery or a replayed micro-batch harmless. A table has one writing job at a time.
+"""
+
+from __future__ import annotations
+
+import re
+import threading
+import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from staywise.sources import files
+
+SNAPSHOT = "snapshot"
+MERGES_PER_SNAPSHOT = 16
+
+_LABEL = r"[\w-]+"
+_FOLDER = re.compile(rf"(\d{{8}})\.({_LABEL})\.[0-9a-f]{{32}}")
+
+
+class Version(NamedTuple):
+    number: int
+    label: str
+    path: str
+
+
+class KeyedTable:
+    """A stored table in which a merge replaces all rows of each key that it mentions."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str):
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+        self.schema = schema
+        self._merging = threading.Lock()
+
+    def versions(self) -> list[Version]:
+        """The completely written versions, oldest first."""
+        matches = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
+        found = [Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
+        return [version for version in found if files.exists(self.spark, f"{version.path}/_SUCCESS")]
+
+    def has(self, label: str) -> bool:
+        return any(version.label == label for version in self.versions())
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of `keys`. Later merges do not change the returned frame."""
+        live = self._since_snapshot(self.versions())
+        rows = self._load(live[:1], keys)
+        if live[1:]:
+            changes = self._load(live[1:], keys)
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = rows.join(changes, self.key, "left_anti").unionByName(newest).select(*rows.columns)
+        return rows.where("NOT _deleted").drop("_version", "_deleted")
+
+    def merge(self, rows: DataFrame, label: str, deleted_keys: DataFrame | None = None) -> bool:
+        """Upsert `rows` and remove `deleted_keys` in one step; false if `label` was merged before."""
+        if label == SNAPSHOT or not re.fullmatch(_LABEL, label):
+            raise ValueError(f"{label!r} cannot label a merge; use letters, digits, '_' and '-'")
+        with self._merging:
+            versions = self.versions()
+            if any(version.label == label for version in versions):
+                return False
+            number = versions[-1].number + 1 if versions else 1
+            if len(self._since_snapshot(versions)) > MERGES_PER_SNAPSHOT:
+                self._write(number, SNAPSHOT, self.read())
+                number += 1
+            self._write(number, label, rows, deleted_keys)
+            return True
+
+    @staticmethod
+    def _since_snapshot(versions: list[Version]) -> list[Version]:
+        snapshots = [place for place, version in enumerate(versions) if version.label == SNAPSHOT]
+        return versions[max(snapshots, default=0) :]
+
+    def _load(self, versions: list[Version], keys: DataFrame | None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version int")
+        rows = reader.parquet(*(version.path for version in versions))
+        return rows if keys is None else rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
+
+    def _write(self, number: int, label: str, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
+        entries = rows.withColumn("_deleted", F.lit(False))
+        if deleted_keys is not None:
+            removals = deleted_keys.select(*self.key, F.lit(True).alias("_deleted"))
+            entries = entries.unionByName(removals, allowMissingColumns=True)
+        writer = entries.withColumn("_version", F.lit(number)).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex}")
