@@ -1,0 +1,128 @@
+"""Column statistics of each training set, and the interface that all learners build on them."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from staywise.learners.design import FOLDS, Design, Rows, Sample, Target
+from staywise.learners.training import Fit, Statistics, train
+
+# Training set k leaves out fold k. The last one leaves out a fold that does not exist, so it has all rows.
+ALL_ROWS = FOLDS
+TRAINING_SETS = np.arange(FOLDS + 1)
+
+
+class Profile(Fit):
+    """Count, and per column the mean, population variance and extremes, of a sample's training sets."""
+
+    def __init__(self, number: int, sample: Sample):
+        self.sample = number
+        self.columns, self.width = sample.columns, len(sample.predictors)
+        self.count = np.zeros(FOLDS + 1)
+        self.mean, self.variance, self.low, self.high = np.zeros((4, FOLDS + 1, len(self.columns)))
+
+    def measure(self, rows: Rows) -> Statistics:
+        count, (mean, squares) = np.zeros((FOLDS, 1)), np.zeros((2, FOLDS, len(self.columns)))
+        low, high = np.full_like(mean, np.inf), np.full_like(mean, -np.inf)
+        for fold in np.unique(rows.fold):
+            values = rows.values[:, rows.fold == fold]
+            count[fold], mean[fold], squares[fold] = values.shape[1], values.mean(1), values.var(1) * values.shape[1]
+            low[fold], high[fold] = values.min(1), values.max(1)
+        return count, mean, squares, low, high
+
+    def combine(self, left: Statistics, right: Statistics) -> Statistics:
+        return _pool(*map(np.stack, zip(left, right)))
+
+    def advance(self, *folds: np.ndarray) -> dict[str, object]:
+        sets = [_pool(*(part[np.arange(FOLDS) != left_out] for part in folds)) for left_out in TRAINING_SETS]
+        count, mean, squares, low, high = map(np.stack, zip(*sets))
+        if incomplete := [name for name, value in zip(self.columns, mean[ALL_ROWS]) if not np.isfinite(value)]:
+            raise ValueError(f"cannot fit a model to missing values in {incomplete}")
+        variance = squares / np.maximum(count, 1)
+        return {"count": count[:, 0], "mean": mean, "variance": variance, "low": low, "high": high, "done": True}
+
+    @property
+    def size(self) -> int:
+        return int(self.count[ALL_ROWS])
+
+    @property
+    def centre(self) -> np.ndarray:
+        return self.mean[ALL_ROWS, : self.width]
+
+    @property
+    def scale(self) -> np.ndarray:
+        varying = (self.high > self.low)[ALL_ROWS] & (self.variance[ALL_ROWS] > 0)
+        return np.where(varying, np.sqrt(self.variance[ALL_ROWS]), 1.0)[: self.width]
+
+    def mean_of(self, column: str) -> np.ndarray:
+        """The column's mean in each training set; NaN in an empty one."""
+        return np.where(self.count > 0, self.mean[:, self.columns.index(column)], np.nan)
+
+    def total_of(self, flag: str) -> int:
+        """The number of rows in which a 0/1 column is 1."""
+        return round(self.size * self.mean[ALL_ROWS, self.columns.index(flag)])
+
+    def range_of(self, column: str) -> tuple[float, float]:
+        place = self.columns.index(column)
+        return float(self.low[ALL_ROWS, place]), float(self.high[ALL_ROWS, place])
+
+    def varies(self, column: str) -> np.ndarray:
+        """Whether the column has more than one value, in each training set."""
+        return (self.high > self.low)[:, self.columns.index(column)]
+
+    def usable(self, target: Target) -> np.ndarray:
+        """Per training set, the predictors that vary and are not the target itself."""
+        return ((self.high > self.low) & (np.array(self.columns) != target.name))[:, : self.width]
+
+    def standardised(self, rows: Rows) -> np.ndarray:
+        """A line of ones, then each predictor in standard deviations from the sample's mean."""
+
+        def compute() -> np.ndarray:
+            lines = np.ones((1 + self.width, len(rows.ids)))
+            np.subtract(rows.values[: self.width], self.centre[:, None], out=lines[1:])
+            lines[1:] *= 1 / self.scale[:, None]
+            return lines
+
+        return rows.shared("standardised", compute)
+
+
+def _pool(count: np.ndarray, mean: np.ndarray, squares: np.ndarray, low: np.ndarray, high: np.ndarray) -> Statistics:
+    """Merge the moments of the groups along the first axis without cancellation (Chan et al., 1979)."""
+    total = count.sum(0)
+    overall = (count * mean).sum(0) / np.maximum(total, 1)
+    return total, overall, (squares + count * (mean - overall) ** 2).sum(0), low.min(0), high.max(0)
+
+
+def profile_samples(design: Design) -> list[Profile]:
+    """Profile every sample of `design` in one pass."""
+    profiles = [Profile(number, sample) for number, sample in enumerate(design.samples)]
+    train(design, profiles)
+    return profiles
+
+
+class Learner(Fit):
+    """A model of one target, learned on each of a sample's training sets."""
+
+    def __init__(self, profile: Profile, target: Target):
+        self.sample, self.profile, self.target = profile.sample, profile, target
+
+    def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
+        """Predict from all rows or, if `held_out`, from the folds other than each row's own.
+
+        NaN marks a prediction that had no rows to learn from.
+        """
+        raise NotImplementedError
+
+    def fitted(self, rows: Rows) -> np.ndarray:
+        """`predict(rows)`, computed once per block however often it is asked for."""
+        return rows.shared(f"prediction {id(self)}", lambda: self.predict(rows))
+
+
+class Mean(Learner):
+    """Predicts the target's mean, which the profile already knows."""
+
+    done = True
+
+    def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
+        means = self.profile.mean_of(self.target.name)
+        return means[rows.fold] if held_out else np.full(len(rows.ids), means[ALL_ROWS])

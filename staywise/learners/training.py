@@ -1,0 +1,107 @@
+"""The Spark loop that advances all fits together."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext, cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staywise.learners.design import Design, Rows
+
+Statistics = tuple[np.ndarray, ...]
+
+MAX_PASSES = 100
+# No task adds up more than this many partial statistics of one fit.
+FAN_IN = 64
+
+_MESSAGES = "fit int, sender int, payload binary"
+
+
+class Fit:
+    """A model of one sample that learns from statistics which can be gathered block by block."""
+
+    sample: int
+    done: bool = False
+
+    def measure(self, rows: Rows) -> Statistics:
+        """The statistics of one block under the current parameters."""
+        raise NotImplementedError
+
+    def combine(self, left: Statistics, right: Statistics) -> Statistics:
+        return tuple(one + other for one, other in zip(left, right))
+
+    def advance(self, *totals: np.ndarray) -> dict[str, object]:
+        """The attributes that change, `done` among them, given the statistics of all rows."""
+        raise NotImplementedError
+
+
+def train(design: Design, fits: Sequence[Fit]) -> None:
+    """Scan `design` until every fit is done. Finished fits drop out of later passes."""
+    for _ in range(MAX_PASSES):
+        pending = [fit for fit in fits if not fit.done]
+        if not pending:
+            return
+        shipped = design.spark.sparkContext.broadcast(cloudpickle.dumps(pending))
+        try:
+            updates = _one_pass(design, shipped, len(pending)).collect()
+        finally:
+            shipped.destroy()
+        for update in updates:
+            vars(pending[update.fit]).update(pickle.loads(update.payload))
+        for without_rows in set(range(len(pending))) - {update.fit for update in updates}:
+            pending[without_rows].done = True
+    raise ArithmeticError(f"{len(pending)} models did not converge in {MAX_PASSES} passes")
+
+
+def _one_pass(design: Design, shipped: Broadcast, n_fits: int) -> DataFrame:
+    """A tree aggregation keyed by fit. Its last level takes each fit's step and returns the changes."""
+    layout = design.layout
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fits, by_sample = pickle.loads(shipped.value), defaultdict(list)
+        for number, fit in enumerate(fits):
+            by_sample[fit.sample].append(number)
+        blocks = layout.unpack(batches, by_sample)
+        parts = ((number, fits[number].measure(rows)) for sample, rows in blocks for number in by_sample[sample])
+        yield from _send(_add_up(fits, parts))
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _send(_add_up(pickle.loads(shipped.value), _receive(batches)))
+
+    def advance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fits = pickle.loads(shipped.value)
+        totals = _add_up(fits, _receive(batches))
+        yield from _send({number: fits[number].advance(*total) for number, total in totals.items()})
+
+    messages, senders = design.blocks.mapInArrow(measure, _MESSAGES), design.partitions
+    while senders > FAN_IN:
+        senders = math.ceil(senders / FAN_IN)
+        neighbours = F.floor(F.col("sender") / FAN_IN).cast("int")
+        messages = messages.repartitionById(senders, neighbours).mapInArrow(combine, _MESSAGES)
+    return messages.repartitionById(min(n_fits, design.partitions), "fit").mapInArrow(advance, _MESSAGES)
+
+
+def _add_up(fits: Sequence[Fit], parts: Iterable[tuple[int, Statistics]]) -> dict[int, Statistics]:
+    totals = {}
+    for number, part in parts:
+        totals[number] = fits[number].combine(totals[number], part) if number in totals else part
+    return totals
+
+
+def _send(contents: dict[int, object]) -> Iterator[pa.RecordBatch]:
+    sender = pa.array([TaskContext.get().partitionId()], pa.int32())
+    for number, content in contents.items():
+        yield pa.record_batch({"fit": pa.array([number], pa.int32()), "sender": sender, "payload": [pickle.dumps(content)]})
+
+
+def _receive(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Statistics]]:
+    for batch in batches:
+        for number, payload in zip(batch["fit"].to_pylist(), batch["payload"]):
+            yield number, pickle.loads(payload.as_buffer())
