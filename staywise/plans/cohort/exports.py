@@ -9,7 +9,7 @@ from staywise.operators.skew import join_owner
 from staywise.plans.cohort.attrition import report_selection
 from staywise.plans.cohort.selection import select_cohort
 from staywise.plans.features.demographics import with_admission
-from staywise.plans.features.table import FEATURE_SCHEMA, stay_feature_table
+from staywise.plans.features.table import FEATURE_SCHEMA, build_features
 from staywise.session import materialize, scratch_folder
 from staywise.sources.csv import read_csv, write_csv
 from staywise.sources.tables import Source
@@ -46,7 +46,8 @@ def export_cohort(features: DataFrame, destination: str, report_dir: str) -> Dat
 def sepsis_cohort(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the feature table, select the cohort from that export, and return the cohort's main columns."""
     folder = output_dir or scratch_folder(spark, "cohort")
-    features = stay_feature_table(spark, source_dir, f"{folder}/features")
+    write_csv(build_features(Source(spark, source_dir)), f"{folder}/features")
+    features = read_csv(spark, f"{folder}/features", FEATURE_SCHEMA)
     return export_cohort(features, f"{folder}/cohort", f"{folder}/selection_report").select(*COHORT_OVERVIEW)
 
 

@@ -11,8 +11,8 @@ from staywise.plans.features.infusions import with_infusions
 from staywise.plans.features.labs import with_fio2, with_lab_minima
 from staywise.plans.features.surgery import with_surgery
 from staywise.plans.features.treatments import with_treatments
-from staywise.session import scratch_folder
-from staywise.sources.csv import read_csv, write_csv
+from staywise.session import materialize, scratch_folder
+from staywise.sources.csv import write_csv
 from staywise.sources.schemas import SOURCE_SCHEMAS, fields
 from staywise.sources.tables import Source, Tables
 
@@ -66,7 +66,7 @@ def build_features(tables: Tables, statuses: DataFrame | None = None, comorbidit
 
 
 def stay_feature_table(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
-    """Export one row of features per stay of positive length as CSV, and return the export as read back."""
-    destination = destination or scratch_folder(spark, "features")
-    write_csv(build_features(Source(spark, source_dir)), destination)
-    return read_csv(spark, destination, FEATURE_SCHEMA)
+    """Build one row of features per stay of positive length, and export the table as CSV."""
+    features = materialize(build_features(Source(spark, source_dir)))
+    write_csv(features, destination or scratch_folder(spark, "features"))
+    return features
