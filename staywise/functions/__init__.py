@@ -1,15 +1,15 @@
-"""Column expressions built from Spark's own functions. Arguments are columns or column names."""
+"""Column expressions built from Spark's own functions. Arguments are columns, or SQL text such as a column's name."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+Expression = Column | str
 
 
-def as_column(value: ColumnOrName) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def as_column(value: Expression) -> Column:
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def named(columns: dict[str, Column]) -> list[Column]:

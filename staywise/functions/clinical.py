@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staywise.functions import ColumnOrName, as_column
+from staywise.functions import Expression, as_column
 from staywise.functions.flags import flag
 
 FREE_DAYS_HORIZON = 28
@@ -24,19 +24,19 @@ class PlausibleRange(NamedTuple):
     default: float | None = None
     default_above: float | None = None
 
-    def holds(self, value: ColumnOrName) -> Column:
-        column = as_column(value)
-        return column.between(self.low, self.high) & (column != 0)
+    def holds(self, name: str) -> Column:
+        return F.expr(self._condition(name))
 
-    def impute(self, value: ColumnOrName) -> Column:
-        column = as_column(value)
-        kept = F.when(self.holds(column), column)
-        if self.default_above is not None:
-            kept = kept.when(column > self.high, self.default_above)
-        return F.coalesce(kept, F.lit(self.default))
+    def impute(self, name: str) -> Column:
+        above = "" if self.default_above is None else f"WHEN `{name}` > {self.high}D THEN {self.default_above}D"
+        default = "NULL" if self.default is None else f"{self.default}D"
+        return F.expr(f"coalesce(CASE WHEN {self._condition(name)} THEN `{name}` {above} END, {default})")
 
+    def _condition(self, name: str) -> str:
+        return f"`{name}` >= {self.low}D AND `{name}` <= {self.high}D AND `{name}` != 0"
 
-def free_days(days: ColumnOrName, died: ColumnOrName, untreated: int = 0, horizon: int = FREE_DAYS_HORIZON) -> Column:
+
+def free_days(days: Expression, died: Expression, untreated: int = 0, horizon: int = FREE_DAYS_HORIZON) -> Column:
     """Days of the horizon spent alive and off a therapy, with halves going to the even day.
 
     Death gives 0. A survivor without any recorded therapy time gets `untreated`.
@@ -46,6 +46,6 @@ def free_days(days: ColumnOrName, died: ColumnOrName, untreated: int = 0, horizo
     return F.when(as_column(died) == 1, 0).when(used.isNull(), untreated).otherwise(left)
 
 
-def begun_within(treated: ColumnOrName, offset_days: ColumnOrName, period_days: int | Column) -> Column:
+def begun_within(treated: Expression, offset_days: Expression, period_days: int | Column) -> Column:
     """1 if the treatment was given and began within the period. An unknown start counts as in time."""
-    return flag((as_column(treated) == 1) & (F.coalesce(offset_days, F.lit(0)) <= period_days))
+    return flag((as_column(treated) == 1) & (F.zeroifnull(as_column(offset_days)) <= period_days))

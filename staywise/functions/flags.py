@@ -7,22 +7,22 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staywise.functions import ColumnOrName, as_column
+from staywise.functions import Expression, as_column
 
 
-def flag(condition: Column) -> Column:
+def flag(condition: Expression) -> Column:
     """1 where the condition holds, and 0 where it is false or unknown."""
-    return F.when(condition, 1).otherwise(0)
+    return mark(condition).otherwise(0)
 
 
-def mark(condition: Column) -> Column:
+def mark(condition: Expression) -> Column:
     """1 where the condition holds, else null: records prove presence, never absence."""
-    return F.when(condition, 1)
+    return F.when(as_column(condition), 1)
 
 
-def present(value: ColumnOrName) -> Column:
+def present(value: Expression) -> Column:
     """Turn a present-or-null value into a 0/1 variable."""
-    return F.isnotnull(value).cast("int")
+    return F.isnotnull(as_column(value)).cast("int")
 
 
 def first_match(rules: Iterable[tuple[Column, object]], default: object = None) -> Column:
@@ -34,26 +34,37 @@ def first_match(rules: Iterable[tuple[Column, object]], default: object = None)
     return chain.otherwise(default)
 
 
+def _sql_list(values: Iterable[str | int]) -> str:
+    def literal(value: str | int) -> str:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" if isinstance(value, str) else f"{value:d}"
+
+    return f"({', '.join(map(literal, values))})"
+
+
+def one_of(name: str, values: Iterable[str | int]) -> Column:
+    """Like `isin`, but the list reaches the JVM in one call."""
+    return F.expr(f"`{name}` IN {_sql_list(values)}")
+
+
 def like_any(name: str, patterns: Iterable[str]) -> Column:
     """Whether the column matches one of the LIKE patterns; Catalyst reduces these to substring tests."""
-    quoted = ("'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'" for pattern in patterns)
-    return F.expr(f"`{name}` LIKE ANY ({', '.join(quoted)})")
+    return F.expr(f"`{name}` LIKE ANY {_sql_list(patterns)}")
 
 
-def classify_keywords(text: ColumnOrName, classes: Mapping[str, Iterable[str]], default: str) -> Column:
+def classify_keywords(text: Expression, classes: Mapping[str, Iterable[str]], default: str) -> Column:
     """The first class with a keyword that occurs in the lower-cased text."""
-    lowered = F.lower(text)
+    lowered = F.lower(as_column(text))
     patterns = {label: "|".join(rf"\Q{word}\E" for word in words) for label, words in classes.items()}
     return first_match([(lowered.rlike(pattern), label) for label, pattern in patterns.items()], default)
 
 
-def relabel(value: ColumnOrName, labels: Mapping[object, object], default: object = None) -> Column:
+def relabel(value: Expression, labels: Mapping[object, object], default: object = None) -> Column:
     """Look `value` up in a short table of labels."""
     column = as_column(value)
     return first_match([(column == code, label) for code, label in labels.items()], default)
 
 
-def bin_label(value: ColumnOrName, lower_edges: Mapping[str, float]) -> Column:
+def bin_label(value: Expression, lower_edges: Mapping[str, float]) -> Column:
     """The label of the highest lower edge that `value` reaches; null below all of them."""
     column = as_column(value)
     descending = sorted(lower_edges.items(), key=lambda entry: -entry[1])

@@ -8,25 +8,25 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staywise.functions import ColumnOrName, as_column
+from staywise.functions import Expression, as_column
 
 Z_95 = 1.96
 SMALLEST_P_VALUE = 1e-12
 
 
-def at_least(value: ColumnOrName, floor: float) -> Column:
+def at_least(value: Expression, floor: float) -> Column:
     """Raise `value` to `floor`. Unlike `greatest`, a null stays null."""
     column = as_column(value)
     return F.when(column < floor, floor).otherwise(column)
 
 
-def at_most(value: ColumnOrName, ceiling: float) -> Column:
+def at_most(value: Expression, ceiling: float) -> Column:
     """Lower `value` to `ceiling`. Unlike `least`, a null stays null."""
     column = as_column(value)
     return F.when(column > ceiling, ceiling).otherwise(column)
 
 
-def clip(value: ColumnOrName, bounds: tuple[float, float]) -> Column:
+def clip(value: Expression, bounds: tuple[float, float]) -> Column:
     column, (low, high) = as_column(value), bounds
     return F.when(column < low, low).when(column > high, high).otherwise(column)
 
@@ -44,17 +44,17 @@ def double_array(values: Iterable[float]) -> Column:
     return F.split(F.lit(",".join(repr(float(value)) for value in values)), ",").cast("array<double>")
 
 
-def confidence_interval(estimate: ColumnOrName, se: ColumnOrName) -> dict[str, Column]:
+def confidence_interval(estimate: Expression, se: Expression) -> dict[str, Column]:
     """The lower (`i_ci`) and upper (`s_ci`) end of the 95% interval."""
     centre, margin = as_column(estimate), Z_95 * as_column(se)
     return {"i_ci": centre - margin, "s_ci": centre + margin}
 
 
-def normal_p_value(estimate: ColumnOrName, se: ColumnOrName) -> Column:
+def normal_p_value(estimate: Expression, se: Expression) -> Column:
     """Two-sided normal tail probability; null without a positive standard error.
 
     Spark SQL has no error function, so this calls the one in Commons Math, which ships with Spark.
     """
-    scaled = F.abs(F.try_divide(estimate, se)) / math.sqrt(2)
+    scaled = F.abs(F.try_divide(as_column(estimate), as_column(se))) / math.sqrt(2)
     tail = F.java_method(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), scaled)
     return F.when(scaled.isNotNull(), F.greatest(tail.cast("double"), F.lit(SMALLEST_P_VALUE)))

@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staywise.functions import ColumnOrName, as_column
+from staywise.functions import Expression, as_column
 
 
 def text_array(texts: Iterable[str]) -> Column:
@@ -16,18 +16,18 @@ def text_array(texts: Iterable[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
-def percent_text(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def percent_text(part: Expression, whole: Expression) -> Column:
     """`62.5%`. Whole-number arithmetic makes exact halves go up, which binary fractions cannot promise."""
     tenths = F.call_function("div", 2000 * as_column(part) + as_column(whole), 2 * as_column(whole))
     return F.format_string("%.1f%%", tenths / 10)
 
 
-def count_cell(part: ColumnOrName, whole: ColumnOrName) -> Column:
+def count_cell(part: Expression, whole: Expression) -> Column:
     """`1,250 (62.5%)`."""
-    return F.format_string("%,d (%s)", part, percent_text(part, whole))
+    return F.format_string("%,d (%s)", as_column(part), percent_text(part, whole))
 
 
-def number_text(value: ColumnOrName) -> Column:
+def number_text(value: Expression) -> Column:
     """`1,250.4`, or `NA` for null."""
     return F.coalesce(F.format_number(value, 1), F.lit("NA"))
 

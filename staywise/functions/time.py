@@ -9,36 +9,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staywise.functions import ColumnOrName, as_column
+from staywise.functions import Expression, as_column
 
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _whole(unit: str, start: ColumnOrName, end: ColumnOrName) -> Column:
+def _whole(unit: str, start: Expression, end: Expression) -> Column:
     return F.call_function("div", as_column(end) - as_column(start), F.expr(f"INTERVAL 1 {unit}"))
 
 
-def whole_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
+def whole_hours(start: Expression, end: Expression) -> Column:
     return _whole("HOUR", start, end)
 
 
-def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
+def whole_days(start: Expression, end: Expression) -> Column:
     return _whole("DAY", start, end)
 
 
-def fractional_hours(start: ColumnOrName, end: ColumnOrName) -> Column:
+def fractional_hours(start: Expression, end: Expression) -> Column:
     return _whole("MICROSECOND", start, end) / MICROS_PER_HOUR
 
 
-def fractional_days(start: ColumnOrName, end: ColumnOrName) -> Column:
+def fractional_days(start: Expression, end: Expression) -> Column:
     return _whole("MICROSECOND", start, end) / (24 * MICROS_PER_HOUR)
 
 
-def epoch_micros(time: ColumnOrName) -> Column:
+def epoch_micros(time: Expression) -> Column:
     return _whole("MICROSECOND", wall_clock("1970-01-01"), time)
 
 
-def plus_hours(time: ColumnOrName, hours: int) -> Column:
+def plus_hours(time: Expression, hours: int) -> Column:
     return as_column(time) + F.expr(f"INTERVAL {hours:d} HOURS")
 
 

@@ -18,7 +18,7 @@ from staywise.session import materialize
 Derived = TypeVar("Derived")
 
 FOLDS = 10
-ROWS_PER_BLOCK = 4_000
+ROWS_PER_BLOCK = 10_000
 ROWS_PER_PARTITION = 250_000
 
 

@@ -12,6 +12,9 @@ from staywise.learners.training import Fit, Statistics
 PENALTY_STEPS = np.geomspace(6.0, 0.1, 12)
 MAX_SHRINKAGE_STEPS = 500
 
+LARGE_SAMPLE = 20_000
+WEIGHT_AGREEMENT = 1.15
+
 
 class Regression(Learner):
     """A batch of fits of one target: fit `i` learns from training set `sets[i]`.
@@ -62,15 +65,26 @@ class Regression(Learner):
         """Summed loss, gradient and Hessian of each fit over its training rows."""
         x, training = self.profile.standardised(rows), rows.fold != self.sets[fits, None]
         fitted, loss = self.losses(rows, fits)
-        root_weights = training * (np.sqrt(fitted * (1 - fitted)) if self.target.binary else 1.0)
-        hessians, weighted = np.empty((len(fits), len(x), len(x))), np.empty_like(x)
-        for hessian, root_weight in zip(hessians, root_weights):
-            np.multiply(x, root_weight, out=weighted)
-            np.matmul(weighted, weighted.T, out=hessian)
+        hessians = self._hessians(rows, fits, fitted * (1 - fitted) if self.target.binary else np.ones_like(fitted))
         free = self.free[fits]
         gradients = (training * (fitted - rows[self.target.name])) @ x.T
         return (training * loss).sum(1), gradients * free, hessians * (free[:, :, None] & free[:, None, :])
 
+    def _hessians(self, rows: Rows, fits: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """In a large sample the fits give most rows nearly the same weight, so those rows are multiplied once.
+
+        That bends the steps slightly, but not their goal: losses and gradients stay exact.
+        """
+        x, fold, sets = self.profile.standardised(rows), rows.fold, self.sets[fits]
+        hessians = np.zeros((len(fits), len(x), len(x)))
+        if len(fits) > 1 and self.profile.size >= LARGE_SAMPLE:
+            agreed, common = weights.max(0) <= WEIGHT_AGREEMENT * weights.min(0), weights.mean(0)
+            for number in range(FOLDS):
+                own = np.flatnonzero(agreed & (fold == number))
+                hessians[sets != number] += _cross_products(x.take(own, axis=1), common[own])
+            x, fold, weights = x.compress(~agreed, axis=1), fold[~agreed], weights[:, ~agreed]
+        return hessians + [_cross_products(x, own) for own in weights * (fold != sets[:, None])]
+
     def measure(self, rows: Rows) -> Statistics:
         return self.derivatives(rows, self.open)
 
@@ -98,6 +112,11 @@ class Regression(Learner):
         return np.where(self.null_model[fit], self.profile.mean_of(self.target.name)[self.sets[fit]], fitted)
 
 
+def _cross_products(lines: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    weighted = lines * np.sqrt(weights)
+    return weighted @ weighted.T
+
+
 class Ridge(Regression):
     """The standard regression: summed loss plus half the sum of squared slopes.
 

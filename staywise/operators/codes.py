@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -23,6 +23,18 @@ class CodeRule(NamedTuple):
         return like_any(code, inside + [f"%{text}" for text in self.ends_with.split()])
 
 
-def first_grade(code: str, rules: Sequence[CodeRule]) -> Column:
-    """Aggregate: the grade of the first rule that any code of the group meets; null if none does."""
-    return F.coalesce(*(F.max(F.when(rule.matches(code), rule.grade)) for rule in rules))
+Conditions = Mapping[str, Sequence[CodeRule]]
+
+
+def condition_grades(code: str, conditions: Conditions) -> list[Column]:
+    """Aggregates: per condition, the grade of its first rule that any code of the group meets, else null."""
+    return [
+        F.coalesce(*(F.max(F.when(rule.matches(code), rule.grade)) for rule in rules)).alias(name)
+        for name, rules in conditions.items()
+    ]
+
+
+def could_match(code: str, conditions: Conditions) -> Column:
+    """A quick test that every matching code passes: the many texts of the rules begin in only a few ways."""
+    texts = " ".join(f"{rule.contains} {rule.ends_with}" for rules in conditions.values() for rule in rules)
+    return like_any(code, sorted({f"%{text[:2]}%" for text in texts.split()}))

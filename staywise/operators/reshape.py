@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions import ColumnOrName, as_column
+from staywise.functions import Expression, as_column
 
 
 def rows_of(variants: Iterable[dict[str, object]]) -> Column:
@@ -17,7 +17,7 @@ def rows_of(variants: Iterable[dict[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def and_total(group: ColumnOrName, total: str) -> Column:
+def and_total(group: Expression, total: str) -> Column:
     """A generator that counts each row twice: under its own group and under the label `total`."""
     return F.explode(F.array(as_column(group), F.lit(total)))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,38 +16,42 @@ MAX_SALTED_KEYS = 1_000
 MAX_SALTS = 4_096
 
 
-class HotKeys(NamedTuple):
-    values: list
-    salts: int
-
-
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows above which one key is spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(events: DataFrame, key: str) -> HotKeys:
-    """Count the key column, with map-side combining, and return the keys that are too large for one task."""
-    limit = hot_key_rows(events.sparkSession)
-    sizes = events.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    largest = sizes.orderBy(F.desc("_rows")).take(MAX_SALTED_KEYS)
-    salts = min(math.ceil(largest[0]["_rows"] / limit), MAX_SALTS) if largest else 1
-    return HotKeys([row[key] for row in largest], salts)
-
-
 def join_owner(
-    events: DataFrame, owners: DataFrame, key: str, how: str = "inner", hot: HotKeys | None = None
+    events: DataFrame, owners: DataFrame, on: str | Sequence[str], how: str = "inner", measure: DataFrame | None = None
 ) -> DataFrame:
     """Inner, left or semi join of `events` to a table with one row per key, salting only the hot keys.
 
+    Hot keys are counted in `measure`, which can stand in for events that are a stream or costly to compute.
     The salt is the event's input partition. Unlike a hash of the row it also separates identical copies,
     and unlike a random number it is the same when a lost task runs again.
     """
-    hot = hot or find_hot_keys(events, key)
-    if not hot.values:
-        return events.join(owners, key, how)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot.values if value is not None])
-    salts = F.when(is_hot, hot.salts).otherwise(1)
+    keys, measure = [on] if isinstance(on, str) else list(on), events if measure is None else measure
+    # Few events cannot overload a task, and few owners are broadcast by Spark, so that no event is shuffled.
+    hot = {} if _is_small(measure) or _is_small(owners) else find_hot_keys(measure, keys)
+    if not hot:
+        return events.join(owners, keys, how)
+    if any(events.schema[key].dataType != owners.schema[key].dataType for key in keys):
+        raise TypeError(f"{keys} must have the same types on both sides to be salted alike")
+    spark = events.sparkSession
+    needed = max(math.ceil(max(hot.values()) / hot_key_rows(spark)), spark.sparkContext.defaultParallelism)
+    salts = F.when(F.xxhash64(*keys).isin(list(hot)), min(needed, MAX_SALTS)).otherwise(1)
     salted = events.withColumn("_salt", F.spark_partition_id() % salts)
     copies = owners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def find_hot_keys(events: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The row counts, by hash of the key, of the keys that are too large for one task. Only the keys are read."""
+    sizes = events.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > hot_key_rows(events.sparkSession))
+    return dict(sizes.orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
+
+
+def _is_small(frame: DataFrame) -> bool:
+    """Whether Spark's own estimate of the frame's size is within the session's limit for broadcasts."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from staywise.functions import named
 from staywise.functions.clinical import PlausibleRange
-from staywise.functions.flags import first_match, flag, present
+from staywise.functions.flags import first_match, flag, one_of, present
 from staywise.plans.cohort.selection import cohort_stays
+from staywise.plans.features.demographics import join_by_admission
 from staywise.plans.features.diagnoses import (
     ADMISSION_INFECTIONS,
     CHRONIC_CONDITIONS,
     HOSPITAL_INFECTIONS,
-    with_comorbidities,
+    build_comorbidities,
 )
 from staywise.plans.features.infusions import with_infusions
 from staywise.plans.features.labs import with_fio2, with_lab_minima
-from staywise.plans.features.surgery import with_surgery
+from staywise.plans.features.surgery import first_surgical_transfers, surgery_marks
 from staywise.plans.features.treatments import SUPPORT_HOURS, with_treatments
 from staywise.sources.tables import Source
 
@@ -52,8 +53,8 @@ UNKNOWN_FIO2 = -1.0
 def _clean_hemoglobin() -> Column:
     """Without a usable gender there is no normal value: the result stays, and an impossibly high one becomes 0."""
     value, rule = F.col("hemoglobin_min"), PLAUSIBLE_RANGES["hemoglobin_min"]
-    normal = first_match((F.col("gender").isin(labels), level) for level, labels in NORMAL_HEMOGLOBIN.items())
-    return F.coalesce(rule.impute(value), normal, F.when(value > rule.high, 0.0), value)
+    normal = first_match((one_of("gender", labels), level) for level, labels in NORMAL_HEMOGLOBIN.items())
+    return F.coalesce(rule.impute("hemoglobin_min"), normal, F.when(value > rule.high, 0.0), value)
 
 
 def cleaned_measurements() -> dict[str, Column]:
@@ -88,7 +89,8 @@ def clean_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
 def condition_dummies(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cohort's conditions and procedures as 0/1 variables, with a combined hospital infection outcome."""
     tables = Source(spark, source_dir)
-    stays = with_comorbidities(with_surgery(with_infusions(cohort_stays(tables), tables), tables), tables)
+    facts = build_comorbidities(tables).join(first_surgical_transfers(tables), "hadm_id", "left")
+    stays = join_by_admission(with_infusions(cohort_stays(tables), tables), facts, tables).withColumns(surgery_marks())
     conditions = [*CHRONIC_CONDITIONS, *ADMISSION_INFECTIONS, *HOSPITAL_INFECTIONS, "comb_noso"]
     return stays.withColumns(condition_variables()).select("stay_id", *conditions, "major_surgery", "blood_yes", "insulin_yes")
 

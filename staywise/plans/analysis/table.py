@@ -19,7 +19,7 @@ from staywise.plans.analysis.cleaning import (
 )
 from staywise.plans.analysis.exposure import free_day_outcomes, treatment_arms
 from staywise.plans.cohort.selection import cohort_stays
-from staywise.plans.features.demographics import ethnicity_white, with_admission, with_discharge_details
+from staywise.plans.features.demographics import ethnicity_white, join_by_admission, with_admission, with_discharge_details
 from staywise.plans.features.diagnoses import admission_infections
 from staywise.plans.features.infusions import capped_fluids, with_infusions
 from staywise.plans.features.labs import with_fio2
@@ -89,10 +89,9 @@ def prepare_analysis(cohort: DataFrame, columns: Sequence[str] = tuple(ANALYSIS_
     The result rests on a checkpoint, so it is cheap to read many times. Categories are coded over the whole
     cohort, before the stays without a predicted risk are dropped.
     """
-    variables = _analysis_variables()
     wanted = dict.fromkeys([*columns, "prob_mort"])
-    chosen = (variables[name].alias(name) if name in variables else name for name in wanted)
-    derived = materialize(with_discharge_details(cohort).select(*chosen))
+    variables = {name: column for name, column in _analysis_variables().items() if name in wanted}
+    derived = materialize(with_discharge_details(cohort).withColumns(variables).select(*wanted))
     if categories := [name for name in CATEGORIES if name in wanted]:
         derived = ordinal_encode(derived, categories)
     return derived.where("prob_mort IS NOT NULL").drop(*(wanted.keys() - set(columns)))
@@ -119,7 +118,7 @@ def treated_stays(tables: Tables) -> DataFrame:
 def outcome_stays(tables: Tables) -> DataFrame:
     """`treated_stays` with their transfusions and hospital infections as well."""
     stays = with_infusions(treated_stays(tables), tables)
-    return stays.join(admission_infections(tables["diagnoses_icd"]), "hadm_id", "left").withColumns(event_outcomes())
+    return join_by_admission(stays, admission_infections(tables["diagnoses_icd"]), tables).withColumns(event_outcomes())
 
 
 def check_numeric_columns(names: Sequence[str]) -> None:

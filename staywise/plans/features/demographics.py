@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions.flags import classify_keywords, flag, like_any
+from staywise.functions.flags import classify_keywords, flag, like_any, one_of
 from staywise.functions.time import fractional_days, whole_days
+from staywise.operators.skew import join_owner
 from staywise.sources.tables import Source, Tables
 
 # Words of the free-text race field, by group. The first group that matches wins.
@@ -35,45 +36,46 @@ MORTALITY_HORIZON_DAYS = 90
 
 
 def with_patient_flags(stays: DataFrame) -> DataFrame:
-    return stays.withColumns(
-        {"race_group": classify_keywords("race", RACE_KEYWORDS, UNKNOWN_RACE), "sex_female": flag(F.col("gender") == "F")}
-    )
+    race_group = classify_keywords("race", RACE_KEYWORDS, UNKNOWN_RACE)
+    return stays.withColumns({"race_group": race_group, "sex_female": flag("gender = 'F'")})
 
 
 def ethnicity_white() -> Column:
-    return flag(F.col("race").isin(WHITE_LABELS))
+    return flag(one_of("race", WHITE_LABELS))
+
+
+def join_by_admission(stays: DataFrame, facts: DataFrame, tables: Tables) -> DataFrame:
+    """Add facts that have one row per admission, however many stays an admission has."""
+    return join_owner(stays, facts, "hadm_id", "left", measure=tables["icustay_detail"])
+
 
+def admission_records(tables: Tables) -> DataFrame:
+    records = tables["admissions"].drop("subject_id").withColumnRenamed("admission_type", "adm_type")
+    return records.withColumn("adm_elective", flag(like_any("adm_type", ELECTIVE_TYPES)))
 
-def days_between_exit_and_death() -> Column:
-    """Whole days between leaving the ICU and midnight of the day of death, whichever came first."""
-    return F.abs(whole_days("icu_outtime", F.col("dod").cast("timestamp_ntz")))
+
+def admission_flags() -> dict[str, Column]:
+    """Flags of a stay joined to `admission_records`. A death counts on either side of leaving the ICU."""
+    died = one_of("discharge_location", FATAL_DISCHARGES)
+    gap = F.abs(whole_days("icu_outtime", "CAST(dod AS timestamp_ntz)"))
+    return {
+        "eng_prof": flag("language = 'ENGLISH'"),
+        "private_insurance": flag("insurance = 'Other'"),
+        "dod_icuout_offset": gap,
+        "mortality_in": flag(died),
+        "mortality_90": flag(died | (gap <= MORTALITY_HORIZON_DAYS)),
+    }
 
 
 def with_admission(stays: DataFrame, tables: Tables) -> DataFrame:
-    """Add the admission's record, the flags drawn from it, and hospital and 90-day mortality."""
-    admissions = (
-        tables["admissions"]
-        .withColumn("adm_elective", flag(like_any("admission_type", ELECTIVE_TYPES)))
-        .withColumnRenamed("admission_type", "adm_type")
-        .drop("subject_id")
-    )
-    died, gap = F.col("discharge_location").isin(FATAL_DISCHARGES), days_between_exit_and_death()
-    return stays.join(admissions, "hadm_id", "left").withColumns(
-        {
-            "eng_prof": flag(F.col("language") == "ENGLISH"),
-            "private_insurance": flag(F.col("insurance") == "Other"),
-            "dod_icuout_offset": gap,
-            "mortality_in": flag(died),
-            "mortality_90": flag(died | (gap <= MORTALITY_HORIZON_DAYS)),
-        }
-    )
+    return join_by_admission(stays, admission_records(tables), tables).withColumns(admission_flags())
 
 
 def with_discharge_details(stays: DataFrame) -> DataFrame:
     """Add hospice discharge, days in hospital, and the discharge hour's parity, which no treatment can affect."""
     return stays.withColumns(
         {
-            "discharge_hosp": flag(F.col("discharge_location") == "HOSPICE"),
+            "discharge_hosp": flag("discharge_location = 'HOSPICE'"),
             "los": fractional_days("admittime", "dischtime"),
             "odd_hour": F.hour("dischtime") % 2,
         }

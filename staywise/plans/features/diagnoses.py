@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions import named
-from staywise.operators.codes import CodeRule, first_grade
+from staywise.operators.codes import CodeRule, condition_grades, could_match
 from staywise.session import scratch_folder
 from staywise.sources.tables import Source, Tables, replace_table
 
@@ -40,10 +39,6 @@ HOSPITAL_INFECTIONS = {
 LEADING_DIAGNOSES = 3
 
 
-def _grades(code: str, conditions: dict[str, list[CodeRule]]) -> list[Column]:
-    return named({name: first_grade(code, rules) for name, rules in conditions.items()})
-
-
 def crosswalk_pairs(tables: Tables) -> DataFrame:
     return tables["icd_crosswalk"].where("icd10_code IS NOT NULL").distinct()
 
@@ -58,26 +53,35 @@ def version_10_codes(tables: Tables) -> DataFrame:
 
 
 def admission_conditions(codes: DataFrame) -> DataFrame:
-    return codes.groupBy("hadm_id").agg(*_grades("icd_codes", CHRONIC_CONDITIONS))
+    return codes.groupBy("hadm_id").agg(*condition_grades("icd_codes", CHRONIC_CONDITIONS))
 
 
 def admission_infections(diagnoses: DataFrame, infected_on_admission_only: bool = True) -> DataFrame:
-    """Infection marks from the codes as written.
+    """Infection marks, from the codes as written, of the admissions that have any.
 
     The study looks for hospital infections only where there was an infection on admission.
     """
-    marks = (
-        diagnoses.withColumn("leading_code", F.when(F.col("seq_num") <= LEADING_DIAGNOSES, F.col("icd_code")))
+    infections = ADMISSION_INFECTIONS | HOSPITAL_INFECTIONS
+    marks = condition_grades("leading_code", ADMISSION_INFECTIONS) + condition_grades("icd_code", HOSPITAL_INFECTIONS)
+    return (
+        diagnoses.where(could_match("icd_code", infections))
+        .withColumn("leading_code", F.when(F.col("seq_num") <= LEADING_DIAGNOSES, F.col("icd_code")))
         .groupBy("hadm_id")
-        .agg(*_grades("leading_code", ADMISSION_INFECTIONS), *_grades("icd_code", HOSPITAL_INFECTIONS))
+        .agg(*marks)
+        .dropna(how="all", subset=list(ADMISSION_INFECTIONS if infected_on_admission_only else infections))
     )
-    return marks.dropna(how="all", subset=list(ADMISSION_INFECTIONS)) if infected_on_admission_only else marks
 
 
-def with_comorbidities(stays: DataFrame, tables: Tables, codes: DataFrame | None = None) -> DataFrame:
-    """Add infections and chronic conditions; `codes` is the stored translation, if there is one."""
-    conditions = admission_conditions(version_10_codes(tables) if codes is None else codes)
-    return stays.join(admission_infections(tables["diagnoses_icd"]), "hadm_id", "left").join(conditions, "hadm_id", "left")
+def build_comorbidities(tables: Tables, codes: DataFrame | None = None) -> DataFrame:
+    """Infections and chronic conditions of every ICU admission; `codes` is the stored translation, if any."""
+    codes = version_10_codes(tables) if codes is None else codes
+    return (
+        tables["icustay_detail"]
+        .select("hadm_id")
+        .distinct()
+        .join(admission_infections(tables["diagnoses_icd"]), "hadm_id", "left")
+        .join(admission_conditions(codes.where(could_match("icd_codes", CHRONIC_CONDITIONS))), "hadm_id", "left")
+    )
 
 
 def store_version_10_codes(tables: Tables, destination: str) -> DataFrame:
@@ -85,11 +89,6 @@ def store_version_10_codes(tables: Tables, destination: str) -> DataFrame:
     return replace_table(codes, destination)
 
 
-def store_comorbidities(tables: Tables, codes: DataFrame, destination: str) -> DataFrame:
-    admissions = tables["icustay_detail"].select("hadm_id").distinct()
-    return replace_table(with_comorbidities(admissions, tables, codes), destination)
-
-
 def icd10_code_table(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
     """Rebuild the stored table of each admission's distinct version 10 codes, translating version 9."""
     return store_version_10_codes(Source(spark, source_dir), destination or scratch_folder(spark, "icd10_codes"))
@@ -98,7 +97,8 @@ def icd10_code_table(spark: SparkSession, source_dir: str, destination: str | No
 def comorbidity_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the translated codes and, from them, the stored conditions and infections of every ICU admission."""
     tables, folder = Source(spark, source_dir), output_dir or scratch_folder(spark, "comorbidities")
-    return store_comorbidities(tables, store_version_10_codes(tables, f"{folder}/icd10_codes"), f"{folder}/comorbidities")
+    codes = store_version_10_codes(tables, f"{folder}/icd10_codes")
+    return replace_table(build_comorbidities(tables, codes), f"{folder}/comorbidities")
 
 
 def chronic_conditions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions.flags import mark
+from staywise.functions.flags import mark, one_of
 from staywise.functions.stats import at_most
 from staywise.functions.time import plus_hours
 from staywise.sources.tables import Source, Tables
@@ -20,7 +20,7 @@ MAX_FLUIDS_ML_PER_DAY = 4000
 
 
 def is_given(items: list[int]) -> Column:
-    return F.col("itemid").isin(items) & (F.col("amount") > 0)
+    return one_of("itemid", items) & F.expr("amount > 0")
 
 
 def insulin_deadline() -> Column:
@@ -36,15 +36,14 @@ def capped_fluids() -> Column:
 
 def with_infusions(stays: DataFrame, tables: Tables) -> DataFrame:
     """Add fluids and the transfusion and insulin marks. Only the first dose decides whether insulin was early."""
-    item = F.col("itemid")
     totals = (
         tables["inputevents"]
         .where(is_given(INFUSION_ITEMS))
         .groupBy("stay_id")
         .agg(
-            F.sum(F.when(item.isin(FLUID_ITEMS), F.col("amount"))).alias("fluids_volume"),
-            F.max(mark(item.isin(TRANSFUSION_ITEMS))).alias("transfusion_yes"),
-            F.min(F.when(item.isin(INSULIN_ITEMS), F.col("starttime"))).alias("first_insulin"),
+            F.sum(F.when(one_of("itemid", FLUID_ITEMS), F.col("amount"))).alias("fluids_volume"),
+            F.max(mark(one_of("itemid", TRANSFUSION_ITEMS))).alias("transfusion_yes"),
+            F.min(F.when(one_of("itemid", INSULIN_ITEMS), F.col("starttime"))).alias("first_insulin"),
         )
     )
     return stays.join(totals, "stay_id", "left").withColumns(

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions import named
-from staywise.functions.flags import present
+from staywise.functions.flags import one_of, present
+from staywise.operators.skew import join_owner
 from staywise.operators.timeline import window_sums
+from staywise.plans.features.demographics import join_by_admission
 from staywise.sources.tables import Source, Tables
 
 # Item codes of the analytes that the first-day summaries lack.
@@ -20,14 +22,20 @@ LAB_ITEMS = [item for items in ANALYTE_ITEMS.values() for item in items]
 FIRST_DAY = (timedelta(minutes=-1), timedelta(minutes=1441))
 
 
+def inpatient_results(labevents: DataFrame) -> DataFrame:
+    return labevents.where(one_of("itemid", LAB_ITEMS)).where("hadm_id IS NOT NULL")
+
+
 def lab_minima(labevents: DataFrame) -> DataFrame:
-    item = F.col("itemid")
-    minima = {f"{analyte}_min": F.min(F.when(item.isin(items), F.col("valuenum"))) for analyte, items in ANALYTE_ITEMS.items()}
-    return labevents.where(item.isin(LAB_ITEMS) & F.col("hadm_id").isNotNull()).groupBy("hadm_id").agg(*named(minima))
+    minima = {
+        f"{analyte}_min": F.min(F.when(one_of("itemid", items), F.col("valuenum")))
+        for analyte, items in ANALYTE_ITEMS.items()
+    }
+    return inpatient_results(labevents).groupBy("hadm_id").agg(*named(minima))
 
 
 def with_lab_minima(stays: DataFrame, tables: Tables) -> DataFrame:
-    return stays.join(lab_minima(tables["labevents"]), "hadm_id", "left")
+    return join_by_admission(stays, lab_minima(tables["labevents"]), tables)
 
 
 def stay_fio2(tables: Tables) -> DataFrame:
@@ -35,7 +43,7 @@ def stay_fio2(tables: Tables) -> DataFrame:
     stays, reading = tables["icustay_detail"], F.coalesce("fio2", "fio2_chartevents")
     measures = {"n_readings": present(reading), "total": reading}
     sums = window_sums(tables["blood_gas"], stays, "subject_id", "charttime", "admittime", FIRST_DAY, measures)
-    sampled = stays.join(sums.where("n_readings IS NOT NULL"), ["subject_id", "admittime"])
+    sampled = join_owner(stays, sums.where("n_readings IS NOT NULL"), ["subject_id", "admittime"])
     return sampled.select("stay_id", "n_readings", F.try_divide("total", "n_readings").alias("fio2_mean_24h"))
 
 

@@ -12,7 +12,7 @@ from staywise.operators.reshape import union_all
 from staywise.operators.skew import join_owner
 from staywise.plans.features.code_status import first_and_last_status, status_entries, with_code_status
 from staywise.plans.features.infusions import INFUSION_ITEMS, is_given, with_infusions
-from staywise.plans.features.labs import LAB_ITEMS, with_lab_minima
+from staywise.plans.features.labs import inpatient_results, with_lab_minima
 from staywise.plans.features.table import FEATURE_SCHEMA, build_features
 from staywise.session import materialize, scratch_folder
 from staywise.sources.keyed_table import KeyedTable
@@ -58,7 +58,8 @@ def apply_delivery(store: KeyedTable, tables: Tables, delivery: Tables, label: s
 
     events = {
         "inputevents": history(tables["inputevents"].where(is_given(INFUSION_ITEMS)), "stay_id"),
-        "labevents": history(tables["labevents"].where(F.col("itemid").isin(LAB_ITEMS)), "hadm_id"),
+        "labevents": history(inpatient_results(tables["labevents"]), "hadm_id"),
+        "icustay_detail": stays,
     }
     statuses = first_and_last_status(history(status_entries(tables["chartevents"]), "stay_id"))
     revised = with_lab_minima(with_infusions(with_code_status(stays, statuses), events), events)
@@ -66,13 +67,11 @@ def apply_delivery(store: KeyedTable, tables: Tables, delivery: Tables, label: s
 
 
 def _touched(stays: DataFrame, delivery: Tables) -> DataFrame:
-    by_stay = union_all(delivery[name].select("stay_id") for name in ("chartevents", "inputevents")).distinct()
-    by_admission = delivery["labevents"].select("hadm_id").distinct()
-    return (
-        stays.join(by_stay.withColumn("own_events", F.lit(True)), "stay_id", "left")
-        .join(by_admission.withColumn("admission_events", F.lit(True)), "hadm_id", "left")
-        .where("own_events OR admission_events")
-    )
+    """The stays with a delivered event of their own or of their admission."""
+    admissions = delivery["labevents"].select("hadm_id").distinct()
+    through_admission = join_owner(stays.select("stay_id", "hadm_id"), admissions, "hadm_id", "left_semi")
+    sources = [delivery["chartevents"], delivery["inputevents"], through_admission]
+    return stays.join(union_all(rows.select("stay_id") for rows in sources).distinct(), "stay_id", "left_semi")
 
 
 def feature_table_refresh(

@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywise.functions import named
 from staywise.functions.flags import mark
-from staywise.functions.time import plus_hours
+from staywise.plans.features.demographics import join_by_admission
 from staywise.sources.tables import Source, Tables
 
 SURGERY_WINDOW_HOURS = 48
 
 
-def with_surgery(stays: DataFrame, tables: Tables) -> DataFrame:
-    """Add both marks. The window has no lower end, so an admission's first surgical transfer decides."""
-    service, unit = F.col("curr_service"), F.col("first_careunit")
-    first_transfers = (
-        tables["service_transfers"]
-        .where(F.lower(service).contains("surg") | (service == "ORTHO"))
-        .groupBy("hadm_id")
-        .agg(F.min("transfertime").alias("first_surgical_transfer"))
-    )
-    return stays.join(first_transfers, "hadm_id", "left").withColumns(
-        {
-            "major_surgery": mark(F.col("first_surgical_transfer") < plus_hours("icu_intime", SURGERY_WINDOW_HOURS)),
-            "surgical_icu": mark(unit.contains("SICU") & ~unit.contains("MICU/SICU")),
-        }
-    )
+def first_surgical_transfers(tables: Tables) -> DataFrame:
+    """The window for surgery has no lower end, so an admission's first surgical transfer decides for all its stays."""
+    surgical = tables["service_transfers"].where("curr_service ILIKE '%surg%' OR curr_service = 'ORTHO'")
+    return surgical.groupBy("hadm_id").agg(F.min("transfertime").alias("first_surgical_transfer"))
+
+
+def surgery_marks() -> dict[str, Column]:
+    return {
+        "major_surgery": mark(f"first_surgical_transfer < icu_intime + INTERVAL {SURGERY_WINDOW_HOURS} HOURS"),
+        "surgical_icu": mark("contains(first_careunit, 'SICU') AND NOT contains(first_careunit, 'MICU/SICU')"),
+    }
 
 
 def surgery_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stays that came under a surgical service by their second day, or that began in a surgical unit."""
-    tables = Source(spark, source_dir)
-    marked = with_surgery(tables["icustay_detail"], tables).select("stay_id", "major_surgery", "surgical_icu")
-    return marked.dropna(how="all", subset=["major_surgery", "surgical_icu"])
+    tables, marks = Source(spark, source_dir), surgery_marks()
+    stays = join_by_admission(tables["icustay_detail"], first_surgical_transfers(tables), tables)
+    return stays.select("stay_id", *named(marks)).dropna(how="all", subset=list(marks))

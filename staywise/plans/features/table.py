@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staywise.plans.features.code_status import first_and_last_status, with_code_status
-from staywise.plans.features.demographics import with_admission, with_patient_flags
-from staywise.plans.features.diagnoses import with_comorbidities
+from staywise.plans.features.demographics import (
+    admission_flags,
+    admission_records,
+    join_by_admission,
+    with_patient_flags,
+)
+from staywise.plans.features.diagnoses import build_comorbidities
 from staywise.plans.features.infusions import with_infusions
-from staywise.plans.features.labs import with_fio2, with_lab_minima
-from staywise.plans.features.surgery import with_surgery
+from staywise.plans.features.labs import lab_minima, with_fio2
+from staywise.plans.features.surgery import first_surgical_transfers, surgery_marks
 from staywise.plans.features.treatments import with_treatments
 from staywise.session import materialize, scratch_folder
 from staywise.sources.csv import write_csv
@@ -39,30 +46,36 @@ FEATURE_COLUMNS = fields(SOURCE_SCHEMAS["icustay_detail"]) | fields(SOURCE_SCHEM
 FEATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FEATURE_COLUMNS.items())
 
 
+class HelperTables(NamedTuple):
+    """The tables that are worth storing between builds, since they condense the two largest sources."""
+
+    code_status: DataFrame
+    comorbidities: DataFrame
+
+
 def icu_stays(tables: Tables) -> DataFrame:
     """The stays of positive length, with their first-day summaries and patient flags."""
     stays = with_patient_flags(tables["icustay_detail"].where("los_icu > 0"))
     return stays.join(tables["stay_first_day"], "stay_id", "left")
 
 
-def with_clinical_features(
-    stays: DataFrame, tables: Tables, statuses: DataFrame | None = None, comorbidities: DataFrame | None = None
-) -> DataFrame:
-    """Add all features that models use, from the stored helper tables if they are given.
+def with_clinical_features(stays: DataFrame, tables: Tables, helpers: HelperTables | None = None) -> DataFrame:
+    """Add all features that models use, from the stored `helpers` if they are given.
 
-    The joins by stay come first and those by admission after them, so the wide rows move once per key.
+    The narrow per-admission tables are joined to each other first, so the wide rows move once per key.
     """
-    by_stay = with_infusions(with_treatments(stays, tables), tables)
-    by_stay = with_code_status(by_stay, first_and_last_status(tables["chartevents"]) if statuses is None else statuses)
-    by_admission = with_surgery(with_lab_minima(with_admission(by_stay, tables), tables), tables)
-    if comorbidities is None:
-        return with_comorbidities(by_admission, tables)
-    return by_admission.join(comorbidities, "hadm_id", "left")
-
-
-def build_features(tables: Tables, statuses: DataFrame | None = None, comorbidities: DataFrame | None = None) -> DataFrame:
-    stays = with_clinical_features(with_fio2(icu_stays(tables), tables), tables, statuses, comorbidities)
-    return stays.select(*FEATURE_COLUMNS)
+    statuses, comorbidities = helpers or (first_and_last_status(tables["chartevents"]), build_comorbidities(tables))
+    by_stay = with_code_status(with_infusions(with_treatments(stays, tables), tables), statuses)
+    by_admission = (
+        comorbidities.join(lab_minima(tables["labevents"]), "hadm_id", "left")
+        .join(first_surgical_transfers(tables), "hadm_id", "left")
+        .join(admission_records(tables), "hadm_id", "left")
+    )
+    return join_by_admission(by_stay, by_admission, tables).withColumns(admission_flags() | surgery_marks())
+
+
+def build_features(tables: Tables, helpers: HelperTables | None = None) -> DataFrame:
+    return with_clinical_features(with_fio2(icu_stays(tables), tables), tables, helpers).select(*FEATURE_COLUMNS)
 
 
 def stay_feature_table(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions import named
-from staywise.functions.flags import like_any, mark
+from staywise.functions.flags import like_any, mark, one_of
 from staywise.functions.stats import at_least
 from staywise.functions.time import whole_hours
 from staywise.operators.reshape import union_all
@@ -29,7 +29,7 @@ SUPPORT_HOURS = {f"{status.lower()}_hr": status for status in BREATHING_SUPPORTS
 
 
 def is_ventilation(statuses: list[str]) -> Column:
-    return (F.col("therapy") == "ventilation") & F.col("ventilation_status").isin(statuses)
+    return F.expr("therapy = 'ventilation'") & one_of("ventilation_status", statuses)
 
 
 def is_vasopressor_dose() -> Column:
@@ -52,19 +52,20 @@ def _hours_and_start(therapy: str, records: Column) -> dict[str, Column]:
 
 
 def _ventilation_totals() -> dict[str, Column]:
-    supports = {name: F.sum(F.when(is_ventilation([status]), F.col("hours"))) for name, status in SUPPORT_HOURS.items()}
+    hours = F.col("hours")
+    supports = {name: F.sum(F.when(is_ventilation([status]), hours)) for name, status in SUPPORT_HOURS.items()}
     return supports | _hours_and_start("mv", is_ventilation(MECHANICAL_SUPPORTS))
 
 
 def _vasopressor_totals() -> dict[str, Column]:
-    given = F.max(F.when(F.col("therapy").isin(VASOPRESSORS), True))
+    given = F.max(F.when(one_of("therapy", VASOPRESSORS), True))
     return {"pressor": given} | _hours_and_start("vp", is_vasopressor_dose())
 
 
 def _dialysis_totals() -> dict[str, Column]:
     time = F.when(is_haemodialysis(), F.col("charttime"))
     return {
-        "rrt": F.max(mark(F.col("dialysis_present") == 1)),
+        "rrt": F.max(mark("dialysis_present = 1")),
         "rrt_start": F.min(time),
         "rrt_time_hr": whole_hours(F.min(time), F.max(time)),
     }
@@ -98,13 +99,13 @@ def with_treatments(stays: DataFrame, tables: Tables) -> DataFrame:
 
 def ventilation_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each stay's hours on five kinds of breathing support, and the start of mechanical ventilation."""
-    records = Source(spark, source_dir)["therapy_intervals"].where(F.col("therapy") == "ventilation")
+    records = Source(spark, source_dir)["therapy_intervals"].where("therapy = 'ventilation'")
     return _with_hours(records).groupBy("stay_id").agg(*named(_ventilation_totals()))
 
 
 def vasopressor_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stays with a vasopressor or a dose period, with the hours and the start of dosing."""
-    records = Source(spark, source_dir)["therapy_intervals"].where(F.col("therapy").isin(*VASOPRESSORS, DOSE_FEED))
+    records = Source(spark, source_dir)["therapy_intervals"].where(one_of("therapy", [*VASOPRESSORS, DOSE_FEED]))
     return _with_hours(records).groupBy("stay_id").agg(*named(_vasopressor_totals()))
 
 

@@ -15,6 +15,7 @@ from staywise.plans.analysis.cleaning import PLAUSIBLE_RANGES, any_hospital_infe
 from staywise.plans.analysis.exposure import free_day_outcomes
 from staywise.plans.analysis.table import treated_stays
 from staywise.plans.cohort.selection import cohort_stays
+from staywise.plans.features.demographics import join_by_admission
 from staywise.plans.features.diagnoses import ADMISSION_INFECTIONS, admission_infections, crosswalk_pairs
 from staywise.plans.features.labs import with_lab_minima
 from staywise.plans.features.treatments import THERAPIES
@@ -116,8 +117,7 @@ def outcome_rule_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     values["comb_noso"] = (any_hospital_infection() * present(F.coalesce(*ADMISSION_INFECTIONS)), any_hospital_infection())
     outcomes = rows_of({"outcome": name, "study": study, "alternative": other} for name, (study, other) in values.items())
     return (
-        treated_stays(tables)
-        .join(infections, "hadm_id", "left")
+        join_by_admission(treated_stays(tables), infections, tables)
         .select("race_group", outcomes)
         .groupBy("outcome", "race_group")
         .agg(

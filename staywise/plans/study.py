@@ -11,14 +11,14 @@ from staywise.plans.analysis.table import ANALYSIS_SCHEMA, prepare_analysis
 from staywise.plans.cohort.exports import export_cohort
 from staywise.plans.effects.grid import run_effect_grid
 from staywise.plans.features.code_status import store_code_status
-from staywise.plans.features.diagnoses import store_comorbidities, store_version_10_codes
-from staywise.plans.features.table import FEATURE_SCHEMA, build_features
+from staywise.plans.features.diagnoses import build_comorbidities, store_version_10_codes
+from staywise.plans.features.table import FEATURE_SCHEMA, HelperTables, build_features
 from staywise.plans.reports.baseline import report_baseline
 from staywise.plans.reports.crosstabs import report_positivity, report_sanity
 from staywise.session import concurrently, literal_table, scratch_folder
 from staywise.sources.csv import read_csv, replace_csv
 from staywise.sources.keyed_table import KeyedTable
-from staywise.sources.tables import Source
+from staywise.sources.tables import Source, replace_table
 
 MANIFEST_SCHEMA = "stage string, stage_no int, row_count bigint, finished_in_run int"
 
@@ -70,7 +70,7 @@ class Study:
                 "icd10_code_table": lambda path: store_version_10_codes(tables, path),
                 "code_status_table": lambda path: store_code_status(tables, path),
             },
-            {"comorbidity_table": lambda path: store_comorbidities(tables, self._table("icd10_code_table"), path)},
+            {"comorbidity_table": self._comorbidities},
             {"stay_feature_table": self._features},
             {"sepsis_cohort": self._cohort},
             {"analysis_table": lambda path: replace_csv(prepare_analysis(self._export("sepsis_cohort")), path)},
@@ -92,8 +92,12 @@ class Study:
     def _analysis(self) -> DataFrame:
         return read_csv(self.spark, self.path("analysis_table"), ANALYSIS_SCHEMA)
 
+    def _comorbidities(self, path: str) -> DataFrame:
+        return replace_table(build_comorbidities(self.tables, self._table("icd10_code_table")), path)
+
     def _features(self, path: str) -> DataFrame:
-        return replace_csv(build_features(self.tables, self._table("code_status_table"), self._table("comorbidity_table")), path)
+        helpers = HelperTables(self._table("code_status_table"), self._table("comorbidity_table"))
+        return replace_csv(build_features(self.tables, helpers), path)
 
     def _cohort(self, path: str) -> DataFrame:
         return export_cohort(self._export("stay_feature_table"), path, self.path("selection_report"))

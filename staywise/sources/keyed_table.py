@@ -14,10 +14,12 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywise.operators.skew import join_owner
 from staywise.sources import files
+from staywise.sources.schemas import fields
 
 SNAPSHOT = "snapshot"
 MERGES_PER_SNAPSHOT = 16
@@ -33,7 +35,7 @@ class Version(NamedTuple):
 
 
 class KeyedTable:
-    """A stored table in which a merge replaces all rows of each key that it mentions."""
+    """A stored table in which a merge replaces all rows of each key that it mentions. Keys are never null."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str):
         self.spark = spark
@@ -54,13 +56,11 @@ class KeyedTable:
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of `keys`. Later merges do not change the returned frame."""
         live = self._since_snapshot(self.versions())
-        rows = self._load(live[:1], keys)
+        rows = self._load(live, keys)
         if live[1:]:
-            changes = self._load(live[1:], keys)
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = rows.join(changes, self.key, "left_anti").unionByName(newest).select(*rows.columns)
-        return rows.where("NOT _deleted").drop("_version", "_deleted")
+            changed = self._load(live[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+            rows = join_owner(rows, changed, self.key, "left").where("_version = coalesce(_newest, _version)")
+        return rows.where("NOT _deleted").select(*fields(self.schema))
 
     def merge(self, rows: DataFrame, label: str, deleted_keys: DataFrame | None = None) -> bool:
         """Upsert `rows` and remove `deleted_keys` in one step; false if `label` was merged before."""
@@ -82,10 +82,10 @@ class KeyedTable:
         snapshots = [place for place, version in enumerate(versions) if version.label == SNAPSHOT]
         return versions[max(snapshots, default=0) :]
 
-    def _load(self, versions: list[Version], keys: DataFrame | None) -> DataFrame:
+    def _load(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version int")
         rows = reader.parquet(*(version.path for version in versions))
-        return rows if keys is None else rows.join(keys.select(*self.key).distinct(), self.key, "left_semi")
+        return rows if keys is None else join_owner(rows, keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def _write(self, number: int, label: str, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         entries = rows.withColumn("_deleted", F.lit(False))

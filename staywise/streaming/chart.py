@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from staywise.functions.flags import first_match
 from staywise.functions.time import plus_hours
 from staywise.plans.features.code_status import first_and_last_status, status_entries
-from staywise.plans.features.labs import ANALYTE_ITEMS, LAB_ITEMS
+from staywise.plans.features.labs import ANALYTE_ITEMS, inpatient_results
 from staywise.plans.features.vitals import READING, vital_entries
 from staywise.sources.tables import Tables
 from staywise.streaming.job import StreamJob
@@ -51,14 +51,10 @@ class DailyVitals(StreamJob):
         return [upsert_into(days, self.table), set_aside]
 
 
-def _study_results(labevents: DataFrame) -> DataFrame:
-    return labevents.where(F.col("itemid").isin(LAB_ITEMS)).where("hadm_id IS NOT NULL AND valuenum IS NOT NULL")
-
-
 class LabMinima(StreamJob):
     """Each admission's lowest cortisol and haemoglobin. A result counts once, however often it is delivered."""
 
-    feeds = {"labevents": _study_results}
+    feeds = {"labevents": lambda rows: inpatient_results(rows).where("valuenum IS NOT NULL")}
     key = ["hadm_id", "analyte"]
     schema = "hadm_id bigint, analyte string, n_results bigint, value_min double, min_charttime timestamp_ntz"
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staywise.functions.time import whole_days
 from staywise.operators.reshape import union_all
-from staywise.operators.skew import find_hot_keys, join_owner
+from staywise.operators.skew import join_owner
 from staywise.plans.features.infusions import (
     FLUID_ITEMS,
     INSULIN_ITEMS,
@@ -31,9 +31,8 @@ class FluidAlerts(StreamJob):
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
         entries = self.fixed["icustay_detail"].select("stay_id", "icu_intime")
-        hot = find_hot_keys(self.delivered("inputevents"), "stay_id")
         days = (
-            join_owner(feeds["inputevents"], entries, "stay_id", hot=hot)
+            join_owner(feeds["inputevents"], entries, "stay_id", measure=self.delivered("inputevents"))
             .where("starttime >= icu_intime")
             .groupBy("stay_id", (1 + whole_days("icu_intime", "starttime")).cast("int").alias("icu_day"))
             .agg(F.round(F.sum("amount"), 3).alias("fluids_volume"), F.count("*").alias("n_rows"))

@@ -31,7 +31,7 @@ def tuples(frame) -> list[tuple]:
 def test_salted_join_equals_a_plain_join(spark, as_if_large, how):
     events = literal_table(spark, [(key, "same") for key in KEYS + [None] * 9], "owner int, note string").repartition(5)
     owners = literal_table(spark, [(1, "hot"), (3, "cold"), (9, "unused")], "owner int, name string")
-    assert set(find_hot_keys(events, "owner").values) == {1, 2, None}
+    assert sorted(find_hot_keys(events, ["owner"]).values()) == [9, 20, 60]
     assert tuples(join_owner(events, owners, "owner", how)) == tuples(events.join(owners, "owner", how))
 
 
