@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 import staywise
 from staywise.config import MAIN_COHORT, StudyConfig
 from staywise.plans.analysis.table import ANALYSIS_SCHEMA
+from staywise.plans.cohort.release import cohort_store, merge_release
 from staywise.plans.effects.effect_files import read_effect_files
 from staywise.plans.effects.grid import run_effect_grid
+from staywise.plans.features.refresh import apply_delivery, feature_store, load_features
+from staywise.plans.features.table import icu_stays
 from staywise.plans.reports.figures import PLOTTED_OUTCOMES, errorbar_series
 from staywise.plans.study import Study
 from staywise.session import build_session
@@ -82,6 +85,22 @@ def run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def run_refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Load the stored feature table if it is new, and merge a delivery of events into it."""
+    store = feature_store(spark, options.output)
+    tables = Source(spark, options.source)
+    load_features(store, tables)
+    for label, folder in options.delivery:
+        apply_delivery(store, tables, Source(spark, folder), label)
+    return store.read()
+
+
+def run_release(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Bring the stored cohort up to a data release and report the changes."""
+    store = cohort_store(spark, f"{options.output}/cohort")
+    return merge_release(store, icu_stays(Source(spark, options.source)), options.label, f"{options.output}/changes")
+
+
 def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one job on the source tables and store its result as Parquet."""
     job = all_jobs()[options.name]
@@ -121,10 +140,16 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with one subfolder of delivered files per table")
 
+    refresh = command("refresh", run_refresh)
+    refresh.add_argument("--delivery", nargs=2, action="append", default=[], metavar=("LABEL", "FOLDER"))
+
+    release = command("release", run_release)
+    release.add_argument("--label", required=True, help="name of the release")
+
     job = command("job", run_job)
     job.add_argument("name", choices=all_jobs(), metavar="NAME", help="one of the jobs that `list` shows")
 
-    for options in (study, export, stream, job):
+    for options in (study, export, stream, refresh, release, job):
         options.add_argument("--source", required=options is not export, help="folder of the source tables")
     for options in (study, effects):
         options.add_argument("--learners", default="full", help="learner list: full, base, regression or your own")

@@ -18,7 +18,7 @@ TREES = 32
 MAX_DEPTH = 7
 MIN_LEAF = 5
 BINS = 8
-# The bins divide this many standard deviations on either side of the mean; the tails join the outer bins.
+# The bins divide this many standard deviations on either side of the centre; the tails join the outer bins.
 BINNED_SPREAD = 2.0
 CANDIDATE_SHARE = 0.25
 SEED = 20_240_611
@@ -43,8 +43,8 @@ class Forest(Learner):
         self.leaves = np.full((TREES, 1), np.nan)
         usable = np.flatnonzero(profile.usable(target)[ALL_ROWS])
         self.done = len(usable) == 0
-        # Stop where the leaves of a balanced tree would hold a few times the smallest allowed size.
-        depth = int(np.clip(math.log2(max(profile.size, 1) / (8 * MIN_LEAF)), 2, MAX_DEPTH))
+        # The number of leaves and their size both grow with the square root of the sample.
+        depth = int(np.clip(round(math.log2(max(profile.size, 1)) / 2) - 1, 2, MAX_DEPTH))
         shuffled = np.random.default_rng(SEED).permuted(np.tile(usable, (depth, TREES, 1)), axis=2)
         self.candidates = shuffled[:, :, : math.ceil(CANDIDATE_SHARE * len(usable))].astype(np.int16)
 

@@ -10,7 +10,7 @@ from staywise.learners.design import FOLDS, Rows, Target
 from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Learner, Profile
 from staywise.learners.training import Fit, Statistics
 
-# Candidate knots in standard deviations from the mean. Each hinge opens toward its own tail.
+# Candidate knots in standard deviations from the centre. Each hinge opens toward its own tail.
 KNOTS = np.array([-1.3, -0.5, 0.0, 0.5, 1.3])
 MAX_TERMS = 60
 # Choosing a term from the data costs one degree of freedom on top of its coefficient.
@@ -25,9 +25,9 @@ class HingeSearch(Fit):
 
     def __init__(self, profile: Profile, targets: Sequence[Target]):
         self.sample, self.profile, self.targets = profile.sample, profile, list(targets)
-        low, high = ((edge[ALL_ROWS, : profile.width] - profile.centre) / profile.scale for edge in (profile.low, profile.high))
-        # A standardised column has only two values exactly when the product of its extremes is -1.
-        bendable = (low * high < -1 - 1e-9)[:, None] & (low[:, None] < KNOTS) & (KNOTS < high[:, None])
+        low, mean, high = (profile.in_standard_units(part)[:, None] for part in (profile.low, profile.mean, profile.high))
+        # This product equals the variance exactly when a column has only two values, and so nothing to bend.
+        bendable = ((mean - low) * (high - mean) > 1 + 1e-9) & (low < KNOTS) & (KNOTS < high)
         self.predictor, place = np.nonzero(bendable)
         self.knot = KNOTS[place]
         self.coefficients: dict[str, np.ndarray] = {}

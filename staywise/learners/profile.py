@@ -20,6 +20,7 @@ class Profile(Fit):
         self.columns, self.width = sample.columns, len(sample.predictors)
         self.count = np.zeros(FOLDS + 1)
         self.mean, self.variance, self.low, self.high = np.zeros((4, FOLDS + 1, len(self.columns)))
+        self.centre, self.scale = np.zeros(self.width), np.ones(self.width)
 
     def measure(self, rows: Rows) -> Statistics:
         count, (mean, squares) = np.zeros((FOLDS, 1)), np.zeros((2, FOLDS, len(self.columns)))
@@ -39,21 +40,17 @@ class Profile(Fit):
         if incomplete := [name for name, value in zip(self.columns, mean[ALL_ROWS]) if not np.isfinite(value)]:
             raise ValueError(f"cannot fit a model to missing values in {incomplete}")
         variance = squares / np.maximum(count, 1)
-        return {"count": count[:, 0], "mean": mean, "variance": variance, "low": low, "high": high, "done": True}
+        # One absurd value would drag the overall mean far from the training set that leaves it out.
+        calmest = np.where(count > 0, variance, np.inf).argmin(0)
+        centre = np.take_along_axis(mean, calmest[None], axis=0)[0]
+        scale = np.where((high > low) & (variance > 0), np.sqrt(variance), 1.0)[ALL_ROWS]
+        moments = {"count": count[:, 0], "mean": mean, "variance": variance, "low": low, "high": high}
+        return moments | {"centre": centre[: self.width], "scale": scale[: self.width], "done": True}
 
     @property
     def size(self) -> int:
         return int(self.count[ALL_ROWS])
 
-    @property
-    def centre(self) -> np.ndarray:
-        return self.mean[ALL_ROWS, : self.width]
-
-    @property
-    def scale(self) -> np.ndarray:
-        varying = (self.high > self.low)[ALL_ROWS] & (self.variance[ALL_ROWS] > 0)
-        return np.where(varying, np.sqrt(self.variance[ALL_ROWS]), 1.0)[: self.width]
-
     def mean_of(self, column: str) -> np.ndarray:
         """The column's mean in each training set; NaN in an empty one."""
         return np.where(self.count > 0, self.mean[:, self.columns.index(column)], np.nan)
@@ -74,8 +71,12 @@ class Profile(Fit):
         """Per training set, the predictors that vary and are not the target itself."""
         return ((self.high > self.low) & (np.array(self.columns) != target.name))[:, : self.width]
 
+    def in_standard_units(self, statistic: np.ndarray) -> np.ndarray:
+        """The predictors' `mean`, `low` or `high` over all rows, on the scale of `standardised`."""
+        return (statistic[ALL_ROWS, : self.width] - self.centre) / self.scale
+
     def standardised(self, rows: Rows) -> np.ndarray:
-        """A line of ones, then each predictor in standard deviations from the sample's mean."""
+        """A line of ones, then each predictor in standard deviations from its centre."""
 
         def compute() -> np.ndarray:
             lines = np.ones((1 + self.width, len(rows.ids)))

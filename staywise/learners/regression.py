@@ -11,6 +11,8 @@ from staywise.learners.training import Fit, Statistics
 # Candidate lasso penalties, in standard errors of the gradient of a predictor that is pure noise.
 PENALTY_STEPS = np.geomspace(6.0, 0.1, 12)
 MAX_SHRINKAGE_STEPS = 500
+STIFFNESS = 0.25
+OVER_RELAXATION = 1.7
 
 LARGE_SAMPLE = 20_000
 WEIGHT_AGREEMENT = 1.15
@@ -78,7 +80,7 @@ class Regression(Learner):
         x, fold, sets = self.profile.standardised(rows), rows.fold, self.sets[fits]
         hessians = np.zeros((len(fits), len(x), len(x)))
         if len(fits) > 1 and self.profile.size >= LARGE_SAMPLE:
-            agreed, common = weights.max(0) <= WEIGHT_AGREEMENT * weights.min(0), weights.mean(0)
+            agreed, common = weights.max(0) <= WEIGHT_AGREEMENT * weights.min(0), weights[-1]
             for number in range(FOLDS):
                 own = np.flatnonzero(agreed & (fold == number))
                 hessians[sets != number] += _cross_products(x.take(own, axis=1), common[own])
@@ -98,7 +100,7 @@ class Regression(Learner):
         step = self.step(improved, gradient[better], hessian[better])
         beta[improved] += step
 
-        size = np.einsum("fi,fij,fj->f", step, hessian[better], step) + (step**2).sum(1)
+        size = np.einsum("fi,fij,fj->f", step, hessian[better], step) + ((self.spread[improved] * step) ** 2).sum(1)
         # Squared error is exactly quadratic, so a linear fit needs a single step.
         moving = self.target.binary & (size > self.tolerance * self.profile.count[self.sets[improved]])
         still_open = np.union1d(overshot, improved[moving])
@@ -188,23 +190,24 @@ def candidate_penalties(profile: Profile, target: Target) -> np.ndarray:
 
 
 def _shrinkage_steps(beta: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """Solve L1-penalised quadratics by accelerated soft thresholding (Beck and Teboulle, 2009).
+    """Solve L1-penalised quadratics by alternating a ridge solution with soft thresholding (ADMM; Boyd et al., 2011).
 
     The result has one step per fit, coefficient and candidate penalty, like `thresholds`.
     """
-    unit = np.sqrt(np.maximum(np.einsum("fii->fi", hessian), 1e-12))
-    largest = np.linalg.eigvalsh(hessian / unit[:, :, None] / unit[:, None, :])[:, -1:]
-    rate = (1 / (np.maximum(largest, 1) * unit**2))[:, :, None]
-    start, shrink = beta[:, :, None], rate * thresholds
-    pull, scaled = rate * (gradient[:, :, None] - hessian @ start), rate * hessian
-    current = ahead = np.broadcast_to(start, thresholds.shape)
-    for count in range(MAX_SHRINKAGE_STEPS):
-        moved = ahead - pull - scaled @ ahead
-        previous, current = current, moved - np.minimum(np.maximum(moved, -shrink), shrink)
-        if count % 10 == 9 and np.abs(current - ahead).max(initial=0) < 1e-6:
+    diagonal = np.einsum("fii->fi", hessian)
+    stiffness = STIFFNESS * np.where(diagonal > 0, diagonal, 1)[:, :, None]
+    inverse = np.linalg.inv(hessian + stiffness * np.eye(beta.shape[1]))
+    start, shrink = beta[:, :, None], thresholds / stiffness
+    free, tie = inverse @ (hessian @ start - gradient[:, :, None]), inverse * stiffness.transpose(0, 2, 1)
+    sparse, pressure = start, (-gradient[:, :, None] / stiffness).clip(-shrink, shrink)
+    for _ in range(MAX_SHRINKAGE_STEPS):
+        change = free + tie @ (sparse - pressure) - sparse
+        moved = sparse + pressure + OVER_RELAXATION * change
+        pressure = np.minimum(np.maximum(moved, -shrink), shrink)
+        sparse = moved - pressure
+        if np.abs(change).max(initial=0) < 1e-6:
             break
-        ahead = current + min(count / (count + 3), 0.85) * (current - previous)
-    return current - start
+    return sparse - start
 
 
 class CrossValidatedLasso(Fit):
@@ -222,7 +225,9 @@ class CrossValidatedLasso(Fit):
 
     def advance(self, held_out_loss: np.ndarray) -> dict[str, object]:
         best = held_out_loss.argmin()
-        return {"penalty": float(self.candidates[best]), "coefficients": self.path[best].beta[ALL_ROWS], "done": True}
+        profile, (intercept, *slopes) = self.path[best].profile, self.path[best].beta[ALL_ROWS]
+        at_the_means = intercept + profile.in_standard_units(profile.mean) @ slopes
+        return {"penalty": float(self.candidates[best]), "coefficients": [at_the_means, *slopes], "done": True}
 
 
 class Slopes(Fit):

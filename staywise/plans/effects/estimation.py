@@ -49,6 +49,10 @@ class Cohort(NamedTuple):
     def predictors(self) -> tuple[str, ...]:
         return tuple(dict.fromkeys(self.confounders + self.treatments))
 
+    @property
+    def treatment_targets(self) -> tuple[Target, ...]:
+        return tuple(map(Target, self.treatments))
+
 
 class Estimand(NamedTuple):
     """The average effect of one treatment on one outcome in one stratum of a cohort."""

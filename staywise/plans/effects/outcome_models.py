@@ -81,7 +81,7 @@ def lasso_mortality_model(spark: SparkSession, source_dir: str, config: StudyCon
 def base_ensemble_weights(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cross-validated error and weight of regression and the mean, for death and each treatment in every stratum."""
     cohort, strata = Cohort.configured(config), strata_of(ALL_RACES, config.risk_ranges())
-    sample = Sample(cohort.predictors, (DEATH, *map(Target, cohort.treatments)))
+    sample = Sample(cohort.predictors, (DEATH, *cohort.treatment_targets))
     samples = [sample._replace(where=stratum.predicate) for stratum in strata]
     models = fit_ensembles(Design(_stays_for(spark, source_dir, sample), "stay_id", samples), ["glm", "mean"])
     rows = [
@@ -97,7 +97,7 @@ def base_ensemble_weights(spark: SparkSession, source_dir: str, config: StudyCon
 def full_ensemble_weights(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cross-validated error and ensemble weight of each configured learner, for two outcomes and the treatments."""
     cohort, learners = Cohort.configured(config), config.learners("full")
-    sample = Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS, *map(Target, cohort.treatments)))
+    sample = Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS, *cohort.treatment_targets))
     (models,) = fit_ensembles(Design(_stays_for(spark, source_dir, sample), "stay_id", [sample]), learners)
     rows = [
         (target, learner, model.profile.size, model.risks and model.risks[place], model.weights[place], model.risk)

@@ -13,7 +13,7 @@ from staywise.functions import named
 from staywise.functions.flags import flag
 from staywise.functions.stats import Z_95, clip
 from staywise.functions.text import text_array
-from staywise.learners.design import Design, Rows, Sample, Target
+from staywise.learners.design import Design, Rows, Sample
 from staywise.learners.ensemble import fit_ensembles
 from staywise.learners.regression import Slopes
 from staywise.learners.training import train
@@ -31,8 +31,8 @@ COMPARED_RACES = ["Black", "Hispanic", "Asian"]
 
 def score_propensities(stays: DataFrame, cohort: Cohort, strata: Sequence[Stratum]) -> DataFrame:
     """Fit each treatment within each stratum, and score every stay there: `treated`, `g_raw` and the bounded `g`."""
-    targets = tuple(map(Target, cohort.treatments))
-    design = Design(stays, "stay_id", [Sample(cohort.predictors, targets, stratum.predicate) for stratum in strata])
+    samples = [Sample(cohort.predictors, cohort.treatment_targets, stratum.predicate) for stratum in strata]
+    design = Design(stays, "stay_id", samples)
     models, labels = fit_ensembles(design, ["glm"]), [dict(zip(STRATUM, stratum)) for stratum in strata]
 
     def predict(sample: int, rows: Rows) -> Iterator[dict]:
@@ -73,36 +73,45 @@ def propensity_overlap(spark: SparkSession, source_dir: str, config: StudyConfig
     return described.select(*arm, "n", "g_min", "g_median", "g_max", "share_clipped", "effective_n")
 
 
+def _describe_arms(weighted_stays: DataFrame, confounders: Sequence[str]) -> DataFrame:
+    """Per treatment, arm and confounder (by its `place`): the `mean`, the `weighted` mean and the `variance`."""
+    value, weight = F.col("value"), F.col("weight")
+    values = weighted_stays.select("*", F.posexplode(F.array(*confounders)).alias("place", "value"))
+    return values.groupBy("treatment", "treated", "place").agg(
+        F.avg(value).alias("mean"),
+        (F.sum(weight * value) / F.sum(weight)).alias("weighted"),
+        # Summation error must not give a constant a variance to divide by.
+        (F.var_samp(value) * flag(F.min(value) < F.max(value))).alias("variance"),
+    )
+
+
 def covariate_balance(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Standardised differences between the arms on every confounder, before and after propensity weighting."""
     cohort = Cohort.configured(config)
     stays = model_stays(Source(spark, source_dir), cohort.predictors)
     scores = score_propensities(stays, cohort, [Stratum(EVERYONE, 0.0, 1.0)])
-    value, weight = F.col("value"), F.col("weight")
-    arms = (
-        scores.select("stay_id", "treatment", "treated", _inverse_propensity().alias("weight"))
-        .join(stays, "stay_id")
-        .select("treatment", "treated", "weight", F.posexplode(F.array(*cohort.confounders)).alias("place", "value"))
-        .groupBy("treatment", "treated", "place")
-        .agg(F.avg(value).alias("mean"), (F.sum(weight * value) / F.sum(weight)).alias("weighted"), F.var_samp(value).alias("variance"))
-    )
+    weights = scores.select("stay_id", "treatment", "treated", _inverse_propensity().alias("weight"))
     sides = {
         f"{statistic}_{side}": F.max(F.when(F.col("treated") == arm, F.col(statistic)))
         for statistic in ("mean", "weighted", "variance")
         for side, arm in (("treated", 1), ("untreated", 0))
     }
     pooled_sd = F.sqrt((sides.pop("variance_treated") + sides.pop("variance_untreated")) / 2)
-    return arms.groupBy("treatment", text_array(cohort.confounders)[F.col("place")].alias("confounder")).agg(
+    arms = _describe_arms(weights.join(stays, "stay_id"), cohort.confounders)
+    balance = arms.groupBy("treatment", "place").agg(
         *named(sides),
         F.try_divide(sides["mean_treated"] - sides["mean_untreated"], pooled_sd).alias("smd_crude"),
         F.try_divide(sides["weighted_treated"] - sides["weighted_untreated"], pooled_sd).alias("smd_weighted"),
     )
+    lines = [(treatment, *confounder) for treatment in cohort.treatments for confounder in enumerate(cohort.confounders)]
+    report = literal_table(spark, lines, "treatment string, place int, confounder string")
+    return report.join(balance, ["treatment", "place"], "left").drop("place")
 
 
 def forest_propensity_scores(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each stay's bounded probability of each treatment, from a random forest that never saw the stay's fold."""
     cohort = Cohort.configured(config)
-    sample = Sample(cohort.predictors, tuple(map(Target, cohort.treatments)))
+    sample = Sample(cohort.predictors, cohort.treatment_targets)
     return out_of_fold_predictions(model_stays(Source(spark, source_dir), cohort.predictors), sample, "forest").select(
         F.col("target").alias("treatment"),
         "stay_id",
@@ -112,26 +121,30 @@ def forest_propensity_scores(spark: SparkSession, source_dir: str, config: Study
     )
 
 
-def treatment_disparity_odds(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Adjusted odds of each treatment for Black, Hispanic and Asian patients against White patients."""
-    cohort = Cohort.configured(config)
-    stays = model_stays(Source(spark, source_dir), cohort.predictors, ["race_group"])
+def _race_slopes(stays: DataFrame, cohort: Cohort) -> dict[str, Slopes]:
+    """Fit each treatment with one indicator per compared race in place of the White/non-White flag."""
     indicators = {race: flag(F.col("race_group") == race) for race in COMPARED_RACES}
     predictors = (*(name for name in cohort.predictors if name != "ethnicity_white"), *indicators)
-    design = Design(stays.withColumns(indicators), "stay_id", [Sample(predictors, tuple(map(Target, cohort.treatments)))])
+    design = Design(stays.withColumns(indicators), "stay_id", [Sample(predictors, cohort.treatment_targets)])
     (models,) = fit_ensembles(design, ["glm"])
     slopes = {treatment: Slopes(model.members["glm"]) for treatment, model in models.items()}
     train(design, list(slopes.values()))
+    return slopes
 
+
+def treatment_disparity_odds(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Adjusted odds of each treatment for Black, Hispanic and Asian patients against White patients."""
+    cohort = Cohort.configured(config)
+    stays = model_stays(Source(spark, source_dir), cohort.predictors, ["race_group"])
     counts = {"n": F.count("*")} | {name: F.count_if(F.col(name) == 1) for name in cohort.treatments}
     groups = {row.race_group: row for row in stays.groupBy("race_group").agg(*named(counts)).collect()}
     rows = []
-    for treatment, fitted in slopes.items():
+    for treatment, slopes in _race_slopes(stays, cohort).items():
+        estimates = slopes.estimates if BASELINE_RACE in groups else {}
         for race in COMPARED_RACES:
-            sizes, odds = (groups[race].n, groups[race][treatment]) if race in groups else (0, 0), [None] * 3
-            if race in fitted.estimates and BASELINE_RACE in groups:
-                log_odds, se = fitted.estimates[race]
-                odds = [math.exp(log_odds + side * Z_95 * se) for side in (0, -1, 1)]
-            rows.append((treatment, race, *sizes, *odds))
-    schema = "treatment string, race_group string, n bigint, n_treated bigint, odds_ratio double, or_low double, or_high double"
-    return literal_table(spark, rows, schema)
+            sizes = (groups[race].n, groups[race][treatment]) if race in groups else (0, 0)
+            rows.append((treatment, race, *sizes, *estimates.get(race, (None, None))))
+    schema = "treatment string, race_group string, n bigint, n_treated bigint, log_odds double, se double"
+    interval = confidence_interval("log_odds", "se")
+    odds = {"odds_ratio": F.exp("log_odds"), "or_low": F.exp(interval["i_ci"]), "or_high": F.exp(interval["s_ci"])}
+    return literal_table(spark, rows, schema).withColumns(odds).drop("log_odds", "se")

@@ -79,7 +79,11 @@ def build_features(tables: Tables, helpers: HelperTables | None = None) -> DataF
 
 
 def stay_feature_table(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
-    """Build one row of features per stay of positive length, and export the table as CSV."""
+    """Build one row of features per stay of positive length, and export the table as CSV.
+
+    Each file lists its stays by patient and admission, for people who page through it.
+    """
     features = materialize(build_features(Source(spark, source_dir)))
-    write_csv(features, destination or scratch_folder(spark, "features"))
+    in_order = features.sortWithinPartitions("subject_id", "hadm_id", "stay_id")
+    write_csv(in_order, destination or scratch_folder(spark, "features"))
     return features

@@ -28,6 +28,10 @@ _LABEL = r"[\w-]+"
 _FOLDER = re.compile(rf"(\d{{8}})\.({_LABEL})\.[0-9a-f]{{32}}")
 
 
+def _plain_join(rows: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
+    return rows.join(keys, on, how)
+
+
 class Version(NamedTuple):
     number: int
     label: str
@@ -37,11 +41,13 @@ class Version(NamedTuple):
 class KeyedTable:
     """A stored table in which a merge replaces all rows of each key that it mentions. Keys are never null."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str, unique_key: bool = True):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema
+        # Only a key with many rows can be hot.
+        self._join = _plain_join if unique_key else join_owner
         self._merging = threading.Lock()
 
     def versions(self) -> list[Version]:
@@ -59,7 +65,7 @@ class KeyedTable:
         rows = self._load(live, keys)
         if live[1:]:
             changed = self._load(live[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            rows = join_owner(rows, changed, self.key, "left").where("_version = coalesce(_newest, _version)")
+            rows = self._join(rows, changed, self.key, "left").where("_version = coalesce(_newest, _version)")
         return rows.where("NOT _deleted").select(*fields(self.schema))
 
     def merge(self, rows: DataFrame, label: str, deleted_keys: DataFrame | None = None) -> bool:
@@ -85,7 +91,7 @@ class KeyedTable:
     def _load(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version int")
         rows = reader.parquet(*(version.path for version in versions))
-        return rows if keys is None else join_owner(rows, keys.select(*self.key).distinct(), self.key, "left_semi")
+        return rows if keys is None else self._join(rows, keys.select(*self.key).distinct(), self.key, "left_semi")
 
     def _write(self, number: int, label: str, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         entries = rows.withColumn("_deleted", F.lit(False))

@@ -30,25 +30,44 @@ class CodeStatus(StreamJob):
 
 
 class DailyVitals(StreamJob):
-    """Daily summaries of the vital signs. Entries stored over a day late go to `late_rows` for review instead."""
+    """Daily summaries of the vital signs. Entries stored over a day late go to `late_rows` for review instead.
+
+    Recognising a resent entry takes every earlier reading, which is too much for a state store. They are kept
+    in a Parquet log instead, and each batch summarises its days afresh from the part of the log that it spans.
+    """
 
     feeds = {"chartevents": vital_entries}
     key = ["stay_id", "itemid", "chart_date"]
-    schema = "stay_id bigint, itemid int, chart_date date, n_readings bigint, value_min double, value_mean double, value_max double"
+    schema = """
+        stay_id bigint, itemid int, chart_date date, n_readings bigint,
+        value_min double, value_mean double, value_max double"""
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
         entries = feeds["chartevents"]
         late = F.col("storetime") > plus_hours("charttime", LATE_AFTER_HOURS)
-        readings = entries.where(F.col("storetime").isNull() | ~late).select(*READING).dropDuplicates()
-        days = readings.groupBy("stay_id", "itemid", F.col("charttime").cast("date").alias("chart_date")).agg(
+        timely = entries.where(F.col("storetime").isNull() | ~late).select(*READING)
+        set_aside = entries.where(late).writeStream.options(
+            path=f"{self.folder}/late_rows", checkpointLocation=f"{self.folder}/late_rows_checkpoint"
+        )
+        return [upsert_into(timely, self.table, self._summarise), set_aside.format("parquet")]
+
+    def _summarise(self, batch: DataFrame) -> DataFrame:
+        """A batch that runs again logs its readings twice, which is harmless: equal readings count once."""
+        log = f"{self.folder}/readings"
+        dates = {"chart_date": F.col("charttime").cast("date"), "year": F.year("charttime")}
+        arrived = materialize(batch.distinct()).withColumns(dates)
+        arrived.write.mode("append").partitionBy("year").parquet(log)
+
+        first, last = map(F.lit, arrived.agg(F.min("chart_date"), F.max("chart_date")).first())
+        spanned = F.col("year").between(F.year(first), F.year(last)) & F.col("chart_date").between(first, last)
+        logged = self.spark.read.schema(arrived.schema).parquet(log).where(spanned)
+        readings = logged.join(arrived.select(*self.key).distinct(), self.key, "left_semi").distinct()
+        return readings.groupBy(*self.key).agg(
             F.count("*").alias("n_readings"),
             F.min("valuenum").alias("value_min"),
             F.avg("valuenum").alias("value_mean"),
             F.max("valuenum").alias("value_max"),
         )
-        set_aside = entries.where(late).writeStream.format("parquet")
-        set_aside = set_aside.options(path=f"{self.folder}/late_rows", checkpointLocation=f"{self.folder}/late_rows_checkpoint")
-        return [upsert_into(days, self.table), set_aside]
 
 
 class LabMinima(StreamJob):

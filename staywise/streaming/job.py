@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -30,10 +30,11 @@ class StreamJob:
     feeds: ClassVar[dict[str, Callable[[DataFrame], DataFrame]]]
     key: ClassVar[list[str]]
     schema: ClassVar[str]
+    unique_key: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, source_dir: str, inbox: str, folder: str):
         self.spark, self.fixed, self.inbox, self.folder = spark, Source(spark, source_dir), inbox, folder
-        self.table = KeyedTable(spark, f"{folder}/table", self.key, self.schema)
+        self.table = KeyedTable(spark, f"{folder}/table", self.key, self.schema, self.unique_key)
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
         """The streaming queries, not yet started, over the filtered feeds."""
@@ -68,15 +69,15 @@ class StreamJob:
     def replay(cls, spark: SparkSession, source_dir: str) -> DataFrame:
         """Send the stored history, unchanged, through the job, as one does to prove it before it goes live.
 
-        The rows are dealt into deliveries without regard to time, so they arrive out of order. The job stops
-        after the first deliveries, and a new instance takes over for the rest.
+        The days of the history are shuffled into deliveries, so rows arrive late and out of order. The job
+        stops after the first deliveries, and a new instance takes over for the rest.
         """
         folder, history = scratch_folder(spark, "replay"), Source(spark, source_dir)
         deliveries = sum(map(len, REPLAY_RUNS))
 
         def stage(name: str) -> int:
             rows, staged = cls.feeds[name](history[name]), f"{folder}/staged/{name}"
-            dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)))
+            dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(_recorded_on(rows)), F.lit(deliveries)))
             dealt.write.partitionBy("delivery").parquet(staged)
             files.make_folder(spark, f"{folder}/inbox/{name}")
             return max(len(files.list_names(spark, f"{staged}/delivery={number}")) for number in range(deliveries))
@@ -90,3 +91,9 @@ class StreamJob:
             job = cls(spark, source_dir, f"{folder}/inbox", f"{folder}/output")
             job.catch_up(files_per_delivery)
         return job.result()
+
+
+def _recorded_on(rows: DataFrame) -> Column:
+    """The day on which a row entered the system or, in a table that does not say, on which it happened."""
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    return F.col("storetime" if "storetime" in times else times[0]).cast("date")

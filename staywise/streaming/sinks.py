@@ -20,11 +20,15 @@ def upsert_into(
     """
 
     def save(batch: DataFrame, number: int) -> None:
-        if not table.merge(finish(batch), f"batch-{number}"):
-            # A replayed batch must still run, or the stream's state would miss this version.
+        label = f"batch-{number}"
+        if table.has(label):
+            # A repeated batch must still run, or the stream's state would miss this version.
             batch.write.format("noop").mode("append").save()
+        else:
+            table.merge(finish(batch), label)
 
-    return changes.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/checkpoint").foreachBatch(save)
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/checkpoint")
+    return writer.foreachBatch(save)
 
 
 def fold_into(events: DataFrame, table: KeyedTable, fold: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:

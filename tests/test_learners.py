@@ -6,13 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staywise.learners import training
+from staywise.learners import regression, training
 from staywise.learners.design import FOLDS, Design, Sample, Target
 from staywise.learners.ensemble import LEARNERS, fit_ensembles, non_negative_least_squares
 from staywise.learners.forest import tree_folds
 from staywise.plans.analysis.strata import Stratum
 from staywise.plans.effects.estimation import Cohort, Estimand, estimate_effects
-from tests.brute_force import StandardFit, expit
+from tests.brute_force import BaseEnsemble, StandardFit, expit
 
 PREDICTORS = ("severity", "copy", "constant", "rare", "noise", "treated")
 SAMPLE = Sample(PREDICTORS, (Target("died"), Target("days", binary=False), Target("treated")))
@@ -67,6 +67,16 @@ def test_regression_does_not_depend_on_how_sums_are_combined(spark, monkeypatch,
             assert scores[name][scores.number == number].to_numpy() == pytest.approx(expected, abs=1e-8)
 
 
+@pytest.mark.parametrize("large_sample", [10**9, 0])
+def test_cross_validation_survives_an_absurd_value(spark, monkeypatch, large_sample):
+    monkeypatch.setattr(regression, "LARGE_SAMPLE", large_sample)
+    rows = simulate(3000)
+    rows.loc[7, "noise"] = 1e12
+    (models,) = fit_ensembles(Design(spark.createDataFrame(rows), "stay_id", [SAMPLE]), ["glm", "mean"])
+    for name, binary in SAMPLE.targets:
+        assert models[name].risks == pytest.approx(BaseEnsemble(rows, PREDICTORS, name, binary).risks, rel=1e-7)
+
+
 def test_flexible_learners_find_the_bend_and_never_see_their_own_fold(spark):
     rows = simulate(2000)
     before, own = held_out_predictions(spark, rows), (rows.stay_id % FOLDS == 4).to_numpy()

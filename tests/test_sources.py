@@ -25,6 +25,7 @@ from tests.support import write_source
 
 # Text made up for the test, with everything that tends to break a CSV file.
 AWKWARD = ["NULL", "null", " ", ' a,"b" ', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\r", "#", "\t", "中文", None]
+AWKWARD += ["\x00", "a\x00b", "\x00 a", "\ufeffa", "\x1a", "\u2028", "\x85", "x" * 100_000]
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -87,7 +88,7 @@ def test_schema_check_names_every_difference(spark, tmp_path):
 
 @pytest.fixture
 def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path / "table"), ["id"], "id int, value string")
+    return KeyedTable(spark, str(tmp_path / "table"), ["id"], "id int, value string", unique_key=False)
 
 
 def merge(table: KeyedTable, label: str, rows: list[tuple], deleted: tuple[int, ...] = ()) -> bool:
@@ -95,7 +96,7 @@ def merge(table: KeyedTable, label: str, rows: list[tuple], deleted: tuple[int,
     return table.merge(literal_table(table.spark, rows, table.schema), label, keys)
 
 
-def test_merges_replace_and_delete_by_key(table, monkeypatch):
+def test_merges_replace_and_delete_by_key(table, both_plans, monkeypatch):
     monkeypatch.setattr(keyed_table, "MERGES_PER_SNAPSHOT", 2)
     assert table.read().collect() == []
     steps = [

@@ -64,7 +64,8 @@ def test_resent_vitals_count_once_and_late_ones_are_set_aside(spark, deliver, tm
     def pulse(value: float, delay: float | None) -> dict:
         return {"stay_id": 1, "itemid": 230101, "charttime": at(), "valuenum": value, "storetime": delay and at(hours=delay)}
 
-    deliver(DailyVitals, chartevents=[pulse(80, 1), pulse(200, 24.01)])
+    assert deliver(DailyVitals, chartevents=[pulse(200, 24.01)]) == []
+    deliver(DailyVitals, chartevents=[pulse(80, 1)])
     found = deliver(DailyVitals, chartevents=[pulse(80, 2), pulse(90, 24), pulse(100, None)])
     assert found == [(1, 230101, at().date(), 3, 80, 90, 100)]
     assert [row.valuenum for row in spark.read.parquet(str(tmp_path / "output" / "late_rows")).collect()] == [200]
