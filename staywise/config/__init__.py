@@ -58,7 +58,9 @@ class StudyConfig:
         """The ranges that contain no other one, in ascending order."""
         ranges = set(self.risk_ranges())
         return sorted(
-            outer for outer in ranges if not any(outer.start <= start and end <= outer.end for start, end in ranges - {outer})
+            outer
+            for outer in ranges
+            if not any(outer.start <= start and end <= outer.end for start, end in ranges - {outer})
         )
 
     def _names(self, file_name: str, heading: str) -> list[str]:

@@ -15,3 +15,8 @@ def as_column(value: Expression) -> Column:
 def named(columns: dict[str, Column]) -> list[Column]:
     """The expressions under their names, ready for `select` or `agg`."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def struct_of(fields: dict[str, object]) -> Column:
+    """A struct of columns or constants."""
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))

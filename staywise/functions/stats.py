@@ -27,10 +27,21 @@ def at_most(value: Expression, ceiling: float) -> Column:
 
 
 def clip(value: Expression, bounds: tuple[float, float]) -> Column:
-    column, (low, high) = as_column(value), bounds
+    column = as_column(value)
+    low, high = bounds
     return F.when(column < low, low).when(column > high, high).otherwise(column)
 
 
+def sum_where(condition: Expression, value: Expression) -> Column:
+    """Aggregate: the sum of `value` over the rows that meet the condition; 0 if there are none."""
+    return F.zeroifnull(F.sum(F.when(as_column(condition), as_column(value))))
+
+
+def max_where(condition: Expression, value: Expression) -> Column:
+    """Aggregate: the largest `value` of the rows that meet the condition, or the only one; null if there are none."""
+    return F.max(F.when(as_column(condition), as_column(value)))
+
+
 def logit(probability: Column) -> Column:
     return F.log(probability / (1 - probability))
 
@@ -46,7 +57,8 @@ def double_array(values: Iterable[float]) -> Column:
 
 def confidence_interval(estimate: Expression, se: Expression) -> dict[str, Column]:
     """The lower (`i_ci`) and upper (`s_ci`) end of the 95% interval."""
-    centre, margin = as_column(estimate), Z_95 * as_column(se)
+    centre = as_column(estimate)
+    margin = Z_95 * as_column(se)
     return {"i_ci": centre - margin, "s_ci": centre + margin}
 
 

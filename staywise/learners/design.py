@@ -125,7 +125,8 @@ class Design:
 
     def score(self, predict: Callable[[int, Rows], Iterable[dict]], schema: str) -> DataFrame:
         """Apply fitted models. `predict(sample number, rows)` yields columns: one value per row, or a constant."""
-        layout, output = self.layout, to_arrow_schema(StructType.fromDDL(schema))
+        layout = self.layout
+        output = to_arrow_schema(StructType.fromDDL(schema))
 
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, rows in layout.unpack(batches, range(len(layout.samples))):

@@ -105,7 +105,8 @@ def _assemble(
         "hinge": lambda target: Hinge(search, target),
     }
     ensembles = {
-        target.name: Ensemble(profile, target, {name: builders[name](target) for name in learners}) for target in targets
+        target.name: Ensemble(profile, target, {name: builders[name](target) for name in learners})
+        for target in targets
     }
     fits = [member for ensemble in ensembles.values() for member in ensemble.members.values()]
     return ensembles, [*fits, search] if "hinge" in learners else fits

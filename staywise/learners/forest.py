@@ -50,10 +50,12 @@ class Forest(Learner):
 
     def measure(self, rows: Rows) -> Statistics:
         """Rows and summed target per tree, candidate predictor, node and bin."""
-        binned, y = self._binned(rows), rows[self.target.name]
+        binned = self._binned(rows)
+        y = rows[self.target.name]
         candidates = self.candidates[len(self.levels)]
         shape = (candidates.shape[1], self.leaves.shape[1], BINS)
-        offsets, size = np.arange(shape[0])[:, None] * shape[1] * BINS, math.prod(shape)
+        offsets = np.arange(shape[0])[:, None] * shape[1] * BINS
+        size = math.prod(shape)
         counts, sums = np.empty((2, TREES, size))
         for tree, folds in enumerate(self.folds):
             own = np.flatnonzero(folds[rows.fold])
@@ -65,8 +67,11 @@ class Forest(Learner):
 
     def advance(self, counts: np.ndarray, sums: np.ndarray) -> dict[str, object]:
         """Give every node the split that lowers squared error most, or send all of its rows left."""
-        left_n, left_sum = (part.cumsum(3).transpose(0, 2, 1, 3).reshape(*self.leaves.shape, -1) for part in (counts, sums))
-        right_n, right_sum = left_n[:, :, -1:] - left_n, left_sum[:, :, -1:] - left_sum
+        left_n, left_sum = (
+            part.cumsum(3).transpose(0, 2, 1, 3).reshape(*self.leaves.shape, -1) for part in (counts, sums)
+        )
+        right_n = left_n[:, :, -1:] - left_n
+        right_sum = left_sum[:, :, -1:] - left_sum
         quality = left_sum**2 / np.maximum(left_n, 1) + right_sum**2 / np.maximum(right_n, 1)
         allowed = (left_n >= MIN_LEAF) & (right_n >= MIN_LEAF)
         best = np.where(allowed.any(2), np.where(allowed, quality, -1).argmax(2), BINS - 1)[:, :, None]
@@ -74,7 +79,8 @@ class Forest(Learner):
         def children(left: np.ndarray, right: np.ndarray) -> np.ndarray:
             return np.concatenate([np.take_along_axis(side, best, 2) for side in (left, right)], 2).reshape(TREES, -1)
 
-        n, total = children(left_n, right_n), children(left_sum, right_sum)
+        n = children(left_n, right_n)
+        total = children(left_sum, right_sum)
         candidate, last_bin = np.divmod(best[:, :, 0], BINS)
         predictor = np.take_along_axis(self.candidates[len(self.levels)], candidate, 1)
         levels = [*self.levels, (predictor, last_bin.astype(np.uint8))]
@@ -84,7 +90,8 @@ class Forest(Learner):
     def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
         if not self.levels:
             return self.profile.mean_of(self.target.name)[np.where(held_out, rows.fold, ALL_ROWS)]
-        binned, (total, votes) = self._binned(rows), np.zeros((2, len(rows.ids)))
+        binned = self._binned(rows)
+        total, votes = np.zeros((2, len(rows.ids)))
         for tree in np.flatnonzero(~np.isnan(self.leaves[:, 0])):
             own = np.flatnonzero(~self.folds[tree][rows.fold]) if held_out else np.arange(len(rows.ids))
             total[own] += self.leaves[tree][self._nodes(tree, binned, own)]
@@ -100,8 +107,10 @@ class Forest(Learner):
 
     def _binned(self, rows: Rows) -> np.ndarray:
         def compute() -> np.ndarray:
-            profile, reach = self.profile, BINNED_SPREAD * self.profile.scale
-            low, high = profile.low[ALL_ROWS, : profile.width], profile.high[ALL_ROWS, : profile.width]
+            profile = self.profile
+            reach = BINNED_SPREAD * self.profile.scale
+            low = profile.low[ALL_ROWS, : profile.width]
+            high = profile.high[ALL_ROWS, : profile.width]
             start = np.maximum(low, profile.centre - reach)
             span = np.minimum(high, profile.centre + reach) - start
             position = (rows.values[: profile.width] - start[:, None]) * (BINS / np.where(span > 0, span, 1))[:, None]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 import numpy as np
 
 from staywise.learners.design import FOLDS, Rows, Target
-from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Learner, Profile
+from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Learner, Profile, linear_scores
 from staywise.learners.training import Fit, Statistics
 
 # Candidate knots in standard deviations from the centre. Each hinge opens toward its own tail.
@@ -24,8 +24,12 @@ class HingeSearch(Fit):
     """
 
     def __init__(self, profile: Profile, targets: Sequence[Target]):
-        self.sample, self.profile, self.targets = profile.sample, profile, list(targets)
-        low, mean, high = (profile.in_standard_units(part)[:, None] for part in (profile.low, profile.mean, profile.high))
+        self.sample = profile.sample
+        self.profile = profile
+        self.targets = list(targets)
+        low, mean, high = (
+            profile.in_standard_units(part)[:, None] for part in (profile.low, profile.mean, profile.high)
+        )
         # This product equals the variance exactly when a column has only two values, and so nothing to bend.
         bendable = ((mean - low) * (high - mean) > 1 + 1e-9) & (low < KNOTS) & (KNOTS < high)
         self.predictor, place = np.nonzero(bendable)
@@ -36,7 +40,8 @@ class HingeSearch(Fit):
         """A constant, each predictor (a hinge with its knot at the minimum) and the candidate hinges."""
 
         def compute() -> np.ndarray:
-            x, knot = self.profile.standardised(rows), self.knot[:, None]
+            x = self.profile.standardised(rows)
+            knot = self.knot[:, None]
             return np.vstack([x, np.maximum(np.where(knot < 0, -1, 1) * (x[1 + self.predictor] - knot), 0)])
 
         return rows.shared("hinges", compute)
@@ -60,20 +65,29 @@ class HingeSearch(Fit):
         return {"coefficients": coefficients, "done": True}
 
 
-def _forward_selection(gram: np.ndarray, with_target: np.ndarray, target_square: float, allowed: np.ndarray) -> np.ndarray:
+def _forward_selection(
+    gram: np.ndarray, with_target: np.ndarray, target_square: float, allowed: np.ndarray
+) -> np.ndarray:
     """Start from the constant and add the most useful term while generalised cross-validation improves."""
-    n, chosen, term = gram[0, 0], [], 0
+    n = gram[0, 0]
+    chosen = []
+    term = 0
     factors = np.zeros((MAX_TERMS, len(gram)))
-    norms, covariances, error = gram.diagonal().copy(), with_target.copy(), target_square
+    norms = gram.diagonal().copy()
+    covariances = with_target.copy()
+    error = target_square
     negligible = 1e-8 * gram.diagonal()
     for size in range(MAX_TERMS):
         # Project the new term out of the target and of all remaining candidates.
         factors[size] = (gram[term] - factors[:size, term] @ factors[:size]) / np.sqrt(norms[term])
         explained = covariances[term] / np.sqrt(norms[term])
-        norms, covariances, error = norms - factors[size] ** 2, covariances - explained * factors[size], error - explained**2
+        norms = norms - factors[size] ** 2
+        covariances = covariances - explained * factors[size]
+        error = error - explained**2
         chosen.append(term)
         gains = np.divide(covariances**2, norms, out=np.zeros(len(gram)), where=allowed & (norms > negligible))
-        term, freedom = gains.argmax(), n - 1 - COST_PER_TERM * size
+        term = gains.argmax()
+        freedom = n - 1 - COST_PER_TERM * size
         if freedom <= COST_PER_TERM or gains[term] <= 1e-12 * target_square:
             break
         if (error - gains[term]) / (freedom - COST_PER_TERM) ** 2 >= error / freedom**2:
@@ -93,6 +107,7 @@ class Hinge(Learner):
         self.search = search
 
     def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
-        coefficients, basis = self.search.coefficients[self.target.name], self.search.basis(rows)
-        fitted = (coefficients @ basis)[rows.fold, np.arange(len(rows.ids))] if held_out else coefficients[ALL_ROWS] @ basis
+        coefficients = self.search.coefficients[self.target.name]
+        basis = self.search.basis(rows)
+        fitted = linear_scores(coefficients, basis, rows.fold if held_out else ALL_ROWS)
         return fitted.clip(0, 1) if self.target.binary else fitted

@@ -17,18 +17,25 @@ class Profile(Fit):
 
     def __init__(self, number: int, sample: Sample):
         self.sample = number
-        self.columns, self.width = sample.columns, len(sample.predictors)
+        self.columns = sample.columns
+        self.width = len(sample.predictors)
         self.count = np.zeros(FOLDS + 1)
         self.mean, self.variance, self.low, self.high = np.zeros((4, FOLDS + 1, len(self.columns)))
-        self.centre, self.scale = np.zeros(self.width), np.ones(self.width)
+        self.centre = np.zeros(self.width)
+        self.scale = np.ones(self.width)
 
     def measure(self, rows: Rows) -> Statistics:
-        count, (mean, squares) = np.zeros((FOLDS, 1)), np.zeros((2, FOLDS, len(self.columns)))
-        low, high = np.full_like(mean, np.inf), np.full_like(mean, -np.inf)
+        count = np.zeros((FOLDS, 1))
+        mean, squares = np.zeros((2, FOLDS, len(self.columns)))
+        low = np.full_like(mean, np.inf)
+        high = np.full_like(mean, -np.inf)
         for fold in np.unique(rows.fold):
             values = rows.values[:, rows.fold == fold]
-            count[fold], mean[fold], squares[fold] = values.shape[1], values.mean(1), values.var(1) * values.shape[1]
-            low[fold], high[fold] = values.min(1), values.max(1)
+            count[fold] = values.shape[1]
+            mean[fold] = values.mean(1)
+            squares[fold] = values.var(1) * values.shape[1]
+            low[fold] = values.min(1)
+            high[fold] = values.max(1)
         return count, mean, squares, low, high
 
     def combine(self, left: Statistics, right: Statistics) -> Statistics:
@@ -119,6 +126,13 @@ class Learner(Fit):
         return rows.shared(f"prediction {id(self)}", lambda: self.predict(rows))
 
 
+def linear_scores(coefficients: np.ndarray, terms: np.ndarray, fit: int | np.ndarray) -> np.ndarray:
+    """The weighted sum of each row's terms, under one fit for all rows or under a fit of its own for each."""
+    if np.ndim(fit) == 0:
+        return coefficients[fit] @ terms
+    return (coefficients @ terms)[fit, np.arange(len(fit))]
+
+
 class Mean(Learner):
     """Predicts the target's mean, which the profile already knows."""
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from staywise.learners.design import FOLDS, Rows, Target
-from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Learner, Profile
+from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Learner, Profile, linear_scores
 from staywise.learners.training import Fit, Statistics
 
 # Candidate lasso penalties, in standard errors of the gradient of a predictor that is pure noise.
@@ -44,7 +44,8 @@ class Regression(Learner):
         share = mean.clip(1e-12, 1 - 1e-12)
         self.beta = np.zeros(self.free.shape)
         self.beta[:, 0] = np.log(share / (1 - share)) if target.binary else mean
-        self.accepted, self.objective = self.beta.copy(), np.full(len(self.sets), np.inf)
+        self.accepted = self.beta.copy()
+        self.objective = np.full(len(self.sets), np.inf)
 
     def penalty(self, fits: np.ndarray) -> np.ndarray:
         """The penalty of the given fits at their current coefficients."""
@@ -56,7 +57,8 @@ class Regression(Learner):
 
     def losses(self, rows: Rows, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per fit and row, the prediction and its loss: log loss, or half the squared error."""
-        score, y = self.beta[fits] @ self.profile.standardised(rows), rows[self.target.name]
+        score = self.beta[fits] @ self.profile.standardised(rows)
+        y = rows[self.target.name]
         if not self.target.binary:
             return score, (score - y) ** 2 / 2
         score = score.clip(min=-700)
@@ -65,7 +67,8 @@ class Regression(Learner):
 
     def derivatives(self, rows: Rows, fits: np.ndarray) -> Statistics:
         """Summed loss, gradient and Hessian of each fit over its training rows."""
-        x, training = self.profile.standardised(rows), rows.fold != self.sets[fits, None]
+        x = self.profile.standardised(rows)
+        training = rows.fold != self.sets[fits, None]
         fitted, loss = self.losses(rows, fits)
         hessians = self._hessians(rows, fits, fitted * (1 - fitted) if self.target.binary else np.ones_like(fitted))
         free = self.free[fits]
@@ -77,14 +80,19 @@ class Regression(Learner):
 
         That bends the steps slightly, but not their goal: losses and gradients stay exact.
         """
-        x, fold, sets = self.profile.standardised(rows), rows.fold, self.sets[fits]
+        x = self.profile.standardised(rows)
+        fold = rows.fold
+        sets = self.sets[fits]
         hessians = np.zeros((len(fits), len(x), len(x)))
         if len(fits) > 1 and self.profile.size >= LARGE_SAMPLE:
-            agreed, common = weights.max(0) <= WEIGHT_AGREEMENT * weights.min(0), weights[-1]
+            agreed = weights.max(0) <= WEIGHT_AGREEMENT * weights.min(0)
+            common = weights[-1]
             for number in range(FOLDS):
                 own = np.flatnonzero(agreed & (fold == number))
                 hessians[sets != number] += _cross_products(x.take(own, axis=1), common[own])
-            x, fold, weights = x.compress(~agreed, axis=1), fold[~agreed], weights[:, ~agreed]
+            x = x.compress(~agreed, axis=1)
+            fold = fold[~agreed]
+            weights = weights[:, ~agreed]
         return hessians + [_cross_products(x, own) for own in weights * (fold != sets[:, None])]
 
     def measure(self, rows: Rows) -> Statistics:
@@ -93,10 +101,14 @@ class Regression(Learner):
     def advance(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> dict[str, object]:
         reached = loss + self.penalty(self.open)
         better = reached <= self.objective[self.open] * (1 + 1e-10)
-        improved, overshot = self.open[better], self.open[~better]
-        beta, accepted, objective = self.beta.copy(), self.accepted.copy(), self.objective.copy()
+        improved = self.open[better]
+        overshot = self.open[~better]
+        beta = self.beta.copy()
+        accepted = self.accepted.copy()
+        objective = self.objective.copy()
         beta[overshot] = (beta[overshot] + accepted[overshot]) / 2
-        accepted[improved], objective[improved] = beta[improved], reached[better]
+        accepted[improved] = beta[improved]
+        objective[improved] = reached[better]
         step = self.step(improved, gradient[better], hessian[better])
         beta[improved] += step
 
@@ -104,12 +116,17 @@ class Regression(Learner):
         # Squared error is exactly quadratic, so a linear fit needs a single step.
         moving = self.target.binary & (size > self.tolerance * self.profile.count[self.sets[improved]])
         still_open = np.union1d(overshot, improved[moving])
-        return {"beta": beta, "accepted": accepted, "objective": objective, "open": still_open, "done": not len(still_open)}
+        return {
+            "beta": beta,
+            "accepted": accepted,
+            "objective": objective,
+            "open": still_open,
+            "done": not len(still_open),
+        }
 
     def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
-        x = self.profile.standardised(rows)
         fit = np.searchsorted(self.sets, rows.fold if held_out else ALL_ROWS)
-        score = (self.beta @ x)[fit, np.arange(len(rows.ids))] if held_out else self.beta[fit] @ x
+        score = linear_scores(self.beta, self.profile.standardised(rows), fit)
         fitted = 1 / (1 + np.exp(-score.clip(min=-700))) if self.target.binary else score
         return np.where(self.null_model[fit], self.profile.mean_of(self.target.name)[self.sets[fit]], fitted)
 
@@ -197,9 +214,12 @@ def _shrinkage_steps(beta: np.ndarray, gradient: np.ndarray, hessian: np.ndarray
     diagonal = np.einsum("fii->fi", hessian)
     stiffness = STIFFNESS * np.where(diagonal > 0, diagonal, 1)[:, :, None]
     inverse = np.linalg.inv(hessian + stiffness * np.eye(beta.shape[1]))
-    start, shrink = beta[:, :, None], thresholds / stiffness
-    free, tie = inverse @ (hessian @ start - gradient[:, :, None]), inverse * stiffness.transpose(0, 2, 1)
-    sparse, pressure = start, (-gradient[:, :, None] / stiffness).clip(-shrink, shrink)
+    start = beta[:, :, None]
+    shrink = thresholds / stiffness
+    free = inverse @ (hessian @ start - gradient[:, :, None])
+    tie = inverse * stiffness.transpose(0, 2, 1)
+    sparse = start
+    pressure = (-gradient[:, :, None] / stiffness).clip(-shrink, shrink)
     for _ in range(MAX_SHRINKAGE_STEPS):
         change = free + tie @ (sparse - pressure) - sparse
         moved = sparse + pressure + OVER_RELAXATION * change
@@ -225,7 +245,8 @@ class CrossValidatedLasso(Fit):
 
     def advance(self, held_out_loss: np.ndarray) -> dict[str, object]:
         best = held_out_loss.argmin()
-        profile, (intercept, *slopes) = self.path[best].profile, self.path[best].beta[ALL_ROWS]
+        profile = self.path[best].profile
+        intercept, *slopes = self.path[best].beta[ALL_ROWS]
         at_the_means = intercept + profile.in_standard_units(profile.mean) @ slopes
         return {"penalty": float(self.candidates[best]), "coefficients": [at_the_means, *slopes], "done": True}
 
@@ -234,7 +255,9 @@ class Slopes(Fit):
     """Slopes of a finished `Ridge` per original unit, with standard errors from the inverse Hessian."""
 
     def __init__(self, model: Ridge):
-        self.sample, self.model, self.fit = model.sample, model, np.flatnonzero(model.sets == ALL_ROWS)
+        self.sample = model.sample
+        self.model = model
+        self.fit = np.flatnonzero(model.sets == ALL_ROWS)
         self.done = bool(model.null_model[self.fit[0]])
         self.estimates: dict[str, tuple[float, float]] = {}
 

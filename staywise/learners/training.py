@@ -65,7 +65,8 @@ def _one_pass(design: Design, shipped: Broadcast, n_fits: int) -> DataFrame:
     layout = design.layout
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fits, by_sample = pickle.loads(shipped.value), defaultdict(list)
+        fits = pickle.loads(shipped.value)
+        by_sample = defaultdict(list)
         for number, fit in enumerate(fits):
             by_sample[fit.sample].append(number)
         blocks = layout.unpack(batches, by_sample)
@@ -80,7 +81,8 @@ def _one_pass(design: Design, shipped: Broadcast, n_fits: int) -> DataFrame:
         totals = _add_up(fits, _receive(batches))
         yield from _send({number: fits[number].advance(*total) for number, total in totals.items()})
 
-    messages, senders = design.blocks.mapInArrow(measure, _MESSAGES), design.partitions
+    messages = design.blocks.mapInArrow(measure, _MESSAGES)
+    senders = design.partitions
     while senders > FAN_IN:
         senders = math.ceil(senders / FAN_IN)
         neighbours = F.floor(F.col("sender") / FAN_IN).cast("int")
@@ -98,7 +100,9 @@ def _add_up(fits: Sequence[Fit], parts: Iterable[tuple[int, Statistics]]) -> dic
 def _send(contents: dict[int, object]) -> Iterator[pa.RecordBatch]:
     sender = pa.array([TaskContext.get().partitionId()], pa.int32())
     for number, content in contents.items():
-        yield pa.record_batch({"fit": pa.array([number], pa.int32()), "sender": sender, "payload": [pickle.dumps(content)]})
+        yield pa.record_batch(
+            {"fit": pa.array([number], pa.int32()), "sender": sender, "payload": [pickle.dumps(content)]}
+        )
 
 
 def _receive(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Statistics]]:

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions import named
+from staywise.functions import named, struct_of
+from staywise.functions.stats import max_where
 from staywise.functions.text import count_cell
 
 
@@ -19,14 +20,16 @@ def level_counts(rows: DataFrame, groups: Sequence[str], levels: Mapping[str, Ma
     """
     declared = [(variable, value, label) for variable, labels in levels.items() for value, label in labels.items()]
     counts = [
-        F.struct(*named({"line": F.lit(line), "variable": F.lit(variable), "level": F.lit(label), "n": F.count_if(F.col(variable) == value)}))
+        struct_of({"line": line, "variable": variable, "level": label, "n": F.count_if(F.col(variable) == value)})
         for line, (variable, value, label) in enumerate(declared)
     ]
     tallies = rows.groupBy(*groups).agg(F.array(*counts).alias("_counts"), F.count("*").alias("group_n"))
     return tallies.select(*groups, F.inline("_counts"), "group_n").withColumn("cell", count_cell("n", "group_n"))
 
 
-def side_by_side(cells: DataFrame, lines: Sequence[str], headings: Mapping[str, Column], blank: str | None = None) -> DataFrame:
+def side_by_side(
+    cells: DataFrame, lines: Sequence[str], headings: Mapping[str, Column], blank: str | None = None
+) -> DataFrame:
     """One row per line, and one column per heading with the `cell` of the row that meets its condition."""
-    columns = {heading: F.coalesce(F.max(F.when(own, F.col("cell"))), F.lit(blank)) for heading, own in headings.items()}
+    columns = {heading: F.coalesce(max_where(own, "cell"), F.lit(blank)) for heading, own in headings.items()}
     return cells.groupBy(*lines).agg(*named(columns)) if columns else cells.select(*lines).distinct()

@@ -37,7 +37,9 @@ def ordinal_encode(rows: DataFrame, columns: Sequence[str], max_inline: int = MA
 
 def fill_with_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make `columns` doubles and replace their nulls by the column's mean, or by 0 if it has no values."""
-    filled = rows.selectExpr(*(f"double(`{name}`) AS `{name}`" if name in columns else f"`{name}`" for name in rows.columns))
+    filled = rows.selectExpr(
+        *(f"double(`{name}`) AS `{name}`" if name in columns else f"`{name}`" for name in rows.columns)
+    )
     nullable = [name for name in columns if rows.schema[name].nullable]
     if not nullable:
         return filled

@@ -46,7 +46,8 @@ class OrderedGroups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Measure the groups and choose the plan. `order` must tell the rows of a group apart."""
-        spark, rows = rows.sparkSession, materialize(rows)
+        spark = rows.sparkSession
+        rows = materialize(rows)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
         largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
         limit = hot_key_rows(spark)

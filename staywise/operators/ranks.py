@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions import named
+from staywise.functions import named, struct_of
+from staywise.functions.stats import max_where
 from staywise.operators.ordered import OrderedGroups
 from staywise.session import materialize
 
@@ -37,7 +38,8 @@ def exact_quantiles(
         brackets = F.broadcast(brackets)
 
     number = F.col("_value")
-    below, above = number < F.col("_low"), number > F.col("_high")
+    below = number < F.col("_low")
+    above = number > F.col("_high")
     slot = F.when(below, float("-inf")).when(above, float("inf")).otherwise(number)
     # Each side keeps its value nearest to the bracket, which interpolation may still need.
     nearest = F.coalesce(F.min(F.when(above, number)), F.max(number))
@@ -56,17 +58,18 @@ def exact_quantiles(
 def _brackets(shares: list[float]) -> Column:
     edges = [min(max(p + side * BRACKET_MARGIN, 0.0), 1.0) for p in shares for side in (-1, 1)]
     sketch = F.percentile_approx("_value", edges, SKETCH_ACCURACY)
-    ends = [{"_p": F.lit(p), "_low": sketch[2 * place], "_high": sketch[2 * place + 1]} for place, p in enumerate(shares)]
-    return F.array(*(F.struct(*named(bracket)) for bracket in ends))
+    ends = ({"_p": p, "_low": sketch[2 * place], "_high": sketch[2 * place + 1]} for place, p in enumerate(shares))
+    return F.array(*map(struct_of, ends))
 
 
 def _interpolated(p: float) -> Column:
     position = (F.col("_n") - 1) * p
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when((F.col("_p") == p) & (F.col("_before") <= rank), F.col("_value")))
+        return max_where((F.col("_p") == p) & (F.col("_before") <= rank), "_value")
 
-    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    lower = value_at(F.floor(position))
+    upper = value_at(F.ceil(position))
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
 

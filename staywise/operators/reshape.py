@@ -8,13 +8,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions import Expression, as_column
+from staywise.functions import Expression, as_column, struct_of
 
 
 def rows_of(variants: Iterable[dict[str, object]]) -> Column:
     """A generator that turns each input row into one row per variant; values are columns or constants."""
-    structs = [F.struct(*(F.lit(value).alias(name) for name, value in variant.items())) for variant in variants]
-    return F.inline(F.array(*structs))
+    return F.inline(F.array(*map(struct_of, variants)))
 
 
 def and_total(group: Expression, total: str) -> Column:

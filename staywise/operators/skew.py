@@ -30,7 +30,8 @@ def join_owner(
     The salt is the event's input partition. Unlike a hash of the row it also separates identical copies,
     and unlike a random number it is the same when a lost task runs again.
     """
-    keys, measure = [on] if isinstance(on, str) else list(on), events if measure is None else measure
+    keys = [on] if isinstance(on, str) else list(on)
+    measure = events if measure is None else measure
     # Few events cannot overload a task, and few owners are broadcast by Spark, so that no event is shuffled.
     hot = {} if _is_small(measure) or _is_small(owners) else find_hot_keys(measure, keys)
     if not hot:

@@ -57,10 +57,12 @@ class _Search:
 
     def advance(self, sums: Row) -> None:
         if sums.observed == 0 or sums.unobserved == 0:
-            self.epsilon, self.done = (math.inf if sums.observed else -math.inf), True
+            self.epsilon = math.inf if sums.observed else -math.inf
+            self.done = True
             return
         # Matching the log odds of the weighted means is the score equation in a nearly linear form.
-        fitted, unfitted = max(sums.fitted, 1e-100), max(sums.unfitted, 1e-100)
+        fitted = max(sums.fitted, 1e-100)
+        unfitted = max(sums.unfitted, 1e-100)
         gap = math.log(sums.observed / sums.unobserved) - math.log(fitted / unfitted)
         slope = max(sums.slope * (1 / fitted + 1 / unfitted), 1e-100)
         step = max(-MAX_STEP, min(gap / slope, MAX_STEP))
@@ -78,7 +80,9 @@ def _solve_fluctuations(units: DataFrame, n_effects: int) -> Column:
     """The fluctuation of every arm, as an array indexed by `2 * effect + a`."""
     arm = 2 * F.col("effect") + F.col("a")
     observed = units.select("y", "copies", *named({"arm": arm, "h": _own_arm("h"), "offset": _own_arm("offset")}))
-    weight, y, p = F.col("copies") * F.col("h"), F.col("y"), F.col("p")
+    weight = F.col("copies") * F.col("h")
+    y = F.col("y")
+    p = F.col("p")
     terms = {"observed": y, "unobserved": 1 - y, "fitted": p, "unfitted": 1 - p, "slope": F.col("h") * p * (1 - p)}
     sums = named({name: F.sum(weight * term) for name, term in terms.items()})
     fitted = expit(F.col("offset") + F.col("epsilon") * F.col("h"))

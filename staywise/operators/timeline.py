@@ -11,11 +11,14 @@ from staywise.functions import named
 from staywise.functions.flags import flag
 from staywise.functions.time import epoch_micros, plus_hours
 from staywise.operators.ordered import OrderedGroups
+from staywise.operators.reshape import rows_of
 
 MICROSECOND = timedelta(microseconds=1)
 
 
-def merge_intervals(intervals: DataFrame, key: str, start: str, end: str, count: str, max_gap_hours: int = 0) -> DataFrame:
+def merge_intervals(
+    intervals: DataFrame, key: str, start: str, end: str, count: str, max_gap_hours: int = 0
+) -> DataFrame:
     """Merge the intervals of each key that overlap or lie at most `max_gap_hours` apart.
 
     Returns one row per episode: `key`, `episode_no` (from 1), `start`, `end`, the summed `count` and
@@ -80,17 +83,19 @@ def window_sums(
     def block_of(instant: Column) -> Column:
         return instant - F.pmod(instant, F.lit(length))
 
-    happened, begins = epoch_micros(event_time), epoch_micros(anchor_time) + first
+    happened = epoch_micros(event_time)
+    begins = epoch_micros(anchor_time) + first
     readings = events.select(key, *named({"_block": block_of(happened), "_at": happened, **measures}))
-    tail = {"_block": block_of(begins), "_at": begins, "_tail": F.lit(True)}
-    head = {"_block": block_of(begins) + length, "_at": begins + (length - 1), "_tail": F.lit(False)}
-    probes = anchors.select(key, anchor_time, F.inline(F.array(F.struct(*named(tail)), F.struct(*named(head)))))
+    tail = {"_block": block_of(begins), "_at": begins, "_tail": True}
+    head = {"_block": block_of(begins) + length, "_at": begins + (length - 1), "_tail": False}
+    probes = anchors.select(key, anchor_time, rows_of([tail, head]))
 
     totals = named({name: F.sum(name) for name in measures})
     instants = readings.unionByName(probes, allowMissingColumns=True)
     instants = instants.groupBy(key, "_block", "_at", "_tail", anchor_time).agg(*totals)
     block = Window.partitionBy(key, "_block")
-    later, earlier = block.orderBy(F.desc("_at")), block.orderBy("_at")
+    later = block.orderBy(F.desc("_at"))
+    earlier = block.orderBy("_at")
     halves = {
         name: F.when(F.col("_tail"), F.sum(name).over(later)).otherwise(F.sum(name).over(earlier)) for name in measures
     }

@@ -52,13 +52,15 @@ UNKNOWN_FIO2 = -1.0
 
 def _clean_hemoglobin() -> Column:
     """Without a usable gender there is no normal value: the result stays, and an impossibly high one becomes 0."""
-    value, rule = F.col("hemoglobin_min"), PLAUSIBLE_RANGES["hemoglobin_min"]
+    value = F.col("hemoglobin_min")
+    rule = PLAUSIBLE_RANGES["hemoglobin_min"]
     normal = first_match((one_of("gender", labels), level) for level, labels in NORMAL_HEMOGLOBIN.items())
     return F.coalesce(rule.impute("hemoglobin_min"), normal, F.when(value > rule.high, 0.0), value)
 
 
 def cleaned_measurements() -> dict[str, Column]:
-    return {name: rule.impute(name) for name, rule in PLAUSIBLE_RANGES.items()} | {"hemoglobin_min": _clean_hemoglobin()}
+    imputed = {name: rule.impute(name) for name, rule in PLAUSIBLE_RANGES.items()}
+    return imputed | {"hemoglobin_min": _clean_hemoglobin()}
 
 
 def cleaned_scores() -> dict[str, Column]:
@@ -83,7 +85,8 @@ def condition_variables() -> dict[str, Column]:
 def clean_measurements(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cohort's laboratory values, vital signs and organ scores, with normal values where none can be believed."""
     tables = Source(spark, source_dir)
-    return with_lab_minima(cohort_stays(tables), tables).select("stay_id", *named(cleaned_measurements() | cleaned_scores()))
+    stays = with_lab_minima(cohort_stays(tables), tables)
+    return stays.select("stay_id", *named(cleaned_measurements() | cleaned_scores()))
 
 
 def condition_dummies(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,13 +95,16 @@ def condition_dummies(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = build_comorbidities(tables).join(first_surgical_transfers(tables), "hadm_id", "left")
     stays = join_by_admission(with_infusions(cohort_stays(tables), tables), facts, tables).withColumns(surgery_marks())
     conditions = [*CHRONIC_CONDITIONS, *ADMISSION_INFECTIONS, *HOSPITAL_INFECTIONS, "comb_noso"]
-    return stays.withColumns(condition_variables()).select("stay_id", *conditions, "major_surgery", "blood_yes", "insulin_yes")
+    return stays.withColumns(condition_variables()).select(
+        "stay_id", *conditions, "major_surgery", "blood_yes", "insulin_yes"
+    )
 
 
 def fio2_room_air_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     """An optional rule for missing inspired oxygen: room air where no breathing support was recorded at all."""
     tables = Source(spark, source_dir)
-    measured, unsupported = F.col("fio2_mean_24h"), F.coalesce(*SUPPORT_HOURS).isNull()
+    measured = F.col("fio2_mean_24h")
+    unsupported = F.coalesce(*SUPPORT_HOURS).isNull()
     return with_fio2(with_treatments(cohort_stays(tables), tables), tables).select(
         "stay_id",
         F.coalesce(measured, F.when(unsupported, ROOM_AIR_FIO2).otherwise(UNKNOWN_FIO2)).alias("fio2_filled"),

@@ -12,8 +12,7 @@ from staywise.config import DEFAULT_CONFIG, RiskRange, StudyConfig
 from staywise.functions import named
 from staywise.functions.flags import bin_label, first_match, relabel
 from staywise.operators.reshape import and_total, rows_of
-from staywise.plans.analysis.table import analysis_stays
-from staywise.plans.features.demographics import with_admission
+from staywise.plans.analysis.table import admitted_stays, analysis_stays
 from staywise.sources.tables import Source
 
 EVERYONE = "all"
@@ -65,7 +64,8 @@ def range_number(ranges: Sequence[RiskRange]) -> Column:
 
 def risk_label(risk: RiskRange) -> str:
     """A range in whole percent: `0 - 6`, `7 - 11` or, for one that runs to the top, `> 21`."""
-    start, end = round(100 * risk.start), round(100 * risk.end)
+    start = round(100 * risk.start)
+    end = round(100 * risk.end)
     return f"> {start}" if start and end >= 100 else f"{start + 1 if start else 0} - {end}"
 
 
@@ -90,6 +90,5 @@ def risk_strata(spark: SparkSession, source_dir: str, config: StudyConfig = DEFA
 
 def severity_groups(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The age, comorbidity and predicted-risk groups of every analysis stay."""
-    tables = Source(spark, source_dir)
-    stays = with_admission(analysis_stays(tables), tables).withColumnRenamed("charlson_comorbidity_index", "charlson_cont")
-    return stays.select("stay_id", *named(age_and_comorbidity_groups()), risk_bin(config.separate_risk_ranges()).alias("risk_bin"))
+    groups = age_and_comorbidity_groups() | {"risk_bin": risk_bin(config.separate_risk_ranges())}
+    return admitted_stays(Source(spark, source_dir)).select("stay_id", *named(groups))

@@ -19,7 +19,12 @@ from staywise.plans.analysis.cleaning import (
 )
 from staywise.plans.analysis.exposure import free_day_outcomes, treatment_arms
 from staywise.plans.cohort.selection import cohort_stays
-from staywise.plans.features.demographics import ethnicity_white, join_by_admission, with_admission, with_discharge_details
+from staywise.plans.features.demographics import (
+    ethnicity_white,
+    join_by_admission,
+    with_admission,
+    with_discharge_details,
+)
 from staywise.plans.features.diagnoses import admission_infections
 from staywise.plans.features.infusions import capped_fluids, with_infusions
 from staywise.plans.features.labs import with_fio2
@@ -63,7 +68,11 @@ def _category_labels() -> dict[str, Column]:
 
 
 def _baseline_variables() -> dict[str, Column]:
-    return cleaned_scores() | {"ethnicity_white": ethnicity_white(), "prob_mort": F.col("oasis_prob"), "oasis_n": F.col("oasis")}
+    return cleaned_scores() | {
+        "ethnicity_white": ethnicity_white(),
+        "prob_mort": F.col("oasis_prob"),
+        "oasis_n": F.col("oasis"),
+    }
 
 
 def _analysis_variables() -> dict[str, Column]:
@@ -98,7 +107,7 @@ def prepare_analysis(cohort: DataFrame, columns: Sequence[str] = tuple(ANALYSIS_
 
 
 def build_analysis(tables: Tables, columns: Sequence[str] = tuple(ANALYSIS_COLUMNS)) -> DataFrame:
-    """`prepare_analysis` straight from the sources. Catalyst drops the joins that feed none of `columns`."""
+    """`prepare_analysis` straight from the sources, with features joined to the cohort's stays alone."""
     cohort = cohort_stays(tables)
     cohort = with_fio2(cohort, tables) if "fio2_mean_24h" in columns else cohort
     return prepare_analysis(with_clinical_features(cohort, tables), columns)
@@ -109,15 +118,20 @@ def analysis_stays(tables: Tables) -> DataFrame:
     return cohort_stays(tables).withColumns(_baseline_variables()).where("prob_mort IS NOT NULL")
 
 
+def admitted_stays(tables: Tables) -> DataFrame:
+    """`analysis_stays` with their comorbidity index and mortality."""
+    stays = with_admission(analysis_stays(tables), tables)
+    return stays.withColumnRenamed("charlson_comorbidity_index", "charlson_cont")
+
+
 def treated_stays(tables: Tables) -> DataFrame:
-    """`analysis_stays` with their treatment arms, mortality and free days."""
-    stays = with_admission(with_treatments(analysis_stays(tables), tables), tables)
-    return stays.withColumns(treatment_arms() | free_day_outcomes())
+    """`admitted_stays` with their treatment arms and free days."""
+    return with_treatments(admitted_stays(tables), tables).withColumns(treatment_arms() | free_day_outcomes())
 
 
 def outcome_stays(tables: Tables) -> DataFrame:
-    """`treated_stays` with their transfusions and hospital infections as well."""
-    stays = with_infusions(treated_stays(tables), tables)
+    """`treated_stays` with all other outcomes of the analysis table."""
+    stays = with_infusions(with_discharge_details(treated_stays(tables)), tables)
     return join_by_admission(stays, admission_infections(tables["diagnoses_icd"]), tables).withColumns(event_outcomes())
 
 
@@ -135,9 +149,13 @@ def analysis_table(spark: SparkSession, source_dir: str, destination: str | None
 
 def cohort_category_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each cohort stay's insurance and admission period beside the ordinal codes that models see."""
-    tables, labels = Source(spark, source_dir), _category_labels()
+    tables = Source(spark, source_dir)
+    labels = _category_labels()
     stays = with_admission(cohort_stays(tables), tables).select(
-        "stay_id", labels["insurance"].alias("insurance_label"), labels["anchor_year_group"].alias("year_group_label"), *named(labels)
+        "stay_id",
+        labels["insurance"].alias("insurance_label"),
+        labels["anchor_year_group"].alias("year_group_label"),
+        *named(labels),
     )
     coded = ordinal_encode(materialize(stays), CATEGORIES)
     return coded.select("stay_id", "insurance_label", "insurance", "year_group_label", "anchor_year_group")

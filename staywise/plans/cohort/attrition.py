@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywise.functions.stats import sum_where
 from staywise.functions.text import percent_text
 from staywise.operators.reshape import rows_of
 from staywise.plans.cohort.selection import STEP_LABELS, stays_by_step
@@ -28,7 +29,7 @@ def _tally(stays: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _attrition(tally: DataFrame) -> DataFrame:
-    left = [F.zeroifnull(F.sum(F.when(F.col("step") == step, F.col("stays")))) for step in range(len(STEP_LABELS))]
+    left = [sum_where(f"step = {step}", "stays") for step in range(len(STEP_LABELS))]
     n = F.col("left")
     return tally.agg(F.array(*left).alias("left")).select(
         rows_of(
@@ -66,11 +67,16 @@ def _summaries(attrition: DataFrame, demography: DataFrame) -> DataFrame:
         .agg(listed(F.concat_ws(": ", "dimension", "levels"), "; ").alias("shares"))
     )
     counts = F.format_string("Step %d (%s): %,d stays kept, %,d removed", "step", "label", "n", "removed")
-    return attrition.where("step > 0").join(shares, "step", "left").select("step", F.concat_ws(". ", counts, "shares").alias("text"))
+    return (
+        attrition.where("step > 0")
+        .join(shares, "step", "left")
+        .select("step", F.concat_ws(". ", counts, "shares").alias("text"))
+    )
 
 
 def report_selection(stays: DataFrame, destination: str) -> DataFrame:
     """Write a text summary of each step under `destination/step=N`, and return the shares behind them."""
+    # One row per step and combination of levels: a few hundred at most, so no further shuffle is needed.
     tally = materialize(_tally(stays, [column for column, _ in DIMENSIONS.values()])).coalesce(1)
     demography = _demography(tally)
     replacing_writer(_summaries(_attrition(tally), demography), destination).partitionBy("step").text(destination)
@@ -85,4 +91,5 @@ def cohort_attrition(spark: SparkSession, source_dir: str) -> DataFrame:
 def cohort_demography(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
     """Race, sex, language and insurance shares after each step, to show whom the selection leaves out."""
     tables = Source(spark, source_dir)
-    return report_selection(with_admission(icu_stays(tables), tables), destination or scratch_folder(spark, "demography"))
+    stays = with_admission(icu_stays(tables), tables)
+    return report_selection(stays, destination or scratch_folder(spark, "demography"))

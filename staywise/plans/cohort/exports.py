@@ -54,7 +54,11 @@ def sepsis_cohort(spark: SparkSession, source_dir: str, output_dir: str | None =
 def sepsis_diagnosis_extract(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
     """Export all distinct diagnoses of patients whose very first ICU stay had sepsis, a stated race and an outcome."""
     tables = Source(spark, source_dir)
-    first_stays = tables["icustay_detail"].where("first_icu_stay AND first_hosp_stay").where(~F.col("race").isin(UNSTATED_RACES))
+    first_stays = (
+        tables["icustay_detail"]
+        .where("first_icu_stay AND first_hosp_stay")
+        .where(~F.col("race").isin(UNSTATED_RACES))
+    )
     septic = with_admission(first_stays.join(tables["stay_first_day"].where("sepsis3"), "stay_id", "left_semi"), tables)
     outcome_known = F.col("discharge_location").isNotNull() | (F.col("dod_icuout_offset") < KNOWN_DEATH_DAYS)
     patients = septic.where(outcome_known).select("subject_id").distinct()

@@ -29,7 +29,9 @@ def merge_release(store: KeyedTable, stays: DataFrame, release: str, report_dir:
     report = f"{report_dir}/{release}"
     if not store.has(release):
         changes = replace_table(_changes(store.read(), select_cohort(stays)), report)
-        upserts = changes.where("change_type IN ('insert', 'update')").selectExpr("subject_id", "new_stay_id AS stay_id")
+        upserts = changes.where("change_type IN ('insert', 'update')").selectExpr(
+            "subject_id", "new_stay_id AS stay_id"
+        )
         store.merge(upserts, release, deleted_keys=changes.where("change_type = 'delete'"))
     return store.spark.read.schema(CHANGE_SCHEMA).parquet(report)
 
@@ -52,7 +54,8 @@ def cohort_release_merge(
     Returns who entered, left, changed stay or stayed the same. The release is offered twice, as an
     at-least-once feed would; the second offer changes nothing.
     """
-    folder, stays = output_dir or scratch_folder(spark, "cohort_register"), icu_stays(Source(spark, source_dir))
+    folder = output_dir or scratch_folder(spark, "cohort_register")
+    stays = icu_stays(Source(spark, source_dir))
     store = cohort_store(spark, f"{folder}/cohort")
     earlier = stays.where(F.col("icu_intime") < wall_clock(released_from))
     store.merge(select_cohort(earlier).select("subject_id", "stay_id"), "first-load")

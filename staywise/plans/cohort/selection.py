@@ -41,15 +41,19 @@ def cohort_stays(tables: Tables) -> DataFrame:
 
 def stays_by_step(stays: DataFrame) -> DataFrame:
     """One row per stay and `step` that it survives, numbered like `STEP_LABELS`."""
-    filters_passed = F.when(_is_candidate(), 2).when(F.col("sepsis3"), 1).otherwise(0)
-    early = stays.withColumn("step", F.explode(F.sequence(F.lit(0), filters_passed)))
-    late = _index_stays(stays).withColumn("step", F.explode(F.sequence(F.lit(3), F.when(_is_race_known(), 4).otherwise(3))))
-    return early.unionByName(late)
+
+    def steps(rows: DataFrame, first: int, last: Column) -> DataFrame:
+        return rows.withColumn("step", F.explode(F.sequence(F.lit(first), last)))
+
+    filtered = steps(stays, 0, F.when(_is_candidate(), 2).when(F.col("sepsis3"), 1).otherwise(0))
+    chosen = steps(_index_stays(stays), 3, F.when(_is_race_known(), 4).otherwise(3))
+    return filtered.unionByName(chosen)
 
 
 def first_stay_order_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patients whose stay in the study, which is chosen by id, is not their earliest qualifying stay."""
-    chosen, earliest = F.min(F.struct(*STAY_ORDER, "icu_intime")), F.min(F.struct("icu_intime", *STAY_ORDER))
+    chosen = F.min(F.struct(*STAY_ORDER, "icu_intime"))
+    earliest = F.min(F.struct("icu_intime", *STAY_ORDER))
     return (
         icu_stays(Source(spark, source_dir))
         .where(_is_candidate())

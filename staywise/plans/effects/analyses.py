@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staywise.config import DEFAULT_CONFIG, StudyConfig
 from staywise.functions.clinical import begun_within
 from staywise.functions.flags import relabel
-from staywise.functions.stats import Z_95, confidence_interval
+from staywise.functions.stats import Z_95, confidence_interval, max_where, sum_where
 from staywise.plans.analysis.strata import RACE_SPLIT, STRATUM, range_number
 from staywise.plans.effects.effect_files import write_effect_files
 from staywise.plans.effects.estimation import Cohort, estimate_effects, grid_of, model_stays
@@ -30,9 +30,12 @@ def main_effects(tables: Tables, outcomes: Sequence[str], library: str, config:
     return estimate_effects(model_stays(tables, cohort.predictors, outcomes), estimands, config.learners(library))
 
 
-def regression_targeted_effects(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def regression_targeted_effects(
+    spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """The whole grid of outcomes, treatments and strata, with regression as the only learner."""
-    effects = main_effects(Source(spark, source_dir), [outcome.name for outcome in config.grid_outcomes()], "regression", config)
+    outcomes = [outcome.name for outcome in config.grid_outcomes()]
+    effects = main_effects(Source(spark, source_dir), outcomes, "regression", config)
     return effects.select("outcome", "treatment", *STRATUM, "n", "psi", "se", "i_ci", "s_ci", "pvalue")
 
 
@@ -46,13 +49,13 @@ def base_ensemble_effects(spark: SparkSession, source_dir: str, config: StudyCon
 
 def contrast_races(effects: DataFrame) -> DataFrame:
     """The non-White minus the White effect. The groups share no stay, so their variances add."""
-    white, non_white = (F.max(F.when(F.col("race") == race, F.col("psi"))) for race in RACE_SPLIT)
+    white, non_white = (max_where(F.col("race") == race, "psi") for race in RACE_SPLIT)
     gap = non_white - white
     contrasts = effects.groupBy("outcome", "treatment", "prob_mort_start", "prob_mort_end").agg(
         white.alias("psi_white"),
         non_white.alias("psi_non_white"),
         gap.alias("gap"),
-        F.when(gap.isNotNull(), F.sqrt(F.sum(F.when(F.col("race").isin(*RACE_SPLIT), F.col("se") ** 2)))).alias("se"),
+        F.when(gap.isNotNull(), F.sqrt(sum_where(F.col("race").isin(*RACE_SPLIT), "se * se"))).alias("se"),
     )
     return contrasts.withColumns(confidence_interval("gap", "se"))
 
@@ -105,7 +108,10 @@ def multi_cohort_effects(
 ) -> DataFrame:
     """The mortality grid of the main cohort, and its replication in the units that record infusions reliably."""
     tables = Source(spark, source_dir)
-    cohorts = [Cohort.configured(config), Cohort.configured(config, "reliable_units", f"coverage >= {RELIABLE_COVERAGE}D")]
+    cohorts = [
+        Cohort.configured(config),
+        Cohort.configured(config, "reliable_units", f"coverage >= {RELIABLE_COVERAGE}D"),
+    ]
     predictors = list(dict.fromkeys(name for cohort in cohorts for name in cohort.predictors))
     stays = model_stays(tables, predictors, ["mortality_in", "first_careunit", "icu_intime"])
     coverage = infusion_coverage(tables).select(F.struct("first_careunit", "admit_year").alias("unit_year"), "coverage")

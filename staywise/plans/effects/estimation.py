@@ -69,7 +69,8 @@ class Estimand(NamedTuple):
 
 def grid_of(config: StudyConfig, cohort: Cohort, outcomes: Sequence[str] | None = None) -> list[Estimand]:
     """Every treatment and configured stratum for the named outcomes, or for all configured ones."""
-    known, ranges = {outcome.name: outcome for outcome in config.grid_outcomes()}, config.risk_ranges()
+    known = {outcome.name: outcome for outcome in config.grid_outcomes()}
+    ranges = config.risk_ranges()
     names = list(dict.fromkeys(known if outcomes is None else outcomes))
     if unknown := [name for name in names if name not in known]:
         raise ValueError(f"grid_outcomes.csv does not list {', '.join(unknown)}")
@@ -97,21 +98,48 @@ def estimate_effects(stays: DataFrame, estimands: Sequence[Estimand], learners:
     Only stays with a known outcome count. The outcome is scaled to [0, 1] by its range in the stratum, and
     the estimate is scaled back. Estimates and weights are null if an arm is empty or the outcome is constant.
     """
-    samples, effects_by_sample = _share_models(estimands, _incomplete_outcomes(stays, estimands))
-    design = Design(stays, "stay_id", samples)
-    models = fit_ensembles(design, learners)
-
-    facts, to_predict = [], [[] for _ in samples]
-    for sample, effects in enumerate(effects_by_sample):
-        for effect in effects:
-            estimand = estimands[effect]
-            pair = models[sample][estimand.outcome.name], models[sample][estimand.treatment]
-            facts.append((effect, *estimand.key, *_describe(*pair)))
-            if _estimable(*pair):
-                to_predict[sample].append((effect, *pair))
+    effects_by_sample = _share_models(estimands, _incomplete_outcomes(stays, estimands))
+    design = Design(stays, "stay_id", list(effects_by_sample))
+    fitted = [
+        {effect: _Models(models[each.outcome.name], models[each.treatment]) for effect, each in effects.items()}
+        for effects, models in zip(effects_by_sample.values(), fit_ensembles(design, learners))
+    ]
+    scaled = targeted_effects(_initial_predictions(design, fitted), len(estimands)).drop("n")
+    facts = [(effect, *estimands[effect].key, *models.facts()) for own in fitted for effect, models in own.items()]
+    return (
+        literal_table(stays.sparkSession, facts, f"effect int, {EFFECT_KEY_SCHEMA}, {_MODEL_SCHEMA}, spread double")
+        .join(scaled, "effect", "left")
+        .withColumns({name: F.col(name) * F.col("spread") for name in ("psi", "se")})
+        .withColumns(confidence_interval("psi", "se") | {"pvalue": normal_p_value("psi", "se")})
+        .select(*fields(EFFECT_SCHEMA))
+    )
+
+
+class _Models(NamedTuple):
+    """The two fitted models behind one effect."""
+
+    outcome: Ensemble
+    propensity: Ensemble
+
+    @property
+    def estimable(self) -> bool:
+        return all(model.profile.varies(model.target.name)[ALL_ROWS] for model in self)
+
+    def facts(self) -> tuple:
+        """The columns of `_MODEL_SCHEMA`, then the width of the outcome's range."""
+        profile = self.outcome.profile
+        treated = profile.total_of(self.propensity.target.name)
+        weights = [model.weights.tolist() if self.estimable else None for model in self]
+        low, high = profile.range_of(self.outcome.target.name)
+        return profile.size, treated, list(self.outcome.members), *weights, high - low
+
+
+def _initial_predictions(design: Design, fitted: Sequence[dict[int, _Models]]) -> DataFrame:
+    """The input of the targeting step for every estimable effect, given per sample and by number."""
+    pairs = [[(effect, *models) for effect, models in own.items() if models.estimable] for own in fitted]
 
     def predict(sample: int, rows: Rows) -> Iterator[dict]:
-        for effect, outcome_model, propensity_model in to_predict[sample]:
+        for effect, outcome_model, propensity_model in pairs[sample]:
             outcome, treatment = outcome_model.target.name, propensity_model.target.name
             low, high = outcome_model.profile.range_of(outcome)
             unscaled = zip(("y", "q1", "q0"), (rows[outcome], *potential_outcomes(outcome_model, rows, treatment)))
@@ -119,14 +147,7 @@ def estimate_effects(stays: DataFrame, estimands: Sequence[Estimand], learners:
             yield columns | {name: (values - low) / (high - low) for name, values in unscaled}
 
     predictions = design.score(predict, "effect int, a int, g double, y double, q1 double, q0 double")
-    scaled = targeted_effects(predictions.withColumn("copies", F.lit(1)), len(estimands)).drop("n")
-    return (
-        literal_table(stays.sparkSession, facts, f"effect int, {EFFECT_KEY_SCHEMA}, {_MODEL_SCHEMA}, spread double")
-        .join(scaled, "effect", "left")
-        .withColumns({name: F.col(name) * F.col("spread") for name in ("psi", "se")})
-        .withColumns(confidence_interval("psi", "se") | {"pvalue": normal_p_value("psi", "se")})
-        .select(*fields(EFFECT_SCHEMA))
-    )
+    return predictions.withColumn("copies", F.lit(1))
 
 
 def _incomplete_outcomes(stays: DataFrame, estimands: Sequence[Estimand]) -> set[str]:
@@ -137,29 +158,19 @@ def _incomplete_outcomes(stays: DataFrame, estimands: Sequence[Estimand]) -> set
     return {name for name, missing in zip(nullable, has_nulls) if missing}
 
 
-def _share_models(estimands: Sequence[Estimand], incomplete: set[str]) -> tuple[list[Sample], list[list[int]]]:
-    """Group the estimands, by number, that are fitted on the same stays.
+def _share_models(estimands: Sequence[Estimand], incomplete: set[str]) -> dict[Sample, dict[int, Estimand]]:
+    """Group the estimands, each under its number, that are fitted on the same stays.
 
     Within a group one outcome model serves all treatments, and one propensity model all outcomes.
     """
-    groups = defaultdict(list)
-    for effect, (cohort, outcome, _, stratum) in enumerate(estimands):
+    groups = defaultdict(dict)
+    for effect, estimand in enumerate(estimands):
+        cohort, outcome, _, stratum = estimand
         known = f" AND `{outcome.name}` IS NOT NULL" if outcome.name in incomplete else ""
-        groups[cohort.predictors, f"({cohort.where}) AND {stratum.predicate}{known}"].append(effect)
-    samples = []
-    for (predictors, where), effects in groups.items():
-        targets = [target for effect in effects for target in (estimands[effect].outcome, Target(estimands[effect].treatment))]
-        samples.append(Sample(predictors, tuple(dict.fromkeys(targets)), where))
-    return samples, list(groups.values())
-
-
-def _estimable(*models: Ensemble) -> bool:
-    return all(model.profile.varies(model.target.name)[ALL_ROWS] for model in models)
+        groups[cohort.predictors, f"({cohort.where}) AND {stratum.predicate}{known}"][effect] = estimand
 
+    def targets(group: dict[int, Estimand]) -> tuple[Target, ...]:
+        needed = [target for each in group.values() for target in (each.outcome, Target(each.treatment))]
+        return tuple(dict.fromkeys(needed))
 
-def _describe(outcome_model: Ensemble, propensity_model: Ensemble) -> tuple:
-    """The columns of `_MODEL_SCHEMA`, then the width of the outcome's range."""
-    profile, pair = outcome_model.profile, (outcome_model, propensity_model)
-    low, high = profile.range_of(outcome_model.target.name)
-    weights = [model.weights.tolist() if _estimable(*pair) else None for model in pair]
-    return profile.size, profile.total_of(propensity_model.target.name), list(outcome_model.members), *weights, high - low
+    return {Sample(predictors, targets(group), where): group for (predictors, where), group in groups.items()}

@@ -29,13 +29,12 @@ from staywise.session import concurrently, literal_table, materialize, scratch_f
 from staywise.sources.keyed_table import KeyedTable
 from staywise.sources.tables import Source
 
-GRID_COLUMNS = ["outcome", "treatment", *STRATUM, "psi", "i_ci", "s_ci", "pvalue", "n", "learners", "q_weights", "g_weights"]
-
 
 def progress_table(spark: SparkSession, folder: str, cohort: Cohort, learners: Sequence[str]) -> KeyedTable:
     """The saved estimates. Each set of confounders and learners has its own, so a resumed run never mixes them."""
     method = hashlib.sha256(repr((tuple(cohort), tuple(learners))).encode()).hexdigest()[:12]
-    return KeyedTable(spark, f"{folder}/progress/{cohort.name}-{method}", EFFECT_KEY, f"{EFFECT_SCHEMA}, saved_in_run int")
+    path = f"{folder}/progress/{cohort.name}-{method}"
+    return KeyedTable(spark, path, EFFECT_KEY, f"{EFFECT_SCHEMA}, saved_in_run int")
 
 
 def complete_grid(
@@ -51,7 +50,8 @@ def complete_grid(
     Race groups share no model, so batching by them repeats no work. `max_batches` ends the run early.
     """
     saved = {tuple(key): run for *key, run in progress.read().select(*EFFECT_KEY, "saved_in_run").collect()}
-    run, batches = max(saved.values(), default=0) + 1, defaultdict(list)
+    run = max(saved.values(), default=0) + 1
+    batches = defaultdict(list)
     for estimand in estimands:
         if estimand.key not in saved:
             batches[batch_by(estimand)].append(estimand)
@@ -79,7 +79,8 @@ def run_effect_grid(
     `cohort` and `library` name the configured lists of confounders and learners. A second call on the same
     `output_dir` computes only what is missing there, so new data need a new folder.
     """
-    population, learners = Cohort.configured(config, cohort), config.learners(library)
+    population = Cohort.configured(config, cohort)
+    learners = config.learners(library)
     estimands = grid_of(config, population, outcomes)
     parsed = materialize(analysis.select(*modelled_columns(population.predictors, outcomes)))
     progress = progress_table(analysis.sparkSession, output_dir, population, learners)
@@ -87,24 +88,27 @@ def run_effect_grid(
     return write_effect_files(effects.drop("saved_in_run"), output_dir)
 
 
-def _grid_of_kind(spark: SparkSession, source_dir: str, folder: str, kind: str, config: StudyConfig) -> DataFrame:
+def _grid_of_kind(
+    spark: SparkSession, source_dir: str, output_dir: str | None, kind: str, config: StudyConfig
+) -> DataFrame:
+    folder = output_dir or scratch_folder(spark, f"{kind}_grid")
     outcomes = [outcome.name for outcome in config.grid_outcomes(kind)]
     analysis = analysis_table(spark, source_dir, f"{folder}/analysis")
-    return run_effect_grid(analysis, f"{folder}/effects", outcomes, config=config).select(*GRID_COLUMNS)
+    return run_effect_grid(analysis, f"{folder}/effects", outcomes, config=config).drop("cohort", "se", "n_treated")
 
 
 def binary_effect_grid(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Effects on death and the other yes/no outcomes in every stratum, with the five-learner ensemble."""
-    return _grid_of_kind(spark, source_dir, output_dir or scratch_folder(spark, "binary_grid"), "binary", config)
+    return _grid_of_kind(spark, source_dir, output_dir, "binary", config)
 
 
 def continuous_effect_grid(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Effects in days on the four free-day outcomes in every stratum, with the five-learner ensemble."""
-    return _grid_of_kind(spark, source_dir, output_dir or scratch_folder(spark, "continuous_grid"), "continuous", config)
+    return _grid_of_kind(spark, source_dir, output_dir, "continuous", config)
 
 
 def effect_grid_resume(
@@ -114,7 +118,8 @@ def effect_grid_resume(
 
     Returns the saved estimates with the run that saved each.
     """
-    cohort, learners = Cohort.configured(config), config.learners("regression")
+    cohort = Cohort.configured(config)
+    learners = config.learners("regression")
     estimands = grid_of(config, cohort, ["mortality_in"])
     stays = model_stays(Source(spark, source_dir), cohort.predictors, ["mortality_in"])
     progress = progress_table(spark, output_dir or scratch_folder(spark, "resumed_grid"), cohort, learners)

@@ -11,57 +11,57 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywise.config import DEFAULT_CONFIG, StudyConfig
-from staywise.functions import named
+from staywise.functions import named, struct_of
 from staywise.functions.flags import flag
-from staywise.functions.stats import clip
+from staywise.functions.stats import clip, sum_where
 from staywise.operators.reshape import rows_of
 from staywise.operators.targeting import PROPENSITY_BOUNDS, targeted_effects
 from staywise.plans.analysis.strata import ALL_RACES, STRATUM, STRATUM_SCHEMA, strata_of, with_strata
 from staywise.plans.analysis.table import check_numeric_columns, outcome_stays, treated_stays
 from staywise.session import literal_table, materialize
-from staywise.sources.tables import Source
+from staywise.sources.tables import Source, Tables
 
 COMPARISON = ["outcome", "treatment", *STRATUM]
+ARMS = (1, 0)
 
-# Patients are alike if they are on the same side of both limits and agree on the other treatments.
-SEVERE_SOFA = 6
-OLD_AGE = 65
+# Patients are alike if they agree on these traits and on the other treatments.
+CELL_TRAITS = ("sofa >= 6", "admission_age >= 65")
 RESAMPLES = 1_000
 
 
-def _arm_sums(stays: DataFrame, outcomes: Sequence[str], config: StudyConfig, traits: Sequence[Column] = ()) -> DataFrame:
-    """Per comparison, cell and arm `a`: `n` stays and the `total` and `squares` of their outcome.
+def _arm_sums(stays: DataFrame, outcomes: Sequence[str], config: StudyConfig, traits: Sequence[str] = ()) -> DataFrame:
+    """Per comparison, cell and arm `a`: the `n` known outcomes, their `total` and their summed `squares`.
 
     `cell` holds `traits` and the other treatments. Stays are summed first, and only the sums are multiplied
     out into outcomes and treatments.
     """
     treatments = config.treatments()
-    moments = {f"{name}_{power}": F.sum(F.col(name) ** power) for name in outcomes for power in (1, 2)}
+    moments = {
+        outcome: struct_of({"n": F.count(outcome), "total": F.sum(outcome), "squares": F.sum(F.pow(outcome, 2))})
+        for outcome in outcomes
+    }
     sums = (
         with_strata(stays, config.risk_ranges())
-        .groupBy(*STRATUM, *treatments, F.array(*traits).cast("array<int>").alias("traits"))
-        .agg(F.count("*").alias("n"), *named(moments))
+        .groupBy(*STRATUM, *treatments, F.array(*map(flag, traits)).cast("array<int>").alias("traits"))
+        .agg(*named(moments))
     )
-    by_treatment = rows_of(
-        {"treatment": name, "a": F.col(name), "cell": F.concat("traits", F.array(*(t for t in treatments if t != name)))}
-        for name in treatments
-    )
-    by_outcome = rows_of({"outcome": name, "total": F.col(f"{name}_1"), "squares": F.col(f"{name}_2")} for name in outcomes)
-    return sums.select("*", by_treatment).select(*STRATUM, "treatment", "cell", "a", "n", by_outcome)
+
+    def cell(treatment: str) -> Column:
+        return F.concat("traits", F.array(*(other for other in treatments if other != treatment)))
+
+    by_treatment = rows_of({"treatment": name, "a": F.col(name), "cell": cell(name)} for name in treatments)
+    by_outcome = rows_of({"outcome": name, "moments": F.col(name)} for name in outcomes)
+    return sums.select("*", by_treatment).select("*", by_outcome).select(*COMPARISON, "cell", "a", "moments.*")
 
 
 def _compare_arms(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key and arm (suffix 1 or 0): size `n`, `total`, `mean`, and `scatter`, the summed squared deviation."""
     columns = {}
-    for arm in (1, 0):
-        n, total, squares = (F.sum(F.when(F.col("a") == arm, F.col(name)).otherwise(0)) for name in ("n", "total", "squares"))
+    for arm in ARMS:
+        n, total, squares = (sum_where(f"a = {arm}", name) for name in ("n", "total", "squares"))
         mean = F.try_divide(total, n)
-        columns |= {
-            f"n{arm}": n,
-            f"total{arm}": total,
-            f"mean{arm}": mean,
-            f"scatter{arm}": F.greatest(squares - mean * total, F.lit(0.0)),
-        }
+        scatter = F.greatest(squares - mean * total, F.lit(0.0))
+        columns |= {f"n{arm}": n, f"total{arm}": total, f"mean{arm}": mean, f"scatter{arm}": scatter}
     return sums.groupBy(*keys).agg(*named(columns))
 
 
@@ -69,52 +69,49 @@ def crude_effects(spark: SparkSession, source_dir: str, config: StudyConfig = DE
     """Unadjusted differences between treated and untreated stays, for every configured outcome and stratum."""
     outcomes = config.crude_outcomes()
     check_numeric_columns(outcomes)
-    arms = _compare_arms(_arm_sums(outcome_stays(Source(spark, source_dir)), outcomes, config), COMPARISON)
-    variances = (F.try_divide(f"scatter{arm}", (F.col(f"n{arm}") - 1.0) * F.col(f"n{arm}")) for arm in (1, 0))
-    return arms.select(
+    sums = _arm_sums(outcome_stays(Source(spark, source_dir)), outcomes, config)
+    return _compare_arms(sums, COMPARISON).selectExpr(
         *COMPARISON,
-        F.col("n1").alias("n_treated"),
-        F.col("n0").alias("n_untreated"),
-        F.col("mean1").alias("mean_treated"),
-        F.col("mean0").alias("mean_untreated"),
-        (F.col("mean1") - F.col("mean0")).alias("difference"),
-        F.sqrt(sum(variances)).alias("se"),
+        "n1 AS n_treated",
+        "n0 AS n_untreated",
+        "mean1 AS mean_treated",
+        "mean0 AS mean_untreated",
+        "mean1 - mean0 AS difference",
+        "if(least(n1, n0) > 1, sqrt(scatter1 / (n1 - 1) / n1 + scatter0 / (n0 - 1) / n0), NULL) AS se",
     )
 
 
-def _cells(spark: SparkSession, source_dir: str, outcomes: Sequence[str], config: StudyConfig) -> DataFrame:
+def _cells(tables: Tables, outcomes: Sequence[str], config: StudyConfig) -> DataFrame:
     """Cells of like patients. Their number is fixed by the 0/1 traits, however many stays there are."""
-    traits = [flag(F.col("sofa") >= SEVERE_SOFA), flag(F.col("admission_age") >= OLD_AGE)]
-    return _compare_arms(_arm_sums(treated_stays(Source(spark, source_dir)), outcomes, config, traits), [*COMPARISON, "cell"])
+    return _compare_arms(_arm_sums(treated_stays(tables), outcomes, config, CELL_TRAITS), [*COMPARISON, "cell"])
 
 
 def _standardise(cells: DataFrame) -> DataFrame:
     """Average the cells' differences. Cell means leave nothing to target, so this is the targeted estimate."""
-    stratum, size = Window.partitionBy(*COMPARISON), F.col("n1") + F.col("n0")
 
-    def overall(value: Column) -> Column:
-        return F.sum(value).over(stratum)
+    def overall(value: Column | str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*COMPARISON))
 
-    q1, q0 = (F.coalesce(f"mean{arm}", F.try_divide(overall(F.col(f"total{arm}")), overall(F.col(f"n{arm}")))) for arm in (1, 0))
+    size = F.col("n1") + F.col("n0")
+    q1, q0 = (F.coalesce(f"mean{arm}", F.try_divide(overall(f"total{arm}"), overall(f"n{arm}"))) for arm in ARMS)
+    gaps = cells.withColumn("gap", q1 - q0).withColumn("mean_gap", overall(size * F.col("gap")) / overall(size))
+
+    # The influence values scatter within the arms of each cell, and between the cells.
     g = clip(F.col("n1") / size, PROPENSITY_BOUNDS)
-    scatter = F.col("scatter1") / g**2 + F.col("scatter0") / (1 - g) ** 2 + size * (F.col("gap") - F.col("mean_gap")) ** 2
-    varies = (F.sum(F.col("scatter1") + F.col("scatter0")) > 0) | (F.min(F.least("mean1", "mean0")) < F.max(F.greatest("mean1", "mean0")))
+    within = F.col("scatter1") / g**2 + F.col("scatter0") / (1 - g) ** 2
+    between = size * (F.col("gap") - F.col("mean_gap")) ** 2
+    outcome_varies = F.expr("sum(scatter1 + scatter0) > 0 OR min(least(mean1, mean0)) < max(greatest(mean1, mean0))")
     n = F.sum(size)
-    return (
-        cells.withColumn("gap", q1 - q0)
-        .withColumn("mean_gap", overall(size * F.col("gap")) / overall(size))
-        .groupBy(*COMPARISON)
-        .agg(
-            n.alias("n"),
-            F.when(varies, F.max("mean_gap")).alias("psi"),
-            F.when(varies, F.sqrt(F.try_divide(F.sum(scatter), (n - 1.0) * n))).alias("se"),
-        )
+    return gaps.groupBy(*COMPARISON).agg(
+        n.alias("n"),
+        F.when(outcome_varies, F.max("mean_gap")).alias("psi"),
+        F.when(outcome_varies, F.sqrt(F.try_divide(F.sum(within + between), n - 1) / n)).alias("se"),
     )
 
 
 def cell_adjusted_effects(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Effects on death and ICU-free days from comparing the arms within cells of like patients."""
-    return _standardise(_cells(spark, source_dir, ["mortality_in", "free_days_hosp_28"], config))
+    return _standardise(_cells(Source(spark, source_dir), ["mortality_in", "free_days_hosp_28"], config))
 
 
 def bootstrap_effect_intervals(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -125,35 +122,44 @@ def bootstrap_effect_intervals(spark: SparkSession, source_dir: str, config: Stu
     """
 
     def resample(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        """Arrays are indexed by resample, cell and arm. Seed and order are fixed, so a repeated task agrees."""
         random = np.random.default_rng(zlib.crc32(" ".join(map(str, key)).encode()))
         cells = cells.sort_values(["n1", "n0", "total1", "total0"])
-        sizes, deaths = cells[["n1", "n0"]].to_numpy(), cells[["total1", "total0"]].to_numpy()
-        died, survived = (random.poisson(count, (RESAMPLES, *count.shape)) for count in (deaths, sizes - deaths))
+        deaths = cells[["total1", "total0"]].to_numpy()
+        survivals = cells[["n1", "n0"]].to_numpy() - deaths
+        died, survived = (random.poisson(count, (RESAMPLES, *count.shape)) for count in (deaths, survivals))
+
         estimable = (died + survived).sum(1).all(1) & died.any((1, 2)) & survived.any((1, 2))
-        died, n = died[estimable], (died + survived)[estimable]
+        n = (died + survived)[estimable]
+        died = died[estimable]
         risk = np.where(n > 0, died / np.maximum(n, 1), died.sum(1, keepdims=True) / n.sum(1, keepdims=True))
         psi = ((risk[:, :, 0] - risk[:, :, 1]) * n.sum(2)).sum(1) / n.sum((1, 2))
         spread = [psi.std(ddof=1), *np.quantile(psi, [0.025, 0.975])] if len(psi) > 1 else [None] * 3
         return pd.DataFrame([[*key, *spread]])
 
-    cells = materialize(_cells(spark, source_dir, ["mortality_in"], config))
+    cells = materialize(_cells(Source(spark, source_dir), ["mortality_in"], config))
     schema = f"outcome string, treatment string, {STRATUM_SCHEMA}, boot_se double, boot_low double, boot_high double"
     intervals = cells.groupBy(*COMPARISON).applyInPandas(resample, schema)
     return _standardise(cells).join(intervals, COMPARISON).drop("outcome", "se")
 
 
-def risk_score_targeted_effects(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+def risk_score_targeted_effects(
+    spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """Targeted mortality effects with the supplied risk score as outcome model and propensities by SOFA score."""
-    treatments, ranges = config.treatments(), config.risk_ranges()
+    treatments = config.treatments()
+    ranges = config.risk_ranges()
     keys = [(treatment, *stratum) for treatment in treatments for stratum in strata_of(ALL_RACES, ranges)]
-    effects = literal_table(spark, [(effect, *key) for effect, key in enumerate(keys)], f"effect int, treatment string, {STRATUM_SCHEMA}")
-    alike = with_strata(treated_stays(Source(spark, source_dir)), ranges).groupBy(*STRATUM, *treatments, "sofa", "prob_mort", "mortality_in")
+    numbered = [(effect, *key) for effect, key in enumerate(keys)]
+    effects = literal_table(spark, numbered, f"effect int, treatment string, {STRATUM_SCHEMA}")
     units = materialize(
-        alike.agg(F.count("*").alias("copies"))
+        with_strata(treated_stays(Source(spark, source_dir)), ranges)
+        .groupBy(*STRATUM, *treatments, "sofa", "prob_mort", "mortality_in")
+        .agg(F.count("*").alias("copies"))
         .select("*", rows_of({"treatment": name, "a": F.col(name)} for name in treatments))
         .join(effects, ["treatment", *STRATUM])
         .selectExpr("effect", "sofa", "a", "copies", "mortality_in AS y", "prob_mort AS q1", "prob_mort AS q0")
     )
-    shares = units.groupBy("effect", "sofa").agg((F.sum(F.col("a") * F.col("copies")) / F.sum("copies")).alias("g"))
+    shares = units.groupBy("effect", "sofa").agg(F.expr("sum(a * copies) / sum(copies) AS g"))
     estimates = targeted_effects(units.join(shares, ["effect", "sofa"]), len(keys))
     return effects.join(estimates, "effect").drop("effect")

@@ -27,7 +27,7 @@ def _stays_for(spark: SparkSession, source_dir: str, sample: Sample) -> DataFram
 
 
 def out_of_fold_predictions(stays: DataFrame, sample: Sample, learner: str) -> DataFrame:
-    """Per target and stay, the `observed` value and the one `predicted` from the other folds; null if they are empty."""
+    """Per target and stay, the `observed` value and the one `predicted` from the other folds, if they have stays."""
     design = Design(stays, "stay_id", [sample])
     (models,) = fit_ensembles(design, [learner], held_out=True)
 
@@ -43,7 +43,8 @@ def out_of_fold_predictions(stays: DataFrame, sample: Sample, learner: str) -> D
 def counterfactual_predictions(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each stay's predicted risk of death and ICU-free days with (`q1`) and without (`q0`) each treatment."""
     cohort = Cohort.configured(config)
-    sample, treatments = Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS)), cohort.treatments
+    sample = Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS))
+    treatments = cohort.treatments
     design = Design(_stays_for(spark, source_dir, sample), "stay_id", [sample])
     (models,) = fit_ensembles(design, ["glm"])
 
@@ -80,7 +81,8 @@ def lasso_mortality_model(spark: SparkSession, source_dir: str, config: StudyCon
 
 def base_ensemble_weights(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cross-validated error and weight of regression and the mean, for death and each treatment in every stratum."""
-    cohort, strata = Cohort.configured(config), strata_of(ALL_RACES, config.risk_ranges())
+    cohort = Cohort.configured(config)
+    strata = strata_of(ALL_RACES, config.risk_ranges())
     sample = Sample(cohort.predictors, (DEATH, *cohort.treatment_targets))
     samples = [sample._replace(where=stratum.predicate) for stratum in strata]
     models = fit_ensembles(Design(_stays_for(spark, source_dir, sample), "stay_id", samples), ["glm", "mean"])
@@ -90,13 +92,14 @@ def base_ensemble_weights(spark: SparkSession, source_dir: str, config: StudyCon
         for target, model in ensembles.items()
         if model.profile.size
     ]
-    schema = f"target string, {STRATUM_SCHEMA}, n bigint, risk_glm double, risk_mean double, w_glm double, w_mean double"
-    return literal_table(spark, rows, schema)
+    measures = "n bigint, risk_glm double, risk_mean double, w_glm double, w_mean double"
+    return literal_table(spark, rows, f"target string, {STRATUM_SCHEMA}, {measures}")
 
 
 def full_ensemble_weights(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Cross-validated error and ensemble weight of each configured learner, for two outcomes and the treatments."""
-    cohort, learners = Cohort.configured(config), config.learners("full")
+    cohort = Cohort.configured(config)
+    learners = config.learners("full")
     sample = Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS, *cohort.treatment_targets))
     (models,) = fit_ensembles(Design(_stays_for(spark, source_dir, sample), "stay_id", [sample]), learners)
     rows = [
@@ -104,4 +107,6 @@ def full_ensemble_weights(spark: SparkSession, source_dir: str, config: StudyCon
         for target, model in models.items()
         for place, learner in enumerate(learners)
     ]
-    return literal_table(spark, rows, "target string, learner string, n bigint, cv_risk double, weight double, ensemble_risk double")
+    return literal_table(
+        spark, rows, "target string, learner string, n bigint, cv_risk double, weight double, ensemble_risk double"
+    )

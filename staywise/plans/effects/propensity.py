@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +10,7 @@ from pyspark.sql import functions as F
 from staywise.config import DEFAULT_CONFIG, StudyConfig
 from staywise.functions import named
 from staywise.functions.flags import flag
-from staywise.functions.stats import Z_95, clip
-from staywise.functions.text import text_array
+from staywise.functions.stats import clip, confidence_interval, max_where
 from staywise.learners.design import Design, Rows, Sample
 from staywise.learners.ensemble import fit_ensembles
 from staywise.learners.regression import Slopes
@@ -33,11 +31,17 @@ def score_propensities(stays: DataFrame, cohort: Cohort, strata: Sequence[Stratu
     """Fit each treatment within each stratum, and score every stay there: `treated`, `g_raw` and the bounded `g`."""
     samples = [Sample(cohort.predictors, cohort.treatment_targets, stratum.predicate) for stratum in strata]
     design = Design(stays, "stay_id", samples)
-    models, labels = fit_ensembles(design, ["glm"]), [dict(zip(STRATUM, stratum)) for stratum in strata]
+    models = fit_ensembles(design, ["glm"])
+    labels = [dict(zip(STRATUM, stratum)) for stratum in strata]
 
     def predict(sample: int, rows: Rows) -> Iterator[dict]:
         for name, model in models[sample].items():
-            yield labels[sample] | {"treatment": name, "stay_id": rows.ids, "treated": rows[name], "g_raw": model.predict(rows)}
+            yield labels[sample] | {
+                "treatment": name,
+                "stay_id": rows.ids,
+                "treated": rows[name],
+                "g_raw": model.predict(rows),
+            }
 
     scores = design.score(predict, f"treatment string, {STRATUM_SCHEMA}, stay_id bigint, treated int, g_raw double")
     return scores.withColumn("g", clip("g_raw", PROPENSITY_BOUNDS))
@@ -60,7 +64,8 @@ def propensity_scores(spark: SparkSession, source_dir: str, config: StudyConfig
 
 def propensity_overlap(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Positivity check per arm: the spread of the propensities, the share at the bounds and the effective size."""
-    scores, arm = _scores_of_all_strata(spark, source_dir, config), ["treatment", *STRATUM, "treated"]
+    scores = _scores_of_all_strata(spark, source_dir, config)
+    arm = ["treatment", *STRATUM, "treated"]
     weight = _inverse_propensity()
     summary = {
         "n": F.count("*"),
@@ -92,7 +97,7 @@ def covariate_balance(spark: SparkSession, source_dir: str, config: StudyConfig
     scores = score_propensities(stays, cohort, [Stratum(EVERYONE, 0.0, 1.0)])
     weights = scores.select("stay_id", "treatment", "treated", _inverse_propensity().alias("weight"))
     sides = {
-        f"{statistic}_{side}": F.max(F.when(F.col("treated") == arm, F.col(statistic)))
+        f"{statistic}_{side}": max_where(f"treated = {arm}", statistic)
         for statistic in ("mean", "weighted", "variance")
         for side, arm in (("treated", 1), ("untreated", 0))
     }
@@ -103,7 +108,9 @@ def covariate_balance(spark: SparkSession, source_dir: str, config: StudyConfig
         F.try_divide(sides["mean_treated"] - sides["mean_untreated"], pooled_sd).alias("smd_crude"),
         F.try_divide(sides["weighted_treated"] - sides["weighted_untreated"], pooled_sd).alias("smd_weighted"),
     )
-    lines = [(treatment, *confounder) for treatment in cohort.treatments for confounder in enumerate(cohort.confounders)]
+    lines = [
+        (treatment, *confounder) for treatment in cohort.treatments for confounder in enumerate(cohort.confounders)
+    ]
     report = literal_table(spark, lines, "treatment string, place int, confounder string")
     return report.join(balance, ["treatment", "place"], "left").drop("place")
 

@@ -24,7 +24,8 @@ def first_and_last_status(chartevents: DataFrame) -> DataFrame:
     A minimum and a maximum combine on the map side, which numbering the entries would not.
     """
     entry = F.struct("charttime", "value")
-    first, last = F.min(entry), F.max(entry)
+    first = F.min(entry)
+    last = F.max(entry)
     return (
         status_entries(chartevents)
         .groupBy("stay_id")

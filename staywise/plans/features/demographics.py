@@ -87,7 +87,14 @@ def stay_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = Source(spark, source_dir)
     stays = with_admission(with_patient_flags(tables["icustay_detail"]), tables)
     return stays.withColumn("ethnicity_white", ethnicity_white()).select(
-        "stay_id", "race_group", "sex_female", "ethnicity_white", "eng_prof", "private_insurance", "adm_type", "adm_elective"
+        "stay_id",
+        "race_group",
+        "sex_female",
+        "ethnicity_white",
+        "eng_prof",
+        "private_insurance",
+        "adm_type",
+        "adm_elective",
     )
 
 
@@ -95,4 +102,6 @@ def discharge_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hospital and 90-day mortality, hospice discharge, days in hospital and the odd-hour control of every stay."""
     tables = Source(spark, source_dir)
     stays = with_discharge_details(with_admission(tables["icustay_detail"], tables))
-    return stays.select("stay_id", "mortality_in", "discharge_hosp", "dod_icuout_offset", "mortality_90", "los", "odd_hour")
+    return stays.select(
+        "stay_id", "mortality_in", "discharge_hosp", "dod_icuout_offset", "mortality_90", "los", "odd_hour"
+    )

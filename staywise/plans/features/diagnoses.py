@@ -16,10 +16,19 @@ CHRONIC_CONDITIONS = {
     "copd_present": [CodeRule("J41 J42 J43 J44 J45 J46 J47")],
     "asthma_present": [CodeRule("J841")],
     "cad_present": [CodeRule("I20 I21 I22 I23 I24 I25")],
-    "ckd_stages": [CodeRule("N181", 1), CodeRule("N182", 2), CodeRule("N183", 3), CodeRule("N184", 4), CodeRule("N185 N186", 5)],
+    "ckd_stages": [
+        CodeRule("N181", 1),
+        CodeRule("N182", 2),
+        CodeRule("N183", 3),
+        CodeRule("N184", 4),
+        CodeRule("N185 N186", 5),
+    ],
     "diabetes_types": [CodeRule("E08 E09 E10", 1), CodeRule("E11", 2), CodeRule("E13", 1)],
     "connective_disease": [
-        CodeRule("L943 M05 M06 M08 M30 M310 M311 M312 M313 M32 M33 M34 M35 M45 M461 M468 M469", ends_with="L940 L941 M120 M123")
+        CodeRule(
+            "L943 M05 M06 M08 M30 M310 M311 M312 M313 M32 M33 M34 M35 M45 M461 M468 M469",
+            ends_with="L940 L941 M120 M123",
+        )
     ],
 }
 ADMISSION_INFECTIONS = {
@@ -96,7 +105,8 @@ def icd10_code_table(spark: SparkSession, source_dir: str, destination: str | No
 
 def comorbidity_table(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the translated codes and, from them, the stored conditions and infections of every ICU admission."""
-    tables, folder = Source(spark, source_dir), output_dir or scratch_folder(spark, "comorbidities")
+    tables = Source(spark, source_dir)
+    folder = output_dir or scratch_folder(spark, "comorbidities")
     codes = store_version_10_codes(tables, f"{folder}/icd10_codes")
     return replace_table(build_comorbidities(tables, codes), f"{folder}/comorbidities")
 

@@ -58,7 +58,9 @@ def fluid_volumes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fluids of each stay that had any: in total, per day, and with an implausible daily rate capped."""
     tables = Source(spark, source_dir)
     stays = with_infusions(tables["icustay_detail"].where("los_icu > 0"), tables).where("fluids_volume IS NOT NULL")
-    return stays.select("stay_id", "fluids_volume", "fluids_volume_norm_by_los_icu", capped_fluids().alias("fluids_volume_capped"))
+    return stays.select(
+        "stay_id", "fluids_volume", "fluids_volume_norm_by_los_icu", capped_fluids().alias("fluids_volume_capped")
+    )
 
 
 def transfusion_insulin_flags(spark: SparkSession, source_dir: str) -> DataFrame:

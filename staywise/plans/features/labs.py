@@ -40,7 +40,8 @@ def with_lab_minima(stays: DataFrame, tables: Tables) -> DataFrame:
 
 def stay_fio2(tables: Tables) -> DataFrame:
     """Blood gases are known by patient only, so they are matched to a stay by the time of its admission."""
-    stays, reading = tables["icustay_detail"], F.coalesce("fio2", "fio2_chartevents")
+    stays = tables["icustay_detail"]
+    reading = F.coalesce("fio2", "fio2_chartevents")
     measures = {"n_readings": present(reading), "total": reading}
     sums = window_sums(tables["blood_gas"], stays, "subject_id", "charttime", "admittime", FIRST_DAY, measures)
     sampled = join_owner(stays, sums.where("n_readings IS NOT NULL"), ["subject_id", "admittime"])

@@ -28,6 +28,7 @@ def surgery_marks() -> dict[str, Column]:
 
 def surgery_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stays that came under a surgical service by their second day, or that began in a surgical unit."""
-    tables, marks = Source(spark, source_dir), surgery_marks()
+    tables = Source(spark, source_dir)
+    marks = surgery_marks()
     stays = join_by_admission(tables["icustay_detail"], first_surgical_transfers(tables), tables)
     return stays.select("stay_id", *named(marks)).dropna(how="all", subset=list(marks))

@@ -42,7 +42,7 @@ _DERIVED_SCHEMA = """
     ckd_stages int, diabetes_types int, connective_disease int,
     pneumonia int, uti int, biliary int, skin int, clabsi int, cauti int, ssi int, vap int"""
 
-FEATURE_COLUMNS = fields(SOURCE_SCHEMAS["icustay_detail"]) | fields(SOURCE_SCHEMAS["stay_first_day"]) | fields(_DERIVED_SCHEMA)
+FEATURE_COLUMNS = fields(SOURCE_SCHEMAS["icustay_detail"], SOURCE_SCHEMAS["stay_first_day"], _DERIVED_SCHEMA)
 FEATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FEATURE_COLUMNS.items())
 
 

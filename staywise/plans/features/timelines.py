@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions import named
 from staywise.functions.time import fractional_hours, plus_hours, whole_hours
-from staywise.operators.reshape import rows_of, union_all
+from staywise.operators.reshape import rows_of
 from staywise.operators.skew import join_owner
 from staywise.operators.timeline import merge_intervals
 from staywise.plans.features.code_status import CODE_STATUS_ITEM
@@ -32,15 +32,14 @@ CHART_STATE = {
 
 def _treatment_records(tables: Tables) -> DataFrame:
     """The records of all three treatments as intervals; a dialysis observation has no length."""
-    ventilated = is_ventilation(MECHANICAL_SUPPORTS)
-    intervals = tables["therapy_intervals"].where(ventilated | is_vasopressor_dose())
-    observations = tables["rrt_events"].where(is_haemodialysis())
-    return union_all(
-        [
-            intervals.select("stay_id", F.when(ventilated, "mv").otherwise("vp").alias("treatment"), "starttime", "endtime"),
-            observations.selectExpr("stay_id", "'rrt' AS treatment", "charttime AS starttime", "charttime AS endtime"),
-        ]
+    treatment = F.when(is_ventilation(MECHANICAL_SUPPORTS), "mv").when(is_vasopressor_dose(), "vp")
+    intervals = tables["therapy_intervals"].select("stay_id", treatment.alias("treatment"), "starttime", "endtime")
+    observations = (
+        tables["rrt_events"]
+        .where(is_haemodialysis())
+        .selectExpr("stay_id", "'rrt' AS treatment", "charttime AS starttime", "charttime AS endtime")
     )
+    return intervals.where("treatment IS NOT NULL").unionByName(observations)
 
 
 def in_stay_treatment_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,7 +50,8 @@ def in_stay_treatment_exposure(spark: SparkSession, source_dir: str) -> DataFram
     )
     inside = (F.col("starttime") >= F.col("earliest")) & (F.col("endtime") <= F.col("latest"))
     start = F.when(inside, F.col("starttime"))
-    span, summed = whole_hours(F.min(start), F.max(start)), F.sum(whole_hours(start, "endtime"))
+    span = whole_hours(F.min(start), F.max(start))
+    summed = F.sum(whole_hours(start, "endtime"))
     return (
         join_owner(_treatment_records(tables), bounds, "stay_id")
         .groupBy("stay_id", "treatment")
@@ -85,7 +85,8 @@ def chart_state_at_treatment_start(spark: SparkSession, source_dir: str) -> Data
     An as-of lookup without a sort by time: each chart row meets its stay's three starts, and a maximum of
     (time, value) per treatment is combined on the map side.
     """
-    tables, item = Source(spark, source_dir), F.col("itemid")
+    tables = Source(spark, source_dir)
+    item = F.col("itemid")
     start_columns = [f"{therapy}_start" for therapy in THERAPIES]
     totals = treatment_totals(tables["therapy_intervals"], tables["rrt_events"])
     starts = totals.select("stay_id", *start_columns).dropna(how="all", subset=start_columns)
@@ -101,7 +102,8 @@ def chart_state_at_treatment_start(spark: SparkSession, source_dir: str) -> Data
     states = entries.where(F.col("charttime") < F.greatest(*start_columns)).groupBy("stay_id").agg(*named(latest))
 
     per_treatment = rows_of(
-        {"treatment": therapy, "start_time": F.col(f"{therapy}_start")} | {name: F.col(f"{therapy}_{name}") for name in CHART_STATE}
+        {"treatment": therapy, "start_time": F.col(f"{therapy}_start")}
+        | {name: F.col(f"{therapy}_{name}") for name in CHART_STATE}
         for therapy in THERAPIES
     )
     return starts.join(states, "stay_id", "left").select("stay_id", per_treatment).where("start_time IS NOT NULL")

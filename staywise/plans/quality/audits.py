@@ -25,7 +25,9 @@ from staywise.sources.tables import Source, Tables
 
 def measurement_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """By race, how often each measurement is missing or impossible, and how far imputation moves its mean."""
-    tables, cleaned, raw = Source(spark, source_dir), cleaned_measurements(), F.col("raw")
+    tables = Source(spark, source_dir)
+    cleaned = cleaned_measurements()
+    raw = F.col("raw")
     measurements = rows_of(
         {"variable": name, "raw": F.col(name), "clean": cleaned[name], "low": float(rule.low), "high": float(rule.high)}
         for name, rule in PLAUSIBLE_RANGES.items()
@@ -91,7 +93,9 @@ def charted_vitals_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     entries = vital_entries(tables["chartevents"]).select(*READING)
     timed = join_owner(entries, tables["icustay_detail"].select("stay_id", "icu_intime"), "stay_id")
     first_day = (F.col("charttime") >= F.col("icu_intime")) & (F.col("charttime") < plus_hours("icu_intime", 24))
-    plausible = relabel("itemid", {item: PLAUSIBLE_RANGES[f"{vital}_mean"].holds("valuenum") for vital, item in VITAL_ITEMS.items()})
+    plausible = relabel(
+        "itemid", {item: PLAUSIBLE_RANGES[f"{vital}_mean"].holds("valuenum") for vital, item in VITAL_ITEMS.items()}
+    )
     valid = F.when(plausible, F.col("valuenum"))
     summary = {
         "n_valid": F.count(valid),
@@ -111,11 +115,18 @@ def charted_vitals_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def outcome_rule_sensitivity(spark: SparkSession, source_dir: str) -> DataFrame:
     """How outcomes shift if untreated survivors get all free days and any admission can have a hospital infection."""
-    tables, generous = Source(spark, source_dir), free_day_outcomes(untreated=FREE_DAYS_HORIZON)
+    tables = Source(spark, source_dir)
+    generous = free_day_outcomes(untreated=FREE_DAYS_HORIZON)
     infections = admission_infections(tables["diagnoses_icd"], infected_on_admission_only=False)
-    values = {name: (F.col(name), generous[name]) for name in (f"free_days_{therapy}_28" for therapy in THERAPIES)}
-    values["comb_noso"] = (any_hospital_infection() * present(F.coalesce(*ADMISSION_INFECTIONS)), any_hospital_infection())
-    outcomes = rows_of({"outcome": name, "study": study, "alternative": other} for name, (study, other) in values.items())
+    acquired = any_hospital_infection()
+    infected_on_admission = present(F.coalesce(*ADMISSION_INFECTIONS))
+    free_days = [f"free_days_{therapy}_28" for therapy in THERAPIES]
+    outcomes = rows_of(
+        [
+            *({"outcome": name, "study": F.col(name), "alternative": generous[name]} for name in free_days),
+            {"outcome": "comb_noso", "study": acquired * infected_on_admission, "alternative": acquired},
+        ]
+    )
     return (
         join_by_admission(treated_stays(tables), infections, tables)
         .select("race_group", outcomes)

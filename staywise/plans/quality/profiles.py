@@ -38,5 +38,9 @@ def approx_diagnosis_prevalence(spark: SparkSession, source_dir: str) -> DataFra
         Source(spark, source_dir)["diagnoses_icd"]
         .dropna(subset=["icd_code", "icd_version"])
         .groupBy("icd_version", F.substring("icd_code", 1, 3).alias("category"))
-        .agg(F.count("*").alias("n_rows"), _distinct("subject_id").alias("n_patients"), _distinct("hadm_id").alias("n_admissions"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            _distinct("subject_id").alias("n_patients"),
+            _distinct("hadm_id").alias("n_admissions"),
+        )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions import named
-from staywise.operators.reshape import rows_of, union_all
+from staywise.operators.reshape import rows_of
 from staywise.operators.skew import join_owner
 from staywise.session import concurrently, literal_table, scratch_folder
 from staywise.sources.tables import Source, Tables, replace_table
@@ -66,11 +66,16 @@ def _row_rules(checks: Checks) -> dict[str, Column]:
 
 def offending_rows(tables: Tables, name: str) -> DataFrame:
     """Each distinct offending row of a table with the `rule` it breaks and `n_bad`, its offending copies."""
-    table, checks = tables[name], CHECKS[name]
-    rules, copies = _row_rules(checks), F.col("copies")
+    table = tables[name]
+    checks = CHECKS[name]
+    rules = _row_rules(checks)
+    copies = F.col("copies")
     rows = join_owner(table, _owners(tables, checks.owner), checks.owner, "left") if checks.owner else table
     judged = rows.select(*table.columns, *named(rules))
-    counted = judged.groupBy(*judged.columns).agg(F.count("*").alias("copies")) if checks.repeats else judged.withColumn("copies", F.lit(1))
+    if checks.repeats:
+        counted = judged.groupBy(*judged.columns).agg(F.count("*").alias("copies"))
+    else:
+        counted = judged.withColumn("copies", F.lit(1))
     offences = {rule: F.when(F.col(rule), copies) for rule in rules} | {REPEATED: copies - 1}
     broken = rows_of({"rule": rule, "n_bad": count.cast("bigint")} for rule, count in offences.items())
     return counted.where(F.greatest(F.lit(0), *offences.values()) > 0).select(*table.columns, broken).where("n_bad > 0")
@@ -78,15 +83,16 @@ def offending_rows(tables: Tables, name: str) -> DataFrame:
 
 def source_validation(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Check the schemas, copy offending rows to a quarantine table per source, and count them per table and rule."""
-    tables, folder = Source(spark, source_dir), quarantine_dir or scratch_folder(spark, "quarantine")
+    tables = Source(spark, source_dir)
+    folder = quarantine_dir or scratch_folder(spark, "quarantine")
     tables.check_schemas()
 
-    def validate(name: str) -> tuple[list[tuple], DataFrame]:
-        quarantined = replace_table(offending_rows(tables, name), f"{folder}/{name}")
-        rules, size = [*_row_rules(CHECKS[name]), *([REPEATED] if CHECKS[name].repeats else [])], tables[name].count()
-        return [(name, rule, size) for rule in rules], quarantined.select(F.lit(name).alias("source_table"), "rule", "n_bad")
+    def quarantine(name: str) -> list[tuple]:
+        stored = replace_table(offending_rows(tables, name), f"{folder}/{name}")
+        n_bad = dict(stored.groupBy("rule").sum("n_bad").collect())
+        n_rows = tables[name].count()
+        rules = list(_row_rules(CHECKS[name])) + ([REPEATED] if CHECKS[name].repeats else [])
+        return [(name, rule, n_rows, n_bad.get(rule, 0)) for rule in rules]
 
-    applied, offences = zip(*concurrently(spark, validate, CHECKS))
-    totals = union_all(offences).groupBy("source_table", "rule").agg(F.sum("n_bad").alias("n_bad"))
-    report = literal_table(spark, [row for rows in applied for row in rows], "source_table string, rule string, n_rows bigint")
-    return report.join(totals, ["source_table", "rule"], "left").fillna({"n_bad": 0})
+    counts = [row for rows in concurrently(spark, quarantine, CHECKS) for row in rows]
+    return literal_table(spark, counts, "source_table string, rule string, n_rows bigint, n_bad bigint")

@@ -16,8 +16,8 @@ from staywise.operators.ranks import exact_quantiles
 from staywise.operators.reshape import and_total, rows_of, union_all
 from staywise.plans.analysis.exposure import free_day_outcomes
 from staywise.plans.analysis.strata import age_and_comorbidity_groups
-from staywise.plans.analysis.table import analysis_stays, analysis_table
-from staywise.plans.features.demographics import with_admission, with_discharge_details
+from staywise.plans.analysis.table import admitted_stays, analysis_table
+from staywise.plans.features.demographics import with_discharge_details
 from staywise.plans.features.infusions import capped_fluids, with_infusions
 from staywise.plans.reports.labels import BASELINE_TITLES, LEVEL_WORDS, MISSING, OVERALL, RACE_STRATA
 from staywise.session import materialize, scratch_folder
@@ -52,7 +52,8 @@ def _by_stratum(stays: DataFrame, variables: Sequence[str], kind: str) -> DataFr
 
 def describe_cohort(analysis: DataFrame) -> DataFrame:
     """The baseline table in long form, with each stratum's `size`."""
-    los, died = at_least("los", 0.0), F.col("mortality_in") == 1
+    los = at_least("los", 0.0)
+    died = F.col("mortality_in") == 1
     derived = age_and_comorbidity_groups() | {"los": los, "los_s": F.when(~died, los), "los_d": F.when(died, los)}
     stays = materialize(analysis.withColumns(derived).select("ethnicity_white", *BASELINE_TITLES))
 
@@ -63,14 +64,20 @@ def describe_cohort(analysis: DataFrame) -> DataFrame:
         .withColumn("size", F.expr("sum(n) OVER (PARTITION BY stratum, variable)"))
     )
     moments = {"n": F.count("value"), "size": F.count("*"), "mean": F.avg("value"), "sd": F.stddev_samp("value")}
-    spreads = exact_quantiles(_by_stratum(stays, CONTINUOUS, "double"), ["stratum", "variable"], "value", QUARTILES, moments)
+    spreads = exact_quantiles(
+        _by_stratum(stays, CONTINUOUS, "double"), ["stratum", "variable"], "value", QUARTILES, moments
+    )
     spreads = spreads.withColumns({"level": F.lit("all"), "n_missing": F.col("size") - F.col("n")})
     percent = (100 * F.col("n") / F.col("size")).alias("pct")
-    return union_all([levels, spreads]).select("stratum", "variable", "level", "n", percent, "n_missing", "mean", "sd", *QUARTILES, "size")
+    return union_all([levels, spreads]).select(
+        "stratum", "variable", "level", "n", percent, "n_missing", "mean", "sd", *QUARTILES, "size"
+    )
 
 
 def _level_in_words() -> Column:
-    words = relabel("variable", {name: text_array(pair) for name, pair in LEVEL_WORDS.items()}, text_array(["No", "Yes"]))
+    words = relabel(
+        "variable", {name: text_array(pair) for name, pair in LEVEL_WORDS.items()}, text_array(["No", "Yes"])
+    )
     return relabel("level", {"0": words[0], "1": words[1]}, F.col("level"))
 
 
@@ -88,7 +95,9 @@ def _report_cells(table: DataFrame) -> DataFrame:
         MISSING: F.when(F.col("n_missing") > 0, count_cell("n_missing", "size")),
     }
     summaries = table.where("level = 'all'").select(
-        "stratum", "variable", rows_of({"rank": place, "label": label, "cell": cell} for place, (label, cell) in enumerate(lines.items()))
+        "stratum",
+        "variable",
+        rows_of({"rank": place, "label": label, "cell": cell} for place, (label, cell) in enumerate(lines.items())),
     )
     return union_all([counts, summaries]).where("cell IS NOT NULL")
 
@@ -100,7 +109,9 @@ def report_baseline(analysis: DataFrame, destination: str) -> DataFrame:
     strata = [name for name in [*RACE_STRATA.values(), OVERALL] if name in sizes]
     headings = {f"{name} {size_text(sizes[name])}": F.col("stratum") == name for name in strata}
     place = F.array_position(text_array(BASELINE_TITLES), F.col("variable")).cast("int")
-    cells = _report_cells(table).withColumns({"place": place, "variable": F.element_at(text_array(BASELINE_TITLES.values()), place)})
+    cells = _report_cells(table).withColumns(
+        {"place": place, "variable": F.element_at(text_array(BASELINE_TITLES.values()), place)}
+    )
     wide = side_by_side(cells, ["place", "rank", "variable", "label"], headings, blank="0 (0.0%)")
     write_report(wide, destination, ["place", "rank", "label"], hidden=("place", "rank"))
     return table.drop("size")
@@ -116,15 +127,14 @@ def approx_table_one_quartiles(spark: SparkSession, source_dir: str) -> DataFram
     """Quartiles of the main continuous variables by race from sketches: a one-pass preview of the baseline table."""
     tables = Source(spark, source_dir)
     derived = {
-        "charlson_cont": F.col("charlson_comorbidity_index"),
         "free_days_hosp_28": free_day_outcomes()["free_days_hosp_28"],
         "fluids_volume": F.zeroifnull(capped_fluids()),
         "los": at_least("los", 0.0),
     }
-    stays = with_discharge_details(with_admission(with_infusions(analysis_stays(tables), tables), tables)).withColumns(derived)
+    stays = with_infusions(with_discharge_details(admitted_stays(tables)), tables).withColumns(derived)
     sketch = F.percentile_approx("value", list(QUARTILES.values()), QUARTILE_ACCURACY)
     return (
-        _by_stratum(stays, ["admission_age", "oasis_n", "sofa", *derived], "double")
+        _by_stratum(stays, ["admission_age", "oasis_n", "sofa", "charlson_cont", *derived], "double")
         .groupBy("stratum", "variable")
         .agg(F.count("value").alias("n"), *(sketch[place].alias(name) for place, name in enumerate(QUARTILES)))
     )

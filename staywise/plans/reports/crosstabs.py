@@ -18,7 +18,9 @@ from staywise.sources.csv import write_report
 
 
 def _grouped(analysis: DataFrame, config: StudyConfig) -> DataFrame:
-    return analysis.withColumns({"mortality": relabel("mortality_in", MORTALITY), "risk_bin": risk_bin(config.separate_risk_ranges())})
+    return analysis.withColumns(
+        {"mortality": relabel("mortality_in", MORTALITY), "risk_bin": risk_bin(config.separate_risk_ranges())}
+    )
 
 
 def _is_group(mortality: str, risk: str) -> Column:
@@ -28,12 +30,22 @@ def _is_group(mortality: str, risk: str) -> Column:
 def report_positivity(analysis: DataFrame, destination: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write one column per outcome and risk bin, headed by its size, and return the table in long form."""
     levels = dict.fromkeys(config.treatments(), {0: "absent", 1: "present"}) | {"ethnicity_white": RACE_GROUPS}
-    stays = _grouped(analysis, config).where("risk_bin IS NOT NULL").withColumn("mortality", and_total("mortality", OVERALL))
+    stays = (
+        _grouped(analysis, config)
+        .where("risk_bin IS NOT NULL")
+        .withColumn("mortality", and_total("mortality", OVERALL))
+    )
     table = materialize(level_counts(stays, ["mortality", "risk_bin"], levels))
 
     sizes = {(row.mortality, row.risk_bin): row.group_n for row in table.where("line = 0").collect()}
-    groups = [(outcome, risk_label(risk)) for outcome in [*MORTALITY.values(), OVERALL] for risk in config.separate_risk_ranges()]
-    headings = {f"{', '.join(group)} {size_text(sizes[group])}": _is_group(*group) for group in groups if group in sizes}
+    groups = [
+        (outcome, risk_label(risk))
+        for outcome in [*MORTALITY.values(), OVERALL]
+        for risk in config.separate_risk_ranges()
+    ]
+    headings = {
+        f"{', '.join(group)} {size_text(sizes[group])}": _is_group(*group) for group in groups if group in sizes
+    }
     titled = table.withColumn("variable", relabel("variable", VARIABLE_TITLES, F.col("variable")))
     write_report(side_by_side(titled, ["line", "variable", "level"], headings), destination, ["line"], hidden=("line",))
     return table.drop("line")
@@ -41,7 +53,11 @@ def report_positivity(analysis: DataFrame, destination: str, config: StudyConfig
 
 def report_sanity(analysis: DataFrame, destination: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write Survived and Died columns per risk bin, then overall, under a row of sizes; return the long form."""
-    stays = _grouped(analysis, config).withColumn("risk_bin", and_total("risk_bin", OVERALL)).where("risk_bin IS NOT NULL")
+    stays = (
+        _grouped(analysis, config)
+        .withColumn("risk_bin", and_total("risk_bin", OVERALL))
+        .where("risk_bin IS NOT NULL")
+    )
     counts = level_counts(stays, ["risk_bin", "mortality"], dict.fromkeys(config.treatments(), {0: 0, 1: 1}))
     table = materialize(counts.withColumnRenamed("variable", "treatment"))
 
@@ -58,7 +74,8 @@ def positivity_table(
 ) -> DataFrame:
     """Shows whether each treatment arm and race group occurs in every combination of outcome and predicted risk."""
     folder = output_dir or scratch_folder(spark, "positivity")
-    return report_positivity(analysis_table(spark, source_dir, f"{folder}/analysis"), f"{folder}/positivity_table", config)
+    analysis = analysis_table(spark, source_dir, f"{folder}/analysis")
+    return report_positivity(analysis, f"{folder}/positivity_table", config)
 
 
 def sanity_table(
@@ -66,4 +83,5 @@ def sanity_table(
 ) -> DataFrame:
     """Counts each treatment by predicted risk and hospital outcome, to check the raw pattern behind the estimates."""
     folder = output_dir or scratch_folder(spark, "sanity")
-    return report_sanity(analysis_table(spark, source_dir, f"{folder}/analysis"), f"{folder}/sanity_table", config)
+    analysis = analysis_table(spark, source_dir, f"{folder}/analysis")
+    return report_sanity(analysis, f"{folder}/sanity_table", config)

@@ -31,7 +31,8 @@ PLOTTED_OUTCOMES = ["mortality_in", "comb_noso", "odd_hour", "free_days_hosp_28"
 def errorbar_series(effects: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """One point per effect in a separate risk range. Effects on yes/no outcomes are in percentage points."""
     ranges = config.separate_risk_ranges()
-    scale = F.when(F.col("outcome").isin([outcome.name for outcome in config.grid_outcomes("binary")]), 100).otherwise(1)
+    shares = [outcome.name for outcome in config.grid_outcomes("binary")]
+    scale = F.when(F.col("outcome").isin(shares), 100).otherwise(1)
     psi = F.col("psi")
     point = {
         "x_label": relabel("x", {place: risk_label(risk).replace(" ", "") for place, risk in enumerate(ranges)}),
@@ -56,7 +57,8 @@ def effect_errorbars(
 
 def treatment_bars(analysis: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The treated percentage of survivors and of the deceased in each stratum. An empty bar is kept, as null."""
-    treatments, ranges = config.treatments(), config.separate_risk_ranges()
+    treatments = config.treatments()
+    ranges = config.separate_risk_ranges()
     counts = (
         with_strata(analysis, ranges)
         .groupBy(*STRATUM, relabel("mortality_in", MORTALITY).alias("mortality"))
@@ -64,7 +66,8 @@ def treatment_bars(analysis: DataFrame, config: StudyConfig = DEFAULT_CONFIG) ->
     )
     bars = [(*stratum, outcome) for stratum in strata_of(ALL_RACES, ranges) for outcome in MORTALITY.values()]
     by_treatment = rows_of(
-        {"treatment": name, "treatment_name": TREATMENT_NAMES.get(name, name), "n_treated": F.zeroifnull(name)} for name in treatments
+        {"treatment": name, "treatment_name": TREATMENT_NAMES.get(name, name), "n_treated": F.zeroifnull(name)}
+        for name in treatments
     )
     return (
         literal_table(analysis.sparkSession, bars, f"{STRATUM_SCHEMA}, mortality string")

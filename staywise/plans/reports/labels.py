@@ -49,4 +49,8 @@ BASELINE_TITLES = {
 VARIABLE_TITLES = BASELINE_TITLES | {"ethnicity_white": "Race"}
 
 # Words for the values 0 and 1 of the variables for which these do not mean no and yes.
-LEVEL_WORDS = {"gender": ("Male", "Female"), "adm_elective": ("Emergency", "Elective"), "mortality_in": tuple(MORTALITY.values())}
+LEVEL_WORDS = {
+    "gender": ("Male", "Female"),
+    "adm_elective": ("Emergency", "Elective"),
+    "mortality_in": tuple(MORTALITY.values()),
+}

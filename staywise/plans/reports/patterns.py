@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from staywise.config import DEFAULT_CONFIG, StudyConfig
 from staywise.functions import named
+from staywise.functions.stats import sum_where
 from staywise.operators.ordered import top_per_group
 from staywise.operators.ranks import area_under_curve, score_tallies
 from staywise.operators.reshape import and_total, rows_of
 from staywise.plans.analysis.exposure import GIVEN, treatment_arms
 from staywise.plans.analysis.strata import STRATUM, with_strata
-from staywise.plans.analysis.table import analysis_stays, treated_stays
+from staywise.plans.analysis.table import admitted_stays, treated_stays
 from staywise.plans.cohort.selection import STAY_DAYS, cohort_stays
-from staywise.plans.features.demographics import with_admission
 from staywise.plans.features.diagnoses import version_10_codes
 from staywise.plans.features.treatments import with_treatments
 from staywise.sources.tables import Source
@@ -43,12 +43,16 @@ def treatment_combinations(spark: SparkSession, source_dir: str, config: StudyCo
 
 def treatment_initiation_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """The share of each race group that had started each treatment by every ICU day, to show delays in care."""
-    tables, last_day = Source(spark, source_dir), STAY_DAYS[1]
+    tables = Source(spark, source_dir)
+    last_day = STAY_DAYS[1]
     start_days = rows_of(
-        {"treatment": therapy, "start_day": F.when(F.col(given) == 1, F.ceil(F.zeroifnull(f"{therapy}_init_offset_d_abs")))}
+        {
+            "treatment": therapy,
+            "start_day": F.when(F.col(given) == 1, F.ceil(F.zeroifnull(f"{therapy}_init_offset_d_abs"))),
+        }
         for therapy, given in GIVEN.items()
     )
-    started = F.sum(F.when(F.col("start_day") <= F.col("icu_day"), F.col("stays")).otherwise(0))
+    started = sum_where("start_day <= icu_day", "stays")
     return (
         with_treatments(cohort_stays(tables), tables)
         .withColumns(treatment_arms())
@@ -69,13 +73,14 @@ def top_sepsis_diagnoses(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = codes.join(admissions, "hadm_id").groupBy("race_group", "icd_code").agg(F.sum("stays").alias("n_stays"))
     sizes = admissions.groupBy("race_group").agg(F.sum("stays").alias("size"))
     top = top_per_group(counts, ["race_group"], [F.desc("n_stays"), "icd_code"], TOP_DIAGNOSES, "place")
-    return top.join(sizes, "race_group").selectExpr("race_group", "place", "icd_code", "n_stays", "n_stays / size AS share")
+    return top.join(sizes, "race_group").selectExpr(
+        "race_group", "place", "icd_code", "n_stays", "n_stays / size AS share"
+    )
 
 
 def risk_score_calibration(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Whether the risk score that defines the strata predicts hospital death equally well in each of them."""
-    tables = Source(spark, source_dir)
-    stays = with_strata(with_admission(analysis_stays(tables), tables), config.risk_ranges())
+    stays = with_strata(admitted_stays(Source(spark, source_dir)), config.risk_ranges())
     n, deaths, risk = F.col("n"), F.col("events"), F.col("prob_mort")
     return (
         score_tallies(stays, STRATUM, "prob_mort", "mortality_in")

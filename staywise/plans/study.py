@@ -33,9 +33,16 @@ class Study:
     """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, output_dir: str, config: StudyConfig = DEFAULT_CONFIG, library: str = "full"
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        output_dir: str,
+        config: StudyConfig = DEFAULT_CONFIG,
+        library: str = "full",
     ):
-        self.spark, self.tables, self.output_dir = spark, Source(spark, source_dir), output_dir
+        self.spark = spark
+        self.tables = Source(spark, source_dir)
+        self.output_dir = output_dir
         self.config, self.library = config, library
         self.manifest = KeyedTable(spark, self.path("manifest"), ["stage"], MANIFEST_SCHEMA)
 

@@ -35,6 +35,6 @@ SOURCE_SCHEMAS = {
 }
 
 
-def fields(schema: str) -> dict[str, str]:
-    """Column name to type, in order, for a flat schema like those above."""
-    return dict(field.split() for field in schema.split(","))
+def fields(*schemas: str) -> dict[str, str]:
+    """Column name to type, in order, for flat schemas like those above."""
+    return dict(field.split() for schema in schemas for field in schema.split(","))

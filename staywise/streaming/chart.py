@@ -11,6 +11,7 @@ from staywise.functions.time import plus_hours
 from staywise.plans.features.code_status import first_and_last_status, status_entries
 from staywise.plans.features.labs import ANALYTE_ITEMS, inpatient_results
 from staywise.plans.features.vitals import READING, vital_entries
+from staywise.session import materialize
 from staywise.sources.tables import Tables
 from staywise.streaming.job import StreamJob
 from staywise.streaming.sinks import upsert_into
@@ -23,7 +24,9 @@ class CodeStatus(StreamJob):
 
     feeds = {"chartevents": status_entries}
     key = ["stay_id"]
-    schema = "stay_id bigint, first_code string, first_time timestamp_ntz, last_code string, last_time timestamp_ntz, n_rows bigint"
+    schema = """
+        stay_id bigint, first_code string, first_time timestamp_ntz,
+        last_code string, last_time timestamp_ntz, n_rows bigint"""
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
         return [upsert_into(first_and_last_status(feeds["chartevents"]), self.table)]
@@ -84,7 +87,11 @@ class LabMinima(StreamJob):
             feeds["labevents"]
             .dropDuplicates(["labevent_id"])
             .groupBy("hadm_id", analyte.alias("analyte"))
-            .agg(F.count("*").alias("n_results"), lowest["valuenum"].alias("value_min"), lowest["charttime"].alias("min_charttime"))
+            .agg(
+                F.count("*").alias("n_results"),
+                lowest["valuenum"].alias("value_min"),
+                lowest["charttime"].alias("min_charttime"),
+            )
         )
         return [upsert_into(minima, self.table)]
 

@@ -50,10 +50,14 @@ class FirstDayInsulin(StreamJob):
     feeds = {"icustay_detail": lambda rows: rows, "inputevents": lambda rows: rows.where(is_given(INSULIN_ITEMS))}
     key = ["stay_id"]
     unique_key = False
-    schema = "stay_id bigint, known boolean, deadline timestamp_ntz, n_doses bigint, first_dose timestamp_ntz, total_amount double"
+    schema = """
+        stay_id bigint, known boolean, deadline timestamp_ntz,
+        n_doses bigint, first_dose timestamp_ntz, total_amount double"""
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
-        stays = feeds["icustay_detail"].select("stay_id", F.lit(True).alias("known"), insulin_deadline().alias("deadline"))
+        stays = feeds["icustay_detail"].select(
+            "stay_id", F.lit(True).alias("known"), insulin_deadline().alias("deadline")
+        )
         doses = feeds["inputevents"].selectExpr(
             "stay_id", "false AS known", "1L AS n_doses", "starttime AS first_dose", "amount AS total_amount"
         )

@@ -33,7 +33,10 @@ class StreamJob:
     unique_key: ClassVar[bool] = True
 
     def __init__(self, spark: SparkSession, source_dir: str, inbox: str, folder: str):
-        self.spark, self.fixed, self.inbox, self.folder = spark, Source(spark, source_dir), inbox, folder
+        self.spark = spark
+        self.fixed = Source(spark, source_dir)
+        self.inbox = inbox
+        self.folder = folder
         self.table = KeyedTable(spark, f"{folder}/table", self.key, self.schema, self.unique_key)
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
@@ -50,7 +53,8 @@ class StreamJob:
 
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Start from the saved progress, process everything that has arrived since, and stop."""
-        feeds, queries = {}, []
+        feeds = {}
+        queries = []
         for name, needed in self.feeds.items():
             files.make_folder(self.spark, f"{self.inbox}/{name}")
             reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
@@ -72,11 +76,13 @@ class StreamJob:
         The days of the history are shuffled into deliveries, so rows arrive late and out of order. The job
         stops after the first deliveries, and a new instance takes over for the rest.
         """
-        folder, history = scratch_folder(spark, "replay"), Source(spark, source_dir)
+        folder = scratch_folder(spark, "replay")
+        history = Source(spark, source_dir)
         deliveries = sum(map(len, REPLAY_RUNS))
 
         def stage(name: str) -> int:
-            rows, staged = cls.feeds[name](history[name]), f"{folder}/staged/{name}"
+            rows = cls.feeds[name](history[name])
+            staged = f"{folder}/staged/{name}"
             dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(_recorded_on(rows)), F.lit(deliveries)))
             dealt.write.partitionBy("delivery").parquet(staged)
             files.make_folder(spark, f"{folder}/inbox/{name}")

@@ -27,7 +27,8 @@ class TreatmentEligibility(StreamJob):
         return [upsert_into(treatment_totals(feeds["therapy_intervals"], feeds["rrt_events"]), self.table, self._arms)]
 
     def _arms(self, totals: DataFrame) -> DataFrame:
-        return with_timing(totals.join(self.fixed["icustay_detail"], "stay_id")).select("stay_id", *named(treatment_arms()))
+        stays = with_timing(totals.join(self.fixed["icustay_detail"], "stay_id"))
+        return stays.select("stay_id", *named(treatment_arms()))
 
 
 class DialysisSessions(StreamJob):
@@ -43,7 +44,9 @@ class DialysisSessions(StreamJob):
     schema = "stay_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_rows bigint"
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
-        instants = feeds["rrt_events"].selectExpr("stay_id", "charttime AS session_start", "charttime AS session_end", "1L AS n_rows")
+        instants = feeds["rrt_events"].selectExpr(
+            "stay_id", "charttime AS session_start", "charttime AS session_end", "1L AS n_rows"
+        )
         return [fold_into(instants, self.table, self._merge)]
 
     @staticmethod

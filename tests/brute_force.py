@@ -45,11 +45,14 @@ class StandardFit:
 
     def __init__(self, rows: pd.DataFrame, predictors: list[str], target: str, binary: bool = True):
         self.names = [name for name in predictors if name != target and rows[name].nunique() > 1]
-        self.binary, y = binary, rows[target].to_numpy(float)
+        self.binary = binary
+        y = rows[target].to_numpy(float)
         values = rows[self.names].to_numpy(float)
-        self.centre, self.scale = values.mean(0), values.std(0)
+        self.centre = values.mean(0)
+        self.scale = values.std(0)
         self.constant = y[0] if y.min() == y.max() else None
-        x, ridge = self.design(rows), np.diag([0.0] + [1.0] * len(self.names))
+        x = self.design(rows)
+        ridge = np.diag([0.0] + [1.0] * len(self.names))
         self.beta = np.zeros(x.shape[1])
         while self.constant is None:
             fitted = self(rows)
@@ -74,9 +77,12 @@ class BaseEnsemble:
     """Regression and the mean, weighted by ten-fold cross-validation."""
 
     def __init__(self, rows: pd.DataFrame, predictors: list[str], target: str, binary: bool = True):
-        y, fold = rows[target].to_numpy(float), rows.stay_id.to_numpy() % 10
-        self.glm, self.mean = StandardFit(rows, predictors, target, binary), y.mean()
-        self.risks, self.w_glm = [None, None], 0.0
+        y = rows[target].to_numpy(float)
+        fold = rows.stay_id.to_numpy() % 10
+        self.glm = StandardFit(rows, predictors, target, binary)
+        self.mean = y.mean()
+        self.risks = [None, None]
+        self.w_glm = 0.0
         if len(set(fold)) == 1:
             return
         z = np.zeros((len(y), 2))
@@ -100,7 +106,9 @@ def targeted(a: np.ndarray, y: np.ndarray, g: np.ndarray, q1: np.ndarray, q0: np
         if set(y[arm]) in ({0}, {1}):
             return np.full(len(y), y[arm][0])
         bounded = q.clip(0.0005, 0.9995)
-        offset, low, high = np.log(bounded / (1 - bounded)), -100.0, 100.0
+        offset = np.log(bounded / (1 - bounded))
+        low = -100.0
+        high = 100.0
         for _ in range(70):
             middle = (low + high) / 2
             fitted = expit(offset + middle * h)
@@ -108,12 +116,15 @@ def targeted(a: np.ndarray, y: np.ndarray, g: np.ndarray, q1: np.ndarray, q0: np
         return fitted
 
     g = g.clip(0.05, 0.95)
-    t1, t0 = updated(q1, 1 / g, a == 1), updated(q0, 1 / (1 - g), a == 0)
+    t1 = updated(q1, 1 / g, a == 1)
+    t0 = updated(q0, 1 / (1 - g), a == 0)
     influence = a * (y - t1) / g - (1 - a) * (y - t0) / (1 - g) + t1 - t0
     return float((t1 - t0).mean()), float(influence.std(ddof=1) / math.sqrt(len(y)))
 
 
-def effect_grid(stays: pd.DataFrame, predictors: list[str], outcomes: list[str], learner: type = StandardFit) -> list[dict]:
+def effect_grid(
+    stays: pd.DataFrame, predictors: list[str], outcomes: list[str], learner: type = StandardFit
+) -> list[dict]:
     """One row per outcome, treatment and stratum; `models` holds the outcome and the propensity model."""
     found = []
     for outcome in outcomes:
@@ -130,9 +141,12 @@ def _estimate(rows: pd.DataFrame, predictors: list[str], outcome: str, treatment
         return dict.fromkeys(["psi", "se", "i_ci", "s_ci", "pvalue", "models"])
     spread = float(rows[outcome].max() - rows[outcome].min())
     rows = rows.assign(y=(rows[outcome] - rows[outcome].min()) / spread)
-    q, g = learner(rows, predictors, "y", outcome not in FREE_DAYS), learner(rows, predictors, treatment)
+    q = learner(rows, predictors, "y", outcome not in FREE_DAYS)
+    g = learner(rows, predictors, treatment)
     counterfactuals = (q(rows.assign(**{treatment: arm})) for arm in (1.0, 0.0))
-    psi, se = (spread * value for value in targeted(rows[treatment].to_numpy(), rows.y.to_numpy(), g(rows), *counterfactuals))
+    psi, se = (
+        spread * value for value in targeted(rows[treatment].to_numpy(), rows.y.to_numpy(), g(rows), *counterfactuals)
+    )
     pvalue = max(math.erfc(abs(psi / se) / math.sqrt(2)), 1e-12) if se else None
     return {"psi": psi, "se": se, "i_ci": psi - 1.96 * se, "s_ci": psi + 1.96 * se, "pvalue": pvalue, "models": (q, g)}
 

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from staywise.operators.skew import HOT_KEY_ROWS
 from staywise.session import build_session
+from tests.support import write_messy_copy
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,11 @@ def medium() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def messy(small: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_messy_copy(small, tmp_path_factory.mktemp("messy"))
+
+
 @pytest.fixture(scope="session")
 def run(spark: SparkSession) -> Callable[[Callable, str], pa.Table]:
     """Runs a job on a source folder, once per test session."""

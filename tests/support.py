@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import math
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -23,6 +24,10 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+NEVER_NULL = """
+    stay_id subject_id hadm_id labevent_id itemid seq_num therapy icd9_code anchor_year_group hospstay_seq icustay_seq
+    first_hosp_stay first_icu_stay admittime icu_intime charttime starttime transfertime""".split()
+UNIQUE_IDS = {"icustay_detail": "stay_id", "stay_first_day": "stay_id", "admissions": "hadm_id"}
 ENTRY = datetime(2021, 3, 13, 12)
 
 
@@ -44,10 +49,14 @@ def defined(source_dir: str, name: str) -> pa.Table:
     return run_sql(source_dir, definition(name))
 
 
+def _column_type(field: pa.Field) -> tuple[str, str]:
+    return field.name, str(field.type)
+
+
 def assert_same_rows(actual: pa.Table | list[dict], expected: pa.Table | list[dict], tolerance: float = 1e-9) -> None:
     """Equal as multisets of rows, with floats equal up to `tolerance`."""
     if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
-        assert {field.name: field.type for field in actual.schema} == {field.name: field.type for field in expected.schema}
+        assert sorted(map(_column_type, actual.schema)) == sorted(map(_column_type, expected.schema))
     left, right = (table.to_pylist() if isinstance(table, pa.Table) else table for table in (actual, expected))
     assert len(left) == len(right)
     inexact = {name for row in left + right for name, value in row.items() if isinstance(value, float)}
@@ -81,6 +90,24 @@ def write_source(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_messy_copy(source_dir: str, folder: Path) -> str:
+    """A copy damaged on purpose for the tests: more nulls, repeated rows, and one patient with a third of all rows."""
+    draw = random.Random(0)
+    hot_stay = max(defined(source_dir, "sepsis_cohort").to_pylist(), key=lambda row: (row["los_icu"], row["stay_id"]))
+    tables = {}
+    for name in SOURCE_SCHEMAS:
+        rows = pq.read_table(f"{source_dir}/{name}.parquet").to_pylist()
+        for row in rows:
+            row |= {column: None for column in row if column not in NEVER_NULL and draw.random() < 0.05}
+        shared_ids = {"stay_id", "hadm_id", "subject_id"} - {UNIQUE_IDS.get(name)}
+        for row in rows[::3]:
+            row |= {key: hot_stay[key] for key in row.keys() & shared_ids}
+        if name == "labevents":
+            rows = list({row["labevent_id"]: row for row in rows}.values())
+        tables[name] = rows if name in UNIQUE_IDS else rows + rows[::7] + rows[:1] * 50
+    return write_source(folder, **tables)
+
+
 def stay(number: int, **changes: object) -> dict:
     """A five-day stay, made up for the tests, whose patient and admission have the same number."""
     ids = dict.fromkeys(["stay_id", "subject_id", "hadm_id"], number)

@@ -10,10 +10,12 @@ from tests.support import assert_same_rows, defined
 
 JOBS = {name: job for name, job in all_jobs().items() if name in defined_names()}
 SKEW_AWARE = [
+    "analysis_table",
     "chart_state_at_treatment_start",
     "charted_vitals_audit",
     "code_status_changes",
     "feature_table_refresh",
+    "first_day_fio2",
     "in_stay_treatment_exposure",
     "risk_score_calibration",
     "sepsis_diagnosis_extract",
@@ -31,5 +33,5 @@ def test_job_matches_its_definition(run, medium, name):
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)
-def test_plan_for_hot_keys_gives_the_same_rows(spark, small, as_if_large, name):
-    assert_same_rows(JOBS[name](spark, small).toArrow(), defined(small, name))
+def test_plan_for_hot_keys_gives_the_same_rows(spark, messy, as_if_large, name):
+    assert_same_rows(JOBS[name](spark, messy).toArrow(), defined(messy, name))

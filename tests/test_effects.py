@@ -36,33 +36,41 @@ def test_regression_grid(run, request, size):
 def test_base_ensemble_effects(run, small):
     expected = effect_grid(*study_frame(small), ["mortality_in"], brute_force.BaseEnsemble)
     for row in expected:
-        row["q_glm_weight"], row["g_glm_weight"] = [model.w_glm for model in row["models"]] if row["models"] else [None] * 2
+        weights = [model.w_glm for model in row["models"]] if row["models"] else [None, None]
+        row["q_glm_weight"], row["g_glm_weight"] = weights
     assert_estimates(run(analyses.base_ensemble_effects, small), expected)
 
 
 def test_race_contrasts(run, small):
-    effects, expected = by_key(regression_grid(small)), []
+    effects = by_key(regression_grid(small))
+    expected = []
     for (outcome, treatment, race, *risk), white in effects.items():
         if race == "white":
             other = effects[(outcome, treatment, "non-white", *risk)]
-            row = white | {"psi_white": white["psi"], "psi_non_white": other["psi"]} | dict.fromkeys(["gap", "se", "i_ci", "s_ci"])
+            row = white | dict.fromkeys(["gap", "se", "i_ci", "s_ci"])
+            row |= {"psi_white": white["psi"], "psi_non_white": other["psi"]}
             if None not in (white["psi"], other["psi"]):
-                gap, se = other["psi"] - white["psi"], math.hypot(white["se"], other["se"])
+                gap = other["psi"] - white["psi"]
+                se = math.hypot(white["se"], other["se"])
                 row |= {"gap": gap, "se": se, "i_ci": gap - 1.96 * se, "s_ci": gap + 1.96 * se}
             expected.append(row)
     assert_estimates(run(analyses.race_effect_contrasts, small), expected)
 
 
 def test_negative_controls(run, small):
-    effects, expected = by_key(regression_grid(small)), []
+    effects = by_key(regression_grid(small))
+    expected = []
     for outcome in ("odd_hour", "insulin_yes"):
         for treatment in TREATMENTS:
             rows = [row for risk in RANGES[:4] if (row := effects[(outcome, treatment, "all", *risk)])["se"]]
             weights = [row["se"] ** -2 for row in rows]
-            psi, se = np.average([row["psi"] for row in rows], weights=weights), sum(weights) ** -0.5
+            psi = np.average([row["psi"] for row in rows], weights=weights)
+            se = sum(weights) ** -0.5
             alarms = sum(not row["i_ci"] <= 0 <= row["s_ci"] for row in rows)
             pooled = {"pooled_psi": psi, "pooled_se": se, "passed": bool(abs(psi) <= 1.96 * se)}
-            expected.append({"outcome": outcome, "treatment": treatment, "n_estimates": len(rows), "n_alarms": alarms} | pooled)
+            expected.append(
+                {"outcome": outcome, "treatment": treatment, "n_estimates": len(rows), "n_alarms": alarms} | pooled
+            )
     assert_estimates(run(analyses.negative_control_check, small), expected)
 
 
@@ -79,11 +87,18 @@ def test_dialysis_periods(run, small):
 
 def test_cohorts_use_their_own_stays_and_confounders(run, small):
     stays, predictors = study_frame(small)
-    units = run_sql(small, "SELECT stay_id, first_careunit, year(icu_intime) AS admit_year FROM icustay_detail").to_pandas()
+    units = run_sql(
+        small, "SELECT stay_id, first_careunit, year(icu_intime) AS admit_year FROM icustay_detail"
+    ).to_pandas()
     reliable = units.merge(defined(small, "infusion_reporting_coverage").to_pandas()).query("coverage >= 0.8")
     own_predictors = [name for name in predictors if name not in ("insurance", "fluids_volume")] + ["prob_mort"]
-    cohorts = {"main": (stays, predictors), "reliable_units": (stays[stays.stay_id.isin(reliable.stay_id)], own_predictors)}
-    expected = [row | {"cohort": name} for name, cohort in cohorts.items() for row in effect_grid(*cohort, ["mortality_in"])]
+    cohorts = {
+        "main": (stays, predictors),
+        "reliable_units": (stays[stays.stay_id.isin(reliable.stay_id)], own_predictors),
+    }
+    expected = [
+        row | {"cohort": name} for name, cohort in cohorts.items() for row in effect_grid(*cohort, ["mortality_in"])
+    ]
     assert_estimates(run(analyses.multi_cohort_effects, small), expected)
 
 
@@ -99,23 +114,32 @@ def test_errorbars(run, small):
     series = {"white": "White group", "non-white": "Racial-ethnic group", "all": "All races"}
     expected = []
     for row in regression_grid(small):
-        x, psi = RANGES.index((row["prob_mort_start"], row["prob_mort_end"])), row["psi"]
+        x = RANGES.index((row["prob_mort_start"], row["prob_mort_end"]))
+        psi = row["psi"]
         if row["outcome"] in scales and x < 4:
-            bar = [None] * 3 if psi is None else np.array([psi, psi - row["i_ci"], row["s_ci"] - psi]) * scales[row["outcome"]]
+            bar = [None] * 3
+            if psi is not None:
+                bar = np.array([psi, psi - row["i_ci"], row["s_ci"] - psi]) * scales[row["outcome"]]
             labels = {"x_label": ["0-6", "7-11", "12-21", ">21"][x], "treatment_name": names[row["treatment"]]}
-            expected.append(row | labels | {"x": x, "series": series[row["race"]]} | dict(zip(["y", "err_low", "err_high"], bar)))
+            expected.append(
+                row | labels | {"x": x, "series": series[row["race"]]} | dict(zip(["y", "err_low", "err_high"], bar))
+            )
     assert_estimates(run(effect_errorbars, small), expected)
 
 
 @pytest.mark.parametrize("size", ["small", "medium"])
 def test_targeting_from_the_risk_score(run, request, size):
-    source, expected = request.getfixturevalue(size), []
+    source = request.getfixturevalue(size)
+    expected = []
     for key, rows in strata(study_frame(source)[0], [*BY_RACE, "all"]):
         for treatment in TREATMENTS if len(rows) else []:
             psi = se = None
             if rows[treatment].nunique() == rows.mortality_in.nunique() == 2:
-                g, risk = rows.groupby("sofa")[treatment].transform("mean").to_numpy(), rows.prob_mort.to_numpy()
-                psi, se = brute_force.targeted(rows[treatment].to_numpy(), rows.mortality_in.to_numpy(float), g, risk, risk)
+                g = rows.groupby("sofa")[treatment].transform("mean").to_numpy()
+                risk = rows.prob_mort.to_numpy()
+                psi, se = brute_force.targeted(
+                    rows[treatment].to_numpy(), rows.mortality_in.to_numpy(float), g, risk, risk
+                )
             expected.append(key | {"treatment": treatment, "n": len(rows), "psi": psi, "se": se})
     assert_estimates(run(model_free.risk_score_targeted_effects, source), expected)
 
@@ -125,24 +149,30 @@ def test_bootstrap_agrees_with_resampling_the_stays(run, medium):
     formula = [row for row in defined(medium, "cell_adjusted_effects").to_pylist() if row["outcome"] == "mortality_in"]
     assert_estimates(intervals.drop_columns(["boot_se", "boot_low", "boot_high"]), formula)
 
-    found, random = by_key([row | {"outcome": "mortality_in"} for row in intervals.to_pylist()]), np.random.default_rng(1)
+    found = by_key([row | {"outcome": "mortality_in"} for row in intervals.to_pylist()])
+    random = np.random.default_rng(1)
     for key, rows in strata(defined(medium, "analysis_table").to_pandas().sort_values("stay_id"), ["all"]):
         if min(rows.mv_elig.sum(), len(rows) - rows.mv_elig.sum()) < 100:
             continue
         traits = np.column_stack([rows.rrt_elig, rows.vp_elig, rows.sofa >= 6, rows.admission_age >= 65, rows.mv_elig])
-        slot, died, estimates = traits @ [16, 8, 4, 2, 1], rows.mortality_in.to_numpy(), []
+        slot = traits @ [16, 8, 4, 2, 1]
+        died = rows.mortality_in.to_numpy()
+        estimates = []
         for drawn in random.integers(len(rows), size=(4000, len(rows))):
             n, deaths = (np.bincount(slot[drawn], weights, 32).reshape(16, 2) for weights in (None, died[drawn]))
             risk = np.where(n > 0, deaths / np.maximum(n, 1), deaths.sum(0) / n.sum(0))
             estimates.append(np.average(risk[:, 1] - risk[:, 0], weights=n.sum(1)))
         row = found[("mortality_in", "mv_elig", *key.values())]
         assert row["boot_se"] == pytest.approx(np.std(estimates), rel=0.12)
-        assert [row["boot_low"], row["boot_high"]] == pytest.approx(np.quantile(estimates, [0.025, 0.975]), abs=row["boot_se"] / 2)
+        assert [row["boot_low"], row["boot_high"]] == pytest.approx(
+            np.quantile(estimates, [0.025, 0.975]), abs=row["boot_se"] / 2
+        )
 
 
 @pytest.mark.parametrize(("job", "n_rows"), [(grid.binary_effect_grid, 90), (grid.continuous_effect_grid, 120)])
 def test_five_learner_grids_stay_close_to_regression(run, medium, job, n_rows):
-    effects, regression = by_key(run(job, medium).to_pylist()), by_key(regression_grid(medium))
+    effects = by_key(run(job, medium).to_pylist())
+    regression = by_key(regression_grid(medium))
     assert len(effects) == n_rows
     for key, row in effects.items():
         plain = regression[key]

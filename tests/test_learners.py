@@ -53,14 +53,27 @@ def held_out_predictions(spark, rows: pd.DataFrame) -> pd.DataFrame:
 def test_regression_does_not_depend_on_how_sums_are_combined(spark, monkeypatch, fan_in):
     monkeypatch.setattr(training, "FAN_IN", fan_in)
     rows = simulate(300).assign(died=lambda frame: (frame.severity > 1) * 1.0)
-    wheres = {"true": rows, "noise > 1": rows[rows.noise > 1], "severity < 0": rows[rows.severity < 0], "rare = 1": rows[rows.rare == 1]}
-    design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(where=where) for where in [*wheres, "false"]])
+    wheres = {
+        "true": rows,
+        "noise > 1": rows[rows.noise > 1],
+        "severity < 0": rows[rows.severity < 0],
+        "rare = 1": rows[rows.rare == 1],
+    }
+    design = Design(
+        spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(where=where) for where in [*wheres, "false"]]
+    )
     models = fit_ensembles(design, ["glm"])
 
     def predict(sample, block):
-        yield {"number": sample, "stay_id": block.ids} | {name: model.predict(block) for name, model in models[sample].items()}
-
-    scores = design.score(predict, "number int, stay_id bigint, died double, days double, treated double").orderBy("stay_id").toPandas()
+        yield {"number": sample, "stay_id": block.ids} | {
+            name: model.predict(block) for name, model in models[sample].items()
+        }
+
+    scores = (
+        design.score(predict, "number int, stay_id bigint, died double, days double, treated double")
+        .orderBy("stay_id")
+        .toPandas()
+    )
     for number, members in enumerate(wheres.values()):
         for name, binary in SAMPLE.targets:
             expected = StandardFit(members, PREDICTORS, name, binary)(members)
@@ -79,12 +92,15 @@ def test_cross_validation_survives_an_absurd_value(spark, monkeypatch, large_sam
 
 def test_flexible_learners_find_the_bend_and_never_see_their_own_fold(spark):
     rows = simulate(2000)
-    before, own = held_out_predictions(spark, rows), (rows.stay_id % FOLDS == 4).to_numpy()
+    before = held_out_predictions(spark, rows)
+    own = (rows.stay_id % FOLDS == 4).to_numpy()
     for target, gain in {"days": 0.4, "died": 0.9}.items():
         errors = {name: ((before[f"{target} {name}"].to_numpy() - rows[target]) ** 2).mean() for name in LEARNERS}
         assert max(errors["hinge"], errors["forest"]) < gain * min(errors["glm"], errors["lasso"], errors["mean"])
 
-    after = held_out_predictions(spark, rows.assign(died=np.where(own, 1 - rows.died, rows.died), days=rows.days + 50 * own))
+    after = held_out_predictions(
+        spark, rows.assign(died=np.where(own, 1 - rows.died, rows.died), days=rows.days + 50 * own)
+    )
     assert after[own].to_numpy() == pytest.approx(before[own].to_numpy(), abs=1e-3)
     assert ((after[~own] - before[~own]).abs().max() > 0.01).all()
 
@@ -122,7 +138,8 @@ def test_unknown_learners_are_refused():
 @pytest.mark.parametrize("seed", range(10))
 def test_weights_meet_the_optimality_conditions(seed):
     draw = np.random.default_rng(seed)
-    z, y = draw.normal(size=(30, 5)), draw.normal(size=30)
+    z = draw.normal(size=(30, 5))
+    y = draw.normal(size=30)
     z[:, 4] = z[:, 0]
     weights = non_negative_least_squares(z.T @ z, z.T @ y)
     slope = z.T @ (z @ weights - y)
@@ -133,10 +150,18 @@ def test_the_true_effect_is_recovered_and_follows_the_outcome_scale(spark):
     rows = simulate(4000).assign(hours=lambda frame: 24 * frame.days + 7, spared=lambda frame: 1 - frame.treated)
     cases = [("days", "treated"), ("hours", "treated"), ("days", "spared")]
     estimands = [
-        Estimand(Cohort("simulated", (treatment,), ("severity", "noise")), Target(outcome, False), treatment, Stratum("all", 0.0, 1.0))
+        Estimand(
+            Cohort("simulated", (treatment,), ("severity", "noise")),
+            Target(outcome, False),
+            treatment,
+            Stratum("all", 0.0, 1.0),
+        )
         for outcome, treatment in cases
     ]
-    found = {(row.outcome, row.treatment): row for row in estimate_effects(spark.createDataFrame(rows), estimands, LEARNERS).collect()}
+    found = {
+        (row.outcome, row.treatment): row
+        for row in estimate_effects(spark.createDataFrame(rows), estimands, LEARNERS).collect()
+    }
     days, hours, swapped = (found[case] for case in cases)
     assert rows.days[rows.treated == 1].mean() - rows.days[rows.treated == 0].mean() < 1
     assert days.psi == pytest.approx(2, abs=3 * days.se) and days.se < 0.05

@@ -1,4 +1,4 @@
-"""Propensity and outcome models on the study's tables: against brute force where the fit is unique, else by accuracy."""
+"""Propensity and outcome models: against brute force where the fit is unique, else by accuracy."""
 
 from __future__ import annotations
 
@@ -19,12 +19,15 @@ def fitted_propensities(source: str, races: list[str]):
             g_raw = StandardFit(rows, predictors, treatment)(rows)
             g = g_raw.clip(0.05, 0.95)
             weight = 1 / np.where(rows[treatment] == 1, g, 1 - g)
-            yield key | {"treatment": treatment}, rows.assign(treated=rows[treatment].astype(int), g_raw=g_raw, g=g, weight=weight)
+            scored = rows.assign(treated=rows[treatment].astype(int), g_raw=g_raw, g=g, weight=weight)
+            yield key | {"treatment": treatment}, scored
 
 
 def test_propensity_scores(run, small):
     expected = [
-        key | row for key, rows in fitted_propensities(small, EVERY_RACE) for row in rows[["stay_id", "g_raw", "g"]].to_dict("records")
+        key | row
+        for key, rows in fitted_propensities(small, EVERY_RACE)
+        for row in rows[["stay_id", "g_raw", "g"]].to_dict("records")
     ]
     assert_same_rows(run(propensity.propensity_scores, small), expected, tolerance=1e-8)
 
@@ -34,7 +37,10 @@ def test_propensity_overlap(run, small):
     for key, rows in fitted_propensities(small, EVERY_RACE):
         for treated, arm in rows.groupby("treated"):
             spread = {"g_min": arm.g_raw.min(), "g_median": arm.g_raw.median(), "g_max": arm.g_raw.max()}
-            weights = {"share_clipped": (arm.g != arm.g_raw).mean(), "effective_n": arm.weight.sum() ** 2 / (arm.weight**2).sum()}
+            weights = {
+                "share_clipped": (arm.g != arm.g_raw).mean(),
+                "effective_n": arm.weight.sum() ** 2 / (arm.weight**2).sum(),
+            }
             expected.append(key | {"treated": treated, "n": len(arm)} | spread | weights)
     assert_same_rows(run(propensity.propensity_overlap, small), expected, tolerance=1e-8)
 
@@ -57,7 +63,8 @@ def test_covariate_balance(run, small):
 
 
 def test_counterfactual_predictions(run, small):
-    (stays, predictors), expected = study_frame(small), []
+    stays, predictors = study_frame(small)
+    expected = []
     for outcome, binary in {"mortality_in": True, "free_days_hosp_28": False}.items():
         model = StandardFit(stays, predictors, outcome, binary)
         for treatment in TREATMENTS:
@@ -67,39 +74,53 @@ def test_counterfactual_predictions(run, small):
 
 
 def test_disparity_odds(run, small):
-    (stays, predictors), races, expected = study_frame(small), ["Black", "Hispanic", "Asian"], []
+    stays, predictors = study_frame(small)
+    races = ["Black", "Hispanic", "Asian"]
+    expected = []
     stays = stays.assign(**{race: stays.race_group == race for race in races})
     for treatment in TREATMENTS:
         model = StandardFit(stays, [name for name in predictors if name != "ethnicity_white"] + races, treatment)
         for race in races:
             place = model.names.index(race)
-            slope, error = model.beta[1 + place], np.sqrt(np.linalg.inv(model.hessian)[1 + place, 1 + place])
+            slope = model.beta[1 + place]
+            error = np.sqrt(np.linalg.inv(model.hessian)[1 + place, 1 + place])
             odds = np.exp((slope + np.array([0, -1.96, 1.96]) * error) / model.scale[place])
             sizes = {"n": int(stays[race].sum()), "n_treated": int(stays[treatment][stays[race]].sum())}
-            expected.append({"treatment": treatment, "race_group": race} | sizes | dict(zip(["odds_ratio", "or_low", "or_high"], odds)))
+            expected.append(
+                {"treatment": treatment, "race_group": race}
+                | sizes
+                | dict(zip(["odds_ratio", "or_low", "or_high"], odds))
+            )
     assert_same_rows(run(propensity.treatment_disparity_odds, small), expected, tolerance=1e-8)
 
 
 def test_base_ensemble_weights(run, small):
-    (stays, predictors), expected = study_frame(small), []
+    stays, predictors = study_frame(small)
+    expected = []
     for key, rows in strata(stays, EVERY_RACE):
         for target in ["mortality_in", *TREATMENTS] if len(rows) else []:
             model = BaseEnsemble(rows, predictors, target)
             weights = {"w_glm": model.w_glm, "w_mean": 1 - model.w_glm}
-            expected.append(key | {"target": target, "n": len(rows)} | dict(zip(["risk_glm", "risk_mean"], model.risks)) | weights)
+            expected.append(
+                key | {"target": target, "n": len(rows)} | dict(zip(["risk_glm", "risk_mean"], model.risks)) | weights
+            )
     assert_same_rows(run(outcome_models.base_ensemble_weights, small), expected, tolerance=1e-7)
 
 
 def test_lasso_reaches_the_minimum_of_its_objective(run, medium):
-    (stays, predictors), model = study_frame(medium), run(outcome_models.lasso_mortality_model, medium).to_pandas()
-    (penalty,), beta = set(model.penalty), model.set_index("term").coefficient[["intercept", *predictors]].to_numpy()
-    values, y = stays[predictors].to_numpy(), stays.mortality_in.to_numpy()
+    stays, predictors = study_frame(medium)
+    model = run(outcome_models.lasso_mortality_model, medium).to_pandas()
+    (penalty,) = set(model.penalty)
+    beta = model.set_index("term").coefficient[["intercept", *predictors]].to_numpy()
+    values = stays[predictors].to_numpy()
+    y = stays.mortality_in.to_numpy()
     x = np.column_stack([np.ones(len(y)), (values - values.mean(0)) / values.std(0)])
 
     def log_loss(coefficients: np.ndarray) -> float:
         return np.mean(np.logaddexp(0, x @ coefficients) - y * (x @ coefficients))
 
-    best, rate = np.zeros(len(beta)), 4 * len(y) / np.linalg.norm(x, 2) ** 2
+    best = np.zeros(len(beta))
+    rate = 4 * len(y) / np.linalg.norm(x, 2) ** 2
     for _ in range(3000):
         best -= rate * x.T @ (expit(x @ best) - y) / len(y)
         best[1:] = np.sign(best[1:]) * np.maximum(np.abs(best[1:]) - rate * penalty, 0)
@@ -109,8 +130,10 @@ def test_lasso_reaches_the_minimum_of_its_objective(run, medium):
 
 
 def test_forest_ranks_held_out_stays(run, medium):
-    stays, scores = study_frame(medium)[0].set_index("stay_id"), run(propensity.forest_propensity_scores, medium).to_pandas()
-    assert len(scores) == 3 * len(stays) and scores.g.between(0.05, 0.95).all() and (scores.fold == scores.stay_id % 10).all()
+    stays = study_frame(medium)[0].set_index("stay_id")
+    scores = run(propensity.forest_propensity_scores, medium).to_pandas()
+    assert len(scores) == 3 * len(stays)
+    assert scores.g.between(0.05, 0.95).all() and (scores.fold == scores.stay_id % 10).all()
     for treatment, rows in scores.groupby("treatment"):
         assert (rows.treated.to_numpy() == stays[treatment][rows.stay_id].to_numpy()).all()
         ranks = rows.g.rank()[rows.treated == 1]
@@ -119,16 +142,20 @@ def test_forest_ranks_held_out_stays(run, medium):
 
 
 def test_hinge_splines_predict_held_out_stays(run, medium):
-    stays, scores = study_frame(medium)[0].set_index("stay_id"), run(outcome_models.hinge_spline_free_days, medium).to_pandas()
-    assert len(scores) == len(stays) and (scores.observed.to_numpy() == stays.free_days_hosp_28[scores.stay_id].to_numpy()).all()
+    stays = study_frame(medium)[0].set_index("stay_id")
+    scores = run(outcome_models.hinge_spline_free_days, medium).to_pandas()
+    assert len(scores) == len(stays)
+    assert (scores.observed.to_numpy() == stays.free_days_hosp_28[scores.stay_id].to_numpy()).all()
     assert ((scores.predicted - scores.observed) ** 2).mean() <= 0.95 * scores.observed.var(ddof=0)
     assert scores.predicted.mean() == pytest.approx(scores.observed.mean(), abs=0.5)
 
 
 def test_full_ensemble_is_as_good_as_its_best_learner(run, medium):
-    stays, table = study_frame(medium)[0], run(outcome_models.full_ensemble_weights, medium).to_pandas()
+    stays = study_frame(medium)[0]
+    table = run(outcome_models.full_ensemble_weights, medium).to_pandas()
     assert len(table) == 25 and set(table.n) == {len(stays)}
     for _, rows in table.groupby("target"):
-        (risk,), risks = set(rows.ensemble_risk), rows.set_index("learner").cv_risk
+        (risk,) = set(rows.ensemble_risk)
+        risks = rows.set_index("learner").cv_risk
         assert rows.weight.min() >= 0 and rows.weight.sum() == pytest.approx(1)
         assert risk <= 1.02 * risks.min() and risk <= 0.97 * risks["mean"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from staywise.operators.encoding import fill_with_means, ordinal_encode
 from staywise.operators.ordered import OrderedGroups, top_per_group
 from staywise.operators.ranks import area_under_curve, exact_quantiles, score_tallies
-from staywise.operators.skew import find_hot_keys, join_owner
+from staywise.operators.skew import HOT_KEY_ROWS, find_hot_keys, join_owner
 from staywise.operators.targeting import targeted_effects
 from staywise.operators.timeline import merge_intervals, value_periods, window_sums
 from staywise.session import literal_table
@@ -35,13 +35,18 @@ def test_salted_join_equals_a_plain_join(spark, as_if_large, how):
     assert tuples(join_owner(events, owners, "owner", how)) == tuples(events.join(owners, "owner", how))
 
 
-def test_copies_of_one_row_are_spread_over_tasks(spark, as_if_large):
+def test_copies_of_one_row_are_spread_over_tasks(spark):
     session = spark.newSession()
-    for name, value in (spark.conf.getAll | {"spark.sql.adaptive.enabled": "false"}).items():
-        if "staywise" in name or name in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"):
-            session.conf.set(name, value)
+    session.conf.set(HOT_KEY_ROWS, 3)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
     copies = session.range(800, numPartitions=16).selectExpr("id DIV 1000 AS id")
-    tasks = join_owner(copies, session.range(5), "id").select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    tasks = (
+        join_owner(copies, session.range(5), "id")
+        .select(F.spark_partition_id().alias("task"))
+        .groupBy("task")
+        .count()
+    )
     assert max(row["count"] for row in tasks.collect()) <= 300
 
 
@@ -93,14 +98,21 @@ def test_value_periods(spark, both_plans):
 
 def test_window_sums(spark):
     """A window a few microseconds long puts events on every border of windows and blocks, also before 1970."""
-    draw, window = random.Random(2), (timedelta(microseconds=-2), timedelta(microseconds=6))
+    draw = random.Random(2)
+    window = (timedelta(microseconds=-2), timedelta(microseconds=6))
 
     def moment():
         return at(days=draw.choice([0, -30_000]), microseconds=draw.randrange(40))
 
-    events, anchors = [(key, moment(), draw.randrange(1, 99)) for key in KEYS * 2], [(key, moment()) for key in [*KEYS, 5]]
+    events = [(key, moment(), draw.randrange(1, 99)) for key in KEYS * 2]
+    anchors = [(key, moment()) for key in [*KEYS, 5]]
     expected = [
-        (key, anchor, sum(value for owner, time, value in events if owner == key and window[0] < time - anchor < window[1]) or None)
+        (
+            key,
+            anchor,
+            sum(value for owner, time, value in events if owner == key and window[0] < time - anchor < window[1])
+            or None,
+        )
         for key, anchor in set(anchors)
     ]
     sums = window_sums(
@@ -116,12 +128,15 @@ def test_window_sums(spark):
 
 
 def test_exact_quantiles(spark, both_plans):
-    draw, shares = np.random.default_rng(3), {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
+    draw = np.random.default_rng(3)
+    shares = {"low": 0.0, "q1": 0.25, "median": 0.5, "p99": 0.99, "high": 1.0}
     groups = {size: draw.lognormal(size=size) for size in (1, 2, 3, 4, 5, 10, 101, 700, 20_000)}
     groups[-1] = draw.integers(3, size=5_000).astype(float)
     rows = [(key, value) for key, values in groups.items() for value in values] + [(0, None), (2, None)]
     found = exact_quantiles(literal_table(spark, rows, "size int, x double"), ["size"], "x", shares)
-    expected = [{"size": key} | dict(zip(shares, np.quantile(values, list(shares.values())))) for key, values in groups.items()]
+    expected = [
+        {"size": key} | dict(zip(shares, np.quantile(values, list(shares.values())))) for key, values in groups.items()
+    ]
     assert_same_rows(found.toArrow(), [*expected, {"size": 0} | dict.fromkeys(shares)], tolerance=1e-12)
 
 
@@ -151,9 +166,13 @@ def test_mean_filling_keeps_a_constant_column_constant(spark):
 
 
 def test_targeting_converges_from_bad_predictions(spark):
-    draw, n, rows, expected = np.random.default_rng(5), 12, [], []
+    draw = np.random.default_rng(5)
+    n = 12
+    rows = []
+    expected = []
     for effect in range(60):
-        a, copies = np.arange(n) % 2, draw.integers(1, 4, n)
+        a = np.arange(n) % 2
+        copies = draw.integers(1, 4, n)
         y = [draw.random(n), (draw.random(n) < 0.15) * 1.0, a * 1.0][effect % 3]
         g, q1, q0 = draw.choice([-1, 0.001, 0.3, 0.999, 2], (3, n))
         rows += zip([effect] * n, a, y, g, q1, q0, copies)
@@ -161,5 +180,7 @@ def test_targeting_converges_from_bad_predictions(spark):
         expected.append({"effect": effect, "n": int(copies.sum()), "psi": psi, "se": se})
     rows += [(60, 1, y, 0.5, 0.5, 0.5, 1) for y in (0.0, 1.0)]
     expected.append({"effect": 60, "n": 2, "psi": None, "se": None})
-    predictions = literal_table(spark, rows, "effect int, a int, y double, g double, q1 double, q0 double, copies bigint")
+    predictions = literal_table(
+        spark, rows, "effect int, a int, y double, g double, q1 double, q0 double, copies bigint"
+    )
     assert_same_rows(targeted_effects(predictions, 62).toArrow(), expected, tolerance=1e-8)

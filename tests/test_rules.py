@@ -62,7 +62,9 @@ def test_hours_are_truncated_before_they_are_summed(result):
 
 def test_first_day_is_counted_in_whole_minutes(result):
     seconds = [-60, -59.999999, 0, 1441 * 60 - 0.000001, 1441 * 60]
-    gases = [{"subject_id": number, "charttime": at(seconds=offset), "fio2": 40.0} for number, offset in enumerate(seconds)]
+    gases = [
+        {"subject_id": number, "charttime": at(seconds=offset), "fio2": 40.0} for number, offset in enumerate(seconds)
+    ]
     gases += [{"subject_id": 2, "charttime": at(), "fio2_chartevents": 60.0}, {"subject_id": 5, "charttime": at()}]
     stays = [*map(stay, range(6)), stay(6, subject_id=2), stay(7, subject_id=2, admittime=at(days=9))]
     found = result("first_day_fio2", "n_readings", "fio2_mean_24h", icustay_detail=stays, blood_gas=gases)
@@ -72,7 +74,10 @@ def test_first_day_is_counted_in_whole_minutes(result):
 def test_early_insulin_has_two_deadlines_and_no_start(result):
     stays = [stay(0), stay(1), stay(2), stay(3, icu_outtime=at(hours=2)), stay(4, icu_outtime=None)]
     hours = [-500, 24.99, 25, 3, 1]
-    doses = [{"stay_id": number, "itemid": 223258, "amount": 2.0, "starttime": at(hours=hour)} for number, hour in enumerate(hours)]
+    doses = [
+        {"stay_id": number, "itemid": 223258, "amount": 2.0, "starttime": at(hours=hour)}
+        for number, hour in enumerate(hours)
+    ]
     found = result("transfusion_insulin_flags", "insulin_yes", icustay_detail=stays, inputevents=doses)
     assert found == {0: 1, 1: 1, 2: None, 3: None, 4: None}
 
@@ -85,7 +90,15 @@ def test_eligibility_periods(result):
         for number, hour, kind in [(0, 72.99, "CRRT"), (1, 73, "IHD"), (2, 99, "Peritoneal")]
     ]
     cohort = {"icustay_detail": list(map(stay, range(4))), "stay_first_day": list(map(septic, range(4)))}
-    found = result("treatment_eligibility", "mv_elig", "vp_elig", "rrt_elig", therapy_intervals=records, rrt_events=dialysis, **cohort)
+    found = result(
+        "treatment_eligibility",
+        "mv_elig",
+        "vp_elig",
+        "rrt_elig",
+        therapy_intervals=records,
+        rrt_events=dialysis,
+        **cohort,
+    )
     assert found == {0: (1, 0, 1), 1: (0, 0, 0), 2: (1, 0, 1), 3: (0, 1, 0)}
 
 
@@ -116,25 +129,36 @@ def test_a_patient_enters_with_the_first_stay_that_passed_the_filters(result):
     stays += [stay(4, race="UNKNOWN"), stay(5, subject_id=4), stay(6), stay(7, los_icu=1.0), stay(8, los_icu=None)]
     scores = [septic(number) for number in (1, 2, 3, 4, 5, 8)] + [septic(6, sepsis3=None), septic(7, oasis_prob=None)]
     assert result("sepsis_cohort", "subject_id", icustay_detail=stays, stay_first_day=scores) == {2: 1, 7: 7}
-    assert result("cohort_attrition", "n", icustay_detail=stays, stay_first_day=scores) == dict(enumerate([7, 6, 5, 3, 2]))
+    attrition = result("cohort_attrition", "n", icustay_detail=stays, stay_first_day=scores)
+    assert attrition == dict(enumerate([7, 6, 5, 3, 2]))
 
 
 def test_impossible_measurements_become_normal_values(result):
-    cases = [("M", 2.0, 1000.0), ("Female", 40.0, 1000.1), ("f", 40.0, 0.0), (None, 2.0, -1.0), ("U", None, None), ("F", 3.0, 0.1)]
+    cases = [
+        ("M", 2.0, 1000.0),
+        ("Female", 40.0, 1000.1),
+        ("f", 40.0, 0.0),
+        (None, 2.0, -1.0),
+        ("U", None, None),
+        ("F", 3.0, 0.1),
+    ]
     lab = {"subject_id": 0, "itemid": 51222, "charttime": at()}
     found = result(
         "clean_measurements",
         "hemoglobin_min",
         "fibrinogen_min",
         icustay_detail=[stay(number, gender=case[0]) for number, case in enumerate(cases)],
-        labevents=[lab | {"labevent_id": number, "hadm_id": number, "valuenum": case[1]} for number, case in enumerate(cases)],
+        labevents=[
+            lab | {"labevent_id": number, "hadm_id": number, "valuenum": case[1]} for number, case in enumerate(cases)
+        ],
         stay_first_day=[septic(number, fibrinogen_min=case[2]) for number, case in enumerate(cases)],
     )
     assert found == dict(enumerate([(13.5, 1000), (12, 400), (0, 200), (2, 200), (None, 200), (3, 0.1)]))
 
 
 def test_strata_exclude_their_end_and_bins_include_it(result):
-    risks, ages = [0.0, 0.06, 0.21, 1.0, -0.1], [17.9, 44.5, 45.0, 101.0, None]
+    risks = [0.0, 0.06, 0.21, 1.0, -0.1]
+    ages = [17.9, 44.5, 45.0, 101.0, None]
     cohort = {
         "icustay_detail": [stay(number, admission_age=age) for number, age in enumerate(ages)],
         "stay_first_day": [septic(number, oasis_prob=risk) for number, risk in enumerate(risks)],
@@ -146,7 +170,14 @@ def test_strata_exclude_their_end_and_bins_include_it(result):
 
 @pytest.mark.parametrize(
     "name",
-    ["cohort_attrition", "crude_effects", "treatment_probability_bars", "source_validation", "stream_first_day_insulin", "study_run"],
+    [
+        "cohort_attrition",
+        "crude_effects",
+        "treatment_probability_bars",
+        "source_validation",
+        "stream_first_day_insulin",
+        "study_run",
+    ],
 )
 def test_empty_sources_keep_the_fixed_rows(spark, tmp_path, name):
     source = write_source(tmp_path)

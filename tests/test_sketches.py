@@ -36,14 +36,17 @@ def test_chart_item_profile(run, medium):
 
 
 def test_chart_item_profile_beyond_the_size_of_its_sketches(run, tmp_path):
-    entries = [{"stay_id": number, "charttime": at(), "itemid": 1, "valuenum": number**0.5} for number in range(100_000)]
+    entries = [
+        {"stay_id": number, "charttime": at(), "itemid": 1, "valuenum": number**0.5} for number in range(100_000)
+    ]
     source = write_source(tmp_path, chartevents=entries)
     assert_chart_profile(run(approx_chart_item_profile, source).to_pylist(), source)
 
 
 def test_diagnosis_prevalence(run, medium):
     diagnoses = run_sql(medium, "SELECT *, left(icd_code, 3) AS category FROM diagnoses_icd").to_pandas()
-    categories, rows = diagnoses.groupby(["icd_version", "category"]), run(approx_diagnosis_prevalence, medium).to_pylist()
+    categories = diagnoses.groupby(["icd_version", "category"])
+    rows = run(approx_diagnosis_prevalence, medium).to_pylist()
     assert len(rows) == categories.ngroups
     for row in rows:
         coded = categories.get_group((row["icd_version"], row["category"]))
@@ -54,7 +57,11 @@ def test_diagnosis_prevalence(run, medium):
 
 def test_baseline_quartiles(run, medium):
     stays = defined(medium, "analysis_table").to_pandas().assign(los=lambda frame: frame.los.clip(lower=0))
-    strata = {"Overall": stays, "White": stays[stays.ethnicity_white == 1], "Non-White": stays[stays.ethnicity_white == 0]}
+    strata = {
+        "Overall": stays,
+        "White": stays[stays.ethnicity_white == 1],
+        "Non-White": stays[stays.ethnicity_white == 0],
+    }
     rows = run(approx_table_one_quartiles, medium).to_pylist()
     assert len(rows) == 21
     for row in rows:

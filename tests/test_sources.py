@@ -24,7 +24,25 @@ from staywise.sources.tables import SchemaMismatch, Source, replace_table
 from tests.support import write_source
 
 # Text made up for the test, with everything that tends to break a CSV file.
-AWKWARD = ["NULL", "null", " ", ' a,"b" ', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "\r", "#", "\t", "中文", None]
+AWKWARD = [
+    "NULL",
+    "null",
+    " ",
+    ' a,"b" ',
+    '"',
+    '""',
+    "\\",
+    '\\"',
+    "a\nb",
+    "a\r\nb",
+    "a\rb",
+    "\n",
+    "\r",
+    "#",
+    "\t",
+    "中文",
+    None,
+]
 AWKWARD += ["\x00", "a\x00b", "\x00 a", "\ufeffa", "\x1a", "\u2028", "\x85", "x" * 100_000]
 
 
@@ -82,7 +100,9 @@ def test_schema_check_names_every_difference(spark, tmp_path):
     source = write_source(tmp_path)
     Source(spark, source).check_schemas()
     pq.write_table(pa.table({"icd9_code": [1]}), tmp_path / "icd_crosswalk.parquet")
-    with pytest.raises(SchemaMismatch, match="icd9_code is bigint, expected string; icd_crosswalk.icd10_code is missing"):
+    with pytest.raises(
+        SchemaMismatch, match="icd9_code is bigint, expected string; icd_crosswalk.icd10_code is missing"
+    ):
         Source(spark, source).check_schemas()
 
 
@@ -115,7 +135,9 @@ def test_merges_replace_and_delete_by_key(table, both_plans, monkeypatch):
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, table):
     merge(table, "first", [(1, "a")])
-    failing = spark.range(4).select(F.col("id").cast("int"), F.when(F.col("id") < 3, "b").otherwise(F.raise_error("lost")).alias("value"))
+    failing = spark.range(4).select(
+        F.col("id").cast("int"), F.when(F.col("id") < 3, "b").otherwise(F.raise_error("lost")).alias("value")
+    )
     with pytest.raises(Exception, match="lost"):
         table.merge(failing, "second")
     assert table.read().collect() == [(1, "a")]
@@ -148,7 +170,14 @@ def test_own_lists_replace_the_bundled_ones(spark, small, tmp_path):
     (tmp_path / "risk_ranges.csv").write_text("min,max\n0,1\n0.5,1\n0,0.5\n")
     config = StudyConfig(str(tmp_path))
     assert config.separate_risk_ranges() == [(0, 0.5), (0.5, 1)]
-    assert model_inputs(spark, small, config).columns == ["stay_id", "mv_elig", "rrt_elig", "vp_elig", "sofa", "prob_mort"]
+    assert model_inputs(spark, small, config).columns == [
+        "stay_id",
+        "mv_elig",
+        "rrt_elig",
+        "vp_elig",
+        "sofa",
+        "prob_mort",
+    ]
 
 
 @pytest.mark.parametrize(

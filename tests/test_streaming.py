@@ -39,12 +39,15 @@ def dialysis(*hours: float) -> list[dict]:
 
 def test_a_late_entry_becomes_the_first_status(deliver):
     deliver(CodeStatus, chartevents=[status(5, "Full code"), status(5, "DNR")])
-    assert deliver(CodeStatus, chartevents=[status(-900, None)]) == [(1, None, at(hours=-900), "Full code", at(hours=5), 3)]
+    assert deliver(CodeStatus, chartevents=[status(-900, None)]) == [
+        (1, None, at(hours=-900), "Full code", at(hours=5), 3)
+    ]
 
 
 @pytest.mark.parametrize("saved_first", [True, False])
 @pytest.mark.parametrize(
-    ("job_type", "rows"), [(CodeStatus, {"chartevents": [status(0, "DNR")]}), (DialysisSessions, {"rrt_events": dialysis(0)})]
+    ("job_type", "rows"),
+    [(CodeStatus, {"chartevents": [status(0, "DNR")]}), (DialysisSessions, {"rrt_events": dialysis(0)})],
 )
 def test_a_crash_inside_a_batch_neither_loses_nor_repeats_it(deliver, monkeypatch, job_type, rows, saved_first):
     merge = KeyedTable.merge
@@ -62,7 +65,13 @@ def test_a_crash_inside_a_batch_neither_loses_nor_repeats_it(deliver, monkeypatc
 
 def test_resent_vitals_count_once_and_late_ones_are_set_aside(spark, deliver, tmp_path):
     def pulse(value: float, delay: float | None) -> dict:
-        return {"stay_id": 1, "itemid": 230101, "charttime": at(), "valuenum": value, "storetime": delay and at(hours=delay)}
+        return {
+            "stay_id": 1,
+            "itemid": 230101,
+            "charttime": at(),
+            "valuenum": value,
+            "storetime": delay and at(hours=delay),
+        }
 
     assert deliver(DailyVitals, chartevents=[pulse(200, 24.01)]) == []
     deliver(DailyVitals, chartevents=[pulse(80, 1)])
@@ -83,7 +92,8 @@ def test_an_alert_appears_when_a_day_passes_the_cap(deliver):
     def fluid(hour: float, amount: float, number: int = 1) -> dict:
         return {"stay_id": number, "itemid": 225158, "starttime": at(hours=hour), "amount": amount}
 
-    assert deliver(FluidAlerts, inputevents=[fluid(24, 4000), fluid(23.9, 50), fluid(-1, 5000), fluid(1, 5000, 2)]) == []
+    below_the_cap = [fluid(24, 4000), fluid(23.9, 50), fluid(-1, 5000), fluid(1, 5000, number=2)]
+    assert deliver(FluidAlerts, inputevents=below_the_cap) == []
     assert deliver(FluidAlerts, inputevents=[fluid(47, 0.5)]) == [(1, 2, 4000.5, 2)]
 
 
@@ -99,9 +109,13 @@ def test_a_dose_waits_for_its_stay(deliver):
 def test_a_late_dose_record_withdraws_eligibility(deliver):
     drug = {"stay_id": 1, "therapy": "norepinephrine", "starttime": at(days=3)}
     assert deliver(TreatmentEligibility, therapy_intervals=[drug, drug | {"stay_id": 2}]) == [(1, 0, 1, 0, 0, 1, 0)]
-    assert deliver(TreatmentEligibility, therapy_intervals=[drug | {"therapy": "equivalent_dose"}]) == [(1, 0, 1, 0, 0, 0, 0)]
+    dose = drug | {"therapy": "equivalent_dose"}
+    assert deliver(TreatmentEligibility, therapy_intervals=[dose]) == [(1, 0, 1, 0, 0, 0, 0)]
 
 
 def test_a_late_observation_joins_two_sessions(deliver):
-    assert deliver(DialysisSessions, rrt_events=dialysis(0, 0, 24)) == [(1, at(), at(), 2), (1, at(days=1), at(days=1), 1)]
+    assert deliver(DialysisSessions, rrt_events=dialysis(0, 0, 24)) == [
+        (1, at(), at(), 2),
+        (1, at(days=1), at(days=1), 1),
+    ]
     assert deliver(DialysisSessions, rrt_events=dialysis(12)) == [(1, at(), at(days=1), 4)]

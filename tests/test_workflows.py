@@ -27,6 +27,10 @@ def report(folder: Path) -> list[list[str]]:
         return list(csv.reader(lines))
 
 
+def command(*words: str, **options: object) -> None:
+    main([*words, *(text for name, value in options.items() for text in (f"--{name}", str(value)))])
+
+
 def file_times(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
@@ -34,8 +38,8 @@ def file_times(folder: Path) -> dict[Path, int]:
 @pytest.fixture(scope="module")
 def finished(spark, small, tmp_path_factory) -> Path:
     """The output of a study whose first run broke down after writing the cohort but before recording it."""
-    output, export_cohort = tmp_path_factory.mktemp("study"), study.export_cohort
-    arguments = ["study", "--source", small, "--output", str(output), "--learners", "base"]
+    output = tmp_path_factory.mktemp("study")
+    export_cohort = study.export_cohort
 
     def crash(*given):
         export_cohort(*given)
@@ -43,9 +47,9 @@ def finished(spark, small, tmp_path_factory) -> Path:
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(study, "export_cohort", crash)
-        main(arguments)
+        command("study", source=small, output=output, learners="base")
     features = file_times(output / "stay_feature_table")
-    main(arguments)
+    command("study", source=small, output=output, learners="base")
     assert file_times(output / "stay_feature_table") == features
     return output
 
@@ -64,32 +68,45 @@ def test_nothing_is_written_from_sources_that_do_not_fit(spark, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
-@pytest.mark.parametrize(("stage", "outcome"), [("binary_effect_grid", "odd_hour"), ("continuous_effect_grid", "free_days_mv_28")])
+@pytest.mark.parametrize(
+    ("stage", "outcome"), [("binary_effect_grid", "odd_hour"), ("continuous_effect_grid", "free_days_mv_28")]
+)
 def test_effect_files_hold_the_estimates(spark, small, finished, stage, outcome):
     saved = read_effect_files(spark, str(finished / stage), "main", [outcome])
     assert saved.select("learners").distinct().collect() == [(["glm", "mean"],)]
     estimates = saved.drop("cohort", "learners", "q_weights", "g_weights")
     expected = effect_grid(*study_frame(small), [outcome], BaseEnsemble)
-    assert_same_rows(estimates.toArrow(), [{name: row[name] for name in estimates.columns} for row in expected], tolerance=1e-7)
+    assert_same_rows(
+        estimates.toArrow(), [{name: row[name] for name in estimates.columns} for row in expected], tolerance=1e-7
+    )
 
 
 def test_a_finished_grid_is_not_estimated_again(finished, monkeypatch):
     monkeypatch.setattr(grid, "estimate_effects", None)
     folder = finished / "binary_effect_grid"
     before = report(folder / "main" / "blood_yes")
-    main(["effects", "--analysis", str(finished / "analysis_table"), "--outcomes", "blood_yes", "--learners", "base", "--output", str(folder)])
+    command("effects", analysis=finished / "analysis_table", outcomes="blood_yes", learners="base", output=folder)
     assert report(folder / "main" / "blood_yes") == before and len(before) == 16
 
 
 def test_baseline_report(small, finished):
-    stays, (heading, *lines) = defined(small, "analysis_table").to_pandas(), report(finished / "table_one")
-    white, overall = stays.ethnicity_white.sum(), {(line[0], line[1]): line[-1] for line in lines}
+    stays = defined(small, "analysis_table").to_pandas()
+    heading, *lines = report(finished / "table_one")
+    white = stays.ethnicity_white.sum()
+    overall = {(line[0], line[1]): line[-1] for line in lines}
     assert heading[2:] == [f"Non-White (N={len(stays) - white})", f"White (N={white})", f"Overall (N={len(stays)})"]
     assert len({line[0] for line in lines}) == 32
     assert overall["Sex", "Female"] == f"{stays.gender.sum()} ({100 * stays.gender.mean():.1f}%)"
     assert overall["Age (years)", "Mean (SD)"] == f"{stays.admission_age.mean():.1f} ({stays.admission_age.std():.1f})"
-    assert overall["SOFA organ failure score", "Median (Q1, Q3)"] == "{:.1f} ({:.1f}, {:.1f})".format(*stays.sofa.quantile([0.5, 0.25, 0.75]))
-    assert [line[1] for line in lines if line[0] == "Charlson group"][:4] == ["0 - 3", "4 - 6", "7 - 10", "11 and above"]
+    assert overall["SOFA organ failure score", "Median (Q1, Q3)"] == "{:.1f} ({:.1f}, {:.1f})".format(
+        *stays.sofa.quantile([0.5, 0.25, 0.75])
+    )
+    assert [line[1] for line in lines if line[0] == "Charlson group"][:4] == [
+        "0 - 3",
+        "4 - 6",
+        "7 - 10",
+        "11 and above",
+    ]
 
 
 def test_sanity_report(small, finished):
@@ -103,31 +120,62 @@ def test_sanity_report(small, finished):
 
 
 def test_positivity_report(small, finished):
-    (heading, *lines), rows = report(finished / "positivity_table"), defined(small, "positivity_table").to_pylist()
-    expected = {f"{row['mortality']}, {row['risk_bin']} (N={row['group_n']})": row["cell"] for row in rows if row["level"] == "White group"}
+    heading, *lines = report(finished / "positivity_table")
+    rows = defined(small, "positivity_table").to_pylist()
+    expected = {
+        f"{row['mortality']}, {row['risk_bin']} (N={row['group_n']})": row["cell"]
+        for row in rows
+        if row["level"] == "White group"
+    }
     assert len(lines) == 8 and dict(zip(heading, lines[-1])) == {"variable": "Race", "level": "White group"} | expected
 
 
 def test_selection_report(small, finished):
-    (path,), cohort = (finished / "selection_report" / "step=4").glob("*.txt"), defined(small, "sepsis_cohort").to_pandas()
+    (path,) = (finished / "selection_report" / "step=4").glob("*.txt")
+    cohort = defined(small, "sepsis_cohort").to_pandas()
     assert path.read_text().startswith(f"Step 4 (race_known): {len(cohort)} stays kept")
     assert f"Female {100 * cohort.sex_female.mean():.1f}%" in path.read_text()
 
 
-def test_command_line(spark, small, finished, tmp_path, capsys):
-    main(["list"])
+def test_list_command(capsys):
+    command("list")
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
-    main(["job", "risk_strata", "--source", small, "--output", str(tmp_path / "strata")])
+
+
+def test_job_command(spark, small, tmp_path):
+    command("job", "risk_strata", source=small, output=tmp_path / "strata")
     assert_same_rows(spark.read.parquet(str(tmp_path / "strata")).toArrow(), defined(small, "risk_strata"))
-    (tmp_path / "count.sql").write_text("SELECT count(*) AS n FROM ward.icustay_detail")
-    main(["export", "--sql", str(tmp_path / "count.sql"), "--source", small, "--catalog", "ward", "global_temp", "--output", str(tmp_path / "n")])
-    assert report(tmp_path / "n") == [["n"], [str(defined(small, "stay_demographics").num_rows)]]
-    main(["errorbars", "--effects", str(finished / "binary_effect_grid"), "--outcomes", "odd_hour", "--output", str(tmp_path / "bars")])
+
+
+def test_export_command(spark, small, tmp_path):
+    sql = tmp_path / "count.sql"
+    sql.write_text("SELECT count(*) AS n FROM ward.icustay_detail;")
+    command("export", "--catalog", "ward", "global_temp", sql=sql, source=small, output=tmp_path / "count")
+    assert report(tmp_path / "count") == [["n"], [str(defined(small, "stay_demographics").num_rows)]]
+
+
+def test_errorbars_command(finished, tmp_path):
+    command("errorbars", effects=finished / "binary_effect_grid", outcomes="odd_hour", output=tmp_path / "bars")
     assert len(report(tmp_path / "bars")) == 13
 
 
+def test_refresh_and_release_commands(spark, tmp_path):
+    patients = {"icustay_detail": [stay(1), stay(2)], "stay_first_day": [septic(1)]}
+    entries = [{"stay_id": 2, "itemid": 223758, "charttime": at(), "value": "DNR"}]
+    command("refresh", source=write_source(tmp_path / "before", **patients), output=tmp_path / "features")
+    delivery = write_source(tmp_path / "delivery", chartevents=entries)
+    source = write_source(tmp_path / "after", chartevents=entries, **patients)
+    command("refresh", "--delivery", "week-2", delivery, source=source, output=tmp_path / "features")
+    stored = feature_store(spark, str(tmp_path / "features")).read()
+    assert sorted(stored.select("stay_id", "last_code", "refreshed").collect()) == [(1, None, False), (2, "DNR", True)]
+
+    command("release", source=source, label="spring", output=tmp_path)
+    assert cohort_store(spark, str(tmp_path / "cohort")).read().collect() == [(1, 1)]
+
+
 def test_a_delivery_rewrites_only_the_stays_it_touches(spark, small, tmp_path):
-    tables, store = Source(spark, small), feature_store(spark, str(tmp_path / "features"))
+    tables = Source(spark, small)
+    store = feature_store(spark, str(tmp_path / "features"))
     delivery = {name: tables[name].where("year(storetime) = 2018") for name in DELIVERED_TABLES}
     earlier = {name: tables[name].where("year(storetime) IS DISTINCT FROM 2018") for name in DELIVERED_TABLES}
     load_features(store, ChainMap(earlier, tables))
@@ -135,15 +183,23 @@ def test_a_delivery_rewrites_only_the_stays_it_touches(spark, small, tmp_path):
     assert apply_delivery(store, tables, delivery, "resent")
     stored = store.read()
     assert_same_rows(stored.drop("refreshed").toArrow(), defined(small, "stay_feature_table"))
-    assert 0 < spark.read.parquet(store.versions()[-1].path).count() == stored.where("refreshed").count() < stored.count() / 4
+    rewritten = spark.read.parquet(store.versions()[-1].path).count()
+    assert 0 < rewritten == stored.where("refreshed").count() < stored.count() / 4
 
 
 def test_a_release_inserts_updates_and_deletes_patients(spark, tmp_path):
     stays = [stay(number, icu_intime=at(days=-400)) for number in (11, 12, 13)]
     stays += [stay(1, subject_id=11), stay(2, subject_id=12, race="OTHER"), stay(23, subject_id=13), stay(14)]
-    source = write_source(tmp_path / "source", icustay_detail=stays, stay_first_day=[septic(row["stay_id"]) for row in stays])
+    source = write_source(
+        tmp_path / "source", icustay_detail=stays, stay_first_day=[septic(row["stay_id"]) for row in stays]
+    )
     changes = cohort_release_merge(spark, source, str(tmp_path))
-    assert sorted(changes.collect()) == [(11, 11, 1, "update"), (12, 12, None, "delete"), (13, 13, 13, "unchanged"), (14, None, 14, "insert")]
+    assert sorted(changes.collect()) == [
+        (11, 11, 1, "update"),
+        (12, 12, None, "delete"),
+        (13, 13, 13, "unchanged"),
+        (14, None, 14, "insert"),
+    ]
     store = cohort_store(spark, str(tmp_path / "cohort"))
     again = merge_release(store, icu_stays(Source(spark, source)), "resent", str(tmp_path / "changes"))
     assert {row.change_type for row in again.collect()} == {"unchanged"}
