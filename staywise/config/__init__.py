@@ -44,12 +44,16 @@ class StudyConfig:
     def crude_outcomes(self) -> list[str]:
         return self._names("crude_outcomes.csv", "outcome")
 
-    def grid_outcomes(self, kind: str | None = None) -> list[GridOutcome]:
+    def grid_outcomes(self) -> list[GridOutcome]:
         rows = self._rows("grid_outcomes.csv", ["outcome", "kind", "races"])
-        outcomes = [GridOutcome(name, own_kind, tuple(races.split())) for name, own_kind, races in rows]
+        outcomes = [GridOutcome(name, kind, tuple(races.split())) for name, kind, races in rows]
         if unknown := {outcome.kind for outcome in outcomes} - {"binary", "continuous"}:
             raise ValueError(f"grid_outcomes.csv: unknown kinds {sorted(unknown)}")
-        return [outcome for outcome in outcomes if kind in (None, outcome.kind)]
+        return outcomes
+
+    def outcome_names(self, kind: str | None = None) -> list[str]:
+        """The names of all grid outcomes, or of those of one kind."""
+        return [outcome.name for outcome in self.grid_outcomes() if kind in (None, outcome.kind)]
 
     def risk_ranges(self) -> list[RiskRange]:
         return [RiskRange(float(start), float(end)) for start, end in self._rows("risk_ranges.csv", ["min", "max"])]

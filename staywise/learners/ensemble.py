@@ -96,6 +96,9 @@ def fit_ensembles(design: Design, learners: Sequence[str], held_out: bool = Fals
 def _assemble(
     profile: Profile, targets: Sequence[Target], learners: Sequence[str], sets: np.ndarray
 ) -> tuple[dict[str, Ensemble], list[Fit]]:
+    for name, binary in targets:
+        if binary and profile.size and not set(profile.range_of(name)) <= {0, 1}:
+            raise ValueError(f"{name} is modelled as yes/no, but its values span {profile.range_of(name)}")
     search = HingeSearch(profile, targets)
     builders = {
         "glm": lambda target: Ridge(profile, target, sets),

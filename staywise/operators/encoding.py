@@ -37,12 +37,12 @@ def ordinal_encode(rows: DataFrame, columns: Sequence[str], max_inline: int = MA
 
 def fill_with_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Make `columns` doubles and replace their nulls by the column's mean, or by 0 if it has no values."""
-    filled = rows.selectExpr(
-        *(f"double(`{name}`) AS `{name}`" if name in columns else f"`{name}`" for name in rows.columns)
-    )
+    casts = (f"double(`{name}`) AS `{name}`" if name in columns else f"`{name}`" for name in rows.columns)
+    numeric = rows.selectExpr(*casts)
     nullable = [name for name in columns if rows.schema[name].nullable]
     if not nullable:
-        return filled
+        return numeric
     # Held between the extremes, so that summation error cannot make a constant column vary.
-    means = [f"coalesce(least(greatest(avg(`{name}`), min(`{name}`)), max(`{name}`)), 0)" for name in nullable]
-    return filled.fillna(dict(zip(nullable, filled.selectExpr(*means).first())))
+    mean = F.expr("coalesce(least(greatest(avg(value), min(value)), max(value)), 0)")
+    means = numeric.unpivot([], nullable, "name", "value").groupBy("name").agg(mean)
+    return numeric.fillna(dict(means.collect()))

@@ -24,7 +24,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 def join_owner(
     events: DataFrame, owners: DataFrame, on: str | Sequence[str], how: str = "inner", measure: DataFrame | None = None
 ) -> DataFrame:
-    """Inner, left or semi join of `events` to a table with one row per key, salting only the hot keys.
+    """Inner, left or semi join of `events` to a table with few rows per key, salting only the hot keys.
 
     Hot keys are counted in `measure`, which can stand in for events that are a stream or costly to compute.
     The salt is the event's input partition. Unlike a hash of the row it also separates identical copies,
@@ -36,7 +36,7 @@ def join_owner(
     hot = {} if _is_small(measure) or _is_small(owners) else find_hot_keys(measure, keys)
     if not hot:
         return events.join(owners, keys, how)
-    if any(events.schema[key].dataType != owners.schema[key].dataType for key in keys):
+    if events.select(*keys).dtypes != owners.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides to be salted alike")
     spark = events.sparkSession
     needed = max(math.ceil(max(hot.values()) / hot_key_rows(spark)), spark.sparkContext.defaultParallelism)

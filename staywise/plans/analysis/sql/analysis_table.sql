@@ -1,3 +1,4 @@
+-- The cleaned variables of every cohort stay that has a predicted risk.
 -- uses: stay_feature_table, clean_measurements, condition_dummies, cohort_category_codes, treatment_eligibility
 -- uses: free_days_outcomes, stay_demographics, discharge_outcomes, fluid_volumes
 SELECT m.*, c.* EXCLUDE (stay_id), e.* EXCLUDE (stay_id), d.* EXCLUDE (stay_id), k.insurance, k.anchor_year_group,

@@ -1,3 +1,4 @@
+-- The cohort's laboratory values, vital signs and organ scores, with normal values where none can be believed.
 -- uses: measurement_values
 SELECT m.*, coalesce(sofa, 0) AS sofa, coalesce(respiration, 0) AS respiration,
        coalesce(coagulation, 0) AS coagulation, coalesce(liver, 0) AS liver,

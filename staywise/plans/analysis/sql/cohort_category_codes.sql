@@ -1,3 +1,4 @@
+-- Each cohort stay's insurance and admission period beside the ordinal codes that models see.
 -- uses: sepsis_cohort
 SELECT stay_id,
        coalesce(a.insurance, '') AS insurance_label,

@@ -1,3 +1,4 @@
+-- The cohort's conditions and procedures as 0/1 variables, with a combined hospital infection outcome.
 -- uses: sepsis_cohort, comorbidity_table, surgery_flags, transfusion_insulin_flags
 SELECT stay_id, (COLUMNS(* EXCLUDE (stay_id)) IS NOT NULL)::INT
 FROM (

@@ -1,3 +1,4 @@
+-- The cohort's days alive and free of dialysis, ventilation, vasopressors and intensive care, out of 28.
 -- uses: sepsis_cohort, treatment_timing
 SELECT stay_id, ((1 - mortality_in) * greatest(round_even(28 - COLUMNS('free_days'), 0), 0))::INT
 FROM (

@@ -1,3 +1,4 @@
+-- The configured treatments and confounders as doubles, with each column's mean in place of its nulls.
 -- uses: analysis_table
 SELECT stay_id, coalesce(COLUMNS(* EXCLUDE (stay_id)), avg(COLUMNS(* EXCLUDE (stay_id))) OVER (), 0)
 FROM (

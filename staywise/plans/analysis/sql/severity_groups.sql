@@ -1,3 +1,4 @@
+-- The age, comorbidity and predicted-risk groups of every analysis stay.
 -- uses: analysis_table
 SELECT stay_id,
        CASE WHEN admission_age >= 85 THEN '85 and higher' WHEN admission_age >= 75 THEN '75 - 84'

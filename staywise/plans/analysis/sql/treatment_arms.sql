@@ -1,3 +1,4 @@
+-- For every stay, whether each treatment was given and whether it began in time.
 -- uses: stay_exposures
 SELECT stay_id,
        if(invasivevent_hr > 0 OR trach_hr > 0, 1, 0) AS mech_vent,

@@ -1,3 +1,4 @@
+-- The stays that each selection step keeps and removes.
 -- uses: selection_steps
 SELECT step, label,
        (SELECT count(*) FROM selection_steps WHERE last_step >= step) AS n,

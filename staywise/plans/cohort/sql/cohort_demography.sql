@@ -1,3 +1,4 @@
+-- Race, sex, language and insurance shares after each step, to show whom the selection leaves out.
 -- uses: selection_steps, stay_demographics
 WITH kept AS (
     SELECT unnest(generate_series(1, last_step))::INT AS step, p.*

@@ -1,3 +1,4 @@
+-- The cohort of the stays begun before 2021, against the cohort of all stays.
 -- uses: sepsis_cohort, stay_demographics
 WITH earlier AS (
     SELECT subject_id, first(stay_id ORDER BY hadm_id, hospstay_seq, icustay_seq, stay_id) AS old_stay_id

@@ -1,3 +1,4 @@
+-- Patients whose stay in the study, which is chosen by id, is not their earliest qualifying stay.
 SELECT subject_id,
        first(stay_id ORDER BY hadm_id, hospstay_seq, icustay_seq, stay_id) AS study_stay_id,
        first(stay_id ORDER BY icu_intime, hadm_id, hospstay_seq, icustay_seq, stay_id) AS earliest_stay_id,

@@ -1,3 +1,4 @@
+-- The stays that survive all four selection steps.
 -- uses: selection_steps, stay_demographics, discharge_outcomes
 SELECT stay_id, subject_id, hadm_id, hospstay_seq, icustay_seq, icu_intime, los_icu, race_group, sex_female,
        eng_prof, private_insurance, oasis_prob, mortality_in

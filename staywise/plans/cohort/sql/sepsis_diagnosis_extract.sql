@@ -1,3 +1,4 @@
+-- Distinct diagnoses of patients whose very first ICU stay had sepsis, a stated race and an outcome.
 SELECT DISTINCT subject_id, icd_code, icd_version
 FROM diagnoses_icd
 WHERE subject_id IN (

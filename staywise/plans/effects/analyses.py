@@ -11,6 +11,7 @@ from staywise.config import DEFAULT_CONFIG, StudyConfig
 from staywise.functions.clinical import begun_within
 from staywise.functions.flags import relabel
 from staywise.functions.stats import Z_95, confidence_interval, max_where, sum_where
+from staywise.operators.skew import join_owner
 from staywise.plans.analysis.strata import RACE_SPLIT, STRATUM, range_number
 from staywise.plans.effects.effect_files import write_effect_files
 from staywise.plans.effects.estimation import Cohort, estimate_effects, grid_of, model_stays
@@ -34,8 +35,7 @@ def regression_targeted_effects(
     spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The whole grid of outcomes, treatments and strata, with regression as the only learner."""
-    outcomes = [outcome.name for outcome in config.grid_outcomes()]
-    effects = main_effects(Source(spark, source_dir), outcomes, "regression", config)
+    effects = main_effects(Source(spark, source_dir), config.outcome_names(), "regression", config)
     return effects.select("outcome", "treatment", *STRATUM, "n", "psi", "se", "i_ci", "s_ci", "pvalue")
 
 
@@ -115,6 +115,7 @@ def multi_cohort_effects(
     predictors = list(dict.fromkeys(name for cohort in cohorts for name in cohort.predictors))
     stays = model_stays(tables, predictors, ["mortality_in", "first_careunit", "icu_intime"])
     coverage = infusion_coverage(tables).select(F.struct("first_careunit", "admit_year").alias("unit_year"), "coverage")
-    covered = materialize(stays.withColumn("unit_year", F.struct(*unit_and_year())).join(coverage, "unit_year", "left"))
+    placed = stays.withColumn("unit_year", F.struct(*unit_and_year()))
+    covered = materialize(join_owner(placed, coverage, "unit_year", "left"))
     effects = _mortality_effects(covered, cohorts, output_dir or scratch_folder(spark, "cohort_effects"), config)
     return effects.select("cohort", "treatment", *STRATUM, "n", "psi", "i_ci", "s_ci", "pvalue")

@@ -67,11 +67,11 @@ class Estimand(NamedTuple):
         return self.cohort.name, self.outcome.name, self.treatment, *self.stratum
 
 
-def grid_of(config: StudyConfig, cohort: Cohort, outcomes: Sequence[str] | None = None) -> list[Estimand]:
-    """Every treatment and configured stratum for the named outcomes, or for all configured ones."""
+def grid_of(config: StudyConfig, cohort: Cohort, outcomes: Sequence[str]) -> list[Estimand]:
+    """Every treatment and configured stratum for the named outcomes."""
     known = {outcome.name: outcome for outcome in config.grid_outcomes()}
     ranges = config.risk_ranges()
-    names = list(dict.fromkeys(known if outcomes is None else outcomes))
+    names = list(dict.fromkeys(outcomes))
     if unknown := [name for name in names if name not in known]:
         raise ValueError(f"grid_outcomes.csv does not list {', '.join(unknown)}")
     check_numeric_columns(names)

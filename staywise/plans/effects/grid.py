@@ -88,27 +88,39 @@ def run_effect_grid(
     return write_effect_files(effects.drop("saved_in_run"), output_dir)
 
 
-def _grid_of_kind(
-    spark: SparkSession, source_dir: str, output_dir: str | None, kind: str, config: StudyConfig
-) -> DataFrame:
-    folder = output_dir or scratch_folder(spark, f"{kind}_grid")
-    outcomes = [outcome.name for outcome in config.grid_outcomes(kind)]
-    analysis = analysis_table(spark, source_dir, f"{folder}/analysis")
-    return run_effect_grid(analysis, f"{folder}/effects", outcomes, config=config).drop("cohort", "se", "n_treated")
-
-
 def binary_effect_grid(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    outcomes: Sequence[str] | None = None,
+    cohort: str = MAIN_COHORT,
+    config: StudyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Effects on death and the other yes/no outcomes in every stratum, with the five-learner ensemble."""
-    return _grid_of_kind(spark, source_dir, output_dir, "binary", config)
+    outcomes = outcomes or config.outcome_names("binary")
+    return _grid_from_sources(spark, source_dir, output_dir, outcomes, cohort, config)
 
 
 def continuous_effect_grid(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    outcomes: Sequence[str] | None = None,
+    cohort: str = MAIN_COHORT,
+    config: StudyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Effects in days on the four free-day outcomes in every stratum, with the five-learner ensemble."""
-    return _grid_of_kind(spark, source_dir, output_dir, "continuous", config)
+    outcomes = outcomes or config.outcome_names("continuous")
+    return _grid_from_sources(spark, source_dir, output_dir, outcomes, cohort, config)
+
+
+def _grid_from_sources(
+    spark: SparkSession, source_dir: str, folder: str | None, outcomes: Sequence[str], cohort: str, config: StudyConfig
+) -> DataFrame:
+    folder = folder or scratch_folder(spark, "effect_grid")
+    analysis = analysis_table(spark, source_dir, f"{folder}/analysis")
+    effects = run_effect_grid(analysis, f"{folder}/effects", outcomes, cohort, config=config)
+    return effects.drop("cohort", "se", "n_treated")
 
 
 def effect_grid_resume(

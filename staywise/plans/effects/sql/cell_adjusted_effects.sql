@@ -1,3 +1,4 @@
+-- Effects on death and ICU-free days from comparing the arms within cells of like patients.
 -- uses: stratified_arms
 WITH predicted AS (
     SELECT outcome, treatment, race, prob_mort_start, prob_mort_end, a, y,

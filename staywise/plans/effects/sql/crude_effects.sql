@@ -1,3 +1,4 @@
+-- Unadjusted differences between treated and untreated stays, for every configured outcome and stratum.
 -- uses: stratified_arms
 SELECT outcome, treatment, race, prob_mort_start, prob_mort_end,
        count(*) FILTER (a = 1) AS n_treated, count(*) FILTER (a = 0) AS n_untreated,

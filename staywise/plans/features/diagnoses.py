@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.operators.codes import CodeRule, condition_grades, could_match
+from staywise.operators.skew import join_owner
 from staywise.session import scratch_folder
 from staywise.sources.tables import Source, Tables, replace_table
 
@@ -56,7 +57,8 @@ def version_10_codes(tables: Tables) -> DataFrame:
     """Every diagnosis as version 10 codes, repeats included: `hadm_id`, `icd_codes`, `translated`."""
     old = F.col("icd_version") == 9
     diagnoses = tables["diagnoses_icd"].where(F.col("icd_version").isin(9, 10))
-    matched = diagnoses.join(crosswalk_pairs(tables), old & (F.col("icd_code") == F.col("icd9_code")), "left")
+    keyed = diagnoses.withColumn("icd9_code", F.when(old, F.col("icd_code")))
+    matched = join_owner(keyed, crosswalk_pairs(tables), "icd9_code", "left")
     code = F.when(old, F.col("icd10_code")).otherwise(F.col("icd_code"))
     return matched.select("hadm_id", code.alias("icd_codes"), old.alias("translated")).where("icd_codes IS NOT NULL")
 

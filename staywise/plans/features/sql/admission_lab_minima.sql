@@ -1,3 +1,4 @@
+-- The lowest cortisol and haemoglobin result of each admission.
 SELECT hadm_id,
        min(valuenum) FILTER (itemid = 50909) AS cortisol_min,
        min(valuenum) FILTER (itemid != 50909) AS hemoglobin_min

@@ -1,3 +1,4 @@
+-- Code status, blood pressure and oxygen saturation as last charted before each treatment began.
 -- uses: ventilation_hours, vasopressor_exposure, dialysis_exposure
 SELECT s.stay_id, treatment, start_time,
        last(value ORDER BY charttime, value) FILTER (itemid = 223758 AND value IS NOT NULL) AS code_status,

@@ -1,3 +1,4 @@
+-- Chronic conditions of each coded admission, by the study's ICD-10 code lists.
 -- uses: icd10_code_table
 SELECT hadm_id,
        max(1) FILTER (regexp_matches(icd_codes, 'I10|I11|I12|I13|I14|I15|I16|I70')) AS hypertension_present,

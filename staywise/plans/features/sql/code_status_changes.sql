@@ -1,3 +1,4 @@
+-- Each stay's whole history of code status, as consecutive periods with one value.
 WITH entries AS (
     SELECT *, value IS DISTINCT FROM lag(value) OVER (PARTITION BY stay_id ORDER BY charttime, value) AS changed
     FROM (SELECT DISTINCT stay_id, charttime, value FROM chartevents WHERE itemid = 223758 AND value IS NOT NULL)

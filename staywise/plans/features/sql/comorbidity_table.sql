@@ -1,3 +1,4 @@
+-- Infections and chronic conditions of every ICU admission.
 -- uses: infection_flags, chronic_conditions
 SELECT *
 FROM (SELECT DISTINCT hadm_id FROM icustay_detail)

@@ -1,3 +1,4 @@
+-- Hospital and 90-day mortality, hospice discharge, days in hospital and the odd-hour control of every stay.
 SELECT stay_id,
        if(discharge_location IN ('DIED', 'HOSPICE'), 1, 0) AS mortality_in,
        if(discharge_location = 'HOSPICE', 1, 0) AS discharge_hosp,

@@ -1,3 +1,4 @@
+-- Fluids of each stay that had any: in total, per day, and with an implausible daily rate capped.
 -- uses: fluid_rows
 SELECT stay_id, sum(amount) AS fluids_volume,
        fluids_volume / los_icu AS fluids_volume_norm_by_los_icu,

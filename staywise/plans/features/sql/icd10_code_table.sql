@@ -1,3 +1,4 @@
+-- Each admission's distinct version 10 codes, own or translated.
 SELECT hadm_id, icd_codes, max(icd_version) = 9 AS translated
 FROM (
     SELECT hadm_id, icd_code AS icd_codes, icd_version FROM diagnoses_icd WHERE icd_version = 10

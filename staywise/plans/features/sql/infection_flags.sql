@@ -1,3 +1,4 @@
+-- Infections on admission and hospital infections, by the study's ICD-10 code lists.
 SELECT hadm_id,
        max(1) FILTER (seq_num <= 3 AND regexp_matches(icd_code, 'J09|J1|J85|J86')) AS pneumonia,
        max(1) FILTER (seq_num <= 3 AND regexp_matches(icd_code, 'N300|N390')) AS uti,

@@ -1,3 +1,4 @@
+-- Race group by keyword, the exact labels of the White group, and the admission flags of every stay.
 SELECT stay_id,
        CASE WHEN regexp_matches(lower(race), 'white|portuguese|caucasian') THEN 'White'
             WHEN regexp_matches(lower(race), 'black|african american') THEN 'Black'

@@ -1,3 +1,4 @@
+-- Every stay with the hours and starts of its three treatments.
 -- uses: ventilation_hours, vasopressor_exposure, dialysis_exposure
 SELECT *
 FROM (SELECT stay_id, icu_intime, los_icu FROM icustay_detail)

@@ -1,3 +1,4 @@
+-- One row of features per stay of positive length.
 -- uses: stay_demographics, discharge_outcomes, stay_exposures, treatment_timing, fluid_volumes, first_day_fio2
 -- uses: transfusion_insulin_flags, admission_lab_minima, surgery_flags, code_status_table, comorbidity_table
 SELECT s.*, d.* EXCLUDE (stay_id), p.* EXCLUDE (stay_id, ethnicity_white),

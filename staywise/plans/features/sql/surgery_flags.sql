@@ -1,3 +1,4 @@
+-- Stays that came under a surgical service by their second day, or that began in a surgical unit.
 SELECT * FROM (
     SELECT stay_id,
            (SELECT max(1) FROM service_transfers t

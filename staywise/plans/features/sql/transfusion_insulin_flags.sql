@@ -1,3 +1,4 @@
+-- Marks every stay that had a transfusion, and every stay with insulin by the end of its first day.
 -- uses: early_insulin_doses
 SELECT stay_id,
        if(stay_id IN (SELECT stay_id FROM inputevents

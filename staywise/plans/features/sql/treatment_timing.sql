@@ -1,3 +1,4 @@
+-- How long each treatment lasted and how late it began, in days and as fractions of the stay.
 -- uses: stay_exposures
 SELECT stay_id,
        mv_time_hr / 24 AS mv_time_d, vp_time_hr / 24 AS vp_time_d, rrt_time_hr / 24 AS rrt_time_d,

@@ -1,3 +1,4 @@
+-- Continuous episodes of mechanical ventilation: the true time on the ventilator and the breaks in between.
 -- uses: mechanical_ventilation_rows
 WITH spans AS (
     SELECT DISTINCT * FROM mechanical_ventilation_rows WHERE endtime > starttime

@@ -1,3 +1,4 @@
+-- Each stay's hours on five kinds of breathing support, and the start of mechanical ventilation.
 SELECT stay_id,
        sum(whole_hours) FILTER (ventilation_status = 'InvasiveVent')::BIGINT AS invasivevent_hr,
        sum(whole_hours) FILTER (ventilation_status = 'Oxygen')::BIGINT AS oxygen_hr,

@@ -1,5 +1,7 @@
+-- First-day vital signs summarised from the raw chart, beside the supplied means that the study adjusts for.
 WITH readings AS (
-    SELECT DISTINCT stay_id, itemid, vital, charttime, valuenum, valuenum != 0 AND valuenum BETWEEN low AND high AS valid
+    SELECT DISTINCT stay_id, itemid, vital, charttime, valuenum,
+           valuenum != 0 AND valuenum BETWEEN low AND high AS valid
     FROM chartevents
     JOIN icustay_detail USING (stay_id)
     JOIN (VALUES (230101, 'heart_rate', 0, 250), (230102, 'mbp', 0, 200), (230103, 'resp_rate', 0, 50),

@@ -1,3 +1,4 @@
+-- Version 9 diagnosis codes that translation loses or makes ambiguous, with the admissions they touch.
 SELECT icd_code, if(n_targets = 0, 'unmapped', 'ambiguous') AS problem, n_targets, count(*) AS n_rows,
        count(DISTINCT hadm_id) AS n_admissions
 FROM (

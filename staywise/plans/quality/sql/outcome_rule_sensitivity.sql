@@ -1,3 +1,4 @@
+-- How outcomes shift if untreated survivors get all free days and any admission can have a hospital infection.
 -- uses: analysis_table, treatment_timing
 WITH stays AS (
     SELECT a.*, mv_time_d, rrt_time_d, vp_time_d,

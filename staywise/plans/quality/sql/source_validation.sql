@@ -1,3 +1,4 @@
+-- Check the schemas, copy offending rows to a quarantine table per source, and count them per table and rule.
 WITH delivered AS (
     SELECT 'icustay_detail' AS source_table, hadm_id, (icu_outtime >= icu_intime) IS NOT TRUE AS backwards
     FROM icustay_detail
@@ -12,7 +13,8 @@ WITH delivered AS (
                              (endtime >= starttime) IS NOT TRUE AS backwards
     FROM therapy_intervals t
     UNION ALL BY NAME SELECT 'labevents' AS source_table, hadm_id, t::VARCHAR AS content FROM labevents t
-    UNION ALL BY NAME SELECT 'service_transfers' AS source_table, hadm_id, t::VARCHAR AS content FROM service_transfers t
+    UNION ALL BY NAME SELECT 'service_transfers' AS source_table, hadm_id, t::VARCHAR AS content
+    FROM service_transfers t
     UNION ALL BY NAME SELECT 'diagnoses_icd' AS source_table, hadm_id, t::VARCHAR AS content FROM diagnoses_icd t
     UNION ALL BY NAME SELECT 'blood_gas' AS source_table, t::VARCHAR AS content FROM blood_gas t
     UNION ALL BY NAME SELECT 'icd_crosswalk' AS source_table, t::VARCHAR AS content FROM icd_crosswalk t

@@ -31,8 +31,7 @@ PLOTTED_OUTCOMES = ["mortality_in", "comb_noso", "odd_hour", "free_days_hosp_28"
 def errorbar_series(effects: DataFrame, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """One point per effect in a separate risk range. Effects on yes/no outcomes are in percentage points."""
     ranges = config.separate_risk_ranges()
-    shares = [outcome.name for outcome in config.grid_outcomes("binary")]
-    scale = F.when(F.col("outcome").isin(shares), 100).otherwise(1)
+    scale = F.when(F.col("outcome").isin(config.outcome_names("binary")), 100).otherwise(1)
     psi = F.col("psi")
     point = {
         "x_label": relabel("x", {place: risk_label(risk).replace(" ", "") for place, risk in enumerate(ranges)}),

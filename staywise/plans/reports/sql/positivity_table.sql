@@ -1,3 +1,4 @@
+-- Shows whether each treatment arm and race group occurs in every combination of outcome and predicted risk.
 -- uses: analysis_table, severity_groups
 WITH stays AS (
     SELECT *, unnest(['Overall', if(mortality_in = 1, 'Died', 'Survived')]) AS mortality

@@ -1,5 +1,6 @@
--- uses: risk_strata, discharge_outcomes
+-- Whether the risk score that defines the strata predicts hospital death equally well in each of them.
 -- The area under the curve comes from the deaths' rank sum, with tied scores sharing their mean rank.
+-- uses: risk_strata, discharge_outcomes
 WITH ranked AS (
     SELECT *, (rank() OVER by_score + count(*) OVER by_score) / 2 AS mean_rank
     FROM risk_strata JOIN discharge_outcomes USING (stay_id)

@@ -1,3 +1,4 @@
+-- Counts each treatment by predicted risk and hospital outcome, to check the raw pattern behind the estimates.
 -- uses: analysis_table, severity_groups
 WITH stays AS (
     SELECT mv_elig, rrt_elig, vp_elig, unnest([risk_bin, 'Overall']) AS risk_bin,

@@ -1,3 +1,4 @@
+-- Describe the analysis cohort by 32 variables, for White and non-White patients and overall.
 -- uses: analysis_table, severity_groups
 WITH stays AS (
     SELECT * REPLACE (if(los < 0, 0, los) AS los),

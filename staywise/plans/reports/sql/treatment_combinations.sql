@@ -1,3 +1,4 @@
+-- How often each combination of treatments occurs per race group and in all, with its mortality and free days.
 -- uses: analysis_table
 SELECT race AS race_group, mv_elig, rrt_elig, vp_elig, count(*) AS n,
        n / sum(count(*)) OVER (PARTITION BY race) AS share,

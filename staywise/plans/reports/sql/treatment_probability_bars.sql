@@ -1,3 +1,4 @@
+-- The chance of each treatment by predicted risk, for survivors and the deceased, overall and by race.
 -- uses: stratified_arms, risk_ranges
 WITH strata AS (
     SELECT unnest(['white', 'non-white', 'all']) AS race, * FROM risk_ranges WHERE prob_mort_end - prob_mort_start < 1

@@ -1,3 +1,4 @@
+-- The manifest of a study that was stopped after its fifth stage and then finished.
 -- uses: icd10_code_table, code_status_table, comorbidity_table, stay_feature_table, sepsis_cohort, analysis_table
 -- uses: table_one, positivity_table, sanity_table
 SELECT *, if(stage_no <= 5, 1, 2) AS finished_in_run

@@ -110,7 +110,7 @@ class Study:
         return export_cohort(self._export("stay_feature_table"), path, self.path("selection_report"))
 
     def _grid(self, kind: str, path: str) -> DataFrame:
-        outcomes = [outcome.name for outcome in self.config.grid_outcomes(kind)]
+        outcomes = self.config.outcome_names(kind)
         return run_effect_grid(self._analysis(), path, outcomes, library=self.library, config=self.config)
 
 

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -67,9 +68,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a reliable checkpoint, which outlives any executor."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_root(spark))
+    context = frame.sparkSession.sparkContext
+    root = scratch_root(frame.sparkSession)
+    current = context.getCheckpointDir()
+    if current is None or urlsplit(root).path not in current:
+        context.setCheckpointDir(root)
     return frame.checkpoint()
 
 

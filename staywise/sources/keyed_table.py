@@ -21,17 +21,14 @@ from staywise.operators.skew import join_owner
 from staywise.sources import files
 from staywise.sources.schemas import fields
 
+# After this many merges the current rows are written out whole, so that readers can skip all older folders.
+MERGES_PER_SNAPSHOT = 32
 SNAPSHOT = "snapshot"
-MERGES_PER_SNAPSHOT = 16
 
 _LABEL = r"[\w-]+"
 _FOLDER = re.compile(rf"(\d{{8}})\.({_LABEL})\.[0-9a-f]{{32}}")
 
 
-def _plain_join(rows: DataFrame, keys: DataFrame, on: list[str], how: str) -> DataFrame:
-    return rows.join(keys, on, how)
-
-
 class Version(NamedTuple):
     number: int
     label: str
@@ -46,54 +43,63 @@ class KeyedTable:
         self.path = path
         self.key = list(key)
         self.schema = schema
-        # Only a key with many rows can be hot.
-        self._join = _plain_join if unique_key else join_owner
+        self.unique_key = unique_key
         self._merging = threading.Lock()
 
     def versions(self) -> list[Version]:
-        """The completely written versions, oldest first."""
-        matches = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        found = [Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
-        return [version for version in found if files.exists(self.spark, f"{version.path}/_SUCCESS")]
+        """The complete versions that make up the current rows, oldest first."""
+        live = []
+        for version in filter(self._is_complete, reversed(self._attempts())):
+            live.insert(0, version)
+            if version.label == SNAPSHOT:
+                break
+        return live
 
     def has(self, label: str) -> bool:
-        return any(version.label == label for version in self.versions())
+        return any(self._is_complete(version) for version in self._attempts() if version.label == label)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those of `keys`. Later merges do not change the returned frame."""
-        live = self._since_snapshot(self.versions())
-        rows = self._load(live, keys)
+        live = self.versions()
+        rows = self._load(live)
+        if keys is not None:
+            rows = self._join(rows, keys.select(*self.key).distinct(), "left_semi")
         if live[1:]:
             changed = self._load(live[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            rows = self._join(rows, changed, self.key, "left").where("_version = coalesce(_newest, _version)")
-        return rows.where("NOT _deleted").select(*fields(self.schema))
+            rows = self._join(rows, changed, "left").where("_version = coalesce(_newest, _version)")
+        return rows.where("NOT _deleted").selectExpr(*fields(self.schema))
 
     def merge(self, rows: DataFrame, label: str, deleted_keys: DataFrame | None = None) -> bool:
         """Upsert `rows` and remove `deleted_keys` in one step; false if `label` was merged before."""
         if label == SNAPSHOT or not re.fullmatch(_LABEL, label):
             raise ValueError(f"{label!r} cannot label a merge; use letters, digits, '_' and '-'")
+        if differences := set(rows.dtypes) ^ fields(self.schema).items():
+            raise ValueError(f"the rows and the table's schema differ in {sorted(differences)}")
         with self._merging:
-            versions = self.versions()
-            if any(version.label == label for version in versions):
+            if self.has(label):
                 return False
-            number = versions[-1].number + 1 if versions else 1
-            if len(self._since_snapshot(versions)) > MERGES_PER_SNAPSHOT:
-                self._write(number, SNAPSHOT, self.read())
-                number += 1
-            self._write(number, label, rows, deleted_keys)
+            if len(self.versions()) > MERGES_PER_SNAPSHOT:
+                self._write(SNAPSHOT, self.read())
+            self._write(label, rows, deleted_keys)
             return True
 
-    @staticmethod
-    def _since_snapshot(versions: list[Version]) -> list[Version]:
-        snapshots = [place for place, version in enumerate(versions) if version.label == SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+    def _attempts(self) -> list[Version]:
+        matches = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
+        return [Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
+
+    def _is_complete(self, version: Version) -> bool:
+        return files.exists(self.spark, f"{version.path}/_SUCCESS")
+
+    def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        """Only a key with many rows can be hot."""
+        return rows.join(keys, self.key, how) if self.unique_key else join_owner(rows, keys, self.key, how)
 
-    def _load(self, versions: list[Version], keys: DataFrame | None = None) -> DataFrame:
+    def _load(self, versions: list[Version]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version int")
-        rows = reader.parquet(*(version.path for version in versions))
-        return rows if keys is None else self._join(rows, keys.select(*self.key).distinct(), self.key, "left_semi")
+        return reader.parquet(*(version.path for version in versions))
 
-    def _write(self, number: int, label: str, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
+    def _write(self, label: str, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
+        number = 1 + max((version.number for version in self._attempts()), default=0)
         entries = rows.withColumn("_deleted", F.lit(False))
         if deleted_keys is not None:
             removals = deleted_keys.select(*self.key, F.lit(True).alias("_deleted"))

@@ -1,3 +1,4 @@
+-- Cortisol and haemoglobin results with the language, as a CSV export returns them.
 SELECT labevent_id, hadm_id, itemid, charttime, valuenum,
        nullif(comments, '') AS comments, nullif(language, '') AS language
 FROM labevents JOIN admissions USING (hadm_id)

@@ -35,8 +35,9 @@ class CodeStatus(StreamJob):
 class DailyVitals(StreamJob):
     """Daily summaries of the vital signs. Entries stored over a day late go to `late_rows` for review instead.
 
-    Recognising a resent entry takes every earlier reading, which is too much for a state store. They are kept
-    in a Parquet log instead, and each batch summarises its days afresh from the part of the log that it spans.
+    Recognising a resent entry takes every earlier reading, which is too much for a state store. They go to a
+    Parquet log instead, filed under the days that their batch spans. A batch summarises its days afresh and
+    reads only the parts of the log that overlap them.
     """
 
     feeds = {"chartevents": vital_entries}
@@ -57,13 +58,13 @@ class DailyVitals(StreamJob):
     def _summarise(self, batch: DataFrame) -> DataFrame:
         """A batch that runs again logs its readings twice, which is harmless: equal readings count once."""
         log = f"{self.folder}/readings"
-        dates = {"chart_date": F.col("charttime").cast("date"), "year": F.year("charttime")}
-        arrived = materialize(batch.distinct()).withColumns(dates)
-        arrived.write.mode("append").partitionBy("year").parquet(log)
+        arrived = materialize(batch.distinct().withColumn("chart_date", F.col("charttime").cast("date")))
+        first, last = (F.lit(day).cast("date") for day in arrived.agg(F.min("chart_date"), F.max("chart_date")).first())
+        filed = arrived.withColumns({"first_day": first, "last_day": last})
+        filed.write.mode("append").partitionBy("first_day", "last_day").parquet(log)
 
-        first, last = map(F.lit, arrived.agg(F.min("chart_date"), F.max("chart_date")).first())
-        spanned = F.col("year").between(F.year(first), F.year(last)) & F.col("chart_date").between(first, last)
-        logged = self.spark.read.schema(arrived.schema).parquet(log).where(spanned)
+        overlapping = (F.col("first_day") <= last) & (F.col("last_day") >= first)
+        logged = self.spark.read.schema(filed.schema).parquet(log).where(overlapping).select(*arrived.columns)
         readings = logged.join(arrived.select(*self.key).distinct(), self.key, "left_semi").distinct()
         return readings.groupBy(*self.key).agg(
             F.count("*").alias("n_readings"),

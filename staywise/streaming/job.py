@@ -53,13 +53,8 @@ class StreamJob:
 
     def catch_up(self, files_per_batch: int = FILES_PER_BATCH) -> None:
         """Start from the saved progress, process everything that has arrived since, and stop."""
-        feeds = {}
+        feeds = {name: self._open_feed(name, files_per_batch) for name in self.feeds}
         queries = []
-        for name, needed in self.feeds.items():
-            files.make_folder(self.spark, f"{self.inbox}/{name}")
-            reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
-            reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-            feeds[name] = needed(reader.parquet(f"{self.inbox}/{name}"))
         try:
             for writer in self.writers(feeds):
                 queries.append(writer.trigger(availableNow=True).start())
@@ -69,6 +64,13 @@ class StreamJob:
             for query in queries:
                 query.stop()
 
+    def _open_feed(self, name: str, files_per_batch: int) -> DataFrame:
+        folder = f"{self.inbox}/{name}"
+        files.make_folder(self.spark, folder)
+        # By default Spark would skip a file that is a week older than the newest one.
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        return self.feeds[name](self.spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**options).parquet(folder))
+
     @classmethod
     def replay(cls, spark: SparkSession, source_dir: str) -> DataFrame:
         """Send the stored history, unchanged, through the job, as one does to prove it before it goes live.

@@ -1,3 +1,4 @@
+-- Daily summaries of the distinct vital sign readings that were stored within a day.
 SELECT stay_id, itemid, charttime::DATE AS chart_date, count(*) AS n_readings,
        min(valuenum) AS value_min, avg(valuenum) AS value_mean, max(valuenum) AS value_max
 FROM (

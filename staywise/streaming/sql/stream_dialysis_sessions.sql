@@ -1,3 +1,4 @@
+-- Haemodialysis observations grouped into sessions by breaks of over 12 hours.
 -- uses: haemodialysis_rows
 WITH instants AS (
     SELECT stay_id, charttime, count(*) AS copies,

@@ -44,7 +44,8 @@ class StandardFit:
     """Ridge regression on predictors standardised over the fitted rows."""
 
     def __init__(self, rows: pd.DataFrame, predictors: list[str], target: str, binary: bool = True):
-        self.names = [name for name in predictors if name != target and rows[name].nunique() > 1]
+        spreads = np.ptp(rows[list(predictors)].to_numpy(float), axis=0)
+        self.names = [name for name, spread in zip(predictors, spreads) if name != target and spread > 0]
         self.binary = binary
         y = rows[target].to_numpy(float)
         values = rows[self.names].to_numpy(float)

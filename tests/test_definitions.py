@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from staywise.cli import all_jobs
@@ -27,9 +29,17 @@ SKEW_AWARE = [
 ]
 
 
+@pytest.fixture(scope="module")
+def outputs(spark, medium, request) -> dict[str, Future]:
+    """The results of the selected jobs. They run side by side, since each mostly waits on small Spark stages."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "outputs" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, medium).toArrow(), JOBS[name]) for name in selected}
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition(run, medium, name):
-    assert_same_rows(run(JOBS[name], medium), defined(medium, name))
+def test_job_matches_its_definition(outputs, medium, name):
+    assert_same_rows(outputs[name].result(), defined(medium, name))
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)

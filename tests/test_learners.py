@@ -130,6 +130,12 @@ def test_missing_values_are_refused(spark):
         fit_ensembles(Design(frame, "stay_id", [SAMPLE]), ["glm"])
 
 
+def test_a_number_cannot_be_modelled_as_yes_or_no(spark):
+    design = Design(spark.createDataFrame(simulate(20)), "stay_id", [Sample(PREDICTORS, (Target("days"),))])
+    with pytest.raises(ValueError, match="days is modelled as yes/no"):
+        fit_ensembles(design, ["glm"])
+
+
 def test_unknown_learners_are_refused():
     with pytest.raises(ValueError, match="boosting"):
         fit_ensembles(None, ["glm", "boosting"])
