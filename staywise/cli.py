@@ -53,7 +53,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the whole study, or what an earlier run left unfinished."""
-    return Study(spark, options.source, options.output, options.config, options.learners).run(options.stop_after)
+    study = Study(spark, options.source, options.output, options.config, options.learners)
+    return study.run(options.stop_after).orderBy("stage_no")
 
 
 def run_effects(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -164,4 +165,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in sorted(all_jobs().items()):
             print(f"{name}: {job.__doc__.splitlines()[0]}")
     else:
-        options.action(SparkSession.getActiveSession() or build_session(options.master), options).show()
+        spark = SparkSession.getActiveSession() or build_session(options.master)
+        options.action(spark, options).show(truncate=40)

@@ -10,8 +10,10 @@ import numpy as np
 from staywise.learners.design import Design, Rows, Target
 from staywise.learners.forest import Forest
 from staywise.learners.hinge import Hinge, HingeSearch
-from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Learner, Mean, Profile, profile_samples
-from staywise.learners.regression import Lasso, Ridge
+from staywise.learners.lasso import Lasso
+from staywise.learners.learner import Learner, Mean
+from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile, profile_samples
+from staywise.learners.regression import Ridge
 from staywise.learners.training import Fit, Statistics, train
 
 LEARNERS = ("glm", "mean", "lasso", "forest", "hinge")
@@ -32,7 +34,7 @@ class Ensemble(Learner):
         names = list(members)
         self.weights = np.eye(len(names))[names.index("mean") if "mean" in names else 0]
         self.risks, self.risk = None, None
-        self.done = len(names) == 1 or not profile.count.all()
+        self.done = len(names) == 1 or not profile.spans_folds
 
     def measure(self, rows: Rows) -> Statistics:
         predictions = [member.predict(rows, held_out=True) for member in self.members.values()]
@@ -113,11 +115,3 @@ def _assemble(
     }
     fits = [member for ensemble in ensembles.values() for member in ensemble.members.values()]
     return ensembles, [*fits, search] if "hinge" in learners else fits
-
-
-def potential_outcomes(model: Learner, rows: Rows, treatment: str) -> tuple[np.ndarray, np.ndarray]:
-    """Predictions with a 0/1 predictor set to 1 and to 0, all else as observed."""
-    observed = model.fitted(rows)
-    opposite = model.predict(rows.shared(f"opposite of {treatment}", lambda: rows.flipped(treatment)))
-    treated = rows[treatment] == 1
-    return np.where(treated, observed, opposite), np.where(treated, opposite, observed)

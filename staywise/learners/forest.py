@@ -1,7 +1,7 @@
 """A random forest grown from histograms, one level of all trees per Spark pass.
 
 Each tree learns from a random half of the folds instead of a bootstrap sample. The trees that never saw a
-fold are then a forest of the other nine, so one forest gives both the out-of-fold and the final predictions.
+fold are then a forest of the other nine, so a single forest predicts every row out of fold.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import math
 import numpy as np
 
 from staywise.learners.design import FOLDS, Rows, Target
-from staywise.learners.profile import ALL_ROWS, Learner, Profile
+from staywise.learners.learner import Learner, Mean
+from staywise.learners.profile import ALL_ROWS, Profile
 from staywise.learners.training import Statistics
 
 TREES = 32
@@ -88,15 +89,17 @@ class Forest(Learner):
         return {"levels": levels, "leaves": leaves, "done": len(levels) == len(self.candidates)}
 
     def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
-        if not self.levels:
-            return self.profile.mean_of(self.target.name)[np.where(held_out, rows.fold, ALL_ROWS)]
-        binned = self._binned(rows)
+        """Only trees that never saw a row vote on it; without any, the mean stands in.
+
+        This is so whatever `held_out` says: trees recall their own rows, so their votes would shrink the
+        residuals and with them the standard errors of the effects.
+        """
         total, votes = np.zeros((2, len(rows.ids)))
         for tree in np.flatnonzero(~np.isnan(self.leaves[:, 0])):
-            own = np.flatnonzero(~self.folds[tree][rows.fold]) if held_out else np.arange(len(rows.ids))
-            total[own] += self.leaves[tree][self._nodes(tree, binned, own)]
-            votes[own] += 1
-        return np.divide(total, votes, out=np.full(len(total), np.nan), where=votes > 0)
+            unseen = np.flatnonzero(~self.folds[tree][rows.fold])
+            total[unseen] += self.leaves[tree][self._nodes(tree, self._binned(rows), unseen)]
+            votes[unseen] += 1
+        return np.divide(total, votes, out=Mean(self.profile, self.target).predict(rows, held_out), where=votes > 0)
 
     def _nodes(self, tree: int, binned: np.ndarray, own: np.ndarray) -> np.ndarray:
         node = np.zeros(len(own), np.intp)

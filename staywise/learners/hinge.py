@@ -7,7 +7,8 @@ from collections.abc import Sequence
 import numpy as np
 
 from staywise.learners.design import FOLDS, Rows, Target
-from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Learner, Profile, linear_scores
+from staywise.learners.learner import Learner, linear_scores
+from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile
 from staywise.learners.training import Fit, Statistics
 
 # Candidate knots in standard deviations from the centre. Each hinge opens toward its own tail.

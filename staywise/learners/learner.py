@@ -1,0 +1,53 @@
+"""What every learner offers, and the simplest one."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from staywise.learners.design import Rows, Target
+from staywise.learners.profile import ALL_ROWS, Profile
+from staywise.learners.training import Fit
+
+
+class Learner(Fit):
+    """A model of one target, learned on each of a sample's training sets."""
+
+    def __init__(self, profile: Profile, target: Target):
+        self.sample = profile.sample
+        self.profile = profile
+        self.target = target
+
+    def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
+        """Predict from all rows or, if `held_out`, from the folds other than each row's own.
+
+        NaN marks a prediction that had no rows to learn from.
+        """
+        raise NotImplementedError
+
+    def fitted(self, rows: Rows, held_out: bool = False) -> np.ndarray:
+        """`predict`, computed once per block however often it is asked for."""
+        return rows.shared(f"prediction {id(self)} {held_out}", lambda: self.predict(rows, held_out))
+
+    def potential_outcomes(self, rows: Rows, treatment: str, held_out: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Predictions with a 0/1 predictor set to 1 and to 0, all else as observed."""
+        observed = self.fitted(rows, held_out)
+        opposite = self.predict(rows.shared(f"opposite of {treatment}", lambda: rows.flipped(treatment)), held_out)
+        treated = rows[treatment] == 1
+        return np.where(treated, observed, opposite), np.where(treated, opposite, observed)
+
+
+def linear_scores(coefficients: np.ndarray, terms: np.ndarray, fit: int | np.ndarray) -> np.ndarray:
+    """The weighted sum of each row's terms, under one fit for all rows or under a fit of its own for each."""
+    if np.ndim(fit) == 0:
+        return coefficients[fit] @ terms
+    return (coefficients @ terms)[fit, np.arange(len(fit))]
+
+
+class Mean(Learner):
+    """Predicts the target's mean, which the profile already knows."""
+
+    done = True
+
+    def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
+        means = self.profile.mean_of(self.target.name)
+        return means[rows.fold] if held_out else np.full(len(rows.ids), means[ALL_ROWS])

@@ -1,4 +1,4 @@
-"""Column statistics of each training set, and the interface that all learners build on them."""
+"""Column statistics of each training set, from which all learners start."""
 
 from __future__ import annotations
 
@@ -58,6 +58,11 @@ class Profile(Fit):
     def size(self) -> int:
         return int(self.count[ALL_ROWS])
 
+    @property
+    def spans_folds(self) -> bool:
+        """Whether every fold leaves some rows to learn from."""
+        return bool(self.count.all())
+
     def mean_of(self, column: str) -> np.ndarray:
         """The column's mean in each training set; NaN in an empty one."""
         return np.where(self.count > 0, self.mean[:, self.columns.index(column)], np.nan)
@@ -106,38 +111,3 @@ def profile_samples(design: Design) -> list[Profile]:
     profiles = [Profile(number, sample) for number, sample in enumerate(design.samples)]
     train(design, profiles)
     return profiles
-
-
-class Learner(Fit):
-    """A model of one target, learned on each of a sample's training sets."""
-
-    def __init__(self, profile: Profile, target: Target):
-        self.sample, self.profile, self.target = profile.sample, profile, target
-
-    def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
-        """Predict from all rows or, if `held_out`, from the folds other than each row's own.
-
-        NaN marks a prediction that had no rows to learn from.
-        """
-        raise NotImplementedError
-
-    def fitted(self, rows: Rows) -> np.ndarray:
-        """`predict(rows)`, computed once per block however often it is asked for."""
-        return rows.shared(f"prediction {id(self)}", lambda: self.predict(rows))
-
-
-def linear_scores(coefficients: np.ndarray, terms: np.ndarray, fit: int | np.ndarray) -> np.ndarray:
-    """The weighted sum of each row's terms, under one fit for all rows or under a fit of its own for each."""
-    if np.ndim(fit) == 0:
-        return coefficients[fit] @ terms
-    return (coefficients @ terms)[fit, np.arange(len(fit))]
-
-
-class Mean(Learner):
-    """Predicts the target's mean, which the profile already knows."""
-
-    done = True
-
-    def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
-        means = self.profile.mean_of(self.target.name)
-        return means[rows.fold] if held_out else np.full(len(rows.ids), means[ALL_ROWS])

@@ -5,15 +5,11 @@ from __future__ import annotations
 import numpy as np
 
 from staywise.learners.design import FOLDS, Rows, Target
-from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Learner, Profile, linear_scores
+from staywise.learners.learner import Learner, linear_scores
+from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile
 from staywise.learners.training import Fit, Statistics
 
-# Candidate lasso penalties, in standard errors of the gradient of a predictor that is pure noise.
-PENALTY_STEPS = np.geomspace(6.0, 0.1, 12)
-MAX_SHRINKAGE_STEPS = 500
-STIFFNESS = 0.25
-OVER_RELAXATION = 1.7
-
+# From this many rows on, fits whose weights for a row differ by less than this factor share its curvature.
 LARGE_SAMPLE = 20_000
 WEIGHT_AGREEMENT = 1.15
 
@@ -23,6 +19,7 @@ class Regression(Learner):
 
     `beta[i]` holds its intercept and its slopes on the sample's standardised predictors. A predictor that is
     constant in a training set keeps slope 0 there, and a constant target is predicted as that constant.
+    `open` lists the fits that have not converged yet.
     """
 
     # A fit is finished when its step changes the weighted mean square of the linear predictor by less.
@@ -99,6 +96,7 @@ class Regression(Learner):
         return self.derivatives(rows, self.open)
 
     def advance(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> dict[str, object]:
+        """Step on from where the objective fell, and go halfway back from where it rose."""
         reached = loss + self.penalty(self.open)
         better = reached <= self.objective[self.open] * (1 + 1e-10)
         improved = self.open[better]
@@ -158,99 +156,6 @@ class Ridge(Regression):
         return -np.linalg.solve(self.curvature(fits, hessian), slope[:, :, None])[:, :, 0]
 
 
-class Lasso(Regression):
-    """Mean loss plus a penalty times the sum of absolute slopes.
-
-    `penalties` has one line of candidates per fit. The first pass settles on one of them by generalised
-    cross-validation, which needs only the fit's own training rows.
-    """
-
-    tolerance = 1e-6
-
-    def __init__(
-        self, profile: Profile, target: Target, sets: np.ndarray = TRAINING_SETS, penalties: np.ndarray | None = None
-    ):
-        super().__init__(profile, target, sets)
-        self.penalties = candidate_penalties(profile, target)[self.sets] if penalties is None else penalties
-
-    def penalty(self, fits: np.ndarray) -> np.ndarray:
-        return (self._thresholds(fits)[:, :, 0] * np.abs(self.beta[fits])).sum(1)
-
-    def step(self, fits: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        return _shrinkage_steps(self.beta[fits], gradient, hessian, self._thresholds(fits))[:, :, 0]
-
-    def advance(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> dict[str, object]:
-        if self.penalties.shape[1] > 1:
-            chosen = np.zeros(len(self.sets), int)
-            chosen[self.open] = self._best_candidates(loss, gradient, hessian)
-            self.penalties = np.take_along_axis(self.penalties, chosen[:, None], axis=1)
-        return super().advance(loss, gradient, hessian) | {"penalties": self.penalties}
-
-    def _thresholds(self, fits: np.ndarray) -> np.ndarray:
-        summed = self.profile.count[self.sets[fits], None] * self.penalties[fits]
-        return self.spread[fits, :, None] * summed[:, None, :]
-
-    def _best_candidates(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        """Around the intercept-only model, both losses are least-squares problems with a known total."""
-        steps = _shrinkage_steps(self.beta[self.open], gradient, hessian, self._thresholds(self.open))
-        n = self.profile.count[self.sets[self.open], None]
-        total = n / 2 if self.target.binary else loss[:, None]
-        residual = total + (steps * (gradient[:, :, None] + hessian @ steps / 2)).sum(1)
-        terms = 1 + np.count_nonzero(steps[:, 1:], axis=1)
-        return np.argmin(np.abs(residual) / np.maximum(1 - terms / n, 1e-9) ** 2, axis=1)
-
-
-def candidate_penalties(profile: Profile, target: Target) -> np.ndarray:
-    """Per training set, descending penalties around the level at which noise starts to enter the model."""
-    variance = profile.variance[:, profile.columns.index(target.name)]
-    return np.sqrt(variance / np.maximum(profile.count, 1))[:, None] * PENALTY_STEPS
-
-
-def _shrinkage_steps(beta: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """Solve L1-penalised quadratics by alternating a ridge solution with soft thresholding (ADMM; Boyd et al., 2011).
-
-    The result has one step per fit, coefficient and candidate penalty, like `thresholds`.
-    """
-    diagonal = np.einsum("fii->fi", hessian)
-    stiffness = STIFFNESS * np.where(diagonal > 0, diagonal, 1)[:, :, None]
-    inverse = np.linalg.inv(hessian + stiffness * np.eye(beta.shape[1]))
-    start = beta[:, :, None]
-    shrink = thresholds / stiffness
-    free = inverse @ (hessian @ start - gradient[:, :, None])
-    tie = inverse * stiffness.transpose(0, 2, 1)
-    sparse = start
-    pressure = (-gradient[:, :, None] / stiffness).clip(-shrink, shrink)
-    for _ in range(MAX_SHRINKAGE_STEPS):
-        change = free + tie @ (sparse - pressure) - sparse
-        moved = sparse + pressure + OVER_RELAXATION * change
-        pressure = np.minimum(np.maximum(moved, -shrink), shrink)
-        sparse = moved - pressure
-        if np.abs(change).max(initial=0) < 1e-6:
-            break
-    return sparse - start
-
-
-class CrossValidatedLasso(Fit):
-    """Picks the penalty with the lowest held-out loss. Train `path`, one lasso per candidate, before this."""
-
-    def __init__(self, profile: Profile, target: Target):
-        self.sample = profile.sample
-        self.candidates = candidate_penalties(profile, target)[ALL_ROWS]
-        self.path = [Lasso(profile, target, penalties=np.full((FOLDS + 1, 1), value)) for value in self.candidates]
-        self.penalty, self.coefficients = None, None
-
-    def measure(self, rows: Rows) -> Statistics:
-        held_out = rows.fold == TRAINING_SETS[:, None]
-        return (np.array([lasso.losses(rows, TRAINING_SETS)[1][held_out].sum() for lasso in self.path]),)
-
-    def advance(self, held_out_loss: np.ndarray) -> dict[str, object]:
-        best = held_out_loss.argmin()
-        profile = self.path[best].profile
-        intercept, *slopes = self.path[best].beta[ALL_ROWS]
-        at_the_means = intercept + profile.in_standard_units(profile.mean) @ slopes
-        return {"penalty": float(self.candidates[best]), "coefficients": [at_the_means, *slopes], "done": True}
-
-
 class Slopes(Fit):
     """Slopes of a finished `Ridge` per original unit, with standard errors from the inverse Hessian."""
 
@@ -265,7 +170,8 @@ class Slopes(Fit):
         return self.model.derivatives(rows, self.fit)[2:]
 
     def advance(self, hessian: np.ndarray) -> dict[str, object]:
-        model, (fit,) = self.model, self.fit
+        model = self.model
+        fit = self.fit[0]
         errors = np.sqrt(np.diag(np.linalg.inv(model.curvature(self.fit, hessian)[0])))
         terms = zip(model.profile.columns, model.beta[fit, 1:], errors[1:], model.profile.scale, model.free[fit, 1:])
         estimates = {name: (slope / scale, error / scale) for name, slope, error, scale, free in terms if free}

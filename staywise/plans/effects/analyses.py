@@ -24,11 +24,14 @@ RRT_PERIODS_DAYS = (1, 3, 5)
 RELIABLE_COVERAGE = 0.8
 
 
-def main_effects(tables: Tables, outcomes: Sequence[str], library: str, config: StudyConfig) -> DataFrame:
+def main_effects(
+    tables: Tables, outcomes: Sequence[str], library: str, config: StudyConfig, cross_fitted: bool = False
+) -> DataFrame:
     """The main cohort's grid for `outcomes`, straight from the source tables."""
     cohort = Cohort.configured(config)
     estimands = grid_of(config, cohort, outcomes)
-    return estimate_effects(model_stays(tables, cohort.predictors, outcomes), estimands, config.learners(library))
+    stays = model_stays(tables, cohort.predictors, outcomes)
+    return estimate_effects(stays, estimands, config.learners(library), cross_fitted)
 
 
 def regression_targeted_effects(
@@ -47,6 +50,16 @@ def base_ensemble_effects(spark: SparkSession, source_dir: str, config: StudyCon
     return effects.select("treatment", *STRATUM, "n", "psi", "se", "i_ci", "s_ci", *weights)
 
 
+def cross_fitted_effects(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Mortality effects with every stay predicted by regressions that never saw it.
+
+    In a small stratum a regression on dozens of confounders fits its own stays too well, and the intervals
+    come out too narrow. Beside `regression_targeted_effects`, these estimates show where that happens.
+    """
+    effects = main_effects(Source(spark, source_dir), ["mortality_in"], "regression", config, cross_fitted=True)
+    return effects.select("treatment", *STRATUM, "n", "psi", "se", "i_ci", "s_ci", "pvalue")
+
+
 def contrast_races(effects: DataFrame) -> DataFrame:
     """The non-White minus the White effect. The groups share no stay, so their variances add."""
     white, non_white = (max_where(F.col("race") == race, "psi") for race in RACE_SPLIT)

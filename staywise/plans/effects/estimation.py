@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from staywise.config import MAIN_COHORT, StudyConfig
 from staywise.functions.stats import confidence_interval, normal_p_value
 from staywise.learners.design import Design, Rows, Sample, Target
-from staywise.learners.ensemble import Ensemble, fit_ensembles, potential_outcomes
+from staywise.learners.ensemble import Ensemble, fit_ensembles
 from staywise.learners.profile import ALL_ROWS
 from staywise.operators.encoding import fill_with_means
 from staywise.operators.targeting import targeted_effects
@@ -92,17 +92,23 @@ def model_stays(tables: Tables, predictors: Sequence[str], others: Sequence[str]
     return fill_with_means(build_analysis(tables, modelled_columns(predictors, others)), predictors)
 
 
-def estimate_effects(stays: DataFrame, estimands: Sequence[Estimand], learners: Sequence[str]) -> DataFrame:
+def estimate_effects(
+    stays: DataFrame, estimands: Sequence[Estimand], learners: Sequence[str], cross_fitted: bool = False
+) -> DataFrame:
     """One row of `EFFECT_SCHEMA` per estimand, from stays without missing predictors.
 
     Only stays with a known outcome count. The outcome is scaled to [0, 1] by its range in the stratum, and
     the estimate is scaled back. Estimates and weights are null if an arm is empty or the outcome is constant.
+    If `cross_fitted`, each stay is predicted from the other folds only, which takes at least two folds.
     """
     effects_by_sample = _share_models(estimands, _incomplete_outcomes(stays, estimands))
     design = Design(stays, "stay_id", list(effects_by_sample))
     fitted = [
-        {effect: _Models(models[each.outcome.name], models[each.treatment]) for effect, each in effects.items()}
-        for effects, models in zip(effects_by_sample.values(), fit_ensembles(design, learners))
+        {
+            effect: _Models(models[estimand.outcome.name], models[estimand.treatment], cross_fitted)
+            for effect, estimand in effects.items()
+        }
+        for effects, models in zip(effects_by_sample.values(), fit_ensembles(design, learners, cross_fitted))
     ]
     scaled = targeted_effects(_initial_predictions(design, fitted), len(estimands)).drop("n")
     facts = [(effect, *estimands[effect].key, *models.facts()) for own in fitted for effect, models in own.items()]
@@ -120,16 +126,20 @@ class _Models(NamedTuple):
 
     outcome: Ensemble
     propensity: Ensemble
+    held_out: bool
 
     @property
     def estimable(self) -> bool:
-        return all(model.profile.varies(model.target.name)[ALL_ROWS] for model in self)
+        profile = self.outcome.profile
+        if self.held_out and not profile.spans_folds:
+            return False
+        return all(profile.varies(model.target.name)[ALL_ROWS] for model in (self.outcome, self.propensity))
 
     def facts(self) -> tuple:
         """The columns of `_MODEL_SCHEMA`, then the width of the outcome's range."""
         profile = self.outcome.profile
         treated = profile.total_of(self.propensity.target.name)
-        weights = [model.weights.tolist() if self.estimable else None for model in self]
+        weights = [model.weights.tolist() if self.estimable else None for model in (self.outcome, self.propensity)]
         low, high = profile.range_of(self.outcome.target.name)
         return profile.size, treated, list(self.outcome.members), *weights, high - low
 
@@ -139,12 +149,13 @@ def _initial_predictions(design: Design, fitted: Sequence[dict[int, _Models]]) -
     pairs = [[(effect, *models) for effect, models in own.items() if models.estimable] for own in fitted]
 
     def predict(sample: int, rows: Rows) -> Iterator[dict]:
-        for effect, outcome_model, propensity_model in pairs[sample]:
+        for effect, outcome_model, propensity_model, held_out in pairs[sample]:
             outcome, treatment = outcome_model.target.name, propensity_model.target.name
             low, high = outcome_model.profile.range_of(outcome)
-            unscaled = zip(("y", "q1", "q0"), (rows[outcome], *potential_outcomes(outcome_model, rows, treatment)))
-            columns = {"effect": effect, "a": rows[treatment], "g": propensity_model.fitted(rows)}
-            yield columns | {name: (values - low) / (high - low) for name, values in unscaled}
+            q1, q0 = outcome_model.potential_outcomes(rows, treatment, held_out)
+            unscaled = {"y": rows[outcome], "q1": q1, "q0": q0}
+            columns = {"effect": effect, "a": rows[treatment], "g": propensity_model.fitted(rows, held_out)}
+            yield columns | {name: (values - low) / (high - low) for name, values in unscaled.items()}
 
     predictions = design.score(predict, "effect int, a int, g double, y double, q1 double, q0 double")
     return predictions.withColumn("copies", F.lit(1))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from staywise.config import DEFAULT_CONFIG, StudyConfig
 from staywise.learners.design import Design, Rows, Sample, Target
-from staywise.learners.ensemble import fit_ensembles, potential_outcomes
+from staywise.learners.ensemble import fit_ensembles
+from staywise.learners.lasso import CrossValidatedLasso
 from staywise.learners.profile import ALL_ROWS, profile_samples
-from staywise.learners.regression import CrossValidatedLasso
 from staywise.learners.training import train
 from staywise.plans.analysis.strata import ALL_RACES, STRATUM_SCHEMA, strata_of
 from staywise.plans.effects.estimation import Cohort, model_stays
@@ -51,7 +51,7 @@ def counterfactual_predictions(spark: SparkSession, source_dir: str, config: Stu
     def predict(_: int, rows: Rows) -> Iterator[dict]:
         for outcome, model in models.items():
             for treatment in treatments:
-                q1, q0 = potential_outcomes(model, rows, treatment)
+                q1, q0 = model.potential_outcomes(rows, treatment)
                 yield {"outcome": outcome, "treatment": treatment, "stay_id": rows.ids, "q1": q1, "q0": q0}
 
     return design.score(predict, "outcome string, treatment string, stay_id bigint, q1 double, q0 double")

@@ -22,16 +22,18 @@ Result = TypeVar("Result")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 6
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM never compiles a longer method, and the widest projections would generate one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression doubles the time to build a wide plan.
+    # Recording the Python call site of every column expression slows down building a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply only where the cluster has made no choice of its own. No result depends on them.
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and the widest projections would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The streams never drop a late row, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,9 +43,13 @@ SESSION_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's settings; without `master`, spark-submit chooses the cluster."""
-    builder = SparkSession.builder.appName("staywise").config(map=SESSION_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session tuned for the library; without `master`, spark-submit chooses the cluster."""
+    builder = SparkSession.builder.appName("staywise").config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 @functools.cache

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.operators.skew import join_owner
+from staywise.session import literal_table
 from staywise.sources import files
 from staywise.sources.schemas import fields
 
@@ -95,8 +96,10 @@ class KeyedTable:
         return rows.join(keys, self.key, how) if self.unique_key else join_owner(rows, keys, self.key, how)
 
     def _load(self, versions: list[Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _deleted boolean, _version int")
-        return reader.parquet(*(version.path for version in versions))
+        schema = f"{self.schema}, _deleted boolean, _version int"
+        if not versions:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
 
     def _write(self, label: str, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         number = 1 + max((version.number for version in self._attempts()), default=0)

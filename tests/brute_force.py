@@ -74,6 +74,18 @@ class StandardFit:
         return expit(score) if self.binary else score
 
 
+class CrossFit:
+    """Predicts each row by the standard fit of the other folds."""
+
+    def __init__(self, rows: pd.DataFrame, predictors: list[str], target: str, binary: bool = True):
+        fold = rows.stay_id % 10
+        self.fits = {number: StandardFit(rows[fold != number], predictors, target, binary) for number in set(fold)}
+
+    def __call__(self, rows: pd.DataFrame) -> np.ndarray:
+        fold = rows.stay_id.to_numpy() % 10
+        return sum(np.where(fold == number, fit(rows), 0) for number, fit in self.fits.items())
+
+
 class BaseEnsemble:
     """Regression and the mean, weighted by ten-fold cross-validation."""
 

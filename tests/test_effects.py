@@ -41,6 +41,21 @@ def test_base_ensemble_effects(run, small):
     assert_estimates(run(analyses.base_ensemble_effects, small), expected)
 
 
+def test_cross_fitted_effects(run, medium):
+    expected = effect_grid(*study_frame(medium), ["mortality_in"], brute_force.CrossFit)
+    assert_estimates(run(analyses.cross_fitted_effects, medium), expected)
+
+
+def test_strata_add_up(run, medium):
+    """The separate risk ranges make up the whole scale, and the two race groups make up everyone."""
+    effects = by_key(run(analyses.regression_targeted_effects, medium).to_pylist())
+    white, non_white, everyone = (
+        np.array([effects[(outcome, "mv_elig", race, *risk)]["n"] for risk in RANGES])
+        for outcome, race in [("mortality_in", "white"), ("mortality_in", "non-white"), ("blood_yes", "all")]
+    )
+    assert (white + non_white == everyone).all() and everyone[:4].sum() == everyone[4]
+
+
 def test_race_contrasts(run, small):
     effects = by_key(regression_grid(small))
     expected = []

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staywise.config import StudyConfig
 from staywise.plans.analysis.table import model_inputs
-from staywise.session import literal_table, materialize, scratch_folder, scratch_root
+from staywise.session import SQL_DEFAULTS, build_session, literal_table, materialize, scratch_folder, scratch_root
 from staywise.sources import keyed_table
 from staywise.sources.csv import read_csv, replace_csv, write_csv
 from staywise.sources.keyed_table import KeyedTable
@@ -159,6 +159,14 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert scratch_folder(spark, "report").startswith(str(root))
 
 
+def test_tuning_applies_only_where_nothing_was_chosen(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.set(name, "9000")
+    assert build_session().conf.get(name) == "9000"
+    spark.conf.unset(name)
+    assert build_session().conf.get(name) == SQL_DEFAULTS[name]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
