@@ -25,8 +25,9 @@ from staywise.sources import files
 from staywise.sources.csv import read_csv, replace_csv
 from staywise.sources.sql_file import PLACEHOLDERS, export_sql_file, publish_views
 from staywise.sources.tables import Source, replace_table
-from staywise.streaming.chart import CodeStatus, DailyVitals, LabMinima
+from staywise.streaming.chart import CodeStatus, DailyVitals
 from staywise.streaming.infusions import FirstDayInsulin, FluidAlerts
+from staywise.streaming.labs import LabMinima
 from staywise.streaming.treatments import DialysisSessions, TreatmentEligibility
 
 STREAMS = {

@@ -52,10 +52,9 @@ def icd_translation_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = Source(spark, source_dir)
     targets = crosswalk_pairs(tables).groupBy(F.col("icd9_code").alias("icd_code")).agg(F.count("*").alias("n_targets"))
     problem = F.when(F.col("n_targets") == 0, "unmapped").otherwise("ambiguous")
+    diagnoses = tables["diagnoses_icd"].where("icd_version = 9 AND icd_code IS NOT NULL")
     return (
-        tables["diagnoses_icd"]
-        .where("icd_version = 9 AND icd_code IS NOT NULL")
-        .join(targets, "icd_code", "left")
+        join_owner(diagnoses, targets, "icd_code", "left")
         .fillna({"n_targets": 0})
         .where("n_targets != 1")
         .groupBy("icd_code", problem.alias("problem"), "n_targets")

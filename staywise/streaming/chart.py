@@ -1,4 +1,4 @@
-"""Streams of the bedside chart and the laboratory."""
+"""Streams of the bedside chart."""
 
 from __future__ import annotations
 
@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from staywise.functions.flags import first_match
 from staywise.functions.time import plus_hours
 from staywise.plans.features.code_status import first_and_last_status, status_entries
-from staywise.plans.features.labs import ANALYTE_ITEMS, inpatient_results
 from staywise.plans.features.vitals import READING, vital_entries
 from staywise.session import materialize
 from staywise.sources.tables import Tables
@@ -74,29 +72,6 @@ class DailyVitals(StreamJob):
         )
 
 
-class LabMinima(StreamJob):
-    """Each admission's lowest cortisol and haemoglobin. A result counts once, however often it is delivered."""
-
-    feeds = {"labevents": lambda rows: inpatient_results(rows).where("valuenum IS NOT NULL")}
-    key = ["hadm_id", "analyte"]
-    schema = "hadm_id bigint, analyte string, n_results bigint, value_min double, min_charttime timestamp_ntz"
-
-    def writers(self, feeds: Tables) -> list[DataStreamWriter]:
-        analyte = first_match((F.col("itemid").isin(items), name) for name, items in ANALYTE_ITEMS.items())
-        lowest = F.min(F.struct("valuenum", "charttime"))
-        minima = (
-            feeds["labevents"]
-            .dropDuplicates(["labevent_id"])
-            .groupBy("hadm_id", analyte.alias("analyte"))
-            .agg(
-                F.count("*").alias("n_results"),
-                lowest["valuenum"].alias("value_min"),
-                lowest["charttime"].alias("min_charttime"),
-            )
-        )
-        return [upsert_into(minima, self.table)]
-
-
 def stream_code_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the chart through `CodeStatus` and return the table that it leaves."""
     return CodeStatus.replay(spark, source_dir)
@@ -105,8 +80,3 @@ def stream_code_status(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_daily_vitals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replay the chart through `DailyVitals` and return the table that it leaves."""
     return DailyVitals.replay(spark, source_dir)
-
-
-def stream_lab_minima(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the laboratory results through `LabMinima` and return the table that it leaves."""
-    return LabMinima.replay(spark, source_dir)

@@ -18,6 +18,7 @@ SKEW_AWARE = [
     "code_status_changes",
     "feature_table_refresh",
     "first_day_fio2",
+    "icd_translation_gaps",
     "in_stay_treatment_exposure",
     "risk_score_calibration",
     "sepsis_diagnosis_extract",
@@ -25,6 +26,7 @@ SKEW_AWARE = [
     "stream_dialysis_sessions",
     "stream_first_day_insulin",
     "stream_fluid_alerts",
+    "stream_lab_minima",
     "ventilation_episodes",
 ]
 

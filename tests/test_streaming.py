@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from staywise.sources.keyed_table import KeyedTable
-from staywise.streaming.chart import CodeStatus, DailyVitals, LabMinima
+from staywise.streaming.chart import CodeStatus, DailyVitals
 from staywise.streaming.infusions import FirstDayInsulin, FluidAlerts
+from staywise.streaming.labs import LabMinima
 from staywise.streaming.treatments import DialysisSessions, TreatmentEligibility
 from tests.support import at, stay, write_rows, write_source
 
@@ -24,7 +25,7 @@ def deliver(spark, tmp_path):
             write_rows(Path(tmp_path, "inbox", name, f"{uuid.uuid4().hex}.parquet"), name, rows)
         job = job_type(spark, source, str(tmp_path / "inbox"), str(tmp_path / "output"))
         job.catch_up()
-        return sorted(map(tuple, job.result().collect()))
+        return sorted(job.result().collect())
 
     return run
 
@@ -33,6 +34,15 @@ def status(hour: int, value: str | None) -> dict:
     return {"stay_id": 1, "itemid": 223758, "charttime": at(hours=hour), "value": value}
 
 
+def pulse(value: float, delay: float | None) -> dict:
+    times = {"charttime": at(), "storetime": delay and at(hours=delay)}
+    return {"stay_id": 1, "itemid": 230101, "valuenum": value} | times
+
+
+def cortisol(number: int, value: float) -> dict:
+    return {"labevent_id": number, "hadm_id": 1, "itemid": 50909, "charttime": at(days=-number), "valuenum": value}
+
+
 def dialysis(*hours: float) -> list[dict]:
     return [{"stay_id": 1, "charttime": at(hours=hour), "dialysis_type": "CRRT"} for hour in hours]
 
@@ -46,10 +56,17 @@ def test_a_late_entry_becomes_the_first_status(deliver):
 
 @pytest.mark.parametrize("saved_first", [True, False])
 @pytest.mark.parametrize(
-    ("job_type", "rows"),
-    [(CodeStatus, {"chartevents": [status(0, "DNR")]}), (DialysisSessions, {"rrt_events": dialysis(0)})],
+    ("job_type", "table", "first", "second"),
+    [
+        (CodeStatus, "chartevents", status(0, "DNR"), status(0, "DNR")),
+        (DailyVitals, "chartevents", pulse(80, 1), pulse(90, 1)),
+        (LabMinima, "labevents", cortisol(1, 4), cortisol(2, 9)),
+        (DialysisSessions, "rrt_events", *dialysis(0, 0)),
+    ],
 )
-def test_a_crash_inside_a_batch_neither_loses_nor_repeats_it(deliver, monkeypatch, job_type, rows, saved_first):
+def test_a_crash_inside_a_batch_neither_loses_nor_repeats_it(
+    deliver, monkeypatch, job_type, table, first, second, saved_first
+):
     merge = KeyedTable.merge
 
     def crash(*arguments):
@@ -59,20 +76,12 @@ def test_a_crash_inside_a_batch_neither_loses_nor_repeats_it(deliver, monkeypatc
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
         patch.setattr(KeyedTable, "merge", crash)
-        deliver(job_type, **rows)
-    assert [row[-1] for row in deliver(job_type, **rows)] == [2]
+        deliver(job_type, **{table: [first]})
+    (row,) = deliver(job_type, **{table: [second]})
+    assert [count for name, count in row.asDict().items() if name.startswith("n_")] == [2]
 
 
 def test_resent_vitals_count_once_and_late_ones_are_set_aside(spark, deliver, tmp_path):
-    def pulse(value: float, delay: float | None) -> dict:
-        return {
-            "stay_id": 1,
-            "itemid": 230101,
-            "charttime": at(),
-            "valuenum": value,
-            "storetime": delay and at(hours=delay),
-        }
-
     assert deliver(DailyVitals, chartevents=[pulse(200, 24.01)]) == []
     deliver(DailyVitals, chartevents=[pulse(80, 1)])
     found = deliver(DailyVitals, chartevents=[pulse(80, 2), pulse(90, 24), pulse(100, None)])
@@ -81,10 +90,7 @@ def test_resent_vitals_count_once_and_late_ones_are_set_aside(spark, deliver, tm
 
 
 def test_a_redelivered_result_counts_once(deliver):
-    def cortisol(number: int, value: float) -> dict:
-        return {"labevent_id": number, "hadm_id": 1, "itemid": 50909, "charttime": at(days=-number), "valuenum": value}
-
-    deliver(LabMinima, labevents=[cortisol(1, 4), cortisol(2, 9)])
+    deliver(LabMinima, labevents=[cortisol(1, 4), cortisol(2, 9), cortisol(2, 9)])
     assert deliver(LabMinima, labevents=[cortisol(1, 4), cortisol(3, 4)]) == [(1, "cortisol", 3, 4, at(days=-3))]
 
 
