@@ -26,7 +26,7 @@ def ordinal_encode(rows: DataFrame, columns: Sequence[str], max_inline: int = MA
         known = {name: sorted(label for column, label in found if column == name) for name in columns}
         places = {name: F.array_position(text_array(known[name]), F.col(name)).cast("int") for name in columns}
         return rows.withColumns(places)
-    ranked = OrderedGroups.of(labels, ["_column"], ["_label"]).sum_before("_before", F.lit(1)).result()
+    ranked = OrderedGroups.of(labels, ["_column"], ["_label"]).sum_before(_before=F.lit(1)).result()
     encoded = rows
     for name in columns:
         codes = ranked.where(F.col("_column") == name).select(F.col("_label").alias(name), "_before")

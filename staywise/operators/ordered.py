@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 import math
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywise.operators.skew import hot_key_rows
+from staywise.functions import named, struct_of
+from staywise.operators.skew import find_hot_keys, hot_key_rows, is_small
 from staywise.session import materialize
 
 MAX_SLICES = 20_000
@@ -41,51 +44,70 @@ class OrderedGroups:
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    sliced: bool
+    slices: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Measure the groups and choose the plan. `order` must tell the rows of a group apart."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], measure: DataFrame | None = None
+    ) -> OrderedGroups:
+        """Measure the groups and choose the plan. `order` must tell the rows of a group apart.
+
+        `measure` holds the keys of a cheaper table whose groups are at least as large, such as the input of
+        an aggregation. If none of them is hot, `rows` need not be computed ahead of time.
+        """
+        groups = cls(rows, tuple(keys), tuple(order))
+        if is_small(rows) or (measure is not None and not find_hot_keys(measure, measure.columns)):
+            return groups
         spark = rows.sparkSession
         rows = materialize(rows)
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
+        largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
         limit = hot_key_rows(spark)
-        sliced = (largest or 0) > limit
-        if sliced:
-            slices = min(max(math.ceil(total / limit), spark.sparkContext.defaultParallelism), MAX_SLICES)
-            ranged = rows.repartitionByRange(slices, *keys, *order)
+        if not total or largest <= limit:
+            return replace(groups, rows=rows)
+        slices = min(max(math.ceil(total / limit), spark.sparkContext.defaultParallelism), MAX_SLICES)
+        return replace(groups, rows=rows, slices=slices).ordered_by(order)
+
+    def ordered_by(self, order: Sequence[str]) -> OrderedGroups:
+        """The same groups, for scans in the given order."""
+        rows = self.rows
+        if self.slices:
+            ranged = rows.repartitionByRange(self.slices, *self.keys, *order)
             rows = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-        return cls(rows, tuple(keys), tuple(order), sliced)
+        return replace(self, rows=rows, order=tuple(order))
 
-    def sum_before(self, name: str, value: Column) -> OrderedGroups:
-        """Add the sum of `value` over the group's earlier rows; 0 on its first row."""
-        scanned = self._scan(name, F.sum, value, lambda own, carried: F.zeroifnull(own) + F.zeroifnull(carried))
-        return replace(self, rows=scanned.withColumn(name, F.zeroifnull(name)))
+    def sum_before(self, **values: Column) -> OrderedGroups:
+        """Add, under each name, the sum of the value over the group's earlier rows; 0 on its first row."""
+        return self._scan(values, F.sum, lambda *parts: functools.reduce(operator.add, map(F.zeroifnull, parts)))
 
-    def max_before(self, name: str, value: Column) -> OrderedGroups:
-        """Add the maximum of `value` over the group's earlier rows; null on its first row."""
-        return replace(self, rows=self._scan(name, F.max, value, F.greatest))
+    def max_before(self, **values: Column) -> OrderedGroups:
+        """Add, under each name, the maximum of the value over the group's earlier rows; null on its first row."""
+        return self._scan(values, F.max, lambda *parts: functools.reduce(F.greatest, parts))
 
     def result(self) -> DataFrame:
         return self.rows.drop("_slice")
 
-    def _scan(self, name: str, aggregate: Callable, value: Column, combine: Callable) -> DataFrame:
-        if not self.sliced:
-            return self.rows.withColumn(name, aggregate(value).over(_earlier(self.keys, self.order)))
-        part = (*self.keys, "_slice")
-        totals = self.rows.groupBy(*part).agg(aggregate(value).alias("_total"))
+    def _scan(self, values: dict[str, Column], aggregate: Callable, combine: Callable) -> OrderedGroups:
+        """`combine` gets a row's aggregate within its slice and, if there are slices, that of the earlier ones."""
+        part = (*self.keys, "_slice") if self.slices else self.keys
+        own = {name: aggregate(value).over(_earlier(part, self.order)) for name, value in values.items()}
+        if not self.slices:
+            return replace(self, rows=self.rows.withColumns({name: combine(own[name]) for name in values}))
+
+        totals = self.rows.groupBy(*part).agg(*named({name: aggregate(value) for name, value in values.items()}))
+        earlier_slices = _earlier(self.keys, ["_slice"])
         carried = totals.select(
             F.struct(*part).alias("_part"),
-            aggregate("_total").over(_earlier(self.keys, ["_slice"])).alias("_carried"),
-        ).where("_carried IS NOT NULL")
+            struct_of({name: aggregate(name).over(earlier_slices) for name in values}).alias("_carried"),
+            F.count("*").over(earlier_slices).alias("_continues"),
+        ).where("_continues > 0")
         # Only the first group of a slice can continue an earlier one: at most MAX_SLICES rows are carried.
-        return (
-            self.rows.withColumn(name, aggregate(value).over(_earlier(part, self.order)))
+        rows = (
+            self.rows.withColumns(own)
             .join(F.broadcast(carried), F.struct(*part) == F.col("_part"), "left")
-            .withColumn(name, combine(F.col(name), F.col("_carried")))
-            .drop("_part", "_carried")
+            .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in values})
+            .drop("_part", "_carried", "_continues")
         )
+        return replace(self, rows=rows)
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str]):

@@ -50,7 +50,7 @@ def exact_quantiles(
         .groupBy(*keys, "_n", "_p", slot.alias("_slot"))
         .agg(F.count("*").alias("_count"), nearest.alias("_value"))
     )
-    ranked = OrderedGroups.of(counted, [*keys, "_p"], ["_slot"]).sum_before("_before", F.col("_count")).result()
+    ranked = OrderedGroups.of(counted, [*keys, "_p"], ["_slot"]).sum_before(_before=F.col("_count")).result()
     found = ranked.groupBy(*keys).agg(*named({name: _interpolated(p) for name, p in quantiles.items()}))
     return groups.drop("_n", "_brackets").join(found, list(keys), "left")
 
@@ -77,7 +77,7 @@ def score_tallies(rows: DataFrame, keys: Sequence[str], score: str, event: str)
     """Per group and distinct score: `n` rows, `events` among them, and `lower_non_events` with a lower score."""
     tallies = rows.groupBy(*keys, score).agg(F.count("*").alias("n"), F.sum(event).alias("events"))
     ordered = OrderedGroups.of(tallies, keys, [score])
-    return ordered.sum_before("lower_non_events", F.col("n") - F.col("events")).result()
+    return ordered.sum_before(lower_non_events=F.col("n") - F.col("events")).result()
 
 
 def area_under_curve() -> Column:

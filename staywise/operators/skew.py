@@ -33,7 +33,7 @@ def join_owner(
     keys = [on] if isinstance(on, str) else list(on)
     measure = events if measure is None else measure
     # Few events cannot overload a task, and few owners are broadcast by Spark, so that no event is shuffled.
-    hot = {} if _is_small(measure) or _is_small(owners) else find_hot_keys(measure, keys)
+    hot = {} if is_small(measure) or is_small(owners) else find_hot_keys(measure, keys)
     if not hot:
         return events.join(owners, keys, how)
     if events.select(*keys).dtypes != owners.select(*keys).dtypes:
@@ -52,7 +52,7 @@ def find_hot_keys(events: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(sizes.orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
 
 
-def _is_small(frame: DataFrame) -> bool:
+def is_small(frame: DataFrame) -> bool:
     """Whether Spark's own estimate of the frame's size is within the session's limit for broadcasts."""
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions import named
@@ -26,8 +26,8 @@ def merge_intervals(
     """
     by_start = intervals.groupBy(key, start).agg(F.max(end).alias(end), F.sum(count).alias(count))
     opens = F.col("_reach").isNull() | (F.col(start) > plus_hours("_reach", max_gap_hours))
-    scanned = OrderedGroups.of(by_start, [key], [start]).max_before("_reach", F.col(end))
-    numbered = scanned.sum_before("_opened", flag(opens)).result()
+    scanned = OrderedGroups.of(by_start, [key], [start]).max_before(_reach=F.col(end))
+    numbered = scanned.sum_before(_opened=flag(opens)).result()
     return numbered.groupBy(key, (F.col("_opened") + flag(opens)).cast("int").alias("episode_no")).agg(
         F.min(start).alias(start),
         F.max(end).alias(end),
@@ -43,8 +43,8 @@ def value_periods(entries: DataFrame, key: str, time: str, value: str) -> DataFr
     """
     distinct = entries.select(key, time, value).where(F.col(value).isNotNull()).distinct()
     opens = ~F.col("_previous")[value].eqNullSafe(F.col(value))
-    scanned = OrderedGroups.of(distinct, [key], [time, value]).max_before("_previous", F.struct(time, value))
-    numbered = scanned.sum_before("_opened", flag(opens)).result()
+    scanned = OrderedGroups.of(distinct, [key], [time, value]).max_before(_previous=F.struct(time, value))
+    numbered = scanned.sum_before(_opened=flag(opens)).result()
     # The entry that opens a period also closes the one before, so it is sent to both.
     reached = F.sequence(F.greatest("_opened", F.lit(1)), F.col("_opened") + flag(opens))
     closes = opens & (F.col("period_no") == F.col("_opened"))
@@ -71,7 +71,7 @@ def window_sums(
 ) -> DataFrame:
     """Sum `measures` over the events of a key that lie strictly inside `window`, counted from each anchor.
 
-    Returns one row per distinct (`key`, `anchor_time`); sums over no events are null.
+    Returns one row per distinct (`key`, `anchor_time`); sums over no events are 0.
 
     A range join would pair every anchor of a key with every event. Here time is cut into blocks as long as
     the window, so that each window is the tail of one block plus the head of the next. Running sums from
@@ -90,13 +90,20 @@ def window_sums(
     head = {"_block": block_of(begins) + length, "_at": begins + (length - 1), "_tail": False}
     probes = anchors.select(key, anchor_time, rows_of([tail, head]))
 
-    totals = named({name: F.sum(name) for name in measures})
-    instants = readings.unionByName(probes, allowMissingColumns=True)
-    instants = instants.groupBy(key, "_block", "_at", "_tail", anchor_time).agg(*totals)
-    block = Window.partitionBy(key, "_block")
-    later = block.orderBy(F.desc("_at"))
-    earlier = block.orderBy("_at")
-    halves = {
-        name: F.when(F.col("_tail"), F.sum(name).over(later)).otherwise(F.sum(name).over(earlier)) for name in measures
-    }
-    return instants.withColumns(halves).where("_tail IS NOT NULL").groupBy(key, anchor_time).agg(*totals)
+    instants = (
+        readings.unionByName(probes, allowMissingColumns=True)
+        .groupBy(key, "_block", "_at", "_tail", anchor_time)
+        .agg(*named({name: F.sum(name) for name in measures}))
+        .withColumn("_countdown", -F.col("_at"))
+    )
+    # Events have no `_tail`, so in either direction they sort before a probe at the same instant.
+    blocks = (
+        OrderedGroups.of(
+            instants, [key, "_block"], ["_at", "_tail"], measure=events.select(key).union(anchors.select(key))
+        )
+        .sum_before(**{f"_{name}_until": F.col(name) for name in measures})
+        .ordered_by(["_countdown", "_tail"])
+        .sum_before(**{f"_{name}_from": F.col(name) for name in measures})
+    )
+    totals = {name: F.expr(f"sum(if(_tail, `_{name}_from`, `_{name}_until`))") for name in measures}
+    return blocks.result().where("_tail IS NOT NULL").groupBy(key, anchor_time).agg(*named(totals))

@@ -42,9 +42,9 @@ def stay_fio2(tables: Tables) -> DataFrame:
     """Blood gases are known by patient only, so they are matched to a stay by the time of its admission."""
     stays = tables["icustay_detail"]
     reading = F.coalesce("fio2", "fio2_chartevents")
-    measures = {"n_readings": present(reading), "total": reading}
+    measures = {"n_samples": F.lit(1), "n_readings": present(reading), "total": reading}
     sums = window_sums(tables["blood_gas"], stays, "subject_id", "charttime", "admittime", FIRST_DAY, measures)
-    sampled = join_owner(stays, sums.where("n_readings IS NOT NULL"), ["subject_id", "admittime"])
+    sampled = join_owner(stays, sums.where("n_samples > 0"), ["subject_id", "admittime"])
     return sampled.select("stay_id", "n_readings", F.try_divide("total", "n_readings").alias("fio2_mean_24h"))
 
 

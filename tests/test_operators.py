@@ -53,7 +53,7 @@ def test_copies_of_one_row_are_spread_over_tasks(spark):
 def test_a_hot_group_is_cut_into_slices(spark, as_if_large):
     groups = OrderedGroups.of(spark.range(120).selectExpr("if(id < 100, NULL, 1) AS owner", "id"), ["owner"], ["id"])
     assert max(row["count"] for row in groups.rows.groupBy("_slice").count().collect()) < 10
-    rows = groups.sum_before("total", F.col("id")).max_before("last", F.col("id")).result().collect()
+    rows = groups.sum_before(total=F.col("id")).max_before(last=F.col("id")).result().collect()
     for row in rows:
         earlier = range(100 if row.owner else 0, row.id)
         assert (row.total, row.last) == (sum(earlier), max(earlier, default=None))
@@ -96,7 +96,7 @@ def test_value_periods(spark, both_plans):
     assert tuples(value_periods(frame, "owner", "seen", "status")) == sorted(expected, key=repr)
 
 
-def test_window_sums(spark):
+def test_window_sums(spark, both_plans):
     """A window a few microseconds long puts events on every border of windows and blocks, also before 1970."""
     draw = random.Random(2)
     window = (timedelta(microseconds=-2), timedelta(microseconds=6))
@@ -106,15 +106,11 @@ def test_window_sums(spark):
 
     events = [(key, moment(), draw.randrange(1, 99)) for key in KEYS * 2]
     anchors = [(key, moment()) for key in [*KEYS, 5]]
-    expected = [
-        (
-            key,
-            anchor,
-            sum(value for owner, time, value in events if owner == key and window[0] < time - anchor < window[1])
-            or None,
-        )
-        for key, anchor in set(anchors)
-    ]
+
+    def total(key, anchor) -> int:
+        return sum(value for owner, time, value in events if owner == key and window[0] < time - anchor < window[1])
+
+    expected = [(*anchor, total(*anchor)) for anchor in set(anchors)]
     sums = window_sums(
         literal_table(spark, events, "owner int, seen timestamp_ntz, value int"),
         literal_table(spark, anchors, "owner int, anchor timestamp_ntz"),
