@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -166,5 +167,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in sorted(all_jobs().items()):
             print(f"{name}: {job.__doc__.splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+        logging.getLogger(staywise.__name__).setLevel(logging.INFO)
         spark = SparkSession.getActiveSession() or build_session(options.master)
         options.action(spark, options).show(truncate=40)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 import pickle
 from collections import defaultdict
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from staywise.learners.design import Design, Rows
 
+logger = logging.getLogger(__name__)
+
 Statistics = tuple[np.ndarray, ...]
 
 MAX_PASSES = 100
@@ -44,10 +47,11 @@ class Fit:
 
 def train(design: Design, fits: Sequence[Fit]) -> None:
     """Scan `design` until every fit is done. Finished fits drop out of later passes."""
-    for _ in range(MAX_PASSES):
+    for number in range(1, MAX_PASSES + 1):
         pending = [fit for fit in fits if not fit.done]
         if not pending:
             return
+        logger.debug("pass %d over %d partitions for %d models", number, design.partitions, len(pending))
         shipped = design.spark.sparkContext.broadcast(cloudpickle.dumps(pending))
         try:
             updates = _one_pass(design, shipped, len(pending)).collect()

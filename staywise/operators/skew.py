@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
 HOT_KEY_ROWS = "spark.staywise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -38,6 +41,7 @@ def join_owner(
         return events.join(owners, keys, how)
     if events.select(*keys).dtypes != owners.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides to be salted alike")
+    logger.info("salting %d hot values of %s, the largest with %d rows", len(hot), keys, max(hot.values()))
     spark = events.sparkSession
     needed = max(math.ceil(max(hot.values()) / hot_key_rows(spark)), spark.sparkContext.defaultParallelism)
     salts = F.when(F.xxhash64(*keys).isin(list(hot)), min(needed, MAX_SALTS)).otherwise(1)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
 
@@ -29,6 +30,8 @@ from staywise.session import concurrently, literal_table, materialize, scratch_f
 from staywise.sources.keyed_table import KeyedTable
 from staywise.sources.tables import Source
 
+logger = logging.getLogger(__name__)
+
 
 def progress_table(spark: SparkSession, folder: str, cohort: Cohort, learners: Sequence[str]) -> KeyedTable:
     """The saved estimates. Each set of confounders and learners has its own, so a resumed run never mixes them."""
@@ -60,6 +63,7 @@ def complete_grid(
         number, batch = numbered
         effects = estimate_effects(stays, batch, learners).withColumn("saved_in_run", F.lit(run))
         progress.merge(effects.coalesce(1), f"run-{run}-batch-{number}")
+        logger.info("saved batch %d of %d, with %d estimates, to %s", number, len(batches), len(batch), progress.path)
 
     concurrently(progress.spark, finish, enumerate(list(batches.values())[:max_batches], start=1))
     wanted = literal_table(progress.spark, [estimand.key for estimand in estimands], EFFECT_KEY_SCHEMA)

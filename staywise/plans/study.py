@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,8 @@ from staywise.sources.csv import read_csv, replace_csv
 from staywise.sources.keyed_table import KeyedTable
 from staywise.sources.tables import Source, replace_table
 
+logger = logging.getLogger(__name__)
+
 MANIFEST_SCHEMA = "stage string, stage_no int, row_count bigint, finished_in_run int"
 
 Stage = Callable[[str], DataFrame]
@@ -62,8 +65,11 @@ class Study:
 
         def finish(stage: tuple[str, Stage]) -> None:
             name, build = stage
-            entry = (name, names.index(name) + 1, build(self.path(name)).count(), run)
+            logger.info("starting stage %s", name)
+            row_count = build(self.path(name)).count()
+            entry = (name, names.index(name) + 1, row_count, run)
             self.manifest.merge(literal_table(self.spark, [entry], MANIFEST_SCHEMA), name)
+            logger.info("finished stage %s with %d rows", name, row_count)
 
         for phase in phases:
             concurrently(self.spark, finish, [stage for stage in phase.items() if stage[0] in due])

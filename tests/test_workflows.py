@@ -142,6 +142,11 @@ def test_list_command(capsys):
     assert len(capsys.readouterr().out.splitlines()) == len(all_jobs())
 
 
+def test_every_job_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in catalogue] == []
+
+
 def test_job_command(spark, small, tmp_path):
     command("job", "risk_strata", source=small, output=tmp_path / "strata")
     assert_same_rows(spark.read.parquet(str(tmp_path / "strata")).toArrow(), defined(small, "risk_strata"))
