@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import staywise
+from staywise import plans, sources, streaming
 from staywise.config import MAIN_COHORT, StudyConfig
 from staywise.plans.analysis.table import ANALYSIS_SCHEMA
 from staywise.plans.cohort.release import cohort_store, merge_release
@@ -43,8 +44,12 @@ STREAMS = {
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The library's public functions of `(spark, source_dir)`, by name."""
-    names = [found.name for found in pkgutil.walk_packages(staywise.__path__, "staywise.") if "__" not in found.name]
+    """The study's public functions of `(spark, source_dir)`, by name."""
+    names = [
+        found.name
+        for package in (plans, sources, streaming)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name: function
         for module in map(importlib.import_module, names)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions import named, struct_of
 from staywise.operators.skew import find_hot_keys, hot_key_rows, is_small
-from staywise.session import materialize
+from staywise.session import materialize, shuffle_partitions
 
 MAX_SLICES = 20_000
 
@@ -67,6 +67,11 @@ class OrderedGroups:
         slices = min(max(math.ceil(total / limit), spark.sparkContext.defaultParallelism), MAX_SLICES)
         return replace(groups, rows=rows, slices=slices).ordered_by(order)
 
+    @classmethod
+    def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Slice all groups without measuring them, for rows that fall into a few large groups or into one."""
+        return cls(rows, tuple(keys), tuple(order), shuffle_partitions(rows.sparkSession)).ordered_by(order)
+
     def ordered_by(self, order: Sequence[str]) -> OrderedGroups:
         """The same groups, for scans in the given order."""
         rows = self.rows

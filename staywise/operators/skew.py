@@ -6,9 +6,11 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywise.session import shuffle_partitions
+
 logger = logging.getLogger(__name__)
 
 HOT_KEY_ROWS = "spark.staywise.hotKeyRows"
@@ -50,6 +52,17 @@ def join_owner(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner") -> DataFrame:
+    """Inner, left or semi join to a table with few rows per key, safe for any key without measuring one.
+
+    The rows of every key are dealt over the partitions by a hash of `spread`, and a row of the table is copied
+    only to the salts that its key really has. `rows` is read twice, so it should be stored or cheap.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows.sparkSession))))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def find_hot_keys(events: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The row counts, by hash of the key, of the keys that are too large for one task. Only the keys are read."""
     sizes = events.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > hot_key_rows(events.sparkSession))
