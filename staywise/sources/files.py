@@ -10,6 +10,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The encoded URI, with scheme and authority, that Spark takes `path` for."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
