@@ -55,6 +55,14 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(opens))
 
 
+def distinct_counts(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The number of different hashes in each of the consecutive groups."""
+    groups = owners(counts)
+    keyed = hashes ^ mix(groups)
+    order = np.argsort(keyed)
+    return np.bincount(groups[order[runs(keyed[order])[0]]], minlength=len(counts))
+
+
 def hash_sequences(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """An order-dependent hash of each of the consecutive groups of hashes."""
     return group_sums(mix(values + ranges(0, counts).view(np.uint64) * GOLDEN), counts)

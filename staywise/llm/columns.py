@@ -9,15 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+SUM_BLOCK = 256
 
 
 def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def document_key() -> Column:
-    """Identifies a document even where `doc_id` is null or used twice. Null fields of a struct compare equal."""
-    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+def document_key(scope: str | None = None) -> Column:
+    """Identifies a document even where `doc_id` is null or used twice. Null fields of a struct compare equal.
+
+    `scope` names a further column on which a document's findings depend.
+    """
+    scoped = [F.xxhash64(scope).alias("scope")] if scope else []
+    return F.struct(F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash"), *scoped)
 
 
 def word_count(text: Column) -> Column:
@@ -35,9 +40,32 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def indices(values: Column) -> Column:
-    """The positions of an array's elements, from 0."""
-    return F.transform(values, lambda _, index: index)
+def drop_lines(line_numbers: Column) -> Column:
+    """`text` without the given lines, which are numbered from 0."""
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return F.when(F.array_size(line_numbers) > 0, let(F.split("text", "\n"), rest)).otherwise(F.col("text"))
+
+
+def running_sums(steps: Column) -> Column:
+    """The sums of an array of integers up to each element. Appending copies an array, so it goes by blocks."""
+
+    def last(sums: Column) -> Column:
+        return F.element_at(sums, -1)
+
+    def extend(done: Column, block: Column) -> Column:
+        sums = F.aggregate(block, F.array(last(done)), lambda sums, step: F.array_append(sums, last(sums) + step))
+        return F.concat(done, F.slice(sums, 2, SUM_BLOCK))
+
+    def add_up(values: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.size(values), F.lit(SUM_BLOCK))
+        blocks = F.transform(firsts, lambda first: F.slice(values, first + 1, SUM_BLOCK))
+        return F.slice(F.aggregate(blocks, F.array(F.lit(0).cast("long")), extend), 2, F.size(values))
+
+    return let(steps, add_up)
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:
@@ -55,12 +83,14 @@ def with_fields(docs: DataFrame, findings: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def attach(docs: DataFrame, findings: DataFrame, finish: Callable[[Column], Column] = lambda row: row) -> DataFrame:
+def attach(
+    docs: DataFrame, findings: DataFrame, finish: Callable[[Column], Column], key: Column | None = None
+) -> DataFrame:
     """Join `findings`, at most one row per `document` key, to `docs` and add the fields of `finish(row)`.
 
     The row is null for a document without findings. Texts are shuffled only if the caller goes on to use them.
     """
-    key, found = unused_name(docs, "_document"), unused_name(docs, "_found")
-    packed = findings.select(F.col("document").alias(key), F.struct(*findings.drop("document").columns).alias(found))
-    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
-    return with_fields(joined, finish(F.col(found))).drop(key, found)
+    name, found = unused_name(docs, "_document"), unused_name(docs, "_found")
+    packed = findings.select(F.col("document").alias(name), F.struct(*findings.drop("document").columns).alias(found))
+    joined = docs.withColumn(name, document_key() if key is None else key).join(packed, name, "left")
+    return with_fields(joined, finish(F.col(found))).drop(name, found)

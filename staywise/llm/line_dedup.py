@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions import struct_of
 from staywise.llm.arrays import mix, pack, runs, unpack
-from staywise.llm.columns import attach, document_key, indices, let, whole_text
+from staywise.llm.columns import attach, document_key, drop_lines, whole_text
 from staywise.llm.texts import blocks
 from staywise.operators.skew import lookup
 from staywise.session import materialize
@@ -43,7 +43,7 @@ def deduplicate_lines(
     grows with the corpus up to `max_filter_bytes`; beyond that it lets more lines through to the exact count.
     """
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    seen_twice = _build_filter(texts.select("text"), min_length, max_filter_bytes)
+    seen_twice = build_filter(texts.select("text"), min_length, max_filter_bytes)
     suspects = materialize(_suspected_lines(texts, seen_twice, min_length))
     holder = F.col("document.doc_id")
     repeated = (
@@ -65,16 +65,6 @@ def _without_lines(line_numbers: Column) -> Column:
     return struct_of({"text": drop_lines(line_numbers), "n_lines": _line_count(), "n_dropped": n_dropped})
 
 
-def drop_lines(line_numbers: Column) -> Column:
-    """`text` without the given lines, which are numbered from 0."""
-
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(indices(lines), line_numbers)
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
-    return F.when(F.array_size(line_numbers) > 0, let(F.split("text", "\n"), rest)).otherwise(F.col("text"))
-
-
 def _line_count() -> Column:
     return (F.octet_length(whole_text()) - F.octet_length(F.replace(whole_text(), F.lit("\n"))) + 1).cast("long")
 
@@ -90,7 +80,7 @@ def _line_keys(texts: pa.Array, min_length: int) -> dict[tuple[int, bytes], list
     return found
 
 
-def _filter_bits(keys: list[bytes], n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def filter_bits(keys: list[bytes], n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each key's word of a blocked Bloom filter, and the bits that it sets there."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
     bits = [np.uint64(1) << ((hashes >> (6 * place)) & 63) for place in range(BITS_PER_LINE)]
@@ -115,7 +105,7 @@ class SeenFilters:
         self.once[distinct_words] |= once
 
 
-def _build_filter(texts: DataFrame, min_length: int, max_bytes: int) -> np.ndarray:
+def build_filter(texts: DataFrame, min_length: int, max_bytes: int) -> np.ndarray:
     """The corpus's seen-twice filter. Tasks send only the words that they set, and segments merge in parallel."""
     n_lines = texts.agg(F.sum(_line_count())).first()[0] or 0
     n_segments = max(min(n_lines // LINES_PER_WORD, max_bytes // 8) // SEGMENT_WORDS, 1)
@@ -125,7 +115,7 @@ def _build_filter(texts: DataFrame, min_length: int, max_bytes: int) -> np.ndarr
         filters = SeenFilters(n_words)
         for batch in batches:
             for rows in blocks(batch["text"]):
-                filters.add(*_filter_bits([key for _, key in _line_keys(batch["text"][rows], min_length)], n_words))
+                filters.add(*filter_bits([key for _, key in _line_keys(batch["text"][rows], min_length)], n_words))
         words = np.flatnonzero(filters.once)
         segments, places = np.divmod(words, SEGMENT_WORDS)
         starts, counts = runs(segments)
@@ -155,7 +145,7 @@ def _suspected_lines(texts: DataFrame, seen_twice: np.ndarray, min_length: int)
         for batch in batches:
             for rows in blocks(batch["text"]):
                 lines = _line_keys(batch["text"][rows], min_length)
-                words, bits = _filter_bits([key for _, key in lines], len(twice))
+                words, bits = filter_bits([key for _, key in lines], len(twice))
                 suspects = [line for line, found in zip(lines, twice[words] & bits == bits) if found]
                 yield pa.record_batch(
                     {

@@ -13,13 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions import struct_of
-from staywise.llm.columns import let, whole_text
+from staywise.llm.columns import let, running_sums, whole_text
 
 CONTEXT_BEFORE = 40
 CONTEXT_AFTER = 20
 CONTEXT_POINTS = 30
 DOUBT_WORDS = ("example", "sample", "dummy", "version", "isbn", "invoice", "order", "serial", "checksum", "commit")
-SUM_BLOCK = 256
 
 
 def _digits(match: Column) -> Column:
@@ -165,7 +164,7 @@ def _detect(text: Column, detector: Detector, rank: int, min_score: float) -> Co
     def locate(parts: Column) -> Column:
         steps = F.transform(parts.matches, lambda match, index: F.length(parts.gaps[index]) + F.length(match))
         return let(
-            let(steps, _running_sums),
+            running_sums(steps),
             lambda ends: F.transform(parts.matches, lambda match, index: describe(parts, ends, match, index)),
         )
 
@@ -182,18 +181,3 @@ def _score(context: Column, detector: Detector) -> Column:
 
     points = detector.points + CONTEXT_POINTS * (mentions(detector.context_words) - mentions(DOUBT_WORDS))
     return F.greatest(F.least(points, F.lit(100)), F.lit(0)) / 100
-
-
-def _running_sums(steps: Column) -> Column:
-    """Appending copies an array, so a text with very many matches is summed in blocks."""
-
-    def last(sums: Column) -> Column:
-        return F.element_at(sums, -1)
-
-    def extend(done: Column, first: Column) -> Column:
-        block = F.slice(steps, first + 1, SUM_BLOCK)
-        sums = F.aggregate(block, F.array(last(done)), lambda sums, step: F.array_append(sums, last(sums) + step))
-        return F.concat(done, F.slice(sums, 2, SUM_BLOCK))
-
-    firsts = F.sequence(F.lit(0), F.size(steps), F.lit(SUM_BLOCK))
-    return F.slice(F.aggregate(firsts, F.array(F.lit(0)), extend), 2, F.size(steps))

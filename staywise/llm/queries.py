@@ -10,17 +10,88 @@ from pyspark.sql import functions as F
 
 from staywise.llm.columns import whole_text
 from staywise.llm.decontamination import find_contamination
+from staywise.llm.jaccard_join import group_near_duplicates
+from staywise.llm.language_id import fit_language_model, identify_languages
 from staywise.llm.line_dedup import deduplicate_lines
+from staywise.llm.mixing import Recipe, mix_sources
 from staywise.llm.personal_data import DETECTORS, find_personal_data
+from staywise.llm.quality_classifier import fit_quality_model, score_quality
+from staywise.llm.quality_rules import STATISTICS, apply_quality_rules
+from staywise.llm.token_counts import count_tokens, title_and_body
 from staywise.llm.warc import read_archives, write_archives
 from staywise.operators.skew import lookup
 from staywise.session import materialize, scratch_folder
 
+# The corpus's sources by domain. Any other source is general web text.
+DOMAINS = {
+    "books": ["src1", "src2", "src3"],
+    "science": ["src4", "src5", "src6", "src7"],
+    "forums": ["src8", "src9", "src10"],
+}
+RECIPE = Recipe(
+    levels=("domain", "lang", "source"),
+    weights={
+        "domain": {"web": 45, "books": 20, "science": 25, "forums": 10},
+        "lang": {"en": 50, "de": 18, "fr": 18, "es": 14},
+        "source": {"src0": 3},
+    },
+    max_epochs=2,
+)
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """The third of the documents that no model learns from, so that its accuracy can be measured on them."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def domain() -> Column:
+    return F.coalesce(*(F.when(F.col("source").isin(sources), name) for name, sources in DOMAINS.items()), F.lit("web"))
+
+
+def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Give each document its group of near duplicates and its number of links."""
+    groups = group_near_duplicates(read_table(spark, corpus_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def section_token_counts(spark: SparkSession, corpus_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Count each document's tokens, and divide them between its title and its body."""
+    counted = count_tokens(read_table(spark, corpus_dir, "documents"), title_and_body(), vocabulary)
+    title, body = (F.col("sections")[place].n_tokens for place in range(2))
+    return counted.select("doc_id", "n_tokens", title.alias("title_tokens"), body.alias("body_tokens"), "n_crossing")
+
+
+def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Judge each document by its own statistics and by how much of it is its source's boilerplate."""
+    judged = apply_quality_rules(read_table(spark, corpus_dir, "documents"))
+    return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "n_removed_lines", "n_removed_words")
+
+
+def training_mixture(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """List the documents, by epoch, of a mixture that follows `RECIPE`."""
+    mixed = mix_sources(read_table(spark, corpus_dir, "documents").withColumn("domain", domain()), RECIPE)
+    return mixed.select("doc_id", *RECIPE.levels, "epoch", "n_tokens")
+
+
+def predicted_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Predict each document's language with a model fitted on the documents that are not held out."""
+    docs = read_table(spark, corpus_dir, "documents").withColumn("held_out", held_out())
+    model = fit_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Score each document's quality with a model fitted on the labelled documents that are not held out."""
+    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text", held_out().alias("held_out"))
+    labels = read_table(spark, corpus_dir, "labels").where(~held_out()).selectExpr("doc_id", "quality AS label")
+    model = fit_quality_model(docs.join(labels, "doc_id"))
+    return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
+
+
 def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Count each document's emails, IP addresses, cards and phone numbers, and list all its personal data."""
     base_kinds = [detector.kind for detector in DETECTORS if detector.certain]

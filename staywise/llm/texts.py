@@ -11,8 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from staywise.llm.arrays import bounds_of, hash_sequences, mix, ranges
+from staywise.llm.arrays import bounds_of, hash_sequences, mix, ranges, runs
 
 BLOCK_BYTES = 1 << 18
 ROW_BYTES = 64
@@ -29,12 +31,15 @@ def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise([*cuts, len(texts)]))
 
 
-def blockwise(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-    """A column function that hands `function` one block of texts at a time, with any further arguments."""
+def blockwise(function: Callable[..., pa.StructArray | list[dict]], fields: str) -> Callable[..., Column]:
+    """A struct-valued column function that hands `function` a block of texts at a time, with any other arguments."""
+    struct = StructType.fromDDL(fields)
+    arrow_struct = to_arrow_type(struct)
 
-    @F.arrow_udf(result_type, F.ArrowUDFType.SCALAR)
-    def apply(*columns):
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in blocks(columns[0])])
+    @F.arrow_udf(struct)
+    def apply(*columns: pa.Array) -> pa.Array:
+        results = (function(*(column[rows] for column in columns)) for rows in blocks(columns[0]))
+        return pa.concat_arrays([pa.array(result, arrow_struct) for result in results])
 
     # The flag keeps Catalyst from evaluating the function a second time inside a filter on its result.
     return apply.asNondeterministic()
@@ -99,3 +104,29 @@ def character_grams(texts: pa.Array, orders: Sequence[int], bits: int) -> tuple[
         if order in orders:
             buckets.append(rolled >> (32 - bits))
     return np.stack(buckets), np.fromiter(map(len, strings), np.int64, len(strings)) + len(margin)
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A sparse matrix with a row per text: `counts[i]` consecutive `buckets` and `values` belong to row i."""
+
+    buckets: np.ndarray
+    values: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def count(cls, grams: Sequence[tuple[np.ndarray, np.ndarray]], bits: int) -> SparseRows:
+        """How often each text hits each bucket, from pairs of buckets and their number per text."""
+        n_texts = len(grams[0][1])
+        kind = np.promote_types(np.min_scalar_type(n_texts << bits), np.uint32)
+        prefixes = np.arange(n_texts, dtype=kind) << bits
+        cells = np.concatenate([(buckets | np.repeat(prefixes, counts)).ravel() for buckets, counts in grams])
+        cells.sort()
+        firsts, occurrences = runs(cells)
+        cells = cells[firsts]
+        counts = np.diff(np.searchsorted(cells, prefixes), append=len(cells))
+        return cls((cells & ((1 << bits) - 1)).astype(np.int32), occurrences.astype(np.float32), counts)
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        cuts = np.cumsum(self.counts)[:-1]
+        return zip(np.split(self.buckets, cuts), np.split(self.values, cuts))

@@ -119,10 +119,11 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n_pages"))
         .where("n_pages > 1")
     )
+    original = F.col("original")
     revisits = (
         lookup(large, originals, same_payload, spread=F.col("page_id"))
-        .where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
-        .select(page, _record_id(F.col("original.page_id")).alias("refers_to"), F.col("original.url").alias("first_url"))
+        .where(~F.col("page_id").eqNullSafe(original.page_id))
+        .select(page, _record_id(original.page_id).alias("refers_to"), original.url.alias("first_url"))
         .distinct()
     )
     planned = payloads.withColumn("page", page).join(revisits, "page", "left").drop("page")
