@@ -150,12 +150,11 @@ def _follow_the_leader(
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature of least log loss. Platt's smoothed targets keep it finite when no example is wrong."""
-    n_examples, n_labels = logits.shape
-    targets = (n_examples * np.eye(n_labels)[labels] + 1) / (n_examples + n_labels)
+    """The temperature of least log loss. A log-normal prior around 1 keeps it finite when no example is wrong."""
 
     def loss(temperature: float) -> float:
         scaled = logits / temperature
-        return float(np.sum(np.logaddexp.reduce(scaled, axis=1) - (targets * scaled).sum(axis=1)))
+        log_loss = np.sum(np.logaddexp.reduce(scaled, axis=1) - scaled[np.arange(len(labels)), labels])
+        return log_loss + np.log(temperature) ** 2 / 2
 
     return float(min(TEMPERATURES, key=loss))
