@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -19,7 +20,8 @@ Derived = TypeVar("Derived")
 
 FOLDS = 10
 ROWS_PER_BLOCK = 10_000
-ROWS_PER_PARTITION = 250_000
+# A task gets at most the larger number of rows, and one is not started for fewer than the smaller.
+ROWS_PER_TASK = (2_500, 250_000)
 
 
 class Target(NamedTuple):
@@ -101,8 +103,23 @@ class Layout:
                         yield number, Rows(self.samples[number], ids[inside], values[own_lines].take(inside, axis=1))
 
 
+@dataclass(frozen=True)
+class DerivedLayout:
+    """Blocks that hold the rows of one sample each, for columns that differ from sample to sample."""
+
+    samples: tuple[Sample, ...]
+
+    def unpack(self, batches: Iterable[pa.RecordBatch], wanted: Iterable[int]) -> Iterator[tuple[int, Rows]]:
+        for batch in batches:
+            for number, raw_ids, raw_values in zip(batch["sample"].to_pylist(), batch["ids"], batch["values"]):
+                if number in wanted:
+                    ids = np.frombuffer(raw_ids.as_py(), np.int64)
+                    values = np.frombuffer(raw_values.as_py(), np.float64).reshape(-1, len(ids))
+                    yield number, Rows(self.samples[number], ids, values)
+
+
 class Design:
-    """A checkpointed training table. Within its samples, no predictor or target may be null.
+    """A checkpointed training table of the rows that some sample holds. No predictor or target may be null there.
 
     Rows are range-partitioned by the samples that hold them and then by id. A large sample therefore spreads
     over as many tasks as it needs, while one task meets few samples and emits statistics for those alone.
@@ -110,19 +127,38 @@ class Design:
 
     def __init__(self, frame: DataFrame, id_column: str, samples: Sequence[Sample]):
         self.spark = frame.sparkSession
-        self.samples = tuple(samples)
-        self.layout = Layout(self.samples, tuple(dict.fromkeys(name for each in samples for name in each.columns)))
+        self.layout = Layout(tuple(samples), tuple(dict.fromkeys(name for each in samples for name in each.columns)))
         members = ", ".join(f"({sample.where}) IS TRUE" for sample in samples)
         rows = frame.selectExpr(
             f"bigint(`{id_column}`) AS _id",
             f"array({members}) AS _members",
             *(f"double(`{name}`) AS `{name}`" for name in self.layout.columns),
-        )
-        cores = self.spark.sparkContext.defaultParallelism
-        self.partitions = max(math.ceil(frame.count() / ROWS_PER_PARTITION), cores)
+        ).where("array_contains(_members, true)")
+        n_rows, (fewest, most) = rows.count(), ROWS_PER_TASK
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, n_rows // fewest)
+        self.partitions = max(math.ceil(n_rows / most), busy_cores, 1)
         ranged = rows.repartitionByRange(self.partitions, "_members", "_id").sortWithinPartitions("_members", "_id")
         self.blocks = materialize(ranged.mapInArrow(self.layout.pack, "ids binary, values binary, members binary"))
 
+    @property
+    def samples(self) -> tuple[Sample, ...]:
+        return self.layout.samples
+
+    def derive(self, columns: Sequence[Sequence[str]], compute: Callable[[int, Rows], dict]) -> Design:
+        """A design of the same rows with, per sample, the `columns` that `compute(sample number, rows)` returns."""
+        source, derived = self.layout, copy.copy(self)
+        wanted = [number for number, names in enumerate(columns) if names]
+
+        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, rows in source.unpack(batches, wanted):
+                lines = compute(number, rows)
+                values = np.array([lines[name] for name in columns[number]], np.float64)
+                yield pa.record_batch({"sample": [number], "ids": [rows.ids.tobytes()], "values": [values.tobytes()]})
+
+        derived.layout = DerivedLayout(tuple(Sample(tuple(names), ()) for names in columns))
+        derived.blocks = materialize(self.blocks.mapInArrow(apply, "sample long, ids binary, values binary"))
+        return derived
+
     def score(self, predict: Callable[[int, Rows], Iterable[dict]], schema: str) -> DataFrame:
         """Apply fitted models. `predict(sample number, rows)` yields columns: one value per row, or a constant."""
         layout = self.layout

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,7 +13,8 @@ from staywise.learners.forest import Forest
 from staywise.learners.hinge import Hinge, HingeSearch
 from staywise.learners.lasso import Lasso
 from staywise.learners.learner import Learner, Mean
-from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile, profile_samples
+from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile
+from staywise.learners.quantiles import FoldQuantiles
 from staywise.learners.regression import Ridge
 from staywise.learners.training import Fit, Statistics, train
 
@@ -21,6 +23,13 @@ LEARNERS = ("glm", "mean", "lasso", "forest", "hinge")
 COLLINEAR = 1e-12
 
 
+class Tuning(NamedTuple):
+    """The depth of the forest's trees, and an optional limit on a spline's terms. Neither follows the data's size."""
+
+    tree_depth: int = 6
+    max_hinge_terms: int | None = None
+
+
 class Ensemble(Learner):
     """A weighted mean of learners, with weights from non-negative least squares on out-of-fold predictions.
 
@@ -77,7 +86,9 @@ def non_negative_least_squares(gram: np.ndarray, with_target: np.ndarray) -> np.
     return best
 
 
-def fit_ensembles(design: Design, learners: Sequence[str], held_out: bool = False) -> list[dict[str, Ensemble]]:
+def fit_ensembles(
+    design: Design, learners: Sequence[str], held_out: bool = False, tuning: Tuning = Tuning()
+) -> list[dict[str, Ensemble]]:
     """For each sample of `design`, an ensemble of `learners` per target name. All share the same passes.
 
     A single learner needs no cross-validation; `held_out` asks for its out-of-fold fits all the same.
@@ -85,9 +96,12 @@ def fit_ensembles(design: Design, learners: Sequence[str], held_out: bool = Fals
     if not learners or set(learners) - set(LEARNERS):
         raise ValueError(f"learners must be some of {LEARNERS}, not {list(learners)}")
     sets = TRAINING_SETS if held_out or len(learners) > 1 else np.array([ALL_ROWS])
+    profiles = list(itertools.starmap(Profile, enumerate(design.samples)))
+    quantiles = list(itertools.starmap(FoldQuantiles, enumerate(design.samples)))
+    train(design, profiles + quantiles if {"forest", "hinge"} & set(learners) else profiles)
     models, fits = [], []
-    for sample, profile in zip(design.samples, profile_samples(design)):
-        ensembles, own_fits = _assemble(profile, sample.targets, learners, sets)
+    for sample, *statistics in zip(design.samples, profiles, quantiles):
+        ensembles, own_fits = _assemble(*statistics, sample.targets, learners, sets, tuning)
         models.append(ensembles)
         fits += own_fits
     train(design, fits)
@@ -96,17 +110,22 @@ def fit_ensembles(design: Design, learners: Sequence[str], held_out: bool = Fals
 
 
 def _assemble(
-    profile: Profile, targets: Sequence[Target], learners: Sequence[str], sets: np.ndarray
+    profile: Profile,
+    quantiles: FoldQuantiles,
+    targets: Sequence[Target],
+    learners: Sequence[str],
+    sets: np.ndarray,
+    tuning: Tuning,
 ) -> tuple[dict[str, Ensemble], list[Fit]]:
     for name, binary in targets:
         if binary and profile.size and not set(profile.range_of(name)) <= {0, 1}:
             raise ValueError(f"{name} is modelled as yes/no, but its values span {profile.range_of(name)}")
-    search = HingeSearch(profile, targets)
+    search = HingeSearch(profile, quantiles, targets, tuning.max_hinge_terms)
     builders = {
         "glm": lambda target: Ridge(profile, target, sets),
         "mean": lambda target: Mean(profile, target),
         "lasso": lambda target: Lasso(profile, target, sets),
-        "forest": lambda target: Forest(profile, target),
+        "forest": lambda target: Forest(profile, quantiles, target, tuning.tree_depth),
         "hinge": lambda target: Hinge(search, target),
     }
     ensembles = {

@@ -12,15 +12,13 @@ import numpy as np
 
 from staywise.learners.design import FOLDS, Rows, Target
 from staywise.learners.learner import Learner, Mean
-from staywise.learners.profile import ALL_ROWS, Profile
+from staywise.learners.profile import Profile
+from staywise.learners.quantiles import SHARES, FoldQuantiles
 from staywise.learners.training import Statistics
 
 TREES = 32
-MAX_DEPTH = 7
 MIN_LEAF = 5
-BINS = 8
-# The bins divide this many standard deviations on either side of the centre; the tails join the outer bins.
-BINNED_SPREAD = 2.0
+BINS = len(SHARES) + 1
 CANDIDATE_SHARE = 0.25
 SEED = 20_240_611
 
@@ -34,24 +32,27 @@ def tree_folds() -> np.ndarray:
 class Forest(Learner):
     """Regression trees; for a yes/no target the mean in a leaf is a probability.
 
-    `levels[depth]` holds, per tree and node, the predictor to test and the last bin that goes left.
+    Trees grow to `max_depth` at every size of sample, or until no node can be split into two of `MIN_LEAF` rows.
+    A tree bins the predictors at the quantiles of one of its own folds, and draws its candidates without a look
+    at the data, so nothing in it depends on the other folds. `levels[depth]` holds, per tree and node, the
+    predictor to test and the last bin that goes left.
     """
 
-    def __init__(self, profile: Profile, target: Target):
+    def __init__(self, profile: Profile, quantiles: FoldQuantiles, target: Target, max_depth: int):
         super().__init__(profile, target)
+        self.quantiles = quantiles
         self.folds = tree_folds()
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
         self.leaves = np.full((TREES, 1), np.nan)
-        usable = np.flatnonzero(profile.usable(target)[ALL_ROWS])
-        self.done = len(usable) == 0
-        # The number of leaves and their size both grow with the square root of the sample.
-        depth = int(np.clip(round(math.log2(max(profile.size, 1)) / 2) - 1, 2, MAX_DEPTH))
-        shuffled = np.random.default_rng(SEED).permuted(np.tile(usable, (depth, TREES, 1)), axis=2)
-        self.candidates = shuffled[:, :, : math.ceil(CANDIDATE_SHARE * len(usable))].astype(np.int16)
+        random = np.random.default_rng(SEED)
+        self.binning_fold = (random.uniform(1, 2, self.folds.shape) * (self.folds & quantiles.filled)).argmax(1)
+        others = np.flatnonzero(np.array(profile.columns[: profile.width]) != target.name)
+        shuffled = random.permuted(np.tile(others, (max_depth, TREES, 1)), axis=2)
+        self.candidates = shuffled[:, :, : math.ceil(CANDIDATE_SHARE * len(others))].astype(np.int16)
+        self.done = self.candidates.size == 0
 
     def measure(self, rows: Rows) -> Statistics:
         """Rows and summed target per tree, candidate predictor, node and bin."""
-        binned = self._binned(rows)
         y = rows[self.target.name]
         candidates = self.candidates[len(self.levels)]
         shape = (candidates.shape[1], self.leaves.shape[1], BINS)
@@ -59,7 +60,7 @@ class Forest(Learner):
         size = math.prod(shape)
         counts, sums = np.empty((2, TREES, size))
         for tree, folds in enumerate(self.folds):
-            own = np.flatnonzero(folds[rows.fold])
+            own, binned = np.flatnonzero(folds[rows.fold]), self._binned(tree, rows)
             slots = offsets + BINS * self._nodes(tree, binned, own)
             slots += binned[candidates[tree]].take(own, axis=1)
             counts[tree] = np.bincount(slots.ravel(), minlength=size)
@@ -86,7 +87,8 @@ class Forest(Learner):
         predictor = np.take_along_axis(self.candidates[len(self.levels)], candidate, 1)
         levels = [*self.levels, (predictor, last_bin.astype(np.uint8))]
         leaves = np.divide(total, n, out=np.full(n.shape, np.nan), where=n > 0)
-        return {"levels": levels, "leaves": leaves, "done": len(levels) == len(self.candidates)}
+        done = len(levels) == len(self.candidates) or n.max() < 2 * MIN_LEAF
+        return {"levels": levels, "leaves": leaves, "done": done}
 
     def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
         """Only trees that never saw a row vote on it; without any, the mean stands in.
@@ -97,7 +99,7 @@ class Forest(Learner):
         total, votes = np.zeros((2, len(rows.ids)))
         for tree in np.flatnonzero(~np.isnan(self.leaves[:, 0])):
             unseen = np.flatnonzero(~self.folds[tree][rows.fold])
-            total[unseen] += self.leaves[tree][self._nodes(tree, self._binned(rows), unseen)]
+            total[unseen] += self.leaves[tree][self._nodes(tree, self._binned(tree, rows), unseen)]
             votes[unseen] += 1
         return np.divide(total, votes, out=Mean(self.profile, self.target).predict(rows, held_out), where=votes > 0)
 
@@ -108,15 +110,14 @@ class Forest(Learner):
             node = 2 * node + (binned.take(line_starts[node] + own) > last_bin[tree][node])
         return node
 
-    def _binned(self, rows: Rows) -> np.ndarray:
+    def _binned(self, tree: int, rows: Rows) -> np.ndarray:
+        fold = self.binning_fold[tree]
+
         def compute() -> np.ndarray:
-            profile = self.profile
-            reach = BINNED_SPREAD * self.profile.scale
-            low = profile.low[ALL_ROWS, : profile.width]
-            high = profile.high[ALL_ROWS, : profile.width]
-            start = np.maximum(low, profile.centre - reach)
-            span = np.minimum(high, profile.centre + reach) - start
-            position = (rows.values[: profile.width] - start[:, None]) * (BINS / np.where(span > 0, span, 1))[:, None]
-            return position.clip(0, BINS - 1).astype(np.uint8)
-
-        return rows.shared("binned", compute)
+            edges = self.quantiles.values[fold].copy()
+            # A value that fills several quantiles, like either value of a flag, gets a bin to itself.
+            repeats = np.pad(edges[:-1] == edges[1:], ((0, 1), (0, 0)))
+            edges[repeats] = np.nextafter(edges[repeats], -np.inf)
+            return sum((rows.values[: self.profile.width] > edge[:, None]).view(np.uint8) for edge in edges)
+
+        return rows.shared(f"bins of fold {fold}", compute)

@@ -7,78 +7,88 @@ from collections.abc import Sequence
 import numpy as np
 
 from staywise.learners.design import FOLDS, Rows, Target
-from staywise.learners.learner import Learner, linear_scores
+from staywise.learners.learner import Learner, fold_products, linear_scores
 from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile
+from staywise.learners.quantiles import SHARES, FoldQuantiles
 from staywise.learners.training import Fit, Statistics
 
-# Candidate knots in standard deviations from the centre. Each hinge opens toward its own tail.
-KNOTS = np.array([-1.3, -0.5, 0.0, 0.5, 1.3])
-MAX_TERMS = 60
+# The quantiles at which a predictor may bend. Each hinge opens toward its own tail.
+KNOT_SHARES = np.array([1, 2, 4, 6, 7]) / 8
 # Choosing a term from the data costs one degree of freedom on top of its coefficient.
 COST_PER_TERM = 2
 
 
+class Basis:
+    """The candidate terms that given quantiles suggest: a constant, each predictor as it is, and its hinges."""
+
+    def __init__(self, name: str, quantiles: np.ndarray):
+        self.name = name
+        self.centre = quantiles[SHARES == 0.5].T
+        knots = quantiles[np.isin(SHARES, KNOT_SHARES)]
+        is_new = np.diff(knots, axis=0, prepend=-np.inf) > 0
+        # A line already fits a predictor that has two values.
+        place, self.bent = np.nonzero(is_new & (is_new.sum(0) > 2))
+        self.knot = knots[place, self.bent, None]
+        self.direction = np.where(KNOT_SHARES[place, None] < 0.5, -1, 1)
+        self.predictor = np.concatenate([np.arange(len(self.centre)), self.bent])
+
+    def terms(self, rows: Rows) -> np.ndarray:
+        def compute() -> np.ndarray:
+            hinges = np.maximum(self.direction * (rows.values[self.bent] - self.knot), 0)
+            return np.vstack([np.ones(len(rows.ids)), rows.values[: len(self.centre)] - self.centre, hinges])
+
+        return rows.shared(self.name, compute)
+
+
 class HingeSearch(Fit):
     """Gathers the cross products of all candidate terms per fold, then selects terms for every target.
 
-    The cross products hold all that least squares needs, so the forward search never returns to the rows.
+    The cross products hold all that least squares needs, so the forward search never returns to the rows. A
+    training set that leaves out an even fold takes its knots from the odd folds, and the other way round: two
+    bases then serve all training sets, and none has seen the fold that it predicts. The search ends when another
+    term no longer pays, or earlier at `max_terms` if that is given.
     """
 
-    def __init__(self, profile: Profile, targets: Sequence[Target]):
+    def __init__(self, profile: Profile, quantiles: FoldQuantiles, targets: Sequence[Target], max_terms: int | None):
         self.sample = profile.sample
         self.profile = profile
         self.targets = list(targets)
-        low, mean, high = (
-            profile.in_standard_units(part)[:, None] for part in (profile.low, profile.mean, profile.high)
-        )
-        # This product equals the variance exactly when a column has only two values, and so nothing to bend.
-        bendable = ((mean - low) * (high - mean) > 1 + 1e-9) & (low < KNOTS) & (KNOTS < high)
-        self.predictor, place = np.nonzero(bendable)
-        self.knot = KNOTS[place]
-        self.coefficients: dict[str, np.ndarray] = {}
-
-    def basis(self, rows: Rows) -> np.ndarray:
-        """A constant, each predictor (a hinge with its knot at the minimum) and the candidate hinges."""
-
-        def compute() -> np.ndarray:
-            x = self.profile.standardised(rows)
-            knot = self.knot[:, None]
-            return np.vstack([x, np.maximum(np.where(knot < 0, -1, 1) * (x[1 + self.predictor] - knot), 0)])
-
-        return rows.shared("hinges", compute)
+        self.max_terms = max_terms
+        self.bases = [Basis(f"hinges {half}", quantiles.pooled(np.arange(FOLDS) % 2 != half)) for half in range(2)]
+        self.coefficients: dict[str, list[np.ndarray]] = {}
 
     def measure(self, rows: Rows) -> Statistics:
-        lines = np.vstack([self.basis(rows), *(rows[target.name] for target in self.targets)])
-        folds = (lines.compress(rows.fold == fold, axis=1) for fold in range(FOLDS))
-        return (np.stack([part @ part.T for part in folds]),)
-
-    def advance(self, fold_products: np.ndarray) -> dict[str, object]:
-        predictor = np.concatenate([np.arange(self.profile.width), self.predictor])
-        terms = 1 + len(predictor)
-        coefficients = {target.name: np.full((FOLDS + 1, terms), np.nan) for target in self.targets}
+        observed = [rows[target.name] for target in self.targets]
+        return tuple(fold_products(np.vstack([basis.terms(rows), *observed]), rows.fold) for basis in self.bases)
+
+    def advance(self, *products_by_basis: np.ndarray) -> dict[str, object]:
+        """A target's coefficients are one line per training set for each basis, zero for the basis not in use."""
+        shapes = [(FOLDS + 1, 1 + len(basis.predictor)) for basis in self.bases]
+        coefficients = {target.name: list(map(np.zeros, shapes)) for target in self.targets}
         for kept in TRAINING_SETS[self.profile.count > 0]:
-            products = fold_products[np.arange(FOLDS) != kept].sum(0)
+            half = kept % 2
+            products, terms = products_by_basis[half][np.arange(FOLDS) != kept].sum(0), shapes[half][1]
             for place, target in enumerate(self.targets, start=terms):
-                allowed = np.concatenate([[False], self.profile.usable(target)[kept, predictor]])
-                coefficients[target.name][kept] = _forward_selection(
-                    products[:terms, :terms], products[place, :terms], products[place, place], allowed
+                allowed = np.concatenate([[False], self.profile.usable(target)[kept, self.bases[half].predictor]])
+                coefficients[target.name][half][kept] = _forward_selection(
+                    products[:terms, :terms], products[place, :terms], products[place, place], allowed, self.max_terms
                 )
         return {"coefficients": coefficients, "done": True}
 
 
 def _forward_selection(
-    gram: np.ndarray, with_target: np.ndarray, target_square: float, allowed: np.ndarray
+    gram: np.ndarray, with_target: np.ndarray, target_square: float, allowed: np.ndarray, max_terms: int | None
 ) -> np.ndarray:
     """Start from the constant and add the most useful term while generalised cross-validation improves."""
     n = gram[0, 0]
     chosen = []
     term = 0
-    factors = np.zeros((MAX_TERMS, len(gram)))
+    factors = np.empty((max_terms or len(gram), len(gram)))
     norms = gram.diagonal().copy()
     covariances = with_target.copy()
     error = target_square
     negligible = 1e-8 * gram.diagonal()
-    for size in range(MAX_TERMS):
+    for size in range(len(factors)):
         # Project the new term out of the target and of all remaining candidates.
         factors[size] = (gram[term] - factors[:size, term] @ factors[:size]) / np.sqrt(norms[term])
         explained = covariances[term] / np.sqrt(norms[term])
@@ -108,7 +118,8 @@ class Hinge(Learner):
         self.search = search
 
     def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
-        coefficients = self.search.coefficients[self.target.name]
-        basis = self.search.basis(rows)
-        fitted = linear_scores(coefficients, basis, rows.fold if held_out else ALL_ROWS)
+        fit = rows.fold if held_out else ALL_ROWS
+        parts = zip(self.search.coefficients[self.target.name], self.search.bases[: 2 if held_out else 1])
+        fitted = sum(linear_scores(coefficients, basis.terms(rows), fit) for coefficients, basis in parts)
+        fitted = np.where(self.profile.count[fit] > 0, fitted, np.nan)
         return fitted.clip(0, 1) if self.target.binary else fitted

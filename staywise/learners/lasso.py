@@ -13,9 +13,11 @@ from staywise.learners.training import Fit, Statistics
 PENALTY_STEPS = np.geomspace(6.0, 0.1, 12)
 
 # These govern how fast the solver of each step converges, not where.
-MAX_SHRINKAGE_STEPS = 500
 STIFFNESS = 0.25
 OVER_RELAXATION = 1.7
+# The solver is done when it moves no coefficient by more than this share of what the penalty shrinks one by.
+SHRINKAGE_TOLERANCE = 1e-4
+MAX_SHRINKAGE_STEPS = 100_000
 
 
 class Lasso(Regression):
@@ -37,7 +39,7 @@ class Lasso(Regression):
         return (self._thresholds(fits)[:, :, 0] * np.abs(self.beta[fits])).sum(1)
 
     def step(self, fits: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        return _shrinkage_steps(self.beta[fits], gradient, hessian, self._thresholds(fits))[:, :, 0]
+        return shrinkage_steps(self.beta[fits], gradient, hessian, self._thresholds(fits))[:, :, 0]
 
     def advance(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> dict[str, object]:
         if self.penalties.shape[1] > 1:
@@ -52,7 +54,7 @@ class Lasso(Regression):
 
     def _best_candidates(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """Around the intercept-only model, both losses are least-squares problems with a known total."""
-        steps = _shrinkage_steps(self.beta[self.open], gradient, hessian, self._thresholds(self.open))
+        steps = shrinkage_steps(self.beta[self.open], gradient, hessian, self._thresholds(self.open))
         n = self.profile.count[self.sets[self.open], None]
         total = n / 2 if self.target.binary else loss[:, None]
         residual = total + (steps * (gradient[:, :, None] + hessian @ steps / 2)).sum(1)
@@ -66,7 +68,7 @@ def candidate_penalties(profile: Profile, target: Target) -> np.ndarray:
     return np.sqrt(variance / np.maximum(profile.count, 1))[:, None] * PENALTY_STEPS
 
 
-def _shrinkage_steps(beta: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+def shrinkage_steps(beta: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Solve L1-penalised quadratics by alternating a ridge solution with soft thresholding (ADMM; Boyd et al., 2011).
 
     The result has one step per fit, coefficient and candidate penalty, like `thresholds`.
@@ -80,14 +82,15 @@ def _shrinkage_steps(beta: np.ndarray, gradient: np.ndarray, hessian: np.ndarray
     tie = inverse * stiffness.transpose(0, 2, 1)
     sparse = start
     pressure = (-gradient[:, :, None] / stiffness).clip(-shrink, shrink)
+    negligible = SHRINKAGE_TOLERANCE * (np.sqrt(stiffness) * shrink).max(1, keepdims=True) / np.sqrt(stiffness)
     for _ in range(MAX_SHRINKAGE_STEPS):
         change = free + tie @ (sparse - pressure) - sparse
         moved = sparse + pressure + OVER_RELAXATION * change
         pressure = np.minimum(np.maximum(moved, -shrink), shrink)
         sparse = moved - pressure
-        if np.abs(change).max(initial=0) < 1e-6:
-            break
-    return sparse - start
+        if (np.abs(change) <= negligible).all():
+            return sparse - start
+    raise ArithmeticError(f"a lasso step did not converge in {MAX_SHRINKAGE_STEPS} iterations")
 
 
 class CrossValidatedLasso(Fit):

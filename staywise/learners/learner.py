@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from staywise.learners.design import Rows, Target
+from staywise.learners.design import FOLDS, Rows, Target
 from staywise.learners.profile import ALL_ROWS, Profile
 from staywise.learners.training import Fit
 
@@ -43,6 +43,12 @@ def linear_scores(coefficients: np.ndarray, terms: np.ndarray, fit: int | np.nda
     return (coefficients @ terms)[fit, np.arange(len(fit))]
 
 
+def fold_products(lines: np.ndarray, fold: np.ndarray) -> np.ndarray:
+    """Per fold, the sums over its rows of the products of every two lines."""
+    parts = (lines.compress(fold == number, axis=1) for number in range(FOLDS))
+    return np.stack([part @ part.T for part in parts])
+
+
 class Mean(Learner):
     """Predicts the target's mean, which the profile already knows."""
 

@@ -1,0 +1,49 @@
+"""The predictors' quantiles in each fold, from which trees take their bins and splines their knots."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from staywise.learners.design import FOLDS, Rows, Sample
+from staywise.learners.training import Fit, Statistics
+
+SHARES = np.arange(1, 8) / 8
+SKETCH_ROWS = 512
+# The multiplier of 64-bit Fibonacci hashing.
+FIBONACCI = np.uint64(0x9E3779B97F4A7C15)
+
+
+class FoldQuantiles(Fit):
+    """`values[fold, share, predictor]`, for the `filled` folds. No fold's values depend on another fold.
+
+    The sketch is the `SKETCH_ROWS` rows of each fold whose ids hash lowest. It merges in any order and places a
+    quantile within about two percentiles, however many rows there are.
+    """
+
+    def __init__(self, number: int, sample: Sample):
+        self.sample = number
+        self.filled = np.zeros(FOLDS, bool)
+        self.values = np.zeros((FOLDS, len(SHARES), len(sample.predictors)))
+
+    def measure(self, rows: Rows) -> Statistics:
+        return _sketch(rows.ids, rows.values[: len(rows.sample.predictors)])
+
+    def combine(self, left: Statistics, right: Statistics) -> Statistics:
+        return _sketch(*map(np.hstack, zip(left, right)))
+
+    def advance(self, ids: np.ndarray, lines: np.ndarray) -> dict[str, object]:
+        filled, values = np.bincount(ids % FOLDS, minlength=FOLDS) > 0, self.values.copy()
+        for fold in np.flatnonzero(filled):
+            values[fold] = np.quantile(lines[:, ids % FOLDS == fold], SHARES, axis=1, method="lower")
+        return {"filled": filled, "values": values, "done": True}
+
+    def pooled(self, folds: np.ndarray) -> np.ndarray:
+        """Per share and predictor, the median over the folds that the mask selects; zeros if they are empty."""
+        chosen = self.values[folds & self.filled]
+        return np.quantile(chosen, 0.5, axis=0, method="lower") if len(chosen) else np.zeros(self.values.shape[1:])
+
+
+def _sketch(ids: np.ndarray, lines: np.ndarray) -> Statistics:
+    order = np.argsort(ids.view(np.uint64) * FIBONACCI)
+    kept = np.concatenate([order[ids[order] % FOLDS == fold][:SKETCH_ROWS] for fold in range(FOLDS)])
+    return ids[kept], lines.take(kept, axis=1)

@@ -5,14 +5,10 @@ from __future__ import annotations
 import numpy as np
 
 from staywise.learners.design import FOLDS, Rows, Target
-from staywise.learners.learner import Learner, linear_scores
+from staywise.learners.learner import Learner, fold_products, linear_scores
 from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile
 from staywise.learners.training import Fit, Statistics
 
-# From this many rows on, fits whose weights for a row differ by less than this factor share its curvature.
-LARGE_SAMPLE = 20_000
-WEIGHT_AGREEMENT = 1.15
-
 
 class Regression(Learner):
     """A batch of fits of one target: fit `i` learns from training set `sets[i]`.
@@ -73,24 +69,14 @@ class Regression(Learner):
         return (training * loss).sum(1), gradients * free, hessians * (free[:, :, None] & free[:, None, :])
 
     def _hessians(self, rows: Rows, fits: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """In a large sample the fits give most rows nearly the same weight, so those rows are multiplied once.
-
-        That bends the steps slightly, but not their goal: losses and gradients stay exact.
-        """
+        """The exact Hessians. A linear fit, and a logistic one at its start, weighs all rows alike, and then the
+        folds' plain cross products serve every model of the sample."""
         x = self.profile.standardised(rows)
-        fold = rows.fold
-        sets = self.sets[fits]
-        hessians = np.zeros((len(fits), len(x), len(x)))
-        if len(fits) > 1 and self.profile.size >= LARGE_SAMPLE:
-            agreed = weights.max(0) <= WEIGHT_AGREEMENT * weights.min(0)
-            common = weights[-1]
-            for number in range(FOLDS):
-                own = np.flatnonzero(agreed & (fold == number))
-                hessians[sets != number] += _cross_products(x.take(own, axis=1), common[own])
-            x = x.compress(~agreed, axis=1)
-            fold = fold[~agreed]
-            weights = weights[:, ~agreed]
-        return hessians + [_cross_products(x, own) for own in weights * (fold != sets[:, None])]
+        sets = self.sets[fits, None]
+        if (weights == weights[:, :1]).all():
+            products = rows.shared("fold products", lambda: fold_products(x, rows.fold))
+            return np.tensordot(weights[:, :1] * (np.arange(FOLDS) != sets), products, axes=1)
+        return np.stack([_cross_products(x, own) for own in weights * (rows.fold != sets)])
 
     def measure(self, rows: Rows) -> Statistics:
         return self.derivatives(rows, self.open)

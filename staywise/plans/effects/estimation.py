@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,10 @@ from pyspark.sql import functions as F
 
 from staywise.config import MAIN_COHORT, StudyConfig
 from staywise.functions.stats import confidence_interval, normal_p_value
-from staywise.learners.design import Design, Rows, Sample, Target
-from staywise.learners.ensemble import Ensemble, fit_ensembles
-from staywise.learners.profile import ALL_ROWS
+from staywise.learners.design import Design, Sample, Target
+from staywise.learners.ensemble import Tuning, fit_ensembles
+from staywise.learners.targeting import EffectModels, target_models
 from staywise.operators.encoding import fill_with_means
-from staywise.operators.targeting import targeted_effects
 from staywise.plans.analysis.strata import STRATUM, STRATUM_SCHEMA, Stratum, strata_of
 from staywise.plans.analysis.table import build_analysis, check_numeric_columns
 from staywise.session import literal_table
@@ -93,7 +93,11 @@ def model_stays(tables: Tables, predictors: Sequence[str], others: Sequence[str]
 
 
 def estimate_effects(
-    stays: DataFrame, estimands: Sequence[Estimand], learners: Sequence[str], cross_fitted: bool = False
+    stays: DataFrame,
+    estimands: Sequence[Estimand],
+    learners: Sequence[str],
+    cross_fitted: bool = False,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
     """One row of `EFFECT_SCHEMA` per estimand, from stays without missing predictors.
 
@@ -101,66 +105,24 @@ def estimate_effects(
     the estimate is scaled back. Estimates and weights are null if an arm is empty or the outcome is constant.
     If `cross_fitted`, each stay is predicted from the other folds only, which takes at least two folds.
     """
-    effects_by_sample = _share_models(estimands, _incomplete_outcomes(stays, estimands))
-    design = Design(stays, "stay_id", list(effects_by_sample))
+    by_sample = _share_models(estimands, _incomplete_outcomes(stays, estimands))
+    design = Design(stays, "stay_id", list(by_sample))
     fitted = [
-        {
-            effect: _Models(models[estimand.outcome.name], models[estimand.treatment], cross_fitted)
-            for effect, estimand in effects.items()
-        }
-        for effects, models in zip(effects_by_sample.values(), fit_ensembles(design, learners, cross_fitted))
+        [EffectModels(models[estimand.outcome.name], models[estimand.treatment], cross_fitted) for estimand in own]
+        for own, models in zip(by_sample.values(), fit_ensembles(design, learners, cross_fitted, tuning))
+    ]
+    targeted = target_models(design, fitted)
+    rows = [
+        (*estimand.key, *targeted.get(models, (None, None)), *models.facts())
+        for estimand, models in zip(itertools.chain(*by_sample.values()), itertools.chain(*fitted))
     ]
-    scaled = targeted_effects(_initial_predictions(design, fitted), len(estimands)).drop("n")
-    facts = [(effect, *estimands[effect].key, *models.facts()) for own in fitted for effect, models in own.items()]
     return (
-        literal_table(stays.sparkSession, facts, f"effect int, {EFFECT_KEY_SCHEMA}, {_MODEL_SCHEMA}, spread double")
-        .join(scaled, "effect", "left")
-        .withColumns({name: F.col(name) * F.col("spread") for name in ("psi", "se")})
+        literal_table(stays.sparkSession, rows, f"{EFFECT_KEY_SCHEMA}, psi double, se double, {_MODEL_SCHEMA}")
         .withColumns(confidence_interval("psi", "se") | {"pvalue": normal_p_value("psi", "se")})
         .select(*fields(EFFECT_SCHEMA))
     )
 
 
-class _Models(NamedTuple):
-    """The two fitted models behind one effect."""
-
-    outcome: Ensemble
-    propensity: Ensemble
-    held_out: bool
-
-    @property
-    def estimable(self) -> bool:
-        profile = self.outcome.profile
-        if self.held_out and not profile.spans_folds:
-            return False
-        return all(profile.varies(model.target.name)[ALL_ROWS] for model in (self.outcome, self.propensity))
-
-    def facts(self) -> tuple:
-        """The columns of `_MODEL_SCHEMA`, then the width of the outcome's range."""
-        profile = self.outcome.profile
-        treated = profile.total_of(self.propensity.target.name)
-        weights = [model.weights.tolist() if self.estimable else None for model in (self.outcome, self.propensity)]
-        low, high = profile.range_of(self.outcome.target.name)
-        return profile.size, treated, list(self.outcome.members), *weights, high - low
-
-
-def _initial_predictions(design: Design, fitted: Sequence[dict[int, _Models]]) -> DataFrame:
-    """The input of the targeting step for every estimable effect, given per sample and by number."""
-    pairs = [[(effect, *models) for effect, models in own.items() if models.estimable] for own in fitted]
-
-    def predict(sample: int, rows: Rows) -> Iterator[dict]:
-        for effect, outcome_model, propensity_model, held_out in pairs[sample]:
-            outcome, treatment = outcome_model.target.name, propensity_model.target.name
-            low, high = outcome_model.profile.range_of(outcome)
-            q1, q0 = outcome_model.potential_outcomes(rows, treatment, held_out)
-            unscaled = {"y": rows[outcome], "q1": q1, "q0": q0}
-            columns = {"effect": effect, "a": rows[treatment], "g": propensity_model.fitted(rows, held_out)}
-            yield columns | {name: (values - low) / (high - low) for name, values in unscaled.items()}
-
-    predictions = design.score(predict, "effect int, a int, g double, y double, q1 double, q0 double")
-    return predictions.withColumn("copies", F.lit(1))
-
-
 def _incomplete_outcomes(stays: DataFrame, estimands: Sequence[Estimand]) -> set[str]:
     nullable = sorted({each.outcome.name for each in estimands if stays.schema[each.outcome.name].nullable})
     if not nullable:
@@ -169,19 +131,18 @@ def _incomplete_outcomes(stays: DataFrame, estimands: Sequence[Estimand]) -> set
     return {name for name, missing in zip(nullable, has_nulls) if missing}
 
 
-def _share_models(estimands: Sequence[Estimand], incomplete: set[str]) -> dict[Sample, dict[int, Estimand]]:
-    """Group the estimands, each under its number, that are fitted on the same stays.
+def _share_models(estimands: Sequence[Estimand], incomplete: set[str]) -> dict[Sample, list[Estimand]]:
+    """Group the estimands that are fitted on the same stays.
 
     Within a group one outcome model serves all treatments, and one propensity model all outcomes.
     """
-    groups = defaultdict(dict)
-    for effect, estimand in enumerate(estimands):
+    groups = defaultdict(list)
+    for estimand in estimands:
         cohort, outcome, _, stratum = estimand
         known = f" AND `{outcome.name}` IS NOT NULL" if outcome.name in incomplete else ""
-        groups[cohort.predictors, f"({cohort.where}) AND {stratum.predicate}{known}"][effect] = estimand
+        groups[cohort.predictors, f"({cohort.where}) AND {stratum.predicate}{known}"].append(estimand)
 
-    def targets(group: dict[int, Estimand]) -> tuple[Target, ...]:
-        needed = [target for each in group.values() for target in (each.outcome, Target(each.treatment))]
-        return tuple(dict.fromkeys(needed))
+    def targets(group: list[Estimand]) -> tuple[Target, ...]:
+        return tuple(dict.fromkeys(target for each in group for target in (each.outcome, Target(each.treatment))))
 
     return {Sample(predictors, targets(group), where): group for (predictors, where), group in groups.items()}

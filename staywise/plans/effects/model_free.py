@@ -14,8 +14,8 @@ from staywise.config import DEFAULT_CONFIG, StudyConfig
 from staywise.functions import named, struct_of
 from staywise.functions.flags import flag
 from staywise.functions.stats import clip, sum_where
+from staywise.learners.targeting import PROPENSITY_BOUNDS, targeted_effects
 from staywise.operators.reshape import rows_of
-from staywise.operators.targeting import PROPENSITY_BOUNDS, targeted_effects
 from staywise.plans.analysis.strata import ALL_RACES, STRATUM, STRATUM_SCHEMA, strata_of, with_strata
 from staywise.plans.analysis.table import check_numeric_columns, outcome_stays, treated_stays
 from staywise.session import literal_table, materialize

@@ -14,9 +14,9 @@ from staywise.functions.stats import clip, confidence_interval, max_where
 from staywise.learners.design import Design, Rows, Sample
 from staywise.learners.ensemble import fit_ensembles
 from staywise.learners.regression import Slopes
+from staywise.learners.targeting import PROPENSITY_BOUNDS
 from staywise.learners.training import train
 from staywise.operators.ranks import exact_quantiles
-from staywise.operators.targeting import PROPENSITY_BOUNDS
 from staywise.plans.analysis.strata import ALL_RACES, EVERYONE, STRATUM, STRATUM_SCHEMA, Stratum, strata_of
 from staywise.plans.effects.estimation import Cohort, model_stays
 from staywise.plans.effects.outcome_models import out_of_fold_predictions

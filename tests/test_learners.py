@@ -6,13 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staywise.learners import regression, training
+from staywise.learners import design as designs
+from staywise.learners import lasso, training
 from staywise.learners.design import FOLDS, Design, Sample, Target
-from staywise.learners.ensemble import LEARNERS, fit_ensembles, non_negative_least_squares
+from staywise.learners.ensemble import LEARNERS, Tuning, fit_ensembles, non_negative_least_squares
 from staywise.learners.forest import tree_folds
 from staywise.plans.analysis.strata import Stratum
 from staywise.plans.effects.estimation import Cohort, Estimand, estimate_effects
-from tests.brute_force import BaseEnsemble, StandardFit, expit
+from tests.brute_force import RANGES, BaseEnsemble, StandardFit, expit
+from tests.brute_force import strata as brute_strata
 
 PREDICTORS = ("severity", "copy", "constant", "rare", "noise", "treated")
 SAMPLE = Sample(PREDICTORS, (Target("died"), Target("days", binary=False), Target("treated")))
@@ -52,6 +54,7 @@ def held_out_predictions(spark, rows: pd.DataFrame) -> pd.DataFrame:
 @pytest.mark.parametrize("fan_in", [64, 2])
 def test_regression_does_not_depend_on_how_sums_are_combined(spark, monkeypatch, fan_in):
     monkeypatch.setattr(training, "FAN_IN", fan_in)
+    monkeypatch.setattr(designs, "ROWS_PER_TASK", (1, 40))
     rows = simulate(300).assign(died=lambda frame: (frame.severity > 1) * 1.0)
     wheres = {
         "true": rows,
@@ -80,9 +83,7 @@ def test_regression_does_not_depend_on_how_sums_are_combined(spark, monkeypatch,
             assert scores[name][scores.number == number].to_numpy() == pytest.approx(expected, abs=1e-8)
 
 
-@pytest.mark.parametrize("large_sample", [10**9, 0])
-def test_cross_validation_survives_an_absurd_value(spark, monkeypatch, large_sample):
-    monkeypatch.setattr(regression, "LARGE_SAMPLE", large_sample)
+def test_cross_validation_survives_an_absurd_value(spark):
     rows = simulate(3000)
     rows.loc[7, "noise"] = 1e12
     (models,) = fit_ensembles(Design(spark.createDataFrame(rows), "stay_id", [SAMPLE]), ["glm", "mean"])
@@ -105,6 +106,44 @@ def test_flexible_learners_find_the_bend_and_never_see_their_own_fold(spark):
     assert ((after[~own] - before[~own]).abs().max() > 0.01).all()
 
 
+@pytest.mark.parametrize("absurd", [3.0, 1e9])
+def test_a_held_out_row_has_no_bearing_on_the_rest_of_its_fold(spark, absurd):
+    rows = simulate(2000)
+    changed = rows.copy()
+    changed.loc[rows.stay_id == 4, ["severity", "constant", "noise", "days"]] = absurd
+    changed.loc[rows.stay_id == 4, ["rare", "treated", "died"]] = 1 - rows[["rare", "treated", "died"]]
+    others = ((rows.stay_id % FOLDS == 4) & (rows.stay_id != 4)).to_numpy()
+    before, after = (held_out_predictions(spark, frame)[others] for frame in (rows, changed))
+    for model in before:
+        iterative = model.endswith(("glm", "lasso"))
+        assert after[model].to_numpy() == pytest.approx(before[model].to_numpy(), abs=1e-5 if iterative else 1e-10)
+
+
+def test_predictions_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    rows = simulate(6000).assign(copy=0.0)
+    few = held_out_predictions(spark, rows)
+    monkeypatch.setattr(designs, "ROWS_PER_TASK", (1, 700))
+    difference = (held_out_predictions(spark, rows) - few).abs()
+    # Rounding decides between splits that part a node's rows in the same way, which only whole sums rule out.
+    assert difference.drop(columns="days forest").max().max() < 1e-6 and difference["days forest"].mean() < 1e-3
+
+
+def test_a_lasso_that_does_not_converge_raises(monkeypatch):
+    monkeypatch.setattr(lasso, "MAX_SHRINKAGE_STEPS", 2)
+    hessian = np.array([[[1, 0.99], [0.99, 1]]])
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        lasso.shrinkage_steps(np.zeros((1, 2)), np.array([[1.0, -1.0]]), hessian, np.full((1, 2, 1), 0.01))
+
+
+def test_depth_and_terms_follow_the_tuning(spark):
+    design = Design(spark.createDataFrame(simulate(400)), "stay_id", [SAMPLE])
+    for tuning, depth in ((Tuning(), 6), (Tuning(tree_depth=2, max_hinge_terms=2), 2)):
+        (models,) = fit_ensembles(design, ["forest", "hinge"], tuning=tuning)
+        forest, hinge = models["days"].members.values()
+        assert len(forest.levels) == depth
+        assert (np.count_nonzero(hinge.search.coefficients["days"][0][FOLDS]) == 2) == (depth == 2)
+
+
 def test_a_single_fold_has_nothing_to_learn_from(spark):
     rows = simulate(40).assign(stay_id=lambda frame: 10 * frame.stay_id)
     assert held_out_predictions(spark, rows).isna().all(axis=None)
@@ -173,3 +212,24 @@ def test_the_true_effect_is_recovered_and_follows_the_outcome_scale(spark):
     assert days.psi == pytest.approx(2, abs=3 * days.se) and days.se < 0.05
     assert (hours.psi, hours.se) == pytest.approx((24 * days.psi, 24 * days.se), rel=1e-3)
     assert (swapped.psi, swapped.se) == pytest.approx((-days.psi, days.se), rel=1e-3)
+
+
+def test_five_learners_recover_known_effects_in_every_stratum(spark):
+    """Made-up stays in which each race and risk range has an effect of its own, on death and on free days."""
+    rows, draw = simulate(24_000), np.random.default_rng(0)
+    rows["ethnicity_white"] = draw.integers(2, size=len(rows))
+    rows["prob_mort"] = draw.choice([0.03, 0.08, 0.15, 0.5], len(rows))
+    rows["gain"] = np.where(rows.ethnicity_white, -1, 1) * (0.05 + rows.prob_mort / 4)
+    risk = 0.2 + 0.6 * expit(3 * np.abs(rows.severity) - 3)
+    rows["died"] = (draw.random(len(rows)) < risk + rows.gain * rows.treated) * 1.0
+    rows["days"] += (20 * rows.gain - 2) * rows.treated
+    cohort = Cohort("simulated", ("treated",), ("severity", "noise", "prob_mort"))
+    strata = [Stratum(race, *risk) for race in ("white", "non-white", "all") for risk in RANGES]
+    estimands = [Estimand(cohort, outcome, "treated", stratum) for outcome in SAMPLE.targets[:2] for stratum in strata]
+    effects = estimate_effects(spark.createDataFrame(rows), estimands, LEARNERS).toPandas()
+    for key, members in brute_strata(rows, ["white", "non-white", "all"]):
+        own = effects[(effects[list(key)] == pd.Series(key)).all(axis=1)].set_index("outcome")
+        for outcome, scale, widest in (("died", 1, 0.02), ("days", 20, 0.05)):
+            truth, found = scale * members.gain.mean(), own.loc[outcome]
+            crude = members.groupby("treated")[outcome].mean().diff().iloc[-1]
+            assert abs(found.psi - truth) < 3 * found.se < abs(crude - truth) and found.se < widest

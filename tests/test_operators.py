@@ -10,11 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from staywise.learners.targeting import targeted_effects
 from staywise.operators.encoding import fill_with_means, ordinal_encode
 from staywise.operators.ordered import OrderedGroups, top_per_group
 from staywise.operators.ranks import area_under_curve, exact_quantiles, score_tallies
 from staywise.operators.skew import HOT_KEY_ROWS, find_hot_keys, join_owner
-from staywise.operators.targeting import targeted_effects
 from staywise.operators.timeline import merge_intervals, value_periods, window_sums
 from staywise.session import literal_table
 from tests.brute_force import targeted
