@@ -14,16 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 import staywise
 from staywise import plans, sources, streaming
 from staywise.config import MAIN_COHORT, StudyConfig
-from staywise.plans.analysis.table import ANALYSIS_SCHEMA
+from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.cohort.release import cohort_store, merge_release
 from staywise.plans.effects.effect_files import read_effect_files
 from staywise.plans.effects.grid import run_effect_grid
+from staywise.plans.features.catalog import CONDITIONS_SCRIPT, build_in_catalog
 from staywise.plans.features.refresh import apply_delivery, feature_store, load_features
 from staywise.plans.features.table import icu_stays
 from staywise.plans.reports.figures import PLOTTED_OUTCOMES, errorbar_series
 from staywise.plans.study import Study
 from staywise.session import build_session
-from staywise.sources import files
 from staywise.sources.csv import read_csv, replace_csv
 from staywise.sources.sql_file import PLACEHOLDERS, export_sql_file, publish_views
 from staywise.sources.tables import Source, replace_table
@@ -41,6 +41,8 @@ STREAMS = {
     "treatment_eligibility": TreatmentEligibility,
     "dialysis_sessions": DialysisSessions,
 }
+# The parameters by which jobs take the place for their own files.
+DESTINATIONS = ("destination", "output_dir", "quarantine_dir")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -65,8 +67,8 @@ def run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def run_effects(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Estimate an effect grid from an exported analysis table."""
-    analysis = read_csv(spark, options.analysis, ANALYSIS_SCHEMA)
+    """Estimate an effect grid from a cohort's exported analysis table."""
+    analysis = read_csv(spark, options.analysis, Cohort.configured(options.config, options.cohort).schema)
     return run_effect_grid(analysis, options.output, options.outcomes, options.cohort, options.learners, options.config)
 
 
@@ -77,15 +79,18 @@ def run_errorbars(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 
 def run_export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run a SQL file and export its result as CSV."""
+    """Run a SQL file and export the result of its last statement as CSV."""
     catalogs = {}
     if options.source:
-        tables = Source(spark, options.source)
-        delivered = [name for name in tables if files.exists(spark, tables.path(name))]
-        catalogs = dict.fromkeys(PLACEHOLDERS, publish_views(spark, tables, delivered))
+        catalogs = dict.fromkeys(PLACEHOLDERS, publish_views(spark, Source(spark, options.source)))
     return export_sql_file(spark, options.sql, options.output, catalogs | dict(options.catalog))
 
 
+def run_catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store the helper tables in your catalog, run a SQL script that builds on them and export its result."""
+    return build_in_catalog(spark, options.hospital, options.study, options.sql, options.output)
+
+
 def run_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Bring a streaming job up to date with the files delivered so far."""
     job = STREAMS[options.name](spark, options.source, options.inbox, options.output)
@@ -110,10 +115,12 @@ def run_release(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run one job on the source tables and store its result as Parquet."""
+    """Run one job. Its table goes to OUTPUT/result as Parquet, and its reports and exports to OUTPUT/files."""
     job = all_jobs()[options.name]
-    settings = {"config": options.config} if "config" in inspect.signature(job).parameters else {}
-    return replace_table(job(spark, options.source, **settings), options.output)
+    given = dict.fromkeys(DESTINATIONS, f"{options.output}/files")
+    given |= {"config": options.config} if options.config.folder else {}
+    settings = {name: value for name, value in given.items() if name in inspect.signature(job).parameters}
+    return replace_table(job(spark, options.source, **settings), f"{options.output}/result")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -141,9 +148,14 @@ def build_parser() -> argparse.ArgumentParser:
     errorbars.add_argument("--outcomes", nargs="+", default=PLOTTED_OUTCOMES)
 
     export = command("export", run_export)
-    export.add_argument("--sql", required=True, help="file with one query")
+    export.add_argument("--sql", required=True, help="file with one or more statements")
     export.add_argument("--catalog", nargs=2, action="append", default=[], metavar=("PLACEHOLDER", "NAME"))
 
+    catalog = command("catalog", run_catalog)
+    catalog.add_argument("--hospital", required=True, help="catalog namespace that holds the source tables")
+    catalog.add_argument("--study", required=True, help="catalog namespace for the tables that are built")
+    catalog.add_argument("--sql", default=CONDITIONS_SCRIPT, help="script over hospital_catalog and study_catalog")
+
     stream = command("stream", run_stream)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="folder with one subfolder of delivered files per table")
@@ -162,7 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (study, effects):
         options.add_argument("--learners", default="full", help="learner list: full, base, regression or your own")
     for options in (effects, errorbars):
-        options.add_argument("--cohort", default=MAIN_COHORT, help="names the confounder list and the result folder")
+        options.add_argument("--cohort", default=MAIN_COHORT, help="one of the configured cohorts")
     return parser
 
 

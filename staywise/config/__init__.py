@@ -26,6 +26,13 @@ class GridOutcome(NamedTuple):
     races: tuple[str, ...]
 
 
+class CohortSettings(NamedTuple):
+    """The SQL condition that a cohort's stays meet, and its eligibility period in days per therapy."""
+
+    stays: str
+    periods: dict[str, int]
+
+
 @dataclass(frozen=True)
 class StudyConfig:
     """Reads each list from `folder` if it is there, and otherwise from the bundled defaults."""
@@ -35,6 +42,14 @@ class StudyConfig:
     def treatments(self) -> list[str]:
         return self._names("treatments.csv", "treatment")
 
+    def cohorts(self) -> dict[str, CohortSettings]:
+        therapies = ["mv", "rrt", "vp"]
+        rows = self._rows("cohorts.csv", ["cohort", "stays", *(f"{therapy}_days" for therapy in therapies)])
+        cohorts = {name: CohortSettings(stays, dict(zip(therapies, map(int, days)))) for name, stays, *days in rows}
+        if len(cohorts) < len(rows):
+            raise ValueError("cohorts.csv lists a name twice")
+        return cohorts
+
     def confounders(self, cohort: str = MAIN_COHORT) -> list[str]:
         return self._names(f"confounders_{cohort}.csv", "confounder")
 
@@ -91,3 +106,4 @@ class StudyConfig:
 
 
 DEFAULT_CONFIG = StudyConfig()
+INFECTION_STUDY = StudyConfig(str(resources.files(__package__) / "infection_study"))

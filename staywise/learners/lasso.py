@@ -18,6 +18,8 @@ OVER_RELAXATION = 1.7
 # The solver is done when it moves no coefficient by more than this share of what the penalty shrinks one by.
 SHRINKAGE_TOLERANCE = 1e-4
 MAX_SHRINKAGE_STEPS = 100_000
+# The fall in the penalised mean loss below which a step is not worth taking.
+LEAST_GAIN = 1e-9
 
 
 class Lasso(Regression):
@@ -39,7 +41,11 @@ class Lasso(Regression):
         return (self._thresholds(fits)[:, :, 0] * np.abs(self.beta[fits])).sum(1)
 
     def step(self, fits: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        return shrinkage_steps(self.beta[fits], gradient, hessian, self._thresholds(fits))[:, :, 0]
+        """With more predictors than rows the optimum is not unique. A step that only wanders along it is not taken."""
+        beta, thresholds = self.beta[fits, :, None], self._thresholds(fits)
+        step = shrinkage_steps(self.beta[fits], gradient, hessian, thresholds)
+        change = step * (gradient[:, :, None] + hessian @ step / 2) + thresholds * (np.abs(beta + step) - np.abs(beta))
+        return step[:, :, 0] * (-change.sum(1) > LEAST_GAIN * self.profile.count[self.sets[fits], None])
 
     def advance(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> dict[str, object]:
         if self.penalties.shape[1] > 1:

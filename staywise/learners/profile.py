@@ -67,9 +67,8 @@ class Profile(Fit):
         """The column's mean in each training set; NaN in an empty one."""
         return np.where(self.count > 0, self.mean[:, self.columns.index(column)], np.nan)
 
-    def total_of(self, flag: str) -> int:
-        """The number of rows in which a 0/1 column is 1."""
-        return round(self.size * self.mean[ALL_ROWS, self.columns.index(flag)])
+    def total_of(self, column: str) -> float:
+        return float(self.size * self.mean[ALL_ROWS, self.columns.index(column)])
 
     def range_of(self, column: str) -> tuple[float, float]:
         place = self.columns.index(column)

@@ -144,10 +144,11 @@ class EffectModels(NamedTuple):
         return effect.psi * (high - low), effect.se * (high - low)
 
     def facts(self) -> tuple:
-        """The number of stays and of treated ones, the learners, and their weights in the two models."""
+        """The number of rows and of treated ones, the outcome's sum, the learners and their weights in both models."""
         profile = self.outcome.profile
         weights = [model.weights.tolist() if self.estimable else None for model in (self.outcome, self.propensity)]
-        return profile.size, profile.total_of(self.propensity.target.name), list(self.outcome.members), *weights
+        treated, total = (profile.total_of(model.target.name) for model in (self.propensity, self.outcome))
+        return profile.size, round(treated), round(total, 6), list(self.outcome.members), *weights
 
 
 def target_models(design: Design, fitted: Sequence[Sequence[EffectModels]]) -> dict[EffectModels, tuple[float, float]]:

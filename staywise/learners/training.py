@@ -14,7 +14,7 @@ from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.learners.design import Design, Rows
+from staywise.learners.design import DerivedLayout, Design, Layout, Rows
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def train(design: Design, fits: Sequence[Fit]) -> None:
         if not pending:
             return
         logger.debug("pass %d over %d partitions for %d models", number, design.partitions, len(pending))
-        shipped = design.spark.sparkContext.broadcast(cloudpickle.dumps(pending))
+        shipped = design.spark.sparkContext.broadcast(cloudpickle.dumps(_Pass(design.layout, pending)))
         try:
             updates = _one_pass(design, shipped, len(pending)).collect()
         finally:
@@ -66,47 +66,42 @@ def train(design: Design, fits: Sequence[Fit]) -> None:
 
 def _one_pass(design: Design, shipped: Broadcast, n_fits: int) -> DataFrame:
     """A tree aggregation keyed by fit. Its last level takes each fit's step and returns the changes."""
-    layout = design.layout
 
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fits = pickle.loads(shipped.value)
-        by_sample = defaultdict(list)
-        for number, fit in enumerate(fits):
-            by_sample[fit.sample].append(number)
-        blocks = layout.unpack(batches, by_sample)
-        parts = ((number, fits[number].measure(rows)) for sample, rows in blocks for number in by_sample[sample])
-        yield from _send(_add_up(fits, parts))
-
-    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _send(_add_up(pickle.loads(shipped.value), _receive(batches)))
-
-    def advance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fits = pickle.loads(shipped.value)
-        totals = _add_up(fits, _receive(batches))
-        yield from _send({number: fits[number].advance(*total) for number, total in totals.items()})
+    def level(frame: DataFrame, first: bool = False, last: bool = False) -> DataFrame:
+        return frame.mapInArrow(lambda batches: pickle.loads(shipped.value).run(batches, first, last), _MESSAGES)
 
-    messages = design.blocks.mapInArrow(measure, _MESSAGES)
     senders = design.partitions
+    messages = level(design.blocks, first=True, last=senders == 1)
     while senders > FAN_IN:
         senders = math.ceil(senders / FAN_IN)
-        neighbours = F.floor(F.col("sender") / FAN_IN).cast("int")
-        messages = messages.repartitionById(senders, neighbours).mapInArrow(combine, _MESSAGES)
-    return messages.repartitionById(min(n_fits, design.partitions), "fit").mapInArrow(advance, _MESSAGES)
+        messages = level(messages.repartitionById(senders, F.floor(F.col("sender") / FAN_IN).cast("int")))
+    if senders == 1:
+        return messages
+    return level(messages.repartitionById(min(n_fits, design.partitions), "fit"), last=True)
 
 
-def _add_up(fits: Sequence[Fit], parts: Iterable[tuple[int, Statistics]]) -> dict[int, Statistics]:
-    totals = {}
-    for number, part in parts:
-        totals[number] = fits[number].combine(totals[number], part) if number in totals else part
-    return totals
+class _Pass:
+    """What the tasks of one pass do. It travels in the broadcast, so that its code is pickled once for all levels."""
 
+    def __init__(self, layout: Layout | DerivedLayout, fits: Sequence[Fit]):
+        self.layout = layout
+        self.fits = fits
 
-def _send(contents: dict[int, object]) -> Iterator[pa.RecordBatch]:
-    sender = pa.array([TaskContext.get().partitionId()], pa.int32())
-    for number, content in contents.items():
-        yield pa.record_batch(
-            {"fit": pa.array([number], pa.int32()), "sender": sender, "payload": [pickle.dumps(content)]}
-        )
+    def run(self, batches: Iterable[pa.RecordBatch], first: bool, last: bool) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for number, part in self._measure(batches) if first else _receive(batches):
+            totals[number] = self.fits[number].combine(totals[number], part) if number in totals else part
+        sender = pa.array([TaskContext.get().partitionId()], pa.int32())
+        for number, total in totals.items():
+            payload = pickle.dumps(self.fits[number].advance(*total) if last else total)
+            yield pa.record_batch({"fit": pa.array([number], pa.int32()), "sender": sender, "payload": [payload]})
+
+    def _measure(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Statistics]]:
+        by_sample = defaultdict(list)
+        for number, fit in enumerate(self.fits):
+            by_sample[fit.sample].append(number)
+        for sample, rows in self.layout.unpack(batches, by_sample):
+            yield from ((number, self.fits[number].measure(rows)) for number in by_sample[sample])
 
 
 def _receive(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Statistics]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +35,18 @@ def ordinal_encode(rows: DataFrame, columns: Sequence[str], max_inline: int = MA
     return encoded.select(*rows.columns)
 
 
-def fill_with_means(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make `columns` doubles and replace their nulls by the column's mean, or by 0 if it has no values."""
-    casts = (f"double(`{name}`) AS `{name}`" if name in columns else f"`{name}`" for name in rows.columns)
-    numeric = rows.selectExpr(*casts)
+def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
+    """The mean of each of the columns that can hold a null, or 0 if it has no values."""
     nullable = [name for name in columns if rows.schema[name].nullable]
     if not nullable:
-        return numeric
+        return {}
     # Held between the extremes, so that summation error cannot make a constant column vary.
     mean = F.expr("coalesce(least(greatest(avg(value), min(value)), max(value)), 0)")
-    means = numeric.unpivot([], nullable, "name", "value").groupBy("name").agg(mean)
-    return numeric.fillna(dict(means.collect()))
+    return dict(rows.unpivot([], nullable, "name", "value").groupBy("name").agg(mean).collect())
+
+
+def fill_with_means(rows: DataFrame, columns: Sequence[str], means: Mapping[str, float] | None = None) -> DataFrame:
+    """Make `columns` doubles and replace their nulls by `means`, which are by default the table's own."""
+    casts = (f"double(`{name}`) AS `{name}`" if name in columns else f"`{name}`" for name in rows.columns)
+    means = column_means(rows, columns) if means is None else dict(means)
+    return rows.selectExpr(*casts).fillna(means) if means else rows.selectExpr(*casts)

@@ -8,14 +8,14 @@ import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from staywise.functions import named, struct_of
-from staywise.operators.skew import find_hot_keys, hot_key_rows, is_small
+from staywise.operators.skew import MAX_BROADCAST_ROWS, HotKeys, hot_key_rows, is_small
 from staywise.session import materialize, shuffle_partitions
 
-MAX_SLICES = 20_000
+UNCUT = -1
 
 
 def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,86 +34,93 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence, count:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Running totals and maxima over the earlier rows of each group.
+    """Running totals and maxima over the earlier or later rows of each group.
 
-    A plain window sends a whole group to one task. When some group is too large for that, the rows are cut
-    into consecutive slices of equal size. Each slice is scanned on its own and then corrected by what its
-    group accumulated in earlier slices.
+    A plain window sends a whole group to one task. The groups that are too large for that are cut into
+    consecutive slices of equal size. Each slice is scanned on its own and then corrected by what its group
+    accumulated in the other slices. The remaining groups pass through the same window uncut.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    slices: int | None = None
+    slices: int = 0
 
     @classmethod
     def of(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], measure: DataFrame | None = None
     ) -> OrderedGroups:
-        """Measure the groups and choose the plan. `order` must tell the rows of a group apart.
+        """Measure the groups and slice the hot ones. `order` must tell the rows of a group apart.
 
-        `measure` holds the keys of a cheaper table whose groups are at least as large, such as the input of
-        an aggregation. If none of them is hot, `rows` need not be computed ahead of time.
+        `measure` holds some of the keys in a cheaper table whose groups are at least as large, such as the input
+        of an aggregation. Only the rows of hot groups are then computed ahead of time.
         """
         groups = cls(rows, tuple(keys), tuple(order))
-        if is_small(rows) or (measure is not None and not find_hot_keys(measure, measure.columns)):
+        if is_small(rows):
             return groups
-        spark = rows.sparkSession
-        rows = materialize(rows)
-        largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-        limit = hot_key_rows(spark)
-        if not total or largest <= limit:
+        if measure is None:
+            rows = materialize(rows)
+            measure = rows.select(*keys)
+        hot = HotKeys.of(measure, measure.columns)
+        if not hot.n_keys:
             return replace(groups, rows=rows)
-        slices = min(max(math.ceil(total / limit), spark.sparkContext.defaultParallelism), MAX_SLICES)
-        return replace(groups, rows=rows, slices=slices).ordered_by(order)
+        if not hot.fits_broadcast:
+            return cls.sliced(rows, keys, order, math.ceil(measure.count() / hot_key_rows(rows.sparkSession)))
+        groups = cls.sliced(hot.join(rows, "left_semi"), keys, order, hot.n_salts)
+        uncut = hot.join(rows, "left_anti").withColumn("_slice", F.lit(UNCUT))
+        return replace(groups, rows=groups.rows.unionByName(uncut))
 
     @classmethod
-    def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int = 0) -> OrderedGroups:
         """Slice all groups without measuring them, for rows that fall into a few large groups or into one."""
-        return cls(rows, tuple(keys), tuple(order), shuffle_partitions(rows.sparkSession)).ordered_by(order)
-
-    def ordered_by(self, order: Sequence[str]) -> OrderedGroups:
-        """The same groups, for scans in the given order."""
-        rows = self.rows
-        if self.slices:
-            ranged = rows.repartitionByRange(self.slices, *self.keys, *order)
-            rows = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-        return replace(self, rows=rows, order=tuple(order))
+        slices = slices or shuffle_partitions(rows.sparkSession)
+        ranged = rows.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
+        return cls(materialize(ranged), tuple(keys), tuple(order), slices)
 
     def sum_before(self, **values: Column) -> OrderedGroups:
         """Add, under each name, the sum of the value over the group's earlier rows; 0 on its first row."""
-        return self._scan(values, F.sum, lambda *parts: functools.reduce(operator.add, map(F.zeroifnull, parts)))
+        return self._scan(values, F.sum, _total, F.asc)
+
+    def sum_after(self, **values: Column) -> OrderedGroups:
+        """Add, under each name, the sum of the value over the group's later rows; 0 on its last row."""
+        return self._scan(values, F.sum, _total, F.desc)
 
     def max_before(self, **values: Column) -> OrderedGroups:
         """Add, under each name, the maximum of the value over the group's earlier rows; null on its first row."""
-        return self._scan(values, F.max, lambda *parts: functools.reduce(F.greatest, parts))
+        return self._scan(values, F.max, lambda *parts: functools.reduce(F.greatest, parts), F.asc)
 
     def result(self) -> DataFrame:
         return self.rows.drop("_slice")
 
-    def _scan(self, values: dict[str, Column], aggregate: Callable, combine: Callable) -> OrderedGroups:
-        """`combine` gets a row's aggregate within its slice and, if there are slices, that of the earlier ones."""
+    def _scan(self, values: dict[str, Column], aggregate: Callable, combine: Callable, sort: Callable) -> OrderedGroups:
+        """`combine` gets a row's aggregate within its slice and, if there are slices, that of the passed ones."""
+
+        def passed(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+            return Window.partitionBy(*keys).orderBy(*map(sort, order)).rowsBetween(Window.unboundedPreceding, -1)
+
         part = (*self.keys, "_slice") if self.slices else self.keys
-        own = {name: aggregate(value).over(_earlier(part, self.order)) for name, value in values.items()}
+        own = {name: aggregate(value).over(passed(part, self.order)) for name, value in values.items()}
         if not self.slices:
             return replace(self, rows=self.rows.withColumns({name: combine(own[name]) for name in values}))
 
-        totals = self.rows.groupBy(*part).agg(*named({name: aggregate(value) for name, value in values.items()}))
-        earlier_slices = _earlier(self.keys, ["_slice"])
+        cut = self.rows.where(F.col("_slice") != UNCUT)
+        totals = cut.groupBy(*part).agg(*named({name: aggregate(value) for name, value in values.items()}))
+        passed_slices = passed(self.keys, ["_slice"])
         carried = totals.select(
             F.struct(*part).alias("_part"),
-            struct_of({name: aggregate(name).over(earlier_slices) for name in values}).alias("_carried"),
-            F.count("*").over(earlier_slices).alias("_continues"),
+            struct_of({name: aggregate(name).over(passed_slices) for name in values}).alias("_carried"),
+            F.count("*").over(passed_slices).alias("_continues"),
         ).where("_continues > 0")
-        # Only the first group of a slice can continue an earlier one: at most MAX_SLICES rows are carried.
+        # Only the group at a slice's edge can continue from another one, so there is a row per slice at most.
+        carried = F.broadcast(carried) if self.slices <= MAX_BROADCAST_ROWS else carried
         rows = (
             self.rows.withColumns(own)
-            .join(F.broadcast(carried), F.struct(*part) == F.col("_part"), "left")
+            .join(carried, F.struct(*part) == F.col("_part"), "left")
             .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in values})
             .drop("_part", "_carried", "_continues")
         )
         return replace(self, rows=rows)
 
 
-def _earlier(keys: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _total(*parts: Column) -> Column:
+    return functools.reduce(operator.add, map(F.zeroifnull, parts))

@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.session import shuffle_partitions
+from staywise.session import materialize, shuffle_partitions
 
 logger = logging.getLogger(__name__)
 
 HOT_KEY_ROWS = "spark.staywise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-
-# A key outside the largest thousand holds under a thousandth of the rows and is joined unsalted.
-MAX_SALTED_KEYS = 1_000
-MAX_SALTS = 4_096
+# Up to this many narrow rows are broadcast; more are joined by a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -26,29 +24,54 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+@dataclass(frozen=True)
+class HotKeys:
+    """All values of `keys` that are too large for one task. `table` has each one's `_hash` and its own `_salts`."""
+
+    keys: tuple[str, ...]
+    table: DataFrame
+    n_keys: int
+    n_salts: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """Only the keys are read, and they are counted on the map side."""
+        salts = F.ceil(F.count("*") / hot_key_rows(rows.sparkSession)).alias("_salts")
+        table = materialize(rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(salts).where("_salts > 1"))
+        return cls(tuple(keys), table, *table.agg(F.count("*"), F.zeroifnull(F.sum("_salts"))).first())
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_keys <= MAX_BROADCAST_ROWS
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        table = F.broadcast(self.table) if self.fits_broadcast else self.table
+        return rows.join(table, F.xxhash64(*self.keys) == F.col("_hash"), how).drop("_hash")
+
+
 def join_owner(
     events: DataFrame, owners: DataFrame, on: str | Sequence[str], how: str = "inner", measure: DataFrame | None = None
 ) -> DataFrame:
     """Inner, left or semi join of `events` to a table with few rows per key, salting only the hot keys.
 
     Hot keys are counted in `measure`, which can stand in for events that are a stream or costly to compute.
-    The salt is the event's input partition. Unlike a hash of the row it also separates identical copies,
-    and unlike a random number it is the same when a lost task runs again.
+    The salt is a hash of the event and of its input partition. The first splits a key however the input is laid
+    out, the second also separates identical copies, and both are the same when a lost task runs again.
     """
     keys = [on] if isinstance(on, str) else list(on)
     measure = events if measure is None else measure
     # Few events cannot overload a task, and few owners are broadcast by Spark, so that no event is shuffled.
-    hot = {} if is_small(measure) or is_small(owners) else find_hot_keys(measure, keys)
-    if not hot:
+    if is_small(measure) or is_small(owners) or not (hot := HotKeys.of(measure, keys)).n_keys:
         return events.join(owners, keys, how)
     if events.select(*keys).dtypes != owners.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides to be salted alike")
-    logger.info("salting %d hot values of %s, the largest with %d rows", len(hot), keys, max(hot.values()))
-    spark = events.sparkSession
-    needed = max(math.ceil(max(hot.values()) / hot_key_rows(spark)), spark.sparkContext.defaultParallelism)
-    salts = F.when(F.xxhash64(*keys).isin(list(hot)), min(needed, MAX_SALTS)).otherwise(1)
-    salted = events.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = owners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    logger.info("splitting %d hot values of %s into %d parts", hot.n_keys, keys, hot.n_salts)
+    events = events.withColumn("_spread", F.xxhash64(F.spark_partition_id(), F.struct("*")))
+    if not (hot.fits_broadcast or events.isStreaming):
+        return lookup(materialize(events), owners, keys, F.col("_spread"), how).drop("_spread")
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = hot.join(events, "left").withColumn("_salt", F.pmod("_spread", salts)).drop("_spread", "_salts")
+    copies = hot.join(owners, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -63,12 +86,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Colum
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def find_hot_keys(events: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The row counts, by hash of the key, of the keys that are too large for one task. Only the keys are read."""
-    sizes = events.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > hot_key_rows(events.sparkSession))
-    return dict(sizes.orderBy(F.desc("count")).take(MAX_SALTED_KEYS))
-
-
 def is_small(frame: DataFrame) -> bool:
     """Whether Spark's own estimate of the frame's size is within the session's limit for broadcasts."""
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -94,16 +94,14 @@ def window_sums(
         readings.unionByName(probes, allowMissingColumns=True)
         .groupBy(key, "_block", "_at", "_tail", anchor_time)
         .agg(*named({name: F.sum(name) for name in measures}))
-        .withColumn("_countdown", -F.col("_at"))
+        .withColumn("_turn", F.when(F.col("_tail"), -1).when(~F.col("_tail"), 1).otherwise(0))
     )
-    # Events have no `_tail`, so in either direction they sort before a probe at the same instant.
+    # At one instant a tail comes first and a head last, so that both take in the events between them.
+    owners = events.select(key).union(anchors.select(key))
     blocks = (
-        OrderedGroups.of(
-            instants, [key, "_block"], ["_at", "_tail"], measure=events.select(key).union(anchors.select(key))
-        )
+        OrderedGroups.of(instants, [key, "_block"], ["_at", "_turn"], measure=owners)
         .sum_before(**{f"_{name}_until": F.col(name) for name in measures})
-        .ordered_by(["_countdown", "_tail"])
-        .sum_before(**{f"_{name}_from": F.col(name) for name in measures})
+        .sum_after(**{f"_{name}_from": F.col(name) for name in measures})
     )
     totals = {name: F.expr(f"sum(if(_tail, `_{name}_from`, `_{name}_until`))") for name in measures}
     return blocks.result().where("_tail IS NOT NULL").groupBy(key, anchor_time).agg(*named(totals))

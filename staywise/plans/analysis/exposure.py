@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywise.config import DEFAULT_CONFIG, MAIN_COHORT
 from staywise.functions import named
 from staywise.functions.clinical import begun_within, free_days
 from staywise.functions.flags import flag, present
@@ -13,8 +14,9 @@ from staywise.plans.features.demographics import with_admission
 from staywise.plans.features.treatments import with_treatments
 from staywise.sources.tables import Source
 
-# A treatment puts a stay in the treated arm if it began within this many days of entering the ICU.
-ELIGIBILITY_DAYS = {"mv": 1, "vp": 1, "rrt": 3}
+# A treatment puts a stay in the treated arm if it began within this many days of entering the ICU. These are the
+# periods of the analysis table; a configured cohort can have its own.
+ELIGIBILITY_DAYS = DEFAULT_CONFIG.cohorts()[MAIN_COHORT].periods
 # The 0/1 column that tells whether a treatment was given at any time.
 GIVEN = {"mv": "mech_vent", "vp": "pressor", "rrt": "rrt"}
 # Each free-day outcome, and the days that it takes off the horizon.
@@ -34,8 +36,8 @@ def treatment_arms() -> dict[str, Column]:
         "rrt": present("rrt"),
     }
     return given | {
-        f"{therapy}_elig": begun_within(given[GIVEN[therapy]], f"{therapy}_init_offset_d_abs", days)
-        for therapy, days in ELIGIBILITY_DAYS.items()
+        f"{therapy}_elig": begun_within(given[column], f"{therapy}_init_offset_d_abs", ELIGIBILITY_DAYS[therapy])
+        for therapy, column in GIVEN.items()
     }
 
 

@@ -24,8 +24,8 @@ DIMENSIONS = {
 }
 
 
-def _tally(stays: DataFrame, columns: list[str]) -> DataFrame:
-    return stays_by_step(stays).groupBy("step", *columns).agg(F.count("*").alias("stays"))
+def _tally(stays: DataFrame, columns: list[str], chosen: DataFrame | None = None) -> DataFrame:
+    return stays_by_step(stays, chosen).groupBy("step", *columns).agg(F.count("*").alias("stays"))
 
 
 def _attrition(tally: DataFrame) -> DataFrame:
@@ -74,10 +74,10 @@ def _summaries(attrition: DataFrame, demography: DataFrame) -> DataFrame:
     )
 
 
-def report_selection(stays: DataFrame, destination: str) -> DataFrame:
+def report_selection(stays: DataFrame, destination: str, chosen: DataFrame | None = None) -> DataFrame:
     """Write a text summary of each step under `destination/step=N`, and return the shares behind them."""
     # One row per step and combination of levels: a few hundred at most, so no further shuffle is needed.
-    tally = materialize(_tally(stays, [column for column, _ in DIMENSIONS.values()])).coalesce(1)
+    tally = materialize(_tally(stays, [column for column, _ in DIMENSIONS.values()], chosen)).coalesce(1)
     demography = _demography(tally)
     replacing_writer(_summaries(_attrition(tally), demography), destination).partitionBy("step").text(destination)
     return demography.select("step", "dimension", "level", "n", (F.col("n") / F.col("stays")).alias("share"))

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from staywise.operators.skew import join_owner
 from staywise.plans.cohort.attrition import report_selection
-from staywise.plans.cohort.selection import select_cohort
+from staywise.plans.cohort.selection import index_stays, is_race_known
 from staywise.plans.features.demographics import with_admission
-from staywise.plans.features.table import FEATURE_SCHEMA, build_features
+from staywise.plans.features.table import build_features, export_features
 from staywise.session import materialize, scratch_folder
-from staywise.sources.csv import read_csv, write_csv
+from staywise.sources.csv import write_csv
 from staywise.sources.tables import Source
 
 # Race labels that name no group.
@@ -37,17 +37,20 @@ COHORT_OVERVIEW = [
 
 
 def export_cohort(features: DataFrame, destination: str, report_dir: str) -> DataFrame:
-    """Select the cohort from the feature table, report each step, and write it with all its columns as CSV."""
-    report_selection(features, report_dir)
-    write_csv(select_cohort(features), destination)
-    return read_csv(features.sparkSession, destination, FEATURE_SCHEMA)
+    """Select the cohort from the feature table, report each step, and write it with all its columns as CSV.
+
+    The features are parsed once and each patient's stay is chosen once; both outputs come from those.
+    """
+    parsed = materialize(features)
+    chosen = materialize(index_stays(parsed))
+    report_selection(parsed, report_dir, chosen)
+    return export_features(chosen.where(is_race_known()), destination)
 
 
 def sepsis_cohort(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the feature table, select the cohort from that export, and return the cohort's main columns."""
     folder = output_dir or scratch_folder(spark, "cohort")
-    write_csv(build_features(Source(spark, source_dir)), f"{folder}/features")
-    features = read_csv(spark, f"{folder}/features", FEATURE_SCHEMA)
+    features = export_features(build_features(Source(spark, source_dir)), f"{folder}/features")
     return export_cohort(features, f"{folder}/cohort", f"{folder}/selection_report").select(*COHORT_OVERVIEW)
 
 

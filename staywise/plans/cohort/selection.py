@@ -21,17 +21,18 @@ def _is_candidate() -> Column:
     return F.col("sepsis3") & F.col("los_icu").between(*STAY_DAYS)
 
 
-def _is_race_known() -> Column:
+def is_race_known() -> Column:
     return F.col("race_group") != UNKNOWN_RACE
 
 
-def _index_stays(stays: DataFrame) -> DataFrame:
+def index_stays(stays: DataFrame) -> DataFrame:
+    """The stay that represents each patient, before the step that asks for a known race."""
     return first_per_group(stays.where(_is_candidate()), ["subject_id"], STAY_ORDER)
 
 
 def select_cohort(stays: DataFrame) -> DataFrame:
     """Keep one sepsis stay of 1 to 30 days per patient, if its race is known. All columns are kept."""
-    return _index_stays(stays).where(_is_race_known())
+    return index_stays(stays).where(is_race_known())
 
 
 def cohort_stays(tables: Tables) -> DataFrame:
@@ -39,15 +40,15 @@ def cohort_stays(tables: Tables) -> DataFrame:
     return select_cohort(icu_stays(tables))
 
 
-def stays_by_step(stays: DataFrame) -> DataFrame:
-    """One row per stay and `step` that it survives, numbered like `STEP_LABELS`."""
+def stays_by_step(stays: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """One row per stay and `step` that it survives, numbered like `STEP_LABELS`. `chosen` are stored `index_stays`."""
 
     def steps(rows: DataFrame, first: int, last: Column) -> DataFrame:
         return rows.withColumn("step", F.explode(F.sequence(F.lit(first), last)))
 
     filtered = steps(stays, 0, F.when(_is_candidate(), 2).when(F.col("sepsis3"), 1).otherwise(0))
-    chosen = steps(_index_stays(stays), 3, F.when(_is_race_known(), 4).otherwise(3))
-    return filtered.unionByName(chosen)
+    chosen = index_stays(stays) if chosen is None else chosen
+    return filtered.unionByName(steps(chosen, 3, F.when(is_race_known(), 4).otherwise(3)))
 
 
 def first_stay_order_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.config import DEFAULT_CONFIG, StudyConfig
-from staywise.functions.clinical import begun_within
 from staywise.functions.flags import relabel
 from staywise.functions.stats import Z_95, confidence_interval, max_where, sum_where
-from staywise.operators.skew import join_owner
+from staywise.operators.reshape import union_all
+from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.analysis.strata import RACE_SPLIT, STRATUM, range_number
 from staywise.plans.effects.effect_files import write_effect_files
-from staywise.plans.effects.estimation import Cohort, estimate_effects, grid_of, model_stays
-from staywise.plans.quality.audits import infusion_coverage, unit_and_year
-from staywise.session import materialize, scratch_folder
+from staywise.plans.effects.estimation import estimate_effects, grid_of, model_stays, stays_of_cohorts
+from staywise.session import scratch_folder
 from staywise.sources.tables import Source, Tables
 
 NEGATIVE_CONTROLS = ["odd_hour", "insulin_yes"]
 RRT_PERIODS_DAYS = (1, 3, 5)
-RELIABLE_COVERAGE = 0.8
 
 
 def main_effects(
@@ -30,7 +28,7 @@ def main_effects(
     """The main cohort's grid for `outcomes`, straight from the source tables."""
     cohort = Cohort.configured(config)
     estimands = grid_of(config, cohort, outcomes)
-    stays = model_stays(tables, cohort.predictors, outcomes)
+    stays = model_stays(tables, cohort, outcomes)
     return estimate_effects(stays, estimands, config.learners(library), cross_fitted)
 
 
@@ -93,42 +91,46 @@ def negative_control_check(spark: SparkSession, source_dir: str, config: StudyCo
     return pooled.withColumn("passed", F.abs("pooled_psi") <= Z_95 * F.col("pooled_se"))
 
 
-def _mortality_effects(stays: DataFrame, cohorts: Sequence[Cohort], folder: str, config: StudyConfig) -> DataFrame:
+def _mortality_effects(
+    tables: Tables, cohorts: Sequence[Cohort], folder: str, library: str, config: StudyConfig
+) -> DataFrame:
     """The mortality grid of several cohorts, fitted in the same passes and written to a folder each."""
-    estimands = [estimand for cohort in cohorts for estimand in grid_of(config, cohort, ["mortality_in"])]
-    return write_effect_files(estimate_effects(stays, estimands, config.learners("regression")), folder)
+    members = stays_of_cohorts(tables, cohorts, ["mortality_in"])
+    stacked = union_all(stays.withColumn("cohort_no", F.lit(number)) for number, stays in enumerate(members))
+    estimands = [
+        estimand
+        for number, cohort in enumerate(cohorts)
+        for estimand in grid_of(config, cohort._replace(where=f"cohort_no = {number}"), ["mortality_in"])
+    ]
+    return write_effect_files(estimate_effects(stacked, estimands, config.learners(library)), folder)
 
 
 def rrt_window_sensitivity(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    config: StudyConfig = DEFAULT_CONFIG,
+    library: str = "regression",
 ) -> DataFrame:
     """The mortality analysis repeated with dialysis eligibility periods of one, three and five days."""
     main = Cohort.configured(config)
     periods = {f"rrt_{days}d": days for days in RRT_PERIODS_DAYS}
-    stays = (
-        model_stays(Source(spark, source_dir), main.predictors, ["mortality_in", "rrt", "rrt_init_offset_d_abs"])
-        .withColumn("window_days", F.explode(F.lit(list(RRT_PERIODS_DAYS))))
-        .withColumn("rrt_elig", begun_within("rrt", "rrt_init_offset_d_abs", F.col("window_days")))
-    )
-    cohorts = [main._replace(name=name, where=f"window_days = {days}") for name, days in periods.items()]
-    effects = _mortality_effects(stays, cohorts, output_dir or scratch_folder(spark, "rrt_periods"), config)
+    cohorts = [main.with_periods(rrt=days)._replace(name=name) for name, days in periods.items()]
+    folder = output_dir or scratch_folder(spark, "rrt_periods")
+    effects = _mortality_effects(Source(spark, source_dir), cohorts, folder, library, config)
     period = relabel("cohort", periods).alias("window_days")
     return effects.select(period, "treatment", *STRATUM, "n", "n_treated", "psi", "i_ci", "s_ci", "pvalue")
 
 
 def multi_cohort_effects(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, config: StudyConfig = DEFAULT_CONFIG
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    config: StudyConfig = DEFAULT_CONFIG,
+    library: str = "regression",
 ) -> DataFrame:
-    """The mortality grid of the main cohort, and its replication in the units that record infusions reliably."""
-    tables = Source(spark, source_dir)
-    cohorts = [
-        Cohort.configured(config),
-        Cohort.configured(config, "reliable_units", f"coverage >= {RELIABLE_COVERAGE}D"),
-    ]
-    predictors = list(dict.fromkeys(name for cohort in cohorts for name in cohort.predictors))
-    stays = model_stays(tables, predictors, ["mortality_in", "first_careunit", "icu_intime"])
-    coverage = infusion_coverage(tables).select(F.struct("first_careunit", "admit_year").alias("unit_year"), "coverage")
-    placed = stays.withColumn("unit_year", F.struct(*unit_and_year()))
-    covered = materialize(join_owner(placed, coverage, "unit_year", "left"))
-    effects = _mortality_effects(covered, cohorts, output_dir or scratch_folder(spark, "cohort_effects"), config)
+    """The mortality grid of every configured cohort: the main one, and the units that record infusions reliably."""
+    cohorts = [Cohort.configured(config, name) for name in config.cohorts()]
+    folder = output_dir or scratch_folder(spark, "cohort_effects")
+    effects = _mortality_effects(Source(spark, source_dir), cohorts, folder, library, config)
     return effects.select("cohort", "treatment", *STRATUM, "n", "psi", "i_ci", "s_ci", "pvalue")

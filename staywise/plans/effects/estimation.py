@@ -10,50 +10,27 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.config import MAIN_COHORT, StudyConfig
+from staywise.config import GridOutcome, StudyConfig
 from staywise.functions.stats import confidence_interval, normal_p_value
 from staywise.learners.design import Design, Sample, Target
 from staywise.learners.ensemble import Tuning, fit_ensembles
 from staywise.learners.targeting import EffectModels, target_models
 from staywise.operators.encoding import fill_with_means
-from staywise.plans.analysis.strata import STRATUM, STRATUM_SCHEMA, Stratum, strata_of
-from staywise.plans.analysis.table import build_analysis, check_numeric_columns
+from staywise.plans.analysis.cohorts import Cohort, analysis_for
+from staywise.plans.analysis.strata import EVERYONE, STRATUM, STRATUM_SCHEMA, Stratum, strata_of
+from staywise.plans.analysis.table import check_numeric_columns
 from staywise.session import literal_table
 from staywise.sources.schemas import fields
 from staywise.sources.tables import Tables
 
 EFFECT_KEY = ["cohort", "outcome", "treatment", *STRATUM]
 EFFECT_KEY_SCHEMA = f"cohort string, outcome string, treatment string, {STRATUM_SCHEMA}"
-_MODEL_SCHEMA = "n bigint, n_treated bigint, learners array<string>, q_weights array<double>, g_weights array<double>"
+_MODEL_SCHEMA = """
+    n bigint, n_treated bigint, outcome_total double,
+    learners array<string>, q_weights array<double>, g_weights array<double>"""
 EFFECT_SCHEMA = f"{EFFECT_KEY_SCHEMA}, psi double, se double, i_ci double, s_ci double, pvalue double, {_MODEL_SCHEMA}"
 
 
-class Cohort(NamedTuple):
-    """The stays that satisfy the SQL predicate `where`, and the columns that their models use.
-
-    One treatment's effect is adjusted for the confounders and for the other treatments.
-    """
-
-    name: str
-    treatments: tuple[str, ...]
-    confounders: tuple[str, ...]
-    where: str = "true"
-
-    @classmethod
-    def configured(cls, config: StudyConfig, name: str = MAIN_COHORT, where: str = "true") -> Cohort:
-        cohort = cls(name, tuple(config.treatments()), tuple(config.confounders(name)), where)
-        check_numeric_columns(cohort.predictors)
-        return cohort
-
-    @property
-    def predictors(self) -> tuple[str, ...]:
-        return tuple(dict.fromkeys(self.confounders + self.treatments))
-
-    @property
-    def treatment_targets(self) -> tuple[Target, ...]:
-        return tuple(map(Target, self.treatments))
-
-
 class Estimand(NamedTuple):
     """The average effect of one treatment on one outcome in one stratum of a cohort."""
 
@@ -68,28 +45,40 @@ class Estimand(NamedTuple):
 
 
 def grid_of(config: StudyConfig, cohort: Cohort, outcomes: Sequence[str]) -> list[Estimand]:
-    """Every treatment and configured stratum for the named outcomes."""
-    known = {outcome.name: outcome for outcome in config.grid_outcomes()}
+    """Every treatment and configured stratum for the named outcomes.
+
+    Any analysis column can be one. A column that the configuration does not list must be yes/no, and is
+    estimated for all races together.
+    """
+    check_numeric_columns(outcomes)
+    listed = {outcome.name: outcome for outcome in config.grid_outcomes()}
+    chosen = [listed.get(name, GridOutcome(name, "binary", (EVERYONE,))) for name in dict.fromkeys(outcomes)]
     ranges = config.risk_ranges()
-    names = list(dict.fromkeys(outcomes))
-    if unknown := [name for name in names if name not in known]:
-        raise ValueError(f"grid_outcomes.csv does not list {', '.join(unknown)}")
-    check_numeric_columns(names)
     return [
-        Estimand(cohort, Target(name, known[name].kind == "binary"), treatment, stratum)
-        for name in names
+        Estimand(cohort, Target(outcome.name, outcome.kind == "binary"), treatment, stratum)
+        for outcome in chosen
         for treatment in cohort.treatments
-        for stratum in strata_of(known[name].races, ranges)
+        for stratum in strata_of(outcome.races, ranges)
     ]
 
 
-def modelled_columns(predictors: Sequence[str], others: Sequence[str]) -> list[str]:
+def treatment_targets(cohort: Cohort) -> tuple[Target, ...]:
+    return tuple(map(Target, cohort.treatments))
+
+
+def modelled_columns(predictors: Sequence[str], others: Sequence[str] = ()) -> list[str]:
     return list(dict.fromkeys(["stay_id", "prob_mort", "ethnicity_white", *predictors, *others]))
 
 
-def model_stays(tables: Tables, predictors: Sequence[str], others: Sequence[str] = ()) -> DataFrame:
-    """The analysis stays with complete `predictors`, the columns that define strata, and `others` as they are."""
-    return fill_with_means(build_analysis(tables, modelled_columns(predictors, others)), predictors)
+def stays_of_cohorts(tables: Tables, cohorts: Sequence[Cohort], others: Sequence[str] = ()) -> list[DataFrame]:
+    """Each cohort's stays with complete predictors, the columns that define strata, and `others` as they are."""
+    predictors = list(dict.fromkeys(name for cohort in cohorts for name in cohort.predictors))
+    stays = fill_with_means(analysis_for(tables, cohorts, modelled_columns(predictors, others)), predictors)
+    return [cohort.select(stays) for cohort in cohorts]
+
+
+def model_stays(tables: Tables, cohort: Cohort, others: Sequence[str] = ()) -> DataFrame:
+    return stays_of_cohorts(tables, [cohort], others)[0]
 
 
 def estimate_effects(

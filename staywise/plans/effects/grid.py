@@ -2,42 +2,46 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.config import DEFAULT_CONFIG, MAIN_COHORT, StudyConfig
-from staywise.operators.encoding import fill_with_means
+from staywise.config import DEFAULT_CONFIG, INFECTION_STUDY, MAIN_COHORT, StudyConfig
+from staywise.functions.flags import relabel
+from staywise.learners.ensemble import Tuning
+from staywise.operators.encoding import column_means, fill_with_means
+from staywise.operators.fingerprint import digest, rows_fingerprint
+from staywise.operators.reshape import union_all
+from staywise.plans.analysis.cohorts import Cohort, analysis_for
 from staywise.plans.analysis.strata import STRATUM
-from staywise.plans.analysis.table import analysis_table
+from staywise.plans.analysis.table import ANALYSIS_COLUMNS, check_numeric_columns
 from staywise.plans.effects.effect_files import write_effect_files
 from staywise.plans.effects.estimation import (
     EFFECT_KEY,
     EFFECT_KEY_SCHEMA,
     EFFECT_SCHEMA,
-    Cohort,
     Estimand,
     estimate_effects,
     grid_of,
     model_stays,
     modelled_columns,
 )
-from staywise.session import concurrently, literal_table, materialize, scratch_folder
+from staywise.session import cached, concurrently, literal_table, scratch_folder
+from staywise.sources.csv import read_csv, write_csv
 from staywise.sources.keyed_table import KeyedTable
-from staywise.sources.tables import Source
+from staywise.sources.schemas import fields
+from staywise.sources.tables import Source, Tables
 
 logger = logging.getLogger(__name__)
 
 
-def progress_table(spark: SparkSession, folder: str, cohort: Cohort, learners: Sequence[str]) -> KeyedTable:
-    """The saved estimates. Each set of confounders and learners has its own, so a resumed run never mixes them."""
-    method = hashlib.sha256(repr((tuple(cohort), tuple(learners))).encode()).hexdigest()[:12]
-    path = f"{folder}/progress/{cohort.name}-{method}"
-    return KeyedTable(spark, path, EFFECT_KEY, f"{EFFECT_SCHEMA}, saved_in_run int")
+def progress_table(spark: SparkSession, folder: str, cohort: Cohort) -> KeyedTable:
+    """A cohort's saved estimates, each with a digest of the `inputs` that it was made from."""
+    schema = f"{EFFECT_SCHEMA}, inputs string, saved_in_run int"
+    return KeyedTable(spark, f"{folder}/progress/{cohort.name}", EFFECT_KEY, schema)
 
 
 def complete_grid(
@@ -45,29 +49,45 @@ def complete_grid(
     stays: DataFrame,
     estimands: Sequence[Estimand],
     learners: Sequence[str],
-    batch_by: Callable[[Estimand], Hashable] = lambda estimand: estimand.stratum.race,
+    tuning: Tuning = Tuning(),
+    batch_by: Callable[[Estimand], Hashable] = lambda estimand: estimand.stratum,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Estimate what `progress` lacks, saving each batch as it finishes, and return the saved `estimands`.
+    """Estimate what `progress` lacks, saving each batch as it finishes, and return one cohort's saved `estimands`.
 
-    Race groups share no model, so batching by them repeats no work. `max_batches` ends the run early.
+    An estimate counts as saved only if it came from the same rows and settings; otherwise it is replaced. Strata
+    share no model, so batching by them repeats no work. A few batches run at a time, those of the widest risk
+    range first. `max_batches` ends the run early.
     """
-    saved = {tuple(key): run for *key, run in progress.read().select(*EFFECT_KEY, "saved_in_run").collect()}
-    run = max(saved.values(), default=0) + 1
+    inputs = _inputs(stays, estimands, (tuple(learners), tuning))
+    saved = progress.read().select(*EFFECT_KEY, "inputs", "saved_in_run").collect()
+    current = {tuple(row[: len(EFFECT_KEY)]) for row in saved if row.inputs == inputs.get(row.outcome)}
+    run = 1 + max((row.saved_in_run for row in saved), default=0)
     batches = defaultdict(list)
-    for estimand in estimands:
-        if estimand.key not in saved:
+    for estimand in sorted(estimands, key=lambda each: each.stratum.start - each.stratum.end):
+        if estimand.key not in current:
             batches[batch_by(estimand)].append(estimand)
 
     def finish(numbered: tuple[int, list[Estimand]]) -> None:
         number, batch = numbered
-        effects = estimate_effects(stays, batch, learners).withColumn("saved_in_run", F.lit(run))
-        progress.merge(effects.coalesce(1), f"run-{run}-batch-{number}")
+        effects = estimate_effects(stays, batch, learners, tuning=tuning)
+        stamped = effects.withColumns({"inputs": relabel("outcome", inputs), "saved_in_run": F.lit(run)})
+        progress.merge(stamped.coalesce(1), f"run-{run}-batch-{number}")
         logger.info("saved batch %d of %d, with %d estimates, to %s", number, len(batches), len(batch), progress.path)
 
     concurrently(progress.spark, finish, enumerate(list(batches.values())[:max_batches], start=1))
-    wanted = literal_table(progress.spark, [estimand.key for estimand in estimands], EFFECT_KEY_SCHEMA)
-    return progress.read().join(wanted, EFFECT_KEY, "left_semi")
+    keys = [(*estimand.key, inputs[estimand.outcome.name]) for estimand in estimands]
+    wanted = literal_table(progress.spark, keys, f"{EFFECT_KEY_SCHEMA}, inputs string")
+    return progress.read().join(wanted, wanted.columns, "left_semi").drop("inputs")
+
+
+def _inputs(stays: DataFrame, estimands: Sequence[Estimand], method: tuple) -> dict[str, str]:
+    """Per outcome, a digest of the rows, the cohort and the method behind its estimates."""
+    (cohort,) = {estimand.cohort for estimand in estimands}
+    outcomes = sorted({estimand.outcome for estimand in estimands})
+    column_sets = [modelled_columns(cohort.predictors), *(["stay_id", outcome.name] for outcome in outcomes)]
+    shared, *own = stays.agg(*(rows_fingerprint(stays, columns) for columns in column_sets)).first()
+    return {outcome.name: digest(shared, values, outcome, cohort, method) for outcome, values in zip(outcomes, own)}
 
 
 def run_effect_grid(
@@ -77,21 +97,46 @@ def run_effect_grid(
     cohort: str = MAIN_COHORT,
     library: str = "full",
     config: StudyConfig = DEFAULT_CONFIG,
+    means: Mapping[str, float] | None = None,
+    tuning: Tuning = Tuning(),
 ) -> DataFrame:
-    """Estimate every treatment's effect on `outcomes` from an analysis table, and write one CSV per outcome.
+    """Estimate every treatment's effect on `outcomes` in a cohort's stays, and write one CSV per outcome.
 
-    `cohort` and `library` name the configured lists of confounders and learners. A second call on the same
-    `output_dir` computes only what is missing there, so new data need a new folder.
+    `cohort` and `library` name a configured cohort and list of learners. `means` stand in for missing
+    confounders, and are by default those of `analysis`. A second call on the same `output_dir` computes only
+    what is missing there or was made from other rows or settings.
     """
     population = Cohort.configured(config, cohort)
-    learners = config.learners(library)
     estimands = grid_of(config, population, outcomes)
-    parsed = materialize(analysis.select(*modelled_columns(population.predictors, outcomes)))
-    progress = progress_table(analysis.sparkSession, output_dir, population, learners)
-    effects = complete_grid(progress, fill_with_means(parsed, population.predictors), estimands, learners)
+    progress = progress_table(analysis.sparkSession, output_dir, population)
+    columns = modelled_columns(population.predictors, outcomes)
+    needed = [name for name in analysis.columns if name in (*columns, *population.defining_columns)]
+    with cached(analysis.select(*needed)) as parsed:
+        stays = population.select(fill_with_means(parsed, population.predictors, means))
+        effects = complete_grid(progress, stays, estimands, config.learners(library), tuning)
     return write_effect_files(effects.drop("saved_in_run"), output_dir)
 
 
+def run_cohort_grids(
+    tables: Tables, folder: str, outcomes: Sequence[str], names: Sequence[str], config: StudyConfig
+) -> DataFrame:
+    """Export each cohort's analysis CSV to `folder/analysis` and, from that, its effects to `folder/effects`.
+
+    Missing confounders get the means of all analysis stays, so that a stay has the same values in every cohort.
+    """
+    cohorts = [Cohort.configured(config, name) for name in names]
+    check_numeric_columns(outcomes)
+    analysis = analysis_for(tables, cohorts, list(ANALYSIS_COLUMNS))
+    grids = []
+    for cohort in cohorts:
+        path = f"{folder}/analysis/{cohort.name}"
+        write_csv(cohort.select(analysis).select(*fields(cohort.schema)), path)
+        exported = read_csv(analysis.sparkSession, path, cohort.schema)
+        means = column_means(analysis, cohort.predictors)
+        grids.append(run_effect_grid(exported, f"{folder}/effects", outcomes, cohort.name, config=config, means=means))
+    return union_all(grids)
+
+
 def binary_effect_grid(
     spark: SparkSession,
     source_dir: str,
@@ -101,8 +146,7 @@ def binary_effect_grid(
     config: StudyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Effects on death and the other yes/no outcomes in every stratum, with the five-learner ensemble."""
-    outcomes = outcomes or config.outcome_names("binary")
-    return _grid_from_sources(spark, source_dir, output_dir, outcomes, cohort, config)
+    return _one_grid(spark, source_dir, output_dir, outcomes or config.outcome_names("binary"), cohort, config)
 
 
 def continuous_effect_grid(
@@ -114,17 +158,30 @@ def continuous_effect_grid(
     config: StudyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Effects in days on the four free-day outcomes in every stratum, with the five-learner ensemble."""
-    outcomes = outcomes or config.outcome_names("continuous")
-    return _grid_from_sources(spark, source_dir, output_dir, outcomes, cohort, config)
+    return _one_grid(spark, source_dir, output_dir, outcomes or config.outcome_names("continuous"), cohort, config)
 
 
-def _grid_from_sources(
+def _one_grid(
     spark: SparkSession, source_dir: str, folder: str | None, outcomes: Sequence[str], cohort: str, config: StudyConfig
 ) -> DataFrame:
     folder = folder or scratch_folder(spark, "effect_grid")
-    analysis = analysis_table(spark, source_dir, f"{folder}/analysis")
-    effects = run_effect_grid(analysis, f"{folder}/effects", outcomes, cohort, config=config)
-    return effects.drop("cohort", "se", "n_treated")
+    effects = run_cohort_grids(Source(spark, source_dir), folder, outcomes, [cohort], config)
+    return effects.drop("cohort", "se", "n_treated", "outcome_total")
+
+
+def configured_infection_study(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    outcomes: Sequence[str] | None = None,
+    config: StudyConfig = INFECTION_STUDY,
+) -> DataFrame:
+    """Effects on each hospital infection in every configured cohort, with its own stays, confounders and periods."""
+    folder = output_dir or scratch_folder(spark, "infection_study")
+    outcomes = outcomes or config.outcome_names("binary")
+    effects = run_cohort_grids(Source(spark, source_dir), folder, outcomes, list(config.cohorts()), config)
+    counts = ["n", "n_treated", F.round("outcome_total").cast("bigint").alias("n_events")]
+    return effects.select(*EFFECT_KEY, *counts, "psi", "i_ci", "s_ci", "pvalue", "learners", "q_weights", "g_weights")
 
 
 def effect_grid_resume(
@@ -137,8 +194,8 @@ def effect_grid_resume(
     cohort = Cohort.configured(config)
     learners = config.learners("regression")
     estimands = grid_of(config, cohort, ["mortality_in"])
-    stays = model_stays(Source(spark, source_dir), cohort.predictors, ["mortality_in"])
-    progress = progress_table(spark, output_dir or scratch_folder(spark, "resumed_grid"), cohort, learners)
+    stays = model_stays(Source(spark, source_dir), cohort, ["mortality_in"])
+    progress = progress_table(spark, output_dir or scratch_folder(spark, "resumed_grid"), cohort)
     complete_grid(progress, stays, estimands, learners, batch_by=lambda estimand: estimand.treatment, max_batches=1)
     complete_grid(progress, stays, estimands, learners)
     saved = complete_grid(progress, stays, estimands, learners)

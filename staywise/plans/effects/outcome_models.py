@@ -13,8 +13,9 @@ from staywise.learners.ensemble import fit_ensembles
 from staywise.learners.lasso import CrossValidatedLasso
 from staywise.learners.profile import ALL_ROWS, profile_samples
 from staywise.learners.training import train
+from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.analysis.strata import ALL_RACES, STRATUM_SCHEMA, strata_of
-from staywise.plans.effects.estimation import Cohort, model_stays
+from staywise.plans.effects.estimation import model_stays, treatment_targets
 from staywise.session import literal_table
 from staywise.sources.tables import Source
 
@@ -22,8 +23,8 @@ DEATH = Target("mortality_in")
 ICU_FREE_DAYS = Target("free_days_hosp_28", binary=False)
 
 
-def _stays_for(spark: SparkSession, source_dir: str, sample: Sample) -> DataFrame:
-    return model_stays(Source(spark, source_dir), sample.predictors, sample.columns)
+def _stays_for(spark: SparkSession, source_dir: str, config: StudyConfig) -> DataFrame:
+    return model_stays(Source(spark, source_dir), Cohort.configured(config), [DEATH.name, ICU_FREE_DAYS.name])
 
 
 def out_of_fold_predictions(stays: DataFrame, sample: Sample, learner: str) -> DataFrame:
@@ -45,7 +46,7 @@ def counterfactual_predictions(spark: SparkSession, source_dir: str, config: Stu
     cohort = Cohort.configured(config)
     sample = Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS))
     treatments = cohort.treatments
-    design = Design(_stays_for(spark, source_dir, sample), "stay_id", [sample])
+    design = Design(_stays_for(spark, source_dir, config), "stay_id", [sample])
     (models,) = fit_ensembles(design, ["glm"])
 
     def predict(_: int, rows: Rows) -> Iterator[dict]:
@@ -60,14 +61,14 @@ def counterfactual_predictions(spark: SparkSession, source_dir: str, config: Stu
 def hinge_spline_free_days(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each stay's ICU-free days as predicted by adaptive hinge splines that were learned on the other folds."""
     sample = Sample(Cohort.configured(config).predictors, (ICU_FREE_DAYS,))
-    predictions = out_of_fold_predictions(_stays_for(spark, source_dir, sample), sample, "hinge")
+    predictions = out_of_fold_predictions(_stays_for(spark, source_dir, config), sample, "hinge")
     return predictions.select("stay_id", "fold", F.col("observed").cast("int"), "predicted")
 
 
 def lasso_mortality_model(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Standardised coefficients of the lasso for hospital death, at the penalty with the best held-out log loss."""
     sample = Sample(Cohort.configured(config).predictors, (DEATH,))
-    design = Design(_stays_for(spark, source_dir, sample), "stay_id", [sample])
+    design = Design(_stays_for(spark, source_dir, config), "stay_id", [sample])
     (profile,) = profile_samples(design)
     terms = ["intercept", *sample.predictors]
     rows = [(term, None, None) for term in terms]
@@ -83,9 +84,9 @@ def base_ensemble_weights(spark: SparkSession, source_dir: str, config: StudyCon
     """Cross-validated error and weight of regression and the mean, for death and each treatment in every stratum."""
     cohort = Cohort.configured(config)
     strata = strata_of(ALL_RACES, config.risk_ranges())
-    sample = Sample(cohort.predictors, (DEATH, *cohort.treatment_targets))
+    sample = Sample(cohort.predictors, (DEATH, *treatment_targets(cohort)))
     samples = [sample._replace(where=stratum.predicate) for stratum in strata]
-    models = fit_ensembles(Design(_stays_for(spark, source_dir, sample), "stay_id", samples), ["glm", "mean"])
+    models = fit_ensembles(Design(_stays_for(spark, source_dir, config), "stay_id", samples), ["glm", "mean"])
     rows = [
         (target, *stratum, model.profile.size, *(model.risks or (None, None)), *model.weights)
         for stratum, ensembles in zip(strata, models)
@@ -100,8 +101,8 @@ def full_ensemble_weights(spark: SparkSession, source_dir: str, config: StudyCon
     """Cross-validated error and ensemble weight of each configured learner, for two outcomes and the treatments."""
     cohort = Cohort.configured(config)
     learners = config.learners("full")
-    sample = Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS, *cohort.treatment_targets))
-    (models,) = fit_ensembles(Design(_stays_for(spark, source_dir, sample), "stay_id", [sample]), learners)
+    sample = Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS, *treatment_targets(cohort)))
+    (models,) = fit_ensembles(Design(_stays_for(spark, source_dir, config), "stay_id", [sample]), learners)
     rows = [
         (target, learner, model.profile.size, model.risks and model.risks[place], model.weights[place], model.risk)
         for target, model in models.items()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staywise.config import DEFAULT_CONFIG, StudyConfig
@@ -17,9 +17,11 @@ from staywise.learners.regression import Slopes
 from staywise.learners.targeting import PROPENSITY_BOUNDS
 from staywise.learners.training import train
 from staywise.operators.ranks import exact_quantiles
+from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.analysis.strata import ALL_RACES, EVERYONE, STRATUM, STRATUM_SCHEMA, Stratum, strata_of
-from staywise.plans.effects.estimation import Cohort, model_stays
+from staywise.plans.effects.estimation import model_stays, treatment_targets
 from staywise.plans.effects.outcome_models import out_of_fold_predictions
+from staywise.plans.features.demographics import MORTALITY_HORIZON_DAYS
 from staywise.session import literal_table
 from staywise.sources.tables import Source
 
@@ -29,7 +31,7 @@ COMPARED_RACES = ["Black", "Hispanic", "Asian"]
 
 def score_propensities(stays: DataFrame, cohort: Cohort, strata: Sequence[Stratum]) -> DataFrame:
     """Fit each treatment within each stratum, and score every stay there: `treated`, `g_raw` and the bounded `g`."""
-    samples = [Sample(cohort.predictors, cohort.treatment_targets, stratum.predicate) for stratum in strata]
+    samples = [Sample(cohort.predictors, treatment_targets(cohort), stratum.predicate) for stratum in strata]
     design = Design(stays, "stay_id", samples)
     models = fit_ensembles(design, ["glm"])
     labels = [dict(zip(STRATUM, stratum)) for stratum in strata]
@@ -49,7 +51,7 @@ def score_propensities(stays: DataFrame, cohort: Cohort, strata: Sequence[Stratu
 
 def _scores_of_all_strata(spark: SparkSession, source_dir: str, config: StudyConfig) -> DataFrame:
     cohort = Cohort.configured(config)
-    stays = model_stays(Source(spark, source_dir), cohort.predictors)
+    stays = model_stays(Source(spark, source_dir), cohort)
     return score_propensities(stays, cohort, strata_of(ALL_RACES, config.risk_ranges()))
 
 
@@ -78,6 +80,38 @@ def propensity_overlap(spark: SparkSession, source_dir: str, config: StudyConfig
     return described.select(*arm, "n", "g_min", "g_median", "g_max", "share_clipped", "effective_n")
 
 
+def mortality_follow_up_curves(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Each arm's deaths by every day up to 90 after leaving the ICU, plain and weighted by inverse propensity.
+
+    A death in hospital counts on day 0. Stays are summed per day of death before the days are accumulated.
+    """
+    cohort = Cohort.configured(config)
+    stays = model_stays(Source(spark, source_dir), cohort, ["mortality_in", "dod_icuout_offset"])
+    scores = score_propensities(stays, cohort, strata_of(ALL_RACES, config.risk_ranges()))
+    arm, day = ["treatment", *STRATUM, "treated"], F.col("follow_up_day")
+    beyond = MORTALITY_HORIZON_DAYS + 1
+    death_day = F.when(F.col("mortality_in") == 1, 0).otherwise(F.least("dod_icuout_offset", F.lit(beyond)))
+    deaths = scores.join(stays.select("stay_id", death_day.cast("int").alias("day")), "stay_id").groupBy(*arm, "day")
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", F.struct("stays", "weight")))).alias("by_day")
+    days = (
+        deaths.agg(F.count("*").alias("stays"), F.sum(_inverse_propensity()).alias("weight"))
+        .groupBy(*arm)
+        .agg(by_day)
+        .withColumn("follow_up_day", F.explode(F.sequence(F.lit(0), F.lit(beyond))))
+    )
+    whole_arm = Window.partitionBy(*arm)
+    so_far = {name: F.sum(F.col("by_day")[day][name]).over(whole_arm.orderBy(day)) for name in ("stays", "weight")}
+    curves = days.withColumns({name: F.zeroifnull(total) for name, total in so_far.items()})
+    return curves.select(
+        *arm,
+        day,
+        F.max("stays").over(whole_arm).alias("n"),
+        F.col("stays").alias("n_dead"),
+        (F.col("stays") / F.max("stays").over(whole_arm)).alias("mortality"),
+        (F.col("weight") / F.max("weight").over(whole_arm)).alias("weighted_mortality"),
+    ).where(day < beyond)
+
+
 def _describe_arms(weighted_stays: DataFrame, confounders: Sequence[str]) -> DataFrame:
     """Per treatment, arm and confounder (by its `place`): the `mean`, the `weighted` mean and the `variance`."""
     value, weight = F.col("value"), F.col("weight")
@@ -93,7 +127,7 @@ def _describe_arms(weighted_stays: DataFrame, confounders: Sequence[str]) -> Dat
 def covariate_balance(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Standardised differences between the arms on every confounder, before and after propensity weighting."""
     cohort = Cohort.configured(config)
-    stays = model_stays(Source(spark, source_dir), cohort.predictors)
+    stays = model_stays(Source(spark, source_dir), cohort)
     scores = score_propensities(stays, cohort, [Stratum(EVERYONE, 0.0, 1.0)])
     weights = scores.select("stay_id", "treatment", "treated", _inverse_propensity().alias("weight"))
     sides = {
@@ -118,8 +152,8 @@ def covariate_balance(spark: SparkSession, source_dir: str, config: StudyConfig
 def forest_propensity_scores(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each stay's bounded probability of each treatment, from a random forest that never saw the stay's fold."""
     cohort = Cohort.configured(config)
-    sample = Sample(cohort.predictors, cohort.treatment_targets)
-    return out_of_fold_predictions(model_stays(Source(spark, source_dir), cohort.predictors), sample, "forest").select(
+    sample = Sample(cohort.predictors, treatment_targets(cohort))
+    return out_of_fold_predictions(model_stays(Source(spark, source_dir), cohort), sample, "forest").select(
         F.col("target").alias("treatment"),
         "stay_id",
         "fold",
@@ -132,7 +166,7 @@ def _race_slopes(stays: DataFrame, cohort: Cohort) -> dict[str, Slopes]:
     """Fit each treatment with one indicator per compared race in place of the White/non-White flag."""
     indicators = {race: flag(F.col("race_group") == race) for race in COMPARED_RACES}
     predictors = (*(name for name in cohort.predictors if name != "ethnicity_white"), *indicators)
-    design = Design(stays.withColumns(indicators), "stay_id", [Sample(predictors, cohort.treatment_targets)])
+    design = Design(stays.withColumns(indicators), "stay_id", [Sample(predictors, treatment_targets(cohort))])
     (models,) = fit_ensembles(design, ["glm"])
     slopes = {treatment: Slopes(model.members["glm"]) for treatment, model in models.items()}
     train(design, list(slopes.values()))
@@ -142,7 +176,7 @@ def _race_slopes(stays: DataFrame, cohort: Cohort) -> dict[str, Slopes]:
 def treatment_disparity_odds(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Adjusted odds of each treatment for Black, Hispanic and Asian patients against White patients."""
     cohort = Cohort.configured(config)
-    stays = model_stays(Source(spark, source_dir), cohort.predictors, ["race_group"])
+    stays = model_stays(Source(spark, source_dir), cohort, ["race_group"])
     counts = {"n": F.count("*")} | {name: F.count_if(F.col(name) == 1) for name in cohort.treatments}
     groups = {row.race_group: row for row in stays.groupBy("race_group").agg(*named(counts)).collect()}
     rows = []

@@ -47,9 +47,13 @@ def with_code_status(stays: DataFrame, statuses: DataFrame) -> DataFrame:
     )
 
 
-def store_code_status(tables: Tables, destination: str) -> DataFrame:
+def stay_code_status(tables: Tables) -> DataFrame:
     stays = with_code_status(tables["icustay_detail"], first_and_last_status(tables["chartevents"]))
-    return replace_table(stays.select("stay_id", "first_code", "last_code"), destination)
+    return stays.select("stay_id", "first_code", "last_code")
+
+
+def store_code_status(tables: Tables, destination: str) -> DataFrame:
+    return replace_table(stay_code_status(tables), destination)
 
 
 def code_status_table(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:

@@ -95,9 +95,12 @@ def build_comorbidities(tables: Tables, codes: DataFrame | None = None) -> DataF
     )
 
 
+def distinct_version_10_codes(tables: Tables) -> DataFrame:
+    return version_10_codes(tables).groupBy("hadm_id", "icd_codes").agg(F.bool_and("translated").alias("translated"))
+
+
 def store_version_10_codes(tables: Tables, destination: str) -> DataFrame:
-    codes = version_10_codes(tables).groupBy("hadm_id", "icd_codes").agg(F.bool_and("translated").alias("translated"))
-    return replace_table(codes, destination)
+    return replace_table(distinct_version_10_codes(tables), destination)
 
 
 def icd10_code_table(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:

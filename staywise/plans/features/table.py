@@ -19,7 +19,7 @@ from staywise.plans.features.labs import lab_minima, with_fio2
 from staywise.plans.features.surgery import first_surgical_transfers, surgery_marks
 from staywise.plans.features.treatments import with_treatments
 from staywise.session import materialize, scratch_folder
-from staywise.sources.csv import write_csv
+from staywise.sources.csv import read_csv, write_csv
 from staywise.sources.schemas import SOURCE_SCHEMAS, fields
 from staywise.sources.tables import Source, Tables
 
@@ -44,6 +44,7 @@ _DERIVED_SCHEMA = """
 
 FEATURE_COLUMNS = fields(SOURCE_SCHEMAS["icustay_detail"], SOURCE_SCHEMAS["stay_first_day"], _DERIVED_SCHEMA)
 FEATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FEATURE_COLUMNS.items())
+FEATURE_ORDER = ["subject_id", "hadm_id", "stay_id"]
 
 
 class HelperTables(NamedTuple):
@@ -78,12 +79,14 @@ def build_features(tables: Tables, helpers: HelperTables | None = None) -> DataF
     return with_clinical_features(with_fio2(icu_stays(tables), tables), tables, helpers).select(*FEATURE_COLUMNS)
 
 
-def stay_feature_table(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
-    """Build one row of features per stay of positive length, and export the table as CSV.
+def export_features(features: DataFrame, destination: str) -> DataFrame:
+    """Write feature rows as CSV, in `FEATURE_ORDER` within and across its files, and return the export as read back."""
+    write_csv(features.orderBy(*FEATURE_ORDER), destination)
+    return read_csv(features.sparkSession, destination, FEATURE_SCHEMA)
 
-    Each file lists its stays by patient and admission, for people who page through it.
-    """
+
+def stay_feature_table(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
+    """Build one row of features per stay of positive length, and export the table as CSV."""
     features = materialize(build_features(Source(spark, source_dir)))
-    in_order = features.sortWithinPartitions("subject_id", "hadm_id", "stay_id")
-    write_csv(in_order, destination or scratch_folder(spark, "features"))
+    export_features(features, destination or scratch_folder(spark, "features"))
     return features

@@ -79,6 +79,14 @@ def ventilation_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def chart_state_entries(tables: Tables) -> DataFrame:
+    """The chart rows of `CHART_STATE`, each with its value under the state's name."""
+    item = F.col("itemid")
+    values = {name: F.when(item == code, F.col(column)) for name, (code, column) in CHART_STATE.items()}
+    chart = tables["chartevents"].where(item.isin([code for code, _ in CHART_STATE.values()]))
+    return chart.select("stay_id", "charttime", *named(values))
+
+
 def chart_state_at_treatment_start(spark: SparkSession, source_dir: str) -> DataFrame:
     """Code status, blood pressure and oxygen saturation as last charted before each treatment began.
 
@@ -86,19 +94,16 @@ def chart_state_at_treatment_start(spark: SparkSession, source_dir: str) -> Data
     (time, value) per treatment is combined on the map side.
     """
     tables = Source(spark, source_dir)
-    item = F.col("itemid")
     start_columns = [f"{therapy}_start" for therapy in THERAPIES]
     totals = treatment_totals(tables["therapy_intervals"], tables["rrt_events"])
     starts = totals.select("stay_id", *start_columns).dropna(how="all", subset=start_columns)
-    values = {name: F.when(item == code, F.col(column)) for name, (code, column) in CHART_STATE.items()}
-    chart = tables["chartevents"].where(item.isin([code for code, _ in CHART_STATE.values()]))
 
     latest = {}
     for therapy in THERAPIES:
         for name in CHART_STATE:
             known_before = (F.col("charttime") < F.col(f"{therapy}_start")) & F.col(name).isNotNull()
             latest[f"{therapy}_{name}"] = F.max(F.when(known_before, F.struct("charttime", name)))[name]
-    entries = join_owner(chart.select("stay_id", "charttime", *named(values)), starts, "stay_id")
+    entries = join_owner(chart_state_entries(tables), starts, "stay_id")
     states = entries.where(F.col("charttime") < F.greatest(*start_columns)).groupBy("stay_id").agg(*named(latest))
 
     per_treatment = rows_of(

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staywise.config import DEFAULT_CONFIG, StudyConfig
-from staywise.plans.analysis.table import ANALYSIS_SCHEMA, prepare_analysis
+from staywise.operators.fingerprint import digest
+from staywise.plans.analysis.cohorts import Cohort, analysis_for
+from staywise.plans.analysis.table import ANALYSIS_COLUMNS
 from staywise.plans.cohort.exports import export_cohort
 from staywise.plans.effects.grid import run_effect_grid
 from staywise.plans.features.code_status import store_code_status
 from staywise.plans.features.diagnoses import build_comorbidities, store_version_10_codes
-from staywise.plans.features.table import FEATURE_SCHEMA, HelperTables, build_features
+from staywise.plans.features.table import FEATURE_SCHEMA, HelperTables, build_features, export_features
 from staywise.plans.reports.baseline import report_baseline
 from staywise.plans.reports.crosstabs import report_positivity, report_sanity
 from staywise.session import concurrently, literal_table, scratch_folder
@@ -23,7 +26,7 @@ from staywise.sources.tables import Source, replace_table
 
 logger = logging.getLogger(__name__)
 
-MANIFEST_SCHEMA = "stage string, stage_no int, row_count bigint, finished_in_run int"
+MANIFEST_SCHEMA = "stage string, stage_no int, row_count bigint, finished_in_run int, inputs string"
 
 Stage = Callable[[str], DataFrame]
 
@@ -32,7 +35,8 @@ class Study:
     """Each stage stores its output under `output_dir/<stage>` and reads its inputs from there.
 
     A stage enters the manifest only after its output is complete, and a later run skips what the manifest
-    lists. The manifest knows nothing of changes to the sources or the configuration: use a new folder then.
+    lists. Each entry has a digest of the source files and of the settings that its stage uses, and a stage whose
+    digest has changed since is run again.
     """
 
     def __init__(
@@ -47,6 +51,7 @@ class Study:
         self.tables = Source(spark, source_dir)
         self.output_dir = output_dir
         self.config, self.library = config, library
+        self.cohort = Cohort.configured(config)
         self.manifest = KeyedTable(spark, self.path("manifest"), ["stage"], MANIFEST_SCHEMA)
 
     def path(self, stage: str) -> str:
@@ -59,21 +64,43 @@ class Study:
         if stop_after not in (None, *names):
             raise ValueError(f"{stop_after!r} is not one of the stages {', '.join(names)}")
         self.tables.check_schemas()
-        finished = dict(self.manifest.read().select("stage", "finished_in_run").collect())
-        due = set(names[: names.index(stop_after) + 1] if stop_after else names) - set(finished)
-        run = max(finished.values(), default=0) + 1
+        inputs = self._inputs(names)
+        entries = self.manifest.read().collect()
+        finished = {entry.stage for entry in entries if entry.inputs == inputs[entry.stage]}
+        due = set(names[: names.index(stop_after) + 1] if stop_after else names) - finished
+        run = 1 + max((entry.finished_in_run for entry in entries), default=0)
+        if outdated := [entry for entry in entries if entry.stage not in finished]:
+            logger.warning("the inputs of %s have changed", ", ".join(sorted(entry.stage for entry in outdated)))
+            self._record([], withdrawn=outdated)
 
         def finish(stage: tuple[str, Stage]) -> None:
             name, build = stage
             logger.info("starting stage %s", name)
             row_count = build(self.path(name)).count()
-            entry = (name, names.index(name) + 1, row_count, run)
-            self.manifest.merge(literal_table(self.spark, [entry], MANIFEST_SCHEMA), name)
+            self._record([(name, names.index(name) + 1, row_count, run, inputs[name])])
             logger.info("finished stage %s with %d rows", name, row_count)
 
         for phase in phases:
             concurrently(self.spark, finish, [stage for stage in phase.items() if stage[0] in due])
-        return self.manifest.read()
+        return self.manifest.read().drop("inputs")
+
+    def _inputs(self, stages: list[str]) -> dict[str, str]:
+        config, sources = self.config, self.tables.fingerprint()
+        report = self.cohort, config.risk_ranges()
+        grid = *report, config.grid_outcomes(), config.learners(self.library)
+        settings = {
+            "analysis_table": self.cohort.schema,
+            "binary_effect_grid": grid,
+            "continuous_effect_grid": grid,
+            "table_one": report,
+            "positivity_table": report,
+            "sanity_table": report,
+        }
+        return {stage: digest(sources, settings.get(stage)) for stage in stages}
+
+    def _record(self, entries: list[tuple], withdrawn: list[tuple] | None = None) -> None:
+        added, removed = (literal_table(self.spark, rows, MANIFEST_SCHEMA) for rows in (entries, withdrawn or []))
+        self.manifest.merge(added, uuid.uuid4().hex, deleted_keys=removed)
 
     def _phases(self) -> list[dict[str, Stage]]:
         """The stages in order, each taking its destination. Those of one phase need nothing from each other."""
@@ -86,13 +113,13 @@ class Study:
             {"comorbidity_table": self._comorbidities},
             {"stay_feature_table": self._features},
             {"sepsis_cohort": self._cohort},
-            {"analysis_table": lambda path: replace_csv(prepare_analysis(self._export("sepsis_cohort")), path)},
+            {"analysis_table": self._prepare_analysis},
             {
                 "binary_effect_grid": lambda path: self._grid("binary", path),
                 "continuous_effect_grid": lambda path: self._grid("continuous", path),
-                "table_one": lambda path: report_baseline(self._analysis(), path),
-                "positivity_table": lambda path: report_positivity(self._analysis(), path, config),
-                "sanity_table": lambda path: report_sanity(self._analysis(), path, config),
+                "table_one": lambda path: report_baseline(self._members(), path),
+                "positivity_table": lambda path: report_positivity(self._members(), path, config),
+                "sanity_table": lambda path: report_sanity(self._members(), path, config),
             },
         ]
 
@@ -103,18 +130,25 @@ class Study:
         return read_csv(self.spark, self.path(stage), FEATURE_SCHEMA)
 
     def _analysis(self) -> DataFrame:
-        return read_csv(self.spark, self.path("analysis_table"), ANALYSIS_SCHEMA)
+        return read_csv(self.spark, self.path("analysis_table"), self.cohort.schema)
+
+    def _members(self) -> DataFrame:
+        return self.cohort.select(self._analysis())
 
     def _comorbidities(self, path: str) -> DataFrame:
         return replace_table(build_comorbidities(self.tables, self._table("icd10_code_table")), path)
 
     def _features(self, path: str) -> DataFrame:
         helpers = HelperTables(self._table("code_status_table"), self._table("comorbidity_table"))
-        return replace_csv(build_features(self.tables, helpers), path)
+        return export_features(build_features(self.tables, helpers), path)
 
     def _cohort(self, path: str) -> DataFrame:
         return export_cohort(self._export("stay_feature_table"), path, self.path("selection_report"))
 
+    def _prepare_analysis(self, path: str) -> DataFrame:
+        features = self._export("sepsis_cohort")
+        return replace_csv(analysis_for(self.tables, [self.cohort], list(ANALYSIS_COLUMNS), features), path)
+
     def _grid(self, kind: str, path: str) -> DataFrame:
         outcomes = self.config.outcome_names(kind)
         return run_effect_grid(self._analysis(), path, outcomes, library=self.library, config=self.config)

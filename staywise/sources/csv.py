@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staywise.operators.ordered import OrderedGroups
 from staywise.sources.files import replacing_writer
 
 # RFC 4180 quoting, blanks kept, one fixed line ending so that those inside values stay as they are.
@@ -45,6 +47,14 @@ def replace_csv(frame: DataFrame, path: str) -> DataFrame:
     return read_csv(frame.sparkSession, path, frame.schema.toNullable())
 
 
+def with_row_numbers(export: DataFrame) -> DataFrame:
+    """Put `row_no` before the columns of a `read_csv`: each row's place from 0, through the files in their order."""
+    numbers = (F.regexp_extract("_metadata.file_name", r"part-(\d+)-.*c(\d+)\.csv", group) for group in (1, 2))
+    place = F.array(*(number.cast("long") for number in numbers), F.monotonically_increasing_id())
+    numbered = OrderedGroups.sliced(export.withColumn("_place", place), [], ["_place"]).sum_before(row_no=F.lit(1))
+    return numbered.result().select("row_no", *export.columns)
+
+
 def write_report(frame: DataFrame, path: str, order: list[str], hidden: tuple[str, ...] = ()) -> None:
     """Write a summary, whose size the configuration fixes, as one CSV file in `order` without `hidden` columns."""
     write_csv(frame.repartition(1).sortWithinPartitions(*order).drop(*hidden), path)

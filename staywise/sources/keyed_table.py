@@ -1,112 +1,150 @@
 """Upserts into a Parquet table, for jobs that revise a few keys of a large result.
 
-Each merge adds one folder with the new rows of the keys it changes, so it costs as much as the change and
-never touches earlier files. A folder counts only once Spark has marked it complete, hence a job that stops
-midway leaves the table as it was. Merges carry a label, and a label is applied once, which makes a repeated
-delivery or a replayed micro-batch harmless. A table has one writing job at a time.
+A merge writes the new rows of the keys that it changes to a folder of its own, split into buckets by a hash of
+the key, and never touches earlier files. It counts from the moment that its manifest is renamed into place, so
+a job that stops midway leaves the table as it was. The newest manifest names the live folders of every bucket:
+nothing is listed, and only the buckets that a change touches are read or compacted. Merges carry a label, and a
+label is applied once, which makes a repeated delivery or a replayed micro-batch harmless. A table has one
+writing job at a time.
 """
 
 from __future__ import annotations
 
+import bisect
+import json
 import re
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.operators.skew import join_owner
-from staywise.session import literal_table
+from staywise.session import literal_table, materialize
 from staywise.sources import files
 from staywise.sources.schemas import fields
 
-# After this many merges the current rows are written out whole, so that readers can skip all older folders.
-MERGES_PER_SNAPSHOT = 32
-SNAPSHOT = "snapshot"
+# A bucket that is spread over more folders is written out whole, so that readers can skip the older ones.
+FOLDERS_PER_BUCKET = 32
+COMPACTION = "compaction"
 
-_LABEL = r"[\w-]+"
-_FOLDER = re.compile(rf"(\d{{8}})\.({_LABEL})\.[0-9a-f]{{32}}")
 
+class Manifest(NamedTuple):
+    """The state after commit `number`: per bucket, the names of the folders that hold its rows, oldest first."""
 
-class Version(NamedTuple):
     number: int
     label: str
-    path: str
+    buckets: list[list[str]]
 
 
 class KeyedTable:
-    """A stored table in which a merge replaces all rows of each key that it mentions. Keys are never null."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str, unique_key: bool = True):
+    """A stored table in which a merge replaces all rows of each key that it mentions. Keys are never null.
+
+    `n_buckets` applies when the table is first written, and stays what it was then.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str,
+        unique_key: bool = True,
+        n_buckets: int = 1,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema
         self.unique_key = unique_key
+        self.n_buckets = n_buckets
         self._merging = threading.Lock()
 
-    def versions(self) -> list[Version]:
-        """The complete versions that make up the current rows, oldest first."""
-        live = []
-        for version in filter(self._is_complete, reversed(self._attempts())):
-            live.insert(0, version)
-            if version.label == SNAPSHOT:
-                break
-        return live
+    def manifest(self) -> Manifest:
+        """The newest manifest. They are numbered without gaps, so doubling and halving find it in a few probes."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(number))
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        if beyond == 1:
+            return Manifest(0, COMPACTION, [[]] * self.n_buckets)
+        newest = bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1
+        return Manifest(**json.loads(files.read_text(self.spark, self._manifest_path(newest))))
 
     def has(self, label: str) -> bool:
-        return any(self._is_complete(version) for version in self._attempts() if version.label == label)
+        return self.manifest().label == label or files.exists(self.spark, f"{self.path}/labels/{label}")
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those of `keys`. Later merges do not change the returned frame."""
-        live = self.versions()
-        rows = self._load(live)
-        if keys is not None:
-            rows = self._join(rows, keys.select(*self.key).distinct(), "left_semi")
-        if live[1:]:
-            changed = self._load(live[1:]).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-            rows = self._join(rows, changed, "left").where("_version = coalesce(_newest, _version)")
-        return rows.where("NOT _deleted").selectExpr(*fields(self.schema))
+        """The current rows, or those of `keys`, which are read twice. Later merges do not change the result."""
+        manifest = self.manifest()
+        buckets = range(len(manifest.buckets))
+        if keys is not None and manifest.number and len(buckets) > 1:
+            buckets = [bucket for (bucket,) in keys.select(self._bucket(manifest)).distinct().collect()]
+        return self._current(manifest, buckets, keys)
 
     def merge(self, rows: DataFrame, label: str, deleted_keys: DataFrame | None = None) -> bool:
         """Upsert `rows` and remove `deleted_keys` in one step; false if `label` was merged before."""
-        if label == SNAPSHOT or not re.fullmatch(_LABEL, label):
+        if label == COMPACTION or not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"{label!r} cannot label a merge; use letters, digits, '_' and '-'")
         if differences := set(rows.dtypes) ^ fields(self.schema).items():
             raise ValueError(f"the rows and the table's schema differ in {sorted(differences)}")
+        entries = rows.withColumn("_deleted", F.lit(False))
+        if deleted_keys is not None:
+            removals = deleted_keys.select(*self.key, F.lit(True).alias("_deleted"))
+            entries = entries.unionByName(removals, allowMissingColumns=True)
         with self._merging:
             if self.has(label):
                 return False
-            if len(self.versions()) > MERGES_PER_SNAPSHOT:
-                self._write(SNAPSHOT, self.read())
-            self._write(label, rows, deleted_keys)
+            manifest = self.manifest()
+            if crowded := {bucket for bucket, names in enumerate(manifest.buckets) if len(names) > FOLDERS_PER_BUCKET}:
+                whole = self._current(manifest, crowded).withColumn("_deleted", F.lit(False))
+                kept = [[] if bucket in crowded else names for bucket, names in enumerate(manifest.buckets)]
+                manifest = self._commit(manifest._replace(buckets=kept), whole, COMPACTION)
+            self._commit(manifest, entries, label)
             return True
 
-    def _attempts(self) -> list[Version]:
-        matches = filter(None, map(_FOLDER.fullmatch, files.list_names(self.spark, self.path)))
-        return [Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches]
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/manifests/{number:08d}.json"
 
-    def _is_complete(self, version: Version) -> bool:
-        return files.exists(self.spark, f"{version.path}/_SUCCESS")
+    def _bucket(self, manifest: Manifest) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(len(manifest.buckets)))
+
+    def _current(self, manifest: Manifest, buckets: Iterable[int], keys: DataFrame | None = None) -> DataFrame:
+        paths = [[f"{self.path}/data/{name}/_bucket={each}" for name in manifest.buckets[each]] for each in buckets]
+        rows = self._load([path for own in paths for path in own])
+        if keys is not None:
+            rows = self._join(rows, keys.select(*self.key).distinct(), "left_semi")
+        if revisions := [path for own in paths for path in own[1:]]:
+            changed = self._load(revisions).groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+            rows = self._join(rows, changed, "left").where("_version = coalesce(_newest, _version)")
+        return rows.where("NOT _deleted").selectExpr(*fields(self.schema))
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         """Only a key with many rows can be hot."""
         return rows.join(keys, self.key, how) if self.unique_key else join_owner(rows, keys, self.key, how)
 
-    def _load(self, versions: list[Version]) -> DataFrame:
+    def _load(self, paths: list[str]) -> DataFrame:
         schema = f"{self.schema}, _deleted boolean, _version int"
-        if not versions:
+        if not paths:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(version.path for version in versions))
-
-    def _write(self, label: str, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
-        number = 1 + max((version.number for version in self._attempts()), default=0)
-        entries = rows.withColumn("_deleted", F.lit(False))
-        if deleted_keys is not None:
-            removals = deleted_keys.select(*self.key, F.lit(True).alias("_deleted"))
-            entries = entries.unionByName(removals, allowMissingColumns=True)
-        writer = entries.withColumn("_version", F.lit(number)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:08d}.{label}.{uuid.uuid4().hex}")
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _commit(self, before: Manifest, entries: DataFrame, label: str) -> Manifest:
+        number = before.number + 1
+        name = f"{number:08d}.{uuid.uuid4().hex}"
+        entries = entries.withColumns({"_version": F.lit(number), "_bucket": self._bucket(before)})
+        if len(before.buckets) > 1:
+            entries = materialize(entries).repartitionByRange("_bucket", *fields(self.schema))
+        entries.write.partitionBy("_bucket").parquet(f"{self.path}/data/{name}")
+        written = set(files.list_names(self.spark, f"{self.path}/data/{name}"))
+        buckets = [names + [name] * (f"_bucket={bucket}" in written) for bucket, names in enumerate(before.buckets)]
+        after = Manifest(number, label, buckets)
+        # A label is known from its manifest while that is the newest, and from this marker afterwards.
+        files.touch(self.spark, f"{self.path}/labels/{before.label}")
+        files.publish_text(self.spark, self._manifest_path(number), json.dumps(after._asdict()))
+        return after

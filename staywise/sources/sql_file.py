@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
@@ -11,13 +12,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from staywise.session import scratch_folder
+from staywise.sources import files
 from staywise.sources.csv import replace_csv
-from staywise.sources.tables import Source, Tables
+from staywise.sources.tables import Source
 
-LAB_EXTRACT = resources.files(__package__) / "extracts" / "study_labs.sql"
+EXTRACTS = resources.files(__package__) / "extracts"
+LAB_EXTRACT = EXTRACTS / "study_labs.sql"
 PLACEHOLDERS = ("hospital_catalog", "study_catalog")
 
-_LITERAL_OR_COMMENT = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/"""
+_COMMENT = r"--[^\n]*|/\*.*?\*/"
+_LITERAL_OR_COMMENT = rf"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|{_COMMENT}"""
 
 
 def fill_catalogs(sql: str, catalogs: Mapping[str, str]) -> str:
@@ -29,23 +33,35 @@ def fill_catalogs(sql: str, catalogs: Mapping[str, str]) -> str:
     return re.sub(pattern, lambda match: catalogs.get(match["name"], match[0]), sql, flags=re.DOTALL)
 
 
-def publish_views(spark: SparkSession, tables: Tables, names: Iterable[str]) -> str:
-    """Make Parquet tables addressable from SQL without a metastore; returns the name that qualifies them."""
-    for name in names:
-        tables[name].createOrReplaceGlobalTempView(name)
+def split_statements(script: str) -> list[str]:
+    """The statements between the semicolons outside literals, quoted names and comments, without empty ones."""
+    marks = re.finditer(rf"{_LITERAL_OR_COMMENT}|`[^`]*`|;", script, flags=re.DOTALL)
+    cuts = [-1, *(mark.start() for mark in marks if mark[0] == ";"), len(script)]
+    statements = (script[start + 1 : end] for start, end in itertools.pairwise(cuts))
+    return [statement for statement in statements if re.sub(_COMMENT, "", statement, flags=re.DOTALL).strip()]
+
+
+def publish_views(spark: SparkSession, tables: Source) -> str:
+    """Make a folder's tables addressable from SQL without a metastore; returns the name that qualifies them."""
+    for name in tables:
+        if files.exists(spark, tables.path(name)):
+            tables[name].createOrReplaceGlobalTempView(name)
     return spark.conf.get("spark.sql.globalTempDatabase")
 
 
 def export_sql_file(
     spark: SparkSession, sql_path: str | Traversable, destination: str, catalogs: Mapping[str, str]
 ) -> DataFrame:
-    """Run the query in `sql_path`, write it as CSV to `destination` and return the export as read back."""
+    """Run the statements in `sql_path` in order, export the last one's rows as CSV and return them as read back."""
     text = (Path(sql_path) if isinstance(sql_path, str) else sql_path).read_text(encoding="utf-8")
-    return replace_csv(spark.sql(fill_catalogs(text, catalogs)), destination)
+    results = [spark.sql(statement) for statement in split_statements(fill_catalogs(text, catalogs))]
+    if not results:
+        raise ValueError(f"{sql_path} holds no statement")
+    return replace_csv(results[-1], destination)
 
 
 def sql_file_export(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:
     """Export the study's laboratory results, with each admission's language, from the bundled SQL file."""
-    catalog = publish_views(spark, Source(spark, source_dir), ["labevents", "admissions"])
+    catalog = publish_views(spark, Source(spark, source_dir))
     destination = destination or scratch_folder(spark, "study_labs")
     return export_sql_file(spark, LAB_EXTRACT, destination, dict.fromkeys(PLACEHOLDERS, catalog))

@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from staywise.operators.fingerprint import digest, rows_fingerprint
 from staywise.session import concurrently
 from staywise.sources.files import replacing_writer
 from staywise.sources.schemas import SOURCE_SCHEMAS, fields
@@ -37,6 +38,12 @@ class Source(Mapping[str, DataFrame]):
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def fingerprint(self) -> str:
+        """Changes when a file of any table is added, removed or written again. No file's content is read."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([self.path(name) for name in self])
+        return digest(listing.agg(rows_fingerprint(listing, ["path", "length", "modificationTime"])).first()[0])
+
     def check_schemas(self) -> None:
         """Raise `SchemaMismatch` with every difference between the stored and the declared schemas."""
         problems = [problem for found in concurrently(self.spark, self._differences, self) for problem in found]
@@ -45,14 +52,19 @@ class Source(Mapping[str, DataFrame]):
 
     def _differences(self, name: str) -> list[str]:
         try:
-            stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
+            return differences(name, self.spark.read.parquet(self.path(name)))
         except AnalysisException as error:
             return [f"{name} cannot be read ({error.getCondition()})"]
-        return [
-            f"{name}.{column} is {stored.get(column, 'missing')}, expected {declared}"
-            for column, declared in fields(SOURCE_SCHEMAS[name]).items()
-            if stored.get(column) != declared
-        ]
+
+
+def differences(name: str, table: DataFrame) -> list[str]:
+    """Where a delivered table departs from the declared schema of that name."""
+    stored = dict(table.dtypes)
+    return [
+        f"{name}.{column} is {stored.get(column, 'missing')}, expected {declared}"
+        for column, declared in fields(SOURCE_SCHEMAS[name]).items()
+        if stored.get(column) != declared
+    ]
 
 
 def replace_table(frame: DataFrame, path: str) -> DataFrame:

@@ -34,8 +34,8 @@ class DailyVitals(StreamJob):
     """Daily summaries of the vital signs. Entries stored over a day late go to `late_rows` for review instead.
 
     Recognising a resent entry takes every earlier reading, which is too much for a state store. They go to a
-    Parquet log instead, filed under the days that their batch spans. A batch summarises its days afresh and
-    reads only the parts of the log that overlap them.
+    Parquet log instead, filed under the month in which they were charted. A batch summarises its days afresh. It
+    opens only their months, and skips the files there that hold none of its dates.
     """
 
     feeds = {"chartevents": vital_entries}
@@ -53,17 +53,24 @@ class DailyVitals(StreamJob):
         )
         return [upsert_into(timely, self.table, self._summarise), set_aside.format("parquet")]
 
+    def log(self, arrived: DataFrame) -> DataFrame:
+        """Append readings to the log, and return all that it holds of their dates."""
+        folder = f"{self.folder}/readings"
+        filed = arrived.withColumn("month", F.date_format("chart_date", "yyyy-MM"))
+        days = filed.select("month", F.col("chart_date").cast("string")).distinct().collect()
+        if not days:
+            return arrived
+        # Ranges of time keep a month in few files, and still spread a busy one over many tasks.
+        ranged = filed.repartitionByRange("charttime", *READING).sortWithinPartitions("month", "charttime")
+        ranged.write.mode("append").partitionBy("month").parquet(folder)
+        months = {f"{folder}/month={day.month}" for day in days}
+        dates = ", ".join(f"DATE '{day.chart_date}'" for day in days)
+        return self.spark.read.schema(arrived.schema).parquet(*months).where(f"chart_date IN ({dates})")
+
     def _summarise(self, batch: DataFrame) -> DataFrame:
         """A batch that runs again logs its readings twice, which is harmless: equal readings count once."""
-        log = f"{self.folder}/readings"
         arrived = materialize(batch.distinct().withColumn("chart_date", F.col("charttime").cast("date")))
-        first, last = (F.lit(day).cast("date") for day in arrived.agg(F.min("chart_date"), F.max("chart_date")).first())
-        filed = arrived.withColumns({"first_day": first, "last_day": last})
-        filed.write.mode("append").partitionBy("first_day", "last_day").parquet(log)
-
-        overlapping = (F.col("first_day") <= last) & (F.col("last_day") >= first)
-        logged = self.spark.read.schema(filed.schema).parquet(log).where(overlapping).select(*arrived.columns)
-        readings = logged.join(arrived.select(*self.key).distinct(), self.key, "left_semi").distinct()
+        readings = self.log(arrived).join(arrived.select(*self.key).distinct(), self.key, "left_semi").distinct()
         return readings.groupBy(*self.key).agg(
             F.count("*").alias("n_readings"),
             F.min("valuenum").alias("value_min"),

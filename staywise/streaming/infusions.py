@@ -50,6 +50,7 @@ class FirstDayInsulin(StreamJob):
     feeds = {"icustay_detail": lambda rows: rows, "inputevents": lambda rows: rows.where(is_given(INSULIN_ITEMS))}
     key = ["stay_id"]
     unique_key = False
+    reads_own_table = True
     schema = """
         stay_id bigint, known boolean, deadline timestamp_ntz,
         n_doses bigint, first_dose timestamp_ntz, total_amount double"""

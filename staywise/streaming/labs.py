@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,15 +17,17 @@ from staywise.streaming.job import StreamJob
 from staywise.streaming.sinks import fold_into
 
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch that first brings it.
+def first_arrivals(results: DataFrame) -> DataFrame:
+    """Each result of a stream once, by its `labevent_id`, in the micro-batch that first brings it.
 
-    `dropDuplicates` would send all copies of a row to one task, while an aggregation combines them on the map
-    side. In a stream the current time is that of the micro-batch, also when the batch runs again.
+    The state store gets all copies of a result in one task, so those that arrive together are combined first.
     """
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    return seen.where("_is_new").drop("_is_new")
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["labevent_id"].to_numpy(), return_index=True)[1])
+
+    return results.mapInArrow(combine, results.schema).dropDuplicates(["labevent_id"])
 
 
 class LabMinima(StreamJob):
@@ -29,6 +35,7 @@ class LabMinima(StreamJob):
 
     feeds = {"labevents": lambda rows: inpatient_results(rows).where("valuenum IS NOT NULL")}
     key = ["hadm_id", "analyte"]
+    reads_own_table = True
     schema = "hadm_id bigint, analyte string, n_results bigint, value_min double, min_charttime timestamp_ntz"
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:

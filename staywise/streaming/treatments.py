@@ -41,6 +41,7 @@ class DialysisSessions(StreamJob):
     feeds = {"rrt_events": lambda rows: rows.where(is_haemodialysis())}
     key = ["stay_id"]
     unique_key = False
+    reads_own_table = True
     schema = "stay_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_rows bigint"
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:

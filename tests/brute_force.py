@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-from tests.support import defined
+from tests.support import defined, run_sql
 
 TREATMENTS = ["mv_elig", "rrt_elig", "vp_elig"]
 RANGES = [(0.0, 0.06), (0.06, 0.11), (0.11, 0.21), (0.21, 1.0), (0.0, 1.0)]
@@ -28,6 +28,21 @@ def study_frame(source_dir: str) -> tuple[pd.DataFrame, list[str]]:
     return analysis.drop(columns=predictors).merge(inputs, on="stay_id"), predictors
 
 
+def reliable_cohort(source_dir: str) -> tuple[pd.DataFrame, list[str]]:
+    """The stays of the units and years that record infusions reliably, and that cohort's predictors."""
+    stays, predictors = study_frame(source_dir)
+    units = run_sql(source_dir, "SELECT stay_id, first_careunit, year(icu_intime) AS admit_year FROM icustay_detail")
+    coverage = units.to_pandas().merge(defined(source_dir, "infusion_reporting_coverage").to_pandas())
+    own_predictors = [name for name in predictors if name not in ("insurance", "fluids_volume")] + ["prob_mort"]
+    return stays[stays.stay_id.isin(coverage.stay_id[coverage.coverage >= 0.8])], own_predictors
+
+
+def with_dialysis_period(source_dir: str, stays: pd.DataFrame, days: int) -> pd.DataFrame:
+    exposure = defined(source_dir, "stay_exposures").to_pandas().set_index("stay_id").loc[stays.stay_id]
+    late = exposure.rrt_start >= exposure.icu_intime + np.timedelta64(24 * days + 1, "h")
+    return stays.assign(rrt_elig=((exposure.rrt == 1) & ~late).to_numpy(float))
+
+
 def strata(stays: pd.DataFrame, races: list[str]) -> Iterator[tuple[dict, pd.DataFrame]]:
     for race in races:
         group = stays if race == "all" else stays[stays.ethnicity_white == (race == "white")]
@@ -141,7 +156,7 @@ def effect_grid(
     """One row per outcome, treatment and stratum; `models` holds the outcome and the propensity model."""
     found = []
     for outcome in outcomes:
-        for key, rows in strata(stays.dropna(subset=outcome), GRID[outcome]):
+        for key, rows in strata(stays.dropna(subset=outcome), GRID.get(outcome, ["all"])):
             for treatment in TREATMENTS:
                 sizes = {"n": len(rows), "n_treated": int(rows[treatment].sum())}
                 estimate = _estimate(rows, predictors, outcome, treatment, learner)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import functools
 import math
 import random
@@ -75,6 +76,15 @@ def assert_same_rows(actual: pa.Table | list[dict], expected: pa.Table | list[di
                 assert got[name] == value, (name, got, wanted)
 
 
+def csv_rows(folder: Path) -> list[dict[str, str]]:
+    """The rows of an export as another tool would read them: file by file, in the order of their names."""
+    rows = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """One Parquet file of a source table; columns that a row leaves out are null."""
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in fields(SOURCE_SCHEMAS[table]).items()})

@@ -19,6 +19,7 @@ SKEW_AWARE = [
     "feature_table_refresh",
     "first_day_fio2",
     "icd_translation_gaps",
+    "icu_day_panel",
     "in_stay_treatment_exposure",
     "risk_score_calibration",
     "sepsis_diagnosis_extract",

@@ -9,10 +9,21 @@ import pyarrow as pa
 import pytest
 
 from staywise.plans.effects import analyses, grid, model_free
+from staywise.plans.effects.effect_files import read_effect_files
 from staywise.plans.reports.figures import effect_errorbars
 from tests import brute_force
-from tests.brute_force import BY_RACE, RANGES, TREATMENTS, effect_grid, regression_grid, strata, study_frame
-from tests.support import assert_same_rows, defined, run_sql
+from tests.brute_force import (
+    BY_RACE,
+    RANGES,
+    TREATMENTS,
+    effect_grid,
+    regression_grid,
+    reliable_cohort,
+    strata,
+    study_frame,
+    with_dialysis_period,
+)
+from tests.support import assert_same_rows, defined
 
 KEY = ["outcome", "treatment", "race", "prob_mort_start", "prob_mort_end"]
 
@@ -89,32 +100,30 @@ def test_negative_controls(run, small):
     assert_estimates(run(analyses.negative_control_check, small), expected)
 
 
-def test_dialysis_periods(run, small):
+def assert_effect_file(spark, folder, cohort: str, expected: list[dict]) -> None:
+    saved = read_effect_files(spark, str(folder), cohort, ["mortality_in"])
+    assert_estimates(saved.select(*KEY, "n", "n_treated", "psi", "se").toArrow(), expected)
+
+
+def test_dialysis_periods(spark, small, tmp_path):
     stays, predictors = study_frame(small)
-    exposure = defined(small, "stay_exposures").to_pandas().set_index("stay_id").loc[stays.stay_id]
+    effects = analyses.rrt_window_sensitivity(spark, small, str(tmp_path)).toArrow()
     expected = []
     for days in (1, 3, 5):
-        late = exposure.rrt_start >= exposure.icu_intime + np.timedelta64(24 * days + 1, "h")
-        redefined = stays.assign(rrt_elig=((exposure.rrt == 1) & ~late).to_numpy(float))
-        expected += [row | {"window_days": days} for row in effect_grid(redefined, predictors, ["mortality_in"])]
-    assert_estimates(run(analyses.rrt_window_sensitivity, small), expected)
+        own = effect_grid(with_dialysis_period(small, stays, days), predictors, ["mortality_in"])
+        assert_effect_file(spark, tmp_path, f"rrt_{days}d", own)
+        expected += [row | {"window_days": days} for row in own]
+    assert_estimates(effects, expected)
 
 
-def test_cohorts_use_their_own_stays_and_confounders(run, small):
-    stays, predictors = study_frame(small)
-    units = run_sql(
-        small, "SELECT stay_id, first_careunit, year(icu_intime) AS admit_year FROM icustay_detail"
-    ).to_pandas()
-    reliable = units.merge(defined(small, "infusion_reporting_coverage").to_pandas()).query("coverage >= 0.8")
-    own_predictors = [name for name in predictors if name not in ("insurance", "fluids_volume")] + ["prob_mort"]
-    cohorts = {
-        "main": (stays, predictors),
-        "reliable_units": (stays[stays.stay_id.isin(reliable.stay_id)], own_predictors),
-    }
-    expected = [
-        row | {"cohort": name} for name, cohort in cohorts.items() for row in effect_grid(*cohort, ["mortality_in"])
-    ]
-    assert_estimates(run(analyses.multi_cohort_effects, small), expected)
+def test_cohorts_use_their_own_stays_and_confounders(spark, small, tmp_path):
+    effects = analyses.multi_cohort_effects(spark, small, str(tmp_path)).toArrow()
+    expected = []
+    for name, cohort in {"main": study_frame(small), "reliable_units": reliable_cohort(small)}.items():
+        own = effect_grid(*cohort, ["mortality_in"])
+        assert_effect_file(spark, tmp_path, name, own)
+        expected += [row | {"cohort": name} for row in own]
+    assert_estimates(effects, expected)
 
 
 def test_resumed_grid_equals_an_uninterrupted_one(run, small):

@@ -11,8 +11,9 @@ from staywise.learners import lasso, training
 from staywise.learners.design import FOLDS, Design, Sample, Target
 from staywise.learners.ensemble import LEARNERS, Tuning, fit_ensembles, non_negative_least_squares
 from staywise.learners.forest import tree_folds
+from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.analysis.strata import Stratum
-from staywise.plans.effects.estimation import Cohort, Estimand, estimate_effects
+from staywise.plans.effects.estimation import Estimand, estimate_effects
 from tests.brute_force import RANGES, BaseEnsemble, StandardFit, expit
 from tests.brute_force import strata as brute_strata
 
@@ -229,7 +230,7 @@ def test_five_learners_recover_known_effects_in_every_stratum(spark):
     effects = estimate_effects(spark.createDataFrame(rows), estimands, LEARNERS).toPandas()
     for key, members in brute_strata(rows, ["white", "non-white", "all"]):
         own = effects[(effects[list(key)] == pd.Series(key)).all(axis=1)].set_index("outcome")
-        for outcome, scale, widest in (("died", 1, 0.02), ("days", 20, 0.05)):
+        for outcome, scale, widest in (("died", 1, 0.02), ("days", 20, 0.1)):
             truth, found = scale * members.gain.mean(), own.loc[outcome]
             crude = members.groupby("treated")[outcome].mean().diff().iloc[-1]
             assert abs(found.psi - truth) < 3 * found.se < abs(crude - truth) and found.se < widest

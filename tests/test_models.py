@@ -7,7 +7,7 @@ import pytest
 
 from staywise.plans.effects import outcome_models, propensity
 from tests.brute_force import BY_RACE, TREATMENTS, BaseEnsemble, StandardFit, expit, strata, study_frame
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, defined
 
 EVERY_RACE = [*BY_RACE, "all"]
 
@@ -45,6 +45,21 @@ def test_propensity_overlap(run, small):
     assert_same_rows(run(propensity.propensity_overlap, small), expected, tolerance=1e-8)
 
 
+def test_follow_up_curves(run, small):
+    offsets = defined(small, "discharge_outcomes").to_pandas().set_index("stay_id").dod_icuout_offset
+    expected = []
+    for key, rows in fitted_propensities(small, EVERY_RACE):
+        for treated, arm in rows.groupby("treated"):
+            death_day = np.where(arm.mortality_in == 1, 0, offsets[arm.stay_id])
+            for day in range(91):
+                dead = death_day <= day
+                shares = {"mortality": dead.mean(), "weighted_mortality": np.average(dead, weights=arm.weight)}
+                counts = {"treated": treated, "follow_up_day": day, "n": len(arm), "n_dead": int(dead.sum())}
+                expected.append(key | counts | shares)
+            assert dead.sum() == arm.mortality_90.sum()
+    assert_same_rows(run(propensity.mortality_follow_up_curves, small), expected, tolerance=1e-8)
+
+
 def test_covariate_balance(run, small):
     expected = []
     for key, rows in fitted_propensities(small, ["all"]):

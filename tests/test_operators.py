@@ -11,12 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from staywise.learners.targeting import targeted_effects
+from staywise.operators import skew
 from staywise.operators.encoding import fill_with_means, ordinal_encode
-from staywise.operators.ordered import OrderedGroups, top_per_group
+from staywise.operators.ordered import UNCUT, OrderedGroups, top_per_group
 from staywise.operators.ranks import area_under_curve, exact_quantiles, score_tallies
-from staywise.operators.skew import HOT_KEY_ROWS, find_hot_keys, join_owner
+from staywise.operators.skew import HOT_KEY_ROWS, HotKeys, join_owner, lookup
 from staywise.operators.timeline import merge_intervals, value_periods, window_sums
 from staywise.session import literal_table
+from staywise.sources.sql_file import LAB_EXTRACT, PLACEHOLDERS, fill_catalogs
 from tests.brute_force import targeted
 from tests.support import assert_same_rows, at
 
@@ -27,36 +29,70 @@ def tuples(frame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=repr)
 
 
+@pytest.fixture
+def unaided(spark):
+    """A session in which Spark does nothing about skew by itself."""
+    session = spark.newSession()
+    settings = {HOT_KEY_ROWS: 50, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}
+    for name, value in (settings | {"spark.sql.shuffle.partitions": 16}).items():
+        session.conf.set(name, value)
+    return session
+
+
+@pytest.fixture(params=[10_000, 0], ids=["few hot keys", "too many to broadcast"])
+def broadcast_limit(request, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", request.param)
+
+
+def largest_task(frame) -> int:
+    return frame.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_salted_join_equals_a_plain_join(spark, as_if_large, how):
+def test_salted_join_equals_a_plain_join(spark, as_if_large, broadcast_limit, how):
     events = literal_table(spark, [(key, "same") for key in KEYS + [None] * 9], "owner int, note string").repartition(5)
-    owners = literal_table(spark, [(1, "hot"), (3, "cold"), (9, "unused")], "owner int, name string")
-    assert sorted(find_hot_keys(events, ["owner"]).values()) == [9, 20, 60]
+    owners = literal_table(spark, [(1, "hot"), (1, "twice"), (3, "cold"), (9, "unused")], "owner int, name string")
+    assert tuples(HotKeys.of(events, ["owner"]).table.select("_salts")) == [(20,), (3,), (7,)]
     assert tuples(join_owner(events, owners, "owner", how)) == tuples(events.join(owners, "owner", how))
 
 
-def test_copies_of_one_row_are_spread_over_tasks(spark):
-    session = spark.newSession()
-    session.conf.set(HOT_KEY_ROWS, 3)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.enabled", False)
-    copies = session.range(800, numPartitions=16).selectExpr("id DIV 1000 AS id")
-    tasks = (
-        join_owner(copies, session.range(5), "id")
-        .select(F.spark_partition_id().alias("task"))
-        .groupBy("task")
-        .count()
-    )
-    assert max(row["count"] for row in tasks.collect()) <= 300
+def test_copies_of_one_row_are_spread_over_tasks(unaided):
+    copies = unaided.range(800, numPartitions=16).selectExpr("id DIV 1000 AS id")
+    assert largest_task(join_owner(copies, unaided.range(5), "id")) <= 300
+
+
+def test_a_hot_key_that_arrives_in_one_partition_is_spread(unaided, broadcast_limit):
+    events = unaided.range(30_000, numPartitions=3).selectExpr("if(id < 10000, 0, id) AS id", "id AS event")
+    assert largest_task(events.join(unaided.range(30_000), "id")) > 10_000
+    assert largest_task(join_owner(events, unaided.range(30_000), "id")) < 4_000
+    assert largest_task(lookup(events, unaided.range(30_000), ["id"], F.col("event"))) < 4_000
+
+
+def test_every_one_of_many_hot_keys_is_split(unaided):
+    events = unaided.range(1_500 * 400).selectExpr("id DIV 400 AS id", "id AS event")
+    joined = join_owner(events, unaided.range(1_500), "id").withColumn("task", F.spark_partition_id())
+    assert joined.groupBy("id").agg(F.count_distinct("task").alias("tasks")).where("tasks > 1").count() == 1_500
+
+
+def test_the_laboratory_extract_spreads_a_hot_admission(unaided):
+    columns = "50909 AS itemid", "id AS charttime", "id AS valuenum", "id AS comments", "id AS labevent_id"
+    results = unaided.range(30_000, numPartitions=3).selectExpr("if(id < 10000, 0, id) AS hadm_id", *columns)
+    results.createOrReplaceGlobalTempView("labevents")
+    unaided.range(30_000).selectExpr("id AS hadm_id", "id AS language").createOrReplaceGlobalTempView("admissions")
+    extract = unaided.sql(fill_catalogs(LAB_EXTRACT.read_text(), dict.fromkeys(PLACEHOLDERS, "global_temp")))
+    assert extract.count() == 30_000 and largest_task(extract) < 4_000
 
 
-def test_a_hot_group_is_cut_into_slices(spark, as_if_large):
-    groups = OrderedGroups.of(spark.range(120).selectExpr("if(id < 100, NULL, 1) AS owner", "id"), ["owner"], ["id"])
-    assert max(row["count"] for row in groups.rows.groupBy("_slice").count().collect()) < 10
-    rows = groups.sum_before(total=F.col("id")).max_before(last=F.col("id")).result().collect()
-    for row in rows:
-        earlier = range(100 if row.owner else 0, row.id)
-        assert (row.total, row.last) == (sum(earlier), max(earlier, default=None))
+def test_only_a_hot_group_is_cut_into_slices(spark, as_if_large, broadcast_limit):
+    rows = spark.range(120).selectExpr("if(id < 100, NULL, id DIV 2) AS owner", "id")
+    groups = OrderedGroups.of(rows, ["owner"], ["id"])
+    sizes = dict(groups.rows.groupBy("_slice").count().collect())
+    assert sizes.pop(UNCUT, 0) == (20 if skew.MAX_BROADCAST_ROWS else 0) and max(sizes.values()) < 10
+    value = F.col("id")
+    for row in groups.sum_before(total=value).max_before(last=value).sum_after(rest=value).result().collect():
+        first, end = (2 * row.owner, 2 * row.owner + 2) if row.owner else (0, 100)
+        earlier, later = range(first, row.id), range(row.id + 1, end)
+        assert (row.total, row.last, row.rest) == (sum(earlier), max(earlier, default=None), sum(later))
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, capsys):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
 from datetime import date
 
 import pytest
@@ -16,14 +18,19 @@ JOBS = all_jobs()
 
 @pytest.fixture
 def result(spark, tmp_path):
-    """Runs a job on the given rows, checks it against its SQL definition, and returns it by its first column."""
+    """Runs a job on the given rows, checks it against its SQL definition, and returns `columns` by the key `by`,
+    which is the first column unless given."""
 
-    def run(name: str, *columns: str, **tables: list[dict]) -> dict:
+    def run(name: str, *columns: str, by: tuple = (0,), **tables: list[dict]) -> dict:
         source = write_source(tmp_path / name, **tables)
         table = JOBS[name](spark, source).toArrow()
         assert_same_rows(table, defined(source, name))
-        values = [table[column].to_pylist() for column in columns]
-        return dict(zip(table[0].to_pylist(), zip(*values) if len(values) > 1 else values[0]))
+
+        def values(names: tuple) -> Iterable:
+            lists = [table[column].to_pylist() for column in names]
+            return zip(*lists) if len(lists) > 1 else lists[0]
+
+        return dict(zip(values(by), values(columns)))
 
     return run
 
@@ -33,6 +40,23 @@ def ventilated(number: int, start: float, hours: float | None, status: str = "In
     return {"stay_id": number, "therapy": "ventilation", "ventilation_status": status} | times
 
 
+def infused(number: int, start: float, hours: float | None, therapy: str = "equivalent_dose") -> dict:
+    return ventilated(number, start, hours) | {"therapy": therapy, "ventilation_status": None}
+
+
+def dialysed(number: int, hour: float, kind: str | None = "CRRT", present: int = 1) -> dict:
+    return {"stay_id": number, "charttime": at(hours=hour), "dialysis_type": kind, "dialysis_present": present}
+
+
+def charted(number: int, item: int, hour: float, value: str | float | None) -> dict:
+    column = "value" if isinstance(value, str) else "valuenum"
+    return {"stay_id": number, "itemid": item, "charttime": at(hours=hour), column: value}
+
+
+def fluid(number: int, hour: float, amount: float | None, item: int = 225158) -> dict:
+    return {"stay_id": number, "itemid": item, "starttime": at(hours=hour), "amount": amount}
+
+
 def coded(number: int, *codes: str | None, version: int = 10) -> list[dict]:
     ids = {"hadm_id": number, "subject_id": number, "icd_version": version}
     return [ids | {"seq_num": rank, "icd_code": code} for rank, code in enumerate(codes, start=1)]
@@ -110,6 +134,164 @@ def test_free_days_take_halves_to_the_even_day(result):
     assert found == dict(enumerate([28, 26, 26, 0, 30, 0, 0]))
 
 
+def test_fluids_are_capped_at_4000_ml_a_day(result):
+    stays = [stay(number, los_icu=days) for number, days in enumerate([2.0, 2.0, 0.5, 2.0, 0.0])]
+    fluids = [fluid(0, -99, 4000), fluid(0, -99, 4000), fluid(1, 0, 8001), fluid(1, 0, -500), fluid(2, 0, 1999)]
+    fluids += [fluid(3, 0, 0), fluid(3, 0, None), fluid(3, 0, 300, item=226368), fluid(4, 0, 100)]
+    columns = "fluids_volume", "fluids_volume_norm_by_los_icu", "fluids_volume_capped"
+    found = result("fluid_volumes", *columns, icustay_detail=stays, inputevents=fluids)
+    assert found == {0: (8000, 4000, 8000), 1: (8001, 4000.5, 8000), 2: (1999, 3998, 1999)}
+
+
+def test_surgery_counts_until_just_before_48_hours(result):
+    services = [(47.9999, "CSURG"), (48, "SURG"), (-900, "neurosurgery"), (0, "ORTHO"), (0, "ortho"), (0, None)]
+    transfers = [
+        {"hadm_id": number, "transfertime": at(hours=hour), "curr_service": service}
+        for number, (hour, service) in enumerate(services)
+    ]
+    units = [stay(6 + number, first_careunit=unit) for number, unit in enumerate(["TSICU", "MICU/SICU", "sicu"])]
+    tables = {"icustay_detail": [*map(stay, range(6)), *units], "service_transfers": transfers}
+    found = result("surgery_flags", "major_surgery", "surgical_icu", **tables)
+    assert found == {0: (1, None), 2: (1, None), 3: (1, None), 6: (None, 1)}
+
+
+def test_timing_is_in_whole_hours_and_an_early_start_is_zero(result):
+    records = [ventilated(0, 12.99, 6.5), ventilated(1, -30, 240), ventilated(2, 48, None), infused(3, 24, 12)]
+    columns = "mv_time_d", "mv_time_perc_of_stay", "mv_init_offset_d_abs", "mv_init_offset_perc", "vp_init_offset_perc"
+    found = result("treatment_timing", *columns, icustay_detail=list(map(stay, range(4))), therapy_intervals=records)
+    assert found == {
+        0: (0.25, 0.05, 0.5, 0.1, None),
+        1: (10, 2, 0, 0, None),
+        2: (None, None, 2, 0.4, None),
+        3: (None, None, None, None, 0.2),
+    }
+
+
+def test_the_dialysis_flag_and_span_come_from_different_rows(result):
+    rows = [dialysed(0, 1), dialysed(0, 3.99, "IHD"), dialysed(0, 90, "Peritoneal"), dialysed(1, 5, "CVVHD", present=0)]
+    rows += [dialysed(2, 0, "crrt"), dialysed(2, 1, "IHD "), dialysed(2, 2, None)]
+    found = result("dialysis_exposure", "rrt", "rrt_start", "rrt_time_hr", rrt_events=rows)
+    assert found == {0: (1, at(hours=1), 2), 1: (None, at(hours=5), 0), 2: (1, None, None)}
+
+
+def test_the_vasopressor_flag_and_hours_come_from_different_feeds(result):
+    records = [infused(0, 0, 9, "vasopressin"), infused(1, 4, 1.9), infused(1, 4, 1.9), infused(1, 2, -3.5)]
+    records += [infused(2, 7, None), infused(2, 0, 1, "epinephrine"), infused(3, 0, 5, "dopamine")]
+    found = result("vasopressor_exposure", "pressor", "vp_time_hr", "vp_start", therapy_intervals=records)
+    assert found == {0: (True, None, None), 1: (None, -1, at(hours=2)), 2: (True, None, at(hours=7))}
+
+
+def test_a_death_within_96_hours_stands_in_for_the_discharge(result):
+    """Entry is at noon, so the midnight of the death is 252 hours later."""
+    stays = [
+        stay(number, dod=date(2021, 3, 24), icu_outtime=at(hours=252 + hours))
+        for number, hours in enumerate([-96, -95.999, 95.999, 96])
+    ]
+    stays += [stay(4), stay(5, race="OTHER"), stay(6, race="other"), stay(7, first_hosp_stay=False), stay(8, race=None)]
+    found = result(
+        "sepsis_diagnosis_extract",
+        "icd_code",
+        icustay_detail=stays,
+        stay_first_day=list(map(septic, range(9))),
+        admissions=[{"hadm_id": number, "subject_id": number, "discharge_location": ""} for number in range(4, 9)],
+        diagnoses_icd=[row for number in range(9) for row in coded(number, *[None if number == 4 else "A41"] * 2)],
+    )
+    assert found == {1: "A41", 2: "A41", 4: None, 6: "A41"}
+
+
+def test_room_air_needs_the_absence_of_any_support_hours(result):
+    found = result(
+        "fio2_room_air_fill",
+        "fio2_filled",
+        "basis",
+        icustay_detail=list(map(stay, range(4))),
+        stay_first_day=list(map(septic, range(4))),
+        therapy_intervals=[ventilated(0, 0, 9), ventilated(1, 0, 0.5, "Oxygen"), ventilated(2, 0, None)],
+        blood_gas=[{"subject_id": 0, "charttime": at(), "fio2": 35.0}, {"subject_id": 3, "charttime": at()}],
+    )
+    assert found == {0: (35, "measured"), 1: (-1, "unknown"), 2: (21, "room_air"), 3: (21, "room_air")}
+
+
+def test_a_record_is_inside_from_exactly_an_hour_off_either_end(result):
+    records = [ventilated(0, 1, 2.5), ventilated(0, 0.999, 2), ventilated(0, 110, 9), ventilated(0, 110, 9.001)]
+    records += [infused(0, 5, None), ventilated(1, 5, 5), ventilated(9, 5, 5)]
+    found = result(
+        "in_stay_treatment_exposure",
+        *("n_inside", "n_outside", "first_start", "treated_hours"),
+        by=("stay_id", "treatment"),
+        icustay_detail=[stay(0), stay(1, icu_outtime=None)],
+        therapy_intervals=records,
+        rrt_events=[dialysed(0, hour) for hour in (0.5, 1.5, 119, 119.5)],
+    )
+    assert found == {
+        (0, "mv"): (2, 2, at(hours=1), 11),
+        (0, "vp"): (0, 1, None, None),
+        (0, "rrt"): (2, 2, at(hours=1.5), 117),
+        (1, "mv"): (0, 1, None, None),
+    }
+
+
+def test_the_state_before_treatment_is_the_greatest_of_the_latest_values(result):
+    chart = [charted(0, 223758, 9, value) for value in ("Full code", "dnr", None)] + [charted(0, 223758, 10, "DNI")]
+    chart += [charted(0, 230102, -500, 99), *(charted(0, 230102, 9.999, value) for value in (60, 70))]
+    chart += [charted(0, 230104, 10, 91), charted(0, 230104, 10.5, None)]
+    tables = {"chartevents": chart, "therapy_intervals": [ventilated(0, 10, 1), infused(0, 11, 1)]}
+    tables["rrt_events"] = [dialysed(0, 9)]
+    found = result("chart_state_at_treatment_start", "code_status", "mbp", "spo2", by=("treatment",), **tables)
+    assert found == {"rrt": (None, 99, None), "mv": ("dnr", 70, None), "vp": ("DNI", 70, 91)}
+
+
+def test_first_day_readings_are_distinct_and_valid_in_closed_ranges(result):
+    pulses = [(-0.001, 70), (0, 50), (0, 50), (0, 60), (5, 250), (6, 250.1), (7, 0), (8, None), (23.999, 40), (24, 70)]
+    chart = [charted(0, 230101, *pulse) for pulse in pulses] + [charted(0, 230105, 1, 31.9), charted(9, 230101, 1, 80)]
+    found = result(
+        "charted_vitals_audit",
+        *("n_valid", "n_invalid", "charted_min", "charted_mean", "charted_max", "supplied_mean"),
+        by=("vital",),
+        icustay_detail=[stay(0)],
+        stay_first_day=[septic(0, heart_rate_mean=-5.0)],
+        chartevents=chart,
+    )
+    assert found == {"heart_rate": (4, 2, 40, 100, 250, -5), "temperature": (0, 1, None, None, None, None)}
+
+
+def test_effects_without_models_on_two_cells(result):
+    """Each stay is (SOFA score, ventilated, died). The arms differ by 1 in the mild cell and by -1/2 in the other."""
+    cases = [(5, 1, 1), (5, 0, 0), (5, 0, 0), (5, 0, 0), (6, 1, 1), (6, 1, 0), (6, 0, 1), (6, 0, 1)]
+    tables = {
+        "icustay_detail": list(map(stay, range(8))),
+        "stay_first_day": [septic(number, sofa=case[0]) for number, case in enumerate(cases)],
+        "therapy_intervals": [ventilated(number, 0, 2) for number, case in enumerate(cases) if case[1]],
+        "admissions": [
+            {"hadm_id": number, "subject_id": number, "discharge_location": "DIED" if case[2] else "HOME"}
+            for number, case in enumerate(cases)
+        ],
+    }
+    key = "outcome", "treatment", "race", "prob_mort_end"
+    crude = result("crude_effects", "n_treated", "n_untreated", "difference", "se", by=key, **tables)
+    assert crude["mortality_in", "mv_elig", "white", 0.11] == pytest.approx((3, 5, 4 / 15, math.sqrt(1 / 9 + 0.06)))
+    assert crude["mortality_in", "vp_elig", "all", 1] == (0, 8, None, None)
+    adjusted = result("cell_adjusted_effects", "n", "psi", "se", by=key, **tables)
+    # The influence values are 1, 1, 1, 1, 1/2, -3/2, -1/2 and -1/2, whose squared deviations add up to 6.5.
+    assert adjusted["mortality_in", "mv_elig", "all", 1] == pytest.approx((8, 1 / 4, math.sqrt(6.5 / 7 / 8)))
+    assert adjusted["mortality_in", "vp_elig", "all", 1] == (8, None, None)
+
+
+def test_the_panel_splits_time_at_whole_days_from_entry(result):
+    found = result(
+        "icu_day_panel",
+        *("mv_hours", "vp_hours", "haemodialysis", "fluids_volume", "code_status", "mbp"),
+        by=("icu_day",),
+        icustay_detail=[stay(0, los_icu=2.01)],
+        stay_first_day=[septic(0)],
+        therapy_intervals=[ventilated(0, -5, 20), ventilated(0, 10, 14), ventilated(0, 71.5, 99), infused(0, -9, 9)],
+        rrt_events=[dialysed(0, -0.5), dialysed(0, 24), dialysed(0, 72)],
+        inputevents=[fluid(0, -0.5, 7), fluid(0, 47.999, 100), fluid(0, 47.999, 100)],
+        chartevents=[charted(0, 223758, -99, "DNR"), charted(0, 230102, 24, 60), charted(0, 230102, 24, 65)],
+    )
+    assert found == {1: (24, 0, 0, 0, "DNR", None), 2: (0, 0, 1, 200, "DNR", 65), 3: (0.5, 0, 0, 0, "DNR", 65)}
+
+
 def test_code_rules(result):
     diagnoses = [*coded(1, "M120", "N185", "N181", "E13", "E11"), *coded(2, "L940X", "E11", "E10", "n183", None)]
     diagnoses += [*coded(3, "5856", version=9), *coded(4, "E10", version=9)]

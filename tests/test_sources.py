@@ -19,7 +19,7 @@ from staywise.session import SQL_DEFAULTS, build_session, literal_table, materia
 from staywise.sources import keyed_table
 from staywise.sources.csv import read_csv, replace_csv, write_csv
 from staywise.sources.keyed_table import KeyedTable
-from staywise.sources.sql_file import fill_catalogs
+from staywise.sources.sql_file import fill_catalogs, split_statements
 from staywise.sources.tables import SchemaMismatch, Source, replace_table
 from tests.support import write_source
 
@@ -96,6 +96,11 @@ def test_placeholders_are_filled_only_where_they_name_a_catalog():
     assert fill_catalogs(sql, {"site": "lake.raw", "work-space": "site"}) == filled
 
 
+def test_a_script_is_split_only_at_its_own_semicolons():
+    script = "-- it's; a note\nSELECT ';', `a;b`;; /* ; */ SELECT \"\\\";\";\n-- the end;"
+    assert split_statements(script) == ["-- it's; a note\nSELECT ';', `a;b`", ' /* ; */ SELECT "\\";"']
+
+
 def test_schema_check_names_every_difference(spark, tmp_path):
     source = write_source(tmp_path)
     Source(spark, source).check_schemas()
@@ -117,7 +122,7 @@ def merge(table: KeyedTable, label: str, rows: list[tuple], deleted: tuple[int,
 
 
 def test_merges_replace_and_delete_by_key(table, both_plans, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MERGES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(keyed_table, "FOLDERS_PER_BUCKET", 2)
     assert table.read().collect() == []
     steps = [
         ([(1, "a"), (1, "b"), (2, "c"), (3, "d")], (), [(1, "a"), (1, "b"), (2, "c"), (3, "d")]),
@@ -129,7 +134,7 @@ def test_merges_replace_and_delete_by_key(table, both_plans, monkeypatch):
     for number, (rows, deleted, expected) in enumerate(steps):
         assert merge(table, f"step-{number}", rows, deleted)
         assert sorted(table.read().collect()) == expected
-    assert table.has(keyed_table.SNAPSHOT)
+    assert [len(folders) for folders in table.manifest().buckets] == [2]
     assert not merge(table, "step-0", [(9, "again")]) and table.read().count() == 2
 
 
@@ -144,13 +149,27 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, table):
     assert merge(table, "second", [(1, "c")]) and table.read().collect() == [(1, "c")]
 
 
-def test_files_without_the_completion_marker_do_not_count(table):
+def test_files_without_a_manifest_do_not_count(table):
     merge(table, "first", [(1, "a")])
     merge(table, "second", [(1, "b")])
-    Path(table.versions()[-1].path, "_SUCCESS").unlink()
+    max(Path(table.path, "manifests").glob("*.json")).unlink()
     assert table.read().collect() == [(1, "a")] and not table.has("second")
 
 
+def test_only_the_touched_buckets_are_read_and_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLDERS_PER_BUCKET", 2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id int, value string", n_buckets=8)
+    merge(table, "load", [(key, "old") for key in range(100)])
+    (loaded,) = {name for folders in table.manifest().buckets for name in folders}
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], table.schema, n_buckets=3)
+    for value in "abc":
+        merge(reopened, value, [(7, value)])
+    one_key = reopened.read(keys=literal_table(spark, [(7,)], "id int"))
+    assert one_key.collect() == [(7, "c")] and len({Path(path).parent.name for path in one_key.inputFiles()}) == 1
+    assert reopened.manifest().buckets.count([loaded]) == 7
+    assert dict(reopened.read().collect()) == dict.fromkeys(range(100), "old") | {7: "c"}
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(root.glob("*/rdd-*"))

@@ -89,6 +89,24 @@ def test_resent_vitals_count_once_and_late_ones_are_set_aside(spark, deliver, tm
     assert [row.valuenum for row in spark.read.parquet(str(tmp_path / "output" / "late_rows")).collect()] == [200]
 
 
+def test_a_small_late_batch_opens_only_its_own_months(deliver, monkeypatch):
+    def pulses(*days: int) -> list[dict]:
+        return [pulse(70 + len(days), None) | {"charttime": at(days=day)} for day in days]
+
+    deliver(DailyVitals, chartevents=pulses(*range(-3000, 1, 100)))
+    opened, log = set(), DailyVitals.log
+
+    def watched(job, arrived):
+        logged = log(job, arrived)
+        opened.update(Path(path).parent.name for path in logged.inputFiles())
+        return logged
+
+    monkeypatch.setattr(DailyVitals, "log", watched)
+    found = deliver(DailyVitals, chartevents=pulses(-3000, 0))
+    assert opened == {"month=2012-12", "month=2021-03"}
+    assert [row.n_readings for row in found] == [2, *[1] * 29, 2]
+
+
 def test_a_redelivered_result_counts_once(deliver):
     deliver(LabMinima, labevents=[cortisol(1, 4), cortisol(2, 9), cortisol(2, 9)])
     assert deliver(LabMinima, labevents=[cortisol(1, 4), cortisol(3, 4)]) == [(1, "cortisol", 3, 4, at(days=-3))]

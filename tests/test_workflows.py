@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import csv
+import inspect
+import shutil
 from collections import ChainMap
 from pathlib import Path
 
 import pytest
 
-from staywise.cli import all_jobs, main
+from staywise.cli import DESTINATIONS, all_jobs, main
+from staywise.config import StudyConfig
 from staywise.plans import study
+from staywise.plans.cohort.exports import sepsis_cohort
 from staywise.plans.cohort.release import cohort_release_merge, cohort_store, merge_release
 from staywise.plans.effects import grid
 from staywise.plans.effects.effect_files import read_effect_files
+from staywise.plans.features.catalog import catalog_table_build
 from staywise.plans.features.refresh import DELIVERED_TABLES, apply_delivery, feature_store, load_features
-from staywise.plans.features.table import icu_stays
+from staywise.plans.features.table import FEATURE_ORDER, FEATURE_SCHEMA, icu_stays, stay_feature_table
 from staywise.plans.quality.validation import source_validation
+from staywise.sources.csv import read_csv
 from staywise.sources.tables import SchemaMismatch, Source
 from tests.brute_force import BaseEnsemble, effect_grid, study_frame
-from tests.support import assert_same_rows, at, defined, septic, stay, write_source
+from tests.support import assert_same_rows, at, csv_rows, defined, septic, stay, write_source
 
 
 def report(folder: Path) -> list[list[str]]:
@@ -56,12 +62,30 @@ def finished(spark, small, tmp_path_factory) -> Path:
 
 def test_a_restart_repeats_only_the_unfinished_stage(spark, small, finished):
     before = file_times(finished)
-    manifest = study.Study(spark, small, str(finished)).run()
+    manifest = study.Study(spark, small, str(finished), library="base").run()
     expected = [row | {"finished_in_run": 1 + (row["stage_no"] > 4)} for row in defined(small, "study_run").to_pylist()]
     assert_same_rows(manifest.toArrow(), expected)
     assert file_times(finished) == before
 
 
+def test_changed_sources_are_not_taken_for_finished(spark, tmp_path):
+    def run(n_stays: int, stop_after: str) -> dict:
+        source = write_source(tmp_path / "source", icustay_detail=list(map(stay, range(n_stays))))
+        manifest = study.Study(spark, source, str(tmp_path / "output")).run(stop_after)
+        return {row.stage: (row.row_count, row.finished_in_run) for row in manifest.collect()}
+
+    assert run(1, "comorbidity_table")["comorbidity_table"] == (1, 1)
+    assert run(2, "code_status_table") == {"icd10_code_table": (0, 2), "code_status_table": (2, 2)}
+
+
+def test_changed_settings_repeat_only_the_stages_that_use_them(spark, small, finished, tmp_path):
+    (tmp_path / "risk_ranges.csv").write_text("min,max\n0,1\n")
+    output = shutil.copytree(finished, tmp_path / "output")
+    manifest = study.Study(spark, small, str(output), StudyConfig(str(tmp_path)), "base").run().collect()
+    assert {row.stage_no for row in manifest if row.finished_in_run == 3} == set(range(7, 12))
+    assert {row.stage: row.row_count for row in manifest}["binary_effect_grid"] == 18
+
+
 def test_nothing_is_written_from_sources_that_do_not_fit(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         study.Study(spark, str(tmp_path / "absent"), str(tmp_path / "output")).run()
@@ -74,7 +98,7 @@ def test_nothing_is_written_from_sources_that_do_not_fit(spark, tmp_path):
 def test_effect_files_hold_the_estimates(spark, small, finished, stage, outcome):
     saved = read_effect_files(spark, str(finished / stage), "main", [outcome])
     assert saved.select("learners").distinct().collect() == [(["glm", "mean"],)]
-    estimates = saved.drop("cohort", "learners", "q_weights", "g_weights")
+    estimates = saved.drop("cohort", "outcome_total", "learners", "q_weights", "g_weights")
     expected = effect_grid(*study_frame(small), [outcome], BaseEnsemble)
     assert_same_rows(
         estimates.toArrow(), [{name: row[name] for name in estimates.columns} for row in expected], tolerance=1e-7
@@ -147,9 +171,65 @@ def test_every_job_is_documented():
     assert [name for name in all_jobs() if f"| `{name}` |" not in catalogue] == []
 
 
-def test_job_command(spark, small, tmp_path):
-    command("job", "risk_strata", source=small, output=tmp_path / "strata")
-    assert_same_rows(spark.read.parquet(str(tmp_path / "strata")).toArrow(), defined(small, "risk_strata"))
+def test_a_job_leaves_its_result_and_its_files_in_the_output_folder(spark, small, tmp_path):
+    command("job", "sepsis_diagnosis_extract", source=small, output=tmp_path)
+    expected = defined(small, "sepsis_diagnosis_extract")
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert_same_rows(result.toArrow(), expected)
+    assert_same_rows(read_csv(spark, str(tmp_path / "files"), result.schema).toArrow(), expected)
+
+
+def test_every_job_that_writes_files_can_be_told_where():
+    writing = {name: job for name, job in all_jobs().items() if "scratch_folder(" in inspect.getsource(job)}
+    assert len(writing) > 15
+    assert all(set(DESTINATIONS) & set(inspect.signature(job).parameters) for job in writing.values())
+
+
+@pytest.fixture
+def many_files(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def exported_ids(folder: Path) -> list[tuple[int, ...]]:
+    return [tuple(int(row[name]) for name in FEATURE_ORDER) for row in csv_rows(folder)]
+
+
+def test_feature_exports_have_one_order_across_their_files(spark, small, finished, many_files, tmp_path):
+    stay_feature_table(spark, small, str(tmp_path / "alone"))
+    sepsis_cohort(spark, small, str(tmp_path))
+    expected = defined(small, "stay_feature_table").to_pylist()
+    exported = read_csv(spark, str(tmp_path / "alone"), FEATURE_SCHEMA).toArrow()
+    assert_same_rows(exported, [{name: None if row[name] == "" else row[name] for name in row} for row in expected])
+    assert len(list((tmp_path / "alone").glob("*.csv"))) > 1
+    for name, own in {"stay_feature_table": ["alone", "features"], "sepsis_cohort": ["cohort"]}.items():
+        in_order = sorted(zip(*defined(small, name).select(FEATURE_ORDER).to_pydict().values()))
+        for folder in [finished / name, *(tmp_path / folder for folder in own)]:
+            assert exported_ids(folder) == in_order
+
+
+def test_a_script_builds_on_the_stored_helper_tables(spark, small, many_files, tmp_path):
+    for _ in range(2):
+        built = catalog_table_build(spark, small, str(tmp_path))
+    assert_same_rows(built.toArrow(), defined(small, "catalog_table_build"))
+    assert exported_ids(tmp_path / "stay_conditions") == built.orderBy("row_no").select(*FEATURE_ORDER).collect()
+
+
+def test_catalog_command(spark, small, tmp_path):
+    spark.sql("CREATE DATABASE ward")
+    spark.sql("CREATE DATABASE desk")
+    for name in ("icustay_detail", "chartevents", "diagnoses_icd", "icd_crosswalk"):
+        Source(spark, small)[name].write.saveAsTable(f"ward.{name}")
+    sql = tmp_path / "codes.sql"
+    sql.write_text("CREATE VIEW desk.codes AS TABLE study_catalog.icd10_code_table; SELECT count(*) n FROM desk.codes")
+    command("catalog", hospital="ward", study="desk", sql=sql, output=tmp_path / "count")
+    assert report(tmp_path / "count") == [["n"], [str(defined(small, "icd10_code_table").num_rows)]]
+
+    spark.range(3).write.saveAsTable("ward.icd10_code_table")
+    with pytest.raises(FileExistsError):
+        command("catalog", hospital="ward", study="ward", output=tmp_path / "count")
+    assert spark.table("ward.icd10_code_table").count() == 3
 
 
 def test_export_command(spark, small, tmp_path):
