@@ -84,13 +84,13 @@ def with_fields(docs: DataFrame, findings: Column) -> DataFrame:
 
 
 def attach(
-    docs: DataFrame, findings: DataFrame, finish: Callable[[Column], Column], key: Column | None = None
+    docs: DataFrame, findings: DataFrame, finish: Callable[[Column], dict[str, Column]], key: Column | None = None
 ) -> DataFrame:
-    """Join `findings`, at most one row per `document` key, to `docs` and add the fields of `finish(row)`.
+    """Join `findings`, at most one row per `document` key, to `docs` and add the columns `finish(row)`.
 
     The row is null for a document without findings. Texts are shuffled only if the caller goes on to use them.
     """
     name, found = unused_name(docs, "_document"), unused_name(docs, "_found")
     packed = findings.select(F.col("document").alias(name), F.struct(*findings.drop("document").columns).alias(found))
     joined = docs.withColumn(name, document_key() if key is None else key).join(packed, name, "left")
-    return with_fields(joined, finish(F.col(found))).drop(name, found)
+    return joined.withColumns(finish(F.col(found))).drop(name, found)

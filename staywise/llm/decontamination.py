@@ -17,7 +17,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions import struct_of
 from staywise.llm.columns import attach, document_key, lower_ascii, whole_text
 from staywise.session import materialize
 
@@ -55,11 +54,11 @@ def find_contamination(
     block = F.pmod(F.xxhash64("window"), F.lit(n_blocks))
     found = [materialize(_hits(_occurrences(shingles, windows.where(block == number)))) for number in range(n_blocks)]
 
-    def verdict(hits: Column) -> Column:
+    def verdict(hits: Column) -> dict[str, Column]:
         hit_words, item_ids = (F.coalesce(hits[name], F.array()) for name in ("hit_words", "item_ids"))
         n_hit = F.size(hit_words).cast("long")
         contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
-        return struct_of({"hit_words": hit_words, "n_hit": n_hit, "item_ids": item_ids, "contaminated": contaminated})
+        return {"hit_words": hit_words, "n_hit": n_hit, "item_ids": item_ids, "contaminated": contaminated}
 
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(f"[^{SEPARATORS}]+")).cast("long"))
     return attach(counted, _hits(functools.reduce(DataFrame.union, found)), verdict)

@@ -17,7 +17,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions import struct_of
 from staywise.llm.arrays import mix, pack, runs, unpack
 from staywise.llm.columns import attach, document_key, drop_lines, whole_text
 from staywise.llm.texts import blocks
@@ -60,9 +59,9 @@ def deduplicate_lines(
     return attach(docs, losses, lambda lost: _without_lines(lost.line_numbers))
 
 
-def _without_lines(line_numbers: Column) -> Column:
+def _without_lines(line_numbers: Column) -> dict[str, Column]:
     n_dropped = F.coalesce(F.array_size(line_numbers), F.lit(0)).cast("long")
-    return struct_of({"text": drop_lines(line_numbers), "n_lines": _line_count(), "n_dropped": n_dropped})
+    return {"text": drop_lines(line_numbers), "n_lines": _line_count(), "n_dropped": n_dropped}
 
 
 def _line_count() -> Column:

@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywise.functions import struct_of
 from staywise.llm.columns import attach, document_key, whole_text, word_count
 from staywise.operators.ordered import OrderedGroups
 from staywise.operators.skew import lookup
@@ -64,8 +63,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     n_epochs = F.col("whole_epochs") + (F.col("before") < F.col("budget") % F.col("supply")).cast("long")
     drawn = placed.select("document", "n_tokens", n_epochs.cast("int").alias("n_epochs")).where("n_epochs > 0")
 
-    def draws(found: Column) -> Column:
-        return struct_of({"n_tokens": found.n_tokens, "epoch": F.sequence(F.lit(0), found.n_epochs - 1)})
+    def draws(found: Column) -> dict[str, Column]:
+        return {"n_tokens": found.n_tokens, "epoch": F.sequence(F.lit(0), found.n_epochs - 1)}
 
     return attach(docs, drawn, draws, key).withColumn("epoch", F.explode("epoch"))
 

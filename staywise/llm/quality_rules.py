@@ -10,7 +10,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions import struct_of
 from staywise.llm.arrays import (
     distinct_counts,
     group_sums,
@@ -76,7 +75,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     )
     findings = profiles.select("document", *STATISTICS).dropDuplicates(["document"]).join(removed, "document", "left")
 
-    def verdict(found: Column) -> Column:
+    def verdict(found: Column) -> dict[str, Column]:
         lines = F.coalesce(found.removed, F.array())
         n_removed_words = F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line.line_words)
         too_repetitive = 100 * found.n_repeat_words > limits.max_repeat_percent * found.n_words
@@ -89,7 +88,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
             "n_removed_words": n_removed_words,
             "text": drop_lines(lines.number),
         }
-        return struct_of({name: found[name] for name in STATISTICS} | outcome)
+        return {name: found[name] for name in STATISTICS} | outcome
 
     return attach(docs, findings, verdict, key=document_key(host))
 
