@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame, depth: int = 0) -> DataFrame:
     """
     favoured = F.least(F.xxhash64("a", F.lit(depth)), F.xxhash64("b", F.lit(depth)))
     dealt = edges.withColumn("favoured", favoured).hint("rebalance", "favoured").select("a", "b")
-    stars = dealt.mapInArrow(_contract, "node long, root long")
+    # In a fixed order, a task that runs again finds the same roots as the attempt that other tasks have read.
+    stars = dealt.sortWithinPartitions("a", "b").mapInArrow(_contract, "node long, root long")
     stars = materialize(stars.withColumn("parent", F.min("root").over(Window.partitionBy("node"))).distinct())
     parents = stars.where("root = parent").select("node", "parent")
     bridges = stars.where("root != parent").selectExpr("root AS a", "parent AS b")

@@ -8,24 +8,33 @@ from pyspark.sql import functions as F
 from staywise.llm.columns import document_key, running_sums, unused_name
 from staywise.llm.components import connected_components
 from staywise.llm.shingle_sets import shingle_sets
-from staywise.llm.signature_tree import link_sets, reaches
+from staywise.llm.signature_tree import link_sets, page_room, reaches
 from staywise.operators.skew import lookup
 from staywise.session import materialize
 
+NEAR_PAGES = 8
+
 
 def group_near_duplicates(
-    docs: DataFrame, width: int = 5, percent: int = 80, slot_bytes: int = 16 << 20, page_tokens: int = 1 << 16
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    count_links: bool = False,
+    slot_bytes: int = 16 << 20,
+    page_tokens: int = 1 << 16,
 ) -> DataFrame:
-    """One row per input row: `doc_id`, `n_shingles`, `component_id`, `n_links`, `leads` and the `document` key.
+    """One row per input row: `doc_id`, `n_shingles`, `component_id`, `leads` and the `document` key.
 
     A document's set is its distinct shingles of `width` words, with A to Z in lower case; a shorter text is one
-    shingle. Two rows link when their intersection is at least `percent` of their union. `n_links` counts a
-    row's partners, `component_id` is the smallest `doc_id` that links lead to, and that document `leads`. No
-    link is missed, up to collisions of 64-bit hashes.
+    shingle. Two rows link when their intersection is at least `percent` of their union. `component_id` is the
+    smallest `doc_id` that links lead to, and that document `leads`. The groups are exact, up to collisions of
+    64-bit hashes. `count_links` adds `n_links`, each row's number of partners. That needs every link inside a
+    group, which takes time quadratic in its distinct texts; the groups alone do not.
 
     A text without words, or a null one, has an empty set and no links. A repeated row is a copy like any other,
-    and a null `doc_id` names a component only if that has no other id. `slot_bytes` and `page_tokens` bound what
-    a task holds while counting shingles and comparing sets; the result does not depend on them.
+    and a null `doc_id` names a component only if that has no other id. Other columns are not returned, and an
+    empty table gives no rows. `slot_bytes` and `page_tokens` bound what a task holds while counting shingles and
+    comparing sets; the result does not depend on them.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent between 1 and 100")
@@ -37,15 +46,16 @@ def group_near_duplicates(
             F.count("*").alias("copies"), F.min(precedence).alias("first")
         )
     )
-    links = materialize(link_sets(distinct.join(_families(distinct, percent), "set_id"), percent, page_tokens))
-    groups = _groups(distinct, links, percent)
+    related = distinct.join(_families(distinct, percent), "set_id").withColumn("component", F.lit(None).cast("long"))
+    find_links = link_sets if count_links else _connecting_links
+    groups = _groups(distinct, materialize(find_links(related, percent, page_tokens)), percent)
     rows = lookup(sets.select("document", "size", "set_id"), groups, ["set_id"], F.col("document"), how="left")
     leader = F.coalesce("leader.document", "document")
     return rows.select(
         "document.doc_id",
         F.col("size").alias("n_shingles"),
         leader.doc_id.alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
         (leader == F.col("document")).alias("leads"),
         "document",
     )
@@ -83,14 +93,33 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(edges).toDF("set_id", "family")
 
 
+def _connecting_links(sets: DataFrame, percent: int, page_tokens: int) -> DataFrame:
+    """Enough links to connect all that the full join connects.
+
+    Comparing only nearby pages settles every family that is no wider than that, and merges most of a large group
+    of near copies at linear cost. The wide families are then traversed in full, where the tree skips what has
+    merged.
+    """
+    near = link_sets(sets, percent, page_tokens, max_distance=NEAR_PAGES)
+    wide = sets.groupBy("family").agg(F.sum(page_room()).alias("room")).where(F.col("room") > NEAR_PAGES * page_tokens)
+    if wide.isEmpty():
+        return near
+    near = materialize(near)
+    members = lookup(sets.drop("component"), wide, ["family"], spread=F.col("set_id"), how="left_semi")
+    return near.union(link_sets(members.join(_components(near), "set_id", "left"), percent, page_tokens))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("set_id AS a", "root AS b")).toDF("set_id", "component")
+
+
 def _groups(sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """`set_id`, the `n_links` of each of its copies and its component's `leader`, for the sets that have links."""
-    components = connected_components(links.selectExpr("set_id AS a", "root AS b")).toDF("set_id", "component")
     outside = links.groupBy("set_id").agg(F.sum("n_links").alias("outside"))
     inside = F.when(reaches(percent, F.col("shared"), F.col("size"), F.col("size")), F.col("copies") - 1)
     linked = materialize(
         sets.join(outside, "set_id", "left")
-        .join(components, "set_id", "left")
+        .join(_components(links), "set_id", "left")
         .select(
             "set_id",
             "first",

@@ -53,9 +53,9 @@ def domain() -> Column:
 
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Give each document its group of near duplicates and its number of links."""
+    """Give each document its number of distinct shingles and its group of near duplicates."""
     groups = group_near_duplicates(read_table(spark, corpus_dir, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def section_token_counts(spark: SparkSession, corpus_dir: str, vocabulary: str | None = None) -> DataFrame:

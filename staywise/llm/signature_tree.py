@@ -13,6 +13,7 @@ token a bit of its own, so that the bound between two leaves is their exact over
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from staywise.llm.arrays import group_sums, owners
 from staywise.llm.components import smallest_reachable
 from staywise.operators.ordered import OrderedGroups
-from staywise.session import materialize, shuffle_partitions
+from staywise.session import materialize
 
 NODE_FANOUT = 16
 LEAF_FANOUT = 4
@@ -32,7 +33,8 @@ BITMAP_WORDS = 256
 # The room that a set takes in a page beside its tokens, which also bounds the number of sets in a page.
 SET_TOKENS = 64
 FRONTIER_WORDS = 1 << 19
-NODE = "node long, first_family long, last_family long, smallest long, largest long, hidden long, bitmap array<long>"
+NODE = """node long, first_family long, last_family long, first_component long, last_component long,
+    smallest long, largest long, hidden long, bitmap array<long>"""
 
 
 def reaches(percent: int, overlap, size, other_size):
@@ -41,26 +43,32 @@ def reaches(percent: int, overlap, size, other_size):
     return fits_both & (100 * overlap >= percent * (size + other_size - overlap))
 
 
-def link_sets(sets: DataFrame, percent: int, page_tokens: int) -> DataFrame:
-    """Join rows of `set_id`, `family`, `size`, `shared`, `copies`, `tokens` and `weights` with each other.
+def page_room() -> Column:
+    return F.size("tokens") + SET_TOKENS
 
-    Only sets of one family can be similar. Pairs never leave their task: for each pair of pages in which a set
-    has links, it gets one row with `n_links`, the copies of its partners, and `root`, a set connected to it.
+
+def link_sets(sets: DataFrame, percent: int, page_tokens: int, max_distance: int | None = None) -> DataFrame:
+    """Join rows of `set_id`, `family`, `component`, `size`, `shared`, `copies`, `tokens` and `weights` together.
+
+    Only sets of one family can be similar. Two nodes that lie wholly in one known `component` are not opened,
+    nor, if `max_distance` is given, pages further apart than that. Pairs never leave their task: for each pair of
+    pages in which a set has links, it gets one row with `n_links`, the copies of its partners, and `root`, a set
+    connected to it.
     """
-    pages = materialize(_pages(sets, page_tokens))
-    pairs = _page_pairs(pages, percent)
+    # Like sets become neighbours, by their smallest token, which keeps the nodes' bitmaps sparse. Sorting them by
+    # size as well narrows the size ranges, but would show a set only its own kind within a limited distance.
+    order = ["family", "component", "min_hash", *(["shared"] if max_distance is None else []), "set_id"]
+    pages = materialize(_pages(sets.withColumn("min_hash", F.array_min("tokens")), order, page_tokens))
+    pairs = page_pairs(pages, percent, max_distance)
     for side in ("left", "right"):
         pairs = pairs.join(pages.toDF(side, f"{side}_sets"), side)
-    spread = pairs.repartition(shuffle_partitions(sets.sparkSession), "left", "right")
-    return spread.mapInArrow(functools.partial(_link_pages, percent=percent), "set_id long, root long, n_links long")
+    return pairs.mapInArrow(functools.partial(_link_pages, percent=percent), "set_id long, root long, n_links long")
 
 
-def _pages(sets: DataFrame, page_tokens: int) -> DataFrame:
-    """Like sets become neighbours, by their smallest token, which keeps the nodes' bitmaps sparse."""
-    order = ["family", "min_hash", "shared", "set_id"]
-    ordered = OrderedGroups.sliced(sets.withColumn("min_hash", F.array_min("tokens")), [], order)
-    placed = ordered.sum_before(before=F.size("tokens") + SET_TOKENS).result()
-    member = F.struct("set_id", "family", "size", "copies", "tokens", "weights")
+def _pages(sets: DataFrame, order: list[str], page_tokens: int) -> DataFrame:
+    placed = OrderedGroups.sliced(sets, [], order).sum_before(before=page_room()).result()
+    component = F.coalesce("component", "set_id").alias("component")
+    member = F.struct("before", "set_id", "family", component, "size", "copies", "tokens", "weights")
     page = F.expr(f"before DIV {page_tokens}").alias("page")
     return placed.groupBy(page).agg(F.sort_array(F.collect_list(member)).alias("sets"))
 
@@ -71,6 +79,7 @@ class Page:
 
     ids: np.ndarray
     families: np.ndarray
+    components: np.ndarray
     sizes: np.ndarray
     copies: np.ndarray
     tokens: np.ndarray
@@ -79,7 +88,7 @@ class Page:
 
     @classmethod
     def of(cls, sets: pa.ListScalar) -> Page:
-        *scalars, tokens, weights = sets.values.flatten()
+        _, *scalars, tokens, weights = sets.values.flatten()
         columns = [*scalars, tokens.flatten(), weights.flatten()]
         return cls(*(column.to_numpy() for column in columns), owners(tokens.value_lengths().to_numpy()))
 
@@ -100,6 +109,8 @@ def _sign_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "node": number,
                 "first_family": page.families.min(),
                 "last_family": page.families.max(),
+                "first_component": page.components.min(),
+                "last_component": page.components.max(),
                 "smallest": page.sizes.min(),
                 "largest": shared.max(),
                 "hidden": (shared - np.bitwise_count(bitmaps).sum(axis=1, dtype=np.int64)).max(),
@@ -114,13 +125,13 @@ def _parents(nodes: DataFrame) -> DataFrame:
 
     empty = F.array_repeat(F.lit(0).cast("long"), BITMAP_WORDS)
     return nodes.groupBy(F.expr(f"node DIV {NODE_FANOUT}").alias("node")).agg(
-        *(F.min(name).alias(name) for name in ("first_family", "smallest")),
-        *(F.max(name).alias(name) for name in ("last_family", "largest", "hidden")),
+        *(F.min(name).alias(name) for name in ("first_family", "first_component", "smallest")),
+        *(F.max(name).alias(name) for name in ("last_family", "last_component", "largest", "hidden")),
         F.aggregate(F.collect_list("bitmap"), empty, either).alias("bitmap"),
     )
 
 
-def _page_pairs(pages: DataFrame, percent: int) -> DataFrame:
+def page_pairs(pages: DataFrame, percent: int, max_distance: int | None) -> DataFrame:
     """The page numbers `left` <= `right` that the traversal of the upper levels cannot rule out."""
     levels = [materialize(pages.mapInArrow(_sign_pages, NODE))]
     last_page = levels[0].agg(F.max("node")).first()[0] or 0
@@ -131,15 +142,18 @@ def _page_pairs(pages: DataFrame, percent: int) -> DataFrame:
     common = F.zip_with(left.bitmap, right.bitmap, lambda word, other: F.bit_count(word.bitwiseAND(other)))
     by_bitmaps = F.aggregate(common, F.least(left.hidden, right.hidden), lambda total, bits: total + bits)
     overlap = F.least(by_bitmaps, left.largest, right.largest)
-    promising = (right.first_family <= left.last_family) & reaches(percent, overlap, left.smallest, right.smallest)
+    connected = (left.first_component == right.last_component) & (left.last_component == right.first_component)
+    related = right.first_family <= left.last_family
+    promising = related & ~connected & reaches(percent, overlap, left.smallest, right.smallest)
 
     pairs = pages.sparkSession.range(1, numPartitions=1).selectExpr("id AS left", "id AS right")
-    for nodes in reversed(levels):
+    for height, nodes in reversed(list(enumerate(levels))):
         for side in ("left", "right"):
             children = F.sequence(F.col(side) * NODE_FANOUT, (F.col(side) + 1) * NODE_FANOUT - 1)
             signatures = nodes.select(F.col("node").alias(side), F.struct("*").alias(f"{side}_node"))
             pairs = pairs.withColumn(side, F.explode(children)).join(signatures, side)
-        pairs = pairs.where((F.col("left") <= F.col("right")) & promising).select("left", "right")
+        farthest = math.ceil((last_page if max_distance is None else max_distance) / NODE_FANOUT**height)
+        pairs = pairs.where((F.col("right") - F.col("left")).between(0, farthest) & promising).select("left", "right")
     return pairs
 
 

@@ -44,10 +44,11 @@ def edited(text: str, n_edits: int, draw: random.Random) -> str:
 
 def test_the_query_matches_all_pairs(spark, small):
     expected = all_pairs_groups(stored(small, "documents", "doc_id", "text"))
-    assert tuples(near_duplicate_groups(spark, small), *COLUMNS) == expected
+    assert tuples(near_duplicate_groups(spark, small), *COLUMNS[:3]) == [row[:3] for row in expected]
 
 
-def test_clusters_chains_templates_and_odd_rows_over_many_pages(spark):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_clusters_chains_templates_and_odd_rows_over_many_pages(spark, count_links):
     draw, chain, border = random.Random(0), prose(1, 900).split(), prose(2, 200).split()
     texts = [
         *(edited(prose(3, 150), draw.randint(0, 5), draw) for _ in range(150)),
@@ -62,14 +63,26 @@ def test_clusters_chains_templates_and_odd_rows_over_many_pages(spark):
     ]
     draw.shuffle(texts)
     rows = [*enumerate(texts), (5, texts[5]), (6, prose(8, 30)), (None, texts[9]), *[(None, prose(9, 20))] * 2]
-    grouped = group_near_duplicates(frame(spark, rows), slot_bytes=60_000, page_tokens=500)
-    assert tuples(grouped, *COLUMNS) == all_pairs_groups(rows)
+    grouped = group_near_duplicates(frame(spark, rows), count_links=count_links, slot_bytes=60_000, page_tokens=500)
+    columns = COLUMNS if count_links else COLUMNS[:3]
+    assert tuples(grouped, *columns) == [row[: len(columns)] for row in all_pairs_groups(rows)]
+
+
+def test_a_large_group_of_near_copies_is_not_compared_page_by_page(spark, monkeypatch):
+    opened, page_pairs = [], signature_tree.page_pairs
+    monkeypatch.setattr(signature_tree, "page_pairs", lambda *given: opened.append(page_pairs(*given)) or opened[-1])
+    draw = random.Random(0)
+    rows = [(number, edited(prose(0, 200), 2, draw)) for number in range(2000)]
+    grouped = group_near_duplicates(frame(spark, rows), page_tokens=2500)
+    assert set(tuples(grouped, "component_id")) == {(0,)}
+    n_pages = opened[0].select("left").distinct().count()
+    assert n_pages > 200 and sum(pairs.count() for pairs in opened) < 10 * n_pages
 
 
 def test_other_widths_and_thresholds(spark):
     draw = random.Random(1)
     rows = [(number, " ".join(draw.choices("abcde", k=draw.randint(1, 14)))) for number in range(200)]
-    grouped = group_near_duplicates(frame(spark, rows), width=2, percent=55)
+    grouped = group_near_duplicates(frame(spark, rows), width=2, percent=55, count_links=True)
     assert tuples(grouped, *COLUMNS) == all_pairs_groups(rows, 2, 55)
 
 
@@ -94,7 +107,7 @@ def page_of(sets: list[frozenset[int]]) -> Page:
     """Every token weighs its own value, and every set has one more shingle that no other has."""
     rows, tokens = np.array([(row, token) for row, members in enumerate(sets) for token in members]).T
     numbers, sizes = np.arange(len(sets)), np.array([sum(members) + 1 for members in sets])
-    return Page(numbers, numbers * 0, sizes, numbers * 0 + 1, tokens, tokens, rows)
+    return Page(numbers, numbers * 0, numbers, sizes, numbers * 0 + 1, tokens, tokens, rows)
 
 
 SETS = st.lists(st.frozensets(st.integers(1, 9), min_size=1), min_size=1, max_size=40)
