@@ -54,13 +54,15 @@ def shingle_sets(docs: DataFrame, width: int, slot_bytes: int) -> DataFrame:
     A task counts the shingles of about `slot_bytes` of text at a time.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_slots = max(math.ceil(text_bytes / slot_bytes), shuffle_partitions(docs.sparkSession))
+    n_tasks = shuffle_partitions(docs.sparkSession)
+    n_slots = n_tasks * max(math.ceil(text_bytes / slot_bytes / n_tasks), 1)
     # In a fixed order, a task that runs again cuts the same blocks as the attempt that other tasks have read.
     texts = docs.select(document_key().alias("document"), "text").sortWithinPartitions("document")
     document = f"document {dict(texts.dtypes)['document']}"
-    messages = f"slot long, block long, {document}, size long, {', '.join(f'{name} binary' for name in REPLY)}"
+    messages = f"slot int, block long, {document}, size long, {', '.join(f'{name} binary' for name in REPLY)}"
     post = functools.partial(_post, width=width, n_slots=n_slots, block_bytes=slot_bytes // BLOCKS_PER_SLOT)
-    replies = texts.mapInArrow(post, messages).groupBy("slot").applyInArrow(_reply, messages)
+    postings = texts.mapInArrow(post, messages).repartitionById(n_tasks, "slot")
+    replies = postings.groupBy("slot").applyInArrow(_reply, messages)
     sets = f"{document}, size long, tokens array<long>, weights array<long>"
     return replies.groupBy("block").applyInArrow(_assemble, sets)
 
@@ -85,7 +87,7 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _messages(document_type: pa.DataType, counts: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     """Rows of the shuffles. One with a `document` is that text's list of groups, on its way back to its block."""
-    types = {"slot": pa.int64(), "block": pa.int64(), "document": document_type, "size": pa.int64()}
+    types = {"slot": pa.int32(), "block": pa.int64(), "document": document_type, "size": pa.int64()}
     absent = {name: pa.nulls(len(counts), kind) for name, kind in (types | dict.fromkeys(REPLY, pa.binary())).items()}
     packed = {name: pack(columns[name].astype(kind), counts) for name, kind in REPLY.items() if name in columns}
     return pa.record_batch(absent | columns | packed)
@@ -106,13 +108,13 @@ def _post(batches: Iterator[pa.RecordBatch], width: int, n_slots: int, block_byt
         order = np.argsort((slots << 32) | groups)
         starts, counts = runs(slots[order])
         postings = {"hashes": hashes[firsts[order]], "groups": groups[order], "n_holders": n_holders[order]}
-        yield message(counts, slot=slots[order[starts]], block=np.full(len(counts), block), **postings)
+        yield message(counts, slot=slots[order[starts]].astype(np.int32), block=np.full(len(counts), block), **postings)
 
         memberships = np.sort((rows << 32) | np.repeat(groups, n_holders))
         members, their_groups = np.divmod(memberships[runs(memberships)[0]], 1 << 32)
         yield message(
             np.bincount(members, minlength=len(part)),
-            slot=(block + np.arange(len(part))) % n_slots,
+            slot=((block + np.arange(len(part))) % n_slots).astype(np.int32),
             block=np.full(len(part), block),
             document=part["document"],
             size=np.bincount(rows, minlength=len(part)),
