@@ -8,12 +8,15 @@ false positive costs a shuffled row and never changes the result.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +42,8 @@ def deduplicate_lines(
 
     A null or empty text is one empty line and is returned as it came. Repeated rows count as one document. A
     row without `doc_id` is neither counted nor chosen, but loses repeated lines like any other. The filter
-    grows with the corpus up to `max_filter_bytes`; beyond that it lets more lines through to the exact count.
+    grows with the corpus, but only its first `max_filter_bytes` are built and broadcast. A line that hashes
+    beyond them is a suspect, and goes to the exact count like the others.
     """
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     seen_twice = build_filter(texts.select("text"), min_length, max_filter_bytes)
@@ -86,6 +90,19 @@ def filter_bits(keys: list[bytes], n_words: int) -> tuple[np.ndarray, np.ndarray
     return (mix(hashes) % n_words).astype(np.int64), np.bitwise_or.reduce(bits)
 
 
+@dataclass(frozen=True)
+class TwiceFilter:
+    """The `built` first words of a seen-twice filter of `n_words`."""
+
+    n_words: int
+    built: Broadcast
+
+    def suspects(self, keys: list[bytes]) -> np.ndarray:
+        words, bits = filter_bits(keys, self.n_words)
+        twice = self.built.value
+        return (words >= len(twice)) | (twice.take(words, mode="clip") & bits == bits)
+
+
 class SeenFilters:
     """A bit of `twice` is set when it is set in `once` for the second time. Partial filters merge in any order."""
 
@@ -104,17 +121,19 @@ class SeenFilters:
         self.once[distinct_words] |= once
 
 
-def build_filter(texts: DataFrame, min_length: int, max_bytes: int) -> np.ndarray:
+def build_filter(texts: DataFrame, min_length: int, max_bytes: int) -> TwiceFilter:
     """The corpus's seen-twice filter. Tasks send only the words that they set, and segments merge in parallel."""
     n_lines = texts.agg(F.sum(_line_count())).first()[0] or 0
-    n_segments = max(min(n_lines // LINES_PER_WORD, max_bytes // 8) // SEGMENT_WORDS, 1)
-    n_words = n_segments * SEGMENT_WORDS
+    n_words = SEGMENT_WORDS * max(n_lines // LINES_PER_WORD // SEGMENT_WORDS, 1)
+    n_segments = max(min(n_words, max_bytes // 8) // SEGMENT_WORDS, 1)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = SeenFilters(n_words)
+        filters = SeenFilters(n_segments * SEGMENT_WORDS)
         for batch in batches:
             for rows in blocks(batch["text"]):
-                filters.add(*filter_bits([key for _, key in _line_keys(batch["text"][rows], min_length)], n_words))
+                words, bits = filter_bits([key for _, key in _line_keys(batch["text"][rows], min_length)], n_words)
+                is_built = words < len(filters.once)
+                filters.add(words[is_built], bits[is_built])
         words = np.flatnonzero(filters.once)
         segments, places = np.divmod(words, SEGMENT_WORDS)
         starts, counts = runs(segments)
@@ -133,19 +152,15 @@ def build_filter(texts: DataFrame, min_length: int, max_bytes: int) -> np.ndarra
     merged = partial.groupBy("segment").applyInArrow(merge, "segment long, twice binary").toArrow()
     seen_twice = np.zeros((n_segments, SEGMENT_WORDS), np.uint64)
     seen_twice[merged["segment"].to_numpy()] = unpack(merged["twice"], np.uint64)[0].reshape(-1, SEGMENT_WORDS)
-    return seen_twice.ravel()
-
+    return TwiceFilter(n_words, texts.sparkSession.sparkContext.broadcast(seen_twice.ravel()))
 
-def _suspected_lines(texts: DataFrame, seen_twice: np.ndarray, min_length: int) -> DataFrame:
-    shared_filter = texts.sparkSession.sparkContext.broadcast(seen_twice)
 
+def _suspected_lines(texts: DataFrame, seen_twice: TwiceFilter, min_length: int) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice = shared_filter.value
         for batch in batches:
             for rows in blocks(batch["text"]):
                 lines = _line_keys(batch["text"][rows], min_length)
-                words, bits = filter_bits([key for _, key in lines], len(twice))
-                suspects = [line for line, found in zip(lines, twice[words] & bits == bits) if found]
+                suspects = list(itertools.compress(lines, seen_twice.suspects([key for _, key in lines])))
                 yield pa.record_batch(
                     {
                         "document": batch["document"][rows].take(pa.array([row for row, _ in suspects], pa.int64())),

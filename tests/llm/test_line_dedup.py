@@ -33,7 +33,7 @@ def test_the_query_matches_a_dictionary(spark, medium):
     assert tuples(repeated_line_removal(spark, medium), "doc_id", "n_lines", "n_dropped", "kept_sha256") == expected
 
 
-def test_borders_odd_rows_and_an_overfull_filter(spark):
+def test_borders_odd_rows_and_a_partly_built_filter(spark):
     twenty, nineteen, pair = "é" * 10 + "abcdefghij", "é" * 19, prose(0, 9)
     texts = [
         *ODD_TEXTS,
@@ -51,8 +51,7 @@ def test_the_filter_passes_all_repeats_and_few_other_lines(spark):
     lines = [f"a line that has the number {number}" for number in range(60_000)]
     texts = ["\n".join(lines[at : at + 1010]) for at in range(0, len(lines), 1000)]
     twice = build_filter(frame(spark, list(enumerate(texts))).select("text"), 20, 1 << 20)
-    words, bits = filter_bits([line.encode() for line in lines], len(twice))
-    suspected = (twice[words] & bits == bits).reshape(-1, 1000)
+    suspected = twice.suspects([line.encode() for line in lines]).reshape(-1, 1000)
     assert suspected[1:, :10].all() and suspected[:, 10:].mean() < 0.02
 
 
