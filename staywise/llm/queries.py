@@ -17,7 +17,7 @@ from staywise.llm.mixing import Recipe, mix_sources
 from staywise.llm.personal_data import DETECTORS, find_personal_data
 from staywise.llm.quality_classifier import fit_quality_model, score_quality
 from staywise.llm.quality_rules import STATISTICS, apply_quality_rules
-from staywise.llm.token_counts import count_tokens, title_and_body
+from staywise.llm.token_counts import PLAIN_SECTIONS, count_tokens, plain_text_sections
 from staywise.llm.warc import read_archives, write_archives
 from staywise.operators.skew import lookup
 from staywise.session import materialize, scratch_folder
@@ -59,10 +59,10 @@ def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def section_token_counts(spark: SparkSession, corpus_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Count each document's tokens, and divide them between its title and its body."""
-    counted = count_tokens(read_table(spark, corpus_dir, "documents"), title_and_body(), vocabulary)
-    title, body = (F.col("sections")[place].n_tokens for place in range(2))
-    return counted.select("doc_id", "n_tokens", title.alias("title_tokens"), body.alias("body_tokens"), "n_crossing")
+    """Count each document's tokens, and divide them between its title, its lead sentence and its body."""
+    counted = count_tokens(read_table(spark, corpus_dir, "documents"), plain_text_sections(), vocabulary)
+    shares = (F.col("sections")[place].n_tokens.alias(f"{name}_tokens") for place, name in enumerate(PLAIN_SECTIONS))
+    return counted.select("doc_id", "n_tokens", *shares, "n_crossing")
 
 
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ as a trainer would see it, and the tokens' character spans are joined to the sec
 from __future__ import annotations
 
 import base64
+import itertools
 import os
 from pathlib import Path
 
@@ -25,6 +26,9 @@ from staywise.llm.texts import blockwise
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the public byte-level BPE vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PLAIN_SECTIONS = ("title", "lead", "body")
+TITLE = r"\A[^\n]*+\n?"
+SENTENCE = r"(?s:.*?)(?:[.!?]\s|\n|\z)"
 RULES = ("largest_overlap", "first", "last")
 
 SECTIONS = "array<struct<name: string, start: long, end: long>>"
@@ -39,12 +43,15 @@ def load_encoding(path: str | None = None, pattern: str = SPLIT_PATTERN) -> tikt
     return tiktoken.Encoding(file.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
-def title_and_body() -> Column:
-    """The sections of plain text: its first line with the line feed, and the rest."""
-    length = F.length(whole_text())
-    cut = F.least(F.length(F.substring_index(whole_text(), "\n", 1)) + 1, length)
-    title, body = {"name": "title", "start": 0, "end": cut}, {"name": "body", "start": cut, "end": length}
-    return F.array(struct_of(title), struct_of(body))
+def plain_text_sections() -> Column:
+    """The `title` is the first line, the `lead` the sentence after it and the `body` the rest.
+
+    Each of the first two ends after the white-space character that closes it.
+    """
+    ends = [F.length(F.regexp_extract(whole_text(), pattern, 0)) for pattern in (TITLE, TITLE + SENTENCE)]
+    spans = itertools.pairwise([0, *ends, F.length(whole_text())])
+    named = zip(PLAIN_SECTIONS, spans)
+    return F.array(*(struct_of({"name": name, "start": start, "end": end}) for name, (start, end) in named))
 
 
 def count_tokens(

@@ -13,13 +13,13 @@ from staywise.llm.mixing import Recipe, mix_sources
 from staywise.llm.personal_data import find_personal_data
 from staywise.llm.quality_classifier import fit_quality_model, score_quality
 from staywise.llm.quality_rules import apply_quality_rules
-from staywise.llm.token_counts import count_tokens, title_and_body
+from staywise.llm.token_counts import count_tokens, plain_text_sections
 from tests.llm.support import frame, prose, tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string, label int"
 OPERATORS = {
     "near duplicates": group_near_duplicates,
-    "token counts": lambda docs: count_tokens(docs, title_and_body()),
+    "token counts": lambda docs: count_tokens(docs, plain_text_sections()),
     "quality rules": apply_quality_rules,
     "mixing": lambda docs: mix_sources(docs, Recipe(("lang", "source"))),
     "language": lambda docs: identify_languages(docs, fit_language_model(docs)),

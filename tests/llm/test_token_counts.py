@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from staywise.llm.queries import section_token_counts
-from staywise.llm.token_counts import RULES, SECTIONS, count_tokens, title_and_body
+from staywise.llm.token_counts import RULES, SECTIONS, count_tokens, plain_text_sections
 from tests.llm.support import ODD_TEXTS, frame, in_order, prose, stored, tuples
 
 SCHEMA = f"doc_id long, text string, sections {SECTIONS}"
@@ -34,14 +35,17 @@ def token_by_token(spans: list[tuple], sections: list[tuple], rule: str) -> tupl
     return len(spans), n_crossing, len(spans) - sum(shares), shares
 
 
-def test_the_query_divides_every_token_between_title_and_body(spark, small, offsets):
+def test_the_query_divides_every_token_between_the_sections(spark, small, offsets):
     expected = []
     for doc_id, text in stored(small, "documents", "doc_id", "text"):
-        cut = text.find("\n") + 1 or len(text)
-        total, _, _, shares = token_by_token(offsets(text), [("", 0, cut), ("", cut, len(text))], "largest_overlap")
-        expected.append((doc_id, total, *shares))
-    found = tuples(section_token_counts(spark, small), "doc_id", "n_tokens", "title_tokens", "body_tokens")
-    assert found == in_order(expected)
+        lead = text.find("\n") + 1 or len(text)
+        closes = (at + 1 for at in range(lead, len(text)) if re.fullmatch(r"(?s).\n|[.!?] ", text[at - 1 : at + 1]))
+        body = next(closes, len(text))
+        sections = [("", 0, lead), ("", lead, body), ("", body, len(text))]
+        total, n_crossing, _, shares = token_by_token(offsets(text), sections, "largest_overlap")
+        expected.append((doc_id, total, *shares, n_crossing))
+    counted = section_token_counts(spark, small)
+    assert tuples(counted, *counted.columns) == in_order(expected) and any(row[-1] for row in expected)
 
 
 @pytest.mark.parametrize("rule", RULES)
@@ -67,5 +71,5 @@ def test_null_sections_get_no_tokens_and_a_tie_goes_to_the_first(spark):
 
 def test_very_long_runs_are_encoded_whole(spark, offsets):
     rows = [(1, "start" + " " * 1_100_000 + "end"), (2, "ab" * 100_000)]
-    counted = count_tokens(frame(spark, rows), title_and_body())
+    counted = count_tokens(frame(spark, rows), plain_text_sections())
     assert tuples(counted, "doc_id", "n_tokens") == [(number, len(offsets(text))) for number, text in rows]
