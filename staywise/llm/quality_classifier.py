@@ -45,13 +45,18 @@ class QualityModel:
     intercepts: np.ndarray
 
 
-def fit_quality_model(labelled: DataFrame, bound: SampleBound = SampleBound(), sgd: Sgd = Sgd()) -> QualityModel:
-    """Learn from `text` and `label` alone. Rows whose label is not 0 or 1 are ignored, and a null text is empty."""
-    examples = labelled.where(F.col("label").isin(0, 1)).select(whole_text().alias("text"), F.col("label").cast("int"))
-    sample = training_sample(examples, bound)
-    texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
+def fit_quality_model(
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), sgd: Sgd = Sgd()
+) -> QualityModel:
+    """Learn from the `text` of `docs` and the `label` that `labels` gives their `doc_id`.
+
+    Labels other than 0 and 1, and null ids, are ignored. A null text is an empty one, and repeats count once.
+    """
+    known = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int")).distinct()
+    sample = training_sample(docs.select("doc_id", whole_text().alias("text")), bound, known)
+    texts, targets = sample["text"].combine_chunks(), sample["label"].to_numpy()
     counted = (row for rows in blocks(texts) for row in SparseRows.count(_grams(texts[rows]), BUCKET_BITS))
-    return _descend([(buckets, counts / counts.sum()) for buckets, counts in counted], labels, sgd, bound.seed)
+    return _descend([(buckets, counts / counts.sum()) for buckets, counts in counted], targets, sgd, bound.seed)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -88,7 +88,7 @@ def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Score each document's quality with a model fitted on the labelled documents that are not held out."""
     docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text", held_out().alias("held_out"))
     labels = read_table(spark, corpus_dir, "labels").where(~held_out()).selectExpr("doc_id", "quality AS label")
-    model = fit_quality_model(docs.join(labels, "doc_id"))
+    model = fit_quality_model(docs.where(~F.col("held_out")), labels)
     return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
 
 

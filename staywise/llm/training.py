@@ -22,22 +22,25 @@ class SampleBound:
     seed: int = 0
 
 
-def training_sample(examples: DataFrame, bound: SampleBound) -> pa.Table:
-    """Draw rows of `text` and `label` by a seeded hash of the two, so that ids and row order play no part.
+def training_sample(docs: DataFrame, bound: SampleBound, labels: DataFrame | None = None) -> pa.Table:
+    """Draw rows of `text` and `label` by a seeded hash of the text, so that ids and row order play no part.
 
-    The labels take turns, which gives a rare one all its examples before a common one gets more. `draw` is the
-    hash, by which the result is sorted.
+    The label is a column of `docs`, or else of `labels` by `doc_id`. The labels take turns, which gives a rare one
+    all its examples before a common one gets more. The choice is made on hashes and sizes, and only the chosen
+    texts are fetched.
     """
-    drawn = examples.select("text", "label", F.xxhash64(F.lit(bound.seed), "text", "label").alias("draw"))
-    sizes = drawn.select("label", "draw", F.octet_length("text").alias("n_bytes")).distinct()
-    ranked = OrderedGroups.sliced(sizes, ["label"], ["draw"]).sum_before(turn=F.lit(1)).result()
+    drawn = docs.withColumn("draw", F.xxhash64(F.lit(bound.seed), "text"))
+    sizes = drawn.withColumn("n_bytes", F.octet_length("text")).drop("text")
+    examples = (sizes if labels is None else sizes.join(labels, "doc_id")).select("draw", "label", "n_bytes").distinct()
+    ranked = OrderedGroups.sliced(examples, ["label"], ["draw"]).sum_before(turn=F.lit(1)).result()
     chosen, room = [], bound.max_bytes
-    for row in ranked.orderBy("turn", "draw").take(bound.max_rows):
+    for row in ranked.orderBy("turn", "draw", "label").take(bound.max_rows):
         if row.n_bytes <= room:
-            chosen.append([row.draw])
+            chosen.append((row.draw, row.label))
             room -= row.n_bytes
-    wanted = F.broadcast(literal_table(examples.sparkSession, chosen, "draw long"))
-    return drawn.join(wanted, "draw", "left_semi").distinct().toArrow().sort_by("draw").combine_chunks()
+    wanted = literal_table(docs.sparkSession, chosen, f"draw long, label {dict(examples.dtypes)['label']}")
+    sample = drawn.select("draw", "text").join(F.broadcast(wanted), "draw").distinct().toArrow()
+    return sample.sort_by([("draw", "ascending"), ("label", "ascending")])
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

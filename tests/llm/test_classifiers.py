@@ -90,12 +90,13 @@ def test_the_sample_is_bounded_and_keeps_a_rare_label(spark):
 
 
 def test_models_without_labels_or_with_one_class(spark):
-    schema = "text string, lang string, label int"
-    unlabelled = frame(spark, [("some text", None, None), (None, None, 7)], schema)
+    schema = "doc_id long, text string, lang string, label int"
+    unlabelled = frame(spark, [(1, "some text", None, None), (None, None, None, 7)], schema)
     assert tuples(identify_languages(unlabelled, fit_language_model(unlabelled)), "lang_pred") == [("und",)] * 2
-    assert tuples(score_quality(unlabelled, fit_quality_model(unlabelled)), "score", "predicted") == [(0.5, 1)] * 2
-    alike = frame(spark, [(text, "en", 0) for text in [*ODD_TEXTS, prose(0, 50_000)]], schema)
+    scored = score_quality(unlabelled, fit_quality_model(unlabelled, unlabelled))
+    assert tuples(scored, "score", "predicted") == [(0.5, 1)] * 2
+    alike = frame(spark, [(*row, "en", 0) for row in enumerate([*ODD_TEXTS, prose(0, 50_000)])], schema)
     predicted = identify_languages(alike, fit_language_model(alike))
     assert set(tuples(predicted, "lang_pred", "score")) == {("en", 1), ("und", 0)}
-    scores = dict(tuples(score_quality(alike, fit_quality_model(alike)), "text", "score"))
+    scores = dict(tuples(score_quality(alike, fit_quality_model(alike, alike)), "text", "score"))
     assert max(scores.values()) < 0.1 and scores[None] == scores[""]

@@ -26,7 +26,7 @@ OPERATORS = {
     "personal data": find_personal_data,
     "line dedup": deduplicate_lines,
     "decontamination": lambda docs: find_contamination(docs, docs.withColumn("item_id", F.col("doc_id"))),
-    "quality classifier": lambda docs: score_quality(docs, fit_quality_model(docs)),
+    "quality classifier": lambda docs: score_quality(docs, fit_quality_model(docs, docs)),
 }
 WORKING_NAMES = """document _document _Found _findings _salt _slice size count words window shingle position digest
     line host leaf draw tokens profile""".split()
