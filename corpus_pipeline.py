@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from staywise.llm.columns import WORD
 from staywise.llm.decontamination import find_contamination
 from staywise.llm.jaccard_join import drop_near_duplicates
-from staywise.llm.language_id import UNDETERMINED, fit_language_model, identify_languages
+from staywise.llm.language_id import LETTER, fit_language_model, identify_languages
 from staywise.llm.line_dedup import deduplicate_lines
 from staywise.llm.mixing import mix_sources
 from staywise.llm.queries import RECIPE, domain, read_table
@@ -36,9 +36,14 @@ def _unwrap(wrapped: DataFrame, like: DataFrame, **changes: Column) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reject texts without a letter and those whose language is in doubt. A null `lang` gets the prediction."""
-    predicted = identify_languages(_wrap(docs), fit_language_model(docs))
-    accepted = predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
+    """Reject texts without a letter and those whose language is in doubt. A null `lang` gets the prediction.
+
+    If no document has a `lang` to learn from, only the texts without a letter are rejected.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    accepted = identify_languages(_wrap(docs), model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return _unwrap(accepted, docs, lang=F.coalesce("rest.lang", "lang_pred"))
 
 
