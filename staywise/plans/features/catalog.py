@@ -41,10 +41,11 @@ def build_in_catalog(
 def catalog_table_build(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the helper tables by name, and export each stay's code status and conditions by a script over them.
 
-    For a source folder, which has no catalog of its own: its tables become views, and the output folder a database.
+    For a source folder, which has no catalog of its own: its tables become views, and each Spark application gets a
+    database inside the output folder.
     """
     folder = output_dir or scratch_folder(spark, "catalog")
-    location = files.qualified(spark, f"{folder}/tables")
+    location = files.qualified(spark, f"{folder}/tables/{spark.sparkContext.applicationId}")
     study = f"staywise_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {study} LOCATION {{location}}", location=unquote(location))
     hospital = publish_views(spark, Source(spark, source_dir))

@@ -268,7 +268,7 @@ def test_a_delivery_rewrites_only_the_stays_it_touches(spark, small, tmp_path):
     assert apply_delivery(store, tables, delivery, "resent")
     stored = store.read()
     assert_same_rows(stored.drop("refreshed").toArrow(), defined(small, "stay_feature_table"))
-    rewritten = spark.read.parquet(store.versions()[-1].path).count()
+    rewritten = spark.read.parquet(f"{store.path}/data/{store.manifest().buckets[0][-1]}").count()
     assert 0 < rewritten == stored.where("refreshed").count() < stored.count() / 4
 
 
