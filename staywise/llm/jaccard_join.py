@@ -65,7 +65,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """`docs` with one row left of each group of `group_near_duplicates`: that with the smallest `doc_id`."""
     key = unused_name(docs, "_document")
     leaders = group_near_duplicates(docs, width, percent).where("leads").select(F.col("document").alias(key))
-    return docs.withColumn(key, document_key()).join(leaders, key, "left_semi").dropDuplicates([key]).drop(key)
+    # With one type on both sides the join needs no cast, and its partitioning also serves to drop repeated rows.
+    keyed = docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
+    return keyed.join(leaders, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def _identified(sets: DataFrame, percent: int) -> DataFrame:
