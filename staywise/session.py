@@ -47,10 +47,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start a session tuned for the library; without `master`, spark-submit chooses the cluster."""
     builder = SparkSession.builder.appName("staywise").config(map=STARTUP_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    prefer(spark, SQL_DEFAULTS)
+    return spark
+
+
+def prefer(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply those of the settings for which the session has made no choice of its own."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
