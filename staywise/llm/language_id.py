@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staywise.llm.arrays import group_sums, to_structs
 from staywise.llm.columns import with_fields
-from staywise.llm.texts import SparseRows, blocks, blockwise, character_grams
+from staywise.llm.texts import SparseRows, blocks, blockwise, character_grams, limit_batches
 from staywise.llm.training import SampleBound, softmax, training_sample
 
 UNDETERMINED = "und"
@@ -65,6 +65,7 @@ class LanguageModel:
 
 def fit_language_model(labelled: DataFrame, bound: SampleBound = SampleBound(), ftrl: Ftrl = Ftrl()) -> LanguageModel:
     """Learn from `text` and `lang` alone. Rows with a null `lang` or without a letter teach nothing."""
+    limit_batches(labelled)
     examples = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     idf = _inverse_document_frequencies(examples.select("text"))
     sample = training_sample(examples.selectExpr("text", "lang AS label"), bound)
@@ -90,6 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets `UNDETERMINED` with score 0, and so does every text if the model
     had nothing to learn from. Of equally likely languages the alphabetically first is chosen.
     """
+    limit_batches(docs)
     return with_fields(docs, blockwise(model.predict, "lang_pred string, score double")("text"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from staywise.llm.arrays import mix, pack, runs, unpack
 from staywise.llm.columns import attach, document_key, drop_lines, whole_text
-from staywise.llm.texts import blocks
+from staywise.llm.texts import blocks, limit_batches
 from staywise.operators.skew import lookup
 from staywise.session import materialize
 
@@ -45,6 +45,7 @@ def deduplicate_lines(
     grows with the corpus, but only its first `max_filter_bytes` are built and broadcast. A line that hashes
     beyond them is a suspect, and goes to the exact count like the others.
     """
+    limit_batches(docs)
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     seen_twice = build_filter(texts.select("text"), min_length, max_filter_bytes)
     suspects = materialize(_suspected_lines(texts, seen_twice, min_length))

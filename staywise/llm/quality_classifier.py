@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staywise.llm.arrays import distinct_counts, group_sums, hash_windows, mix, to_structs
 from staywise.llm.columns import whole_text, with_fields
-from staywise.llm.texts import SparseRows, TextBlock, blocks, blockwise, character_grams
+from staywise.llm.texts import SparseRows, TextBlock, blocks, blockwise, character_grams, limit_batches
 from staywise.llm.training import SampleBound, softmax, training_sample
 
 CHARACTER_ORDERS = (1, 2, 3)
@@ -76,6 +76,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         scores = (1 + np.tanh(log_odds / 2)) / 2
         return to_structs(score=scores, predicted=(scores >= 0.5).astype(np.int32))
 
+    limit_batches(docs)
     return with_fields(docs, blockwise(score, "score double, predicted int")("text"))
 
 

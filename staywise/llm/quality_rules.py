@@ -23,7 +23,7 @@ from staywise.llm.arrays import (
     to_structs,
 )
 from staywise.llm.columns import attach, document_key, drop_lines
-from staywise.llm.texts import Spans, TextBlock, blockwise
+from staywise.llm.texts import Spans, TextBlock, blockwise, limit_batches
 from staywise.operators.skew import lookup
 from staywise.session import materialize
 
@@ -66,6 +66,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLi
     Lines are compared by their words in `NORMAL_FORM`, and those without words are never removed. A null or
     empty text has all counts 0 and fails. Null is a host like any other, and repeated rows count as one document.
     """
+    limit_batches(docs)
     profile = blockwise(_profile, PROFILE)("text").alias("profile")
     profiles = materialize(docs.select(document_key(host).alias("document"), profile).select("document", "profile.*"))
     removed = (

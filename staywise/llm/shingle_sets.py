@@ -38,7 +38,7 @@ from staywise.llm.arrays import (
     unpack,
 )
 from staywise.llm.columns import document_key
-from staywise.llm.texts import TextBlock, blocks
+from staywise.llm.texts import TextBlock, blocks, limit_batches
 from staywise.session import shuffle_partitions
 
 LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
@@ -53,6 +53,7 @@ def shingle_sets(docs: DataFrame, width: int, slot_bytes: int) -> DataFrame:
 
     A task counts the shingles of about `slot_bytes` of text at a time.
     """
+    limit_batches(docs)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = shuffle_partitions(docs.sparkSession)
     n_slots = n_tasks * max(math.ceil(text_bytes / slot_bytes / n_tasks), 1)

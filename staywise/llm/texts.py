@@ -9,12 +9,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from staywise.llm.arrays import bounds_of, hash_sequences, mix, ranges, runs
+from staywise.session import prefer
 
 BLOCK_BYTES = 1 << 18
 ROW_BYTES = 64
@@ -24,6 +25,14 @@ BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 FIBONACCI = np.uint32(0x9E3779B1)
 
 
+def limit_batches(docs: DataFrame) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Both the JVM and the worker keep the memory of the largest batch that they have seen.
+    """
+    prefer(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"})
+
+
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive slices that hold at most `max_bytes` beside their first text, which bounds a task's memory."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, dtype=np.int64)

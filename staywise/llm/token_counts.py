@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from staywise.functions import struct_of
 from staywise.llm.arrays import bounds_of, owners, ranges, runs
 from staywise.llm.columns import whole_text, with_fields
-from staywise.llm.texts import blockwise
+from staywise.llm.texts import blockwise, limit_batches
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the public byte-level BPE vocabularies cut a text into pieces before merging.
@@ -94,6 +94,7 @@ def count_tokens(
             for text, listed in zip(texts.to_pylist(), section_lists.to_pylist())
         ]
 
+    limit_batches(docs)
     return with_fields(docs, blockwise(count, COUNTS)(whole_text(), F.array_compact(sections.cast(SECTIONS))))
 
 

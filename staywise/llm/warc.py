@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from staywise.llm.texts import blocks
+from staywise.llm.texts import blocks, limit_batches
 from staywise.llm.warc_records import CorruptArchive, Record, compress_record, labelled_sha1, read_records
 from staywise.operators.skew import lookup
 from staywise.session import materialize
@@ -71,6 +71,7 @@ def write_archives(
         system.move(unfinished, f"{path}/{name}")
         yield pa.record_batch({"file": [f"{unquote(location)}/{name}"], "n_records": [n_records]})
 
+    limit_batches(pages)
     return materialize(_plan_records(pages, min_revisit_bytes).mapInArrow(write, "file string, n_records long"))
 
 
