@@ -86,7 +86,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Colum
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's own estimate of the frame's size, which takes no job."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's own estimate of the frame's size is within the session's limit for broadcasts."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether the frame is within the session's limit for broadcasts."""
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= limit
