@@ -19,9 +19,11 @@ from staywise.llm.quality_classifier import fit_quality_model, score_quality
 from staywise.llm.quality_rules import STATISTICS, apply_quality_rules
 from staywise.llm.token_counts import PLAIN_SECTIONS, count_tokens, plain_text_sections
 from staywise.llm.warc import read_archives, write_archives
-from staywise.operators.skew import lookup
+from staywise.operators.skew import estimated_bytes, lookup
 from staywise.session import materialize, scratch_folder
 
+TASK_BYTES = 2 << 20
+
 # The corpus's sources by domain. Any other source is general web text.
 DOMAINS = {
     "books": ["src1", "src2", "src3"],
@@ -43,6 +45,13 @@ def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{corpus_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """A small corpus can be a single Parquet row group, which would leave all its text processing to one core."""
+    docs = read_table(spark, corpus_dir, "documents")
+    n_tasks = estimated_bytes(docs) // TASK_BYTES
+    return docs.repartition(n_tasks, "doc_id") if 1 < n_tasks <= 2 * spark.sparkContext.defaultParallelism else docs
+
+
 def held_out() -> Column:
     """The third of the documents that no model learns from, so that its accuracy can be measured on them."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
@@ -54,39 +63,39 @@ def domain() -> Column:
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Give each document its number of distinct shingles and its group of near duplicates."""
-    groups = group_near_duplicates(read_table(spark, corpus_dir, "documents"))
+    groups = group_near_duplicates(read_documents(spark, corpus_dir))
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def section_token_counts(spark: SparkSession, corpus_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Count each document's tokens, and divide them between its title, its lead sentence and its body."""
-    counted = count_tokens(read_table(spark, corpus_dir, "documents"), plain_text_sections(), vocabulary)
+    counted = count_tokens(read_documents(spark, corpus_dir), plain_text_sections(), vocabulary)
     shares = (F.col("sections")[place].n_tokens.alias(f"{name}_tokens") for place, name in enumerate(PLAIN_SECTIONS))
     return counted.select("doc_id", "n_tokens", *shares, "n_crossing")
 
 
 def quality_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Judge each document by its own statistics and by how much of it is its source's boilerplate."""
-    judged = apply_quality_rules(read_table(spark, corpus_dir, "documents"))
+    judged = apply_quality_rules(read_documents(spark, corpus_dir))
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "n_removed_lines", "n_removed_words")
 
 
 def training_mixture(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """List the documents, by epoch, of a mixture that follows `RECIPE`."""
-    mixed = mix_sources(read_table(spark, corpus_dir, "documents").withColumn("domain", domain()), RECIPE)
+    mixed = mix_sources(read_documents(spark, corpus_dir).withColumn("domain", domain()), RECIPE)
     return mixed.select("doc_id", *RECIPE.levels, "epoch", "n_tokens")
 
 
 def predicted_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Predict each document's language with a model fitted on the documents that are not held out."""
-    docs = read_table(spark, corpus_dir, "documents").withColumn("held_out", held_out())
+    docs = read_documents(spark, corpus_dir).withColumn("held_out", held_out())
     model = fit_language_model(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def quality_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Score each document's quality with a model fitted on the labelled documents that are not held out."""
-    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text", held_out().alias("held_out"))
+    docs = read_documents(spark, corpus_dir).select("doc_id", "text", held_out().alias("held_out"))
     labels = read_table(spark, corpus_dir, "labels").where(~held_out()).selectExpr("doc_id", "quality AS label")
     model = fit_quality_model(docs.where(~F.col("held_out")), labels)
     return score_quality(docs, model).select("doc_id", "held_out", "score", "predicted")
@@ -102,7 +111,7 @@ def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_personal_data(read_table(spark, corpus_dir, "documents")).select(
+    return find_personal_data(read_documents(spark, corpus_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
@@ -112,13 +121,13 @@ def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def repeated_line_removal(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Report how many lines each document loses to line deduplication, with a digest of the text that stays."""
-    deduplicated = deduplicate_lines(read_table(spark, corpus_dir, "documents"))
+    deduplicated = deduplicate_lines(read_documents(spark, corpus_dir))
     return deduplicated.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
 
 
 def benchmark_overlap(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Report how much of each document comes from benchmark items, and from which."""
-    found = find_contamination(read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark"))
+    found = find_contamination(read_documents(spark, corpus_dir), read_table(spark, corpus_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
