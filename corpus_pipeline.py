@@ -19,7 +19,7 @@ from staywise.llm.jaccard_join import drop_near_duplicates
 from staywise.llm.language_id import LETTER, fit_language_model, identify_languages
 from staywise.llm.line_dedup import deduplicate_lines
 from staywise.llm.mixing import mix_sources
-from staywise.llm.queries import RECIPE, domain, read_table
+from staywise.llm.queries import RECIPE, domain, read_documents, read_table
 from staywise.session import build_session, scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -82,7 +82,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
     """Apply the stages to the corpus's documents, storing each under its name in a new folder; return the last."""
     folder = destination or scratch_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
