@@ -21,7 +21,7 @@ Derived = TypeVar("Derived")
 FOLDS = 10
 ROWS_PER_BLOCK = 10_000
 # A task gets at most the larger number of rows, and one is not started for fewer than the smaller.
-ROWS_PER_TASK = (2_500, 250_000)
+ROWS_PER_TASK = (3_500, 250_000)
 
 
 class Target(NamedTuple):

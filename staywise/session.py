@@ -21,7 +21,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
-MAX_CONCURRENT_JOBS = 6
+MAX_CONCURRENT_JOBS = 8
 
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
