@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models: filtering, deduplication, counting, mixing, archiving.
 
-The operators take a DataFrame with `doc_id` and `text` and share these rules:
+The operators take a DataFrame with `doc_id` and `text` and, unless they say otherwise, share these rules:
 
 - They return each input row once, with all its columns and their own findings beside them. An input column
   that has the name of a finding is replaced; no other name can clash. An empty table gives an empty result.
