@@ -111,7 +111,7 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit independent Spark jobs side by side, so that none leaves the cluster idle between its stages.
 
-    They start in the given order. After a failure no further one starts.
+    They start in the given order. A failure cancels those that are still waiting.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -79,11 +79,11 @@ class DailyVitals(StreamJob):
         )
 
 
-def stream_code_status(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_code_status(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the chart through `CodeStatus` and return the table that it leaves."""
-    return CodeStatus.replay(spark, source_dir)
+    return CodeStatus.replay(spark, source_dir, output_dir)
 
 
-def stream_daily_vitals(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_vitals(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the chart through `DailyVitals` and return the table that it leaves."""
-    return DailyVitals.replay(spark, source_dir)
+    return DailyVitals.replay(spark, source_dir, output_dir)

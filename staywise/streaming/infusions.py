@@ -86,11 +86,11 @@ class FirstDayInsulin(StreamJob):
         )
 
 
-def stream_fluid_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_fluid_alerts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the infusion records through `FluidAlerts` and return the alerts."""
-    return FluidAlerts.replay(spark, source_dir)
+    return FluidAlerts.replay(spark, source_dir, output_dir)
 
 
-def stream_first_day_insulin(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_first_day_insulin(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay stays and infusion records through `FirstDayInsulin` and return each stay's matched doses."""
-    return FirstDayInsulin.replay(spark, source_dir)
+    return FirstDayInsulin.replay(spark, source_dir, output_dir)

@@ -77,12 +77,15 @@ class StreamJob:
         return self.feeds[name](self.spark.readStream.schema(SOURCE_SCHEMAS[name]).options(**options).parquet(folder))
 
     @classmethod
-    def replay(cls, spark: SparkSession, source_dir: str) -> DataFrame:
+    def replay(cls, spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
         """Send the stored history, unchanged, through the job, as one does to prove it before it goes live.
 
         The days of the history are shuffled into deliveries, so rows arrive late and out of order. The job
-        stops after the first deliveries, and a new instance takes over for the rest.
+        stops after the first deliveries, and a new instance takes over for the rest. `output_dir` must be new,
+        since a job that had seen the history before would count it twice.
         """
+        if output_dir and files.list_names(spark, output_dir):
+            raise FileExistsError(f"{output_dir} is not empty; a replay needs a new folder")
         folder = scratch_folder(spark, "replay")
         history = Source(spark, source_dir)
         deliveries = sum(map(len, REPLAY_RUNS))
@@ -101,7 +104,7 @@ class StreamJob:
                 for number in arrivals:
                     if files.exists(spark, delivery := f"{folder}/staged/{name}/delivery={number}"):
                         files.move(spark, delivery, f"{folder}/inbox/{name}/delivery-{number}")
-            job = cls(spark, source_dir, f"{folder}/inbox", f"{folder}/output")
+            job = cls(spark, source_dir, f"{folder}/inbox", output_dir or f"{folder}/output")
             job.catch_up(files_per_delivery)
         return job.result()
 

@@ -52,6 +52,6 @@ class LabMinima(StreamJob):
         return merged.select(*self.key, "n_results", "lowest.*")
 
 
-def stream_lab_minima(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_lab_minima(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the laboratory results through `LabMinima` and return the table that it leaves."""
-    return LabMinima.replay(spark, source_dir)
+    return LabMinima.replay(spark, source_dir, output_dir)

@@ -56,11 +56,11 @@ class DialysisSessions(StreamJob):
         return merged.select(*sessions.columns)
 
 
-def stream_treatment_eligibility(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_treatment_eligibility(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the therapy and dialysis feeds through `TreatmentEligibility` and return every stay's arms."""
-    return TreatmentEligibility.replay(spark, source_dir)
+    return TreatmentEligibility.replay(spark, source_dir, output_dir)
 
 
-def stream_dialysis_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_dialysis_sessions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replay the dialysis observations through `DialysisSessions` and return the sessions."""
-    return DialysisSessions.replay(spark, source_dir)
+    return DialysisSessions.replay(spark, source_dir, output_dir)

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from staywise.sources.keyed_table import KeyedTable
-from staywise.streaming.chart import CodeStatus, DailyVitals
+from staywise.streaming.chart import CodeStatus, DailyVitals, stream_daily_vitals
 from staywise.streaming.infusions import FirstDayInsulin, FluidAlerts
 from staywise.streaming.labs import LabMinima
 from staywise.streaming.treatments import DialysisSessions, TreatmentEligibility
@@ -89,6 +89,14 @@ def test_resent_vitals_count_once_and_late_ones_are_set_aside(spark, deliver, tm
     assert [row.valuenum for row in spark.read.parquet(str(tmp_path / "output" / "late_rows")).collect()] == [200]
 
 
+def test_a_replay_leaves_its_late_rows_in_a_new_output_folder(spark, tmp_path):
+    source = write_source(tmp_path / "source", chartevents=[pulse(80, 1), pulse(200, 30)])
+    assert stream_daily_vitals(spark, source, str(tmp_path / "output")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "output" / "late_rows")).count() == 1
+    with pytest.raises(FileExistsError):
+        stream_daily_vitals(spark, source, str(tmp_path / "output"))
+
+
 def test_a_small_late_batch_opens_only_its_own_months(deliver, monkeypatch):
     def pulses(*days: int) -> list[dict]:
         return [pulse(70 + len(days), None) | {"charttime": at(days=day)} for day in days]
