@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm.columns import attach, document_key, whole_text, word_count
 from staywise.operators.ordered import OrderedGroups
-from staywise.operators.skew import lookup
+from staywise.operators.skew import hot_key_rows, lookup
 from staywise.session import materialize
 
 
@@ -86,10 +87,11 @@ def leaf_budgets(supply: DataFrame, recipe: Recipe) -> DataFrame:
 
     total = F.col("supply") if recipe.total_tokens is None else F.lit(recipe.total_tokens)
     budgets = nodes(0).withColumn("budget", total.cast("double"))
+    n_slices = math.ceil(supply.count() / hot_key_rows(supply.sparkSession))
     for depth in depths:
-        children = nodes(depth).where("capacity > 0").withColumn("parent", F.slice("node", 1, depth - 1))
-        children = children.join(budgets.selectExpr("node AS parent", "budget AS available"), "parent")
-        budgets = _share_out(children.withColumn("weight", _weight(F.col("node"), depth, recipe)))
+        placed = {"parent": F.slice("node", 1, depth - 1), "weight": _weight(F.col("node"), depth, recipe)}
+        children = nodes(depth).where("capacity > 0").withColumns(placed)
+        budgets = _share_out(children, budgets.selectExpr("node AS parent", "budget AS available"), n_slices)
     return budgets.select(F.col("node").alias("leaf"), "supply", F.round("budget").cast("long").alias("budget"))
 
 
@@ -100,15 +102,22 @@ def _weight(node: Column, depth: int, recipe: Recipe) -> Column:
     return F.coalesce(*by_path, *by_value, F.lit(1.0))
 
 
-def _share_out(children: DataFrame) -> DataFrame:
+def _share_out(children: DataFrame, parents: DataFrame, n_slices: int) -> DataFrame:
     """Water-filling: siblings get tokens at one rate per weight, or their capacity if that is less.
 
     Each sibling proposes the rate at which the budget is spent if exactly those that fill sooner are full. A
     wrong guess can only understate the rate, so the highest proposal is the right one.
+
+    Where sources are hosts, one language can have millions. A tree of more leaves than one task should hold is
+    therefore summed in `n_slices`, and its joins are salted.
     """
-    siblings = Window.partitionBy("parent")
-    by_filling = siblings.orderBy(F.col("capacity") / F.col("weight"), "node")
-    full = F.sum("capacity").over(by_filling) - F.col("capacity")
-    open_weight = F.sum("weight").over(siblings.orderBy((F.col("capacity") / F.col("weight")).desc(), F.desc("node")))
-    proposed = children.withColumn("rate", (F.col("available") - full) / open_weight)
-    return proposed.withColumn("budget", F.least("capacity", F.col("weight") * F.max("rate").over(siblings)))
+
+    def with_parent(rows: DataFrame, table: DataFrame) -> DataFrame:
+        return lookup(rows, table, ["parent"], spread=F.col("node")) if n_slices > 1 else rows.join(table, "parent")
+
+    by_filling = children.withColumn("fills_at", F.col("capacity") / F.col("weight")), ("parent",), ("fills_at", "node")
+    siblings = OrderedGroups.sliced(*by_filling, n_slices) if n_slices > 1 else OrderedGroups(*by_filling)
+    summed = siblings.sum_before(full=F.col("capacity")).sum_after(later_weight=F.col("weight")).result()
+    proposal = (F.col("available") - F.col("full")) / (F.col("weight") + F.col("later_weight"))
+    rates = with_parent(summed, parents).groupBy("parent").agg(F.max(proposal).alias("rate"))
+    return with_parent(children, rates).withColumn("budget", F.least("capacity", F.col("weight") * F.col("rate")))

@@ -62,6 +62,15 @@ def test_a_shortage_goes_to_siblings_before_other_branches(spark, total, weights
     assert [sum(row.budget for row in found if row.leaf == leaf) for leaf, _ in leaves] == expected
 
 
+def test_siblings_too_many_for_one_task_get_the_same_budgets(spark, as_if_large):
+    supply = {("en", f"host{number}"): 1 + number * 37 % 90 for number in range(40)}
+    supply |= {("de", "host0"): 700, ("de", None): 5, (None, "host1"): 5}
+    recipe = Recipe(("lang", "source"), {"lang": {"en": 4}, "source": {"host3": 6, "host7": 0.5}}, total_tokens=3000)
+    leaves = frame(spark, [(list(leaf), size) for leaf, size in supply.items()], "leaf array<string>, supply long")
+    found = {tuple(row.leaf): row.budget for row in leaf_budgets(leaves, recipe).collect()}
+    assert found == pytest.approx(recursive_budgets(supply, recipe, 3000), abs=0.5)
+
+
 def test_a_larger_budget_extends_the_same_seeded_stream(spark):
     docs = frame(spark, [(number, "word", "a") for number in range(100)], "doc_id long, text string, source string")
 
