@@ -59,20 +59,47 @@ def join_owner(
     out, the second also separates identical copies, and both are the same when a lost task runs again.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    measure = events if measure is None else measure
-    # Few events cannot overload a task, and few owners are broadcast by Spark, so that no event is shuffled.
-    if is_small(measure) or is_small(owners) or not (hot := HotKeys.of(measure, keys)).n_keys:
+    if not (hot := _keys_to_salt(events if measure is None else measure, owners, keys)):
         return events.join(owners, keys, how)
+    return _salted_join(events, owners, hot, how, split_copies=True).drop("_salt")
+
+
+def count_with_owner(events: DataFrame, owners: DataFrame, key: str) -> DataFrame:
+    """The distinct `events` with their number of `copies`, left-joined to a table with one row per key.
+
+    Equal events get one salt, so the join leaves them in one task and counting them takes no second shuffle.
+    Only if the copies of one event are themselves too many for a task are they split, and their counts shuffled.
+    """
+    if not (hot := _keys_to_salt(events, owners, [key])):
+        joined = events.join(owners, key, "left")
+    elif HotKeys.of(events, events.columns).n_keys:
+        joined = _salted_join(events, owners, hot, "left", split_copies=True).drop("_salt")
+    else:
+        joined = _salted_join(events, owners, hot, "left", split_copies=False)
+    return joined.groupBy(*joined.columns).agg(F.count("*").alias("copies")).drop("_salt")
+
+
+def _keys_to_salt(events: DataFrame, owners: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """Few events cannot overload a task, and few owners are broadcast by Spark, so that no event is shuffled."""
+    if is_small(events) or is_small(owners):
+        return None
+    hot = HotKeys.of(events, keys)
+    return hot if hot.n_keys else None
+
+
+def _salted_join(events: DataFrame, owners: DataFrame, hot: HotKeys, how: str, split_copies: bool) -> DataFrame:
+    keys = list(hot.keys)
     if events.select(*keys).dtypes != owners.select(*keys).dtypes:
         raise TypeError(f"{keys} must have the same types on both sides to be salted alike")
     logger.info("splitting %d hot values of %s into %d parts", hot.n_keys, keys, hot.n_salts)
-    events = events.withColumn("_spread", F.xxhash64(F.spark_partition_id(), F.struct("*")))
+    origin = [F.spark_partition_id()] if split_copies else []
+    events = events.withColumn("_spread", F.xxhash64(*origin, F.struct("*")))
     if not (hot.fits_broadcast or events.isStreaming):
         return lookup(materialize(events), owners, keys, F.col("_spread"), how).drop("_spread")
     salts = F.coalesce("_salts", F.lit(1))
     salted = hot.join(events, "left").withColumn("_salt", F.pmod("_spread", salts)).drop("_spread", "_salts")
     copies = hot.join(owners, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner") -> DataFrame:

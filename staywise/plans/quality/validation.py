@@ -7,9 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywise.functions import named
 from staywise.operators.reshape import rows_of
-from staywise.operators.skew import join_owner
+from staywise.operators.skew import count_with_owner, join_owner
 from staywise.session import concurrently, literal_table, scratch_folder
 from staywise.sources.tables import Source, Tables, replace_table
 
@@ -64,21 +63,25 @@ def _row_rules(checks: Checks) -> dict[str, Column]:
     return rules
 
 
+def _counted(tables: Tables, name: str) -> DataFrame:
+    """A table's rows with their `_owners` columns and their `copies`, which is 1 where repeats are not checked."""
+    table, checks = tables[name], CHECKS[name]
+    if not checks.owner:
+        return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
+    owners = _owners(tables, checks.owner)
+    if checks.repeats:
+        return count_with_owner(table, owners, checks.owner)
+    return join_owner(table, owners, checks.owner, "left").withColumn("copies", F.lit(1))
+
+
 def offending_rows(tables: Tables, name: str) -> DataFrame:
     """Each distinct offending row of a table with the `rule` it breaks and `n_bad`, its offending copies."""
-    table = tables[name]
-    checks = CHECKS[name]
-    rules = _row_rules(checks)
     copies = F.col("copies")
-    rows = join_owner(table, _owners(tables, checks.owner), checks.owner, "left") if checks.owner else table
-    judged = rows.select(*table.columns, *named(rules))
-    if checks.repeats:
-        counted = judged.groupBy(*judged.columns).agg(F.count("*").alias("copies"))
-    else:
-        counted = judged.withColumn("copies", F.lit(1))
-    offences = {rule: F.when(F.col(rule), copies) for rule in rules} | {REPEATED: copies - 1}
+    offences = {rule: F.when(breaks, copies) for rule, breaks in _row_rules(CHECKS[name]).items()}
+    offences[REPEATED] = copies - 1
     broken = rows_of({"rule": rule, "n_bad": count.cast("bigint")} for rule, count in offences.items())
-    return counted.where(F.greatest(F.lit(0), *offences.values()) > 0).select(*table.columns, broken).where("n_bad > 0")
+    offenders = _counted(tables, name).where(F.greatest(F.lit(0), *offences.values()) > 0)
+    return offenders.select(*tables[name].columns, broken).where("n_bad > 0")
 
 
 def source_validation(spark: SparkSession, source_dir: str, quarantine_dir: str | None = None) -> DataFrame:

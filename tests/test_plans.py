@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
+from staywise.operators.skew import count_with_owner
 from staywise.plans.features.labs import stay_fio2
 from staywise.plans.features.table import build_features
+from staywise.session import literal_table
 from staywise.sources.tables import Source
 
 
@@ -40,3 +43,14 @@ def test_blood_gases_are_never_paired_with_stays(spark, small, explain):
     """The only join hands finished sums back to the stays."""
     (keys,) = re.findall(r"Left keys .*", explain(stay_fio2(Source(spark, small))))
     assert "admittime" in keys
+
+
+@pytest.mark.parametrize(("n_copies", "n_shuffles"), [(2, 1), (50, 2)])
+def test_events_are_shuffled_again_only_if_their_copies_are_hot(spark, as_if_large, explain, n_copies, n_shuffles):
+    rows = [(1, f"note {number}") for number in range(30)] + [(1, None)] * n_copies + [(2, "x"), (None, "x")] * 2
+    events = literal_table(spark, rows, "stay_id long, note string")
+    counted = count_with_owner(events, literal_table(spark, [(1, "ICU")], "stay_id long, unit string"), "stay_id")
+    shuffles = [node for node in explain(counted).split("\n\n") if re.match(r"\(\d+\) Exchange\n.*note", node)]
+    assert len(shuffles) == n_shuffles
+    expected = [(key, note, {1: "ICU"}.get(key), copies) for (key, note), copies in Counter(rows).items()]
+    assert Counter(map(tuple, counted.collect())) == Counter(expected)
