@@ -18,7 +18,7 @@ from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.cohort.release import cohort_store, merge_release
 from staywise.plans.effects.effect_files import read_effect_files
 from staywise.plans.effects.grid import run_effect_grid
-from staywise.plans.features.catalog import CONDITIONS_SCRIPT, build_in_catalog
+from staywise.plans.features.catalog import build_in_catalog
 from staywise.plans.features.refresh import apply_delivery, feature_store, load_features
 from staywise.plans.features.table import icu_stays
 from staywise.plans.reports.figures import PLOTTED_OUTCOMES, errorbar_series
@@ -154,7 +154,7 @@ def build_parser() -> argparse.ArgumentParser:
     catalog = command("catalog", run_catalog)
     catalog.add_argument("--hospital", required=True, help="catalog namespace that holds the source tables")
     catalog.add_argument("--study", required=True, help="catalog namespace for the tables that are built")
-    catalog.add_argument("--sql", default=CONDITIONS_SCRIPT, help="script over hospital_catalog and study_catalog")
+    catalog.add_argument("--sql", required=True, help="script over hospital_catalog and study_catalog")
 
     stream = command("stream", run_stream)
     stream.add_argument("name", choices=STREAMS)

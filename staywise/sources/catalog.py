@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,11 +36,17 @@ class CatalogSource(Mapping[str, DataFrame]):
 
 
 def replace_named_table(frame: DataFrame, name: str) -> DataFrame:
-    """Drop and recreate a catalog table. One of that name that this library did not make is refused."""
+    """Drop and recreate a catalog table. One of that name that this library did not make is refused.
+
+    Each build is an external table in a new folder of its namespace, so dropping it leaves its files as they are.
+    """
     spark = frame.sparkSession
+    namespace, _, table = name.rpartition(".")
+    home = spark.catalog.getDatabase(namespace).locationUri or spark.conf.get("spark.sql.warehouse.dir")
     if spark.catalog.tableExists(name):
         if OWNER_PROPERTY not in dict(spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [name]).collect()):
             raise FileExistsError(f"{name} is a table that staywise did not write; choose another namespace")
         spark.sql("DROP TABLE IDENTIFIER(?)", [name])
-    frame.writeTo(name).tableProperty(OWNER_PROPERTY, "true").create()
+    folder = f"{unquote(home).rstrip('/')}/{table}-{uuid.uuid4().hex}"
+    frame.writeTo(name).tableProperty(OWNER_PROPERTY, "true").option("path", folder).create()
     return spark.table(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -67,13 +68,19 @@ def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output of this library at `path`, and nothing else.
 
     The first write leaves a hidden marker beside the output. A path that holds data but has no marker
-    belongs to someone else, so a mistyped destination fails instead of being overwritten.
+    belongs to someone else, so a mistyped destination fails instead of being overwritten. Nothing is deleted:
+    the earlier output is kept in the folder `.<name>.earlier` beside it, so a rerun that fails loses no result.
     """
     spark = frame.sparkSession
     parent, separator, name = path.rstrip("/").rpartition("/")
     marker = f"{parent}{separator}.{name}.staywise"
-    if not exists(spark, marker):
-        if list_names(spark, path):
-            raise FileExistsError(f"{path} holds data that staywise did not write; choose another destination")
+    if not list_names(spark, path):
         touch(spark, marker)
-    return frame.write.mode("overwrite")
+    elif exists(spark, marker):
+        earlier = f"{parent}{separator}.{name}.earlier"
+        make_folder(spark, earlier)
+        move(spark, path, f"{earlier}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+    else:
+        raise FileExistsError(f"{path} holds data that staywise did not write; choose another destination")
+    # The path is now absent or empty, and only this mode accepts both without removing anything.
+    return frame.write.mode("append")

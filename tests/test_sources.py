@@ -17,6 +17,7 @@ from staywise.config import StudyConfig
 from staywise.plans.analysis.table import model_inputs
 from staywise.session import SQL_DEFAULTS, build_session, literal_table, materialize, scratch_folder, scratch_root
 from staywise.sources import keyed_table
+from staywise.sources.catalog import replace_named_table
 from staywise.sources.csv import read_csv, replace_csv, write_csv
 from staywise.sources.keyed_table import KeyedTable
 from staywise.sources.sql_file import fill_catalogs, split_statements
@@ -90,6 +91,25 @@ def test_own_output_is_replaced_but_nothing_else(spark, tmp_path, replace):
     assert (tmp_path / "theirs" / "notes.txt").read_text() == "keep"
 
 
+def test_a_rerun_keeps_the_earlier_output_even_if_it_fails(spark, tmp_path):
+    path = str(tmp_path / "table")
+    for n_rows in (2, 3):
+        assert replace_table(spark.range(n_rows), path).count() == n_rows
+    with pytest.raises(Exception, match="lost"):
+        replace_table(spark.range(1).select(F.raise_error("lost").cast("long").alias("id")), path)
+    assert replace_table(spark.range(4), path).count() == 4
+    versions = sorted((tmp_path / ".table.earlier").iterdir())
+    assert [spark.read.parquet(str(version)).count() for version in versions[:2]] == [2, 3]
+
+
+def test_recreating_a_named_table_leaves_its_earlier_files(spark, tmp_path):
+    home = tmp_path / "our tables"
+    spark.sql("CREATE DATABASE rebuilt LOCATION {home}", home=str(home))
+    for n_rows in (2, 3):
+        assert replace_named_table(spark.range(n_rows), "rebuilt.numbers").count() == n_rows
+    assert sorted(pq.read_table(folder).num_rows for folder in home.iterdir()) == [2, 3]
+
+
 def test_placeholders_are_filled_only_where_they_name_a_catalog():
     sql = "SELECT 'site.x', site, my_site.y FROM site.a JOIN `work-space`.b -- site.c"
     filled = "SELECT 'site.x', site, my_site.y FROM lake.raw.a JOIN site.b -- site.c"

@@ -228,7 +228,7 @@ def test_catalog_command(spark, small, tmp_path):
 
     spark.range(3).write.saveAsTable("ward.icd10_code_table")
     with pytest.raises(FileExistsError):
-        command("catalog", hospital="ward", study="ward", output=tmp_path / "count")
+        command("catalog", hospital="ward", study="ward", sql=sql, output=tmp_path / "count")
     assert spark.table("ward.icd10_code_table").count() == 3
 
 
