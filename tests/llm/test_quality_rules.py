@@ -72,3 +72,20 @@ def test_a_line_must_also_be_on_a_share_of_its_host(spark):
     for share, n_removed in ((0.5, 0), (0.49, 5)):
         judged = apply_quality_rules(frame(spark, rows, SCHEMA), limits=QualityLimits(max_line_share=share))
         assert judged.where("n_removed_lines > 0").count() == n_removed
+
+
+def test_the_same_lines_get_the_same_verdict_on_a_small_and_on_a_hot_host(spark):
+    planted = [f"{prose(10 + number, 25)}\n{prose(int(number < 5), 60)}" for number in range(9)]
+    rows = [(number, text, host) for host in ("small", "hot") for number, text in enumerate(planted)]
+    rows += [(number, prose(number, 25), "hot") for number in range(100, 2100)]
+    judged = apply_quality_rules(frame(spark, rows, SCHEMA)).where("doc_id < 100")
+    assert tuples(judged, "source", "doc_id", "kept", "n_removed_words") == in_order(
+        (host, number, number >= 5, 60 * (number < 5)) for host in ("small", "hot") for number in range(9)
+    )
+
+
+def test_a_share_cannot_raise_the_limit_above_its_ceiling(spark):
+    endings = ["\nfooter"] * 11 + ["\nbanner"] * 10 + [""] * 79
+    rows = [(number, prose(number, 30) + ending, "a") for number, ending in enumerate(endings)]
+    judged = apply_quality_rules(frame(spark, rows, SCHEMA), limits=QualityLimits(max_line_share=0.5))
+    assert {row.doc_id for row in judged.where("n_removed_lines > 0").collect()} == set(range(11))
