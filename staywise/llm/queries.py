@@ -62,9 +62,9 @@ def domain() -> Column:
 
 
 def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Give each document its number of distinct shingles and its group of near duplicates."""
-    groups = group_near_duplicates(read_documents(spark, corpus_dir))
-    return groups.select("doc_id", "n_shingles", "component_id")
+    """Give each document its number of distinct shingles, its group of near duplicates and its number of links."""
+    groups = group_near_duplicates(read_documents(spark, corpus_dir), count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def section_token_counts(spark: SparkSession, corpus_dir: str, vocabulary: str | None = None) -> DataFrame:

@@ -1,4 +1,5 @@
--- Each document's number of distinct five-word shingles, and the smallest id that links of similarity 0.8 lead to.
+-- Each document's number of distinct five-word shingles, the smallest id that links of similarity 0.8 lead to, and
+-- the number of other documents that it links to.
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                                       '[^\x20\x09-\x0D]+') AS words
@@ -18,6 +19,7 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, doc_id AS reached FROM documents
     UNION SELECT doc_id, other FROM reachable JOIN links ON one = reached
 )
-SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = r.doc_id) AS n_shingles, min(reached) AS component_id
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = r.doc_id) AS n_shingles, min(reached) AS component_id,
+       (SELECT count(*) FROM links WHERE one = r.doc_id AND other <> one) AS n_links
 FROM reachable r
 GROUP BY doc_id

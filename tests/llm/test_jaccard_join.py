@@ -44,7 +44,15 @@ def edited(text: str, n_edits: int, draw: random.Random) -> str:
 
 def test_the_query_matches_all_pairs(spark, small):
     expected = all_pairs_groups(stored(small, "documents", "doc_id", "text"))
-    assert tuples(near_duplicate_groups(spark, small), *COLUMNS[:3]) == [row[:3] for row in expected]
+    assert tuples(near_duplicate_groups(spark, small), *COLUMNS) == expected
+
+
+def test_the_query_counts_every_link_inside_a_group(spark, tmp_path):
+    chain = prose(0, 116).split()
+    rows = [*enumerate(" ".join(chain[at : at + 100]) for at in (0, 0, 8, 16)), (4, prose(1, 100)), (5, None)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(near_duplicate_groups(spark, str(tmp_path)), "doc_id", "component_id", "n_links")
+    assert found == [(0, 0, 2), (1, 0, 2), (2, 0, 3), (3, 0, 1), (4, 4, 0), (5, 5, 0)]
 
 
 @pytest.mark.parametrize("count_links", [False, True])
