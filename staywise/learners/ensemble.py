@@ -13,8 +13,8 @@ from staywise.learners.forest import Forest
 from staywise.learners.hinge import Hinge, HingeSearch
 from staywise.learners.lasso import Lasso
 from staywise.learners.learner import Learner, Mean
-from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile
-from staywise.learners.quantiles import FoldQuantiles
+from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile, profile_samples
+from staywise.learners.quantiles import FoldQuantiles, fold_quantiles
 from staywise.learners.regression import Ridge
 from staywise.learners.training import Fit, Statistics, train
 
@@ -96,9 +96,8 @@ def fit_ensembles(
     if not learners or set(learners) - set(LEARNERS):
         raise ValueError(f"learners must be some of {LEARNERS}, not {list(learners)}")
     sets = TRAINING_SETS if held_out or len(learners) > 1 else np.array([ALL_ROWS])
-    profiles = list(itertools.starmap(Profile, enumerate(design.samples)))
-    quantiles = list(itertools.starmap(FoldQuantiles, enumerate(design.samples)))
-    train(design, profiles + quantiles if {"forest", "hinge"} & set(learners) else profiles)
+    profiles = profile_samples(design)
+    quantiles = fold_quantiles(design) if {"forest", "hinge"} & set(learners) else map(FoldQuantiles, design.samples)
     models, fits = [], []
     for sample, *statistics in zip(design.samples, profiles, quantiles):
         ensembles, own_fits = _assemble(*statistics, sample.targets, learners, sets, tuning)

@@ -2,48 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+from pyspark.sql import functions as F
 
-from staywise.learners.design import FOLDS, Rows, Sample
-from staywise.learners.training import Fit, Statistics
+from staywise.learners.design import FOLDS, Design, Rows, Sample
+from staywise.operators.ordered import OrderedGroups
+from staywise.session import materialize
 
 SHARES = np.arange(1, 8) / 8
-SKETCH_ROWS = 512
-# The multiplier of 64-bit Fibonacci hashing.
-FIBONACCI = np.uint64(0x9E3779B97F4A7C15)
-
 
-class FoldQuantiles(Fit):
-    """`values[fold, share, predictor]`, for the `filled` folds. No fold's values depend on another fold.
 
-    The sketch is the `SKETCH_ROWS` rows of each fold whose ids hash lowest. It merges in any order and places a
-    quantile within about two percentiles, however many rows there are.
-    """
+class FoldQuantiles:
+    """`values[fold, share, predictor]`, for the `filled` folds. No fold's values depend on another fold."""
 
-    def __init__(self, number: int, sample: Sample):
-        self.sample = number
+    def __init__(self, sample: Sample):
         self.filled = np.zeros(FOLDS, bool)
         self.values = np.zeros((FOLDS, len(SHARES), len(sample.predictors)))
 
-    def measure(self, rows: Rows) -> Statistics:
-        return _sketch(rows.ids, rows.values[: len(rows.sample.predictors)])
-
-    def combine(self, left: Statistics, right: Statistics) -> Statistics:
-        return _sketch(*map(np.hstack, zip(left, right)))
-
-    def advance(self, ids: np.ndarray, lines: np.ndarray) -> dict[str, object]:
-        filled, values = np.bincount(ids % FOLDS, minlength=FOLDS) > 0, self.values.copy()
-        for fold in np.flatnonzero(filled):
-            values[fold] = np.quantile(lines[:, ids % FOLDS == fold], SHARES, axis=1, method="lower")
-        return {"filled": filled, "values": values, "done": True}
-
     def pooled(self, folds: np.ndarray) -> np.ndarray:
         """Per share and predictor, the median over the folds that the mask selects; zeros if they are empty."""
         chosen = self.values[folds & self.filled]
         return np.quantile(chosen, 0.5, axis=0, method="lower") if len(chosen) else np.zeros(self.values.shape[1:])
 
 
-def _sketch(ids: np.ndarray, lines: np.ndarray) -> Statistics:
-    order = np.argsort(ids.view(np.uint64) * FIBONACCI)
-    kept = np.concatenate([order[ids[order] % FOLDS == fold][:SKETCH_ROWS] for fold in range(FOLDS)])
-    return ids[kept], lines.take(kept, axis=1)
+def fold_quantiles(design: Design) -> list[FoldQuantiles]:
+    """The exact quantiles of every sample of `design`. One that falls between two rows takes the lower value.
+
+    They are read off the running counts of the distinct values. Unlike a sketch, those do not depend on how the
+    rows are dealt to tasks, so a rerun grows the same trees.
+    """
+
+    def cells(number: int, rows: Rows) -> Iterator[dict]:
+        for predictor, line in enumerate(rows.values[: len(rows.sample.predictors)]):
+            yield {"sample": number, "fold": rows.fold, "predictor": predictor, "value": line}
+
+    keys = ["sample", "fold", "predictor"]
+    values = design.score(cells, "sample int, fold int, predictor int, value double")
+    tallies = materialize(values.groupBy(*keys, "value").agg(F.count("*").alias("n")))
+    sizes = tallies.where("predictor = 0").groupBy("sample", "fold").agg(F.sum("n").alias("size"))
+    ranked = OrderedGroups.of(tallies, keys, ["value"]).sum_before(before=F.col("n")).result()
+    edges = (
+        ranked.join(F.broadcast(sizes), ["sample", "fold"])
+        .select("*", F.posexplode(F.lit(SHARES.tolist())).alias("place", "share"))
+        .where("floor((size - 1) * share) BETWEEN before AND before + n - 1")
+    )
+    quantiles = list(map(FoldQuantiles, design.samples))
+    for sample, fold, predictor, place, value in edges.select(*keys, "place", "value").collect():
+        quantiles[sample].filled[fold] = True
+        quantiles[sample].values[fold, place, predictor] = value
+    return quantiles

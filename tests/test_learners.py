@@ -11,6 +11,7 @@ from staywise.learners import lasso, training
 from staywise.learners.design import FOLDS, Design, Sample, Target
 from staywise.learners.ensemble import LEARNERS, Tuning, fit_ensembles, non_negative_least_squares
 from staywise.learners.forest import tree_folds
+from staywise.learners.quantiles import SHARES
 from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.analysis.strata import Stratum
 from staywise.plans.effects.estimation import Estimand, estimate_effects
@@ -129,6 +130,18 @@ def test_predictions_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
     assert difference.drop(columns="days forest").max().max() < 1e-6 and difference["days forest"].mean() < 1e-3
 
 
+def test_bins_and_knots_lie_at_the_quantiles_of_all_rows_of_a_fold(spark, monkeypatch, both_plans):
+    monkeypatch.setattr(designs, "ROWS_PER_TASK", (1, 2000))
+    rows = simulate(8003)
+    wheres = {"true": rows, "noise > 1": rows[rows.noise > 1], "rare = 1": rows[rows.rare == 1], "false": rows[:0]}
+    design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(where=where) for where in wheres])
+    for models, members in zip(fit_ensembles(design, ["forest"], tuning=Tuning(tree_depth=1)), wheres.values()):
+        found = models["days"].members["forest"].quantiles
+        assert set(np.flatnonzero(found.filled)) == set(members.stay_id % FOLDS)
+        for fold, own in members.groupby(members.stay_id % FOLDS):
+            assert (found.values[fold] == np.quantile(own[list(PREDICTORS)], SHARES, axis=0, method="lower")).all()
+
+
 def test_a_lasso_that_does_not_converge_raises(monkeypatch):
     monkeypatch.setattr(lasso, "MAX_SHRINKAGE_STEPS", 2)
     hessian = np.array([[[1, 0.99], [0.99, 1]]])
