@@ -92,6 +92,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """`frame` as a new Parquet table in the scratch space. Unlike a checkpoint, its readers can skip what they
+    do not need, and Spark knows its size."""
+    folder = scratch_folder(frame.sparkSession, purpose)
+    frame.write.partitionBy(*partition_by).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextlib.contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors for the length of a block. What a lost executor held is computed again."""
