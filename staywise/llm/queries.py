@@ -1,6 +1,6 @@
 """Each operator applied to a whole corpus folder with its production settings, as a compact audit table.
 
-The folder holds `documents`, `labels`, `benchmark` and `pages`, each as `<table>.parquet`.
+The folder holds `documents`, `labels`, `benchmark`, `pages` and `embeddings`, each as `<table>.parquet`.
 """
 
 from __future__ import annotations
@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywise.llm.collocations import mine_collocations, strongest_collocations
 from staywise.llm.columns import whole_text
 from staywise.llm.decontamination import find_contamination
+from staywise.llm.embedding_dedup import group_similar_vectors
 from staywise.llm.jaccard_join import group_near_duplicates
 from staywise.llm.language_id import fit_language_model, identify_languages
 from staywise.llm.line_dedup import deduplicate_lines
@@ -18,11 +20,17 @@ from staywise.llm.personal_data import DETECTORS, find_personal_data
 from staywise.llm.quality_classifier import fit_quality_model, score_quality
 from staywise.llm.quality_rules import STATISTICS, apply_quality_rules
 from staywise.llm.token_counts import PLAIN_SECTIONS, count_tokens, plain_text_sections
+from staywise.llm.vectors import is_finite
 from staywise.llm.warc import read_archives, write_archives
+from staywise.llm.whitening import fit_whitening, identity_error, whiten
 from staywise.operators.skew import estimated_bytes, lookup
-from staywise.session import materialize, scratch_folder
+from staywise.session import materialize, scratch_folder, stored
 
 TASK_BYTES = 2 << 20
+COLLOCATIONS_PER_LANGUAGE = 2_000
+# The integer grid on which embeddings are whitened: steps per unit, and the point that stands for zero.
+GRID_STEPS = 64
+GRID_ORIGIN = 1_000_000
 
 # The corpus's sources by domain. Any other source is general web text.
 DOMAINS = {
@@ -157,3 +165,45 @@ def archived_pages(spark: SparkSession, corpus_dir: str, destination: str | None
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     restored = lookup(revisits, originals, ["response_id"], spread=F.col("page_id"), how="left")
     return responses.unionByName(restored, allowMissingColumns=True).drop("response_id")
+
+
+def top_collocations(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Rank each language's strongest collocations of two to five words."""
+    ranked = strongest_collocations(mine_collocations(read_documents(spark, corpus_dir)), COLLOCATIONS_PER_LANGUAGE)
+    return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+
+
+def whitened_components(spark: SparkSession, corpus_dir: str, n_components: int = 16) -> DataFrame:
+    """Whiten the embeddings on an integer grid, with one row per vector and component, and audit the fit.
+
+    The fit takes each of the `n` distinct grid points once, so that copies do not tilt it. `deviation` is the exact
+    squared distance of `n` times a point from their sum, and null if that passes 64 bits. `identity_error` is
+    measured on those points. Vectors that `fit_whitening` cannot use, or that lie beyond the grid, get no rows.
+    """
+    vector = F.col("embedding").cast("array<double>")
+    on_grid = is_finite(vector) & (F.greatest(F.array_max(vector), -F.array_min(vector)) < 2.0**62 / GRID_STEPS)
+    point = F.transform(vector, lambda entry: F.floor(GRID_STEPS * entry) + GRID_ORIGIN).alias("point")
+    points = stored(read_table(spark, corpus_dir, "embeddings").where(on_grid).select("vec_id", point), "points")
+    distinct = stored(points.select("point").distinct(), "distinct_points")
+    model = fit_whitening(distinct, "point", n_components)
+
+    usable = model.accepts(F.col("point"))
+    entries = distinct.where(usable).select(F.posexplode("point").alias("place", "entry"))
+    sums = [total for _, total in sorted(entries.groupBy("place").agg(F.try_sum("entry")).collect())]
+    gaps = F.zip_with("point", F.lit(sums), lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(model.n)), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    whitened = whiten(points.where(usable).withColumn("deviation", deviation), model, "point")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(distinct, model, "point")).alias("identity_error"),
+    )
+
+
+def similar_vector_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Give each embedding its group of near duplicates within its label, and its number of links."""
+    return group_similar_vectors(read_table(spark, corpus_dir, "embeddings"), count_links=True)

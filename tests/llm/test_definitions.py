@@ -10,7 +10,7 @@ from staywise.definitions import definition
 from staywise.llm import queries
 from tests.support import assert_same_rows
 
-DEFINED = ["near_duplicate_groups", "repeated_line_removal", "benchmark_overlap", "archived_pages"]
+DEFINED = ["near_duplicate_groups", "repeated_line_removal", "benchmark_overlap", "archived_pages", "top_collocations"]
 
 
 @pytest.mark.parametrize("name", DEFINED)
