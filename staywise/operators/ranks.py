@@ -23,12 +23,14 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     aggregates: dict[str, Column] | None = None,
+    interpolate: bool = True,
 ) -> DataFrame:
-    """Linearly interpolated quantiles of each group's non-null values, beside any other `aggregates`.
+    """Quantiles of each group's non-null values, beside any other `aggregates`. One that falls between two values
+    is interpolated linearly or, without `interpolate`, is the lower of them.
 
     Spark's `percentile` gathers all distinct values of a group in one task. Here a first pass brackets each
-    quantile with a sketch of guaranteed error, and a second counts the values inside the bracket one by one
-    and those on either side in bulk. `rows` should be stored or cheap to read twice, and `keys` never null.
+    quantile with a sketch of guaranteed error, and a second counts the values inside the brackets one by one
+    and those between them in bulk. `rows` should be stored or cheap to read twice, and `keys` never null.
     """
     values = rows.withColumn("_value", F.col(value).cast("double"))
     first_pass = (aggregates or {}) | {"_n": F.count("_value"), "_brackets": _brackets(list(quantiles.values()))}
@@ -37,40 +39,35 @@ def exact_quantiles(
     if groups.count() <= MAX_BROADCAST_GROUPS:
         brackets = F.broadcast(brackets)
 
-    number = F.col("_value")
-    below = number < F.col("_low")
-    above = number > F.col("_high")
-    slot = F.when(below, float("-inf")).when(above, float("inf")).otherwise(number)
-    # Each side keeps its value nearest to the bracket, which interpolation may still need.
-    nearest = F.coalesce(F.min(F.when(above, number)), F.max(number))
+    opened, closed = (
+        " + ".join(f"int(_value {passes} _brackets[{2 * place + side}])" for place in range(len(quantiles)))
+        for side, passes in enumerate([">=", ">"])
+    )
+    # A stretch between brackets keeps its first and last value, which a quantile at a bracket's edge may need.
     counted = (
-        values.where(number.isNotNull())
+        values.where("_value IS NOT NULL")
         .join(brackets, list(keys))
-        .select(*keys, "_value", "_n", F.inline("_brackets"))
-        .groupBy(*keys, "_n", "_p", slot.alias("_slot"))
-        .agg(F.count("*").alias("_count"), nearest.alias("_value"))
+        .groupBy(*keys, "_n", F.expr(f"{closed} AS _stretch"), F.expr(f"if({opened} > {closed}, _value, NULL) _inside"))
+        .agg(F.count("*").alias("_count"), F.min("_value").alias("_first"), F.max("_value").alias("_last"))
     )
-    ranked = OrderedGroups.of(counted, [*keys, "_p"], ["_slot"]).sum_before(_before=F.col("_count")).result()
-    found = ranked.groupBy(*keys).agg(*named({name: _interpolated(p) for name, p in quantiles.items()}))
+    ranked = OrderedGroups.of(counted, keys, ["_first"]).sum_before(_before=F.col("_count")).result()
+    found = ranked.groupBy(*keys).agg(*named({name: _quantile(p, interpolate) for name, p in quantiles.items()}))
     return groups.drop("_n", "_brackets").join(found, list(keys), "left")
 
 
 def _brackets(shares: list[float]) -> Column:
+    """Aggregate: the lower and the upper end of each share's bracket, in turn."""
     edges = [min(max(p + side * BRACKET_MARGIN, 0.0), 1.0) for p in shares for side in (-1, 1)]
-    sketch = F.percentile_approx("_value", edges, SKETCH_ACCURACY)
-    ends = ({"_p": p, "_low": sketch[2 * place], "_high": sketch[2 * place + 1]} for place, p in enumerate(shares))
-    return F.array(*map(struct_of, ends))
-
+    return F.percentile_approx("_value", edges, SKETCH_ACCURACY)
 
-def _interpolated(p: float) -> Column:
-    position = (F.col("_n") - 1) * p
 
-    def value_at(rank: Column) -> Column:
-        return max_where((F.col("_p") == p) & (F.col("_before") <= rank), "_value")
-
-    lower = value_at(F.floor(position))
-    upper = value_at(F.ceil(position))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+def _quantile(p: float, interpolate: bool) -> Column:
+    position = f"(_n - 1) * {float(p)!r}D"
+    lower, upper = (
+        max_where(f"_before <= {rank}", f"if(_before = {rank}, _first, _last)")
+        for rank in (f"floor({position})", f"ceil({position})")
+    )
+    return lower + (upper - lower) * F.expr(f"max({position} - floor({position}))") if interpolate else lower
 
 
 def score_tallies(rows: DataFrame, keys: Sequence[str], score: str, event: str) -> DataFrame:
