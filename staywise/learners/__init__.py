@@ -1,15 +1,16 @@
-"""Fitting hundreds of small models to one large table in a few shared Spark passes.
+"""Fitting hundreds of small models to one large table, and estimating treatment effects from them.
 
-An effect grid needs a model for every stratum, target, fold and learner: thousands of fits. MLlib would
-train them one after another, with several scans each. Here every pass scans the table once for all of them:
-map tasks add up each model's sufficient statistics, a shuffle brings the statistics of a model together,
-and reduce tasks take its next step. No task ever holds a stratum's rows, and what is shuffled, collected
-or broadcast depends on the number of models and predictors, not on the number of rows.
+An effect grid needs a model for every stratum, target, fold and learner: thousands of fits. MLlib trains one at
+a time, with dozens of scans each, so it serves the jobs that need few (`mllib`). For the others, each step of all
+fits is one aggregation: tasks emit gradients, Gram matrices or histograms as rows, and Spark sums them by model.
+A fitted model is a row of a table, and its prediction a SQL expression, so scoring, cross-validation and the
+targeting step run without Python. No task holds a stratum's rows, and what is collected or broadcast depends on
+the number of models and predictors, not on the number of rows.
 """
 
 import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so it need not be installed on the executors.
+# Tasks carry the few functions that they run, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,28 +1,30 @@
-"""The training table: rows packed into dense blocks, each row stored once for all samples that hold it."""
+"""The training table, stored once for all of its overlapping samples, and the statistics of its columns."""
 
 from __future__ import annotations
 
 import copy
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple, TypeVar
+import threading
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from staywise.session import materialize
-
-Derived = TypeVar("Derived")
+from staywise.operators.ranks import exact_quantiles
+from staywise.session import stored
 
 FOLDS = 10
-ROWS_PER_BLOCK = 10_000
-# A task gets at most the larger number of rows, and one is not started for fewer than the smaller.
+# A training set is named by the fold that it leaves out. This one does not exist, so its set has all rows.
+ALL_ROWS = FOLDS
+# The quantiles from which trees take their bins and splines their knots.
+SHARES = np.arange(1, 8) / 8
+# A task gets about the larger number of rows at most, and one is not started for fewer than the smaller.
 ROWS_PER_TASK = (3_500, 250_000)
 
+_SAMPLES_OF_CELL = "CAST(split(cell, '_') AS array<int>)"
+
 
 class Target(NamedTuple):
     """A column to predict. A target that is also a predictor is left out of its own model."""
@@ -38,137 +40,149 @@ class Sample(NamedTuple):
     targets: tuple[Target, ...]
     where: str = "true"
 
-    @property
-    def columns(self) -> tuple[str, ...]:
-        return tuple(dict.fromkeys([*self.predictors, *(target.name for target in self.targets)]))
-
-
-@dataclass
-class Rows:
-    """The rows of one sample within one block. `values` has one line per column of the sample."""
 
-    sample: Sample
-    ids: np.ndarray
-    values: np.ndarray
-    derived: dict = field(default_factory=dict)
+class Fit(NamedTuple):
+    """One model to learn: a target, from the rows of a numbered sample that are not in the fold `left_out`."""
 
-    def __getitem__(self, column: str) -> np.ndarray:
-        return self.values[self.sample.columns.index(column)]
-
-    @property
-    def fold(self) -> np.ndarray:
-        return self.shared("fold", lambda: self.ids % FOLDS)
-
-    def shared(self, name: str, compute: Callable[[], Derived]) -> Derived:
-        """A transformation of these rows that all models of the sample reuse."""
-        if name not in self.derived:
-            self.derived[name] = compute()
-        return self.derived[name]
-
-    def flipped(self, column: str) -> Rows:
-        """The same rows with a 0/1 column set to its opposite."""
-        values = self.values.copy()
-        values[self.sample.columns.index(column)] = 1 - self[column]
-        return Rows(self.sample, self.ids, values)
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How rows are packed into blocks, and unpacked again inside a task."""
-
-    samples: tuple[Sample, ...]
-    columns: tuple[str, ...]
-
-    def pack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_PER_BLOCK):
-                block = batch.slice(start, ROWS_PER_BLOCK)
-                arrays = {
-                    "ids": block["_id"].to_numpy(),
-                    "values": np.stack([block[name].to_numpy(zero_copy_only=False) for name in self.columns]),
-                    "members": block["_members"].flatten().to_numpy(zero_copy_only=False),
-                }
-                yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
-
-    def unpack(self, batches: Iterable[pa.RecordBatch], wanted: Iterable[int]) -> Iterator[tuple[int, Rows]]:
-        """Yield (sample number, its rows) for every block that has rows of a wanted sample."""
-        lines = {number: [self.columns.index(name) for name in self.samples[number].columns] for number in wanted}
-        for batch in batches:
-            for raw_ids, raw_values, raw_members in zip(*batch.columns):
-                ids = np.frombuffer(raw_ids.as_py(), np.int64)
-                values = np.frombuffer(raw_values.as_py(), np.float64).reshape(-1, len(ids))
-                members = np.frombuffer(raw_members.as_py(), bool).reshape(len(ids), -1)
-                for number, own_lines in lines.items():
-                    if len(inside := np.flatnonzero(members[:, number])):
-                        yield number, Rows(self.samples[number], ids[inside], values[own_lines].take(inside, axis=1))
-
-
-@dataclass(frozen=True)
-class DerivedLayout:
-    """Blocks that hold the rows of one sample each, for columns that differ from sample to sample."""
-
-    samples: tuple[Sample, ...]
-
-    def unpack(self, batches: Iterable[pa.RecordBatch], wanted: Iterable[int]) -> Iterator[tuple[int, Rows]]:
-        for batch in batches:
-            for number, raw_ids, raw_values in zip(batch["sample"].to_pylist(), batch["ids"], batch["values"]):
-                if number in wanted:
-                    ids = np.frombuffer(raw_ids.as_py(), np.int64)
-                    values = np.frombuffer(raw_values.as_py(), np.float64).reshape(-1, len(ids))
-                    yield number, Rows(self.samples[number], ids, values)
+    sample: int
+    target: Target
+    left_out: int = ALL_ROWS
 
 
 class Design:
-    """A checkpointed training table of the rows that some sample holds. No predictor or target may be null there.
+    """A Parquet table of each row's `id`, `fold` and `x`, an array of the `columns`, with the predictors first.
 
-    Rows are range-partitioned by the samples that hold them and then by id. A large sample therefore spreads
-    over as many tasks as it needs, while one task meets few samples and emits statistics for those alone.
+    It is partitioned by `cell`, the list of the samples that hold a row. Each row is thus stored once, and a sample
+    reads only its own files. No predictor may be missing, nor a target in a sample that models it. `count`, `mean`
+    and `spread` describe the training sets, by sample, fold left out and column. The spread is the population
+    standard deviation, and exactly 0 for a constant.
     """
 
     def __init__(self, frame: DataFrame, id_column: str, samples: Sequence[Sample]):
         self.spark = frame.sparkSession
-        self.layout = Layout(tuple(samples), tuple(dict.fromkeys(name for each in samples for name in each.columns)))
-        members = ", ".join(f"({sample.where}) IS TRUE" for sample in samples)
+        self.samples = dict(enumerate(samples))
+        predictors = dict.fromkeys(name for sample in samples for name in sample.predictors)
+        self.width = len(predictors)
+        self.columns = tuple(predictors | dict.fromkeys(target.name for each in samples for target in each.targets))
+        holders = ", ".join(f"if({sample.where}, '{number}', NULL)" for number, sample in self.samples.items())
         rows = frame.selectExpr(
-            f"bigint(`{id_column}`) AS _id",
-            f"array({members}) AS _members",
-            *(f"double(`{name}`) AS `{name}`" for name in self.layout.columns),
-        ).where("array_contains(_members, true)")
-        n_rows, (fewest, most) = rows.count(), ROWS_PER_TASK
-        busy_cores = min(self.spark.sparkContext.defaultParallelism, n_rows // fewest)
-        self.partitions = max(math.ceil(n_rows / most), busy_cores, 1)
-        ranged = rows.repartitionByRange(self.partitions, "_members", "_id").sortWithinPartitions("_members", "_id")
-        self.blocks = materialize(ranged.mapInArrow(self.layout.pack, "ids binary, values binary, members binary"))
+            f"bigint(`{id_column}`) AS id",
+            f"int(pmod(`{id_column}`, {FOLDS})) AS fold",
+            f"array({', '.join(f'double(`{name}`)' for name in self.columns)}) AS x",
+            f"concat_ws('_', {holders}) AS cell",
+        ).where("cell != ''")
+        order = ["cell", "fold", "id"]
+        ranged = rows.repartitionByRange(_n_tasks(self.spark, rows.count()), *order).sortWithinPartitions(*order)
+        self.table = stored(ranged, "design", "cell")
+        self.count, self.mean, self.spread = self._describe_training_sets()
+        self._all_rows, self._quantiles, self._finding_quantiles = self.rows, [], threading.Lock()
 
     @property
-    def samples(self) -> tuple[Sample, ...]:
-        return self.layout.samples
-
-    def derive(self, columns: Sequence[Sequence[str]], compute: Callable[[int, Rows], dict]) -> Design:
-        """A design of the same rows with, per sample, the `columns` that `compute(sample number, rows)` returns."""
-        source, derived = self.layout, copy.copy(self)
-        wanted = [number for number, names in enumerate(columns) if names]
-
-        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, rows in source.unpack(batches, wanted):
-                lines = compute(number, rows)
-                values = np.array([lines[name] for name in columns[number]], np.float64)
-                yield pa.record_batch({"sample": [number], "ids": [rows.ids.tobytes()], "values": [values.tobytes()]})
-
-        derived.layout = DerivedLayout(tuple(Sample(tuple(names), ()) for names in columns))
-        derived.blocks = materialize(self.blocks.mapInArrow(apply, "sample long, ids binary, values binary"))
-        return derived
-
-    def score(self, predict: Callable[[int, Rows], Iterable[dict]], schema: str) -> DataFrame:
-        """Apply fitted models. `predict(sample number, rows)` yields columns: one value per row, or a constant."""
-        layout = self.layout
-        output = to_arrow_schema(StructType.fromDDL(schema))
-
-        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for number, rows in layout.unpack(batches, range(len(layout.samples))):
-                for columns in predict(number, rows):
-                    values = (columns[name] for name in output.names)
-                    arrays = [value if np.ndim(value) else pa.repeat(value, len(rows.ids)) for value in values]
-                    yield pa.record_batch(arrays, output.names).cast(output)
-
-        return self.blocks.mapInArrow(apply, schema)
+    def rows(self) -> DataFrame:
+        """`sample`, `id`, `fold` and `x`, once for every sample that holds a row."""
+        own = f"array_intersect({_SAMPLES_OF_CELL}, array({', '.join(map(str, self.samples))}))"
+        cells = self.table.where(f"size({own}) > 0").coalesce(self.n_tasks)
+        return cells.selectExpr(f"explode({own}) AS sample", "id", "fold", "x")
+
+    @property
+    def n_tasks(self) -> int:
+        return _n_tasks(self.spark, sum(map(self.size, self.samples)))
+
+    def only(self, targets: Iterable[tuple[int, str]]) -> Design:
+        """The same table and statistics, narrowed to some pairs of a sample's number and a target's name."""
+        wanted, narrowed = set(targets), copy.copy(self)
+        narrowed.samples = {
+            number: sample._replace(targets=own)
+            for number, sample in self.samples.items()
+            if (own := tuple(target for target in sample.targets if (number, target.name) in wanted))
+        }
+        return narrowed
+
+    def fits(self, left_out: Sequence[int] = (ALL_ROWS,)) -> list[Fit]:
+        return [Fit(number, each, fold) for number, own in self.samples.items() for each in own.targets for fold in left_out]
+
+    def size(self, sample: int) -> int:
+        return int(self.count[sample, ALL_ROWS])
+
+    def place(self, target: Target) -> int:
+        return self.columns.index(target.name)
+
+    def usable(self, fit: Fit) -> np.ndarray:
+        """Which predictors are the sample's own, vary in the training set and are not the target itself."""
+        own = set(self.samples[fit.sample].predictors) - {fit.target.name}
+        varies = self.spread[fit.sample, fit.left_out, : self.width] > 0
+        return varies & [name in own for name in self.columns[: self.width]]
+
+    def filled_folds(self, sample: int) -> np.ndarray:
+        return self.count[sample, :FOLDS] < self.size(sample)
+
+    def quantiles(self) -> np.ndarray:
+        """The predictors' quantiles within single folds, by sample, fold, share and predictor; found once for all.
+
+        They are exact, and the lower value where one falls between two rows. Unlike those of a sketch, they do not
+        depend on how rows are dealt to tasks, so a rerun grows the same trees.
+        """
+        with self._finding_quantiles:
+            if not self._quantiles:
+                shape = (len(self.count), FOLDS, self.width)
+                entries = self._all_rows.selectExpr("*", f"posexplode(slice(x, 1, {self.width})) AS (place, value)")
+                values = entries.selectExpr(f"(sample * {FOLDS} + fold) * {self.width} + place AS group", "value")
+                shares = {f"q{number}": float(share) for number, share in enumerate(SHARES)}
+                groups, *found = exact_quantiles(values, ["group"], "value", shares, interpolate=False).toArrow().columns
+                quantiles = np.zeros((math.prod(shape), len(SHARES)))
+                quantiles[groups.to_numpy()] = np.column_stack(found)
+                self._quantiles.append(quantiles.reshape(*shape, -1).transpose(0, 1, 3, 2))
+        return self._quantiles[0]
+
+    def _describe_training_sets(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        moments = training_moments(self.table).toArrow()
+        arrays = np.zeros((4, len(self.samples), FOLDS + 1, len(self.columns)))
+        arrays[:, moments["sample"], moments["left_out"], moments["place"]] = moments.columns[3:]
+        count, mean, spread, other_than_flags = arrays
+        for number, target, _ in self.fits():
+            used = dict.fromkeys([*range(self.width), self.place(target)])
+            if incomplete := [self.columns[place] for place in used if not np.isfinite(mean[number, ALL_ROWS, place])]:
+                raise ValueError(f"cannot fit a model to missing values in {incomplete}")
+            if target.binary and other_than_flags[number, ALL_ROWS, self.place(target)]:
+                raise ValueError(f"{target.name} is modelled as yes/no, but has values other than 0 and 1")
+        return count[:, :, 0], mean, spread
+
+
+def training_moments(table: DataFrame) -> DataFrame:
+    """Per `sample`, fold `left_out` and `place` in `x`: `n`, `mean`, `spread`, and whether any value is not 0 or 1.
+
+    Rows are aggregated once, by cell and fold. Those moments are pooled into the training sets without
+    cancellation (Chan et al., 1979). A missing value makes the mean NaN.
+    """
+    by_fold = (
+        table.selectExpr("cell", "fold", "posexplode(x) AS (place, value)")
+        .fillna(math.nan, "value")
+        .groupBy("cell", "fold", "place")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.expr("bool_or(value != 0 AND value != 1) AS other_than_flags"),
+        )
+    )
+    keys = ["sample", "left_out", "place"]
+    total, size = (F.expr(text).over(Window.partitionBy(*keys)) for text in ("sum(n * mean)", "sum(n)"))
+    return (
+        by_fold.selectExpr("*", f"explode({_SAMPLES_OF_CELL}) AS sample")
+        .selectExpr("*", f"explode(array_remove(sequence(0, {ALL_ROWS}), fold)) AS left_out")
+        .withColumn("pooled", total / size)
+        .groupBy(*keys)
+        .agg(
+            F.sum("n").alias("n"),
+            F.max("pooled").alias("mean"),
+            F.expr("if(min(low) < max(high), sqrt(sum(n * (variance + pow(mean - pooled, 2))) / sum(n)), 0) AS spread"),
+            F.bool_or("other_than_flags").alias("other_than_flags"),
+        )
+    )
+
+
+def _n_tasks(spark: SparkSession, n_rows: int) -> int:
+    fewest, most = ROWS_PER_TASK
+    return max(math.ceil(n_rows / most), min(spark.sparkContext.defaultParallelism, n_rows // fewest), 1)

@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staywise.learners.design import Design, Rows, Target
-from staywise.learners.forest import Forest
-from staywise.learners.hinge import Hinge, HingeSearch
+from staywise.learners import forest, hinge, regression
+from staywise.learners.design import ALL_ROWS, FOLDS, Design, Fit
 from staywise.learners.lasso import Lasso
-from staywise.learners.learner import Learner, Mean
-from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile, profile_samples
-from staywise.learners.quantiles import FoldQuantiles, fold_quantiles
-from staywise.learners.regression import Ridge
-from staywise.learners.training import Fit, Statistics, train
-
-LEARNERS = ("glm", "mean", "lasso", "forest", "hinge")
+from staywise.learners.sums import symmetric
+from staywise.session import literal_table
+
+# Per learner, the SQL type of a fitted model, and the expression by which that predicts from an array of columns.
+MODELS = {
+    "glm": (regression.PARAMETERS, regression.PREDICTION),
+    "mean": ("double", "{model}"),
+    "lasso": (regression.PARAMETERS, regression.PREDICTION),
+    "forest": (forest.PARAMETERS, forest.PREDICTION),
+    "hinge": (hinge.PARAMETERS, hinge.PREDICTION),
+}
+LEARNERS = tuple(MODELS)
 # Predictions count as linearly dependent when the determinant of their normalised cross products is smaller.
 COLLINEAR = 1e-12
 
@@ -30,47 +37,99 @@ class Tuning(NamedTuple):
     max_hinge_terms: int | None = None
 
 
-class Ensemble(Learner):
-    """A weighted mean of learners, with weights from non-negative least squares on out-of-fold predictions.
+class Blend(NamedTuple):
+    """The learners' `weights` in one ensemble, and the cross-validated mean squared errors of them and of it.
 
-    Where those do not decide the weights, `mean` gets them all. `risks` (each learner's cross-validated mean
-    squared error) and `risk` (the ensemble's) stay None for a single learner or a single fold.
+    The errors are None for a single learner or a single fold.
     """
 
-    def __init__(self, profile: Profile, target: Target, members: dict[str, Learner]):
-        super().__init__(profile, target)
-        self.members = members
-        names = list(members)
-        self.weights = np.eye(len(names))[names.index("mean") if "mean" in names else 0]
-        self.risks, self.risk = None, None
-        self.done = len(names) == 1 or not profile.spans_folds
+    weights: list[float]
+    risks: list[float] | None = None
+    risk: float | None = None
 
-    def measure(self, rows: Rows) -> Statistics:
-        predictions = [member.predict(rows, held_out=True) for member in self.members.values()]
-        lines = np.vstack([*predictions, rows[self.target.name]])
-        return (lines @ lines.T,)
 
-    def advance(self, products: np.ndarray) -> dict[str, object]:
-        coefficients = non_negative_least_squares(products[:-1, :-1], products[-1, :-1])
-        interchangeable = not any(
-            _independent(products, pair) for pair in itertools.combinations(range(len(coefficients)), 2)
-        )
-        weights = self.weights if interchangeable or not coefficients.any() else coefficients / coefficients.sum()
+@dataclass(frozen=True)
+class Ensembles:
+    """Per fit, one model of each of the `learners`; and per sample number and target name, their blend."""
 
-        def risk(mix: np.ndarray) -> float:
-            contrast = np.append(mix, -1)
-            return max(float(contrast @ products @ contrast), 0.0) / self.profile.size
+    design: Design
+    learners: tuple[str, ...]
+    models: dict[Fit, dict[str, object]]
+    blends: dict[tuple[int, str], Blend]
 
-        return {"weights": weights, "risks": list(map(risk, np.eye(len(weights)))), "risk": risk(weights), "done": True}
+    def table(self, held_out: bool, targets: Collection[tuple[int, str]] | None = None) -> DataFrame:
+        """The models that predict each `sample`, `target` and `fold`, with a column per learner.
 
-    def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
-        weighted = zip(self.weights, self.members.values())
-        return sum(weight * member.predict(rows, held_out) for weight, member in weighted if weight > 0)
+        They have learned from all rows or, if `held_out`, from the other folds. The forest is always held out:
+        trees recall their own rows, so their votes would shrink the residuals and the effects' standard errors.
+        """
 
+        def model(fit: Fit, name: str) -> object:
+            return self.models[fit if held_out or name == "forest" else fit._replace(left_out=ALL_ROWS)][name]
+
+        rows = [
+            (fit.sample, fit.left_out, *fit.target, self.design.place(fit.target))
+            + (self.blends[fit.sample, fit.target.name].weights, *(model(fit, name) for name in self.learners))
+            for fit in self.design.only(self.blends if targets is None else targets).fits(range(FOLDS))
+        ]
+        keys = "sample int, fold int, target string, is_binary boolean, place int, weights array<double>"
+        columns = ", ".join(f"{name} {MODELS[name][0]}" for name in self.learners)
+        return literal_table(self.design.spark, rows, f"{keys}, {columns}")
+
+    def out_of_fold(self) -> DataFrame:
+        """`sample`, `target`, `id`, `fold`, `observed`, and each learner's prediction from the other folds, if any."""
+        predictions = (f"{_prediction(name, 'x')} AS {name}" for name in self.learners)
+        joined = self.design.rows.join(F.broadcast(self.table(held_out=True)), ["sample", "fold"])
+        return joined.selectExpr("sample", "target", "id", "fold", "x[place] AS observed", *predictions)
+
+    def predict(
+        self, rows: DataFrame, targets: Collection[tuple[int, str]] | None = None, held_out: bool = False, **inputs: str
+    ) -> DataFrame:
+        """Rows of the design, once per `target` of their sample, with its `place` in `x` and its `observed` value.
+
+        Each of `inputs` adds a column with the ensemble's prediction from the named array, such as `g="x"`.
+        """
+
+        def blended(x: str) -> str:
+            weighted = ((f"weights[{place}]", _prediction(name, x)) for place, name in enumerate(self.learners))
+            return " + ".join(f"if({weight} > 0D, {weight} * {prediction}, 0D)" for weight, prediction in weighted)
+
+        predictions = (f"{blended(x)} AS {name}" for name, x in inputs.items())
+        joined = rows.join(F.broadcast(self.table(held_out, targets)), ["sample", "fold"])
+        return joined.selectExpr(*rows.columns, "target", "place", "x[place] AS observed", *predictions)
+
+
+def fit_ensembles(
+    design: Design, learners: Sequence[str], held_out: bool = False, tuning: Tuning = Tuning()
+) -> Ensembles:
+    """Fit `learners` to every target of every sample, and weight them by their out-of-fold predictions.
+
+    A single learner needs no cross-validation; `held_out` asks for its out-of-fold fits all the same.
+    """
+    check_learners(learners)
+    by_fold = held_out or len(learners) > 1 or "forest" in learners
+    fits = design.fits(range(ALL_ROWS + 1) if by_fold else [ALL_ROWS])
+    fitted = _fit_learners(design, fits, learners, tuning)
+    models = {fit: dict(zip(fitted, own)) for fit, *own in zip(fits, *fitted.values())}
+    fallback = [float(name == ("mean" if "mean" in learners else learners[0])) for name in learners]
+    blends = {(fit.sample, fit.target.name): Blend(fallback) for fit in design.fits()}
+    ensembles = Ensembles(design, tuple(learners), models, blends)
+    if len(learners) == 1:
+        return ensembles
+    products = mean_products(ensembles.out_of_fold(), [*learners, "observed"]).collect()
+    found = {(sample, name): _blend(symmetric(np.array(own)), fallback) for sample, name, own in products if None not in own}
+    return replace(ensembles, blends=blends | found)
 
-def _independent(gram: np.ndarray, subset: Sequence[int]) -> bool:
-    part = gram[np.ix_(subset, subset)]
-    return np.linalg.det(part) > COLLINEAR * part.diagonal().prod()
+
+def check_learners(learners: Sequence[str]) -> None:
+    if not learners or len(set(learners) & set(LEARNERS)) < len(learners):
+        raise ValueError(f"learners must be some of {LEARNERS}, each once, not {list(learners)}")
+
+
+def mean_products(predictions: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per `sample` and `target`, the mean `products` of every two of the columns, as an upper triangle."""
+    means = ", ".join(f"avg({one} * {other})" for one, other in itertools.combinations_with_replacement(columns, 2))
+    return predictions.groupBy("sample", "target").agg(F.expr(f"array({means}) AS products"))
 
 
 def non_negative_least_squares(gram: np.ndarray, with_target: np.ndarray) -> np.ndarray:
@@ -86,50 +145,40 @@ def non_negative_least_squares(gram: np.ndarray, with_target: np.ndarray) -> np.
     return best
 
 
-def fit_ensembles(
-    design: Design, learners: Sequence[str], held_out: bool = False, tuning: Tuning = Tuning()
-) -> list[dict[str, Ensemble]]:
-    """For each sample of `design`, an ensemble of `learners` per target name. All share the same passes.
+def _prediction(learner: str, x: str) -> str:
+    return MODELS[learner][1].format(model=learner, x=x)
 
-    A single learner needs no cross-validation; `held_out` asks for its out-of-fold fits all the same.
-    """
-    if not learners or set(learners) - set(LEARNERS):
-        raise ValueError(f"learners must be some of {LEARNERS}, not {list(learners)}")
-    sets = TRAINING_SETS if held_out or len(learners) > 1 else np.array([ALL_ROWS])
-    profiles = profile_samples(design)
-    quantiles = fold_quantiles(design) if {"forest", "hinge"} & set(learners) else map(FoldQuantiles, design.samples)
-    models, fits = [], []
-    for sample, *statistics in zip(design.samples, profiles, quantiles):
-        ensembles, own_fits = _assemble(*statistics, sample.targets, learners, sets, tuning)
-        models.append(ensembles)
-        fits += own_fits
-    train(design, fits)
-    train(design, [ensemble for ensembles in models for ensemble in ensembles.values()])
-    return models
-
-
-def _assemble(
-    profile: Profile,
-    quantiles: FoldQuantiles,
-    targets: Sequence[Target],
-    learners: Sequence[str],
-    sets: np.ndarray,
-    tuning: Tuning,
-) -> tuple[dict[str, Ensemble], list[Fit]]:
-    for name, binary in targets:
-        if binary and profile.size and not set(profile.range_of(name)) <= {0, 1}:
-            raise ValueError(f"{name} is modelled as yes/no, but its values span {profile.range_of(name)}")
-    search = HingeSearch(profile, quantiles, targets, tuning.max_hinge_terms)
-    builders = {
-        "glm": lambda target: Ridge(profile, target, sets),
-        "mean": lambda target: Mean(profile, target),
-        "lasso": lambda target: Lasso(profile, target, sets),
-        "forest": lambda target: Forest(profile, quantiles, target, tuning.tree_depth),
-        "hinge": lambda target: Hinge(search, target),
-    }
-    ensembles = {
-        target.name: Ensemble(profile, target, {name: builders[name](target) for name in learners})
-        for target in targets
-    }
-    fits = [member for ensemble in ensembles.values() for member in ensemble.members.values()]
-    return ensembles, [*fits, search] if "hinge" in learners else fits
+
+def _fit_learners(design: Design, fits: Sequence[Fit], learners: Sequence[str], tuning: Tuning) -> dict[str, list]:
+    """Each learner's models, in the order of `fits`. The two regressions share their scans."""
+    kinds = {"glm": regression.Ridge, "lasso": Lasso}
+    regressions = {name: kind(design, fits) for name, kind in kinds.items() if name in learners}
+    regression.minimise(design, list(regressions.values()))
+    fitted = {name: search.parameters() for name, search in regressions.items()}
+    fitted["mean"] = [
+        design.mean[sample, left_out, design.place(target)] if design.count[sample, left_out] else None
+        for sample, target, left_out in fits
+    ]
+    if "forest" in learners:
+        fitted["forest"] = forest.fit_forests(design, fits, tuning.tree_depth)
+    if "hinge" in learners:
+        fitted["hinge"] = hinge.fit_splines(design, fits, tuning.max_hinge_terms)
+    return fitted
+
+
+def _blend(products: np.ndarray, fallback: list[float]) -> Blend:
+    """Weights by non-negative least squares, scaled to sum to 1; `fallback` where that does not decide them."""
+    coefficients = non_negative_least_squares(products[:-1, :-1], products[-1, :-1])
+    differ = any(_independent(products, pair) for pair in itertools.combinations(range(len(coefficients)), 2))
+    weights = (coefficients / coefficients.sum()).tolist() if differ and coefficients.any() else fallback
+
+    def risk(mix: Sequence[float]) -> float:
+        contrast = np.append(mix, -1)
+        return max(float(contrast @ products @ contrast), 0.0)
+
+    return Blend(weights, list(map(risk, np.eye(len(weights)))), risk(weights))
+
+
+def _independent(gram: np.ndarray, subset: Sequence[int]) -> bool:
+    part = gram[np.ix_(subset, subset)]
+    return np.linalg.det(part) > COLLINEAR * part.diagonal().prod()

@@ -1,4 +1,4 @@
-"""A random forest grown from histograms, one level of all trees per Spark pass.
+"""Random forests for many models at once, grown from histograms, one level of all trees per aggregation.
 
 Each tree learns from a random half of the folds instead of a bootstrap sample. The trees that never saw a
 fold are then a forest of the other nine, so a single forest predicts every row out of fold.
@@ -7,14 +7,15 @@ fold are then a forest of the other nine, so a single forest predicts every row
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staywise.learners.design import FOLDS, Rows, Target
-from staywise.learners.learner import Learner, Mean
-from staywise.learners.profile import Profile
-from staywise.learners.quantiles import SHARES, FoldQuantiles
-from staywise.learners.training import Statistics
+from staywise.learners.design import ALL_ROWS, FOLDS, SHARES, Design, Fit
+from staywise.learners.sums import blocks_by, to_arrays, to_matrix
 
 TREES = 32
 MIN_LEAF = 5
@@ -22,6 +23,14 @@ BINS = len(SHARES) + 1
 CANDIDATE_SHARE = 0.25
 SEED = 20_240_611
 
+# Node 1 is the root, node n has the children 2n and 2n + 1, and a value above the threshold goes to the second.
+PARAMETERS = "array<struct<depth: int, predictors: array<int>, thresholds: array<double>, leaves: array<double>>>"
+PREDICTION = """aggregate({model}, 0D, (votes, tree) -> votes + tree.leaves[aggregate(
+    sequence(1, tree.depth),
+    1,
+    (node, level) -> 2 * node + int({x}[tree.predictors[node]] > tree.thresholds[node]),
+    node -> node - size(tree.leaves))]) / size({model})"""
+
 
 def tree_folds() -> np.ndarray:
     """Which folds each tree learns from. Trees come in complementary pairs, so half of them miss any fold."""
@@ -29,95 +38,129 @@ def tree_folds() -> np.ndarray:
     return np.vstack([halves, ~halves])
 
 
-class Forest(Learner):
-    """Regression trees; for a yes/no target the mean in a leaf is a probability.
+def fit_forests(design: Design, fits: Sequence[Fit], depth: int) -> list[list[dict] | None]:
+    """Each fit's `PARAMETERS`: the regression trees that never saw its fold, or None if there are none.
 
-    Trees grow to `max_depth` at every size of sample, or until no node can be split into two of `MIN_LEAF` rows.
-    A tree bins the predictors at the quantiles of one of its own folds, and draws its candidates without a look
-    at the data, so nothing in it depends on the other folds. `levels[depth]` holds, per tree and node, the
-    predictor to test and the last bin that goes left.
+    For a yes/no target the mean in a leaf is a probability. Trees grow to `depth` at every size of sample. Every
+    node draws its own candidate predictors, without a look at the data, and takes the best split of one of them.
     """
-
-    def __init__(self, profile: Profile, quantiles: FoldQuantiles, target: Target, max_depth: int):
-        super().__init__(profile, target)
-        self.quantiles = quantiles
-        self.folds = tree_folds()
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
-        self.leaves = np.full((TREES, 1), np.nan)
-        random = np.random.default_rng(SEED)
-        self.binning_fold = (random.uniform(1, 2, self.folds.shape) * (self.folds & quantiles.filled)).argmax(1)
-        others = np.flatnonzero(np.array(profile.columns[: profile.width]) != target.name)
-        shuffled = random.permuted(np.tile(others, (max_depth, TREES, 1)), axis=2)
-        self.candidates = shuffled[:, :, : math.ceil(CANDIDATE_SHARE * len(others))].astype(np.int16)
-        self.done = self.candidates.size == 0
-
-    def measure(self, rows: Rows) -> Statistics:
-        """Rows and summed target per tree, candidate predictor, node and bin."""
-        y = rows[self.target.name]
-        candidates = self.candidates[len(self.levels)]
-        shape = (candidates.shape[1], self.leaves.shape[1], BINS)
-        offsets = np.arange(shape[0])[:, None] * shape[1] * BINS
-        size = math.prod(shape)
-        counts, sums = np.empty((2, TREES, size))
-        for tree, folds in enumerate(self.folds):
-            own, binned = np.flatnonzero(folds[rows.fold]), self._binned(tree, rows)
-            slots = offsets + BINS * self._nodes(tree, binned, own)
-            slots += binned[candidates[tree]].take(own, axis=1)
-            counts[tree] = np.bincount(slots.ravel(), minlength=size)
-            sums[tree] = np.bincount(slots.ravel(), np.tile(y[own], shape[0]), minlength=size)
-        return counts.reshape(TREES, *shape), sums.reshape(TREES, *shape)
-
-    def advance(self, counts: np.ndarray, sums: np.ndarray) -> dict[str, object]:
-        """Give every node the split that lowers squared error most, or send all of its rows left."""
-        left_n, left_sum = (
-            part.cumsum(3).transpose(0, 2, 1, 3).reshape(*self.leaves.shape, -1) for part in (counts, sums)
-        )
-        right_n = left_n[:, :, -1:] - left_n
-        right_sum = left_sum[:, :, -1:] - left_sum
-        quality = left_sum**2 / np.maximum(left_n, 1) + right_sum**2 / np.maximum(right_n, 1)
-        allowed = (left_n >= MIN_LEAF) & (right_n >= MIN_LEAF)
-        best = np.where(allowed.any(2), np.where(allowed, quality, -1).argmax(2), BINS - 1)[:, :, None]
-
-        def children(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-            return np.concatenate([np.take_along_axis(side, best, 2) for side in (left, right)], 2).reshape(TREES, -1)
-
-        n = children(left_n, right_n)
-        total = children(left_sum, right_sum)
-        candidate, last_bin = np.divmod(best[:, :, 0], BINS)
-        predictor = np.take_along_axis(self.candidates[len(self.levels)], candidate, 1)
-        levels = [*self.levels, (predictor, last_bin.astype(np.uint8))]
-        leaves = np.divide(total, n, out=np.full(n.shape, np.nan), where=n > 0)
-        done = len(levels) == len(self.candidates) or n.max() < 2 * MIN_LEAF
-        return {"levels": levels, "leaves": leaves, "done": done}
-
-    def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
-        """Only trees that never saw a row vote on it; without any, the mean stands in.
-
-        This is so whatever `held_out` says: trees recall their own rows, so their votes would shrink the
-        residuals and with them the standard errors of the effects.
-        """
-        total, votes = np.zeros((2, len(rows.ids)))
-        for tree in np.flatnonzero(~np.isnan(self.leaves[:, 0])):
-            unseen = np.flatnonzero(~self.folds[tree][rows.fold])
-            total[unseen] += self.leaves[tree][self._nodes(tree, self._binned(tree, rows), unseen)]
-            votes[unseen] += 1
-        return np.divide(total, votes, out=Mean(self.profile, self.target).predict(rows, held_out), where=votes > 0)
-
-    def _nodes(self, tree: int, binned: np.ndarray, own: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(own), np.intp)
-        for predictor, last_bin in self.levels:
-            line_starts = predictor[tree].astype(np.intp) * binned.shape[1]
-            node = 2 * node + (binned.take(line_starts[node] + own) > last_bin[tree][node])
-        return node
-
-    def _binned(self, tree: int, rows: Rows) -> np.ndarray:
-        fold = self.binning_fold[tree]
-
-        def compute() -> np.ndarray:
-            edges = self.quantiles.values[fold].copy()
-            # A value that fills several quantiles, like either value of a flag, gets a bin to itself.
-            repeats = np.pad(edges[:-1] == edges[1:], ((0, 1), (0, 0)))
-            edges[repeats] = np.nextafter(edges[repeats], -np.inf)
-            return sum((rows.values[: self.profile.width] > edge[:, None]).view(np.uint8) for edge in edges)
-
-        return rows.shared(f"bins of fold {fold}", compute)
+    models = design.fits()
+    edges = {sample: _bin_edges(design, sample) for sample in design.samples}
+    predictors = np.zeros((len(models), TREES, 2**depth), np.int32)
+    thresholds = np.full(predictors.shape, np.inf)
+    sizes, means = np.full((2, len(models), TREES, 1), np.nan)
+    for level in range(depth):
+        wanted = ~(sizes < 2 * MIN_LEAF)
+        sizes, means = np.zeros((len(models), TREES, 2 << level)), means.repeat(2, axis=2)
+        if not wanted.any():
+            continue
+        histograms = node_histograms(design, edges, predictors, thresholds, wanted)
+        splits = map(np.asarray, best_splits(histograms).toArrow().columns)
+        model, tree, node, n, total, predictor, last_bin, left_n, left_total = splits
+        predictors[model, tree, 2**level + node] = predictor
+        of_models = np.stack([edges[each.sample] for each in models])
+        thresholds[model, tree, 2**level + node] = of_models[model, tree, last_bin, predictor]
+        for child, own_n, own_total in ((2 * node, left_n, left_total), (2 * node + 1, n - left_n, total - left_total)):
+            sizes[model, tree, child], means[model, tree, child] = own_n, own_total / np.maximum(own_n, 1)
+
+    seen, numbers = np.insert(tree_folds(), ALL_ROWS, False, axis=1), {model: at for at, model in enumerate(models)}
+
+    def trees(fit: Fit) -> list[dict]:
+        model = numbers[fit._replace(left_out=ALL_ROWS)]
+        arrays = {"predictors": predictors[model], "thresholds": thresholds[model], "leaves": means[model]}
+        voters = np.flatnonzero(~seen[:, fit.left_out] & ~np.isnan(means[model, :, 0]))
+        return [{"depth": depth} | {name: array[tree] for name, array in arrays.items()} for tree in voters]
+
+    return [trees(fit) or None for fit in fits]
+
+
+def node_histograms(
+    design: Design, edges: dict[int, np.ndarray], predictors: np.ndarray, thresholds: np.ndarray, wanted: np.ndarray
+) -> DataFrame:
+    """Each task's `counts` of rows and `totals` of the target up to every bin, for the `wanted` nodes of a level.
+
+    There is a row per `model`, `tree`, `node`, counted within the level, and candidate `predictor`.
+    """
+    n_nodes, folds = wanted.shape[2], tree_folds()
+    models = [(fit.sample, design.place(fit.target), _candidates(design, fit, n_nodes)) for fit in design.fits()]
+
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        histograms = [np.zeros((2, *candidates.shape, BINS)) for _, _, candidates in models]
+        for sample, block in blocks_by("sample", batches):
+            values, fold = to_matrix(block["x"]), block["fold"].to_numpy()
+            binnings, binning_of_tree = np.unique(edges[sample], axis=0, return_inverse=True)
+            binned = [sum((values[:, : len(edge)] > edge).view(np.uint8) for edge in own[:-1]) for own in binnings]
+            for model, (owner, place, candidates) in enumerate(models):
+                for tree in range(TREES if owner == sample else 0):
+                    rows = np.flatnonzero(folds[tree, fold])
+                    node = _descend(values, rows, predictors[model, tree], thresholds[model, tree], n_nodes)
+                    bins = binned[binning_of_tree[tree]]
+                    histograms[model][:, tree] += _histogram(bins, rows, node, candidates[tree], values[rows, place])
+        for model, (counts, totals) in enumerate(histogram.cumsum(axis=-1) for histogram in histograms):
+            cells = np.nonzero((counts[..., -1] > 0) & wanted[model, :, :, None])
+            keys = [np.full(len(cells[0]), model), *cells[:2], models[model][2][cells]]
+            columns = [*(key.astype(np.int32) for key in keys), to_arrays(counts[cells]), to_arrays(totals[cells])]
+            yield pa.record_batch(columns, ["model", "tree", "node", "predictor", "counts", "totals"])
+
+    schema = "model int, tree int, node int, predictor int, counts array<double>, totals array<double>"
+    return design.rows.mapInArrow(tally, schema)
+
+
+def best_splits(histograms: DataFrame) -> DataFrame:
+    """For each node, with `n` rows and their `total`, the split that lowers the squared error most.
+
+    The rows up to `last_bin` of `predictor` go left. If no split leaves `MIN_LEAF` rows on both sides, all do.
+    """
+    n, total = f"n{BINS - 1}", f"total{BINS - 1}"
+
+    def split(last: int) -> str:
+        allowed = f"n{last} >= {MIN_LEAF}D AND {n} - n{last} >= {MIN_LEAF}D"
+        quality = f"pow(total{last}, 2D) / n{last} + pow({total} - total{last}, 2D) / ({n} - n{last})"
+        rank = f"if({allowed}, {quality}, -2D)" if last < BINS - 1 else "-1D"
+        return f"({rank} AS quality, predictor, {last} AS last_bin, n{last} AS left_n, total{last} AS left_total)"
+
+    sums = [f"sum(counts[{last}]) AS n{last}" for last in range(BINS)]
+    sums += [f"sum(totals[{last}]) AS total{last}" for last in range(BINS)]
+    best = F.expr(f"max(greatest({', '.join(map(split, range(BINS)))})) AS best")
+    return (
+        histograms.groupBy("model", "tree", "node", "predictor")
+        .agg(*map(F.expr, sums))
+        .groupBy("model", "tree", "node")
+        .agg(F.expr(f"max({n}) AS n"), F.expr(f"max({total}) AS total"), best)
+        .selectExpr("* EXCEPT (best)", "best.* EXCEPT (quality)")
+    )
+
+
+def _bin_edges(design: Design, sample: int) -> np.ndarray:
+    """Upper edges by tree, bin and predictor: the quantiles of one of the tree's own folds, and so of no other."""
+    eligible = tree_folds() & design.filled_folds(sample)
+    edges = design.quantiles()[sample, (np.random.default_rng(SEED).uniform(1, 2, eligible.shape) * eligible).argmax(1)]
+    edges = np.insert(edges, BINS - 1, np.inf, axis=1)
+    # A value that fills several quantiles, like either value of a flag, gets a bin to itself.
+    return np.where(edges == np.roll(edges, -1, axis=1), np.nextafter(edges, -np.inf), edges)
+
+
+def _candidates(design: Design, fit: Fit, n_nodes: int) -> np.ndarray:
+    """The places of the predictors that each tree may split on at each node of a level."""
+    others = [design.columns.index(name) for name in design.samples[fit.sample].predictors if name != fit.target.name]
+    listed = np.tile(np.array(others, np.int16), (TREES, n_nodes, 1))
+    shuffled = np.random.default_rng([SEED, n_nodes]).permuted(listed, axis=2)
+    return shuffled[:, :, : math.ceil(CANDIDATE_SHARE * len(others))]
+
+
+def _descend(
+    values: np.ndarray, rows: np.ndarray, predictors: np.ndarray, thresholds: np.ndarray, n_nodes: int
+) -> np.ndarray:
+    """The node that each of the rows reaches in a tree's level of `n_nodes`, counted within that level."""
+    node = np.ones(len(rows), np.intp)
+    for _ in range(n_nodes.bit_length() - 1):
+        node = 2 * node + (values.take(rows * values.shape[1] + predictors[node]) > thresholds[node])
+    return node - n_nodes
+
+
+def _histogram(bins: np.ndarray, rows: np.ndarray, node: np.ndarray, candidates: np.ndarray, y: np.ndarray) -> list:
+    """The number of rows and their summed `y`, each by node, candidate and bin."""
+    slots = BINS * np.arange(candidates.size).reshape(candidates.shape)
+    slots = (slots[node] + bins.take(candidates[node] + bins.shape[1] * rows[:, None])).ravel()
+    sums = (np.bincount(slots, weights, BINS * candidates.size) for weights in (None, y.repeat(candidates.shape[1])))
+    return [each.reshape(*candidates.shape, BINS) for each in sums]

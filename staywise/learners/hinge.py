@@ -1,79 +1,85 @@
-"""Adaptive piecewise-linear splines (after Friedman, 1991), additive and learned in one Spark pass."""
+"""Adaptive piecewise-linear splines (after Friedman, 1991), additive and learned from one aggregation."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from staywise.learners.design import FOLDS, Rows, Target
-from staywise.learners.learner import Learner, fold_products, linear_scores
-from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile
-from staywise.learners.quantiles import SHARES, FoldQuantiles
-from staywise.learners.training import Fit, Statistics
+from staywise.learners.design import FOLDS, SHARES, Design, Fit
+from staywise.learners.sums import gram_matrices
+from staywise.session import literal_table
 
 # The quantiles at which a predictor may bend. Each hinge opens toward its own tail.
 KNOT_SHARES = np.array([1, 2, 4, 6, 7]) / 8
 # Choosing a term from the data costs one degree of freedom on top of its coefficient.
 COST_PER_TERM = 2
 
+_TERMS = "array<struct<place: int, knot: double, direction: double, lowest: double>>"
+_VALUE = "greatest(term.direction * ({x}[term.place] - term.knot), term.lowest)"
+PARAMETERS = f"struct<terms: {_TERMS}, weights: array<double>>"
+PREDICTION = f"""aggregate(
+    zip_with({{model}}.terms, {{model}}.weights, (term, weight) -> weight * {_VALUE}),
+    0D,
+    (total, part) -> total + part,
+    total -> if(is_binary, least(greatest(total, 0D), 1D), total))"""
 
-class Basis:
-    """The candidate terms that given quantiles suggest: a constant, each predictor as it is, and its hinges."""
 
-    def __init__(self, name: str, quantiles: np.ndarray):
-        self.name = name
-        self.centre = quantiles[SHARES == 0.5].T
-        knots = quantiles[np.isin(SHARES, KNOT_SHARES)]
-        is_new = np.diff(knots, axis=0, prepend=-np.inf) > 0
-        # A line already fits a predictor that has two values.
-        place, self.bent = np.nonzero(is_new & (is_new.sum(0) > 2))
-        self.knot = knots[place, self.bent, None]
-        self.direction = np.where(KNOT_SHARES[place, None] < 0.5, -1, 1)
-        self.predictor = np.concatenate([np.arange(len(self.centre)), self.bent])
+class Term(NamedTuple):
+    """The distance of a column from a knot in one direction, but at least `lowest`: a hinge at 0, or else a line."""
 
-    def terms(self, rows: Rows) -> np.ndarray:
-        def compute() -> np.ndarray:
-            hinges = np.maximum(self.direction * (rows.values[self.bent] - self.knot), 0)
-            return np.vstack([np.ones(len(rows.ids)), rows.values[: len(self.centre)] - self.centre, hinges])
+    place: int
+    knot: float = 0.0
+    direction: float = 1.0
+    lowest: float = -math.inf
 
-        return rows.shared(self.name, compute)
 
+CONSTANT = Term(0, direction=0.0, lowest=1.0)
 
-class HingeSearch(Fit):
-    """Gathers the cross products of all candidate terms per fold, then selects terms for every target.
 
-    The cross products hold all that least squares needs, so the forward search never returns to the rows. A
-    training set that leaves out an even fold takes its knots from the odd folds, and the other way round: two
-    bases then serve all training sets, and none has seen the fold that it predicts. The search ends when another
-    term no longer pays, or earlier at `max_terms` if that is given.
-    """
+def fit_splines(design: Design, fits: Sequence[Fit], max_terms: int | None) -> list[dict | None]:
+    """Each fit's `PARAMETERS`, or None if it has no rows. Yes/no predictions are kept within 0 and 1.
 
-    def __init__(self, profile: Profile, quantiles: FoldQuantiles, targets: Sequence[Target], max_terms: int | None):
-        self.sample = profile.sample
-        self.profile = profile
-        self.targets = list(targets)
-        self.max_terms = max_terms
-        self.bases = [Basis(f"hinges {half}", quantiles.pooled(np.arange(FOLDS) % 2 != half)) for half in range(2)]
-        self.coefficients: dict[str, list[np.ndarray]] = {}
-
-    def measure(self, rows: Rows) -> Statistics:
-        observed = [rows[target.name] for target in self.targets]
-        return tuple(fold_products(np.vstack([basis.terms(rows), *observed]), rows.fold) for basis in self.bases)
-
-    def advance(self, *products_by_basis: np.ndarray) -> dict[str, object]:
-        """A target's coefficients are one line per training set for each basis, zero for the basis not in use."""
-        shapes = [(FOLDS + 1, 1 + len(basis.predictor)) for basis in self.bases]
-        coefficients = {target.name: list(map(np.zeros, shapes)) for target in self.targets}
-        for kept in TRAINING_SETS[self.profile.count > 0]:
-            half = kept % 2
-            products, terms = products_by_basis[half][np.arange(FOLDS) != kept].sum(0), shapes[half][1]
-            for place, target in enumerate(self.targets, start=terms):
-                allowed = np.concatenate([[False], self.profile.usable(target)[kept, self.bases[half].predictor]])
-                coefficients[target.name][half][kept] = _forward_selection(
-                    products[:terms, :terms], products[place, :terms], products[place, place], allowed, self.max_terms
-                )
-        return {"coefficients": coefficients, "done": True}
+    Spark evaluates all candidate terms and sums their products with each other and with the targets, per fold.
+    That is all that least squares needs, so the forward search never returns to the rows. A fit that leaves out an
+    even fold takes its knots from the odd folds, and the other way round: two bases then serve all fits of a
+    sample, and none has seen the fold that it predicts. The search ends when another term no longer pays, or
+    earlier at `max_terms` if that is given.
+    """
+    bases = {(sample, half): candidate_terms(design, sample, half) for sample in design.samples for half in (0, 1)}
+    observed = {number: [Term(design.place(each)) for each in own.targets] for number, own in design.samples.items()}
+    listed = [(sample, half, terms + observed[sample]) for (sample, half), terms in bases.items()]
+    table = literal_table(design.spark, listed, f"sample int, half int, terms {_TERMS}")
+    columns = design.rows.join(F.broadcast(table), "sample").selectExpr(
+        f"(2 * sample + half) * {FOLDS} + fold AS part", f"transform(terms, term -> {_VALUE.format(x='x')}) AS terms"
+    )
+    grams = gram_matrices(columns, "part", "terms")
+
+    def spline(fit: Fit) -> dict:
+        sample, target, left_out = fit
+        terms, first_part = bases[sample, left_out % 2], (2 * sample + left_out % 2) * FOLDS
+        gram = sum(grams.get(first_part + fold, 0) for fold in range(FOLDS) if fold != left_out)
+        size, y = len(terms), len(terms) + design.samples[sample].targets.index(target)
+        allowed = np.append(False, design.usable(fit)[[term.place for term in terms[1:]]])
+        weights = _forward_selection(gram[:size, :size], gram[y, :size], gram[y, y], allowed, max_terms)
+        return {"terms": [terms[place] for place in np.flatnonzero(weights)], "weights": weights[weights != 0]}
+
+    return [spline(fit) if design.count[fit.sample, fit.left_out] else None for fit in fits]
+
+
+def candidate_terms(design: Design, sample: int, half: int) -> list[Term]:
+    """The constant, each predictor as it is, and its hinges at the median quantiles of the other half's folds."""
+    others = design.quantiles()[sample, design.filled_folds(sample) & (np.arange(FOLDS) % 2 != half)]
+    quantiles = np.quantile(others, 0.5, axis=0, method="lower") if len(others) else np.zeros(others.shape[1:])
+    knots = quantiles[np.isin(SHARES, KNOT_SHARES)]
+    is_new = np.diff(knots, axis=0, prepend=-np.inf) > 0
+    # A line already fits a predictor that has two values.
+    bends = np.argwhere(is_new & (is_new.sum(axis=0) > 2)).tolist()
+    hinges = [Term(place, knots[rank, place], -1.0 if KNOT_SHARES[rank] < 0.5 else 1.0, 0.0) for rank, place in bends]
+    return [CONSTANT, *(Term(*line) for line in enumerate(quantiles[SHARES == 0.5][0])), *hinges]
 
 
 def _forward_selection(
@@ -106,20 +112,3 @@ def _forward_selection(
     coefficients = np.zeros(len(gram))
     coefficients[chosen] = np.linalg.solve(gram[np.ix_(chosen, chosen)], with_target[chosen])
     return coefficients
-
-
-class Hinge(Learner):
-    """One target's spline from a `HingeSearch`. For a yes/no target, predictions are kept within 0 and 1."""
-
-    done = True
-
-    def __init__(self, search: HingeSearch, target: Target):
-        super().__init__(search.profile, target)
-        self.search = search
-
-    def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
-        fit = rows.fold if held_out else ALL_ROWS
-        parts = zip(self.search.coefficients[self.target.name], self.search.bases[: 2 if held_out else 1])
-        fitted = sum(linear_scores(coefficients, basis.terms(rows), fit) for coefficients, basis in parts)
-        fitted = np.where(self.profile.count[fit] > 0, fitted, np.nan)
-        return fitted.clip(0, 1) if self.target.binary else fitted

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
-from staywise.learners.design import FOLDS, Rows, Target
-from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile
+from staywise.learners.design import Design, Fit
 from staywise.learners.regression import Regression
-from staywise.learners.training import Fit, Statistics
 
 # Candidate penalties, in standard errors of the gradient of a predictor that is pure noise.
 PENALTY_STEPS = np.geomspace(6.0, 0.1, 12)
@@ -25,17 +25,15 @@ LEAST_GAIN = 1e-9
 class Lasso(Regression):
     """Mean loss plus a penalty times the sum of absolute slopes.
 
-    `penalties` has one line of candidates per fit. The first pass settles on one of them by generalised
+    `penalties` has one line of candidates per fit. The first step settles on one of them by generalised
     cross-validation, which needs only the fit's own training rows.
     """
 
     tolerance = 1e-6
 
-    def __init__(
-        self, profile: Profile, target: Target, sets: np.ndarray = TRAINING_SETS, penalties: np.ndarray | None = None
-    ):
-        super().__init__(profile, target, sets)
-        self.penalties = candidate_penalties(profile, target)[self.sets] if penalties is None else penalties
+    def __init__(self, design: Design, fits: Sequence[Fit]):
+        super().__init__(design, fits)
+        self.penalties = np.outer(design.spread[self.targets] / np.sqrt(np.maximum(self.n, 1)), PENALTY_STEPS)
 
     def penalty(self, fits: np.ndarray) -> np.ndarray:
         return (self._thresholds(fits)[:, :, 0] * np.abs(self.beta[fits])).sum(1)
@@ -45,35 +43,29 @@ class Lasso(Regression):
         beta, thresholds = self.beta[fits, :, None], self._thresholds(fits)
         step = shrinkage_steps(self.beta[fits], gradient, hessian, thresholds)
         change = step * (gradient[:, :, None] + hessian @ step / 2) + thresholds * (np.abs(beta + step) - np.abs(beta))
-        return step[:, :, 0] * (-change.sum(1) > LEAST_GAIN * self.profile.count[self.sets[fits], None])
+        return step[:, :, 0] * (-change.sum(1) > LEAST_GAIN * self.n[fits, None])
 
-    def advance(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> dict[str, object]:
+    def advance(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> None:
         if self.penalties.shape[1] > 1:
-            chosen = np.zeros(len(self.sets), int)
+            chosen = np.zeros(len(self.fits), int)
             chosen[self.open] = self._best_candidates(loss, gradient, hessian)
             self.penalties = np.take_along_axis(self.penalties, chosen[:, None], axis=1)
-        return super().advance(loss, gradient, hessian) | {"penalties": self.penalties}
+        super().advance(loss, gradient, hessian)
 
     def _thresholds(self, fits: np.ndarray) -> np.ndarray:
-        summed = self.profile.count[self.sets[fits], None] * self.penalties[fits]
-        return self.spread[fits, :, None] * summed[:, None, :]
+        is_slope = np.arange(1 + self.design.width) > 0
+        return is_slope[:, None] * (self.n[fits, None] * self.penalties[fits])[:, None, :]
 
     def _best_candidates(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """Around the intercept-only model, both losses are least-squares problems with a known total."""
         steps = shrinkage_steps(self.beta[self.open], gradient, hessian, self._thresholds(self.open))
-        n = self.profile.count[self.sets[self.open], None]
-        total = n / 2 if self.target.binary else loss[:, None]
+        n = self.n[self.open, None]
+        total = np.where(self.binary[self.open, None], n / 2, loss[:, None])
         residual = total + (steps * (gradient[:, :, None] + hessian @ steps / 2)).sum(1)
         terms = 1 + np.count_nonzero(steps[:, 1:], axis=1)
         return np.argmin(np.abs(residual) / np.maximum(1 - terms / n, 1e-9) ** 2, axis=1)
 
 
-def candidate_penalties(profile: Profile, target: Target) -> np.ndarray:
-    """Per training set, descending penalties around the level at which noise starts to enter the model."""
-    variance = profile.variance[:, profile.columns.index(target.name)]
-    return np.sqrt(variance / np.maximum(profile.count, 1))[:, None] * PENALTY_STEPS
-
-
 def shrinkage_steps(beta: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Solve L1-penalised quadratics by alternating a ridge solution with soft thresholding (ADMM; Boyd et al., 2011).
 
@@ -97,24 +89,3 @@ def shrinkage_steps(beta: np.ndarray, gradient: np.ndarray, hessian: np.ndarray,
         if (np.abs(change) <= negligible).all():
             return sparse - start
     raise ArithmeticError(f"a lasso step did not converge in {MAX_SHRINKAGE_STEPS} iterations")
-
-
-class CrossValidatedLasso(Fit):
-    """Picks the penalty with the lowest held-out loss. Train `path`, one lasso per candidate, before this."""
-
-    def __init__(self, profile: Profile, target: Target):
-        self.sample = profile.sample
-        self.candidates = candidate_penalties(profile, target)[ALL_ROWS]
-        self.path = [Lasso(profile, target, penalties=np.full((FOLDS + 1, 1), value)) for value in self.candidates]
-        self.penalty, self.coefficients = None, None
-
-    def measure(self, rows: Rows) -> Statistics:
-        held_out = rows.fold == TRAINING_SETS[:, None]
-        return (np.array([lasso.losses(rows, TRAINING_SETS)[1][held_out].sum() for lasso in self.path]),)
-
-    def advance(self, held_out_loss: np.ndarray) -> dict[str, object]:
-        best = held_out_loss.argmin()
-        profile = self.path[best].profile
-        intercept, *slopes = self.path[best].beta[ALL_ROWS]
-        at_the_means = intercept + profile.in_standard_units(profile.mean) @ slopes
-        return {"penalty": float(self.candidates[best]), "coefficients": [at_the_means, *slopes], "done": True}

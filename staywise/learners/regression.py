@@ -1,44 +1,89 @@
-"""Penalised linear and logistic regression by Newton's method, one Spark pass per step."""
+"""Penalised linear and logistic regression by Newton's method. One aggregation takes a step of all fits."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staywise.learners.design import Design, Fit
+from staywise.learners.sums import array_sum, blocks_by, symmetric, to_arrays, to_matrix
+
+MAX_STEPS = 100
 
-from staywise.learners.design import FOLDS, Rows, Target
-from staywise.learners.learner import Learner, fold_products, linear_scores
-from staywise.learners.profile import ALL_ROWS, TRAINING_SETS, Profile
-from staywise.learners.training import Fit, Statistics
+PARAMETERS = "struct<intercept: double, slopes: array<double>, centres: array<double>>"
+PREDICTION = """aggregate(
+    transform({model}.slopes, (slope, i) -> slope * ({x}[i] - {model}.centres[i])),
+    {model}.intercept,
+    (score, term) -> score + term,
+    score -> if(is_binary, 1 / (1 + exp(-score)), score))"""
 
 
-class Regression(Learner):
-    """A batch of fits of one target: fit `i` learns from training set `sets[i]`.
+def derivatives(design: Design, fits: Sequence[Fit], beta: np.ndarray) -> DataFrame:
+    """For the `fit` at each place of `fits`: its summed `loss`, `gradient` and `hessian`, as an upper triangle.
 
-    `beta[i]` holds its intercept and its slopes on the sample's standardised predictors. A predictor that is
-    constant in a training set keeps slope 0 there, and a constant target is predicted as that constant.
-    `open` lists the fits that have not converged yet.
+    `beta` has each fit's intercept and its slopes on the predictors, standardised over its own training set. The
+    loss is the log loss of a yes/no target, and else half the squared error.
+    """
+    width, centres = design.width, design.mean[:, :, : design.width]
+    scales = np.where(design.spread > 0, design.spread, np.inf)[:, :, :width]
+    by_training_set = defaultdict(dict)
+    for number, (sample, target, left_out) in enumerate(fits):
+        by_training_set[sample].setdefault(left_out, []).append((number, design.place(target), target.binary))
+
+    def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        met, loss = np.zeros(len(beta), bool), np.zeros(len(beta))
+        gradient, hessian = np.zeros(beta.shape), np.zeros((*beta.shape, 1 + width))
+        for sample, block in blocks_by("sample", batches):
+            values, fold = to_matrix(block["x"]), block["fold"].to_numpy()
+            for left_out, own_fits in by_training_set[sample].items():
+                rows = values[fold != left_out]
+                z = np.insert((rows[:, :width] - centres[sample, left_out]) / scales[sample, left_out], 0, 1, axis=1)
+                for fit, place, binary in own_fits:
+                    score, y = z @ beta[fit], rows[:, place]
+                    fitted = (1 + np.tanh(score / 2)) / 2 if binary else score
+                    weighted = z * np.sqrt(fitted * (1 - fitted))[:, None] if binary else z
+                    loss[fit] += np.sum(np.logaddexp(0, score) - y * score if binary else (score - y) ** 2 / 2)
+                    gradient[fit] += (fitted - y) @ z
+                    hessian[fit] += weighted.T @ weighted
+                    met[fit] = True
+        arrays = {"gradient": to_arrays(gradient[met]), "hessian": to_arrays(hessian[met][:, *np.triu_indices(1 + width)])}
+        yield pa.record_batch({"fit": np.flatnonzero(met), "loss": loss[met]} | arrays)
+
+    rows = design.only((fit.sample, fit.target.name) for fit in fits).rows
+    parts = rows.mapInArrow(differentiate, "fit long, loss double, gradient array<double>, hessian array<double>")
+    return parts.groupBy("fit").agg(F.sum("loss").alias("loss"), array_sum("gradient"), array_sum("hessian"))
+
+
+class Regression:
+    """The coefficients of many fits while they are searched for. A subclass has the penalty.
+
+    A predictor that a fit cannot use keeps slope 0, and a constant target is predicted as that constant. `open`
+    has the places of the fits that have not converged yet.
     """
 
     # A fit is finished when its step changes the weighted mean square of the linear predictor by less.
     tolerance: float
 
-    def __init__(self, profile: Profile, target: Target, sets: np.ndarray = TRAINING_SETS):
-        super().__init__(profile, target)
-        self.sets = np.asarray(sets)
-        usable = profile.usable(target)[self.sets]
-        # Penalties apply to slopes per standard deviation of the fit's own training set.
-        spread = np.sqrt(profile.variance[self.sets, : profile.width]) / profile.scale
-        self.spread = np.pad(spread * usable, ((0, 0), (1, 0)))
-        self.free = np.pad(usable, ((0, 0), (1, 0)), constant_values=True)
-        self.null_model = ~(profile.varies(target.name)[self.sets] & usable.any(1))
-        self.open = np.flatnonzero(~self.null_model)
-        self.done = len(self.open) == 0
-
-        mean = np.nan_to_num(profile.mean_of(target.name)[self.sets])
-        share = mean.clip(1e-12, 1 - 1e-12)
+    def __init__(self, design: Design, fits: Sequence[Fit]):
+        self.design = design
+        self.fits = fits
+        self.targets = tuple(np.array([(fit.sample, fit.left_out, design.place(fit.target)) for fit in fits]).T)
+        self.n = design.count[self.targets[:2]]
+        self.binary = np.array([fit.target.binary for fit in fits])
+        self.free = np.insert(list(map(design.usable, fits)), 0, True, axis=1)
+        self.open = np.flatnonzero((design.spread[self.targets] > 0) & self.free[:, 1:].any(axis=1))
+
+        mean = design.mean[self.targets]
         self.beta = np.zeros(self.free.shape)
-        self.beta[:, 0] = np.log(share / (1 - share)) if target.binary else mean
+        with np.errstate(divide="ignore", invalid="ignore"):
+            self.beta[:, 0] = np.where(self.binary, np.log(mean / (1 - mean)), mean)
         self.accepted = self.beta.copy()
-        self.objective = np.full(len(self.sets), np.inf)
+        self.objective = np.full(len(fits), np.inf)
 
     def penalty(self, fits: np.ndarray) -> np.ndarray:
         """The penalty of the given fits at their current coefficients."""
@@ -48,76 +93,51 @@ class Regression(Learner):
         """The change that minimises the penalty plus the quadratic approximation of the loss."""
         raise NotImplementedError
 
-    def losses(self, rows: Rows, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per fit and row, the prediction and its loss: log loss, or half the squared error."""
-        score = self.beta[fits] @ self.profile.standardised(rows)
-        y = rows[self.target.name]
-        if not self.target.binary:
-            return score, (score - y) ** 2 / 2
-        score = score.clip(min=-700)
-        fitted = 1 / (1 + np.exp(-score))
-        return fitted, (1 - y) * score - np.log(fitted)
-
-    def derivatives(self, rows: Rows, fits: np.ndarray) -> Statistics:
-        """Summed loss, gradient and Hessian of each fit over its training rows."""
-        x = self.profile.standardised(rows)
-        training = rows.fold != self.sets[fits, None]
-        fitted, loss = self.losses(rows, fits)
-        hessians = self._hessians(rows, fits, fitted * (1 - fitted) if self.target.binary else np.ones_like(fitted))
-        free = self.free[fits]
-        gradients = (training * (fitted - rows[self.target.name])) @ x.T
-        return (training * loss).sum(1), gradients * free, hessians * (free[:, :, None] & free[:, None, :])
-
-    def _hessians(self, rows: Rows, fits: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """The exact Hessians. A linear fit, and a logistic one at its start, weighs all rows alike, and then the
-        folds' plain cross products serve every model of the sample."""
-        x = self.profile.standardised(rows)
-        sets = self.sets[fits, None]
-        if (weights == weights[:, :1]).all():
-            products = rows.shared("fold products", lambda: fold_products(x, rows.fold))
-            return np.tensordot(weights[:, :1] * (np.arange(FOLDS) != sets), products, axes=1)
-        return np.stack([_cross_products(x, own) for own in weights * (rows.fold != sets)])
-
-    def measure(self, rows: Rows) -> Statistics:
-        return self.derivatives(rows, self.open)
-
-    def advance(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> dict[str, object]:
+    def advance(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> None:
         """Step on from where the objective fell, and go halfway back from where it rose."""
         reached = loss + self.penalty(self.open)
         better = reached <= self.objective[self.open] * (1 + 1e-10)
-        improved = self.open[better]
-        overshot = self.open[~better]
-        beta = self.beta.copy()
-        accepted = self.accepted.copy()
-        objective = self.objective.copy()
-        beta[overshot] = (beta[overshot] + accepted[overshot]) / 2
-        accepted[improved] = beta[improved]
-        objective[improved] = reached[better]
+        improved, overshot = self.open[better], self.open[~better]
+        self.beta[overshot] = (self.beta[overshot] + self.accepted[overshot]) / 2
+        self.accepted[improved], self.objective[improved] = self.beta[improved], reached[better]
         step = self.step(improved, gradient[better], hessian[better])
-        beta[improved] += step
+        self.beta[improved] += step
 
-        size = np.einsum("fi,fij,fj->f", step, hessian[better], step) + ((self.spread[improved] * step) ** 2).sum(1)
+        size = np.einsum("fi,fij,fj->f", step, hessian[better], step) + (step[:, 1:] ** 2).sum(axis=1)
         # Squared error is exactly quadratic, so a linear fit needs a single step.
-        moving = self.target.binary & (size > self.tolerance * self.profile.count[self.sets[improved]])
-        still_open = np.union1d(overshot, improved[moving])
-        return {
-            "beta": beta,
-            "accepted": accepted,
-            "objective": objective,
-            "open": still_open,
-            "done": not len(still_open),
-        }
-
-    def predict(self, rows: Rows, held_out: bool = False) -> np.ndarray:
-        fit = np.searchsorted(self.sets, rows.fold if held_out else ALL_ROWS)
-        score = linear_scores(self.beta, self.profile.standardised(rows), fit)
-        fitted = 1 / (1 + np.exp(-score.clip(min=-700))) if self.target.binary else score
-        return np.where(self.null_model[fit], self.profile.mean_of(self.target.name)[self.sets[fit]], fitted)
-
+        moving = self.binary[improved] & (size > self.tolerance * self.n[improved])
+        self.open = np.union1d(overshot, improved[moving])
 
-def _cross_products(lines: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    weighted = lines * np.sqrt(weights)
-    return weighted @ weighted.T
+    def unpack(self, sums: pa.Table, fits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The `derivatives` of the given fits as arrays, with zeros for the predictors that they cannot use."""
+        free = self.free[fits]
+        hessian = symmetric(to_matrix(sums["hessian"])) * (free[:, :, None] & free[:, None, :])
+        return sums["loss"].to_numpy(), to_matrix(sums["gradient"]) * free, hessian
+
+    def per_unit(self, values: np.ndarray) -> np.ndarray:
+        """Slopes, or their errors, for the predictors' original units."""
+        spread = self.design.spread[self.targets[:2]][:, : self.design.width]
+        return values[:, 1:] / np.where(self.free[:, 1:], spread, np.inf)
+
+    def parameters(self) -> list[dict | None]:
+        """Each fit's `PARAMETERS`, or None if it had no rows."""
+        centres = self.design.mean[self.targets[:2]][:, : self.design.width]
+        models = zip(self.n, self.beta[:, 0], self.per_unit(self.beta), centres)
+        return [dict(zip(["intercept", "slopes", "centres"], model)) if n else None for n, *model in models]
+
+
+def minimise(design: Design, regressions: Sequence[Regression]) -> None:
+    """Take Newton steps until every fit has converged. Finished fits and samples drop out of the later scans."""
+    for _ in range(MAX_STEPS):
+        if not (pending := [regression for regression in regressions if len(regression.open)]):
+            return
+        fits = [regression.fits[place] for regression in pending for place in regression.open]
+        beta = np.vstack([regression.beta[regression.open] for regression in pending])
+        sums = derivatives(design, fits, beta).toArrow().sort_by("fit")
+        for regression in pending:
+            own, sums = sums[: len(regression.open)], sums[len(regression.open) :]
+            regression.advance(*regression.unpack(own, regression.open))
+    raise ArithmeticError(f"{len(fits)} regressions did not converge in {MAX_STEPS} steps")
 
 
 class Ridge(Regression):
@@ -130,35 +150,26 @@ class Ridge(Regression):
     tolerance = 1e-12
 
     def penalty(self, fits: np.ndarray) -> np.ndarray:
-        return ((self.spread[fits] * self.beta[fits]) ** 2).sum(1) / 2
-
-    def curvature(self, fits: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        """The Hessian of the penalised objective; dropped predictors get a 1 that keeps it invertible."""
-        diagonal = self.spread[fits] ** 2 + ~self.free[fits]
-        return hessian + diagonal[:, :, None] * np.eye(self.beta.shape[1])
+        return (self.beta[fits, 1:] ** 2).sum(axis=1) / 2
 
     def step(self, fits: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-        slope = gradient + self.spread[fits] ** 2 * self.beta[fits]
-        return -np.linalg.solve(self.curvature(fits, hessian), slope[:, :, None])[:, :, 0]
-
-
-class Slopes(Fit):
-    """Slopes of a finished `Ridge` per original unit, with standard errors from the inverse Hessian."""
-
-    def __init__(self, model: Ridge):
-        self.sample = model.sample
-        self.model = model
-        self.fit = np.flatnonzero(model.sets == ALL_ROWS)
-        self.done = bool(model.null_model[self.fit[0]])
-        self.estimates: dict[str, tuple[float, float]] = {}
-
-    def measure(self, rows: Rows) -> Statistics:
-        return self.model.derivatives(rows, self.fit)[2:]
-
-    def advance(self, hessian: np.ndarray) -> dict[str, object]:
-        model = self.model
-        fit = self.fit[0]
-        errors = np.sqrt(np.diag(np.linalg.inv(model.curvature(self.fit, hessian)[0])))
-        terms = zip(model.profile.columns, model.beta[fit, 1:], errors[1:], model.profile.scale, model.free[fit, 1:])
-        estimates = {name: (slope / scale, error / scale) for name, slope, error, scale, free in terms if free}
-        return {"estimates": estimates, "done": True}
+        slope = gradient + self.beta[fits] @ self._ridge()
+        return -np.linalg.solve(hessian + self._ridge(), slope[:, :, None])[:, :, 0]
+
+    def slopes_with_errors(self) -> list[dict[str, tuple[float, float]]]:
+        """Per finished fit and predictor in use, the slope per original unit and its standard error.
+
+        The errors come from the inverse Hessian of the objective. A constant target has no slopes.
+        """
+        errors = np.zeros(self.beta.shape)
+        if len(fits := np.flatnonzero(self.design.spread[self.targets] > 0)):
+            sums = derivatives(self.design, [self.fits[place] for place in fits], self.beta[fits]).toArrow()
+            hessian = self.unpack(sums.sort_by("fit"), fits)[2]
+            errors[fits] = np.sqrt(np.einsum("fii->fi", np.linalg.inv(hessian + self._ridge())))
+        return [
+            {name: (slope, error) for name, slope, error in zip(self.design.columns, *own) if error}
+            for own in zip(self.per_unit(self.beta), self.per_unit(errors))
+        ]
+
+    def _ridge(self) -> np.ndarray:
+        return np.diag([0.0] + [1.0] * self.design.width)

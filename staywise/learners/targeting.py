@@ -1,175 +1,125 @@
-"""The targeting step of targeted maximum likelihood estimation (van der Laan and Rubin, 2006).
+"""The targeting step of targeted maximum likelihood estimation (van der Laan and Rubin, 2006), in Spark SQL.
 
-Each arm of each effect has one fluctuation parameter, and one Spark pass advances the search for all of them.
+It works on a table of initial predictions. A row has an `effect`, numbered from 0, the arm `a` (0 or 1), the
+outcome `y`, the propensity `g`, the predicted outcomes `q1` and `q0` with and without treatment, and the number of
+units, `copies`, that it stands for. Each arm of each effect has one fluctuation parameter, and one aggregation
+gives the next Newton step for all of them.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from typing import NamedTuple
+from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.learners.design import Design, Rows, Sample
-from staywise.learners.ensemble import Ensemble
-from staywise.learners.profile import ALL_ROWS
-from staywise.learners.training import Fit, Statistics, train
-from staywise.session import literal_table
+from staywise.functions.stats import clip, double_array
+from staywise.session import materialize
 
 PROPENSITY_BOUNDS = (0.05, 0.95)
 OUTCOME_BOUNDS = (0.0005, 0.9995)
 
 # The search converges quadratically, so the error left after a step this small is about its square.
 STEP_TOLERANCE = 1e-6
-MAX_STEP = 4.0
-
-
-class Roles(NamedTuple):
-    """The columns of one effect: the arm (0 or 1), the outcome in [0, 1], the propensity, the initial outcome
-    predictions with and without treatment, and optionally the number of units that a row stands for."""
-
-    a: str
-    y: str
-    g: str
-    q1: str
-    q0: str
-    copies: str | None = None
+LONGEST_STEP = 4.0
+MAX_STEPS = 100
 
 
 @dataclass
 class _Search:
-    """Newton's method for one arm's fluctuation, kept inside the bracket that earlier passes established."""
+    """One arm's fluctuation, with its Newton steps kept inside the bracket that the earlier ones established."""
 
     epsilon: float = 0.0
     low: float = -math.inf
     high: float = math.inf
     done: bool = False
 
-    def advance(self, observed: float, unobserved: float, fitted: float, unfitted: float, slope: float) -> None:
-        if observed == 0 or unobserved == 0:
-            self.epsilon = math.inf if observed else -math.inf
-            self.done = True
+    def advance(self, step: float | None) -> None:
+        if step is None or math.isinf(step):
+            self.epsilon, self.done = step or 0.0, True
             return
-        # Matching the log odds of the weighted means is the score equation in a nearly linear form.
-        fitted = max(fitted, 1e-100)
-        unfitted = max(unfitted, 1e-100)
-        gap = math.log(observed / unobserved) - math.log(fitted / unfitted)
-        slope = max(slope * (1 / fitted + 1 / unfitted), 1e-100)
-        step = max(-MAX_STEP, min(gap / slope, MAX_STEP))
-        self.low, self.high = (self.epsilon, self.high) if gap > 0 else (self.low, self.epsilon)
+        step = max(-LONGEST_STEP, min(step, LONGEST_STEP))
+        self.low, self.high = (self.epsilon, self.high) if step > 0 else (self.low, self.epsilon)
         self.done = abs(step) < STEP_TOLERANCE or self.high - self.low < STEP_TOLERANCE**2
         inside = self.low <= self.epsilon + step <= self.high and abs(step) < 0.9 * (self.high - self.low)
         self.epsilon = self.epsilon + step if inside else (self.low + self.high) / 2
 
 
-class Targeting(Fit):
-    """An average treatment effect `psi` of `n` units, with its influence-curve standard error `se`.
+def check_bounds(bounds: tuple[float, float]) -> None:
+    if not 0 < bounds[0] <= bounds[1] < 1:
+        raise ValueError(f"propensity bounds must be in order and strictly between 0 and 1, not {bounds}")
+
+
+def on_unit_scale(predictions: DataFrame) -> DataFrame:
+    """Scale `y`, `q1` and `q0` by the range of each effect's `y`, which is added as `y_low` and `y_span`."""
+    ranges = predictions.groupBy("effect").agg(F.expr("min(y) AS y_low"), F.expr("max(y) - min(y) AS y_span"))
+    scaled = {name: F.expr(f"if(y_span > 0, ({name} - y_low) / y_span, 0D)") for name in ("y", "q1", "q0")}
+    return predictions.join(F.broadcast(ranges), "effect").withColumns(scaled)
+
 
-    Both stay None if an arm is empty or the outcome is constant.
+def targeted_effects(
+    predictions: DataFrame,
+    n_effects: int,
+    bounds: tuple[float, float] = PROPENSITY_BOUNDS,
+    aggregates: Sequence[Column] = (),
+) -> DataFrame:
+    """Per `effect` of `n` units, the average treatment effect `psi` and its influence-curve standard error `se`.
+
+    `y` must lie in [0, 1], and `g` is clipped to `bounds`. Both estimates are null if an arm is empty, the outcome
+    is constant or a prediction is null. Any other `aggregates` of an effect's rows are returned beside them.
     """
+    check_bounds(bounds)
+    limits = {"g": bounds, "q1": OUTCOME_BOUNDS, "q0": OUTCOME_BOUNDS}
+    units = materialize(predictions.withColumns({name: clip(name, own) for name, own in limits.items()}))
+    searches = [_Search() for _ in range(2 * n_effects)]
+    for _ in range(MAX_STEPS):
+        steps = dict(_newton_steps(units, [search.epsilon for search in searches]).collect())
+        for arm, step in steps.items():
+            if not searches[arm].done:
+                searches[arm].advance(step)
+        if all(searches[arm].done for arm in steps):
+            return _estimates(units, [search.epsilon for search in searches], aggregates)
+    raise ArithmeticError(f"the targeting step did not converge in {MAX_STEPS} steps")
+
+
+def _fluctuated(q: str, shift: str) -> str:
+    """The probability whose log odds exceed those of `q` by `shift`, which may be infinite."""
+    return f"{q} / ({q} + (1D - {q}) * exp(-{shift}))"
 
-    def __init__(self, sample: int, roles: Roles):
-        self.sample = sample
-        self.roles = roles
-        self.searches = [asdict(_Search()), asdict(_Search())]
-        self.n, self.psi, self.se = 0, None, None
-
-    def measure(self, rows: Rows) -> Statistics:
-        """Per arm the sums of its search, then the moments of the estimate and the outcome's extremes."""
-        a, y, g, q1, q0 = (rows[name] for name in self.roles[:5])
-        copies = rows[self.roles.copies] if self.roles.copies else np.ones(len(a))
-        g, q = g.clip(*PROPENSITY_BOUNDS), np.stack([q0, q1]).clip(*OUTCOME_BOUNDS)
-        h = 1 / np.stack([1 - g, g])
-        epsilon = np.array([[search["epsilon"]] for search in self.searches])
-        with np.errstate(over="ignore"):
-            fitted = q / (q + (1 - q) * np.exp(-epsilon * h))
-        weights = np.stack([1 - a, a]) * h
-        terms = (y, 1 - y, fitted, 1 - fitted, h * fitted * (1 - fitted))
-        residuals, contrast = weights * (y - fitted), fitted[1] - fitted[0]
-        influence = residuals[1] - residuals[0] + contrast
-        moments = np.stack([np.ones(len(a)), a, contrast, influence, influence**2]) @ copies
-        return np.stack([(weights * term) @ copies for term in terms], axis=1), moments, np.array([-y.min(), y.max()])
-
-    def combine(self, left: Statistics, right: Statistics) -> Statistics:
-        return left[0] + right[0], left[1] + right[1], np.maximum(left[2], right[2])
-
-    def advance(self, sums: np.ndarray, moments: np.ndarray, extremes: np.ndarray) -> dict[str, object]:
-        n, treated, contrast, influence, squares = moments.tolist()
-        if treated in (0, n) or extremes.sum() == 0:
-            return {"n": round(n), "done": True}
-        searches = [_Search(**state) for state in self.searches]
-        if all(search.done for search in searches):
-            variance = max(squares / n - (influence / n) ** 2, 0) / (n - 1)
-            return {"n": round(n), "psi": contrast / n, "se": math.sqrt(variance), "done": True}
-        for search, own in zip(searches, sums.tolist()):
-            if not search.done:
-                search.advance(*own)
-        return {"searches": list(map(asdict, searches))}
-
-
-class EffectModels(NamedTuple):
-    """The two fitted models behind one effect."""
-
-    outcome: Ensemble
-    propensity: Ensemble
-    held_out: bool
-
-    @property
-    def estimable(self) -> bool:
-        profile = self.outcome.profile
-        if self.held_out and not profile.spans_folds:
-            return False
-        return all(profile.varies(model.target.name)[ALL_ROWS] for model in (self.outcome, self.propensity))
-
-    @property
-    def roles(self) -> Roles:
-        """Effects with the same treatment or outcome share its columns, so each is stored once per stay."""
-        outcome, treatment = self.outcome.target.name, self.propensity.target.name
-        predicted = (f"{outcome} if {treatment} is {arm}" for arm in (1, 0))
-        return Roles(treatment, f"scaled {outcome}", f"chance of {treatment}", *predicted)
-
-    def initial_predictions(self, rows: Rows) -> dict[str, np.ndarray]:
-        outcome, treatment = self.outcome.target.name, self.propensity.target.name
-        low, high = self.outcome.profile.range_of(outcome)
-        unscaled = rows[outcome], *self.outcome.potential_outcomes(rows, treatment, self.held_out)
-        y, q1, q0 = ((values - low) / (high - low) for values in unscaled)
-        return dict(zip(self.roles, (rows[treatment], y, self.propensity.fitted(rows, self.held_out), q1, q0)))
-
-    def in_outcome_units(self, effect: Targeting) -> tuple[float, float]:
-        low, high = self.outcome.profile.range_of(self.outcome.target.name)
-        return effect.psi * (high - low), effect.se * (high - low)
-
-    def facts(self) -> tuple:
-        """The number of rows and of treated ones, the outcome's sum, the learners and their weights in both models."""
-        profile = self.outcome.profile
-        weights = [model.weights.tolist() if self.estimable else None for model in (self.outcome, self.propensity)]
-        treated, total = (profile.total_of(model.target.name) for model in (self.propensity, self.outcome))
-        return profile.size, round(treated), round(total, 6), list(self.outcome.members), *weights
-
-
-def target_models(design: Design, fitted: Sequence[Sequence[EffectModels]]) -> dict[EffectModels, tuple[float, float]]:
-    """The effect and its standard error for every estimable pair of models, which are given per sample."""
-    estimable = [[models for models in own if models.estimable] for own in fitted]
-
-    def predict(sample: int, rows: Rows) -> dict[str, np.ndarray]:
-        return {name: line for models in estimable[sample] for name, line in models.initial_predictions(rows).items()}
-
-    columns = [list(dict.fromkeys(name for models in own for name in models.roles if name)) for own in estimable]
-    effects = {models: Targeting(sample, models.roles) for sample, own in enumerate(estimable) for models in own}
-    if effects:
-        train(design.derive(columns, predict), list(effects.values()))
-    return {models: models.in_outcome_units(effect) for models, effect in effects.items()}
-
-
-def targeted_effects(predictions: DataFrame, n_effects: int) -> DataFrame:
-    """`effect`, `n`, `psi` and `se` from rows of an `effect`, numbered from 0, and columns named like `Roles`."""
-    units = predictions.withColumn("unit", F.xxhash64(*Roles._fields))
-    design = Design(units, "unit", [Sample(Roles._fields, (), f"effect = {effect}") for effect in range(n_effects)])
-    fits = [Targeting(effect, Roles(*Roles._fields)) for effect in range(n_effects)]
-    train(design, fits)
-    rows = [(fit.sample, fit.n, fit.psi, fit.se) for fit in fits if fit.n]
-    return literal_table(design.spark, rows, "effect int, n bigint, psi double, se double")
+
+def _newton_steps(units: DataFrame, epsilons: list[float]) -> DataFrame:
+    """The `step` of each `arm`, numbered 2 * effect + a. It is infinite if all of the arm's outcomes are 0 or all 1.
+
+    Matching the log odds of the weighted means of `y` and of the fit is the score equation in a nearly linear form.
+    """
+    arms = units.selectExpr("2 * effect + int(a) AS arm", "1D / if(a = 1, g, 1D - g) AS h", "if(a = 1, q1, q0) q", "*")
+    shifted = arms.withColumn("epsilon", double_array(epsilons)[F.col("arm")])
+    fitted = shifted.selectExpr("arm", "h", "y", "copies * h AS weight", f"{_fluctuated('q', 'epsilon * h')} AS p")
+    ones, zeros = (f"greatest(sum(weight * {share}), 1e-100)" for share in ("p", "(1D - p)"))
+    gap = f"ln(sum(weight * y) / sum(weight * (1D - y))) - ln({ones} / {zeros})"
+    slope = f"greatest(sum(weight * h * p * (1D - p)) * (1D / {ones} + 1D / {zeros}), 1e-100)"
+    step = f"CASE WHEN max(y) = 0 THEN double('-inf') WHEN min(y) = 1 THEN double('inf') ELSE ({gap}) / {slope} END"
+    return fitted.groupBy("arm").agg(F.expr(f"if(count(p) = count(*), {step}, NULL) AS step"))
+
+
+def _estimates(units: DataFrame, epsilons: list[float], aggregates: Sequence[Column]) -> DataFrame:
+    targeted = units.withColumn("epsilons", double_array(epsilons)).selectExpr(
+        "*",
+        f"{_fluctuated('q1', 'epsilons[2 * effect + 1] / g')} AS t1",
+        f"{_fluctuated('q0', 'epsilons[2 * effect] / (1D - g)')} AS t0",
+    )
+    influence = F.expr("if(a = 1, (y - t1) / g, (t0 - y) / (1D - g)) + (t1 - t0)")
+    estimable = "min(a) < max(a) AND min(y) < max(y) AND count(influence) = count(*)"
+    variance = "sum(copies * influence * influence) / sum(copies) - pow(sum(copies * influence) / sum(copies), 2)"
+    return (
+        targeted.withColumn("influence", influence)
+        .groupBy("effect")
+        .agg(
+            F.expr("sum(copies) AS n"),
+            F.expr(f"if({estimable}, sum(copies * (t1 - t0)) / sum(copies), NULL) AS psi"),
+            F.expr(f"if({estimable}, sqrt(greatest({variance}, 0) / (sum(copies) - 1)), NULL) AS se"),
+            *aggregates,
+        )
+    )

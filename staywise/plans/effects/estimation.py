@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,24 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.config import GridOutcome, StudyConfig
-from staywise.functions.stats import confidence_interval, normal_p_value
 from staywise.learners.design import Design, Sample, Target
-from staywise.learners.ensemble import Tuning, fit_ensembles
-from staywise.learners.targeting import EffectModels, target_models
+from staywise.learners.effects import ESTIMATE_SCHEMA, Effect, effect_estimates, fit_effect_models
+from staywise.learners.ensemble import Tuning
+from staywise.learners.targeting import PROPENSITY_BOUNDS
 from staywise.operators.encoding import fill_with_means
 from staywise.plans.analysis.cohorts import Cohort, analysis_for
 from staywise.plans.analysis.strata import EVERYONE, STRATUM, STRATUM_SCHEMA, Stratum, strata_of
 from staywise.plans.analysis.table import check_numeric_columns
-from staywise.session import literal_table
-from staywise.sources.schemas import fields
 from staywise.sources.tables import Tables
 
 EFFECT_KEY = ["cohort", "outcome", "treatment", *STRATUM]
 EFFECT_KEY_SCHEMA = f"cohort string, outcome string, treatment string, {STRATUM_SCHEMA}"
-_MODEL_SCHEMA = """
-    n bigint, n_treated bigint, outcome_total double,
-    learners array<string>, q_weights array<double>, g_weights array<double>"""
-EFFECT_SCHEMA = f"{EFFECT_KEY_SCHEMA}, psi double, se double, i_ci double, s_ci double, pvalue double, {_MODEL_SCHEMA}"
+EFFECT_SCHEMA = f"{EFFECT_KEY_SCHEMA}, {ESTIMATE_SCHEMA}"
 
 
 class Estimand(NamedTuple):
@@ -81,35 +75,40 @@ def model_stays(tables: Tables, cohort: Cohort, others: Sequence[str] = ()) -> D
     return stays_of_cohorts(tables, [cohort], others)[0]
 
 
+class GridDesign(NamedTuple):
+    """The stored training table of a list of estimands, and where each of them lies in it."""
+
+    design: Design
+    effects: dict[Estimand, Effect]
+
+    @classmethod
+    def of(cls, stays: DataFrame, estimands: Sequence[Estimand]) -> GridDesign:
+        by_sample = _share_models(estimands, _incomplete_outcomes(stays, estimands))
+        effects = {
+            estimand: Effect(sample, estimand.treatment, estimand.outcome.name)
+            for sample, own in enumerate(by_sample.values())
+            for estimand in own
+        }
+        return cls(Design(stays, "stay_id", list(by_sample)), effects)
+
+
 def estimate_effects(
     stays: DataFrame,
     estimands: Sequence[Estimand],
     learners: Sequence[str],
     cross_fitted: bool = False,
     tuning: Tuning = Tuning(),
+    bounds: tuple[float, float] = PROPENSITY_BOUNDS,
+    grid: GridDesign | None = None,
 ) -> DataFrame:
-    """One row of `EFFECT_SCHEMA` per estimand, from stays without missing predictors.
+    """One row of `EFFECT_SCHEMA` per estimand, as `effect_estimates` gives it, from stays without missing predictors.
 
-    Only stays with a known outcome count. The outcome is scaled to [0, 1] by its range in the stratum, and
-    the estimate is scaled back. Estimates and weights are null if an arm is empty or the outcome is constant.
-    If `cross_fitted`, each stay is predicted from the other folds only, which takes at least two folds.
+    Only stays with a known outcome count. Calls that each take a part of a `grid` can share its stored stays.
     """
-    by_sample = _share_models(estimands, _incomplete_outcomes(stays, estimands))
-    design = Design(stays, "stay_id", list(by_sample))
-    fitted = [
-        [EffectModels(models[estimand.outcome.name], models[estimand.treatment], cross_fitted) for estimand in own]
-        for own, models in zip(by_sample.values(), fit_ensembles(design, learners, cross_fitted, tuning))
-    ]
-    targeted = target_models(design, fitted)
-    rows = [
-        (*estimand.key, *targeted.get(models, (None, None)), *models.facts())
-        for estimand, models in zip(itertools.chain(*by_sample.values()), itertools.chain(*fitted))
-    ]
-    return (
-        literal_table(stays.sparkSession, rows, f"{EFFECT_KEY_SCHEMA}, psi double, se double, {_MODEL_SCHEMA}")
-        .withColumns(confidence_interval("psi", "se") | {"pvalue": normal_p_value("psi", "se")})
-        .select(*fields(EFFECT_SCHEMA))
-    )
+    design, places = grid or GridDesign.of(stays, estimands)
+    effects = {estimand.key: places[estimand] for estimand in estimands}
+    models = fit_effect_models(design, effects.values(), learners, cross_fitted, tuning)
+    return effect_estimates(models, effects, EFFECT_KEY_SCHEMA, cross_fitted, bounds)
 
 
 def _incomplete_outcomes(stays: DataFrame, estimands: Sequence[Estimand]) -> set[str]:

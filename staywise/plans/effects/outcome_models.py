@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staywise.config import DEFAULT_CONFIG, StudyConfig
-from staywise.learners.design import Design, Rows, Sample, Target
+from staywise.learners.design import Design, Sample, Target
+from staywise.learners.effects import potential_outcomes
 from staywise.learners.ensemble import fit_ensembles
-from staywise.learners.lasso import CrossValidatedLasso
-from staywise.learners.profile import ALL_ROWS, profile_samples
-from staywise.learners.training import train
+from staywise.learners.mllib import cross_validated_lasso
+from staywise.operators.reshape import rows_of
 from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.analysis.strata import ALL_RACES, STRATUM_SCHEMA, strata_of
 from staywise.plans.effects.estimation import model_stays, treatment_targets
@@ -23,60 +20,34 @@ DEATH = Target("mortality_in")
 ICU_FREE_DAYS = Target("free_days_hosp_28", binary=False)
 
 
-def _stays_for(spark: SparkSession, source_dir: str, config: StudyConfig) -> DataFrame:
-    return model_stays(Source(spark, source_dir), Cohort.configured(config), [DEATH.name, ICU_FREE_DAYS.name])
-
-
-def out_of_fold_predictions(stays: DataFrame, sample: Sample, learner: str) -> DataFrame:
-    """Per target and stay, the `observed` value and the one `predicted` from the other folds, if they have stays."""
-    design = Design(stays, "stay_id", [sample])
-    (models,) = fit_ensembles(design, [learner], held_out=True)
-
-    def predict(_: int, rows: Rows) -> Iterator[dict]:
-        for name, model in models.items():
-            values = {"observed": rows[name], "predicted": model.predict(rows, held_out=True)}
-            yield {"target": name, "stay_id": rows.ids, "fold": rows.fold} | values
-
-    scores = design.score(predict, "target string, stay_id bigint, fold int, observed double, predicted double")
-    return scores.withColumn("predicted", F.nanvl("predicted", F.lit(None)))
+def _design_of(spark: SparkSession, folder: str, config: StudyConfig, *samples: Sample) -> Design:
+    stays = model_stays(Source(spark, folder), Cohort.configured(config), [DEATH.name, ICU_FREE_DAYS.name])
+    return Design(stays, "stay_id", samples)
 
 
 def counterfactual_predictions(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each stay's predicted risk of death and ICU-free days with (`q1`) and without (`q0`) each treatment."""
     cohort = Cohort.configured(config)
-    sample = Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS))
-    treatments = cohort.treatments
-    design = Design(_stays_for(spark, source_dir, config), "stay_id", [sample])
-    (models,) = fit_ensembles(design, ["glm"])
-
-    def predict(_: int, rows: Rows) -> Iterator[dict]:
-        for outcome, model in models.items():
-            for treatment in treatments:
-                q1, q0 = model.potential_outcomes(rows, treatment)
-                yield {"outcome": outcome, "treatment": treatment, "stay_id": rows.ids, "q1": q1, "q0": q0}
-
-    return design.score(predict, "outcome string, treatment string, stay_id bigint, q1 double, q0 double")
+    design = _design_of(spark, source_dir, config, Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS)))
+    treatments = ({"treatment": name, "treatment_place": design.columns.index(name)} for name in cohort.treatments)
+    predicted = potential_outcomes(fit_ensembles(design, ["glm"]), design.rows.select("*", rows_of(treatments)))
+    return predicted.selectExpr("target AS outcome", "treatment", "id AS stay_id", "q1", "q0")
 
 
 def hinge_spline_free_days(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each stay's ICU-free days as predicted by adaptive hinge splines that were learned on the other folds."""
-    sample = Sample(Cohort.configured(config).predictors, (ICU_FREE_DAYS,))
-    predictions = out_of_fold_predictions(_stays_for(spark, source_dir, config), sample, "hinge")
-    return predictions.select("stay_id", "fold", F.col("observed").cast("int"), "predicted")
+    design = _design_of(spark, source_dir, config, Sample(Cohort.configured(config).predictors, (ICU_FREE_DAYS,)))
+    predictions = fit_ensembles(design, ["hinge"], held_out=True).out_of_fold()
+    return predictions.selectExpr("id AS stay_id", "fold", "int(observed) AS observed", "hinge AS predicted")
 
 
 def lasso_mortality_model(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Standardised coefficients of the lasso for hospital death, at the penalty with the best held-out log loss."""
     sample = Sample(Cohort.configured(config).predictors, (DEATH,))
-    design = Design(_stays_for(spark, source_dir, config), "stay_id", [sample])
-    (profile,) = profile_samples(design)
     terms = ["intercept", *sample.predictors]
     rows = [(term, None, None) for term in terms]
-    if profile.varies(DEATH.name)[ALL_ROWS]:
-        lasso = CrossValidatedLasso(profile, DEATH)
-        train(design, lasso.path)
-        train(design, [lasso])
-        rows = [(term, coefficient, lasso.penalty) for term, coefficient in zip(terms, lasso.coefficients)]
+    if model := cross_validated_lasso(_design_of(spark, source_dir, config, sample)):
+        rows = [(term, value, model.penalty) for term, value in zip(terms, [model.intercept, *model.slopes])]
     return literal_table(spark, rows, "term string, coefficient double, penalty double")
 
 
@@ -84,14 +55,12 @@ def base_ensemble_weights(spark: SparkSession, source_dir: str, config: StudyCon
     """Cross-validated error and weight of regression and the mean, for death and each treatment in every stratum."""
     cohort = Cohort.configured(config)
     strata = strata_of(ALL_RACES, config.risk_ranges())
-    sample = Sample(cohort.predictors, (DEATH, *treatment_targets(cohort)))
-    samples = [sample._replace(where=stratum.predicate) for stratum in strata]
-    models = fit_ensembles(Design(_stays_for(spark, source_dir, config), "stay_id", samples), ["glm", "mean"])
+    samples = [Sample(cohort.predictors, (DEATH, *treatment_targets(cohort)), stratum.predicate) for stratum in strata]
+    design = _design_of(spark, source_dir, config, *samples)
     rows = [
-        (target, *stratum, model.profile.size, *(model.risks or (None, None)), *model.weights)
-        for stratum, ensembles in zip(strata, models)
-        for target, model in ensembles.items()
-        if model.profile.size
+        (target, *strata[sample], design.size(sample), *(blend.risks or (None, None)), *blend.weights)
+        for (sample, target), blend in fit_ensembles(design, ["glm", "mean"]).blends.items()
+        if design.size(sample)
     ]
     measures = "n bigint, risk_glm double, risk_mean double, w_glm double, w_mean double"
     return literal_table(spark, rows, f"target string, {STRATUM_SCHEMA}, {measures}")
@@ -102,10 +71,10 @@ def full_ensemble_weights(spark: SparkSession, source_dir: str, config: StudyCon
     cohort = Cohort.configured(config)
     learners = config.learners("full")
     sample = Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS, *treatment_targets(cohort)))
-    (models,) = fit_ensembles(Design(_stays_for(spark, source_dir, config), "stay_id", [sample]), learners)
+    design = _design_of(spark, source_dir, config, sample)
     rows = [
-        (target, learner, model.profile.size, model.risks and model.risks[place], model.weights[place], model.risk)
-        for target, model in models.items()
+        (target, learner, design.size(number), blend.risks and blend.risks[place], blend.weights[place], blend.risk)
+        for (number, target), blend in fit_ensembles(design, learners).blends.items()
         for place, learner in enumerate(learners)
     ]
     return literal_table(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,16 +11,15 @@ from staywise.config import DEFAULT_CONFIG, StudyConfig
 from staywise.functions import named
 from staywise.functions.flags import flag
 from staywise.functions.stats import clip, confidence_interval, max_where
-from staywise.learners.design import Design, Rows, Sample
+from staywise.learners.design import Design, Sample
 from staywise.learners.ensemble import fit_ensembles
-from staywise.learners.regression import Slopes
+from staywise.learners.mllib import out_of_fold_forests
+from staywise.learners.regression import Ridge, minimise
 from staywise.learners.targeting import PROPENSITY_BOUNDS
-from staywise.learners.training import train
 from staywise.operators.ranks import exact_quantiles
 from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.analysis.strata import ALL_RACES, EVERYONE, STRATUM, STRATUM_SCHEMA, Stratum, strata_of
 from staywise.plans.effects.estimation import model_stays, treatment_targets
-from staywise.plans.effects.outcome_models import out_of_fold_predictions
 from staywise.plans.features.demographics import MORTALITY_HORIZON_DAYS
 from staywise.session import literal_table
 from staywise.sources.tables import Source
@@ -33,19 +32,13 @@ def score_propensities(stays: DataFrame, cohort: Cohort, strata: Sequence[Stratu
     """Fit each treatment within each stratum, and score every stay there: `treated`, `g_raw` and the bounded `g`."""
     samples = [Sample(cohort.predictors, treatment_targets(cohort), stratum.predicate) for stratum in strata]
     design = Design(stays, "stay_id", samples)
-    models = fit_ensembles(design, ["glm"])
-    labels = [dict(zip(STRATUM, stratum)) for stratum in strata]
-
-    def predict(sample: int, rows: Rows) -> Iterator[dict]:
-        for name, model in models[sample].items():
-            yield labels[sample] | {
-                "treatment": name,
-                "stay_id": rows.ids,
-                "treated": rows[name],
-                "g_raw": model.predict(rows),
-            }
-
-    scores = design.score(predict, f"treatment string, {STRATUM_SCHEMA}, stay_id bigint, treated int, g_raw double")
+    labels = [(sample, *stratum) for sample, stratum in enumerate(strata)]
+    scores = (
+        fit_ensembles(design, ["glm"])
+        .predict(design.rows, g_raw="x")
+        .join(F.broadcast(literal_table(design.spark, labels, f"sample int, {STRATUM_SCHEMA}")), "sample")
+        .selectExpr("target AS treatment", *STRATUM, "id AS stay_id", "int(observed) AS treated", "g_raw")
+    )
     return scores.withColumn("g", clip("g_raw", PROPENSITY_BOUNDS))
 
 
@@ -153,24 +146,23 @@ def forest_propensity_scores(spark: SparkSession, source_dir: str, config: Study
     """Each stay's bounded probability of each treatment, from a random forest that never saw the stay's fold."""
     cohort = Cohort.configured(config)
     sample = Sample(cohort.predictors, treatment_targets(cohort))
-    return out_of_fold_predictions(model_stays(Source(spark, source_dir), cohort), sample, "forest").select(
+    return out_of_fold_forests(Design(model_stays(Source(spark, source_dir), cohort), "stay_id", [sample])).select(
         F.col("target").alias("treatment"),
-        "stay_id",
+        F.col("id").alias("stay_id"),
         "fold",
         F.col("observed").cast("int").alias("treated"),
         clip("predicted", PROPENSITY_BOUNDS).alias("g"),
     )
 
 
-def _race_slopes(stays: DataFrame, cohort: Cohort) -> dict[str, Slopes]:
+def _race_slopes(stays: DataFrame, cohort: Cohort) -> dict[str, dict[str, tuple[float, float]]]:
     """Fit each treatment with one indicator per compared race in place of the White/non-White flag."""
     indicators = {race: flag(F.col("race_group") == race) for race in COMPARED_RACES}
     predictors = (*(name for name in cohort.predictors if name != "ethnicity_white"), *indicators)
     design = Design(stays.withColumns(indicators), "stay_id", [Sample(predictors, treatment_targets(cohort))])
-    (models,) = fit_ensembles(design, ["glm"])
-    slopes = {treatment: Slopes(model.members["glm"]) for treatment, model in models.items()}
-    train(design, list(slopes.values()))
-    return slopes
+    regression = Ridge(design, design.fits())
+    minimise(design, [regression])
+    return dict(zip(cohort.treatments, regression.slopes_with_errors()))
 
 
 def treatment_disparity_odds(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -181,7 +173,7 @@ def treatment_disparity_odds(spark: SparkSession, source_dir: str, config: Study
     groups = {row.race_group: row for row in stays.groupBy("race_group").agg(*named(counts)).collect()}
     rows = []
     for treatment, slopes in _race_slopes(stays, cohort).items():
-        estimates = slopes.estimates if BASELINE_RACE in groups else {}
+        estimates = slopes if BASELINE_RACE in groups else {}
         for race in COMPARED_RACES:
             sizes = (groups[race].n, groups[race][treatment]) if race in groups else (0, 0)
             rows.append((treatment, race, *sizes, *estimates.get(race, (None, None))))

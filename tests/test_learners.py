@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from staywise.learners import design as designs
-from staywise.learners import lasso, training
-from staywise.learners.design import FOLDS, Design, Sample, Target
+from staywise.learners import forest, lasso
+from staywise.learners.design import FOLDS, SHARES, Design, Fit, Sample, Target
 from staywise.learners.ensemble import LEARNERS, Tuning, fit_ensembles, non_negative_least_squares
-from staywise.learners.forest import tree_folds
-from staywise.learners.quantiles import SHARES
+from staywise.learners.forest import MIN_LEAF, tree_folds
+from staywise.learners.regression import derivatives
 from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.analysis.strata import Stratum
 from staywise.plans.effects.estimation import Estimand, estimate_effects
@@ -41,22 +44,19 @@ def simulate(n: int) -> pd.DataFrame:
 
 
 def held_out_predictions(spark, rows: pd.DataFrame) -> pd.DataFrame:
-    design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE])
-    (models,) = fit_ensembles(design, LEARNERS)
+    design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(targets=SAMPLE.targets[:2])])
+    scores = fit_ensembles(design, LEARNERS).out_of_fold().toPandas()
+    wide = scores.pivot(index="id", columns="target", values=list(LEARNERS)).loc[rows.stay_id]
+    return wide.set_axis([f"{target} {name}" for name, target in wide.columns], axis=1)
 
-    def predict(_, block):
-        for target in ("died", "days"):
-            for name, member in models[target].members.items():
-                yield {"model": f"{target} {name}", "stay_id": block.ids, "value": member.predict(block, held_out=True)}
 
-    scores = design.score(predict, "model string, stay_id bigint, value double").toPandas()
-    return scores.pivot(index="stay_id", columns="model", values="value").loc[rows.stay_id]
+def plan_of(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("fan_in", [64, 2])
-def test_regression_does_not_depend_on_how_sums_are_combined(spark, monkeypatch, fan_in):
-    monkeypatch.setattr(training, "FAN_IN", fan_in)
-    monkeypatch.setattr(designs, "ROWS_PER_TASK", (1, 40))
+@pytest.mark.parametrize("rows_per_task", [(3_500, 250_000), (1, 40)])
+def test_regression_does_not_depend_on_how_sums_are_combined(spark, monkeypatch, rows_per_task):
+    monkeypatch.setattr(designs, "ROWS_PER_TASK", rows_per_task)
     rows = simulate(300).assign(died=lambda frame: (frame.severity > 1) * 1.0)
     wheres = {
         "true": rows,
@@ -67,30 +67,74 @@ def test_regression_does_not_depend_on_how_sums_are_combined(spark, monkeypatch,
     design = Design(
         spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(where=where) for where in [*wheres, "false"]]
     )
-    models = fit_ensembles(design, ["glm"])
-
-    def predict(sample, block):
-        yield {"number": sample, "stay_id": block.ids} | {
-            name: model.predict(block) for name, model in models[sample].items()
-        }
-
-    scores = (
-        design.score(predict, "number int, stay_id bigint, died double, days double, treated double")
-        .orderBy("stay_id")
-        .toPandas()
-    )
+    scores = fit_ensembles(design, ["glm"]).predict(design.rows, predicted="x").orderBy("id").toPandas()
     for number, members in enumerate(wheres.values()):
         for name, binary in SAMPLE.targets:
             expected = StandardFit(members, PREDICTORS, name, binary)(members)
-            assert scores[name][scores.number == number].to_numpy() == pytest.approx(expected, abs=1e-8)
+            found = scores.predicted[(scores["sample"] == number) & (scores.target == name)]
+            assert found.to_numpy() == pytest.approx(expected, abs=1e-8)
+
+
+def test_spark_sums_the_derivatives_as_typed_rows(spark, monkeypatch):
+    monkeypatch.setattr(designs, "ROWS_PER_TASK", (1, 40))
+    rows, beta = simulate(300), np.array([0.2, -0.5, 0.1])
+    design = Design(spark.createDataFrame(rows), "stay_id", [Sample(("severity", "noise"), (Target("died"),))])
+    sums = derivatives(design, design.fits([4]), beta[None])
+    assert re.search(r"(?s)Aggregate.*Exchange hashpartitioning\(fit.*partial_sum.*MapInArrow", plan_of(sums))
+    assert {kind for _, kind in sums.dtypes} == {"bigint", "double", "array<double>"}
+
+    training = rows[rows.stay_id % FOLDS != 4]
+    z, y = StandardFit(training, ["severity", "noise"], "died").design(training), training.died.to_numpy()
+    fitted, found = expit(z @ beta), sums.first()
+    assert found.loss == pytest.approx(-np.log(np.where(y == 1, fitted, 1 - fitted)).sum())
+    assert found.gradient == pytest.approx(z.T @ (fitted - y))
+    assert found.hessian == pytest.approx(((z.T * fitted * (1 - fitted)) @ z)[np.triu_indices(3)])
+
+
+def test_a_sample_is_scored_from_its_own_files_without_python_or_a_shuffle(spark):
+    rows, wheres = simulate(300), ["true", "noise > 1", "severity < 0"]
+    design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(where=where) for where in wheres])
+    narrowed = design.only([(1, "died")])
+    models = fit_ensembles(narrowed, LEARNERS, tuning=Tuning(tree_depth=2))
+    for scores in (models.out_of_fold(), models.predict(narrowed.rows, predicted="x")):
+        assert not re.search("Python|Arrow|Exchange hash|Exchange Single", plan_of(scores))
+        assert re.search(r"PartitionFilters: \[[^\]]*cell", plan_of(scores)) and scores.count() == (rows.noise > 1).sum()
+    cells = {Path(path).parent.name for path in design.table.inputFiles()}
+    assert design.table.count() == 300 and cells == {"cell=0", "cell=0_1", "cell=0_2", "cell=0_1_2"}
+
+
+def test_every_split_is_the_best_of_its_candidates(spark, monkeypatch):
+    monkeypatch.setattr(forest, "CANDIDATE_SHARE", 1.0)
+    monkeypatch.setattr(designs, "ROWS_PER_TASK", (1, 100))
+    rows, days = simulate(400), SAMPLE.targets[1]
+    design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(targets=(days,))])
+    (trees,) = forest.fit_forests(design, design.fits(), depth=3)
+
+    def error(*sides: np.ndarray) -> float:
+        return sum(((side - side.mean()) ** 2).sum() for side in sides if len(side))
+
+    def check(tree: dict, edges: np.ndarray, node: int, x: np.ndarray, y: np.ndarray) -> None:
+        if node >= 8:
+            assert not len(y) or tree["leaves"][node - 8] == pytest.approx(y.mean())
+            return
+        options = [x[:, place] > edge for (_, place), edge in np.ndenumerate(edges)]
+        errors = [error(y[side], y[~side]) for side in options if MIN_LEAF <= side.sum() <= len(y) - MIN_LEAF]
+        right = x[:, tree["predictors"][node]] > tree["thresholds"][node]
+        assert error(y[right], y[~right]) == pytest.approx(min(errors, default=error(y)))
+        for child, side in enumerate([~right, right], start=2 * node):
+            check(tree, edges, child, x[side], y[side])
+
+    for tree, edges, folds in zip(trees, forest._bin_edges(design, 0), tree_folds(), strict=True):
+        own = rows[folds[rows.stay_id % FOLDS]]
+        check(tree, edges, 1, own[list(PREDICTORS)].to_numpy(), own.days.to_numpy())
 
 
 def test_cross_validation_survives_an_absurd_value(spark):
     rows = simulate(3000)
     rows.loc[7, "noise"] = 1e12
-    (models,) = fit_ensembles(Design(spark.createDataFrame(rows), "stay_id", [SAMPLE]), ["glm", "mean"])
+    blends = fit_ensembles(Design(spark.createDataFrame(rows), "stay_id", [SAMPLE]), ["glm", "mean"]).blends
     for name, binary in SAMPLE.targets:
-        assert models[name].risks == pytest.approx(BaseEnsemble(rows, PREDICTORS, name, binary).risks, rel=1e-7)
+        assert blends[0, name].risks == pytest.approx(BaseEnsemble(rows, PREDICTORS, name, binary).risks, rel=1e-7)
 
 
 def test_flexible_learners_find_the_bend_and_never_see_their_own_fold(spark):
@@ -135,11 +179,11 @@ def test_bins_and_knots_lie_at_the_quantiles_of_all_rows_of_a_fold(spark, monkey
     rows = simulate(8003)
     wheres = {"true": rows, "noise > 1": rows[rows.noise > 1], "rare = 1": rows[rows.rare == 1], "false": rows[:0]}
     design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(where=where) for where in wheres])
-    for models, members in zip(fit_ensembles(design, ["forest"], tuning=Tuning(tree_depth=1)), wheres.values()):
-        found = models["days"].members["forest"].quantiles
-        assert set(np.flatnonzero(found.filled)) == set(members.stay_id % FOLDS)
+    for number, members in enumerate(wheres.values()):
+        found = design.quantiles()[number]
+        assert set(np.flatnonzero(design.filled_folds(number))) == set(members.stay_id % FOLDS)
         for fold, own in members.groupby(members.stay_id % FOLDS):
-            assert (found.values[fold] == np.quantile(own[list(PREDICTORS)], SHARES, axis=0, method="lower")).all()
+            assert (found[fold] == np.quantile(own[list(PREDICTORS)], SHARES, axis=0, method="lower")).all()
 
 
 def test_a_lasso_that_does_not_converge_raises(monkeypatch):
@@ -152,17 +196,17 @@ def test_a_lasso_that_does_not_converge_raises(monkeypatch):
 def test_depth_and_terms_follow_the_tuning(spark):
     design = Design(spark.createDataFrame(simulate(400)), "stay_id", [SAMPLE])
     for tuning, depth in ((Tuning(), 6), (Tuning(tree_depth=2, max_hinge_terms=2), 2)):
-        (models,) = fit_ensembles(design, ["forest", "hinge"], tuning=tuning)
-        forest, hinge = models["days"].members.values()
-        assert len(forest.levels) == depth
-        assert (np.count_nonzero(hinge.search.coefficients["days"][0][FOLDS]) == 2) == (depth == 2)
+        models = fit_ensembles(design, ["forest", "hinge"], tuning=tuning).models[Fit(0, SAMPLE.targets[1])]
+        split_nodes = np.isfinite([tree["thresholds"] for tree in models["forest"]]).any(axis=0)
+        assert int(np.flatnonzero(split_nodes).max()).bit_length() == depth
+        assert (len(models["hinge"]["terms"]) == 2) == (depth == 2)
 
 
 def test_a_single_fold_has_nothing_to_learn_from(spark):
     rows = simulate(40).assign(stay_id=lambda frame: 10 * frame.stay_id)
     assert held_out_predictions(spark, rows).isna().all(axis=None)
-    (models,) = fit_ensembles(Design(spark.createDataFrame(rows), "stay_id", [SAMPLE]), ["glm", "mean"])
-    assert all(model.risks is None and list(model.weights) == [0, 1] for model in models.values())
+    blends = fit_ensembles(Design(spark.createDataFrame(rows), "stay_id", [SAMPLE]), ["glm", "mean"]).blends
+    assert all(blend.risks is None and blend.weights == [0, 1] for blend in blends.values())
 
 
 def test_two_rows_in_two_folds_predict_each_other(spark):
@@ -184,9 +228,9 @@ def test_missing_values_are_refused(spark):
 
 
 def test_a_number_cannot_be_modelled_as_yes_or_no(spark):
-    design = Design(spark.createDataFrame(simulate(20)), "stay_id", [Sample(PREDICTORS, (Target("days"),))])
+    frame = spark.createDataFrame(simulate(20))
     with pytest.raises(ValueError, match="days is modelled as yes/no"):
-        fit_ensembles(design, ["glm"])
+        fit_ensembles(Design(frame, "stay_id", [Sample(PREDICTORS, (Target("days"),))]), ["glm"])
 
 
 def test_unknown_learners_are_refused():
