@@ -38,6 +38,10 @@ def epoch_micros(time: Expression) -> Column:
     return _whole("MICROSECOND", wall_clock("1970-01-01"), time)
 
 
+def from_epoch_micros(micros: Expression) -> Column:
+    return wall_clock("1970-01-01") + as_column(micros) * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def plus_hours(time: Expression, hours: int) -> Column:
     return as_column(time) + F.expr(f"INTERVAL {hours:d} HOURS")
 

@@ -9,18 +9,23 @@ from staywise.functions.time import wall_clock
 from staywise.plans.cohort.selection import select_cohort
 from staywise.plans.features.table import icu_stays
 from staywise.session import scratch_folder
-from staywise.sources.keyed_table import KeyedTable
+from staywise.sources.batches import BatchTable
 from staywise.sources.tables import Source, replace_table
 
 CHANGE_SCHEMA = "subject_id bigint, old_stay_id bigint, new_stay_id bigint, change_type string"
 
 
-def cohort_store(spark: SparkSession, path: str) -> KeyedTable:
-    """The register of the cohort's patients, each with the stay that represents them."""
-    return KeyedTable(spark, path, ["subject_id"], "subject_id bigint, stay_id bigint")
+def cohort_store(spark: SparkSession, path: str) -> BatchTable:
+    """The register of all who have been in the cohort, each with the stay that represents them; null once they left."""
+    return BatchTable(spark, path, ["subject_id"], "subject_id bigint, stay_id bigint")
 
 
-def merge_release(store: KeyedTable, stays: DataFrame, release: str, report_dir: str) -> DataFrame:
+def current_members(store: BatchTable) -> DataFrame:
+    """The stored cohort: the `subject_id` and `stay_id` of the patients who are in it now."""
+    return store.read().where("stay_id IS NOT NULL")
+
+
+def merge_release(store: BatchTable, stays: DataFrame, release: str, report_dir: str) -> DataFrame:
     """Make the register hold the cohort of `stays`, and return the change report of the release.
 
     Only patients who enter, leave or get another stay are written. A release is merged once; offering it
@@ -28,11 +33,9 @@ def merge_release(store: KeyedTable, stays: DataFrame, release: str, report_dir:
     """
     report = f"{report_dir}/{release}"
     if not store.has(release):
-        changes = replace_table(_changes(store.read(), select_cohort(stays)), report)
-        upserts = changes.where("change_type IN ('insert', 'update')").selectExpr(
-            "subject_id", "new_stay_id AS stay_id"
-        )
-        store.merge(upserts, release, deleted_keys=changes.where("change_type = 'delete'"))
+        changes = replace_table(_changes(current_members(store), select_cohort(stays)), report)
+        revised = changes.where("change_type != 'unchanged'")
+        store.append(revised.selectExpr("subject_id", "new_stay_id AS stay_id"), release)
     return store.spark.read.schema(CHANGE_SCHEMA).parquet(report)
 
 
@@ -58,6 +61,6 @@ def cohort_release_merge(
     stays = icu_stays(Source(spark, source_dir))
     store = cohort_store(spark, f"{folder}/cohort")
     earlier = stays.where(F.col("icu_intime") < wall_clock(released_from))
-    store.merge(select_cohort(earlier).select("subject_id", "stay_id"), "first-load")
+    store.append(select_cohort(earlier).select("subject_id", "stay_id"), "first-load")
     merge_release(store, stays, f"release-{released_from}", f"{folder}/changes")
     return merge_release(store, stays, f"release-{released_from}", f"{folder}/changes")

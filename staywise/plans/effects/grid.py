@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from staywise.config import DEFAULT_CONFIG, INFECTION_STUDY, MAIN_COHORT, StudyConfig
 from staywise.functions.flags import relabel
 from staywise.learners.ensemble import Tuning
+from staywise.learners.targeting import PROPENSITY_BOUNDS
 from staywise.operators.encoding import column_means, fill_with_means
 from staywise.operators.fingerprint import digest, rows_fingerprint
 from staywise.operators.reshape import union_all
@@ -24,55 +25,59 @@ from staywise.plans.effects.estimation import (
     EFFECT_KEY_SCHEMA,
     EFFECT_SCHEMA,
     Estimand,
+    GridDesign,
     estimate_effects,
     grid_of,
     model_stays,
     modelled_columns,
 )
 from staywise.session import cached, concurrently, literal_table, scratch_folder
+from staywise.sources.batches import BatchTable
 from staywise.sources.csv import read_csv, write_csv
-from staywise.sources.keyed_table import KeyedTable
 from staywise.sources.schemas import fields
 from staywise.sources.tables import Source, Tables
 
 logger = logging.getLogger(__name__)
 
 
-def progress_table(spark: SparkSession, folder: str, cohort: Cohort) -> KeyedTable:
+def progress_table(spark: SparkSession, folder: str, cohort: Cohort) -> BatchTable:
     """A cohort's saved estimates, each with a digest of the `inputs` that it was made from."""
     schema = f"{EFFECT_SCHEMA}, inputs string, saved_in_run int"
-    return KeyedTable(spark, f"{folder}/progress/{cohort.name}", EFFECT_KEY, schema)
+    return BatchTable(spark, f"{folder}/progress/{cohort.name}", EFFECT_KEY, schema)
 
 
 def complete_grid(
-    progress: KeyedTable,
+    progress: BatchTable,
     stays: DataFrame,
     estimands: Sequence[Estimand],
     learners: Sequence[str],
     tuning: Tuning = Tuning(),
+    bounds: tuple[float, float] = PROPENSITY_BOUNDS,
     batch_by: Callable[[Estimand], Hashable] = lambda estimand: estimand.stratum,
     max_batches: int | None = None,
 ) -> DataFrame:
     """Estimate what `progress` lacks, saving each batch as it finishes, and return one cohort's saved `estimands`.
 
-    An estimate counts as saved only if it came from the same rows and settings; otherwise it is replaced. Strata
-    share no model, so batching by them repeats no work. A few batches run at a time, those of the widest risk
-    range first. `max_batches` ends the run early.
+    An estimate counts as saved only if it came from the same rows and settings; otherwise it is replaced. The
+    stays are stored once, by race and risk cell, and a batch reads only its own cells. Strata share no model, so
+    batching by them repeats no work. A few batches run at a time, those of the widest risk range first.
+    `max_batches` ends the run early.
     """
-    inputs = _inputs(stays, estimands, (tuple(learners), tuning))
+    inputs = _inputs(stays, estimands, (tuple(learners), tuning, tuple(bounds)))
     saved = progress.read().select(*EFFECT_KEY, "inputs", "saved_in_run").collect()
     current = {tuple(row[: len(EFFECT_KEY)]) for row in saved if row.inputs == inputs.get(row.outcome)}
     run = 1 + max((row.saved_in_run for row in saved), default=0)
+    missing = [estimand for estimand in estimands if estimand.key not in current]
+    grid = GridDesign.of(stays, missing) if missing else None
     batches = defaultdict(list)
-    for estimand in sorted(estimands, key=lambda each: each.stratum.start - each.stratum.end):
-        if estimand.key not in current:
-            batches[batch_by(estimand)].append(estimand)
+    for estimand in sorted(missing, key=lambda each: each.stratum.start - each.stratum.end):
+        batches[batch_by(estimand)].append(estimand)
 
     def finish(numbered: tuple[int, list[Estimand]]) -> None:
         number, batch = numbered
-        effects = estimate_effects(stays, batch, learners, tuning=tuning)
+        effects = estimate_effects(stays, batch, learners, tuning=tuning, bounds=bounds, grid=grid)
         stamped = effects.withColumns({"inputs": relabel("outcome", inputs), "saved_in_run": F.lit(run)})
-        progress.merge(stamped.coalesce(1), f"run-{run}-batch-{number}")
+        progress.append(stamped.coalesce(1), f"run-{run}-batch-{number}")
         logger.info("saved batch %d of %d, with %d estimates, to %s", number, len(batches), len(batch), progress.path)
 
     concurrently(progress.spark, finish, enumerate(list(batches.values())[:max_batches], start=1))
@@ -99,12 +104,13 @@ def run_effect_grid(
     config: StudyConfig = DEFAULT_CONFIG,
     means: Mapping[str, float] | None = None,
     tuning: Tuning = Tuning(),
+    bounds: tuple[float, float] = PROPENSITY_BOUNDS,
 ) -> DataFrame:
     """Estimate every treatment's effect on `outcomes` in a cohort's stays, and write one CSV per outcome.
 
     `cohort` and `library` name a configured cohort and list of learners. `means` stand in for missing
-    confounders, and are by default those of `analysis`. A second call on the same `output_dir` computes only
-    what is missing there or was made from other rows or settings.
+    confounders, and are by default those of `analysis`. Propensities are clipped to `bounds`. A second call on the
+    same `output_dir` computes only what is missing there or was made from other rows or settings.
     """
     population = Cohort.configured(config, cohort)
     estimands = grid_of(config, population, outcomes)
@@ -113,7 +119,7 @@ def run_effect_grid(
     needed = [name for name in analysis.columns if name in (*columns, *population.defining_columns)]
     with cached(analysis.select(*needed)) as parsed:
         stays = population.select(fill_with_means(parsed, population.predictors, means))
-        effects = complete_grid(progress, stays, estimands, config.learners(library), tuning)
+        effects = complete_grid(progress, stays, estimands, config.learners(library), tuning, bounds)
     return write_effect_files(effects.drop("saved_in_run"), output_dir)
 
 

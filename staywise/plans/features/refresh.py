@@ -15,7 +15,7 @@ from staywise.plans.features.infusions import INFUSION_ITEMS, is_given, with_inf
 from staywise.plans.features.labs import inpatient_results, with_lab_minima
 from staywise.plans.features.table import FEATURE_SCHEMA, build_features
 from staywise.session import materialize, scratch_folder
-from staywise.sources.keyed_table import KeyedTable
+from staywise.sources.batches import BatchTable
 from staywise.sources.tables import Source, Tables
 
 DELIVERED_TABLES = ("chartevents", "inputevents", "labevents")
@@ -33,16 +33,16 @@ EVENT_FEATURES = [
 ]
 
 
-def feature_store(spark: SparkSession, path: str) -> KeyedTable:
+def feature_store(spark: SparkSession, path: str) -> BatchTable:
     """The stored feature table; `refreshed` tells whether a delivery has revised the stay since the first load."""
-    return KeyedTable(spark, path, ["stay_id"], f"{FEATURE_SCHEMA}, refreshed boolean")
+    return BatchTable(spark, path, ["stay_id"], f"{FEATURE_SCHEMA}, refreshed boolean")
 
 
-def load_features(store: KeyedTable, tables: Tables) -> None:
-    store.merge(build_features(tables).withColumn("refreshed", F.lit(False)), "first-load")
+def load_features(store: BatchTable, tables: Tables) -> None:
+    store.append(build_features(tables).withColumn("refreshed", F.lit(False)), "first-load")
 
 
-def apply_delivery(store: KeyedTable, tables: Tables, delivery: Tables, label: str) -> bool:
+def apply_delivery(store: BatchTable, tables: Tables, delivery: Tables, label: str) -> bool:
     """Recompute and upsert the stays that `delivery` touches; false if `label` was applied before.
 
     `tables` holds the whole history, the delivery included. Working from that rather than adding to stored
@@ -63,7 +63,7 @@ def apply_delivery(store: KeyedTable, tables: Tables, delivery: Tables, label: s
     }
     statuses = first_and_last_status(history(status_entries(tables["chartevents"]), "stay_id"))
     revised = with_lab_minima(with_infusions(with_code_status(stays, statuses), events), events)
-    return store.merge(revised.withColumn("refreshed", F.lit(True)).select(*stored.columns), label)
+    return store.append(revised.withColumn("refreshed", F.lit(True)).select(*stored.columns), label)
 
 
 def _touched(stays: DataFrame, delivery: Tables) -> DataFrame:

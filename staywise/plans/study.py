@@ -20,8 +20,8 @@ from staywise.plans.features.table import FEATURE_SCHEMA, HelperTables, build_fe
 from staywise.plans.reports.baseline import report_baseline
 from staywise.plans.reports.crosstabs import report_positivity, report_sanity
 from staywise.session import concurrently, literal_table, scratch_folder
+from staywise.sources.batches import BatchTable
 from staywise.sources.csv import read_csv, replace_csv
-from staywise.sources.keyed_table import KeyedTable
 from staywise.sources.tables import Source, replace_table
 
 logger = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class Study:
 
     A stage enters the manifest only after its output is complete, and a later run skips what the manifest
     lists. Each entry has a digest of the source files and of the settings that its stage uses, and a stage whose
-    digest has changed since is run again.
+    digest has changed since is run again. Until it has finished, an entry without a digest withdraws the old one.
     """
 
     def __init__(
@@ -52,7 +52,7 @@ class Study:
         self.output_dir = output_dir
         self.config, self.library = config, library
         self.cohort = Cohort.configured(config)
-        self.manifest = KeyedTable(spark, self.path("manifest"), ["stage"], MANIFEST_SCHEMA)
+        self.manifest = BatchTable(spark, self.path("manifest"), ["stage"], MANIFEST_SCHEMA)
 
     def path(self, stage: str) -> str:
         return f"{self.output_dir}/{stage}"
@@ -69,9 +69,9 @@ class Study:
         finished = {entry.stage for entry in entries if entry.inputs == inputs[entry.stage]}
         due = set(names[: names.index(stop_after) + 1] if stop_after else names) - finished
         run = 1 + max((entry.finished_in_run for entry in entries), default=0)
-        if outdated := [entry for entry in entries if entry.stage not in finished]:
+        if outdated := [entry for entry in entries if entry.inputs and entry.stage not in finished]:
             logger.warning("the inputs of %s have changed", ", ".join(sorted(entry.stage for entry in outdated)))
-            self._record([], withdrawn=outdated)
+            self._record([(entry.stage, entry.stage_no, None, entry.finished_in_run, None) for entry in outdated])
 
         def finish(stage: tuple[str, Stage]) -> None:
             name, build = stage
@@ -82,7 +82,7 @@ class Study:
 
         for phase in phases:
             concurrently(self.spark, finish, [stage for stage in phase.items() if stage[0] in due])
-        return self.manifest.read().drop("inputs")
+        return self.manifest.read().where("inputs IS NOT NULL").drop("inputs")
 
     def _inputs(self, stages: list[str]) -> dict[str, str]:
         config, sources = self.config, self.tables.fingerprint()
@@ -98,9 +98,8 @@ class Study:
         }
         return {stage: digest(sources, settings.get(stage)) for stage in stages}
 
-    def _record(self, entries: list[tuple], withdrawn: list[tuple] | None = None) -> None:
-        added, removed = (literal_table(self.spark, rows, MANIFEST_SCHEMA) for rows in (entries, withdrawn or []))
-        self.manifest.merge(added, uuid.uuid4().hex, deleted_keys=removed)
+    def _record(self, entries: list[tuple]) -> None:
+        self.manifest.append(literal_table(self.spark, entries, MANIFEST_SCHEMA).coalesce(1), uuid.uuid4().hex)
 
     def _phases(self) -> list[dict[str, Stage]]:
         """The stages in order, each taking its destination. Those of one phase need nothing from each other."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-from contextlib import closing
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -49,21 +47,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
-
-
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new small file under a passing name and rename it, so that no reader sees a part of it."""
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    system, location = _locate(spark, draft)
-    with closing(system.create(location)) as stream:
-        stream.write(text.encode())
-    move(spark, draft, path)
-
-
 def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output of this library at `path`, and nothing else.
 

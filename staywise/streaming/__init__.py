@@ -1,5 +1,13 @@
 """Structured Streaming jobs that keep study variables current while events arrive.
 
 Clinical records come hours to weeks late and the study drops none, so no job uses a watermark. Every job
-converges to the result of the batch rules, whatever the order of arrival and wherever it was restarted.
+converges to the result of the batch rules, whatever the order of arrival and wherever it was restarted. Running
+totals live in Spark's state store, and a micro-batch saves only the rows that it changed.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the few functions that they run, so the package need not be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,7 @@ from staywise.plans.features.vitals import READING, vital_entries
 from staywise.session import materialize
 from staywise.sources.tables import Tables
 from staywise.streaming.job import StreamJob
-from staywise.streaming.sinks import upsert_into
+from staywise.streaming.sinks import save_changes
 
 LATE_AFTER_HOURS = 24
 
@@ -27,7 +27,7 @@ class CodeStatus(StreamJob):
         last_code string, last_time timestamp_ntz, n_rows bigint"""
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
-        return [upsert_into(first_and_last_status(feeds["chartevents"]), self.table)]
+        return [save_changes(first_and_last_status(feeds["chartevents"]), self.table)]
 
 
 class DailyVitals(StreamJob):
@@ -51,7 +51,7 @@ class DailyVitals(StreamJob):
         set_aside = entries.where(late).writeStream.options(
             path=f"{self.folder}/late_rows", checkpointLocation=f"{self.folder}/late_rows_checkpoint"
         )
-        return [upsert_into(timely, self.table, self._summarise), set_aside.format("parquet")]
+        return [save_changes(timely, self.table, self._summarise), set_aside.format("parquet")]
 
     def log(self, arrived: DataFrame) -> DataFrame:
         """Append readings to the log, and return all that it holds of their dates."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from staywise.functions.time import whole_days
-from staywise.operators.reshape import union_all
 from staywise.operators.skew import join_owner
 from staywise.plans.features.infusions import (
     FLUID_ITEMS,
@@ -16,10 +15,12 @@ from staywise.plans.features.infusions import (
     insulin_deadline,
     is_given,
 )
-from staywise.session import materialize
 from staywise.sources.tables import Tables
 from staywise.streaming.job import StreamJob
-from staywise.streaming.sinks import fold_into, upsert_into
+from staywise.streaming.sinks import save_changes
+
+# The parts into which a stay's doses are split. It is a key of the saved state, so a running job cannot change it.
+DOSE_SALTS = 8
 
 
 class FluidAlerts(StreamJob):
@@ -37,52 +38,42 @@ class FluidAlerts(StreamJob):
             .groupBy("stay_id", (1 + whole_days("icu_intime", "starttime")).cast("int").alias("icu_day"))
             .agg(F.round(F.sum("amount"), 3).alias("fluids_volume"), F.count("*").alias("n_rows"))
         )
-        return [upsert_into(days.where(F.col("fluids_volume") > MAX_FLUIDS_ML_PER_DAY), self.table)]
+        return [save_changes(days.where(F.col("fluids_volume") > MAX_FLUIDS_ML_PER_DAY), self.table)]
 
 
 class FirstDayInsulin(StreamJob):
-    """Insulin doses matched with their stays, whichever arrives first.
+    """Insulin doses matched with their stays, whichever arrives first, by a salted join of the two streams.
 
-    A stream-to-stream join without a watermark would keep every dose for ever. Here a known stay is a single
-    row, with its deadline and the sum of its matches, and only the doses of unknown stays wait one by one.
+    Each match appears in exactly one micro-batch. That saves the totals of its own matches, and the result adds
+    those up.
     """
 
     feeds = {"icustay_detail": lambda rows: rows, "inputevents": lambda rows: rows.where(is_given(INSULIN_ITEMS))}
     key = ["stay_id"]
-    unique_key = False
-    reads_own_table = True
-    schema = """
-        stay_id bigint, known boolean, deadline timestamp_ntz,
-        n_doses bigint, first_dose timestamp_ntz, total_amount double"""
+    schema = "stay_id bigint, n_doses bigint, first_dose timestamp_ntz, total_amount double"
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
-        stays = feeds["icustay_detail"].select(
-            "stay_id", F.lit(True).alias("known"), insulin_deadline().alias("deadline")
-        )
+        salts = F.explode(F.sequence(F.lit(0), F.lit(DOSE_SALTS - 1))).alias("salt")
+        stays = feeds["icustay_detail"].select("stay_id", salts, insulin_deadline().alias("deadline"))
         doses = feeds["inputevents"].selectExpr(
-            "stay_id", "false AS known", "1L AS n_doses", "starttime AS first_dose", "amount AS total_amount"
+            "stay_id",
+            f"pmod(hash(starttime, storetime, amount), {DOSE_SALTS}) AS salt",
+            "1L AS n_doses",
+            "starttime AS first_dose",
+            "amount AS total_amount",
         )
-        return [fold_into(union_all([stays, doses]), self.table, self._match)]
+        matches = doses.join(stays, ["stay_id", "salt"]).where("first_dose < deadline")
+        return [save_changes(matches, self.table, self._totals, mode="append")]
 
     def result(self) -> DataFrame:
-        return self.table.read().where("known AND n_doses > 0").drop("known", "deadline")
+        return self._totals(self.table.history())
 
     @staticmethod
-    def _match(rows: DataFrame) -> DataFrame:
-        rows = materialize(rows)
-        stays = rows.where("known").selectExpr("stay_id", "true AS arrived", "deadline AS due")
-        judged = join_owner(rows, stays, "stay_id", "left").where("known OR arrived IS NULL OR first_dose < due")
-        waiting_since = F.when(F.col("arrived").isNull(), F.col("first_dose"))
-        return (
-            judged.groupBy("stay_id", waiting_since.alias("waiting_since"))
-            .agg(
-                F.max("known").alias("known"),
-                F.max("deadline").alias("deadline"),
-                F.sum("n_doses").alias("n_doses"),
-                F.min("first_dose").alias("first_dose"),
-                F.sum("total_amount").alias("total_amount"),
-            )
-            .drop("waiting_since")
+    def _totals(matches: DataFrame) -> DataFrame:
+        return matches.groupBy("stay_id").agg(
+            F.sum("n_doses").alias("n_doses"),
+            F.min("first_dose").alias("first_dose"),
+            F.sum("total_amount").alias("total_amount"),
         )
 
 

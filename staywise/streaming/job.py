@@ -11,13 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staywise.session import concurrently, scratch_folder
 from staywise.sources import files
-from staywise.sources.keyed_table import KeyedTable
+from staywise.sources.batches import BatchTable
 from staywise.sources.schemas import SOURCE_SCHEMAS
 from staywise.sources.tables import Source, Tables
 
 FILES_PER_BATCH = 1_000
-STATE_BUCKETS = "spark.staywise.stateBuckets"
-DEFAULT_STATE_BUCKETS = 16
 # The deliveries that arrive before each start of a replayed job.
 REPLAY_RUNS = ((0, 1), (2,))
 
@@ -26,23 +24,19 @@ class StreamJob:
     """Reads the Parquet files delivered anywhere under `inbox/<table>` and keeps its result under `folder`.
 
     `source_dir` holds the tables that are looked up rather than streamed. A subclass declares its `feeds`, each
-    with the filter for the rows it needs, the `key` and `schema` of its stored table, and its `writers`. A
-    job that `reads_own_table` in every batch keeps it in `STATE_BUCKETS` buckets, to open only those it touches.
+    with the filter for the rows it needs, the `key` and `schema` of its stored table, and its `writers`.
     """
 
     feeds: ClassVar[dict[str, Callable[[DataFrame], DataFrame]]]
     key: ClassVar[list[str]]
     schema: ClassVar[str]
-    unique_key: ClassVar[bool] = True
-    reads_own_table: ClassVar[bool] = False
 
     def __init__(self, spark: SparkSession, source_dir: str, inbox: str, folder: str):
         self.spark = spark
         self.fixed = Source(spark, source_dir)
         self.inbox = inbox
         self.folder = folder
-        n_buckets = int(spark.conf.get(STATE_BUCKETS, str(DEFAULT_STATE_BUCKETS))) if self.reads_own_table else 1
-        self.table = KeyedTable(spark, f"{folder}/table", self.key, self.schema, self.unique_key, n_buckets)
+        self.table = BatchTable(spark, f"{folder}/table", self.key, self.schema)
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
         """The streaming queries, not yet started, over the filtered feeds."""

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,20 +10,7 @@ from staywise.functions.flags import first_match, one_of
 from staywise.plans.features.labs import ANALYTE_ITEMS, inpatient_results
 from staywise.sources.tables import Tables
 from staywise.streaming.job import StreamJob
-from staywise.streaming.sinks import fold_into
-
-
-def first_arrivals(results: DataFrame) -> DataFrame:
-    """Each result of a stream once, by its `labevent_id`, in the micro-batch that first brings it.
-
-    The state store gets all copies of a result in one task, so those that arrive together are combined first.
-    """
-
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["labevent_id"].to_numpy(), return_index=True)[1])
-
-    return results.mapInArrow(combine, results.schema).dropDuplicates(["labevent_id"])
+from staywise.streaming.sinks import save_changes
 
 
 class LabMinima(StreamJob):
@@ -35,21 +18,14 @@ class LabMinima(StreamJob):
 
     feeds = {"labevents": lambda rows: inpatient_results(rows).where("valuenum IS NOT NULL")}
     key = ["hadm_id", "analyte"]
-    reads_own_table = True
     schema = "hadm_id bigint, analyte string, n_results bigint, value_min double, min_charttime timestamp_ntz"
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
-        results = first_arrivals(feeds["labevents"].select("labevent_id", "hadm_id", "itemid", "charttime", "valuenum"))
         analyte = first_match((one_of("itemid", items), name) for name, items in ANALYTE_ITEMS.items())
-        singles = results.withColumn("analyte", analyte).selectExpr(
-            *self.key, "1L AS n_results", "valuenum AS value_min", "charttime AS min_charttime"
-        )
-        return [fold_into(singles, self.table, self._lowest)]
-
-    def _lowest(self, minima: DataFrame) -> DataFrame:
-        lowest = F.min(F.struct("value_min", "min_charttime")).alias("lowest")
-        merged = minima.groupBy(*self.key).agg(F.sum("n_results").alias("n_results"), lowest)
-        return merged.select(*self.key, "n_results", "lowest.*")
+        results = feeds["labevents"].select("labevent_id", "hadm_id", analyte.alias("analyte"), "valuenum", "charttime")
+        lowest = F.expr("min(struct(valuenum AS value_min, charttime AS min_charttime)) AS lowest")
+        minima = results.dropDuplicates(["labevent_id"]).groupBy(*self.key).agg(F.count("*").alias("n_results"), lowest)
+        return [save_changes(minima.select(*self.key, "n_results", "lowest.*"), self.table)]
 
 
 def stream_lab_minima(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exactly-once sinks: a micro-batch is merged into a keyed table under its batch number, hence only once."""
+"""An exactly-once sink: a micro-batch is saved under its batch number, hence only once."""
 
 from __future__ import annotations
 
@@ -7,39 +7,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from staywise.session import materialize
-from staywise.sources.keyed_table import KeyedTable
+from staywise.sources.batches import BatchTable
 
 
-def upsert_into(
-    changes: DataFrame, table: KeyedTable, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+def save_changes(
+    changes: DataFrame,
+    table: BatchTable,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    mode: str = "update",
 ) -> DataStreamWriter:
-    """Upsert the rows that each micro-batch changed, after passing them through `finish`.
+    """Append the rows that each micro-batch puts out, after passing them through `finish`. No earlier row is read.
 
     The stream's checkpoint lives inside the table's folder, since batch numbers mean nothing without it.
     """
 
     def save(batch: DataFrame, number: int) -> None:
-        label = f"batch-{number}"
+        label = f"micro-batch-{number}"
         if table.has(label):
             # A repeated batch must still run, or the stream's state would miss this version.
             batch.write.format("noop").mode("append").save()
         else:
-            table.merge(finish(batch), label)
+            table.append(finish(batch), label)
 
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/checkpoint")
+    writer = changes.writeStream.outputMode(mode).option("checkpointLocation", f"{table.path}/_checkpoint")
     return writer.foreachBatch(save)
-
-
-def fold_into(events: DataFrame, table: KeyedTable, fold: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
-    """Keep the state in `table` itself, for state that shrinks as rows merge, which a state store cannot express.
-
-    `events` has the table's columns. `fold` gets them together with the stored rows of the same keys, and
-    returns the new rows of those keys.
-    """
-
-    def revise(batch: DataFrame) -> DataFrame:
-        arrived = materialize(batch)
-        return fold(table.read(keys=arrived).unionByName(arrived))
-
-    return upsert_into(events, table, revise)

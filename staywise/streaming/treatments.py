@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from staywise.functions import named
-from staywise.operators.timeline import merge_intervals
+from staywise.functions.time import MICROS_PER_HOUR, epoch_micros, from_epoch_micros
 from staywise.plans.analysis.exposure import treatment_arms
 from staywise.plans.features.treatments import is_haemodialysis, treatment_totals, with_timing
+from staywise.sources.schemas import fields
 from staywise.sources.tables import Tables
 from staywise.streaming.job import StreamJob
-from staywise.streaming.sinks import fold_into, upsert_into
+from staywise.streaming.sinks import save_changes
 
 SESSION_GAP_HOURS = 12
+# Sessions on their way through Python, with times in microseconds so that no time zone can touch them.
+_SESSIONS = "stay_id long, start long, end long, n_rows long"
+_SESSION_COLUMNS = list(fields(_SESSIONS))
+_STATE = "sessions array<array<long>>"
 
 
 class TreatmentEligibility(StreamJob):
@@ -24,7 +35,8 @@ class TreatmentEligibility(StreamJob):
     schema = "stay_id bigint, mech_vent int, pressor int, rrt int, mv_elig int, vp_elig int, rrt_elig int"
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
-        return [upsert_into(treatment_totals(feeds["therapy_intervals"], feeds["rrt_events"]), self.table, self._arms)]
+        totals = treatment_totals(feeds["therapy_intervals"], feeds["rrt_events"])
+        return [save_changes(totals, self.table, self._arms)]
 
     def _arms(self, totals: DataFrame) -> DataFrame:
         stays = with_timing(totals.join(self.fixed["icustay_detail"], "stay_id"))
@@ -32,28 +44,45 @@ class TreatmentEligibility(StreamJob):
 
 
 class DialysisSessions(StreamJob):
-    """Haemodialysis observations grouped into sessions.
+    """Haemodialysis observations grouped into sessions. The state is each stay's sessions, not its observations.
 
-    A late row can bridge two sessions. All sessions of a stay are therefore replaced together, which leaves
-    no superseded one behind.
+    A late row can bridge two sessions. All sessions of a stay are therefore saved together, which supersedes its
+    earlier ones. Observations are merged before the shuffle too, so a stay with very many arrives as a few sessions.
     """
 
     feeds = {"rrt_events": lambda rows: rows.where(is_haemodialysis())}
     key = ["stay_id"]
-    unique_key = False
-    reads_own_table = True
     schema = "stay_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, n_rows bigint"
 
     def writers(self, feeds: Tables) -> list[DataStreamWriter]:
-        instants = feeds["rrt_events"].selectExpr(
-            "stay_id", "charttime AS session_start", "charttime AS session_end", "1L AS n_rows"
+        instant = epoch_micros("charttime")
+        revised = (
+            feeds["rrt_events"]
+            .select("stay_id", instant.alias("start"), instant.alias("end"), F.lit(1).alias("n_rows"))
+            .mapInPandas(lambda batches: (_merge_sessions(batch.to_numpy()) for batch in batches), _SESSIONS)
+            .groupBy("stay_id")
+            .applyInPandasWithState(_revise, _SESSIONS, _STATE, "update", GroupStateTimeout.NoTimeout)
         )
-        return [fold_into(instants, self.table, self._merge)]
-
-    @staticmethod
-    def _merge(sessions: DataFrame) -> DataFrame:
-        merged = merge_intervals(sessions, "stay_id", "session_start", "session_end", "n_rows", SESSION_GAP_HOURS)
-        return merged.select(*sessions.columns)
+        times = (from_epoch_micros(name).alias(f"session_{name}") for name in ("start", "end"))
+        return [save_changes(revised.select("stay_id", *times, "n_rows"), self.table)]
+
+
+def _revise(stay: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    sessions = np.array(state.get[0] if state.exists else [], np.int64).reshape(-1, 4)
+    for arrived in arrivals:
+        sessions = _merge_sessions(np.vstack([sessions, arrived]))
+    state.update((sessions.to_numpy().tolist(),))
+    yield sessions
+
+
+def _merge_sessions(pieces: np.ndarray) -> pd.DataFrame:
+    """With a stay's starts and ends each in order, a session opens where a start lies too far beyond the last end."""
+    stays, starts, _, counts = pieces[np.lexsort((pieces[:, 1], pieces[:, 0]))].T
+    ends = pieces[np.lexsort((pieces[:, 2], pieces[:, 0])), 2]
+    apart = (stays[1:] != stays[:-1]) | (starts[1:] - ends[:-1] > SESSION_GAP_HOURS * MICROS_PER_HOUR)
+    firsts = np.flatnonzero(np.append(True, apart))
+    columns = stays[firsts], starts[firsts], np.maximum.reduceat(ends, firsts), np.add.reduceat(counts, firsts)
+    return pd.DataFrame(np.column_stack(columns), columns=_SESSION_COLUMNS)
 
 
 def stream_treatment_eligibility(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

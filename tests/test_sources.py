@@ -15,11 +15,18 @@ from pyspark.sql import functions as F
 
 from staywise.config import StudyConfig
 from staywise.plans.analysis.table import model_inputs
-from staywise.session import SQL_DEFAULTS, build_session, literal_table, materialize, scratch_folder, scratch_root
-from staywise.sources import keyed_table
+from staywise.session import (
+    SQL_DEFAULTS,
+    build_session,
+    concurrently,
+    literal_table,
+    materialize,
+    scratch_folder,
+    scratch_root,
+)
+from staywise.sources.batches import BatchTable
 from staywise.sources.catalog import replace_named_table
 from staywise.sources.csv import read_csv, replace_csv, write_csv
-from staywise.sources.keyed_table import KeyedTable
 from staywise.sources.sql_file import fill_catalogs, split_statements
 from staywise.sources.tables import SchemaMismatch, Source, replace_table
 from tests.support import write_source
@@ -132,62 +139,53 @@ def test_schema_check_names_every_difference(spark, tmp_path):
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> KeyedTable:
-    return KeyedTable(spark, str(tmp_path / "table"), ["id"], "id int, value string", unique_key=False)
+def table(spark, tmp_path) -> BatchTable:
+    return BatchTable(spark, str(tmp_path / "table"), ["id"], "id int, value string")
 
 
-def merge(table: KeyedTable, label: str, rows: list[tuple], deleted: tuple[int, ...] = ()) -> bool:
-    keys = literal_table(table.spark, [(key,) for key in deleted], "id int")
-    return table.merge(literal_table(table.spark, rows, table.schema), label, keys)
+def save(table: BatchTable, label: str, rows: list[tuple]) -> bool:
+    return table.append(literal_table(table.spark, rows, table.schema), label)
 
 
-def test_merges_replace_and_delete_by_key(table, both_plans, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FOLDERS_PER_BUCKET", 2)
+def test_a_batch_supersedes_all_earlier_rows_of_its_keys(table, both_plans):
     assert table.read().collect() == []
-    steps = [
-        ([(1, "a"), (1, "b"), (2, "c"), (3, "d")], (), [(1, "a"), (1, "b"), (2, "c"), (3, "d")]),
-        ([(1, "e")], (2,), [(1, "e"), (3, "d")]),
-        ([], (), [(1, "e"), (3, "d")]),
-        ([(2, "f"), (2, "g")], (1,), [(2, "f"), (2, "g"), (3, "d")]),
-        ([(2, None)], (), [(2, None), (3, "d")]),
-    ]
-    for number, (rows, deleted, expected) in enumerate(steps):
-        assert merge(table, f"step-{number}", rows, deleted)
+    steps = {
+        "z": ([(1, "a"), (1, "b"), (2, "c"), (3, "d")], [(1, "a"), (1, "b"), (2, "c"), (3, "d")]),
+        "y-z": ([(1, "e")], [(1, "e"), (2, "c"), (3, "d")]),
+        "x": ([], [(1, "e"), (2, "c"), (3, "d")]),
+        "y": ([(2, "f"), (2, "g")], [(1, "e"), (2, "f"), (2, "g"), (3, "d")]),
+        "1": ([(2, None)], [(1, "e"), (2, None), (3, "d")]),
+    }
+    for label, (rows, expected) in steps.items():
+        assert save(table, label, rows)
         assert sorted(table.read().collect()) == expected
-    assert [len(folders) for folders in table.manifest().buckets] == [2]
-    assert not merge(table, "step-0", [(9, "again")]) and table.read().count() == 2
+    assert not any(save(table, label, [(9, "again")]) for label in steps) and table.read().count() == 3
 
 
-def test_a_failed_merge_leaves_the_table_as_it_was(spark, table):
-    merge(table, "first", [(1, "a")])
+def test_a_failed_batch_leaves_the_table_as_it_was(spark, table):
+    save(table, "first", [(1, "a")])
     failing = spark.range(4).select(
         F.col("id").cast("int"), F.when(F.col("id") < 3, "b").otherwise(F.raise_error("lost")).alias("value")
     )
     with pytest.raises(Exception, match="lost"):
-        table.merge(failing, "second")
+        table.append(failing, "second")
     assert table.read().collect() == [(1, "a")]
-    assert merge(table, "second", [(1, "c")]) and table.read().collect() == [(1, "c")]
+    assert save(table, "second", [(1, "c")]) and table.read().collect() == [(1, "c")]
 
 
-def test_files_without_a_manifest_do_not_count(table):
-    merge(table, "first", [(1, "a")])
-    merge(table, "second", [(1, "b")])
-    max(Path(table.path, "manifests").glob("*.json")).unlink()
+def test_a_half_written_batch_is_ignored_and_can_be_saved_again(table):
+    save(table, "first", [(1, "a")])
+    save(table, "second", [(1, "b"), (2, "b")])
+    max(Path(table.path).glob("*/_SUCCESS")).unlink()
     assert table.read().collect() == [(1, "a")] and not table.has("second")
+    assert save(table, "second", [(1, "c")]) and table.read().collect() == [(1, "c")]
 
 
-def test_only_the_touched_buckets_are_read_and_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "FOLDERS_PER_BUCKET", 2)
-    table = KeyedTable(spark, str(tmp_path), ["id"], "id int, value string", n_buckets=8)
-    merge(table, "load", [(key, "old") for key in range(100)])
-    (loaded,) = {name for folders in table.manifest().buckets for name in folders}
-    reopened = KeyedTable(spark, str(tmp_path), ["id"], table.schema, n_buckets=3)
-    for value in "abc":
-        merge(reopened, value, [(7, value)])
-    one_key = reopened.read(keys=literal_table(spark, [(7,)], "id int"))
-    assert one_key.collect() == [(7, "c")] and len({Path(path).parent.name for path in one_key.inputFiles()}) == 1
-    assert reopened.manifest().buckets.count([loaded]) == 7
-    assert dict(reopened.read().collect()) == dict.fromkeys(range(100), "old") | {7: "c"}
+def test_batches_saved_side_by_side_form_a_plain_parquet_dataset(spark, table):
+    assert all(concurrently(spark, lambda key: save(table, f"part-{key}", [(key, "a")]), range(12)))
+    plain = pq.read_table(table.path)
+    assert sorted(plain["id"].to_pylist()) == list(range(12))
+    assert sorted(int(name.split("-")[0]) for name in plain["batch"].to_pylist()) == list(range(1, 13))
 
 
 def test_checkpoints_go_to_the_configured_folder(spark):

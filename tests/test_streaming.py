@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from staywise.sources.keyed_table import KeyedTable
+from staywise.sources.batches import BatchTable
 from staywise.streaming.chart import CodeStatus, DailyVitals, stream_daily_vitals
 from staywise.streaming.infusions import FirstDayInsulin, FluidAlerts
 from staywise.streaming.labs import LabMinima
@@ -17,14 +17,19 @@ from tests.support import at, stay, write_rows, write_source
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Delivers rows, starts a new instance of the job on its saved progress, and returns the sorted result."""
+    """Delivers rows, starts a new instance of the job on its saved progress, and returns the sorted result.
+
+    No micro-batch may read the rows that earlier ones saved.
+    """
     source = write_source(tmp_path / "source", icustay_detail=[stay(1)])
 
     def run(job_type: type, **tables: list[dict]) -> list[tuple]:
         for name, rows in tables.items():
             write_rows(Path(tmp_path, "inbox", name, f"{uuid.uuid4().hex}.parquet"), name, rows)
         job = job_type(spark, source, str(tmp_path / "inbox"), str(tmp_path / "output"))
-        job.catch_up()
+        with pytest.MonkeyPatch.context() as patch:
+            patch.delattr(BatchTable, "history")
+            job.catch_up()
         return sorted(job.result().collect())
 
     return run
@@ -67,20 +72,35 @@ def test_a_late_entry_becomes_the_first_status(deliver):
 def test_a_crash_inside_a_batch_neither_loses_nor_repeats_it(
     deliver, monkeypatch, job_type, table, first, second, saved_first
 ):
-    merge = KeyedTable.merge
+    append = BatchTable.append
 
     def crash(*arguments):
         if saved_first:
-            merge(*arguments)
+            append(*arguments)
         raise ConnectionError("lost")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
-        patch.setattr(KeyedTable, "merge", crash)
+        patch.setattr(BatchTable, "append", crash)
         deliver(job_type, **{table: [first]})
     (row,) = deliver(job_type, **{table: [second]})
     assert [count for name, count in row.asDict().items() if name.startswith("n_")] == [2]
 
 
+@pytest.mark.parametrize("saved_first", [True, False])
+def test_a_crash_neither_loses_nor_repeats_a_match(deliver, monkeypatch, saved_first):
+    append, dose = BatchTable.append, {"stay_id": 1, "itemid": 223258, "starttime": at(), "amount": 2.0}
+
+    def crash(*arguments):
+        if saved_first:
+            append(*arguments)
+        raise ConnectionError("lost")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
+        patch.setattr(BatchTable, "append", crash)
+        deliver(FirstDayInsulin, icustay_detail=[stay(1)], inputevents=[dose])
+    assert deliver(FirstDayInsulin, inputevents=[dose]) == [(1, 2, at(), 4)]
+
+
 def test_resent_vitals_count_once_and_late_ones_are_set_aside(spark, deliver, tmp_path):
     assert deliver(DailyVitals, chartevents=[pulse(200, 24.01)]) == []
     deliver(DailyVitals, chartevents=[pulse(80, 1)])

@@ -14,7 +14,7 @@ from staywise.cli import DESTINATIONS, all_jobs, main
 from staywise.config import StudyConfig
 from staywise.plans import study
 from staywise.plans.cohort.exports import sepsis_cohort
-from staywise.plans.cohort.release import cohort_release_merge, cohort_store, merge_release
+from staywise.plans.cohort.release import cohort_release_merge, cohort_store, current_members, merge_release
 from staywise.plans.effects import grid
 from staywise.plans.effects.effect_files import read_effect_files
 from staywise.plans.features.catalog import catalog_table_build
@@ -255,7 +255,7 @@ def test_refresh_and_release_commands(spark, tmp_path):
     assert sorted(stored.select("stay_id", "last_code", "refreshed").collect()) == [(1, None, False), (2, "DNR", True)]
 
     command("release", source=source, label="spring", output=tmp_path)
-    assert cohort_store(spark, str(tmp_path / "cohort")).read().collect() == [(1, 1)]
+    assert current_members(cohort_store(spark, str(tmp_path / "cohort"))).collect() == [(1, 1)]
 
 
 def test_a_delivery_rewrites_only_the_stays_it_touches(spark, small, tmp_path):
@@ -268,7 +268,7 @@ def test_a_delivery_rewrites_only_the_stays_it_touches(spark, small, tmp_path):
     assert apply_delivery(store, tables, delivery, "resent")
     stored = store.read()
     assert_same_rows(stored.drop("refreshed").toArrow(), defined(small, "stay_feature_table"))
-    rewritten = spark.read.parquet(f"{store.path}/data/{store.manifest().buckets[0][-1]}").count()
+    rewritten = store.history().where("batch LIKE '%-resent'").count()
     assert 0 < rewritten == stored.where("refreshed").count() < stored.count() / 4
 
 
@@ -288,7 +288,7 @@ def test_a_release_inserts_updates_and_deletes_patients(spark, tmp_path):
     store = cohort_store(spark, str(tmp_path / "cohort"))
     again = merge_release(store, icu_stays(Source(spark, source)), "resent", str(tmp_path / "changes"))
     assert {row.change_type for row in again.collect()} == {"unchanged"}
-    assert sorted(store.read().collect()) == [(11, 1), (13, 13), (14, 14)]
+    assert sorted(current_members(store).collect()) == [(11, 1), (13, 13), (14, 14)]
 
 
 def test_offending_rows_are_quarantined_with_their_rule(spark, tmp_path):
