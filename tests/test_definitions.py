@@ -21,6 +21,8 @@ SKEW_AWARE = [
     "icd_translation_gaps",
     "icu_day_panel",
     "in_stay_treatment_exposure",
+    "monitoring_disparities",
+    "readmission_outcomes",
     "risk_score_calibration",
     "sepsis_diagnosis_extract",
     "source_validation",
