@@ -3,9 +3,9 @@
 An effect grid needs a model for every stratum, target, fold and learner: thousands of fits. MLlib trains one at
 a time, with dozens of scans each, so it serves the jobs that need few (`mllib`). For the others, each step of all
 fits is one aggregation: tasks emit gradients, Gram matrices or histograms as rows, and Spark sums them by model.
-A fitted model is a row of a table, and its prediction a SQL expression, so scoring, cross-validation and the
-targeting step run without Python. No task holds a stratum's rows, and what is collected or broadcast depends on
-the number of models and predictors, not on the number of rows.
+Only coefficients and thresholds travel back. Predictions are columns of a DataFrame, over which cross-validation
+and the targeting step are SQL aggregates. No task holds a stratum's rows, and what is collected or broadcast
+depends on the number of models and predictors, not on the number of rows.
 """
 
 import sys

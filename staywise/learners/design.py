@@ -74,7 +74,13 @@ class Design:
         order = ["cell", "fold", "id"]
         ranged = rows.repartitionByRange(_n_tasks(self.spark, rows.count()), *order).sortWithinPartitions(*order)
         self.table = stored(ranged, "design", "cell")
-        self.count, self.mean, self.spread = self._describe_training_sets()
+
+        moments = training_moments(self.table).toArrow()
+        arrays = np.zeros((4, len(samples), FOLDS + 1, len(self.columns)))
+        arrays[:, moments["sample"], moments["left_out"], moments["place"]] = moments.columns[3:]
+        self.count, self.mean, self.spread = arrays[0, :, :, 0], arrays[1], arrays[2]
+        self._other_than_flags = arrays[3, :, ALL_ROWS] > 0
+        self._check_values()
         self._all_rows, self._quantiles, self._finding_quantiles = self.rows, [], threading.Lock()
 
     @property
@@ -99,7 +105,8 @@ class Design:
         return narrowed
 
     def fits(self, left_out: Sequence[int] = (ALL_ROWS,)) -> list[Fit]:
-        return [Fit(number, each, fold) for number, own in self.samples.items() for each in own.targets for fold in left_out]
+        targets = [(number, target) for number, sample in self.samples.items() for target in sample.targets]
+        return [Fit(*target, fold) for target in targets for fold in left_out]
 
     def size(self, sample: int) -> int:
         return int(self.count[sample, ALL_ROWS])
@@ -124,28 +131,29 @@ class Design:
         """
         with self._finding_quantiles:
             if not self._quantiles:
-                shape = (len(self.count), FOLDS, self.width)
-                entries = self._all_rows.selectExpr("*", f"posexplode(slice(x, 1, {self.width})) AS (place, value)")
-                values = entries.selectExpr(f"(sample * {FOLDS} + fold) * {self.width} + place AS group", "value")
-                shares = {f"q{number}": float(share) for number, share in enumerate(SHARES)}
-                groups, *found = exact_quantiles(values, ["group"], "value", shares, interpolate=False).toArrow().columns
-                quantiles = np.zeros((math.prod(shape), len(SHARES)))
-                quantiles[groups.to_numpy()] = np.column_stack(found)
-                self._quantiles.append(quantiles.reshape(*shape, -1).transpose(0, 1, 3, 2))
+                self._quantiles.append(self._find_quantiles().transpose(0, 1, 3, 2))
         return self._quantiles[0]
 
-    def _describe_training_sets(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        moments = training_moments(self.table).toArrow()
-        arrays = np.zeros((4, len(self.samples), FOLDS + 1, len(self.columns)))
-        arrays[:, moments["sample"], moments["left_out"], moments["place"]] = moments.columns[3:]
-        count, mean, spread, other_than_flags = arrays
+    def _find_quantiles(self) -> np.ndarray:
+        """Those of a 0/1 column follow from its mean. Spark brackets the others."""
+        zeros = self.count[:, :, None] * (1 - self.mean[:, :, : self.width])
+        size, zeros = (np.rint(total[:, [ALL_ROWS]] - total[:, :FOLDS]) for total in (self.count[:, :, None], zeros))
+        quantiles = (np.floor((size[..., None] - 1) * SHARES) >= zeros[..., None]).astype(float, order="C")
+        if places := ", ".join(map(str, np.flatnonzero(self._other_than_flags.any(axis=0)[: self.width]))):
+            entries = self._all_rows.selectExpr("*", f"explode(array({places})) AS place")
+            values = entries.selectExpr(f"(sample * {FOLDS} + fold) * {self.width} + place AS key", "x[place] AS value")
+            shares = {f"q{number}": share for number, share in enumerate(SHARES.tolist())}
+            keys, *found = exact_quantiles(values, ["key"], "value", shares, interpolate=False).toArrow().columns
+            quantiles[np.unravel_index(keys, zeros.shape)] = np.column_stack(found)
+        return quantiles
+
+    def _check_values(self) -> None:
         for number, target, _ in self.fits():
-            used = dict.fromkeys([*range(self.width), self.place(target)])
-            if incomplete := [self.columns[place] for place in used if not np.isfinite(mean[number, ALL_ROWS, place])]:
+            used, means = dict.fromkeys([*range(self.width), self.place(target)]), self.mean[number, ALL_ROWS]
+            if incomplete := [self.columns[place] for place in used if not np.isfinite(means[place])]:
                 raise ValueError(f"cannot fit a model to missing values in {incomplete}")
-            if target.binary and other_than_flags[number, ALL_ROWS, self.place(target)]:
+            if target.binary and self._other_than_flags[number, self.place(target)]:
                 raise ValueError(f"{target.name} is modelled as yes/no, but has values other than 0 and 1")
-        return count[:, :, 0], mean, spread
 
 
 def training_moments(table: DataFrame) -> DataFrame:

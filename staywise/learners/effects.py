@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions.stats import confidence_interval, normal_p_value
 from staywise.learners.design import Design
-from staywise.learners.ensemble import Ensembles, Tuning, fit_ensembles
-from staywise.learners.targeting import PROPENSITY_BOUNDS, on_unit_scale, targeted_effects
+from staywise.learners.ensemble import Effect, Ensembles, Tuning, fit_ensembles
+from staywise.learners.targeting import PROPENSITY_BOUNDS, targeted_effects
 from staywise.session import literal_table
 from staywise.sources.schemas import fields
 
@@ -20,14 +19,6 @@ ESTIMATE_SCHEMA = f"""psi double, se double, i_ci double, s_ci double, pvalue do
     n bigint, n_treated bigint, outcome_total double, {_MODEL_SCHEMA}"""
 
 
-class Effect(NamedTuple):
-    """The effect of one target of a numbered sample on another. The treatment is also one of its predictors."""
-
-    sample: int
-    treatment: str
-    outcome: str
-
-
 def fit_effect_models(
     design: Design,
     effects: Collection[Effect],
@@ -40,25 +31,12 @@ def fit_effect_models(
     return fit_ensembles(design.only(targets), learners, cross_fitted, tuning)
 
 
-def potential_outcomes(
-    models: Ensembles, rows: DataFrame, outcomes: Collection[tuple[int, str]] | None = None, held_out: bool = False
-) -> DataFrame:
-    """Predict `q1` and `q0`, with the entry of `x` at each row's `treatment_place` set to 1 and to 0."""
-    before, after = "slice(x, 1, treatment_place)", "slice(x, treatment_place + 2, size(x))"
-    worlds = rows.selectExpr("*", *(f"concat({before}, array({arm}D), {after}) AS x{arm}" for arm in (1, 0)))
-    return models.predict(worlds, outcomes, held_out, q1="x1", q0="x0")
-
-
-def initial_predictions(models: Ensembles, effects: Sequence[Effect], cross_fitted: bool = False) -> DataFrame:
-    """The table that the targeting step starts from, in the outcomes' own units."""
-    treatments = {(effect.sample, effect.treatment) for effect in effects}
-    treated = models.predict(models.design.rows, treatments, cross_fitted, g="x")
-    treated = treated.withColumnsRenamed({"target": "treatment", "place": "treatment_place", "observed": "a"})
-    predicted = potential_outcomes(models, treated, {(each.sample, each.outcome) for each in effects}, cross_fitted)
-    numbered = [(*effect, number) for number, effect in enumerate(effects)]
-    wanted = literal_table(models.design.spark, numbered, "sample int, treatment string, target string, effect int")
-    joined = predicted.join(F.broadcast(wanted), ["sample", "treatment", "target"])
-    return joined.selectExpr("effect", "a", "observed AS y", "g", "q1", "q0", "1L AS copies")
+def outcome_ranges(design: Design, effects: Iterable[Effect]) -> DataFrame:
+    """Per `effect`, by its place: the lowest value of its outcome in its sample, `y_low`, and the `y_span` above."""
+    numbered = [(number, each.sample, design.columns.index(each.outcome)) for number, each in enumerate(effects)]
+    places = literal_table(design.spark, numbered, "effect long, sample int, place int")
+    by_effect = design.rows.join(F.broadcast(places), "sample").groupBy("effect")
+    return by_effect.agg(F.expr("min(x[place]) AS y_low"), F.expr("max(x[place]) - min(x[place]) AS y_span"))
 
 
 def effect_estimates(
@@ -74,7 +52,12 @@ def effect_estimates(
     clipped to `bounds`. Estimates and weights are null if an arm is empty or the outcome is constant. If
     `cross_fitted`, each row is predicted from the other folds only, which takes at least two folds.
     """
-    scaled = on_unit_scale(initial_predictions(models, list(effects.values()), cross_fitted))
+    on_unit_scale = (f"if(y_span > 0, ({name} - y_low) / y_span, 0D) AS {name}" for name in ("y", "q1", "q0"))
+    scaled = (
+        models.potential_outcomes(list(effects.values()), cross_fitted)
+        .join(F.broadcast(outcome_ranges(models.design, effects.values())), "effect")
+        .selectExpr("effect", "a", "g", *on_unit_scale, "1L AS copies", "y_low", "y_span")
+    )
     facts = ["count_if(a = 1) AS n_treated", "round(sum(y_low + y * y_span), 6) outcome_total", "max(y_span) y_span"]
     targeted = targeted_effects(scaled, len(effects), bounds, list(map(F.expr, facts)))
     rows = [

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.learners import forest, hinge, regression
-from staywise.learners.design import ALL_ROWS, FOLDS, Design, Fit
+from staywise.learners.design import ALL_ROWS, Design, Fit, Target
 from staywise.learners.lasso import Lasso
-from staywise.learners.sums import symmetric
-from staywise.session import literal_table
-
-# Per learner, the SQL type of a fitted model, and the expression by which that predicts from an array of columns.
-MODELS = {
-    "glm": (regression.PARAMETERS, regression.PREDICTION),
-    "mean": ("double", "{model}"),
-    "lasso": (regression.PARAMETERS, regression.PREDICTION),
-    "forest": (forest.PARAMETERS, forest.PREDICTION),
-    "hinge": (hinge.PARAMETERS, hinge.PREDICTION),
+from staywise.learners.sums import blocks_by, symmetric, to_matrix
+from staywise.session import concurrently
+
+# Per learner, the function that predicts a matrix of rows from a fit's parameters.
+PREDICT = {
+    "glm": regression.predict,
+    "mean": lambda x, mean: mean,
+    "lasso": regression.predict,
+    "forest": forest.predict,
+    "hinge": hinge.predict,
 }
-LEARNERS = tuple(MODELS)
+LEARNERS = tuple(PREDICT)
 # Predictions count as linearly dependent when the determinant of their normalised cross products is smaller.
 COLLINEAR = 1e-12
 
@@ -48,55 +50,70 @@ class Blend(NamedTuple):
     risk: float | None = None
 
 
+class Effect(NamedTuple):
+    """The effect of a 0/1 predictor of a numbered sample on one of its targets."""
+
+    sample: int
+    treatment: str
+    outcome: str
+
+
 @dataclass(frozen=True)
 class Ensembles:
-    """Per fit, one model of each of the `learners`; and per sample number and target name, their blend."""
+    """Per sample number and target name: its blend, and each learner's `parameters` by the fold left out."""
 
     design: Design
     learners: tuple[str, ...]
-    models: dict[Fit, dict[str, object]]
+    parameters: dict[tuple[int, str], dict[str, dict[int, dict | None]]]
     blends: dict[tuple[int, str], Blend]
 
-    def table(self, held_out: bool, targets: Collection[tuple[int, str]] | None = None) -> DataFrame:
-        """The models that predict each `sample`, `target` and `fold`, with a column per learner.
+    def predictions(self, held_out: bool = False) -> DataFrame:
+        """`sample`, `target`, `id`, `fold`, the `observed` value, and a column with each learner's prediction.
 
-        They have learned from all rows or, if `held_out`, from the other folds. The forest is always held out:
-        trees recall their own rows, so their votes would shrink the residuals and the effects' standard errors.
+        They have learned from all rows or, if `held_out`, from the other folds, and are null if those are empty.
         """
+        parameters, samples, columns = self.parameters, self.design.samples, self.design.columns
+
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for sample, block in blocks_by("sample", batches):
+                x, fold, keys = to_matrix(block["x"]), block["fold"].to_numpy(), block.drop_columns("x")
+                for target, _ in samples[sample].targets:
+                    members = parameters[sample, target].items()
+                    found = {name: _predict(name, by_fold, x, fold, held_out) for name, by_fold in members}
+                    yield _beside(keys, target=pa.repeat(target, len(x)), observed=x[:, columns.index(target)], **found)
 
-        def model(fit: Fit, name: str) -> object:
-            return self.models[fit if held_out or name == "forest" else fit._replace(left_out=ALL_ROWS)][name]
-
-        rows = [
-            (fit.sample, fit.left_out, *fit.target, self.design.place(fit.target))
-            + (self.blends[fit.sample, fit.target.name].weights, *(model(fit, name) for name in self.learners))
-            for fit in self.design.only(self.blends if targets is None else targets).fits(range(FOLDS))
-        ]
-        keys = "sample int, fold int, target string, is_binary boolean, place int, weights array<double>"
-        columns = ", ".join(f"{name} {MODELS[name][0]}" for name in self.learners)
-        return literal_table(self.design.spark, rows, f"{keys}, {columns}")
-
-    def out_of_fold(self) -> DataFrame:
-        """`sample`, `target`, `id`, `fold`, `observed`, and each learner's prediction from the other folds, if any."""
-        predictions = (f"{_prediction(name, 'x')} AS {name}" for name in self.learners)
-        joined = self.design.rows.join(F.broadcast(self.table(held_out=True)), ["sample", "fold"])
-        return joined.selectExpr("sample", "target", "id", "fold", "x[place] AS observed", *predictions)
-
-    def predict(
-        self, rows: DataFrame, targets: Collection[tuple[int, str]] | None = None, held_out: bool = False, **inputs: str
-    ) -> DataFrame:
-        """Rows of the design, once per `target` of their sample, with its `place` in `x` and its `observed` value.
-
-        Each of `inputs` adds a column with the ensemble's prediction from the named array, such as `g="x"`.
+        doubles = ", ".join(f"{name} double" for name in ("observed", *self.learners))
+        return self.design.rows.mapInArrow(score, f"sample int, id long, fold int, target string, {doubles}")
+
+    def potential_outcomes(self, effects: Sequence[Effect], held_out: bool = False) -> DataFrame:
+        """Per row `id` and `effect`, by its place: the arm `a`, the outcome `y`, and the ensembles' predictions.
+
+        `q1` and `q0` are the outcome's with the treatment set to 1 and to 0, all else as observed. `g` is the
+        treatment's, and null unless that is a target too.
         """
+        parameters, blends, columns = self.parameters, self.blends, self.design.columns
+
+        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for sample, block in blocks_by("sample", batches):
+                yield from score_block(sample, block.select(["id"]), to_matrix(block["x"]), block["fold"].to_numpy())
+
+        def score_block(sample: int, ids: pa.RecordBatch, x: np.ndarray, fold: np.ndarray) -> Iterator[pa.RecordBatch]:
+            @functools.cache
+            def blended(target: str, flipped: str | None = None) -> np.ndarray:
+                if (sample, target) not in blends:
+                    return np.full(len(x), np.nan)
+                world = np.where([name == flipped for name in columns], 1 - x, x)
+                members = zip(blends[sample, target].weights, parameters[sample, target].items())
+                return sum(weight * _predict(*member, world, fold, held_out) for weight, member in members if weight)
 
-        def blended(x: str) -> str:
-            weighted = ((f"weights[{place}]", _prediction(name, x)) for place, name in enumerate(self.learners))
-            return " + ".join(f"if({weight} > 0D, {weight} * {prediction}, 0D)" for weight, prediction in weighted)
+            for number, (owner, treatment, outcome) in enumerate(effects):
+                if owner == sample:
+                    a, y = x[:, columns.index(treatment)], x[:, columns.index(outcome)]
+                    q1, q0 = (np.where(a == arm, blended(outcome), blended(outcome, treatment)) for arm in (1, 0))
+                    yield _beside(ids, effect=np.full(len(x), number), a=a, y=y, g=blended(treatment), q1=q1, q0=q0)
 
-        predictions = (f"{blended(x)} AS {name}" for name, x in inputs.items())
-        joined = rows.join(F.broadcast(self.table(held_out, targets)), ["sample", "fold"])
-        return joined.selectExpr(*rows.columns, "target", "place", "x[place] AS observed", *predictions)
+        schema = "id long, effect long, a double, y double, g double, q1 double, q0 double"
+        return self.design.rows.mapInArrow(score, schema)
 
 
 def fit_ensembles(
@@ -110,15 +127,17 @@ def fit_ensembles(
     by_fold = held_out or len(learners) > 1 or "forest" in learners
     fits = design.fits(range(ALL_ROWS + 1) if by_fold else [ALL_ROWS])
     fitted = _fit_learners(design, fits, learners, tuning)
-    models = {fit: dict(zip(fitted, own)) for fit, *own in zip(fits, *fitted.values())}
+    parameters = {(fit.sample, fit.target.name): {name: {} for name in learners} for fit in design.fits()}
+    for name in learners:
+        for fit, own in zip(fits, fitted[name]):
+            parameters[fit.sample, fit.target.name][name][fit.left_out] = own
     fallback = [float(name == ("mean" if "mean" in learners else learners[0])) for name in learners]
-    blends = {(fit.sample, fit.target.name): Blend(fallback) for fit in design.fits()}
-    ensembles = Ensembles(design, tuple(learners), models, blends)
+    unweighted = Ensembles(design, tuple(learners), parameters, dict.fromkeys(parameters, Blend(fallback)))
     if len(learners) == 1:
-        return ensembles
-    products = mean_products(ensembles.out_of_fold(), [*learners, "observed"]).collect()
-    found = {(sample, name): _blend(symmetric(np.array(own)), fallback) for sample, name, own in products if None not in own}
-    return replace(ensembles, blends=blends | found)
+        return unweighted
+    sums = mean_products(unweighted.predictions(held_out=True), [*learners, "observed"]).collect()
+    blends = {(sample, target): _blend(products, fallback) for sample, target, products in sums if None not in products}
+    return replace(unweighted, blends=unweighted.blends | blends)
 
 
 def check_learners(learners: Sequence[str]) -> None:
@@ -145,29 +164,48 @@ def non_negative_least_squares(gram: np.ndarray, with_target: np.ndarray) -> np.
     return best
 
 
-def _prediction(learner: str, x: str) -> str:
-    return MODELS[learner][1].format(model=learner, x=x)
+def _predict(learner: str, by_fold: dict, x: np.ndarray, fold: np.ndarray, held_out: bool) -> np.ndarray:
+    """One learner's predictions, or NaN where it had no rows to learn from.
+
+    The forest is always held out. Trees recall their own rows, so their votes would shrink the residuals and with
+    them the standard errors of the effects.
+    """
+    left_out = fold if held_out or learner == "forest" else np.full(len(x), ALL_ROWS)
+    predicted = np.full(len(x), np.nan)
+    for own in np.unique(left_out):
+        if by_fold[own]:
+            predicted[left_out == own] = PREDICT[learner](x[left_out == own], **by_fold[own])
+    return predicted
+
+
+def _beside(keys: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """`keys` with more columns, in which NaN becomes null."""
+    arrays = [pa.array(values, from_pandas=True) for values in columns.values()]
+    return pa.record_batch([*keys.columns, *arrays], [*keys.column_names, *columns])
 
 
 def _fit_learners(design: Design, fits: Sequence[Fit], learners: Sequence[str], tuning: Tuning) -> dict[str, list]:
-    """Each learner's models, in the order of `fits`. The two regressions share their scans."""
+    """Each learner's parameters, in the order of `fits`. They run side by side, the regressions in shared scans."""
     kinds = {"glm": regression.Ridge, "lasso": Lasso}
     regressions = {name: kind(design, fits) for name, kind in kinds.items() if name in learners}
-    regression.minimise(design, list(regressions.values()))
-    fitted = {name: search.parameters() for name, search in regressions.items()}
-    fitted["mean"] = [
-        design.mean[sample, left_out, design.place(target)] if design.count[sample, left_out] else None
-        for sample, target, left_out in fits
-    ]
-    if "forest" in learners:
-        fitted["forest"] = forest.fit_forests(design, fits, tuning.tree_depth)
-    if "hinge" in learners:
-        fitted["hinge"] = hinge.fit_splines(design, fits, tuning.max_hinge_terms)
-    return fitted
-
-
-def _blend(products: np.ndarray, fallback: list[float]) -> Blend:
+    jobs = {
+        "regressions": lambda: regression.minimise(design, list(regressions.values())),
+        "forest": lambda: forest.fit_forests(design, fits, tuning.tree_depth),
+        "hinge": lambda: hinge.fit_splines(design, fits, tuning.max_hinge_terms),
+        "mean": lambda: [_mean(design, *fit) for fit in fits],
+    }
+    wanted = [name for name in jobs if name in ("regressions", *learners)]
+    fitted = dict(zip(wanted, concurrently(design.spark, lambda name: jobs[name](), wanted)))
+    return {name: regressions[name].parameters() if name in regressions else fitted[name] for name in learners}
+
+
+def _mean(design: Design, sample: int, target: Target, left_out: int) -> dict | None:
+    return {"mean": design.mean[sample, left_out, design.place(target)]} if design.count[sample, left_out] else None
+
+
+def _blend(triangle: list[float], fallback: list[float]) -> Blend:
     """Weights by non-negative least squares, scaled to sum to 1; `fallback` where that does not decide them."""
+    products = symmetric(np.array(triangle))
     coefficients = non_negative_least_squares(products[:-1, :-1], products[-1, :-1])
     differ = any(_independent(products, pair) for pair in itertools.combinations(range(len(coefficients)), 2))
     weights = (coefficients / coefficients.sum()).tolist() if differ and coefficients.any() else fallback

@@ -23,14 +23,6 @@ BINS = len(SHARES) + 1
 CANDIDATE_SHARE = 0.25
 SEED = 20_240_611
 
-# Node 1 is the root, node n has the children 2n and 2n + 1, and a value above the threshold goes to the second.
-PARAMETERS = "array<struct<depth: int, predictors: array<int>, thresholds: array<double>, leaves: array<double>>>"
-PREDICTION = """aggregate({model}, 0D, (votes, tree) -> votes + tree.leaves[aggregate(
-    sequence(1, tree.depth),
-    1,
-    (node, level) -> 2 * node + int({x}[tree.predictors[node]] > tree.thresholds[node]),
-    node -> node - size(tree.leaves))]) / size({model})"""
-
 
 def tree_folds() -> np.ndarray:
     """Which folds each tree learns from. Trees come in complementary pairs, so half of them miss any fold."""
@@ -39,7 +31,7 @@ def tree_folds() -> np.ndarray:
 
 
 def fit_forests(design: Design, fits: Sequence[Fit], depth: int) -> list[list[dict] | None]:
-    """Each fit's `PARAMETERS`: the regression trees that never saw its fold, or None if there are none.
+    """Each fit's arguments to `predict`: the regression trees that never saw its fold vote. None if there are none.
 
     For a yes/no target the mean in a leaf is a probability. Trees grow to `depth` at every size of sample. Every
     node draws its own candidate predictors, without a look at the data, and takes the best split of one of them.
@@ -63,15 +55,24 @@ def fit_forests(design: Design, fits: Sequence[Fit], depth: int) -> list[list[di
         for child, own_n, own_total in ((2 * node, left_n, left_total), (2 * node + 1, n - left_n, total - left_total)):
             sizes[model, tree, child], means[model, tree, child] = own_n, own_total / np.maximum(own_n, 1)
 
-    seen, numbers = np.insert(tree_folds(), ALL_ROWS, False, axis=1), {model: at for at, model in enumerate(models)}
+    seen = np.insert(tree_folds(), ALL_ROWS, False, axis=1)
+    names = ["predictors", "thresholds", "leaves"]
+    forests = {model: dict(zip(names, own)) for model, *own in zip(models, predictors, thresholds, means)}
+
+    def with_voters(fit: Fit) -> dict | None:
+        trees = forests[fit._replace(left_out=ALL_ROWS)]
+        voters = np.flatnonzero(~seen[:, fit.left_out] & ~np.isnan(trees["leaves"][:, 0]))
+        return trees | {"voters": voters} if len(voters) else None
+
+    return list(map(with_voters, fits))
 
-    def trees(fit: Fit) -> list[dict]:
-        model = numbers[fit._replace(left_out=ALL_ROWS)]
-        arrays = {"predictors": predictors[model], "thresholds": thresholds[model], "leaves": means[model]}
-        voters = np.flatnonzero(~seen[:, fit.left_out] & ~np.isnan(means[model, :, 0]))
-        return [{"depth": depth} | {name: array[tree] for name, array in arrays.items()} for tree in voters]
 
-    return [trees(fit) or None for fit in fits]
+def predict(
+    x: np.ndarray, predictors: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray, voters: np.ndarray
+) -> np.ndarray:
+    """The mean of the voters' leaves. The arrays have a row per tree."""
+    trees = voters[:, None]
+    return leaves[trees, _descend(x, np.arange(len(x)), trees, predictors, thresholds, leaves.shape[1])].mean(axis=0)
 
 
 def node_histograms(
@@ -88,13 +89,13 @@ def node_histograms(
         histograms = [np.zeros((2, *candidates.shape, BINS)) for _, _, candidates in models]
         for sample, block in blocks_by("sample", batches):
             values, fold = to_matrix(block["x"]), block["fold"].to_numpy()
-            binnings, binning_of_tree = np.unique(edges[sample], axis=0, return_inverse=True)
-            binned = [sum((values[:, : len(edge)] > edge).view(np.uint8) for edge in own[:-1]) for own in binnings]
+            binnings = {own.tobytes(): own for own in edges[sample]}
+            binned = {key: (values[:, : own.shape[1]] > own[:, None]).sum(0, np.uint8) for key, own in binnings.items()}
             for model, (owner, place, candidates) in enumerate(models):
                 for tree in range(TREES if owner == sample else 0):
                     rows = np.flatnonzero(folds[tree, fold])
-                    node = _descend(values, rows, predictors[model, tree], thresholds[model, tree], n_nodes)
-                    bins = binned[binning_of_tree[tree]]
+                    node = _descend(values, rows, tree, predictors[model], thresholds[model], n_nodes)
+                    bins = binned[edges[sample][tree].tobytes()]
                     histograms[model][:, tree] += _histogram(bins, rows, node, candidates[tree], values[rows, place])
         for model, (counts, totals) in enumerate(histogram.cumsum(axis=-1) for histogram in histograms):
             cells = np.nonzero((counts[..., -1] > 0) & wanted[model, :, :, None])
@@ -149,13 +150,17 @@ def _candidates(design: Design, fit: Fit, n_nodes: int) -> np.ndarray:
 
 
 def _descend(
-    values: np.ndarray, rows: np.ndarray, predictors: np.ndarray, thresholds: np.ndarray, n_nodes: int
+    x: np.ndarray, rows: np.ndarray, trees: np.ndarray | int, predictors: np.ndarray, thresholds: np.ndarray, width: int
 ) -> np.ndarray:
-    """The node that each of the rows reaches in a tree's level of `n_nodes`, counted within that level."""
-    node = np.ones(len(rows), np.intp)
-    for _ in range(n_nodes.bit_length() - 1):
-        node = 2 * node + (values.take(rows * values.shape[1] + predictors[node]) > thresholds[node])
-    return node - n_nodes
+    """The node that each of the rows reaches in the trees' level of that `width`, counted within the level.
+
+    Node 1 is the root, node n has the children 2n and 2n + 1, and a value above the threshold goes to the second.
+    """
+    node, row_starts = np.ones(np.broadcast(trees, rows).shape, np.intp), rows * x.shape[1]
+    for _ in range(width.bit_length() - 1):
+        split = node + trees * predictors.shape[1]
+        node = 2 * node + (x.take(row_starts + predictors.take(split)) > thresholds.take(split))
+    return node - width
 
 
 def _histogram(bins: np.ndarray, rows: np.ndarray, node: np.ndarray, candidates: np.ndarray, y: np.ndarray) -> list:

@@ -19,13 +19,7 @@ KNOT_SHARES = np.array([1, 2, 4, 6, 7]) / 8
 COST_PER_TERM = 2
 
 _TERMS = "array<struct<place: int, knot: double, direction: double, lowest: double>>"
-_VALUE = "greatest(term.direction * ({x}[term.place] - term.knot), term.lowest)"
-PARAMETERS = f"struct<terms: {_TERMS}, weights: array<double>>"
-PREDICTION = f"""aggregate(
-    zip_with({{model}}.terms, {{model}}.weights, (term, weight) -> weight * {_VALUE}),
-    0D,
-    (total, part) -> total + part,
-    total -> if(is_binary, least(greatest(total, 0D), 1D), total))"""
+_TERM_VALUES = "transform(terms, term -> greatest(term.direction * (x[term.place] - term.knot), term.lowest))"
 
 
 class Term(NamedTuple):
@@ -41,7 +35,7 @@ CONSTANT = Term(0, direction=0.0, lowest=1.0)
 
 
 def fit_splines(design: Design, fits: Sequence[Fit], max_terms: int | None) -> list[dict | None]:
-    """Each fit's `PARAMETERS`, or None if it has no rows. Yes/no predictions are kept within 0 and 1.
+    """Each fit's arguments to `predict`, or None if it has no rows.
 
     Spark evaluates all candidate terms and sums their products with each other and with the targets, per fold.
     That is all that least squares needs, so the forward search never returns to the rows. A fit that leaves out an
@@ -54,7 +48,7 @@ def fit_splines(design: Design, fits: Sequence[Fit], max_terms: int | None) -> l
     listed = [(sample, half, terms + observed[sample]) for (sample, half), terms in bases.items()]
     table = literal_table(design.spark, listed, f"sample int, half int, terms {_TERMS}")
     columns = design.rows.join(F.broadcast(table), "sample").selectExpr(
-        f"(2 * sample + half) * {FOLDS} + fold AS part", f"transform(terms, term -> {_VALUE.format(x='x')}) AS terms"
+        f"(2 * sample + half) * {FOLDS} + fold AS part", f"{_TERM_VALUES} AS terms"
     )
     grams = gram_matrices(columns, "part", "terms")
 
@@ -65,11 +59,18 @@ def fit_splines(design: Design, fits: Sequence[Fit], max_terms: int | None) -> l
         size, y = len(terms), len(terms) + design.samples[sample].targets.index(target)
         allowed = np.append(False, design.usable(fit)[[term.place for term in terms[1:]]])
         weights = _forward_selection(gram[:size, :size], gram[y, :size], gram[y, y], allowed, max_terms)
-        return {"terms": [terms[place] for place in np.flatnonzero(weights)], "weights": weights[weights != 0]}
+        return {"terms": np.array(terms)[weights != 0], "weights": weights[weights != 0], "binary": target.binary}
 
     return [spline(fit) if design.count[fit.sample, fit.left_out] else None for fit in fits]
 
 
+def predict(x: np.ndarray, terms: np.ndarray, weights: np.ndarray, binary: bool) -> np.ndarray:
+    """The weighted sum of the chosen terms, kept within 0 and 1 for a yes/no target."""
+    place, knot, direction, lowest = terms.T
+    total = np.maximum(direction * (x[:, place.astype(int)] - knot), lowest) @ weights
+    return total.clip(0, 1) if binary else total
+
+
 def candidate_terms(design: Design, sample: int, half: int) -> list[Term]:
     """The constant, each predictor as it is, and its hinges at the median quantiles of the other half's folds."""
     others = design.quantiles()[sample, design.filled_folds(sample) & (np.arange(FOLDS) % 2 != half)]

@@ -69,7 +69,8 @@ class Lasso(Regression):
 def shrinkage_steps(beta: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Solve L1-penalised quadratics by alternating a ridge solution with soft thresholding (ADMM; Boyd et al., 2011).
 
-    The result has one step per fit, coefficient and candidate penalty, like `thresholds`.
+    The result has one step per fit, coefficient and candidate penalty, like `thresholds`. Each fit stops by
+    itself, so that none depends on the rows of another.
     """
     diagonal = np.einsum("fii->fi", hessian)
     stiffness = STIFFNESS * np.where(diagonal > 0, diagonal, 1)[:, :, None]
@@ -81,11 +82,16 @@ def shrinkage_steps(beta: np.ndarray, gradient: np.ndarray, hessian: np.ndarray,
     sparse = start
     pressure = (-gradient[:, :, None] / stiffness).clip(-shrink, shrink)
     negligible = SHRINKAGE_TOLERANCE * (np.sqrt(stiffness) * shrink).max(1, keepdims=True) / np.sqrt(stiffness)
+    solved, unsolved = np.empty(thresholds.shape), np.arange(len(beta))
     for _ in range(MAX_SHRINKAGE_STEPS):
         change = free + tie @ (sparse - pressure) - sparse
         moved = sparse + pressure + OVER_RELAXATION * change
         pressure = np.minimum(np.maximum(moved, -shrink), shrink)
         sparse = moved - pressure
-        if (np.abs(change) <= negligible).all():
-            return sparse - start
+        if (done := (np.abs(change) <= negligible).all(axis=(1, 2))).any():
+            solved[unsolved[done]] = sparse[done]
+            state = unsolved, free, tie, sparse, pressure, shrink, negligible
+            unsolved, free, tie, sparse, pressure, shrink, negligible = (part[~done] for part in state)
+        if not len(unsolved):
+            return solved - start
     raise ArithmeticError(f"a lasso step did not converge in {MAX_SHRINKAGE_STEPS} iterations")

@@ -48,8 +48,9 @@ def out_of_fold_forests(design: Design, tuning: Tuning = Tuning()) -> DataFrame:
     def score_fold(fit: Fit) -> DataFrame:
         name, place = fit.target.name, design.place(fit.target)
         others = ", ".join(f"x[{other}]" for other in range(design.width) if other != place)
-        columns = {"target": F.lit(name), "label": F.col("x")[place], "features": array_to_vector(F.expr(f"array({others})"))}
-        rows, own = design.rows.withColumns(columns), F.col("fold") == fit.left_out
+        features = array_to_vector(F.expr(f"array({others})"))
+        rows = design.rows.withColumns({"target": F.lit(name), "label": F.col("x")[place], "features": features})
+        own = F.col("fold") == fit.left_out
         if design.count[fit.sample, fit.left_out]:
             forest = RandomForestRegressor(featureSubsetStrategy="sqrt", bootstrap=True, **settings)
             scored = forest.fit(rows.where(~own)).transform(rows.where(own))

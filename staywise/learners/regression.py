@@ -15,13 +15,6 @@ from staywise.learners.sums import array_sum, blocks_by, symmetric, to_arrays, t
 
 MAX_STEPS = 100
 
-PARAMETERS = "struct<intercept: double, slopes: array<double>, centres: array<double>>"
-PREDICTION = """aggregate(
-    transform({model}.slopes, (slope, i) -> slope * ({x}[i] - {model}.centres[i])),
-    {model}.intercept,
-    (score, term) -> score + term,
-    score -> if(is_binary, 1 / (1 + exp(-score)), score))"""
-
 
 def derivatives(design: Design, fits: Sequence[Fit], beta: np.ndarray) -> DataFrame:
     """For the `fit` at each place of `fits`: its summed `loss`, `gradient` and `hessian`, as an upper triangle.
@@ -45,13 +38,14 @@ def derivatives(design: Design, fits: Sequence[Fit], beta: np.ndarray) -> DataFr
                 z = np.insert((rows[:, :width] - centres[sample, left_out]) / scales[sample, left_out], 0, 1, axis=1)
                 for fit, place, binary in own_fits:
                     score, y = z @ beta[fit], rows[:, place]
-                    fitted = (1 + np.tanh(score / 2)) / 2 if binary else score
+                    fitted = _expit(score) if binary else score
                     weighted = z * np.sqrt(fitted * (1 - fitted))[:, None] if binary else z
                     loss[fit] += np.sum(np.logaddexp(0, score) - y * score if binary else (score - y) ** 2 / 2)
                     gradient[fit] += (fitted - y) @ z
                     hessian[fit] += weighted.T @ weighted
                     met[fit] = True
-        arrays = {"gradient": to_arrays(gradient[met]), "hessian": to_arrays(hessian[met][:, *np.triu_indices(1 + width)])}
+        triangles = hessian[met][:, *np.triu_indices(1 + width)]
+        arrays = {"gradient": to_arrays(gradient[met]), "hessian": to_arrays(triangles)}
         yield pa.record_batch({"fit": np.flatnonzero(met), "loss": loss[met]} | arrays)
 
     rows = design.only((fit.sample, fit.target.name) for fit in fits).rows
@@ -120,10 +114,19 @@ class Regression:
         return values[:, 1:] / np.where(self.free[:, 1:], spread, np.inf)
 
     def parameters(self) -> list[dict | None]:
-        """Each fit's `PARAMETERS`, or None if it had no rows."""
+        """Each fit's arguments to `predict`, or None if it had no rows."""
         centres = self.design.mean[self.targets[:2]][:, : self.design.width]
-        models = zip(self.n, self.beta[:, 0], self.per_unit(self.beta), centres)
-        return [dict(zip(["intercept", "slopes", "centres"], model)) if n else None for n, *model in models]
+        models = zip(self.n, self.beta[:, 0], self.per_unit(self.beta), centres, self.binary)
+        return [dict(zip(["intercept", "slopes", "centres", "binary"], own)) if n else None for n, *own in models]
+
+
+def predict(x: np.ndarray, intercept: float, slopes: np.ndarray, centres: np.ndarray, binary: bool) -> np.ndarray:
+    score = intercept + (x[:, : len(slopes)] - centres) @ slopes
+    return _expit(score) if binary else score
+
+
+def _expit(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-score.clip(min=-700)))
 
 
 def minimise(design: Design, regressions: Sequence[Regression]) -> None:

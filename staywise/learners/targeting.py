@@ -52,13 +52,6 @@ def check_bounds(bounds: tuple[float, float]) -> None:
         raise ValueError(f"propensity bounds must be in order and strictly between 0 and 1, not {bounds}")
 
 
-def on_unit_scale(predictions: DataFrame) -> DataFrame:
-    """Scale `y`, `q1` and `q0` by the range of each effect's `y`, which is added as `y_low` and `y_span`."""
-    ranges = predictions.groupBy("effect").agg(F.expr("min(y) AS y_low"), F.expr("max(y) - min(y) AS y_span"))
-    scaled = {name: F.expr(f"if(y_span > 0, ({name} - y_low) / y_span, 0D)") for name in ("y", "q1", "q0")}
-    return predictions.join(F.broadcast(ranges), "effect").withColumns(scaled)
-
-
 def targeted_effects(
     predictions: DataFrame,
     n_effects: int,

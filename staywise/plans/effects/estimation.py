@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.config import GridOutcome, StudyConfig
-from staywise.learners.design import Design, Sample, Target
-from staywise.learners.effects import ESTIMATE_SCHEMA, Effect, effect_estimates, fit_effect_models
-from staywise.learners.ensemble import Tuning
+from staywise.learners.design import ROWS_PER_TASK, Design, Sample, Target
+from staywise.learners.effects import ESTIMATE_SCHEMA, effect_estimates, fit_effect_models
+from staywise.learners.ensemble import Effect, Tuning
 from staywise.learners.targeting import PROPENSITY_BOUNDS
 from staywise.operators.encoding import fill_with_means
 from staywise.plans.analysis.cohorts import Cohort, analysis_for
@@ -91,6 +91,11 @@ class GridDesign(NamedTuple):
         }
         return cls(Design(stays, "stay_id", list(by_sample)), effects)
 
+    def batch_of(self, estimand: Estimand) -> Stratum | str:
+        """The estimand's stratum or, if that has fewer rows than one task takes, its race."""
+        is_small = self.design.size(self.effects[estimand].sample) < max(ROWS_PER_TASK)
+        return estimand.stratum.race if is_small else estimand.stratum
+
 
 def estimate_effects(
     stays: DataFrame,

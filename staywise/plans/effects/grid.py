@@ -53,15 +53,16 @@ def complete_grid(
     learners: Sequence[str],
     tuning: Tuning = Tuning(),
     bounds: tuple[float, float] = PROPENSITY_BOUNDS,
-    batch_by: Callable[[Estimand], Hashable] = lambda estimand: estimand.stratum,
+    batch_by: Callable[[Estimand], Hashable] | None = None,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Estimate what `progress` lacks, saving each batch as it finishes, and return one cohort's saved `estimands`.
+    """Estimate what `progress` lacks, saving each stratum as it finishes, and return one cohort's saved `estimands`.
 
     An estimate counts as saved only if it came from the same rows and settings; otherwise it is replaced. The
     stays are stored once, by race and risk cell, and a batch reads only its own cells. Strata share no model, so
-    batching by them repeats no work. A few batches run at a time, those of the widest risk range first.
-    `max_batches` ends the run early.
+    batching by them repeats no work. Unless `batch_by` says otherwise, a stratum is a batch of its own, except that
+    those of a race which are too small to fill a task share their scans. A few batches run at a time, those of the
+    widest risk range first. `max_batches` ends the run early.
     """
     inputs = _inputs(stays, estimands, (tuple(learners), tuning, tuple(bounds)))
     saved = progress.read().select(*EFFECT_KEY, "inputs", "saved_in_run").collect()
@@ -71,13 +72,18 @@ def complete_grid(
     grid = GridDesign.of(stays, missing) if missing else None
     batches = defaultdict(list)
     for estimand in sorted(missing, key=lambda each: each.stratum.start - each.stratum.end):
-        batches[batch_by(estimand)].append(estimand)
+        batches[(batch_by or grid.batch_of)(estimand)].append(estimand)
 
     def finish(numbered: tuple[int, list[Estimand]]) -> None:
         number, batch = numbered
         effects = estimate_effects(stays, batch, learners, tuning=tuning, bounds=bounds, grid=grid)
         stamped = effects.withColumns({"inputs": relabel("outcome", inputs), "saved_in_run": F.lit(run)})
-        progress.append(stamped.coalesce(1), f"run-{run}-batch-{number}")
+        by_stratum = defaultdict(list)
+        for row in stamped.collect():
+            by_stratum[tuple(row[name] for name in STRATUM)].append(row)
+        for place, rows in enumerate(by_stratum.values()):
+            finished = literal_table(progress.spark, rows, progress.schema).coalesce(1)
+            progress.append(finished, f"run-{run}-batch-{number}-stratum-{place}")
         logger.info("saved batch %d of %d, with %d estimates, to %s", number, len(batches), len(batch), progress.path)
 
     concurrently(progress.spark, finish, enumerate(list(batches.values())[:max_batches], start=1))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staywise.config import DEFAULT_CONFIG, StudyConfig
 from staywise.learners.design import Design, Sample, Target
-from staywise.learners.effects import potential_outcomes
-from staywise.learners.ensemble import fit_ensembles
+from staywise.learners.ensemble import Effect, fit_ensembles
 from staywise.learners.mllib import cross_validated_lasso
-from staywise.operators.reshape import rows_of
 from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.analysis.strata import ALL_RACES, STRATUM_SCHEMA, strata_of
 from staywise.plans.effects.estimation import model_stays, treatment_targets
@@ -29,15 +28,16 @@ def counterfactual_predictions(spark: SparkSession, source_dir: str, config: Stu
     """Each stay's predicted risk of death and ICU-free days with (`q1`) and without (`q0`) each treatment."""
     cohort = Cohort.configured(config)
     design = _design_of(spark, source_dir, config, Sample(cohort.predictors, (DEATH, ICU_FREE_DAYS)))
-    treatments = ({"treatment": name, "treatment_place": design.columns.index(name)} for name in cohort.treatments)
-    predicted = potential_outcomes(fit_ensembles(design, ["glm"]), design.rows.select("*", rows_of(treatments)))
-    return predicted.selectExpr("target AS outcome", "treatment", "id AS stay_id", "q1", "q0")
+    effects = [Effect(0, name, outcome.name) for outcome in (DEATH, ICU_FREE_DAYS) for name in cohort.treatments]
+    _, treatment, outcome = (F.lit(list(values))[F.col("effect")] for values in zip(*effects))
+    predicted = fit_ensembles(design, ["glm"]).potential_outcomes(effects).withColumnRenamed("id", "stay_id")
+    return predicted.select(outcome.alias("outcome"), treatment.alias("treatment"), "stay_id", "q1", "q0")
 
 
 def hinge_spline_free_days(spark: SparkSession, source_dir: str, config: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Each stay's ICU-free days as predicted by adaptive hinge splines that were learned on the other folds."""
     design = _design_of(spark, source_dir, config, Sample(Cohort.configured(config).predictors, (ICU_FREE_DAYS,)))
-    predictions = fit_ensembles(design, ["hinge"], held_out=True).out_of_fold()
+    predictions = fit_ensembles(design, ["hinge"], held_out=True).predictions(held_out=True)
     return predictions.selectExpr("id AS stay_id", "fold", "int(observed) AS observed", "hinge AS predicted")
 
 

@@ -35,9 +35,9 @@ def score_propensities(stays: DataFrame, cohort: Cohort, strata: Sequence[Stratu
     labels = [(sample, *stratum) for sample, stratum in enumerate(strata)]
     scores = (
         fit_ensembles(design, ["glm"])
-        .predict(design.rows, g_raw="x")
+        .predictions()
         .join(F.broadcast(literal_table(design.spark, labels, f"sample int, {STRATUM_SCHEMA}")), "sample")
-        .selectExpr("target AS treatment", *STRATUM, "id AS stay_id", "int(observed) AS treated", "g_raw")
+        .selectExpr("target AS treatment", *STRATUM, "id AS stay_id", "int(observed) AS treated", "glm AS g_raw")
     )
     return scores.withColumn("g", clip("g_raw", PROPENSITY_BOUNDS))
 

@@ -168,6 +168,11 @@ def test_targeting_from_the_risk_score(run, request, size):
     assert_estimates(run(model_free.risk_score_targeted_effects, source), expected)
 
 
+def test_targeting_needs_no_python_worker(spark, small, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "no-such-interpreter")
+    assert model_free.risk_score_targeted_effects(spark, small).where("se > 0").collect()
+
+
 def test_bootstrap_agrees_with_resampling_the_stays(run, medium):
     intervals = run(model_free.bootstrap_effect_intervals, medium)
     formula = [row for row in defined(medium, "cell_adjusted_effects").to_pylist() if row["outcome"] == "mortality_in"]

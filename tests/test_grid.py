@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from staywise import session
 from staywise.config import StudyConfig
-from staywise.plans.effects import analyses, grid
+from staywise.plans.effects import analyses, estimation, grid
 from staywise.plans.effects.effect_files import read_effect_files
 from tests.brute_force import TREATMENTS, effect_grid, reliable_cohort, strata, study_frame, with_dialysis_period
 from tests.support import assert_same_rows, csv_rows, defined
@@ -78,6 +81,18 @@ def test_a_stopped_grid_keeps_its_finished_strata(analysis, estimate, fitted, mo
     assert len(fitted) == len(set(fitted)) == 4
 
 
+def test_a_grid_stores_its_stays_once_and_saves_every_stratum_apart(analysis, estimate, tmp_path, monkeypatch):
+    """The strata count as large here, so that each is also a batch of its own."""
+    designs, batches = Mock(wraps=estimation.Design), Mock(wraps=grid.estimate_effects)
+    monkeypatch.setattr(estimation, "Design", designs)
+    monkeypatch.setattr(grid, "estimate_effects", batches)
+    monkeypatch.setattr(estimation, "ROWS_PER_TASK", (1, 1))
+    assert len(estimate(analysis)) == 12 and (designs.call_count, batches.call_count) == (1, 4)
+    saved = pq.read_table(tmp_path / "effects" / "progress" / "main").to_pandas()
+    assert saved.groupby(["batch", "race", "prob_mort_end"], observed=True).size().tolist() == [3] * 4
+    assert saved.batch.nunique() == 4
+
+
 def test_a_cohort_is_refused_a_table_that_cannot_tell_its_stays(analysis, tmp_path):
     with pytest.raises(ValueError, match="reliable_units needs unit_coverage"):
         grid.run_effect_grid(analysis, str(tmp_path), ["mortality_in"], "reliable_units")

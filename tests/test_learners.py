@@ -12,8 +12,9 @@ import pytest
 from staywise.learners import design as designs
 from staywise.learners import forest, lasso
 from staywise.learners.design import FOLDS, SHARES, Design, Fit, Sample, Target
-from staywise.learners.ensemble import LEARNERS, Tuning, fit_ensembles, non_negative_least_squares
+from staywise.learners.ensemble import LEARNERS, Effect, Tuning, fit_ensembles, non_negative_least_squares
 from staywise.learners.forest import MIN_LEAF, tree_folds
+from staywise.learners.mllib import cross_validated_lasso, out_of_fold_forests
 from staywise.learners.regression import derivatives
 from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.analysis.strata import Stratum
@@ -45,7 +46,7 @@ def simulate(n: int) -> pd.DataFrame:
 
 def held_out_predictions(spark, rows: pd.DataFrame) -> pd.DataFrame:
     design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(targets=SAMPLE.targets[:2])])
-    scores = fit_ensembles(design, LEARNERS).out_of_fold().toPandas()
+    scores = fit_ensembles(design, LEARNERS).predictions(held_out=True).toPandas()
     wide = scores.pivot(index="id", columns="target", values=list(LEARNERS)).loc[rows.stay_id]
     return wide.set_axis([f"{target} {name}" for name, target in wide.columns], axis=1)
 
@@ -67,11 +68,11 @@ def test_regression_does_not_depend_on_how_sums_are_combined(spark, monkeypatch,
     design = Design(
         spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(where=where) for where in [*wheres, "false"]]
     )
-    scores = fit_ensembles(design, ["glm"]).predict(design.rows, predicted="x").orderBy("id").toPandas()
+    scores = fit_ensembles(design, ["glm"]).predictions().orderBy("id").toPandas()
     for number, members in enumerate(wheres.values()):
         for name, binary in SAMPLE.targets:
             expected = StandardFit(members, PREDICTORS, name, binary)(members)
-            found = scores.predicted[(scores["sample"] == number) & (scores.target == name)]
+            found = scores.glm[(scores["sample"] == number) & (scores.target == name)]
             assert found.to_numpy() == pytest.approx(expected, abs=1e-8)
 
 
@@ -91,14 +92,15 @@ def test_spark_sums_the_derivatives_as_typed_rows(spark, monkeypatch):
     assert found.hessian == pytest.approx(((z.T * fitted * (1 - fitted)) @ z)[np.triu_indices(3)])
 
 
-def test_a_sample_is_scored_from_its_own_files_without_python_or_a_shuffle(spark):
+def test_a_sample_is_scored_from_its_own_files_without_a_shuffle(spark):
     rows, wheres = simulate(300), ["true", "noise > 1", "severity < 0"]
     design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(where=where) for where in wheres])
     narrowed = design.only([(1, "died")])
     models = fit_ensembles(narrowed, LEARNERS, tuning=Tuning(tree_depth=2))
-    for scores in (models.out_of_fold(), models.predict(narrowed.rows, predicted="x")):
-        assert not re.search("Python|Arrow|Exchange hash|Exchange Single", plan_of(scores))
-        assert re.search(r"PartitionFilters: \[[^\]]*cell", plan_of(scores)) and scores.count() == (rows.noise > 1).sum()
+    for scores in (models.predictions(), models.potential_outcomes([Effect(1, "treated", "died")])):
+        assert not re.search("Exchange", plan_of(scores))
+        assert re.search(r"PartitionFilters: \[[^\]]*cell", plan_of(scores))
+        assert scores.count() == (rows.noise > 1).sum()
     cells = {Path(path).parent.name for path in design.table.inputFiles()}
     assert design.table.count() == 300 and cells == {"cell=0", "cell=0_1", "cell=0_2", "cell=0_1_2"}
 
@@ -113,18 +115,18 @@ def test_every_split_is_the_best_of_its_candidates(spark, monkeypatch):
     def error(*sides: np.ndarray) -> float:
         return sum(((side - side.mean()) ** 2).sum() for side in sides if len(side))
 
-    def check(tree: dict, edges: np.ndarray, node: int, x: np.ndarray, y: np.ndarray) -> None:
+    def check(tree: int, edges: np.ndarray, node: int, x: np.ndarray, y: np.ndarray) -> None:
         if node >= 8:
-            assert not len(y) or tree["leaves"][node - 8] == pytest.approx(y.mean())
+            assert not len(y) or trees["leaves"][tree, node - 8] == pytest.approx(y.mean())
             return
         options = [x[:, place] > edge for (_, place), edge in np.ndenumerate(edges)]
         errors = [error(y[side], y[~side]) for side in options if MIN_LEAF <= side.sum() <= len(y) - MIN_LEAF]
-        right = x[:, tree["predictors"][node]] > tree["thresholds"][node]
+        right = x[:, trees["predictors"][tree, node]] > trees["thresholds"][tree, node]
         assert error(y[right], y[~right]) == pytest.approx(min(errors, default=error(y)))
         for child, side in enumerate([~right, right], start=2 * node):
             check(tree, edges, child, x[side], y[side])
 
-    for tree, edges, folds in zip(trees, forest._bin_edges(design, 0), tree_folds(), strict=True):
+    for tree, (edges, folds) in enumerate(zip(forest._bin_edges(design, 0), tree_folds(), strict=True)):
         own = rows[folds[rows.stay_id % FOLDS]]
         check(tree, edges, 1, own[list(PREDICTORS)].to_numpy(), own.days.to_numpy())
 
@@ -197,7 +199,7 @@ def test_depth_and_terms_follow_the_tuning(spark):
     design = Design(spark.createDataFrame(simulate(400)), "stay_id", [SAMPLE])
     for tuning, depth in ((Tuning(), 6), (Tuning(tree_depth=2, max_hinge_terms=2), 2)):
         models = fit_ensembles(design, ["forest", "hinge"], tuning=tuning).models[Fit(0, SAMPLE.targets[1])]
-        split_nodes = np.isfinite([tree["thresholds"] for tree in models["forest"]]).any(axis=0)
+        split_nodes = np.isfinite(models["forest"]["thresholds"]).any(axis=0)
         assert int(np.flatnonzero(split_nodes).max()).bit_length() == depth
         assert (len(models["hinge"]["terms"]) == 2) == (depth == 2)
 
@@ -215,6 +217,26 @@ def test_two_rows_in_two_folds_predict_each_other(spark):
         assert predicted.to_numpy() == pytest.approx(rows[model.split()[0]].to_numpy()[::-1])
 
 
+def test_an_mllib_forest_never_sees_the_fold_that_it_scores(spark):
+    def scores(rows: pd.DataFrame) -> pd.Series:
+        design = Design(spark.createDataFrame(rows), "stay_id", [Sample(PREDICTORS, (Target("died"),))])
+        return out_of_fold_forests(design).toPandas().set_index("id").predicted[rows.stay_id]
+
+    rows = simulate(60).assign(stay_id=lambda frame: 10 * frame.stay_id + frame.died.astype(int))
+    assert scores(rows).tolist() == (1 - rows.died).tolist()
+    assert scores(rows[rows.died == 1]).isna().all()
+
+
+def test_the_mllib_lasso_with_one_event_and_with_none(spark):
+    def fit(died: list[float]):
+        rows = spark.createDataFrame(simulate(2).assign(died=died))
+        return cross_validated_lasso(Design(rows, "stay_id", [Sample(PREDICTORS, (Target("died"),))]))
+
+    model = fit([0.0, 1.0])
+    assert model.penalty > 0 and model.intercept == pytest.approx(0) and not any(model.slopes)
+    assert fit([1.0, 1.0]) is None
+
+
 def test_every_fold_is_predicted_by_trees_that_saw_each_other_fold():
     folds = tree_folds()
     seen_without = (~folds).T.astype(int) @ folds
