@@ -34,7 +34,7 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence, count:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Running totals and maxima over the earlier or later rows of each group.
+    """Running totals and extremes over the earlier or later rows of each group.
 
     A plain window sends a whole group to one task. The groups that are too large for that are cut into
     consecutive slices of equal size. Each slice is scanned on its own and then corrected by what its group
@@ -89,6 +89,10 @@ class OrderedGroups:
         """Add, under each name, the maximum of the value over the group's earlier rows; null on its first row."""
         return self._scan(values, F.max, lambda *parts: functools.reduce(F.greatest, parts), F.asc)
 
+    def min_after(self, **values: Column) -> OrderedGroups:
+        """Add, under each name, the minimum of the value over the group's later rows; null on its last row."""
+        return self._scan(values, F.min, lambda *parts: functools.reduce(F.least, parts), F.desc)
+
     def result(self) -> DataFrame:
         return self.rows.drop("_slice")
 

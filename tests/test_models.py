@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from staywise.plans.effects import outcome_models, propensity
+from staywise.plans.effects import matching, outcome_models, propensity
 from tests.brute_force import BY_RACE, TREATMENTS, BaseEnsemble, StandardFit, expit, strata, study_frame
-from tests.support import assert_same_rows, defined
+from tests.support import assert_same_rows, csv_rows, defined
 
 EVERY_RACE = [*BY_RACE, "all"]
 
@@ -60,6 +62,36 @@ def test_follow_up_curves(run, small):
     assert_same_rows(run(propensity.mortality_follow_up_curves, small), expected, tolerance=1e-8)
 
 
+@pytest.mark.parametrize("size", ["small", "medium"])
+def test_each_treated_stay_gets_the_nearest_control_within_the_caliper(spark, request, tmp_path, size):
+    source = request.getfixturevalue(size)
+    pairs = matching.matched_cohort(spark, source, str(tmp_path)).collect()
+    found = {(pair.treatment, pair.stay_id): pair for pair in pairs}
+    uses = Counter((pair.treatment, pair.control_stay_id) for pair in pairs if pair.control_stay_id is not None)
+    report = {tuple(line.values())[:4]: line for line in csv_rows(tmp_path / "report")}
+    assert len(found) == len(pairs) == len(csv_rows(tmp_path / "pairs"))
+    for key, rows in fitted_propensities(source, BY_RACE):
+        if key["prob_mort_end"] - key["prob_mort_start"] == 1 or not rows.treated.any():
+            continue
+        stays = rows.assign(score=np.log(rows.g_raw.clip(upper=1 - 1e-15) / (1 - rows.g_raw).clip(1e-15)))
+        controls, differences = stays[stays.treated == 0].set_index("stay_id"), []
+        for stay in stays[stays.treated == 1].itertuples():
+            pair, distances = found.pop((key["treatment"], stay.stay_id)), (controls.score - stay.score).abs()
+            assert (pair.g_raw, pair.treated_died) == pytest.approx((stay.g_raw, stay.mortality_in))
+            assert pair.caliper == (pytest.approx(0.2 * stays.score.std()) if len(controls) else None)
+            assert pair.control_uses == uses.get((pair.treatment, pair.control_stay_id))
+            if len(controls) and distances.min() <= pair.caliper:
+                assert distances[pair.control_stay_id] == pytest.approx(distances.min(), abs=1e-7)
+                assert pair.control_died == controls.mortality_in[pair.control_stay_id]
+                differences.append(pair.treated_died - pair.control_died)
+            else:
+                assert (pair.control_stay_id, pair.control_died) == (None, None)
+        line = report[key["treatment"], key["race"], str(key["prob_mort_start"]), str(key["prob_mort_end"])]
+        assert float(line["share_matched"]) == pytest.approx(len(differences) / stays.treated.sum())
+        assert float(line["mortality_difference"] or 0) == pytest.approx(np.mean(differences or [0]))
+    assert not found
+
+
 def test_covariate_balance(run, small):
     expected = []
     for key, rows in fitted_propensities(small, ["all"]):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staywise.learners.targeting import targeted_effects
 from staywise.operators import skew
 from staywise.operators.encoding import fill_with_means, ordinal_encode
+from staywise.operators.nearest import nearest_candidates
 from staywise.operators.ordered import UNCUT, OrderedGroups, top_per_group
 from staywise.operators.ranks import area_under_curve, exact_quantiles, score_tallies
 from staywise.operators.skew import HOT_KEY_ROWS, HotKeys, join_owner, lookup
@@ -172,6 +173,19 @@ def test_exact_quantiles(spark, both_plans):
     assert_same_rows(found.toArrow(), [*expected, {"size": 0} | dict.fromkeys(shares)], tolerance=1e-12)
 
 
+def test_nearest_candidates_across_slices(spark):
+    """Owner 0 has so few candidates that most slices hold none, and owner 2 has none at all."""
+    draw = random.Random(7)
+    shares = [(0, 0.02)] * 300 + [(1, 0.5)] * 100 + [(2, 0)] * 5
+    rows = [(owner, at, draw.randrange(150) / 2, draw.random() < share) for at, (owner, share) in enumerate(shares)]
+    table = literal_table(spark, rows, "owner int, id int, score double, free boolean")
+    found = nearest_candidates(table, ["owner"], "score", "id", F.col("free")).collect()
+    assert sorted(row.id for row in found) == [number for _, number, _, free in rows if not free]
+    for row in found:
+        distances = {at: abs(score - row.score) for owner, at, score, free in rows if free and owner == row.owner}
+        assert row.distance == distances.get(row.nearest_id) == min(distances.values(), default=None)
+
+
 def test_area_under_curve_counts_all_pairs(spark, both_plans):
     draw = random.Random(4)
     rows = [(key, draw.randrange(12) / 12, draw.randrange(2)) for key in KEYS]
