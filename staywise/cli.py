@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 import staywise
 from staywise import plans, sources, streaming
 from staywise.config import MAIN_COHORT, StudyConfig
+from staywise.learners.design import Target
+from staywise.learners.ensemble import LEARNERS
+from staywise.learners.targeting import PROPENSITY_BOUNDS
 from staywise.plans.analysis.cohorts import Cohort
 from staywise.plans.cohort.release import cohort_store, merge_release
+from staywise.plans.effects.any_table import EffectQuestion, estimate_on_table, export_table_effects
 from staywise.plans.effects.effect_files import read_effect_files
 from staywise.plans.effects.grid import run_effect_grid
 from staywise.plans.features.catalog import build_in_catalog
@@ -43,6 +47,7 @@ STREAMS = {
 }
 # The parameters by which jobs take the place for their own files.
 DESTINATIONS = ("destination", "output_dir", "quarantine_dir")
+BOUNDS_OPTION = {"nargs": 2, "type": float, "metavar": ("LOW", "HIGH"), "help": "propensity limits; default 0.05 0.95"}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -69,7 +74,17 @@ def run_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def run_effects(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Estimate an effect grid from a cohort's exported analysis table."""
     analysis = read_csv(spark, options.analysis, Cohort.configured(options.config, options.cohort).schema)
-    return run_effect_grid(analysis, options.output, options.outcomes, options.cohort, options.learners, options.config)
+    choices = {"cohort": options.cohort, "library": options.learners, "bounds": tuple(options.bounds)}
+    return run_effect_grid(analysis, options.output, options.outcomes, config=options.config, **choices)
+
+
+def run_estimate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Estimate a treatment's effect in each group of any Parquet table, and write one CSV per outcome."""
+    outcomes = [*map(Target, options.binary), *(Target(name, binary=False) for name in options.continuous)]
+    question = EffectQuestion(options.treatment, outcomes, options.confounders, options.groups)
+    bounds = options.bounds or [PROPENSITY_BOUNDS]
+    effects = estimate_on_table(spark.read.parquet(options.table), question, options.learners, bounds)
+    return export_table_effects(effects, question, options.output)
 
 
 def run_errorbars(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -142,6 +157,16 @@ def build_parser() -> argparse.ArgumentParser:
     effects = command("effects", run_effects)
     effects.add_argument("--analysis", required=True, help="folder of the analysis CSV")
     effects.add_argument("--outcomes", nargs="+", required=True)
+    effects.add_argument("--bounds", default=PROPENSITY_BOUNDS, **BOUNDS_OPTION)
+
+    estimate = command("estimate", run_estimate)
+    estimate.add_argument("--table", required=True, help="Parquet file or folder with one row per unit")
+    estimate.add_argument("--treatment", required=True, help="column with 0 or 1")
+    roles = {"binary": "yes/no outcomes", "continuous": "numeric outcomes", "confounders": "to adjust for"}
+    for name, meaning in (roles | {"groups": "whose values form the groups"}).items():
+        estimate.add_argument(f"--{name}", nargs="+", default=[], metavar="COLUMN", help=meaning)
+    estimate.add_argument("--learners", nargs="+", choices=LEARNERS, default=["glm"])
+    estimate.add_argument("--bounds", action="append", **BOUNDS_OPTION)
 
     errorbars = command("errorbars", run_errorbars)
     errorbars.add_argument("--effects", required=True, help="output folder of an effect grid")

@@ -17,10 +17,14 @@ EFFECT_FILE_SCHEMA = re.sub(r"array<\w+>", "string", EFFECT_SCHEMA)
 _LISTS = {name: kind for name, kind in fields(EFFECT_SCHEMA).items() if kind.startswith("array")}
 
 
+def lists_as_text(effects: DataFrame) -> DataFrame:
+    return effects.withColumns({name: F.array_join(F.col(name).cast("array<string>"), " ") for name in _LISTS})
+
+
 def write_effect_files(effects: DataFrame, folder: str) -> DataFrame:
     """Write one CSV to `folder/<cohort>/<outcome>` for each such pair of a grid, and return the grid."""
     effects = materialize(effects).coalesce(1)
-    flat = effects.withColumns({name: F.array_join(F.col(name).cast("array<string>"), " ") for name in _LISTS})
+    flat = lists_as_text(effects)
 
     def write(names: tuple[str, str]) -> None:
         cohort, outcome = names

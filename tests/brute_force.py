@@ -127,7 +127,9 @@ class BaseEnsemble:
         return self.w_glm * self.glm(rows) + (1 - self.w_glm) * self.mean
 
 
-def targeted(a: np.ndarray, y: np.ndarray, g: np.ndarray, q1: np.ndarray, q0: np.ndarray) -> tuple[float, float]:
+def targeted(
+    a: np.ndarray, y: np.ndarray, g: np.ndarray, q1: np.ndarray, q0: np.ndarray, bounds: tuple = (0.05, 0.95)
+) -> tuple[float, float]:
     """The effect and its standard error, with each fluctuation found by bisection."""
 
     def updated(q: np.ndarray, h: np.ndarray, arm: np.ndarray) -> np.ndarray:
@@ -143,7 +145,7 @@ def targeted(a: np.ndarray, y: np.ndarray, g: np.ndarray, q1: np.ndarray, q0: np
             low, high = (middle, high) if (h * (y - fitted))[arm].sum() > 0 else (low, middle)
         return fitted
 
-    g = g.clip(0.05, 0.95)
+    g = g.clip(*bounds)
     t1 = updated(q1, 1 / g, a == 1)
     t0 = updated(q0, 1 / (1 - g), a == 0)
     influence = a * (y - t1) / g - (1 - a) * (y - t0) / (1 - g) + t1 - t0
