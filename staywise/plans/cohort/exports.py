@@ -50,7 +50,7 @@ def export_cohort(features: DataFrame, destination: str, report_dir: str) -> Dat
 def sepsis_cohort(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the feature table, select the cohort from that export, and return the cohort's main columns."""
     folder = output_dir or scratch_folder(spark, "cohort")
-    features = export_features(build_features(Source(spark, source_dir)), f"{folder}/features")
+    features = export_features(materialize(build_features(Source(spark, source_dir))), f"{folder}/features")
     return export_cohort(features, f"{folder}/cohort", f"{folder}/selection_report").select(*COHORT_OVERVIEW)
 
 
