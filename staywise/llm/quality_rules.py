@@ -45,17 +45,12 @@ class QualityLimits:
     A text fails by itself with fewer than `min_words` words or more than `max_repeat_percent` of them in repeated
     windows. A line is boilerplate on a host if more than `max_line_documents` of the host's documents hold it,
     whatever the host's size. A document is depleted if that takes more than `max_removed_percent` of its words.
-
-    A caller may give larger hosts more room: a line then also stays if at most `max_line_share` of the host's
-    documents hold it, but that share never counts for more than `line_share_ceiling` documents.
     """
 
     min_words: int = 20
     max_repeat_percent: int = 30
     max_line_documents: int = 4
-    max_line_share: float = 0.0
     max_removed_percent: int = 50
-    line_share_ceiling: int = 10
 
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
@@ -106,10 +101,6 @@ def _boilerplate(profiles: DataFrame, limits: QualityLimits) -> DataFrame:
         .agg(F.count_distinct(F.xxhash64("document")).alias("line_documents"))
         .where(F.col("line_documents") > limits.max_line_documents)
     )
-    if limits.max_line_share:
-        hosts = profiles.groupBy(host).agg(F.count_distinct("document").alias("host_documents"))
-        allowed = F.least(limits.max_line_share * F.col("host_documents"), F.lit(limits.line_share_ceiling))
-        frequent = lookup(frequent, hosts, ["host"], spread=F.col("line")).where(F.col("line_documents") > allowed)
     return lookup(lines, frequent.select("host", "line"), ["host", "line"], spread=F.col("document"))
 
 

@@ -24,13 +24,11 @@ def line_by_line(rows: list[tuple], limits: QualityLimits = QualityLimits()) ->
     def keys(text: str | None) -> list[tuple]:
         return [tuple(words_of(line)) for line in re.sub("[0-9]", "0", lower_ascii(text)).split("\n") if words_of(line)]
 
-    hosts = Counter(host for _, _, host in set(rows))
     holders = Counter((host, key) for _, text, host in set(rows) for key in set(keys(text)))
     verdicts = []
     for doc_id, text, host in rows:
         n_words, *_, n_repeat_words = counts = statistics(text or "")
-        limit = max(limits.max_line_documents, limits.max_line_share * hosts[host])
-        removed = [len(key) for key in keys(text) if holders[host, key] > limit]
+        removed = [len(key) for key in keys(text) if holders[host, key] > limits.max_line_documents]
         failed = n_words < 20 or 100 * n_repeat_words > 30 * n_words
         kept = not failed and 2 * sum(removed) <= n_words
         verdicts.append((doc_id, *counts, failed, kept, len(removed), sum(removed)))
@@ -67,13 +65,6 @@ def test_boilerplate_is_judged_per_host_and_depletes_thin_documents(spark):
         assert judged[doc_id].text == (text if host == "b" else text.split("\n")[0])
 
 
-def test_a_line_must_also_be_on_a_share_of_its_host(spark):
-    rows = [(number, prose(number, 30) + "\nfooter" * (number < 5), "a") for number in range(10)]
-    for share, n_removed in ((0.5, 0), (0.49, 5)):
-        judged = apply_quality_rules(frame(spark, rows, SCHEMA), limits=QualityLimits(max_line_share=share))
-        assert judged.where("n_removed_lines > 0").count() == n_removed
-
-
 def test_the_same_lines_get_the_same_verdict_on_a_small_and_on_a_hot_host(spark):
     planted = [f"{prose(10 + number, 25)}\n{prose(int(number < 5), 60)}" for number in range(9)]
     rows = [(number, text, host) for host in ("small", "hot") for number, text in enumerate(planted)]
@@ -82,10 +73,3 @@ def test_the_same_lines_get_the_same_verdict_on_a_small_and_on_a_hot_host(spark)
     assert tuples(judged, "source", "doc_id", "kept", "n_removed_words") == in_order(
         (host, number, number >= 5, 60 * (number < 5)) for host in ("small", "hot") for number in range(9)
     )
-
-
-def test_a_share_cannot_raise_the_limit_above_its_ceiling(spark):
-    endings = ["\nfooter"] * 11 + ["\nbanner"] * 10 + [""] * 79
-    rows = [(number, prose(number, 30) + ending, "a") for number, ending in enumerate(endings)]
-    judged = apply_quality_rules(frame(spark, rows, SCHEMA), limits=QualityLimits(max_line_share=0.5))
-    assert {row.doc_id for row in judged.where("n_removed_lines > 0").collect()} == set(range(11))
