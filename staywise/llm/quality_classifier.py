@@ -27,12 +27,11 @@ BUCKET_BITS = 19
 
 @dataclass(frozen=True)
 class Sgd:
-    """The width of the embeddings and the descent, whose rate falls linearly to zero. A small sample is passed
-    over more than `epochs` times, so that it gets `min_steps` updates."""
+    """The width of the embeddings and the descent, whose rate falls linearly to zero. It takes `steps`
+    examples whatever the size of the sample, which is shuffled anew for each pass."""
 
     dimensions: int = 8
-    epochs: int = 3
-    min_steps: int = 4_000
+    steps: int = 15_000
     embedding_rate: float = 50.0
     output_rate: float = 0.05
     damping: float = 0.01
@@ -101,8 +100,8 @@ def _descend(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray,
     squared_gradients = np.full(1 << BUCKET_BITS, sgd.damping, np.float32)
     output = random.normal(0, sgd.dimensions**-0.5, (sgd.dimensions, 2)).astype(np.float32)
     intercepts = np.zeros(2, np.float32)
-    n_epochs = max(sgd.epochs, math.ceil(sgd.min_steps / max(len(labels), 1)))
-    schedule = [example for _ in range(n_epochs) for example in random.permutation(len(labels))]
+    n_passes = math.ceil(sgd.steps / max(len(labels), 1))
+    schedule = [example for _ in range(n_passes) for example in random.permutation(len(labels))][: sgd.steps]
     for step, example in enumerate(schedule):
         buckets, shares = features[example]
         rows = embeddings.take(buckets, axis=0)
