@@ -7,6 +7,7 @@ they never see sets the softmax temperature (Guo et al., 2017).
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -42,13 +43,21 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a row per hash bucket, most of them zero, and the intercepts as its last row."""
+    """Only the weights that the penalty left non-zero are kept: their `values`, and their `cells` in `weights`."""
 
     languages: list[str]
     idf: np.ndarray
-    weights: np.ndarray
+    cells: np.ndarray
+    values: np.ndarray
     temperature: float = 1.0
 
+    @functools.cached_property
+    def weights(self) -> np.ndarray:
+        """A column per language and a row per hash bucket, with the intercepts as the last row."""
+        matrix = np.zeros((len(self.idf) + 1, len(self.languages)), np.float32)
+        matrix.put(self.cells, self.values)
+        return matrix
+
     def logits(self, texts: pa.Array) -> np.ndarray:
         features = _tf_idf(texts, self.idf)
         terms = self.weights.take(features.buckets, axis=0) * features.values[:, None]
@@ -78,7 +87,7 @@ def fit_language_model(labelled: DataFrame, bound: SampleBound = SampleBound(),
     taught, unseen = texts.filter(~calibrates), texts.filter(calibrates)
     features = [row for rows in blocks(taught) for row in _tf_idf(taught[rows], idf)]
     weights = _follow_the_leader(features, labels[~calibrates], len(languages), ftrl, bound.seed)
-    model = LanguageModel(languages.tolist(), idf, weights)
+    model = LanguageModel(languages.tolist(), idf, np.flatnonzero(weights).astype(np.uint32), weights[weights != 0])
     if not len(unseen):
         return model
     logits = np.concatenate([model.logits(unseen[rows]) for rows in blocks(unseen)])
@@ -92,7 +101,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     had nothing to learn from. Of equally likely languages the alphabetically first is chosen.
     """
     limit_batches(docs)
-    return with_fields(docs, blockwise(model.predict, "lang_pred string, score double")("text"))
+    # The copy has no matrix laid out yet. Spark broadcasts it once, as it does any function of this size.
+    return with_fields(docs, blockwise(replace(model).predict, "lang_pred string, score double")("text"))
 
 
 def _term_counts(texts: pa.Array) -> SparseRows:
