@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,7 @@ class Recipe:
     """
 
     levels: tuple[str, ...]
-    weights: Mapping[str, Mapping[str | tuple[str, ...], float]] = field(default_factory=dict)
+    weights: Mapping[str, Mapping[Hashable, float]] = field(default_factory=dict)
     total_tokens: int | None = None
     max_epochs: int = 2
     seed: int = 0
@@ -96,10 +96,16 @@ def leaf_budgets(supply: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _weight(node: Column, depth: int, recipe: Recipe) -> Column:
-    listed = recipe.weights.get(recipe.levels[depth - 1], {}).items()
-    by_path = [F.when(node == F.lit(list(key)), float(weight)) for key, weight in listed if isinstance(key, tuple)]
-    by_value = [F.when(node[depth - 1] == key, float(weight)) for key, weight in listed if isinstance(key, str)]
-    return F.coalesce(*by_path, *by_value, F.lit(1.0))
+    """Keys of any type are turned into text by the same cast as the levels' values."""
+
+    def matches(key: object) -> Column:
+        if isinstance(key, tuple):
+            return node == F.array(*(F.lit(value).cast("string") for value in key))
+        return node[depth - 1].eqNullSafe(F.lit(key).cast("string"))
+
+    listed = recipe.weights.get(recipe.levels[depth - 1], {})
+    paths_first = sorted(listed, key=lambda key: not isinstance(key, tuple))
+    return F.coalesce(*(F.when(matches(key), float(listed[key])) for key in paths_first), F.lit(1.0))
 
 
 def _share_out(children: DataFrame, parents: DataFrame, n_slices: int) -> DataFrame:

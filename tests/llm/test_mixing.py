@@ -1,13 +1,14 @@
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from staywise.llm.columns import document_key
 from staywise.llm.mixing import Recipe, leaf_budgets, mix_sources
 from staywise.llm.queries import DOMAINS, RECIPE, training_mixture
-from tests.llm.support import frame, runs_python, stored, tuples, words_of
+from tests.llm.support import frame, in_order, runs_python, stored, tuples, words_of
 
 
 def recursive_budgets(supply: dict[tuple, int], recipe: Recipe, budget: float, node: tuple = ()) -> dict[tuple, float]:
@@ -98,3 +99,24 @@ def test_nulls_are_leaves_and_repeated_rows_all_count(spark):
 def test_impossible_recipes_are_rejected(settings):
     with pytest.raises(ValueError):
         Recipe(("lang",), **settings)
+
+
+def test_the_documents_and_epochs_are_a_prefix_of_each_leafs_sorted_stream(spark):
+    """The levels are not text here, and neither are the keys of their weights."""
+    rows = [(number, "w " * (number * 7 % 23), number % 4 == 0, [0, 1, None][number % 3]) for number in range(240)]
+    docs = frame(spark, rows, "doc_id long, text string, vetted boolean, source int")
+    recipe = Recipe(("vetted", "source"), {"vetted": {True: 2}, "source": {0: 9, None: 3}}, 2000, max_epochs=3, seed=5)
+    draws = F.array(*(F.xxhash64(F.lit(5), F.lit(epoch).cast("long"), document_key()) for epoch in range(3)))
+    leaves = defaultdict(list)
+    for row in docs.withColumn("draws", draws).where("text != ''").collect():
+        leaves[row.vetted, row.source].append((row.doc_id, len(words_of(row.text)), row.draws))
+
+    expected, supply = [], {leaf: sum(size for _, size, _ in own) for leaf, own in leaves.items()}
+    for leaf, budget in recursive_budgets(supply, recipe, 2000).items():
+        stream = sorted((epoch, at[epoch], doc_id, size) for doc_id, size, at in leaves[leaf] for epoch in range(3))
+        left = round(budget)
+        for epoch, _, doc_id, size in stream:
+            expected += [(doc_id, epoch)] * (left > 0)
+            left -= size
+    assert tuples(mix_sources(docs, recipe), "doc_id", "epoch") == in_order(expected)
+    assert {epoch for _, epoch in expected} == {0, 1, 2}
