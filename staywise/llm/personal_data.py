@@ -18,7 +18,39 @@ from staywise.llm.columns import let, running_sums, whole_text
 CONTEXT_BEFORE = 40
 CONTEXT_AFTER = 20
 CONTEXT_POINTS = 30
+CHUNK = 256
 DOUBT_WORDS = ("example", "sample", "dummy", "version", "isbn", "invoice", "order", "serial", "checksum", "commit")
+# The countries whose international bank account numbers have each length (ISO 13616).
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """An account ends at its country's length, so that it cannot swallow what follows. Failing that, any length."""
+    by_country = [
+        f"(?<={'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_LENGTHS.items()
+    ]
+    any_length = "[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)"
+    return f"(?<![A-Za-z0-9])[A-Z]{{2}}(?=[0-9])(?:{'|'.join([*by_country, any_length])})(?![A-Za-z0-9])"
 
 
 def _digits(match: Column) -> Column:
@@ -110,7 +142,7 @@ DETECTORS = (
     ),
     Detector(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)(?![A-Za-z0-9])",
+        _iban_pattern(),
         hint="[A-Z][0-9]{2}",
         points=80,
         context_words=("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
@@ -152,26 +184,40 @@ def find_personal_data(docs: DataFrame, detectors: Sequence[Detector] = DETECTOR
 
 
 def _detect(text: Column, detector: Detector, rank: int, min_score: float) -> Column:
+    """Spark finds a position by walking a text from its start, so contexts are cut from short chunks of it."""
+
+    def describe(chunks: Column, span: Column) -> Column:
+        before = _excerpt(chunks, F.greatest(span.start - CONTEXT_BEFORE, F.lit(0)), span.start)
+        score = _score(F.concat_ws(" ", before, _excerpt(chunks, span.end, span.end + CONTEXT_AFTER)), detector)
+        return struct_of({"start": span.start, "rank": rank, "kind": detector.kind, "end": span.end, "score": score})
+
+    def in_context(spans: Column) -> Column:
+        cut = F.when(F.size(spans) > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), 0))
+        return let(cut, lambda chunks: F.transform(spans, lambda span: describe(chunks, span)))
+
+    scored = let(_confirmed(text, detector), in_context)
+    accepted = F.filter(scored, lambda span: span.score >= (0 if detector.certain else min_score))
+    return F.when(text.rlike(detector.hint), accepted).otherwise(F.array())
+
+
+def _confirmed(text: Column, detector: Detector) -> Column:
     """The matches and the gaps between them tile the text, so their lengths add up to the positions."""
 
-    def describe(parts: Column, ends: Column, match: Column, index: Column) -> Column:
-        before = F.right(parts.gaps[index], F.lit(CONTEXT_BEFORE))
-        after = F.left(parts.gaps[index + 1], F.lit(CONTEXT_AFTER))
-        score = F.when(detector.confirm(match), _score(F.concat_ws(" ", before, after), detector))
-        start, end = ends[index] - F.length(match), ends[index]
-        return struct_of({"start": start, "rank": rank, "kind": detector.kind, "end": end, "score": score})
+    def span(match: Column, end: Column) -> Column:
+        return F.when(detector.confirm(match), struct_of({"start": end - F.length(match), "end": end}))
 
     def locate(parts: Column) -> Column:
         steps = F.transform(parts.matches, lambda match, index: F.length(parts.gaps[index]) + F.length(match))
-        return let(
-            running_sums(steps),
-            lambda ends: F.transform(parts.matches, lambda match, index: describe(parts, ends, match, index)),
-        )
+        return F.filter(F.zip_with(parts.matches, running_sums(steps), span), F.isnotnull)
 
     matches = F.regexp_extract_all(text, F.lit(detector.pattern), 0)
-    proposed = let(struct_of({"matches": matches, "gaps": F.split(text, detector.pattern)}), locate)
-    accepted = F.filter(proposed, lambda span: span.score >= (0 if detector.certain else min_score))
-    return F.when(text.rlike(detector.hint), accepted).otherwise(F.array())
+    return let(struct_of({"matches": matches, "gaps": F.split(text, detector.pattern)}), locate)
+
+
+def _excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    """The text from `start` to `end`, which are at most `CHUNK` apart."""
+    covering = F.array_join(F.slice(chunks, (start / CHUNK).cast("int") + 1, 2), "")
+    return F.substr(covering, (start % CHUNK + 1).cast("int"), (end - start).cast("int"))
 
 
 def _score(context: Column, detector: Detector) -> Column:

@@ -85,6 +85,25 @@ def test_checksums_and_context_decide_the_further_kinds(spark):
     assert {text: list(map(tuple, spans)) for text, spans in spans_by_text(spark, list(cases)).items()} == cases
 
 
+def test_context_reaches_across_other_matches_and_accounts_end_at_their_length(spark):
+    key = "9f2c4e6a8b0d1f3a5c7e9b2d4f6a8c0e"
+    malta, belgium = "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "BE68 5390 0754 7034"
+    cases = {
+        f"AWS_SECRET_ACCESS_KEY={key}": [key],
+        f"database_admin_password = {key}": [key],
+        "SSN: 078-05-1120, 219-09-9999": ["078-05-1120", "219-09-9999"],
+        "078-05-1120, 219-09-9999 (SSN)": ["078-05-1120", "219-09-9999"],
+        malta: [malta],
+        f"{belgium} 100 EUR": [belgium],
+        f"{belgium} {malta}": [belgium, malta],
+    }
+    for padding in ("😀\n" * count for count in range(100, 135)):
+        cases |= {f"{padding}key{' ' * 37}{key}": [key], f"{padding}key{' ' * 38}{key}": []}
+        cases |= {f"{padding}{key}{' ' * 17}key": [key], f"{padding}{key}{' ' * 18}key": []}
+    for text, spans in spans_by_text(spark, list(cases)).items():
+        assert [text[span.start : span.end] for span in spans if span.kind not in PLAIN_RULES] == cases[text], text
+
+
 def test_very_long_runs_and_very_many_matches(spark):
     crowded, word, number, host = "é 1.2.3.4, " * 20_000, "a" * 10**6 + " @", "1 " * 10**6, "a@b" + ".c" * 200_000
     found = spans_by_text(spark, [crowded, word, number, host])
