@@ -38,6 +38,8 @@ COUNTS = """n_tokens long, n_crossing long, n_unattributed long,
 
 def load_encoding(path: str | None = None, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """A byte-level BPE rank file, by default `DEFAULT_VOCABULARY` in the folder that TOKENIZER_DIR names."""
+    if not path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"pass a vocabulary file, or set TOKENIZER_DIR to a folder that holds {DEFAULT_VOCABULARY}")
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.read_bytes().splitlines())}
     return tiktoken.Encoding(file.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
