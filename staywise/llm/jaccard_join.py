@@ -28,8 +28,8 @@ def group_near_duplicates(
     A document's set is its distinct shingles of `width` words, with A to Z in lower case; a shorter text is one
     shingle. Two rows link when their intersection is at least `percent` of their union. `component_id` is the
     smallest `doc_id` that links lead to, and that document `leads`. The groups are exact, up to collisions of
-    64-bit hashes. `count_links` adds `n_links`, each row's number of partners. That needs every link inside a
-    group, which takes time quadratic in its distinct texts; the groups alone do not.
+    64-bit hashes. `count_links` adds `n_links`, each row's number of partners. Close variants of one text are
+    counted in bulk, but a group's looser members are compared with all others; the groups alone need neither.
 
     A text without words, or a null one, has an empty set and no links. A repeated row is a copy like any other,
     and a null `doc_id` names a component only if that has no other id. Other columns are not returned, and an
@@ -47,7 +47,7 @@ def group_near_duplicates(
         )
     )
     related = distinct.join(_families(distinct, percent), "set_id").withColumn("component", F.lit(None).cast("long"))
-    find_links = link_sets if count_links else _connecting_links
+    find_links = _all_links if count_links else _connecting_links
     groups = _groups(distinct, materialize(find_links(related, percent, page_tokens)), percent)
     rows = lookup(sets.select("document", "size", "set_id"), groups, ["set_id"], F.col("document"), how="left")
     leader = F.coalesce("leader.document", "document")
@@ -95,6 +95,40 @@ def _families(sets: DataFrame, percent: int) -> DataFrame:
     return connected_components(edges).toDF("set_id", "family")
 
 
+def _all_links(sets: DataFrame, percent: int, page_tokens: int) -> DataFrame:
+    """The links inside each wide family's core, counted in bulk, and all others, which the tree finds."""
+    sets = materialize(sets)
+    wide = _wide_families(sets, page_tokens)
+    if wide.isEmpty():
+        return link_sets(sets, percent, page_tokens)
+    core = materialize(_cores(materialize(lookup(sets, wide, ["family"], F.col("set_id"), "left_semi")), percent))
+    totals = core.groupBy("family").agg(F.min("set_id").alias("root"), F.sum("copies").alias("members"))
+    in_bulk = lookup(core, totals, ["family"], F.col("set_id")).selectExpr("set_id", "root", "members - copies n_links")
+    marked = sets.drop("component").join(in_bulk.selectExpr("set_id", "root AS component"), "set_id", "left")
+    return in_bulk.union(link_sets(marked, percent, page_tokens))
+
+
+def _cores(sets: DataFrame, percent: int) -> DataFrame:
+    """The sets that are so close to their family's consensus that any two of them link.
+
+    The consensus is the tokens that most of the family's sets hold. Two sets that lack x and y of it share at least
+    its weight less x and y. That bound is linear, so if each of them would link with its own like, they link.
+    """
+    entries = sets.select("set_id", "family", "size", "copies", F.inline(F.arrays_zip("tokens", "weights")))
+    holders = entries.groupBy("family", "tokens", "weights").agg(F.count("*").alias("holders"))
+    counted = lookup(holders, sets.groupBy("family").count(), ["family"], spread=F.col("tokens"))
+    consensus = materialize(counted.where("2 * holders > count"))
+    whole = consensus.groupBy("family").agg(F.sum("weights").alias("whole"))
+    tokens = consensus.select("family", "tokens").join(whole, "family")
+    held = lookup(entries, tokens, ["family", "tokens"], spread=F.col("set_id"))
+    by_set = held.groupBy("set_id", "family", "size", "copies", "whole").agg(F.sum("weights").alias("held"))
+    return by_set.where(reaches(percent, 2 * F.col("held") - F.col("whole"), F.col("size"), F.col("size")))
+
+
+def _wide_families(sets: DataFrame, page_tokens: int) -> DataFrame:
+    return sets.groupBy("family").agg(F.sum(page_room()).alias("room")).where(F.col("room") > NEAR_PAGES * page_tokens)
+
+
 def _connecting_links(sets: DataFrame, percent: int, page_tokens: int) -> DataFrame:
     """Enough links to connect all that the full join connects.
 
@@ -103,7 +137,7 @@ def _connecting_links(sets: DataFrame, percent: int, page_tokens: int) -> DataFr
     merged.
     """
     near = link_sets(sets, percent, page_tokens, max_distance=NEAR_PAGES)
-    wide = sets.groupBy("family").agg(F.sum(page_room()).alias("room")).where(F.col("room") > NEAR_PAGES * page_tokens)
+    wide = _wide_families(sets, page_tokens)
     if wide.isEmpty():
         return near
     near = materialize(near)

@@ -50,10 +50,10 @@ def page_room() -> Column:
 def link_sets(sets: DataFrame, percent: int, page_tokens: int, max_distance: int | None = None) -> DataFrame:
     """Join rows of `set_id`, `family`, `component`, `size`, `shared`, `copies`, `tokens` and `weights` together.
 
-    Only sets of one family can be similar. Two nodes that lie wholly in one known `component` are not opened,
-    nor, if `max_distance` is given, pages further apart than that. Pairs never leave their task: for each pair of
-    pages in which a set has links, it gets one row with `n_links`, the copies of its partners, and `root`, a set
-    connected to it.
+    Only sets of one family can be similar. Links inside a known `component` are left out, so two nodes that lie
+    wholly in one are not opened; nor, if `max_distance` is given, pages further apart than that. Pairs never leave
+    their task: for each pair of pages in which a set has links, it gets one row with `n_links`, the copies of its
+    partners, and `root`, a set connected to it.
     """
     # Like sets become neighbours, by their smallest token, which keeps the nodes' bitmaps sparse. Sorting them by
     # size as well narrows the size ranges, but would show a set only its own kind within a limited distance.
@@ -232,7 +232,8 @@ def _link_pages(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
         for row in range(len(batch)):
             left = Page.of(batch["left_sets"][row])
             right = left if batch["left"][row] == batch["right"][row] else Page.of(batch["right_sets"][row])
-            a, b = similar_pairs(left, right, percent)
+            pairs = similar_pairs(left, right, percent)
+            a, b = pairs[:, left.components[pairs[0]] != right.components[pairs[1]]]
             ids, numbers = np.unique(np.concatenate([left.ids, right.ids]), return_inverse=True)
             ours, theirs = numbers[a], numbers[len(left.ids) + b]
             n_links = np.zeros(len(ids), np.int64)

@@ -87,6 +87,22 @@ def test_a_large_group_of_near_copies_is_not_compared_page_by_page(spark, monkey
     assert n_pages > 200 and sum(pairs.count() for pairs in opened) < 10 * n_pages
 
 
+def test_the_links_of_close_variants_are_counted_without_opening_their_pages(spark, monkeypatch):
+    opened, page_pairs = [], signature_tree.page_pairs
+
+    def watched(pages, *settings):
+        opened.extend([pages.count(), (pairs := page_pairs(pages, *settings)).count()])
+        return pairs
+
+    monkeypatch.setattr(signature_tree, "page_pairs", watched)
+    draw = random.Random(0)
+    rows = [(number, edited(prose(0, 300), 6 if number < 3 else 2, draw)) for number in range(700)]
+    grouped = group_near_duplicates(frame(spark, rows), count_links=True, page_tokens=2500)
+    assert tuples(grouped, *COLUMNS) == all_pairs_groups(rows)
+    n_pages, n_pairs = opened
+    assert n_pages > 80 and n_pairs <= 2 * n_pages
+
+
 def test_other_widths_and_thresholds(spark):
     draw = random.Random(1)
     rows = [(number, " ".join(draw.choices("abcde", k=draw.randint(1, 14)))) for number in range(200)]
