@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 
 The corpus folder holds `documents.parquet` and `benchmark.parquet`. Every stage but the last returns exactly the
-columns that it was given, whatever their names, and an empty table passes through all of them.
+columns that it was given, whatever their names. An empty table passes through all of them, and each takes a text
+whole, however long.
 """
 
 from __future__ import annotations
@@ -48,14 +49,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated lines and bring `n_chars` up to date. A document goes only if that takes its last word."""
+    """Cut repeated lines and bring `n_chars` up to date. A document goes only if that takes its last word.
+
+    Null and empty texts lose nothing, and stay.
+    """
     was_cut = F.col("n_dropped") > 0
     cleaned = deduplicate_lines(_wrap(docs)).where(~was_cut | F.col("text").rlike(WORD))
     return _unwrap(cleaned, docs, n_chars=F.when(was_cut, F.length("text")).otherwise(F.col("rest.n_chars")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows.
+
+    Null and empty texts are near nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 

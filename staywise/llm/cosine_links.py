@@ -58,7 +58,8 @@ def _tiles(members: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
     )
     along = F.expr("aggregate(zip_with(vector, centre, (x, y) -> x * y), 0D, (total, term) -> total + term) / length")
     centred = lookup(members, stored(centres, "centres"), ["component"], spread=F.col("node"))
-    placed = stored(centred.select("component", "node", "vector", (along > F.col("core_from")).alias("in_core")), "cores")
+    is_close = (along > F.col("core_from")).alias("in_core")
+    placed = stored(centred.select("component", "node", "vector", is_close), "cores")
     sizes = placed.groupBy("component").agg(F.expr("count_if(in_core) n_core"), F.expr("count_if(NOT in_core) n_rim"))
 
     core_tiles, rim_tiles = (F.ceil(F.col(name) / tile_rows) for name in ("n_core", "n_rim"))

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import frame, prose, tuples
+from tests.llm.support import ODD_TEXTS, frame, prose, tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 FOOTER = "all rights reserved by the made-up publisher"
@@ -59,3 +61,30 @@ def test_edits_reach_the_later_stages(stages):
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "removed"),
+    [("line_dedup", [10]), ("near_duplicates", [4, 21]), ("decontamination", [30]), ("mixing", [0, 1, 2, 3])],
+)
+def test_each_later_stage_takes_odd_rows_directly(spark, tmp_path, stage, removed):
+    texts = dict(enumerate(ODD_TEXTS)) | {10: FOOTER} | {number: f"{prose(number, 9)}\n{FOOTER}" for number in (11, 12)}
+    texts |= {20: prose(20, 50_000), 21: prose(20, 49_000), 30: BENCHMARK_ITEM, None: "no id"}
+    rows = [(doc_id, text, None, None) for doc_id, text in [*texts.items(), (4, texts[4])]]
+    folder = write_corpus(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder).collect()
+    assert sorted((Counter(row[0] for row in rows) - Counter(row.doc_id for row in kept)).elements()) == removed
+    edited = {11: prose(11, 9)} if stage == "line_dedup" else {}
+    assert all(row.text == (texts | edited)[row.doc_id] and row.rest == "mine" for row in kept)
+
+
+def test_a_text_whose_language_is_in_doubt_is_rejected(spark):
+    """Each made-up language has an alphabet of its own, and the doubtful text has none of them."""
+    alphabets = {"en": "abcdefghijklmnop", "el": "αβγδεζηθικλμνξοπ", "ru": "абвгдежзийклмноп"}
+    spell = {lang: str.maketrans(alphabets["en"], letters) for lang, letters in alphabets.items()}
+    rows = [(number, prose(number, 60).translate(spell[lang]), lang) for number, lang in enumerate([*spell] * 20)]
+    rows += [(100, prose(100, 60).translate(spell["el"]), None), (101, "日本語の文章" * 20, None), (102, None, "en")]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert dict(tuples(kept, "doc_id", "lang")) == {row[0]: row[2] for row in rows[:60]} | {100: "el"}
