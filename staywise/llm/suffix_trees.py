@@ -1,8 +1,8 @@
 """Counting every frequent phrase of a corpus from a suffix tree over words that no task could hold whole.
 
 The tree is partitioned vertically, as in ERA (Mansour et al., 2011). Each suffix belongs to its shortest word
-prefix whose subtree fits a memory budget: a scan weighs the prefixes, and those that are too heavy are extended
-by a word and weighed again. The prefixes are then packed into groups that fill the budget. One shuffle takes
+prefix whose subtree fits a memory budget: one scan weighs the prefixes of every length, and those that are too
+heavy are extended by a word. The others are packed into groups that keep to the budget. One shuffle takes
 every suffix, cut off at the tree's depth, to its group, where a task builds the subtrees and adds up their
 leaves. Only the trunk above the subtrees is shared between groups, and Spark adds up its parts.
 """
@@ -19,14 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm.arrays import mix, pack, runs, to_lists, unpack
 from staywise.llm.texts import blocks
 from staywise.operators.ordered import OrderedGroups
-from staywise.operators.reshape import union_all
 from staywise.session import stored
 
 # The characters that end a piece of text. No phrase runs across one.
@@ -41,11 +40,13 @@ BLOCK_BYTES = 2 << 20
 BLOCK_SUFFIXES = 1 << 19
 # What a word of a suffix takes while its subtree is built, beside its characters.
 WORD_BYTES = 20
+# A typical word with its space. It only sets the number of slots; their weights are measured.
+TEXT_BYTES_PER_WORD = 6
 # Prefixes are hashed to slots, which are packed into groups. A slot fills this share of the budget on average.
-SLOT_SHARE = 1 / 4
-# Tasks know a heavy prefix by a mark of this many values, which bounds what is broadcast. A light prefix that
-# has the same mark is extended too, and merely gets smaller subtrees than it needed.
-MARKS = 1 << 22
+SLOT_SHARE = 1 / 6
+# Bounds the bitmap of heavy slots that is broadcast. A light slot that shares its bit with a heavy one is extended
+# too, and merely gets smaller subtrees than it needed.
+MAX_BITMAP_WORDS = 1 << 21
 
 
 @dataclass(frozen=True)
@@ -69,6 +70,10 @@ class Suffixes:
             yield hashes.view(np.int64)
         yield (mix(hashes + TaskContext.get().partitionId()) >> 1).view(np.int64)
 
+    def prefix_slots(self, n_slots: int) -> Iterator[np.ndarray]:
+        """The slots of the same prefixes. Each length has `n_slots` of its own."""
+        return (depth * n_slots + hashes % n_slots for depth, hashes in enumerate(self.prefix_hashes()))
+
     def weights(self) -> np.ndarray:
         return (pc.binary_length(self.vocabulary).to_numpy() + WORD_BYTES)[self.symbols].sum(axis=1)
 
@@ -85,6 +90,26 @@ class Level:
     totals: np.ndarray
 
 
+@dataclass(frozen=True)
+class Trunk:
+    """The prefixes that are too heavy for one group, as a bitmap over their slots."""
+
+    n_slots: int
+    bitmap: Broadcast
+
+    def exits(self, suffixes: Suffixes) -> tuple[np.ndarray, np.ndarray]:
+        """The slot and the length of the prefix that each suffix belongs to: its first one that leaves the trunk."""
+        heavy, prefixes = self.bitmap.value, suffixes.prefix_slots(self.n_slots)
+        slots, lengths = next(prefixes), np.ones(len(suffixes.counts), np.int64)
+        for longer in prefixes:
+            extended = np.flatnonzero(heavy[(slots >> 6) % len(heavy)] >> (slots & 63) & 1)
+            if not len(extended):
+                break
+            slots[extended] = longer[extended]
+            lengths[extended] += 1
+        return slots, lengths
+
+
 def build_tree(suffixes: Suffixes) -> list[Level]:
     """The levels from the root to the leaves. Nodes branch by the next word, and totals pass up from the leaves."""
     nodes, examples, parents = np.zeros(len(suffixes.counts), np.int64), [np.zeros(1, np.int64)], []
@@ -104,14 +129,13 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int, memory_bytes
 
     `texts` has `lang` and `text`, neither null. The empty phrase, the root, counts all words of its language.
     """
-    trunk, prefixes = partition_vertically(texts, max_words, memory_bytes)
-    n_slots = math.ceil((prefixes.agg(F.sum("weight")).first()[0] or 1) / (SLOT_SHARE * memory_bytes))
+    trunk, groups = partition_vertically(texts, max_words, memory_bytes)
 
     def read_counts(key: tuple[pa.Scalar, ...], bundles: pa.Table) -> pa.Table:
         vocabulary, symbols = _encode(b" ".join(bundles["suffixes"].to_pylist()))
         counts = unpack(bundles["counts"], np.int32)[0]
         suffixes = Suffixes(key[1].as_py(), vocabulary, symbols.reshape(-1, max_words), counts)
-        prefix_words = _prefixes(suffixes, trunk)[1]
+        prefix_words = trunk.exits(suffixes)[1]
         found = []
         for depth, level in enumerate(build_tree(suffixes)):
             wanted = (level.totals >= min_count) | (depth < prefix_words[level.examples])
@@ -122,8 +146,8 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int, memory_bytes
         return pa.concat_tables(found)
 
     return (
-        _bundles(texts, max_words, trunk, n_slots)
-        .join(group_slots(prefixes, n_slots, memory_bytes), "slot")
+        bundle_suffixes(texts, max_words, trunk)
+        .join(groups, "slot")
         .groupBy("group", "lang")
         .applyInArrow(read_counts, "lang string, phrase binary, n_words int, count long")
         .groupBy("lang", F.col("phrase").cast("string"), "n_words")
@@ -132,48 +156,50 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int, memory_bytes
     )
 
 
-def partition_vertically(texts: DataFrame, max_words: int, memory_bytes: int) -> tuple[list[np.ndarray], DataFrame]:
-    """The trunk, as the marks of the extended prefixes of each length, and each final `prefix` with its `weight`."""
-    trunk, final = [], []
-    while True:
-        weighed = _weigh_prefixes(texts, max_words, [*trunk]).withColumn("mark", F.col("prefix") % MARKS)
-        heavy = weighed.where(F.col("weight") > memory_bytes / 2).select("mark").distinct()
-        if len(trunk) == max_words or not len(marks := heavy.toArrow()["mark"]):
-            return trunk, union_all([*final, weighed])
-        trunk.append(marks.to_numpy().astype(np.int32))
-        final.append(weighed.join(F.broadcast(heavy), "mark", "left_anti"))
+def partition_vertically(texts: DataFrame, max_words: int, memory_bytes: int) -> tuple[Trunk, DataFrame]:
+    """The trunk, and each `slot` below it with its `group`.
+
+    A group takes slots until it is half full, which leaves room for any one more. A slot's weight includes the
+    suffixes that leave the trunk earlier, so it is an upper bound.
+    """
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    n_slots = math.ceil(n_bytes * max_words * (1 + WORD_BYTES / TEXT_BYTES_PER_WORD) / (SLOT_SHARE * memory_bytes))
+    slots = _weigh_slots(texts, max_words, n_slots)
+    is_extended = (F.col("weight") > memory_bytes / 2) & (F.col("slot") < max_words * n_slots)
 
+    bitmap = np.zeros(min(max_words * n_slots // 64 + 1, MAX_BITMAP_WORDS), np.int64)
+    words = slots.where(is_extended).groupBy((F.shiftright("slot", 6) % len(bitmap)).alias("word"))
+    heavy = words.agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS int))) AS bits")).toArrow()
+    bitmap[heavy["word"].to_numpy()] = heavy["bits"].to_numpy()
 
-def group_slots(prefixes: DataFrame, n_slots: int, memory_bytes: int) -> DataFrame:
-    """Each `slot` with its `group`. A group takes slots until it is half full, which leaves room for any prefix."""
-    slots = prefixes.groupBy((F.col("prefix") % n_slots).alias("slot")).agg(F.sum("weight").alias("weight"))
-    placed = OrderedGroups.sliced(slots, [], ["slot"]).sum_before(before=F.col("weight")).result()
-    return stored(placed.selectExpr("slot", f"2 * before DIV {memory_bytes} AS group"), "prefix_groups")
+    placed = OrderedGroups.sliced(slots.where(~is_extended), [], ["slot"]).sum_before(before=F.col("weight")).result()
+    groups = stored(placed.selectExpr("slot", f"2 * before DIV {memory_bytes} AS group"), "prefix_groups")
+    return Trunk(n_slots, texts.sparkSession.sparkContext.broadcast(bitmap)), groups
 
 
-def _weigh_prefixes(texts: DataFrame, max_words: int, trunk: list[np.ndarray]) -> DataFrame:
-    """The bytes under each prefix that is one word longer than the trunk is deep."""
+def _weigh_slots(texts: DataFrame, max_words: int, n_slots: int) -> DataFrame:
+    """The bytes of all suffixes under the prefixes of each slot."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in _scan(batches, max_words):
-            hashes, lengths = _prefixes(suffixes, trunk)
-            below = lengths > len(trunk)
-            distinct, places = np.unique(hashes[below], return_inverse=True)
-            weights = np.bincount(places, suffixes.weights()[below]).astype(np.int64)
-            yield pa.record_batch({"prefix": distinct, "weight": weights})
+            weights = suffixes.weights()
+            for slots in suffixes.prefix_slots(n_slots):
+                encoded = pa.array(slots).dictionary_encode()
+                totals = np.bincount(encoded.indices, weights).astype(np.int64)
+                yield pa.record_batch({"slot": encoded.dictionary, "weight": totals})
 
-    parts = texts.mapInArrow(weigh, "prefix long, weight long")
-    return stored(parts.groupBy("prefix").agg(F.sum("weight").alias("weight")), "prefixes")
+    parts = texts.mapInArrow(weigh, "slot long, weight long")
+    return stored(parts.groupBy("slot").agg(F.sum("weight").alias("weight")), "prefix_slots")
 
 
-def _bundles(texts: DataFrame, max_words: int, trunk: list[np.ndarray], n_slots: int) -> DataFrame:
+def bundle_suffixes(texts: DataFrame, max_words: int, trunk: Trunk) -> DataFrame:
     """One row per block of text, language and slot, with its distinct suffixes as text and their counts."""
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for suffixes in _scan(batches, max_words):
             leaves = build_tree(suffixes)[-1]
             distinct = replace(suffixes, symbols=suffixes.symbols[leaves.examples], counts=leaves.totals)
-            slots = _prefixes(distinct, trunk)[0] % n_slots
+            slots = trunk.exits(distinct)[0]
             order = np.argsort(slots, kind="stable")
             firsts, sizes = runs(slots[order])
             yield pa.record_batch(
@@ -188,16 +214,6 @@ def _bundles(texts: DataFrame, max_words: int, trunk: list[np.ndarray], n_slots:
     return texts.mapInArrow(bundle, "slot long, lang string, suffixes binary, counts binary")
 
 
-def _prefixes(suffixes: Suffixes, trunk: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash and the length of the prefix that each suffix belongs to: its first one that leaves the trunk."""
-    longer = suffixes.prefix_hashes()
-    hashes, lengths = next(longer), np.ones(len(suffixes.counts), np.int64)
-    for length, marks in enumerate(trunk, start=1):
-        extended = (lengths == length) & np.isin(hashes % MARKS, marks)
-        hashes, lengths = np.where(extended, next(longer), hashes), lengths + extended
-    return hashes, lengths
-
-
 def _scan(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[Suffixes]:
     """The suffix at every word, in portions of bounded size and of one language each."""
     for lang, text in _text_blocks(batches):

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,9 +49,9 @@ def skewed_rows() -> list[tuple]:
     return [*rows, *((None, text) for text in ODD_TEXTS * 6), *[("en", "go " * 30 + "far away from here now")] * 150]
 
 
-@pytest.mark.parametrize(("memory_bytes", "marks"), [(128 << 20, 1 << 22), (60_000, 1 << 22), (60_000, 64)])
-def test_odd_and_skewed_rows_match_a_counter_under_any_budget(spark, monkeypatch, memory_bytes, marks):
-    monkeypatch.setattr(suffix_trees, "MARKS", marks)
+@pytest.mark.parametrize(("memory_bytes", "bitmap_words"), [(128 << 20, 1 << 21), (60_000, 1 << 21), (60_000, 1)])
+def test_odd_and_skewed_rows_match_a_counter_under_any_budget(spark, monkeypatch, memory_bytes, bitmap_words):
+    monkeypatch.setattr(suffix_trees, "MAX_BITMAP_WORDS", bitmap_words)
     found = mine_collocations(frame(spark, skewed_rows(), SCHEMA), min_count=5, memory_bytes=memory_bytes)
     assert tuples(found, *COLUMNS) == with_a_counter(skewed_rows(), 5)
 
@@ -69,11 +70,13 @@ def test_a_very_long_text_and_a_very_long_word_count_whole(spark, monkeypatch):
 def test_groups_keep_to_the_budget_when_one_suffix_is_a_third_of_all(spark):
     rows = [("en", babble(seed, 100) + ". go" + " go" * 50) for seed in range(200)]
     texts, budget = frame(spark, rows, SCHEMA).repartition(16, "text"), 300_000
-    trunk, prefixes = suffix_trees.partition_vertically(texts, 5, budget)
-    slotted = prefixes.withColumn("slot", F.col("prefix") % 200)
-    groups = slotted.join(suffix_trees.group_slots(prefixes, 200, budget), "slot").groupBy("group").sum("weight")
-    weights = [weight for _, weight in groups.collect()]
-    assert len(trunk) == 5 and max(weights) <= budget and sum(weights) > 200 * 151 * 5 * suffix_trees.WORD_BYTES
+    trunk, groups = suffix_trees.partition_vertically(texts, 5, budget)
+    weights, n_suffixes, holding_the_run = Counter(), 0, set()
+    for bundle in suffix_trees.bundle_suffixes(texts, 5, trunk).join(groups, "slot").collect():
+        weights[bundle.group] += sum(len(word) + suffix_trees.WORD_BYTES for word in bundle.suffixes.split(b" "))
+        n_suffixes += np.frombuffer(bundle.counts, np.int32).sum()
+        holding_the_run |= {bundle.group} if b"go go go go go" in bundle.suffixes else set()
+    assert max(weights.values()) <= budget and n_suffixes == 200 * 151 and len(holding_the_run) > 3
 
 
 def test_scores_are_exact_beyond_64_bits_and_ties_go_to_the_first_cut(spark):
