@@ -11,28 +11,21 @@ import hashlib
 import itertools
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark import Broadcast
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.arrays import mix, pack, runs, unpack
 from staywise.llm.columns import attach, document_key, drop_lines, whole_text
+from staywise.llm.line_filter import build_filter
 from staywise.llm.texts import blocks, limit_batches
 from staywise.operators.skew import lookup
 from staywise.session import materialize
 
-LINES_PER_WORD = 4
-BITS_PER_LINE = 4
-SEGMENT_WORDS = 1 << 12
-
 
 def deduplicate_lines(
-    docs: DataFrame, min_length: int = 20, min_documents: int = 3, max_filter_bytes: int = 128 << 20
+    docs: DataFrame, min_length: int = 20, min_documents: int = 3, shard_lines: int = 1 << 20
 ) -> DataFrame:
     """Remove repeated lines from `text`, and add `n_lines` (before) and `n_dropped`.
 
@@ -41,14 +34,10 @@ def deduplicate_lines(
     first occurs, reading from the newest document, that with the largest `doc_id`. There all its lines stay.
 
     A null or empty text is one empty line and is returned as it came. Repeated rows count as one document. A
-    row without `doc_id` is neither counted nor chosen, but loses repeated lines like any other. The filter
-    grows with the corpus, but only its first `max_filter_bytes` are built and broadcast. A line that hashes
-    beyond them is a suspect, and goes to the exact count like the others.
+    row without `doc_id` is neither counted nor chosen, but loses repeated lines like any other. The filters
+    grow with the corpus and are merged in shards of about `shard_lines`, on which the result does not depend.
     """
-    limit_batches(docs)
-    texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    seen_twice = build_filter(texts.select("text"), min_length, max_filter_bytes)
-    suspects = materialize(_suspected_lines(texts, seen_twice, min_length))
+    suspects = materialize(suspected_lines(docs, min_length, shard_lines))
     holder = F.col("document.doc_id")
     repeated = (
         suspects.groupBy("digest")
@@ -84,84 +73,18 @@ def _line_keys(texts: pa.Array, min_length: int) -> dict[tuple[int, bytes], list
     return found
 
 
-def filter_bits(keys: list[bytes], n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's word of a blocked Bloom filter, and the bits that it sets there."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
-    bits = [np.uint64(1) << ((hashes >> (6 * place)) & 63) for place in range(BITS_PER_LINE)]
-    return (mix(hashes) % n_words).astype(np.int64), np.bitwise_or.reduce(bits)
-
-
-@dataclass(frozen=True)
-class TwiceFilter:
-    """The `built` first words of a seen-twice filter of `n_words`."""
-
-    n_words: int
-    built: Broadcast
-
-    def suspects(self, keys: list[bytes]) -> np.ndarray:
-        words, bits = filter_bits(keys, self.n_words)
-        twice = self.built.value
-        return (words >= len(twice)) | (twice.take(words, mode="clip") & bits == bits)
-
-
-class SeenFilters:
-    """A bit of `twice` is set when it is set in `once` for the second time. Partial filters merge in any order."""
-
-    def __init__(self, n_words: int):
-        self.once = np.zeros(n_words, np.uint64)
-        self.twice = np.zeros(n_words, np.uint64)
-
-    def add(self, words: np.ndarray, bits: np.ndarray) -> None:
-        while len(words):
-            distinct, firsts = np.unique(words, return_index=True)
-            self.merge(distinct, bits[firsts], np.uint64(0))
-            words, bits = np.delete(words, firsts), np.delete(bits, firsts)
+def suspected_lines(docs: DataFrame, min_length: int, shard_lines: int) -> DataFrame:
+    """`document`, `digest` and `line_numbers` of every key that another row has too, and of a few others."""
 
-    def merge(self, distinct_words: np.ndarray, once: np.ndarray, twice: np.ndarray) -> None:
-        self.twice[distinct_words] |= twice | (self.once[distinct_words] & once)
-        self.once[distinct_words] |= once
+    def keys_of(batch: pa.RecordBatch) -> Iterator[bytes]:
+        return (key for rows in blocks(batch["text"]) for _, key in _line_keys(batch["text"][rows], min_length))
 
-
-def build_filter(texts: DataFrame, min_length: int, max_bytes: int) -> TwiceFilter:
-    """The corpus's seen-twice filter. Tasks send only the words that they set, and segments merge in parallel."""
-    n_lines = texts.agg(F.sum(_line_count())).first()[0] or 0
-    n_words = SEGMENT_WORDS * max(n_lines // LINES_PER_WORD // SEGMENT_WORDS, 1)
-    n_segments = max(min(n_words, max_bytes // 8) // SEGMENT_WORDS, 1)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = SeenFilters(n_segments * SEGMENT_WORDS)
-        for batch in batches:
-            for rows in blocks(batch["text"]):
-                words, bits = filter_bits([key for _, key in _line_keys(batch["text"][rows], min_length)], n_words)
-                is_built = words < len(filters.once)
-                filters.add(words[is_built], bits[is_built])
-        words = np.flatnonzero(filters.once)
-        segments, places = np.divmod(words, SEGMENT_WORDS)
-        starts, counts = runs(segments)
-        parts = {"words": places.astype(np.uint16), "once": filters.once[words], "twice": filters.twice[words]}
-        yield pa.record_batch({"segment": segments[starts]} | {name: pack(parts[name], counts) for name in parts})
-
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = SeenFilters(SEGMENT_WORDS)
-        for batch in batches:
-            for part in batch.to_pylist():
-                once, twice = (np.frombuffer(part[name], np.uint64) for name in ("once", "twice"))
-                filters.merge(np.frombuffer(part["words"], np.uint16), once, twice)
-        yield pa.record_batch({"segment": [key[0].as_py()], "twice": [filters.twice.tobytes()]})
-
-    partial = texts.mapInArrow(fill, "segment long, words binary, once binary, twice binary")
-    merged = partial.groupBy("segment").applyInArrow(merge, "segment long, twice binary").toArrow()
-    seen_twice = np.zeros((n_segments, SEGMENT_WORDS), np.uint64)
-    seen_twice[merged["segment"].to_numpy()] = unpack(merged["twice"], np.uint64)[0].reshape(-1, SEGMENT_WORDS)
-    return TwiceFilter(n_words, texts.sparkSession.sparkContext.broadcast(seen_twice.ravel()))
-
-
-def _suspected_lines(texts: DataFrame, seen_twice: TwiceFilter, min_length: int) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        excerpt = seen_twice.excerpt(TaskContext.get().partitionId())
         for batch in batches:
             for rows in blocks(batch["text"]):
                 lines = _line_keys(batch["text"][rows], min_length)
-                suspects = list(itertools.compress(lines, seen_twice.suspects([key for _, key in lines])))
+                suspects = list(itertools.compress(lines, excerpt.suspects([key for _, key in lines])))
                 yield pa.record_batch(
                     {
                         "document": batch["document"][rows].take(pa.array([row for row, _ in suspects], pa.int64())),
@@ -170,4 +93,7 @@ def _suspected_lines(texts: DataFrame, seen_twice: TwiceFilter, min_length: int)
                     }
                 )
 
+    limit_batches(docs)
+    texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
+    seen_twice = build_filter(texts, keys_of, texts.agg(F.sum(_line_count())).first()[0] or 0, shard_lines)
     return texts.mapInArrow(probe, f"document {dict(texts.dtypes)['document']}, digest binary, line_numbers array<int>")

@@ -14,13 +14,13 @@ from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from staywise.llm.shared_files import resolve
 from staywise.llm.texts import blocks, limit_batches
 from staywise.llm.warc_records import CorruptArchive, Record, compress_record, labelled_sha1, read_records
 from staywise.operators.skew import lookup
@@ -61,7 +61,7 @@ def write_archives(
         rows = (row for batch in batches for part in blocks(batch["payload"]) for row in batch[part].to_pylist())
         if (first := next(rows, None)) is None:
             return
-        system, path = _resolve(location)
+        system, path = resolve(location)
         name, unfinished = f"pages-{TaskContext.get().partitionId():05}.warc.gz", f"{path}/.{uuid.uuid4().hex}"
         n_records = 0
         with system.open_output_stream(unfinished, compression=None, buffer_size=BUFFER_BYTES) as stream:
@@ -157,13 +157,8 @@ def _header_uri(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7F]", lambda match: quote(match[0]), url or "about:blank")
 
 
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system for an encoded Hadoop URI."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
-
-
 def _file_rows(uri: str) -> Iterator[dict]:
-    system, path = _resolve(uri)
+    system, path = resolve(uri)
     file = unquote(uri)
     with system.open_input_stream(path, compression=None, buffer_size=BUFFER_BYTES) as stream:
         try:

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 
-from staywise.llm.line_dedup import SeenFilters, build_filter, deduplicate_lines, filter_bits
+from staywise.llm import line_filter
+from staywise.llm.line_dedup import deduplicate_lines, suspected_lines
+from staywise.llm.line_filter import FIELDS, SeenFilters, build_filter, filter_bits
 from staywise.llm.queries import repeated_line_removal
 from tests.llm.support import ODD_TEXTS, frame, in_order, lower_ascii, prose, stored, tuples
 
@@ -33,7 +35,8 @@ def test_the_query_matches_a_dictionary(spark, medium):
     assert tuples(repeated_line_removal(spark, medium), "doc_id", "n_lines", "n_dropped", "kept_sha256") == expected
 
 
-def test_borders_odd_rows_and_a_partly_built_filter(spark):
+def test_borders_and_odd_rows_with_a_filter_sent_in_portions(spark, monkeypatch):
+    monkeypatch.setattr(line_filter, "KEYS_IN_MEMORY", 7_000)
     twenty, nineteen, pair = "é" * 10 + "abcdefghij", "é" * 19, prose(0, 9)
     texts = [
         *ODD_TEXTS,
@@ -43,22 +46,35 @@ def test_borders_odd_rows_and_a_partly_built_filter(spark):
         f"{twenty}\n\n{twenty}",
     ]
     rows = [*enumerate(texts), *[(1, prose(1, 9))] * 3, (None, f"{twenty}\n{pair}"), *[(2, f"{twenty}\nrest")] * 2]
-    result = deduplicate_lines(frame(spark, rows), max_filter_bytes=1)
+    result = deduplicate_lines(frame(spark, rows), shard_lines=2_000)
     assert tuples(result, "doc_id", "n_lines", "n_dropped", "text") == with_a_dictionary(rows)
 
 
-def test_the_filter_passes_all_repeats_and_few_other_lines(spark):
+def test_a_filter_of_many_shards_passes_all_repeats_and_few_other_lines(spark):
     lines = [f"a line that has the number {number}" for number in range(60_000)]
     texts = ["\n".join(lines[at : at + 1010]) for at in range(0, len(lines), 1000)]
-    twice = build_filter(frame(spark, list(enumerate(texts))).select("text"), 20, 1 << 20)
-    suspected = twice.suspects([line.encode() for line in lines]).reshape(-1, 1000)
-    assert suspected[1:, :10].all() and suspected[:, 10:].mean() < 0.02
-
-
-def test_partial_filters_merge_to_the_filter_of_all_lines():
-    words, bits = filter_bits([b"%d" % (number % 700) for number in range(1000)], 256)
-    whole, first, second = SeenFilters(256), SeenFilters(256), SeenFilters(256)
-    for filters, part in ((whole, slice(None)), (first, slice(500)), (second, slice(500, None))):
-        filters.add(words[part], bits[part])
-    first.merge(np.arange(256), second.once, second.twice)
-    assert (first.once == whole.once).all() and (first.twice == whole.twice).all()
+    digests = Counter(row.digest for row in suspected_lines(frame(spark, list(enumerate(texts))), 20, 1_000).collect())
+    sent = np.array([digests[hashlib.sha256(line.encode()).digest()] for line in lines]).reshape(-1, 1000)
+    assert (sent[1:, :10] == 2).all() and sent[:, 10:].mean() < 0.02
+
+
+def test_a_task_loads_only_its_share_of_the_filter_and_clears_no_repeat_of_another_task(spark):
+    def keys_of(batch):
+        return [b"%d" % (number % 39_000) for number in batch["id"].to_pylist()]
+
+    twice = build_filter(spark.range(40_000, numPartitions=40), keys_of, 40_000, 1_000)
+    excerpt, repeated = twice.excerpt(5), [b"%d" % number for number in range(1_000)]
+    assert len(excerpt.words) <= 1_000 and twice.n_words >= 10_000
+    assert excerpt.suspects([b"%d" % number for number in range(5_000, 6_000)]).mean() < 0.02
+    assert excerpt.suspects(repeated).all() and twice.excerpt(40).suspects(repeated).all()
+
+
+def test_partial_filters_merge_to_the_filters_of_a_plain_loop():
+    keys = [b"%d" % (number % 700) for number in range(1000)] + [b"common"] * 333
+    once, twice = defaultdict(int), defaultdict(int)
+    for word, bits in zip(*(part.tolist() for part in filter_bits(keys, 256))):
+        twice[word] |= once[word] & bits
+        once[word] |= bits
+    parts = SeenFilters.of(keys[:500], 256), SeenFilters.of(keys[500:], 256)
+    merged = SeenFilters.merged(*(np.concatenate([getattr(part, name) for part in parts]) for name in FIELDS))
+    assert list(zip(merged.words, merged.once, merged.twice)) == [(at, once[at], twice[at]) for at in sorted(once)]
