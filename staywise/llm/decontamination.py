@@ -5,23 +5,24 @@ them, so with the shingles ordered by their frequency in the corpus, the prefix
 rarest one alone. A match of it fixes where the window would start. Candidates that do not fit the document's
 length or that position go, and the others are compared word by word.
 
-The corpus's words are never shuffled: they stream past a broadcast index. A benchmark too large for one
-broadcast is cut into blocks, which are joined one after another.
+The corpus's words are never shuffled: they stream past a broadcast index twice, to count the shingles and to match
+them. A benchmark too large for one broadcast is cut into blocks, which are joined one after another.
 """
 
 from __future__ import annotations
 
-import functools
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.llm.columns import attach, document_key, lower_ascii, whole_text
+from staywise.operators.reshape import union_all
 from staywise.session import materialize
 
-# All of ASCII but letters and digits.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but letters and digits. Java looks listed characters up in a table, but tries ranges one by one.
+SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+PIECE_WORDS = 1_024
 SHINGLE_WORDS = 3
 # What a word or an item id takes in a broadcast row, beside its characters.
 ENTRY_BYTES = 24
@@ -44,24 +45,27 @@ def find_contamination(
     Null and empty texts have no words, in either table. Rows that share an `item_id` are one item. An item
     without an id hits words, but is not listed in `item_ids`.
     """
-    windows = materialize(_windows(benchmark, window_words))
+    windows = materialize(benchmark_windows(benchmark, window_words))
     entries = F.size("window") + F.size("item_ids")
     row_bytes = F.octet_length(F.concat_ws("", "window", F.col("item_ids").cast("string"))) + ENTRY_BYTES * entries
     index_bytes, widths = windows.agg(F.sum(row_bytes), F.collect_set("width")).first()
     n_blocks = math.ceil((index_bytes or 1) / max_broadcast_bytes)
 
-    shingles = _corpus_shingles(docs, sorted(widths) or [SHINGLE_WORDS])
+    shingles = corpus_shingles(docs, sorted(widths) or [SHINGLE_WORDS], window_words)
     block = F.pmod(F.xxhash64("window"), F.lit(n_blocks))
-    found = [materialize(_hits(_occurrences(shingles, windows.where(block == number)))) for number in range(n_blocks)]
+    found = [materialize(_hits(occurrences(shingles, windows.where(block == number)))) for number in range(n_blocks)]
 
     def verdict(hits: Column) -> dict[str, Column]:
-        hit_words, item_ids = (F.coalesce(hits[name], F.array()) for name in ("hit_words", "item_ids"))
-        n_hit = F.size(hit_words).cast("long")
-        contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))
-        return {"hit_words": hit_words, "n_hit": n_hit, "item_ids": item_ids, "contaminated": contaminated}
+        n_hit = F.size(hits.hit_words).cast("long")
+        return {
+            "n_words": hits.n_words,
+            "hit_words": hits.hit_words,
+            "n_hit": n_hit,
+            "item_ids": hits.item_ids,
+            "contaminated": (n_hit > 0) & (100 * n_hit >= min_hit_percent * hits.n_words),
+        }
 
-    counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(f"[^{SEPARATORS}]+")).cast("long"))
-    return attach(counted, _hits(functools.reduce(DataFrame.union, found)), verdict)
+    return attach(docs, _hits(union_all(found)), verdict)
 
 
 def _words() -> Column:
@@ -73,7 +77,7 @@ def _shingle(words: Column, start: Column, width: Column) -> Column:
     return F.xxhash64(width, *(F.when(width > step, F.get(words, start + step)) for step in range(SHINGLE_WORDS)))
 
 
-def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
+def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """Every distinct window, with the items that hold it and the width of its shingles."""
     items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
@@ -86,10 +90,16 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _corpus_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
-    """A row per word position and shingle width. Generated code passes `words` along by reference."""
+def corpus_shingles(docs: DataFrame, widths: list[int], window_words: int) -> DataFrame:
+    """A row per shingle width and `position` in a piece of a text, and one past its end, with the piece's `words`.
+
+    Pieces overlap, so that every window lies within one. They keep the rows of a long text small.
+    """
     return (
         docs.select(document_key().alias("document"), _words().alias("words"))
+        .withColumn("n_words", F.size("words").cast("long"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(PIECE_WORDS))))
+        .withColumn("words", F.slice("words", F.col("first") + 1, PIECE_WORDS + window_words - 1))
         .withColumn("shingle_width", F.explode(F.lit(widths)))
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words"))))
         .withColumn("shingle", _shingle(F.col("words"), F.col("position"), F.col("shingle_width")))
@@ -112,21 +122,25 @@ def _prefix_index(shingles: DataFrame, windows: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(shingles: DataFrame, windows: DataFrame) -> DataFrame:
+def occurrences(shingles: DataFrame, windows: DataFrame) -> DataFrame:
+    """A row per occurrence of a window. One more, without hits, ends each piece and reports the text's `n_words`."""
     start, length = F.col("position") - F.col("offset"), F.size("window")
     within_bounds = (length <= F.size("words")) & start.between(0, F.size("words") - length)
     contained = F.when(within_bounds, F.slice("words", start + 1, length) == F.col("window"))
+    is_end = F.col("position") == F.size("words")
+    hit_words = F.when(~is_end, F.sequence(F.col("first") + start, F.col("first") + start + length - 1))
     return (
-        shingles.join(F.broadcast(materialize(_prefix_index(shingles, windows))), "shingle")
-        .where(contained)
-        .select("document", F.sequence(start, start + length - 1).alias("hit_words"), "item_ids")
+        shingles.join(F.broadcast(materialize(_prefix_index(shingles, windows))), "shingle", "left")
+        .where(is_end | contained)
+        .withColumns({"hit_words": hit_words, "item_ids": F.when(~is_end, F.col("item_ids"))})
+        .select("document", "n_words", "hit_words", "item_ids")
     )
 
 
-def _hits(occurrences: DataFrame) -> DataFrame:
+def _hits(found: DataFrame) -> DataFrame:
     """One row per document, no larger than the document and the benchmark allow."""
 
     def union(name: str) -> Column:
         return F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name)
 
-    return occurrences.groupBy("document").agg(union("hit_words"), union("item_ids"))
+    return found.groupBy("document").agg(F.max("n_words").alias("n_words"), union("hit_words"), union("item_ids"))

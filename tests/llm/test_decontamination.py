@@ -6,7 +6,8 @@ from collections import defaultdict
 
 import pytest
 
-from staywise.llm.decontamination import find_contamination
+from staywise.llm import decontamination
+from staywise.llm.decontamination import benchmark_windows, corpus_shingles, find_contamination, occurrences
 from staywise.llm.queries import benchmark_overlap
 from tests.llm.support import ODD_TEXTS, frame, in_order, lower_ascii, prose, runs_python, stored, tuples
 
@@ -67,3 +68,22 @@ def test_short_items_borders_and_odd_rows_in_one_block_or_several(spark, max_bro
 def test_an_empty_benchmark_hits_nothing(spark):
     found = find_contamination(frame(spark, [(1, "some text")]), frame(spark, [], ITEMS))
     assert tuples(found, *COLUMNS) == [(1, 2, [], [], False)]
+
+
+def test_windows_are_found_at_every_distance_from_the_border_of_a_piece(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE_WORDS", 16)
+    items = [(1, prose(0, 14)), (2, "two words")]
+    docs = [(before, f"{prose(1, before)} {prose(0, 14)} two words {prose(2, before % 3)}") for before in range(35)]
+    found = find_contamination(frame(spark, docs), frame(spark, items, ITEMS))
+    assert tuples(found, *COLUMNS) == window_by_window(docs, items)
+
+
+def test_words_are_split_exploded_and_matched_in_one_generated_stage(spark):
+    docs, items = frame(spark, [(1, prose(0, 50))]), frame(spark, [(1, prose(0, 20))], ITEMS)
+    matched = occurrences(corpus_shingles(docs, [3], 13), benchmark_windows(items, 13))
+    matched.collect()
+    plan = matched._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    steps = [line for line in plan.splitlines() if re.search("regexp_extract_all|Generate|BroadcastHashJoin", line)]
+    assert len(steps) == 5 and len({re.search(r"\*\((\d+)\)", line)[1] for line in steps}) == 1
+    assert plan.count("regexp_") == 1
+    assert "regexp_" not in find_contamination(docs, items)._jdf.queryExecution().executedPlan().toString()
