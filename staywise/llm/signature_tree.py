@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.arrays import group_sums, owners
+from staywise.llm.arrays import group_sums, owners, ranges
 from staywise.llm.components import smallest_reachable
 from staywise.operators.ordered import OrderedGroups
 from staywise.session import materialize
@@ -30,6 +30,7 @@ from staywise.session import materialize
 NODE_FANOUT = 16
 LEAF_FANOUT = 4
 BITMAP_WORDS = 256
+ALL_BITS = ~np.uint64(0)
 # The room that a set takes in a page beside its tokens, which also bounds the number of sets in a page.
 SET_TOKENS = 64
 FRONTIER_WORDS = 1 << 19
@@ -92,18 +93,30 @@ class Page:
         columns = [*scalars, tokens.flatten(), weights.flatten()]
         return cls(*(column.to_numpy() for column in columns), owners(tokens.value_lengths().to_numpy()))
 
-    def bitmaps(self, entries: np.ndarray | slice, bits: np.ndarray, n_words: int) -> np.ndarray:
+    def bitmaps(self, entries: np.ndarray, bits: np.ndarray, n_words: int) -> np.ndarray:
         """One bitmap per set, in which the given entries of `tokens` set the given bits."""
         bitmaps = np.zeros((len(self.ids), n_words), np.uint64)
         np.bitwise_or.at(bitmaps, (self.rows[entries], bits // 64), np.uint64(1) << (bits % 64).astype(np.uint64))
         return bitmaps
 
+    def hashed_bitmaps(self, n_words: int) -> np.ndarray:
+        """One bitmap per set, in which a token sets as many consecutive bits as it weighs, from a hashed place."""
+        lengths = np.minimum(self.weights, 64 * n_words).astype(np.int64)
+        firsts = self.tokens % (64 * n_words - lengths + 1)
+        lasts = firsts + lengths - 1
+        n_touched = lasts // 64 - firsts // 64 + 1
+        entries, words = owners(n_touched), ranges(firsts // 64, n_touched)
+        low, high = (np.clip(ends[entries] - 64 * words, 0, 63).astype(np.uint64) for ends in (firsts, lasts))
+        bitmaps = np.zeros((len(self.ids), n_words), np.uint64)
+        np.bitwise_or.at(bitmaps, (self.rows[entries], words), (ALL_BITS << low) & (ALL_BITS >> (63 - high)))
+        return bitmaps
+
 
 def _sign_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A page's node. Tokens are hashed to bits, so `hidden` is the most by which a set outweighs its bits."""
+    """A page's node. Tokens' bits can collide, so `hidden` is the most by which a set outweighs its bits."""
     for batch in batches:
         for number, page in zip(batch["page"].to_pylist(), map(Page.of, batch["sets"])):
-            bitmaps = page.bitmaps(slice(None), page.tokens % (64 * BITMAP_WORDS), BITMAP_WORDS)
+            bitmaps = page.hashed_bitmaps(BITMAP_WORDS)
             shared = group_sums(page.weights, np.bincount(page.rows, minlength=len(page.ids)))
             node = {
                 "node": number,

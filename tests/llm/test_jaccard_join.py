@@ -87,14 +87,30 @@ def test_a_large_group_of_near_copies_is_not_compared_page_by_page(spark, monkey
     assert n_pages > 200 and sum(pairs.count() for pairs in opened) < 10 * n_pages
 
 
-def test_the_links_of_close_variants_are_counted_without_opening_their_pages(spark, monkeypatch):
-    opened, page_pairs = [], signature_tree.page_pairs
+@pytest.fixture
+def opened(monkeypatch) -> list[int]:
+    """Gets the number of pages, and the number of their pairs that the upper tree opens."""
+    counts, page_pairs = [], signature_tree.page_pairs
 
     def watched(pages, *settings):
-        opened.extend([pages.count(), (pairs := page_pairs(pages, *settings)).count()])
+        counts.extend([pages.count(), (pairs := page_pairs(pages, *settings)).count()])
         return pairs
 
     monkeypatch.setattr(signature_tree, "page_pairs", watched)
+    return counts
+
+
+def test_the_upper_tree_prunes_inside_a_family_of_texts_made_of_shared_paragraphs(spark, opened):
+    paragraphs = [prose(number, 40) for number in range(212)]
+    rows = [(number, "\n".join(paragraphs[number : number + 12])) for number in range(200)]
+    grouped = group_near_duplicates(frame(spark, rows), count_links=True, page_tokens=300)
+    expected = all_pairs_groups(rows)
+    assert tuples(grouped, *COLUMNS) == expected and {row[2] for row in expected} == {0}
+    n_pages, n_pairs = opened
+    assert n_pages > 40 and n_pairs < n_pages**2 / 10
+
+
+def test_the_links_of_close_variants_are_counted_without_opening_their_pages(spark, opened):
     draw = random.Random(0)
     rows = [(number, edited(prose(0, 300), 6 if number < 3 else 2, draw)) for number in range(700)]
     grouped = group_near_duplicates(frame(spark, rows), count_links=True, page_tokens=2500)
@@ -148,6 +164,19 @@ def test_the_traversal_prunes_no_similar_pair(ours, theirs, percent):
     assert sorted(similar_pairs(page_of(ours), page_of(theirs), percent).T.tolist()) == expected
 
 
+HEAVY_SET = st.frozensets(st.integers(1, 12) | st.integers(60, 70) | st.integers(125, 131), min_size=1)
+
+
+@settings(deadline=None, database=None)
+@given(HEAVY_SET, HEAVY_SET)
+def test_hashed_bitmaps_never_understate_an_overlap(one, other):
+    bitmaps = page_of([one, other, frozenset([max(one)])]).hashed_bitmaps(2)
+    ours, theirs, single = np.bitwise_count(bitmaps).sum(axis=1).tolist()
+    hidden = min(sum(one) - ours, sum(other) - theirs)
+    assert np.bitwise_count(bitmaps[0] & bitmaps[1]).sum() + hidden >= sum(one & other)
+    assert single == min(max(one), 128)
+
+
 def test_the_traversal_opens_few_pairs_of_unrelated_sets(monkeypatch):
     opened, reaches = [], signature_tree.reaches
     monkeypatch.setattr(signature_tree, "reaches", lambda *bound: opened.append(len(bound[1])) or reaches(*bound))
