@@ -11,7 +11,7 @@ import pytest
 
 from staywise.learners import design as designs
 from staywise.learners import forest, lasso
-from staywise.learners.design import FOLDS, SHARES, Design, Fit, Sample, Target
+from staywise.learners.design import ALL_ROWS, FOLDS, SHARES, Design, Sample, Target
 from staywise.learners.ensemble import LEARNERS, Effect, Tuning, fit_ensembles, non_negative_least_squares
 from staywise.learners.forest import MIN_LEAF, tree_folds
 from staywise.learners.mllib import cross_validated_lasso, out_of_fold_forests
@@ -198,10 +198,10 @@ def test_a_lasso_that_does_not_converge_raises(monkeypatch):
 def test_depth_and_terms_follow_the_tuning(spark):
     design = Design(spark.createDataFrame(simulate(400)), "stay_id", [SAMPLE])
     for tuning, depth in ((Tuning(), 6), (Tuning(tree_depth=2, max_hinge_terms=2), 2)):
-        models = fit_ensembles(design, ["forest", "hinge"], tuning=tuning).models[Fit(0, SAMPLE.targets[1])]
-        split_nodes = np.isfinite(models["forest"]["thresholds"]).any(axis=0)
+        models = fit_ensembles(design, ["forest", "hinge"], tuning=tuning).parameters[0, "days"]
+        split_nodes = np.isfinite(models["forest"][ALL_ROWS]["thresholds"]).any(axis=0)
         assert int(np.flatnonzero(split_nodes).max()).bit_length() == depth
-        assert (len(models["hinge"]["terms"]) == 2) == (depth == 2)
+        assert (len(models["hinge"][ALL_ROWS]["terms"]) == 2) == (depth == 2)
 
 
 def test_a_single_fold_has_nothing_to_learn_from(spark):
