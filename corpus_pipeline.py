@@ -10,10 +10,12 @@ whole, however long.
 from __future__ import annotations
 
 import argparse
+import contextlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywise.llm.buckets import bucket_count, bucketed
 from staywise.llm.columns import WORD
 from staywise.llm.decontamination import find_contamination
 from staywise.llm.jaccard_join import drop_near_duplicates
@@ -32,7 +34,7 @@ def _wrap(docs: DataFrame) -> DataFrame:
 
 
 def _unwrap(wrapped: DataFrame, like: DataFrame, **changes: Column) -> DataFrame:
-    columns = {"text": F.col("text")} | changes
+    columns = {"doc_id": F.col("doc_id"), "text": F.col("text")} | changes
     return wrapped.select(*(columns.get(name, F.col("rest")[name]).alias(name) for name in like.columns))
 
 
@@ -87,14 +89,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
-    """Apply the stages to the corpus's documents, storing each under its name in a new folder; return the last."""
+    """Apply the stages to the corpus's documents, storing each under its name in a new folder; return the last.
+
+    The stages are bucketed by `doc_id`. If the ids are unique, the texts are therefore shuffled once, as the first
+    stage is stored, and after that only the findings move.
+    """
     folder = destination or scratch_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+    n_buckets = bucket_count(docs)
+    with contextlib.ExitStack() as tables:
+        for name, stage in STAGES:
+            docs = tables.enter_context(bucketed(stage(spark, docs, sf_dir), f"{folder}/{name}", n_buckets))
+    return spark.read.schema(docs.schema).parquet(f"{folder}/{STAGES[-1][0]}")
 
 
 def main() -> None:

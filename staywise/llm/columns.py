@@ -8,7 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+from staywise.session import materialize
+
+WORD = r"[^ \t\n\x0B\f\r]+"
 SUM_BLOCK = 256
 
 
@@ -89,8 +91,13 @@ def attach(
     """Join `findings`, at most one row per `document` key, to `docs` and add the columns `finish(row)`.
 
     The row is null for a document without findings. Texts are shuffled only if the caller goes on to use them.
+    Where `doc_id` alone tells the findings apart, the join is on that, so that a table bucketed by it stays in place.
     """
     name, found = unused_name(docs, "_document"), unused_name(docs, "_found")
-    packed = findings.select(F.col("document").alias(name), F.struct(*findings.drop("document").columns).alias(found))
-    joined = docs.withColumn(name, document_key() if key is None else key).join(packed, name, "left")
-    return joined.withColumns(finish(F.col(found))).drop(name, found)
+    findings = materialize(findings)
+    n_findings, n_ids = findings.agg(F.count("*"), F.count_distinct("document.doc_id")).first()
+    is_own = F.col(name) == F.col(found).document
+    on = F.col("doc_id") == F.col(found).document.doc_id if n_findings == n_ids else is_own
+    keyed = docs.withColumn(name, document_key() if key is None else key)
+    joined = keyed.join(findings.select(F.struct("*").alias(found)), on, "left")
+    return joined.withColumn(found, F.when(is_own, F.col(found))).withColumns(finish(F.col(found))).drop(name, found)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.llm.columns import document_key, running_sums, unused_name
+from staywise.llm.columns import attach, running_sums, unused_name
 from staywise.llm.components import connected_components
 from staywise.llm.shingle_sets import shingle_sets
 from staywise.llm.signature_tree import link_sets, page_room, reaches
@@ -63,11 +63,10 @@ def group_near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """`docs` with one row left of each group of `group_near_duplicates`: that with the smallest `doc_id`."""
-    key = unused_name(docs, "_document")
-    leaders = group_near_duplicates(docs, width, percent).where("leads").select(F.col("document").alias(key))
-    # With one type on both sides the join needs no cast, and its partitioning also serves to drop repeated rows.
-    keyed = docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
-    return keyed.join(leaders, key, "left_semi").dropDuplicates([key]).drop(key)
+    key = unused_name(docs, "_leader")
+    leaders = group_near_duplicates(docs, width, percent).where("leads").select("document").distinct()
+    kept = attach(docs, leaders, lambda leader: {key: leader.document}).where(F.col(key).isNotNull())
+    return kept.dropDuplicates(["doc_id", key]).drop(key)
 
 
 def _identified(sets: DataFrame, percent: int) -> DataFrame:

@@ -50,7 +50,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     """
     size = F.zeroifnull(word_count(whole_text()) if tokens is None else tokens.cast("long"))
     leaf = F.array(*(F.col(level).cast("string") for level in recipe.levels))
-    key = F.struct(leaf.alias("leaf"), document_key().alias("identity"))
+    key = F.struct(leaf.alias("leaf"), document_key().alias("identity"), "doc_id")
     sized = docs.select(key.alias("document"), size.alias("n_tokens")).groupBy("document")
     entries = materialize(sized.agg(F.max("n_tokens").alias("n_tokens"), F.count("*").alias("n_rows")))
     entries = entries.where("n_tokens > 0").selectExpr("*", "document.leaf", "n_tokens * n_rows AS mass")

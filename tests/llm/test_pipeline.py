@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from staywise.llm.buckets import bucketed
 from tests.llm.support import ODD_TEXTS, frame, prose, tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -88,3 +90,22 @@ def test_a_text_whose_language_is_in_doubt_is_rejected(spark):
     docs = frame(spark, rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert dict(tuples(kept, "doc_id", "lang")) == {row[0]: row[2] for row in rows[:60]} | {100: "el"}
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
+def test_no_later_stage_shuffles_the_texts_of_a_bucketed_table(spark, tmp_path, capsys, as_if_large, stage):
+    folder = write_corpus(spark, tmp_path, [(seed, f"{prose(seed, 30)}\n{FOOTER}", "en", "a") for seed in range(9)])
+    with bucketed(spark.read.parquet(f"{folder}/documents.parquet"), f"{folder}/first stage", 8) as docs:
+        stage(spark, docs, folder).repartition(8, "doc_id").explain("formatted")
+    plan = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert "Bucketed: true" in plan and shuffled and not any("text#" in columns for columns in shuffled)
+    assert spark.read.parquet(f"{folder}/first stage").count() == 9
+    assert not spark.catalog.listTables(pattern="corpus_stage_*")
+
+
+def test_a_stage_is_never_written_over_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError), bucketed(frame(spark, [(1, "text")]), str(tmp_path), 2):
+        pass
+    assert (tmp_path / "notes.txt").read_text() == "mine"
