@@ -43,7 +43,7 @@ WORD_BYTES = 20
 # A typical word with its space. It only sets the number of slots; their weights are measured.
 TEXT_BYTES_PER_WORD = 6
 # Prefixes are hashed to slots, which are packed into groups. A slot fills this share of the budget on average.
-SLOT_SHARE = 1 / 6
+SLOT_SHARE = 1 / 4
 # Bounds the bitmap of heavy slots that is broadcast. A light slot that shares its bit with a heavy one is extended
 # too, and merely gets smaller subtrees than it needed.
 MAX_BITMAP_WORDS = 1 << 21
@@ -178,15 +178,22 @@ def partition_vertically(texts: DataFrame, max_words: int, memory_bytes: int) ->
 
 
 def _weigh_slots(texts: DataFrame, max_words: int, n_slots: int) -> DataFrame:
-    """The bytes of all suffixes under the prefixes of each slot."""
+    """The bytes of all suffixes under the prefixes of each slot. A task adds up its blocks while it has room."""
+
+    def add_up(slots: np.ndarray | pa.Array, weights: np.ndarray | pa.Array) -> pa.RecordBatch:
+        encoded = pa.array(slots).dictionary_encode()
+        totals = np.bincount(encoded.indices, weights).astype(np.int64)
+        return pa.record_batch({"slot": encoded.dictionary, "weight": totals})
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for suffixes in _scan(batches, max_words):
             weights = suffixes.weights()
-            for slots in suffixes.prefix_slots(n_slots):
-                encoded = pa.array(slots).dictionary_encode()
-                totals = np.bincount(encoded.indices, weights).astype(np.int64)
-                yield pa.record_batch({"slot": encoded.dictionary, "weight": totals})
+            held += [add_up(slots, weights) for slots in suffixes.prefix_slots(n_slots)]
+            held = [add_up(*pa.concat_batches(held).columns)]
+            if len(held[0]) > BLOCK_SUFFIXES:
+                yield held.pop()
+        yield from held
 
     parts = texts.mapInArrow(weigh, "slot long, weight long")
     return stored(parts.groupBy("slot").agg(F.sum("weight").alias("weight")), "prefix_slots")
