@@ -1,7 +1,8 @@
 """Counting the tokens of whole documents, and attributing them to fields or sections by their offsets.
 
 Encoding each section by itself miscounts, because tokens merge across the cuts. Here a document is encoded once,
-as a trainer would see it, and the tokens' character spans are joined to the sections' spans.
+as a trainer would see it, and the tokens' character spans are joined to the sections' spans, for a block of
+documents at a time.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions import struct_of
-from staywise.llm.arrays import bounds_of, owners, ranges, runs
+from staywise.llm.arrays import bounds_of, group_sums, owners, ranges, runs, to_lists, to_structs
 from staywise.llm.columns import whole_text, with_fields
 from staywise.llm.texts import blockwise, limit_batches
 
@@ -90,11 +92,20 @@ def count_tokens(
             # The tokenizer's own pattern engine runs out of stack on a million white-space characters in a row.
             return np.concatenate([unsplit.value.encode_to_numpy(piece) for piece in regex.findall(pattern, text)])
 
-    def count(texts: pa.Array, section_lists: pa.Array) -> list[dict]:
-        return [
-            _attribute(*_token_spans(text, shipped.value[1][encode(text)]), listed or [], rule)
-            for text, listed in zip(texts.to_pylist(), section_lists.to_pylist())
-        ]
+    def count(texts: pa.Array, section_lists: pa.Array) -> pa.StructArray:
+        strings = texts.to_pylist()
+        encoded = list(map(encode, strings))
+        lengths, n_tokens = (np.fromiter(map(len, each), np.int64, len(each)) for each in (strings, encoded))
+        n_sections = section_lists.value_lengths().fill_null(0).to_numpy()
+        name, start, end = section_lists.flatten().flatten()
+        token_spans = _token_spans("".join(strings), shipped.value[1][np.concatenate(encoded)])
+        shares, n_claims = _attribute(*token_spans, *_section_spans(start, end, n_sections, lengths), rule)
+        return to_structs(
+            n_tokens=n_tokens,
+            n_crossing=group_sums(n_claims > 1, n_tokens),
+            n_unattributed=group_sums(n_claims == 0, n_tokens),
+            sections=to_lists(to_structs(name=name, start=start, end=end, n_tokens=shares), n_sections),
+        )
 
     limit_batches(docs)
     return with_fields(docs, blockwise(count, COUNTS)(whole_text(), F.array_compact(sections.cast(SECTIONS))))
@@ -109,20 +120,24 @@ def _token_spans(text: str, token_bytes: np.ndarray) -> tuple[np.ndarray, np.nda
     return characters_begun[bounds[:-1]] - 1, characters_begun[bounds[1:] - 1]
 
 
-def _attribute(starts: np.ndarray, ends: np.ndarray, sections: list[dict], rule: str) -> dict:
-    """The interval join: tokens are in order, so those that overlap a section are one range of them."""
-    edges = [(section["start"], section["end"]) for section in sections]
-    lows, highs = np.array([(0, 0) if None in pair else pair for pair in edges], np.int64).reshape(-1, 2).T
+def _section_spans(start: pa.Array, end: pa.Array, n_sections: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Where the sections start and end when their texts are laid end to end. None reaches beyond its own text."""
+    text, is_range = owners(n_sections), pc.less(start, end).fill_null(False)
+    within = (pc.if_else(is_range, edge, 0).to_numpy().clip(0, lengths[text]) for edge in (start, end))
+    return [bounds_of(lengths)[text] + edge for edge in within]
+
+
+def _attribute(
+    starts: np.ndarray, ends: np.ndarray, lows: np.ndarray, highs: np.ndarray, rule: str
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of tokens that each section wins, and the number of sections that each token overlaps.
+
+    This is the interval join: tokens are in order, so those that overlap a section are one range of them.
+    """
     firsts = np.searchsorted(ends, lows, side="right")
     counts = np.where(lows < highs, np.searchsorted(starts, highs) - firsts, 0)
     tokens, places = ranges(firsts, counts), owners(counts)
     overlaps = np.minimum(ends[tokens], highs[places]) - np.maximum(starts[tokens], lows[places])
     order = np.lexsort(({"largest_overlap": -overlaps, "first": places, "last": -places}[rule], tokens))
-    winners, n_claims = runs(tokens[order])
-    shares = np.bincount(places[order[winners]], minlength=len(sections)).tolist()
-    return {
-        "n_tokens": len(starts),
-        "n_crossing": np.count_nonzero(n_claims > 1),
-        "n_unattributed": len(starts) - len(winners),
-        "sections": [section | {"n_tokens": share} for section, share in zip(sections, shares)],
-    }
+    winners = order[runs(tokens[order])[0]]
+    return np.bincount(places[winners], minlength=len(lows)), np.bincount(tokens, minlength=len(starts))

@@ -69,6 +69,14 @@ def test_null_sections_get_no_tokens_and_a_tie_goes_to_the_first(spark):
     assert tuples(counted, "doc_id", "n_unattributed", "sections.n_tokens") == expected
 
 
+def test_a_section_takes_no_tokens_from_the_other_texts_of_its_block(spark, offsets):
+    texts = ["one two", "", "trois déjà 😀", None, "four five six"]
+    rows = [(number, text, [("all", -(2**63), 2**63 - 1), ("beyond", 20, 30)]) for number, text in enumerate(texts)]
+    counted = count_tokens(frame(spark, rows, SCHEMA).coalesce(1), F.col("sections"))
+    expected = [(number, 0, [len(offsets(text)), 0]) for number, text in enumerate(texts)]
+    assert tuples(counted, "doc_id", "n_crossing", "sections.n_tokens") == expected
+
+
 def test_very_long_runs_are_encoded_whole(spark, offsets):
     rows = [(1, "start" + " " * 1_100_000 + "end"), (2, "ab" * 100_000)]
     counted = count_tokens(frame(spark, rows), plain_text_sections())
