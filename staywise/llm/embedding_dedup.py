@@ -5,6 +5,10 @@ vectors by those bits. Similar vectors share a long prefix, so each is compared
 that follows it. The sorted order is cut into overlapping blocks of equal size, however large a label or a group
 of copies is. Tasks verify the pairs by their cosine and return a spanning forest of them, and the forests of all
 passes are joined into components.
+
+Embeddings often crowd into narrow cones, where a window covers only a long prefix. Every pass therefore measures
+how many bits a partner must share with a vector to be sure of a place in its window, which bounds the risk that
+one was missed (after Aumüller et al., 2019). Further passes take only the vectors whose risk is still too high.
 """
 
 from __future__ import annotations
@@ -22,10 +26,12 @@ from staywise.llm.components import connected_components, smallest_reachable
 from staywise.llm.cosine_links import count_links_within
 from staywise.llm.vectors import is_finite, to_vectors, unit_rows
 from staywise.operators.ordered import OrderedGroups
+from staywise.operators.reshape import union_all
 from staywise.operators.skew import lookup
 from staywise.session import stored
 
 KEY_BITS = 63
+BIT_VALUES = 1 << np.arange(KEY_BITS)
 WINDOWS_PER_BLOCK = 16
 STRIP_ROWS = 256
 
@@ -43,9 +49,10 @@ def group_similar_vectors(
 
     Two rows can link if their labels are equal and their cosine, in double precision, is at least `min_cosine`.
     No pair below that is ever linked. `component_id` is the smallest `vec_id` that links lead to, and the rows with
-    that id are `kept`. There are as many passes as `passes_needed` for the largest label, so that a pair at the
-    very threshold is missed with about `miss_chance` at any size. `count_links` adds `n_links`, each row's number
-    of partners. That is counted exactly within its component, so a group wider than the `window` loses none.
+    that id are `kept`. Passes go on until a pair at the very threshold is missed with about `miss_chance` at most,
+    however large or crowded its label is. Only a vector whose own group fills its window leaves them sooner.
+    `count_links` adds `n_links`, each row's number of partners. That is counted exactly within its component, so a
+    group wider than the `window` loses none.
 
     A row links with nothing if its label is null, or if its vector is null, empty, zero or holds a null or
     non-finite entry. Vectors of different lengths never link. A repeated row is a copy like any other, and a null
@@ -64,9 +71,8 @@ def group_similar_vectors(
     )
     nodes = stored(numbered, "vectors")
     vectors = nodes.where("scope IS NOT NULL").drop("vec_id")
-    largest = vectors.groupBy("scope").count().agg(F.max("count")).first()[0] or 1
-    ranks = _sorted_passes(vectors, passes_needed(largest, min_cosine, window, miss_chance), seed)
-    components = stored(connected_components(_verified_links(vectors, ranks, min_cosine, window)), "components")
+    links = union_all(list(_search(vectors, min_cosine, window, miss_chance, seed)))
+    components = stored(connected_components(links), "components")
 
     members = nodes.join(components, "node")
     leaders = members.groupBy("component").agg(F.min("vec_id").alias("leader"))
@@ -85,13 +91,12 @@ def group_similar_vectors(
 def passes_needed(n_vectors: int, min_cosine: float, window: int, miss_chance: float) -> int:
     """A pass finds a pair that agrees on as many bits as it takes to halve `n_vectors` down to one window.
 
-    That takes the vectors to be spread around the origin. Those that crowd into a narrow cone need more bits,
-    and should be whitened first or given a smaller `miss_chance`.
+    That takes the vectors to be spread around the origin, so it is only the size of one round of passes.
     """
     if n_vectors <= window + 1:
         return 1
-    same_side = 1 - math.acos(min_cosine) / math.pi
-    return math.ceil(math.log(miss_chance) / math.log1p(-(same_side ** max(math.log2(n_vectors / window), 1))))
+    found = _same_side(min_cosine) ** max(math.log2(n_vectors / window), 1)
+    return math.ceil(math.log(miss_chance) / math.log1p(-found))
 
 
 def hyperplanes(dimension: int, n_passes: int, seed: int) -> np.ndarray:
@@ -99,9 +104,35 @@ def hyperplanes(dimension: int, n_passes: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((n_passes, dimension, KEY_BITS))
 
 
+def _same_side(cosine: float) -> float:
+    """The chance that a random hyperplane does not separate two vectors."""
+    return 1 - math.acos(cosine) / math.pi
+
+
+def _search(vectors: DataFrame, min_cosine: float, window: int, miss_chance: float, seed: int) -> Iterator[DataFrame]:
+    """The edges `a`, `b` of each round of passes.
+
+    A vector's `risk` bounds the chance that all passes so far missed a given partner. A pair is safe as soon as
+    one of its ends is, so a vector leaves when its risk is low, and the windows of the rest then reach further.
+    """
+    pending, n_done = vectors.withColumn("risk", F.lit(1.0)), 0
+    while not n_done or not pending.isEmpty():
+        scopes = pending.groupBy("scope").agg(F.count("*").alias("n"), F.max("risk").alias("risk"))
+        largest, worst = scopes.agg(F.max("n"), F.max("risk")).first()
+        n_passes = passes_needed(largest, min_cosine, window, miss_chance / worst) if largest else 1
+        ranks = _sorted_passes(pending.drop("risk"), n_passes, seed + n_done)
+        compared = stored(_compare_windows(pending.drop("risk"), ranks, min_cosine, window), "windows")
+        yield compared.where("node != root").selectExpr("node AS a", "root AS b")
+
+        by_pass = compared.repartition("node").groupBy("node", "pass").agg(F.max("bits").alias("bits"))
+        missed = by_pass.groupBy("node").agg(F.product(1 - _same_side(min_cosine) ** F.col("bits")).alias("missed"))
+        risks = pending.join(missed.where(F.col("missed") > miss_chance), "node")
+        risks = risks.withColumn("risk", F.col("risk") * F.col("missed")).drop("missed")
+        pending, n_done = stored(risks.where(F.col("risk") > miss_chance), "pending_vectors"), n_done + n_passes
+
+
 def _sorted_passes(vectors: DataFrame, n_passes: int, seed: int) -> DataFrame:
-    """The `rank` of each `node` in each `pass`. Only keys are sorted; a hash of the vector orders equal ones."""
-    bit_values = 1 << np.arange(KEY_BITS)[::-1]
+    """Each `node`'s `key` and `rank` in each `pass`. Only keys are sorted; the vectors' hashes order equal ones."""
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,33 +140,48 @@ def _sorted_passes(vectors: DataFrame, n_passes: int, seed: int) -> DataFrame:
             for length in np.unique(lengths):
                 own = batch.filter(lengths == length)
                 units = unit_rows(own["vector"])
-                keys = [(units @ normals > 0) @ bit_values for normals in hyperplanes(length, n_passes, seed)]
+                keys = [(units @ normals > 0) @ BIT_VALUES[::-1] for normals in hyperplanes(length, n_passes, seed)]
                 yield own.drop_columns("vector").append_column("keys", to_vectors(np.column_stack(keys)))
 
     hashed = vectors.withColumn("tie", F.xxhash64("vector"))
     keys = stored(hashed.mapInArrow(hash_vectors, "node long, scope long, tie long, keys array<long>"), "keys")
     entries = keys.select("node", "scope", "tie", F.posexplode("keys").alias("pass", "key"))
     ranked = OrderedGroups.sliced(entries, ["pass"], ["scope", "key", "tie", "node"]).sum_before(rank=F.lit(1))
-    return ranked.result().select("node", "pass", "rank")
+    return ranked.result().select("node", "pass", "key", "rank")
 
 
-def _verified_links(vectors: DataFrame, ranks: DataFrame, min_cosine: float, window: int) -> DataFrame:
-    """Edges `a`, `b` that connect all similar pairs that lie at most `window` ranks apart in some pass."""
+def _compare_windows(vectors: DataFrame, ranks: DataFrame, min_cosine: float, window: int) -> DataFrame:
+    """Per `pass`, block and `node`: its `root`, and the `bits` that put a partner in its window for certain.
+
+    The roots connect all similar pairs that lie at most `window` ranks apart.
+    """
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("rank")
-        nodes, own = block["node"].to_numpy(), block["vector"].combine_chunks()
-        roots = np.arange(len(block))
+        keys, own = block["key"].to_numpy(), block["vector"].combine_chunks()
+        roots, bits = np.arange(len(block)), np.zeros(len(block), np.int8)
         for first, size in zip(*runs(block["scope"].to_numpy(), own.value_lengths().to_numpy())):
             if size > 1:
                 rows = slice(first, first + size)
                 roots[rows] = first + _window_roots(unit_rows(own[rows]), min_cosine, window)
-        return pa.table({"a": nodes, "b": nodes[roots]}).filter(nodes != nodes[roots])
+                bits[rows] = _certain_bits(keys[rows], roots[rows], window)
+        return pa.table({"pass": block["pass"], "node": block["node"], "root": block["node"].take(roots), "bits": bits})
 
     block_rows = WINDOWS_PER_BLOCK * window
     blocks = F.expr(f"explode(sequence(rank DIV {block_rows}, (rank + {window}) DIV {block_rows}))")
     placed = vectors.join(ranks.withColumn("block", blocks), "node")
-    return placed.groupBy("pass", "block").applyInArrow(compare, "a long, b long")
+    return placed.groupBy("pass", "block").applyInArrow(compare, "pass int, node long, root long, bits byte")
+
+
+def _certain_bits(keys: np.ndarray, roots: np.ndarray, window: int) -> np.ndarray:
+    """For each of the sorted keys, one bit more than it shares with either end of its window.
+
+    An end counts for nothing if it lies beyond the label, or in the vector's own group: copies never come apart.
+    """
+    differing = np.searchsorted(BIT_VALUES, keys[window:] ^ keys[:-window], side="right")
+    between_ends = np.where(roots[window:] == roots[:-window], 0, KEY_BITS + 1 - differing)
+    beyond = len(keys) - len(between_ends)
+    return np.maximum(np.pad(between_ends, (0, beyond)), np.pad(between_ends, (beyond, 0)))
 
 
 def _window_roots(units: np.ndarray, min_cosine: float, window: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from os.path import commonprefix
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -98,10 +99,22 @@ def test_the_passes_match_sorted_lists(spark):
     """With so narrow a window many pairs are missed, and they must be the same ones."""
     vectors = np.array(clusters([2] * 400, 0.11))
     units, links = vectors / np.linalg.norm(vectors, axis=1, keepdims=True), []
-    for normals in hyperplanes(24, passes_needed(800, 0.98, 2, 0.3), seed=5):
-        order = sorted(range(800), key=(units @ normals > 0).tolist().__getitem__)
-        links += [(a, b) for step in (1, 2) for a, b in zip(order, order[step:]) if units[a] @ units[b] >= 0.98]
     rows = frame(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    ties = dict(rows.select("vec_id", F.xxhash64("embedding")).collect())
+    risks, n_done, n_rounds = dict.fromkeys(range(800), 1.0), 0, 0
+    while risks:
+        n_passes = passes_needed(len(risks), 0.98, 2, 0.3 / max(risks.values()))
+        for normals in hyperplanes(24, n_passes, seed=5 + n_done):
+            keys = (units @ normals > 0).tolist()
+            order, bits = sorted(risks, key=lambda row: (keys[row], ties[row])), dict.fromkeys(risks, 0)
+            links += [(a, b) for step in (1, 2) for a, b in zip(order, order[step:]) if units[a] @ units[b] >= 0.98]
+            for a, b in zip(order, order[2:]):
+                certain = 0 if units[a] @ units[b] >= 0.98 else len(commonprefix([keys[a], keys[b]])) + 1
+                bits[a], bits[b] = max(bits[a], certain), max(bits[b], certain)
+            risks = {row: risk * (1 - (1 - math.acos(0.98) / math.pi) ** bits[row]) for row, risk in risks.items()}
+        risks = {row: risk for row, risk in risks.items() if risk > 0.3}
+        n_done, n_rounds = n_done + n_passes, n_rounds + 1
+    assert n_rounds > 1
     found = tuples(group_similar_vectors(rows, window=2, miss_chance=0.3, seed=5), "vec_id", "component_id")
     assert found == in_order(enumerate(map(min, components(800, links))))
     assert 0 < len(set(map(frozenset, links))) < np.triu(units @ units.T >= 0.98, 1).sum()
@@ -113,3 +126,20 @@ def test_recall_at_the_threshold_in_a_label_of_thousands_of_windows(spark):
     rows = frame(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], SCHEMA)
     dropped = tuples(group_similar_vectors(rows, window=8).where("NOT kept"), "vec_id", "component_id")
     assert all(vec_id == leader + 8000 for vec_id, leader in dropped) and len(dropped) >= 0.995 * 8000
+
+
+def test_recall_at_the_threshold_in_a_narrow_cone(spark):
+    """Unrelated vectors have a cosine of about 0.8 here, so the first round of passes alone is not enough."""
+    draw = np.random.default_rng(7)
+    planes = np.stack([2 + draw.normal(size=(1500, 96)), draw.normal(size=(1500, 96))], axis=2)
+    first, sideways = np.linalg.qr(planes).Q.transpose(2, 0, 1)
+    first *= np.sign(first.sum(axis=1, keepdims=True))
+    vectors = np.vstack([first, 0.9801 * first + math.sqrt(1 - 0.9801**2) * sideways])
+    met = np.zeros(1500, bool)
+    for normals in hyperplanes(96, passes_needed(3000, 0.98, 8, 0.001), seed=0):
+        ranks = np.lexsort((vectors @ normals > 0).T[::-1]).argsort()
+        met |= np.abs(ranks[:1500] - ranks[1500:]) <= 8
+    rows = frame(spark, [(number, vector, 0) for number, vector in enumerate(vectors.tolist())], SCHEMA)
+    dropped = tuples(group_similar_vectors(rows, window=8).where("NOT kept"), "vec_id", "component_id")
+    assert all(vec_id == leader + 1500 for vec_id, leader in dropped)
+    assert met.mean() < 0.95 and len(dropped) >= 0.995 * 1500
