@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -14,45 +13,79 @@ from staywise.learners.design import Design, Fit
 from staywise.learners.sums import array_sum, blocks_by, symmetric, to_arrays, to_matrix
 
 MAX_STEPS = 100
+# How many products of two predictors a task holds at a time.
+STRIP_CELLS = 1 << 19
 
 
 def derivatives(design: Design, fits: Sequence[Fit], beta: np.ndarray) -> DataFrame:
     """For the `fit` at each place of `fits`: its summed `loss`, `gradient` and `hessian`, as an upper triangle.
 
-    `beta` has each fit's intercept and its slopes on the predictors, standardised over its own training set. The
-    loss is the log loss of a yes/no target, and else half the squared error.
+    `beta` has each fit's intercept and its slopes on the predictors, standardised over its own training set. A task
+    only shifts its rows to their sample's origin, so that all fits share one set of products of the predictors,
+    and standardises the sums instead.
     """
-    width, centres = design.width, design.mean[:, :, : design.width]
-    scales = np.where(design.spread > 0, design.spread, np.inf)[:, :, :width]
-    by_training_set = defaultdict(dict)
-    for number, (sample, target, left_out) in enumerate(fits):
-        by_training_set[sample].setdefault(left_out, []).append((number, design.place(target), target.binary))
+    described = [(fit.sample, fit.left_out, design.place(fit.target), fit.target.binary) for fit in fits]
+    samples, left_out, places, binary = np.array(described).T
+    width, origins = design.width, _origins(design)
+    shifts = origins[samples] - design.mean[samples, left_out, :width]
+    scales = np.where(design.spread > 0, design.spread, np.inf)[samples, left_out, :width]
+    strip_rows = max(2 * STRIP_CELLS // (1 + width) ** 2, 1)
 
     def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        met, loss = np.zeros(len(beta), bool), np.zeros(len(beta))
-        gradient, hessian = np.zeros(beta.shape), np.zeros((*beta.shape, 1 + width))
+        standardise = _standardising_matrices(shifts, scales)
+        coefficients, totals = np.einsum("fi,fij->fj", beta, standardise), {}
         for sample, block in blocks_by("sample", batches):
-            values, fold = to_matrix(block["x"]), block["fold"].to_numpy()
-            for left_out, own_fits in by_training_set[sample].items():
-                rows = values[fold != left_out]
-                z = np.insert((rows[:, :width] - centres[sample, left_out]) / scales[sample, left_out], 0, 1, axis=1)
-                for fit, place, binary in own_fits:
-                    score, y = z @ beta[fit], rows[:, place]
-                    fitted = _expit(score) if binary else score
-                    weighted = z * np.sqrt(fitted * (1 - fitted))[:, None] if binary else z
-                    loss[fit] += np.sum(np.logaddexp(0, score) - y * score if binary else (score - y) ** 2 / 2)
-                    gradient[fit] += (fitted - y) @ z
-                    hessian[fit] += weighted.T @ weighted
-                    met[fit] = True
-        triangles = hessian[met][:, *np.triu_indices(1 + width)]
-        arrays = {"gradient": to_arrays(gradient[met]), "hessian": to_arrays(triangles)}
-        yield pa.record_batch({"fit": np.flatnonzero(met), "loss": loss[met]} | arrays)
+            own = samples == sample
+            for strip in (block.slice(first, strip_rows) for first in range(0, len(block), strip_rows)):
+                columns, is_training = to_matrix(strip["x"]).T, strip["fold"].to_numpy() != left_out[own, None]
+                z = np.ascontiguousarray(np.insert(columns[:width] - origins[sample, :, None], 0, 1, axis=0))
+                sums = _strip_sums(z, columns[places[own]], is_training, coefficients[own], binary[own, None])
+                totals[sample] = list(map(np.add, totals.get(sample, (0, 0, 0)), sums))
+        for sample, (loss, gradient, hessian) in totals.items():
+            maps = standardise[own := np.flatnonzero(samples == sample)]
+            triangles = (maps @ symmetric(hessian) @ maps.mT)[:, *np.triu_indices(1 + width)]
+            arrays = {"gradient": to_arrays(np.einsum("fij,fj->fi", maps, gradient)), "hessian": to_arrays(triangles)}
+            yield pa.record_batch({"fit": own, "loss": loss} | arrays)
 
     rows = design.only((fit.sample, fit.target.name) for fit in fits).rows
     parts = rows.mapInArrow(differentiate, "fit long, loss double, gradient array<double>, hessian array<double>")
     return parts.groupBy("fit").agg(F.sum("loss").alias("loss"), array_sum("gradient"), array_sum("hessian"))
 
 
+def _origins(design: Design) -> np.ndarray:
+    """Per sample and predictor, the mean of the training set with the least spread.
+
+    Training sets share most of their rows, so it lies within a few spreads of every other one's mean, even if one
+    fold holds wild values. Little therefore cancels when sums around it are standardised.
+    """
+    narrowest = np.where(design.count[:, :, None] > 0, design.spread, np.inf).argmin(axis=1, keepdims=True)
+    return np.take_along_axis(design.mean, narrowest, axis=1)[:, 0, : design.width]
+
+
+def _standardising_matrices(shifts: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """Per fit, the matrix that takes a column of 1 and predictors x to 1 and (x + shift) / scale."""
+    matrices = np.tile(np.eye(1 + shifts.shape[1]), (len(shifts), 1, 1))
+    matrices[:, 1:, 0] = shifts
+    matrices[:, 1:] /= scales[:, :, None]
+    return matrices
+
+
+def _strip_sums(
+    z: np.ndarray, y: np.ndarray, is_training: np.ndarray, coefficients: np.ndarray, binary: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The losses, gradients and Hessians of many fits, the last two by one matrix product each.
+
+    `z` has a line per predictor and the other arrays one per fit. The loss is the log loss of a yes/no target, and
+    else half the squared error.
+    """
+    score = coefficients @ z
+    fitted = np.where(binary, _expit(score), score)
+    loss = is_training * np.where(binary, np.logaddexp(0, score) - y * score, (score - y) ** 2 / 2)
+    curvature = is_training * np.where(binary, fitted * (1 - fitted), 1)
+    one, other = np.triu_indices(len(z))
+    return loss.sum(axis=1), (is_training * (fitted - y)) @ z.T, curvature @ (z[one] * z[other]).T
+
+
 class Regression:
     """The coefficients of many fits while they are searched for. A subclass has the penalty.
 

@@ -92,6 +92,18 @@ def test_spark_sums_the_derivatives_as_typed_rows(spark, monkeypatch):
     assert found.hessian == pytest.approx(((z.T * fitted * (1 - fitted)) @ z)[np.triu_indices(3)])
 
 
+def test_wild_values_in_one_fold_cost_no_fit_its_precision(spark):
+    rows, beta = simulate(300), np.array([0.2, -0.5, 0.1])
+    rows["noise"] += 1e12 * (rows.stay_id % FOLDS == 4)
+    design = Design(spark.createDataFrame(rows), "stay_id", [Sample(("copy", "noise"), (Target("days", False),))])
+    sums = derivatives(design, design.fits([4, 5]), np.stack([beta, beta])).orderBy("fit").collect()
+    for left_out, found in zip([4, 5], sums, strict=True):
+        training = rows[rows.stay_id % FOLDS != left_out]
+        z = StandardFit(training, ["copy", "noise"], "days", False).design(training)
+        assert found.gradient == pytest.approx(z.T @ (z @ beta - training.days.to_numpy()), abs=1e-4)
+        assert found.hessian == pytest.approx((z.T @ z)[np.triu_indices(3)], abs=1e-5)
+
+
 def test_a_sample_is_scored_from_its_own_files_without_a_shuffle(spark):
     rows, wheres = simulate(300), ["true", "noise > 1", "severity < 0"]
     design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE._replace(where=where) for where in wheres])
