@@ -9,10 +9,13 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staywise.learners.sums import to_matrix
 from staywise.operators.ranks import exact_quantiles
+from staywise.operators.skew import hot_key_rows
 from staywise.session import stored
 
 FOLDS = 10
@@ -21,7 +24,7 @@ ALL_ROWS = FOLDS
 # The quantiles from which trees take their bins and splines their knots.
 SHARES = np.arange(1, 8) / 8
 # A task gets about the larger number of rows at most, and one is not started for fewer than the smaller.
-ROWS_PER_TASK = (3_500, 250_000)
+ROWS_PER_TASK = (8_000, 250_000)
 
 _SAMPLES_OF_CELL = "CAST(split(cell, '_') AS array<int>)"
 
@@ -127,14 +130,31 @@ class Design:
         """The predictors' quantiles within single folds, by sample, fold, share and predictor; found once for all.
 
         They are exact, and the lower value where one falls between two rows. Unlike those of a sketch, they do not
-        depend on how rows are dealt to tasks, so a rerun grows the same trees.
+        depend on how rows are dealt to tasks, so a rerun grows the same trees. If every fold fits a task, each is
+        simply sorted there; otherwise the same values are found by bracketing.
         """
         with self._finding_quantiles:
             if not self._quantiles:
-                self._quantiles.append(self._find_quantiles().transpose(0, 1, 3, 2))
+                largest_fold = (self.count[:, [ALL_ROWS]] - self.count).max()
+                fits_a_task = largest_fold <= min(hot_key_rows(self.spark), max(ROWS_PER_TASK))
+                found = self._sorted_quantiles() if fits_a_task else self._bracketed_quantiles()
+                self._quantiles.append(found.transpose(0, 1, 3, 2))
         return self._quantiles[0]
 
-    def _find_quantiles(self) -> np.ndarray:
+    def _sorted_quantiles(self) -> np.ndarray:
+        width = self.width
+
+        def of_fold(rows: pa.Table) -> pa.Table:
+            found = np.quantile(to_matrix(rows["x"])[:, :width], SHARES, axis=0, method="lower")
+            return rows.select(["sample", "fold"])[:1].append_column("quantiles", pa.array([found.T.ravel()]))
+
+        by_fold = self._all_rows.groupBy("sample", "fold")
+        sample, fold, found = by_fold.applyInArrow(of_fold, "sample int, fold int, quantiles array<double>").toArrow()
+        quantiles = np.zeros((len(self.count), FOLDS, width, len(SHARES)))
+        quantiles[sample, fold] = np.reshape(found.to_pylist(), (len(found), width, len(SHARES)))
+        return quantiles
+
+    def _bracketed_quantiles(self) -> np.ndarray:
         """Those of a 0/1 column follow from its mean. Spark brackets the others."""
         zeros = self.count[:, :, None] * (1 - self.mean[:, :, : self.width])
         size, zeros = (np.rint(total[:, [ALL_ROWS]] - total[:, :FOLDS]) for total in (self.count[:, :, None], zeros))

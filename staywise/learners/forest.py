@@ -111,6 +111,7 @@ def best_splits(histograms: DataFrame) -> DataFrame:
     """For each node, with `n` rows and their `total`, the split that lowers the squared error most.
 
     The rows up to `last_bin` of `predictor` go left. If no split leaves `MIN_LEAF` rows on both sides, all do.
+    One shuffle by node serves both aggregations, since a task has already added up its own rows.
     """
     n, total = f"n{BINS - 1}", f"total{BINS - 1}"
 
@@ -124,7 +125,8 @@ def best_splits(histograms: DataFrame) -> DataFrame:
     sums += [f"sum(totals[{last}]) AS total{last}" for last in range(BINS)]
     best = F.expr(f"max(greatest({', '.join(map(split, range(BINS)))})) AS best")
     return (
-        histograms.groupBy("model", "tree", "node", "predictor")
+        histograms.repartition("model", "tree", "node")
+        .groupBy("model", "tree", "node", "predictor")
         .agg(*map(F.expr, sums))
         .groupBy("model", "tree", "node")
         .agg(F.expr(f"max({n}) AS n"), F.expr(f"max({total}) AS total"), best)
