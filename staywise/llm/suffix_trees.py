@@ -20,12 +20,11 @@ import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.llm.arrays import mix, pack, runs, to_lists, unpack
 from staywise.llm.texts import blocks
-from staywise.operators.ordered import OrderedGroups
 from staywise.session import stored
 
 # The characters that end a piece of text. No phrase runs across one.
@@ -44,6 +43,8 @@ WORD_BYTES = 20
 TEXT_BYTES_PER_WORD = 6
 # Prefixes are hashed to slots, which are packed into groups. A slot fills this share of the budget on average.
 SLOT_SHARE = 1 / 4
+# This many consecutive slots form a district. No group reaches beyond one.
+DISTRICT_SLOTS = 8
 # Bounds the bitmap of heavy slots that is broadcast. A light slot that shares its bit with a heavy one is extended
 # too, and merely gets smaller subtrees than it needed.
 MAX_BITMAP_WORDS = 1 << 21
@@ -146,9 +147,8 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int, memory_bytes
         return pa.concat_tables(found)
 
     return (
-        bundle_suffixes(texts, max_words, trunk)
-        .join(groups, "slot")
-        .groupBy("group", "lang")
+        assign_groups(bundle_suffixes(texts, max_words, trunk), groups)
+        .groupBy("group", "lang", "district")
         .applyInArrow(read_counts, "lang string, phrase binary, n_words int, count long")
         .groupBy("lang", F.col("phrase").cast("string"), "n_words")
         .agg(F.sum("count").alias("count"))
@@ -157,7 +157,7 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int, memory_bytes
 
 
 def partition_vertically(texts: DataFrame, max_words: int, memory_bytes: int) -> tuple[Trunk, DataFrame]:
-    """The trunk, and each `slot` below it with its `group`.
+    """The trunk, and each `slot` below it with its `group`, which is named by its first slot.
 
     A group takes slots until it is half full, which leaves room for any one more. A slot's weight includes the
     suffixes that leave the trunk earlier, so it is an upper bound.
@@ -172,9 +172,26 @@ def partition_vertically(texts: DataFrame, max_words: int, memory_bytes: int) ->
     heavy = words.agg(F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS int))) AS bits")).toArrow()
     bitmap[heavy["word"].to_numpy()] = heavy["bits"].to_numpy()
 
-    placed = OrderedGroups.sliced(slots.where(~is_extended), [], ["slot"]).sum_before(before=F.col("weight")).result()
-    groups = stored(placed.selectExpr("slot", f"2 * before DIV {memory_bytes} AS group"), "prefix_groups")
-    return Trunk(n_slots, texts.sparkSession.sparkContext.broadcast(bitmap)), groups
+    before = F.sum("weight").over(Window.partitionBy("district").orderBy("slot")) - F.col("weight")
+    placed = slots.where(~is_extended).select("*", _district()).withColumn("filled", F.floor(2 * before / memory_bytes))
+    groups = placed.select("slot", F.min("slot").over(Window.partitionBy("district", "filled")).alias("group"))
+    return Trunk(n_slots, texts.sparkSession.sparkContext.broadcast(bitmap)), stored(groups, "prefix_groups")
+
+
+def assign_groups(bundles: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each bundle's `district` and `group`.
+
+    The join is by district. If the groups are too many for Spark to broadcast, its shuffle thus leaves each of them
+    whole in one task, and the suffixes need no second one. A slot that was never weighed is a group of its own: the
+    salted slots follow the input's partitions, which Spark may cut differently after the loss of an executor.
+    """
+    districts = groups.groupBy(_district()).agg(F.expr("map_from_entries(collect_list((slot, group))) AS groups"))
+    placed = bundles.select("*", _district()).join(districts, "district", "left")
+    return placed.withColumn("group", F.expr("coalesce(groups[slot], slot)")).drop("groups")
+
+
+def _district() -> Column:
+    return F.expr(f"slot DIV {DISTRICT_SLOTS} AS district")
 
 
 def _weigh_slots(texts: DataFrame, max_words: int, n_slots: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staywise.llm import suffix_trees
 from staywise.llm.collocations import mine_collocations, score_phrases, strongest_collocations
+from staywise.session import stored
 from tests.llm.support import ODD_TEXTS, frame, in_order, lower_ascii, tuples
 
 SCHEMA = "lang string, text string"
@@ -72,13 +73,30 @@ def test_groups_keep_to_the_budget_when_one_suffix_is_a_third_of_all(spark):
     texts, budget = frame(spark, rows, SCHEMA).repartition(16, "text"), 300_000
     trunk, groups = suffix_trees.partition_vertically(texts, 5, budget)
     weights, n_suffixes, holding_the_run = Counter(), 0, set()
-    for bundle in suffix_trees.bundle_suffixes(texts, 5, trunk).join(groups, "slot").collect():
+    for bundle in suffix_trees.assign_groups(suffix_trees.bundle_suffixes(texts, 5, trunk), groups).collect():
         weights[bundle.group] += sum(len(word) + suffix_trees.WORD_BYTES for word in bundle.suffixes.split(b" "))
         n_suffixes += np.frombuffer(bundle.counts, np.int32).sum()
         holding_the_run |= {bundle.group} if b"go go go go go" in bundle.suffixes else set()
     assert max(weights.values()) <= budget and n_suffixes == 200 * 151 and len(holding_the_run) > 3
 
 
+def test_suffixes_are_shuffled_once_even_if_the_groups_cannot_be_broadcast(spark, as_if_large):
+    rows = [("en", babble(seed, 100)) for seed in range(40)]
+    counts = suffix_trees.count_phrases(frame(spark, rows, SCHEMA), 5, 5, 60_000)
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    from_trees_to_bundles = re.search(r"(?s)FlatMapGroupsInArrow.*?MapInArrow", plan)[0]
+    assert "SortMergeJoin" in from_trees_to_bundles and from_trees_to_bundles.count("Exchange") == 1
+    assert tuples(score_phrases(stored(counts, "counts"), 100), *COLUMNS) == with_a_counter(rows, 5)
+
+
+def test_no_suffix_is_lost_if_the_partitions_change_between_the_scans(spark, monkeypatch):
+    plan = suffix_trees.partition_vertically
+    monkeypatch.setattr(suffix_trees, "partition_vertically", lambda texts, *rest: plan(texts.coalesce(1), *rest))
+    rows = [("en", "go " * (50 + extra)) for extra in range(80)]
+    found = mine_collocations(frame(spark, rows, SCHEMA).repartition(8, "text"), memory_bytes=20_000)
+    assert tuples(found, *COLUMNS) == with_a_counter(rows, 100)
+
+
 def test_scores_are_exact_beyond_64_bits_and_ties_go_to_the_first_cut(spark):
     n, a, big = 10**17 + 3, 10**15 + 7, 3 * 10**15 + 1
     counts = {"": n, "x": big, "y": big, "z": big, "x y": big + 1, "y z": big, "x y z": a}
