@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywise.llm.arrays import mix, pack, runs, to_lists, unpack
-from staywise.llm.texts import blocks
+from staywise.llm.texts import limit_batches
 from staywise.session import stored
 
 # The characters that end a piece of text. No phrase runs across one.
@@ -37,6 +38,8 @@ END = 0
 
 BLOCK_BYTES = 2 << 20
 BLOCK_SUFFIXES = 1 << 19
+# The text that a task keeps for the unfinished blocks of all languages together.
+WAITING_BYTES = 16 << 20
 # What a word of a suffix takes while its subtree is built, beside its characters.
 WORD_BYTES = 20
 # A typical word with its space. It only sets the number of slots; their weights are measured.
@@ -130,6 +133,7 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int, memory_bytes
 
     `texts` has `lang` and `text`, neither null. The empty phrase, the root, counts all words of its language.
     """
+    limit_batches(texts)
     trunk, groups = partition_vertically(texts, max_words, memory_bytes)
 
     def read_counts(key: tuple[pa.Scalar, ...], bundles: pa.Table) -> pa.Table:
@@ -251,11 +255,17 @@ def _scan(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[Suffixe
 
 
 def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each language's texts in blocks of about `BLOCK_BYTES`. Small batches would otherwise mean many small bundles."""
+    waiting = defaultdict(bytearray)
     for batch in batches:
-        for lang in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], lang)).cast(pa.binary())
-            for rows in blocks(texts, BLOCK_BYTES):
-                yield lang.as_py(), b"\n".join(texts[rows].to_pylist())
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
+            waiting[lang] += text + b"\n"
+            if len(waiting[lang]) >= BLOCK_BYTES:
+                yield lang, bytes(waiting.pop(lang))
+        while sum(map(len, waiting.values())) > WAITING_BYTES:
+            fullest = max(waiting, key=lambda lang: len(waiting[lang]))
+            yield fullest, bytes(waiting.pop(fullest))
+    yield from ((lang, bytes(text)) for lang, text in waiting.items())
 
 
 def _encode(spaced: bytes) -> tuple[pa.Array, np.ndarray]:

@@ -3,8 +3,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -97,6 +99,18 @@ def test_no_suffix_is_lost_if_the_partitions_change_between_the_scans(spark, mon
     assert tuples(found, *COLUMNS) == with_a_counter(rows, 100)
 
 
+def test_blocks_fill_across_batches_and_rare_languages_cannot_pile_up(monkeypatch):
+    monkeypatch.setattr(suffix_trees, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(suffix_trees, "WAITING_BYTES", 200)
+
+    def one_row_batches(langs: list[str]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"lang": [lang], "text": ["two words"]}) for lang in langs)
+
+    assert [len(text) for _, text in suffix_trees._text_blocks(one_row_batches(["en", "de"] * 30))] == [100] * 6
+    batches = one_row_batches(list(map(str, range(60))))
+    assert next(suffix_trees._text_blocks(batches)) == ("0", b"two words\n") and len(list(batches)) == 60 - 21
+
+
 def test_scores_are_exact_beyond_64_bits_and_ties_go_to_the_first_cut(spark):
     n, a, big = 10**17 + 3, 10**15 + 7, 3 * 10**15 + 1
     counts = {"": n, "x": big, "y": big, "z": big, "x y": big + 1, "y z": big, "x y z": a}
