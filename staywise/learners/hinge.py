@@ -2,37 +2,27 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.learners.design import FOLDS, SHARES, Design, Fit
 from staywise.learners.sums import gram_matrices
 from staywise.session import literal_table
 
-# The quantiles at which a predictor may bend. Each hinge opens toward its own tail.
+# The quantiles at which a predictor may bend.
 KNOT_SHARES = np.array([1, 2, 4, 6, 7]) / 8
+# A term is the distance of a predictor from a knot in one direction, but at least its lowest value. The first kind
+# is a straight line, and the others are the hinges, each of which opens toward its own tail.
+DIRECTIONS = np.append(1.0, np.where(KNOT_SHARES < 0.5, -1.0, 1.0))
+LOWEST = np.append(-np.inf, np.zeros(len(KNOT_SHARES)))
+# The place, knot, direction and lowest value of the term that is always 1.
+CONSTANT = (0, 0.0, 0.0, 1.0)
 # Choosing a term from the data costs one degree of freedom on top of its coefficient.
 COST_PER_TERM = 2
 
-_TERMS = "array<struct<place: int, knot: double, direction: double, lowest: double>>"
-_TERM_VALUES = "transform(terms, term -> greatest(term.direction * (x[term.place] - term.knot), term.lowest))"
-
-
-class Term(NamedTuple):
-    """The distance of a column from a knot in one direction, but at least `lowest`: a hinge at 0, or else a line."""
-
-    place: int
-    knot: float = 0.0
-    direction: float = 1.0
-    lowest: float = -math.inf
-
-
-CONSTANT = Term(0, direction=0.0, lowest=1.0)
-
 
 def fit_splines(design: Design, fits: Sequence[Fit], max_terms: int | None) -> list[dict | None]:
     """Each fit's arguments to `predict`, or None if it has no rows.
@@ -43,27 +33,45 @@ def fit_splines(design: Design, fits: Sequence[Fit], max_terms: int | None) -> l
     sample, and none has seen the fold that it predicts. The search ends when another term no longer pays, or
     earlier at `max_terms` if that is given.
     """
-    bases = {(sample, half): candidate_terms(design, sample, half) for sample in design.samples for half in (0, 1)}
-    observed = {number: [Term(design.place(each)) for each in own.targets] for number, own in design.samples.items()}
-    listed = [(sample, half, terms + observed[sample]) for (sample, half), terms in bases.items()]
-    table = literal_table(design.spark, listed, f"sample int, half int, terms {_TERMS}")
-    columns = design.rows.join(F.broadcast(table), "sample").selectExpr(
-        f"(2 * sample + half) * {FOLDS} + fold AS part", f"{_TERM_VALUES} AS terms"
-    )
-    grams = gram_matrices(columns, "part", "terms")
+    bases = np.array([candidate_knots(design, sample, half) for sample, half in np.ndindex(len(design.count), 2)])
+    kinds, places = np.nonzero(~np.isnan(bases).all(axis=0))
+    knots, size = bases[:, kinds, places], 1 + len(places)
+    observed = sorted({*range(design.width, len(design.columns)), *(design.place(fit.target) for fit in fits)})
+    grams = gram_matrices(term_values(design, kinds, places, knots, observed), "part", "terms")
 
     def spline(fit: Fit) -> dict:
-        sample, target, left_out = fit
-        terms, first_part = bases[sample, left_out % 2], (2 * sample + left_out % 2) * FOLDS
-        gram = sum(grams.get(first_part + fold, 0) for fold in range(FOLDS) if fold != left_out)
-        size, y = len(terms), len(terms) + design.samples[sample].targets.index(target)
-        allowed = np.append(False, design.usable(fit)[[term.place for term in terms[1:]]])
+        basis, y = 2 * fit.sample + fit.left_out % 2, size + observed.index(design.place(fit.target))
+        gram = sum(grams.get(basis * FOLDS + fold, 0) for fold in range(FOLDS) if fold != fit.left_out)
+        allowed = np.append(False, design.usable(fit)[places])
         weights = _forward_selection(gram[:size, :size], gram[y, :size], gram[y, y], allowed, max_terms)
-        return {"terms": np.array(terms)[weights != 0], "weights": weights[weights != 0], "binary": target.binary}
+        terms = np.vstack([CONSTANT, np.column_stack([places, knots[basis], DIRECTIONS[kinds], LOWEST[kinds]])])
+        return {"terms": terms[weights != 0], "weights": weights[weights != 0], "binary": fit.target.binary}
 
     return [spline(fit) if design.count[fit.sample, fit.left_out] else None for fit in fits]
 
 
+def term_values(
+    design: Design, kinds: np.ndarray, places: np.ndarray, knots: np.ndarray, observed: Sequence[int]
+) -> DataFrame:
+    """Each row's `terms` in both bases of its sample: 1, the candidates, and then the `observed` columns.
+
+    `knots` has a line per basis, numbered 2 * sample + half, and `part` numbers the folds of the bases. Only the
+    knots are data, so Spark compiles the terms once for all samples. A hinge without a knot is 0, and never chosen.
+    """
+    names = [f"knot{number}" for number in range(len(places))]
+    listed = np.where(np.isnan(knots), None, knots)
+    rows = [(sample, basis, *listed[basis]) for sample in design.samples for basis in (2 * sample, 2 * sample + 1)]
+    schema = ", ".join(["sample int, basis int", *(f"{name} double" for name in names)])
+
+    def term(kind: int, place: int, knot: str) -> str:
+        distance = f"x[{place}] - {knot}" if DIRECTIONS[kind] > 0 else f"{knot} - x[{place}]"
+        return f"greatest({distance}, 0D)" if kind else distance
+
+    terms = ["1D", *map(term, kinds, places, names), *(f"coalesce(x[{place}], 0D)" for place in observed)]
+    with_knots = design.rows.join(F.broadcast(literal_table(design.spark, rows, schema)), "sample")
+    return with_knots.selectExpr(f"basis * {FOLDS} + fold AS part", f"array({', '.join(terms)}) AS terms")
+
+
 def predict(x: np.ndarray, terms: np.ndarray, weights: np.ndarray, binary: bool) -> np.ndarray:
     """The weighted sum of the chosen terms, kept within 0 and 1 for a yes/no target."""
     place, knot, direction, lowest = terms.T
@@ -71,16 +79,15 @@ def predict(x: np.ndarray, terms: np.ndarray, weights: np.ndarray, binary: bool)
     return total.clip(0, 1) if binary else total
 
 
-def candidate_terms(design: Design, sample: int, half: int) -> list[Term]:
-    """The constant, each predictor as it is, and its hinges at the median quantiles of the other half's folds."""
+def candidate_knots(design: Design, sample: int, half: int) -> np.ndarray:
+    """By kind of term and predictor, the median quantiles of the other half's folds, or NaN for a needless hinge."""
     others = design.quantiles()[sample, design.filled_folds(sample) & (np.arange(FOLDS) % 2 != half)]
     quantiles = np.quantile(others, 0.5, axis=0, method="lower") if len(others) else np.zeros(others.shape[1:])
     knots = quantiles[np.isin(SHARES, KNOT_SHARES)]
     is_new = np.diff(knots, axis=0, prepend=-np.inf) > 0
     # A line already fits a predictor that has two values.
-    bends = np.argwhere(is_new & (is_new.sum(axis=0) > 2)).tolist()
-    hinges = [Term(place, knots[rank, place], -1.0 if KNOT_SHARES[rank] < 0.5 else 1.0, 0.0) for rank, place in bends]
-    return [CONSTANT, *(Term(*line) for line in enumerate(quantiles[SHARES == 0.5][0])), *hinges]
+    bends = is_new & (is_new.sum(axis=0) > 2)
+    return np.vstack([quantiles[SHARES == 0.5], np.where(bends, knots, np.nan)])
 
 
 def _forward_selection(

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from staywise.learners import design as designs
-from staywise.learners import forest, lasso
+from staywise.learners import forest, hinge, lasso
 from staywise.learners.design import ALL_ROWS, FOLDS, SHARES, Design, Sample, Target
 from staywise.learners.ensemble import LEARNERS, Effect, Tuning, fit_ensembles, non_negative_least_squares
 from staywise.learners.forest import MIN_LEAF, tree_folds
@@ -143,6 +143,22 @@ def test_every_split_is_the_best_of_its_candidates(spark, monkeypatch):
         check(tree, edges, 1, own[list(PREDICTORS)].to_numpy(), own.days.to_numpy())
 
 
+def test_a_spline_is_the_least_squares_fit_of_its_terms_whatever_other_samples_need(spark):
+    rows, days = simulate(600), SAMPLE.targets[1]
+    rows["noise"] = np.where(rows.treated == 1, rows.noise, rows.noise > 0)
+    rows["died"] = rows.died.where(rows.treated == 1)
+    untreated = Sample(("severity", "noise"), (days,), "treated = 0")
+    treated = Sample(("severity", "noise"), (days, Target("died")), "treated = 1")
+    designed = (Design(spark.createDataFrame(rows), "stay_id", own) for own in ([untreated], [untreated, treated]))
+    alone, together = (hinge.fit_splines(design, design.fits([4]), None)[0] for design in designed)
+    assert (alone["terms"] == together["terms"]).all()
+
+    training = rows[(rows.treated == 0) & (rows.stay_id % FOLDS != 4)]
+    x = training[["severity", "noise"]].to_numpy()
+    columns = [np.maximum(sign * (x[:, int(place)] - knot), lowest) for place, knot, sign, lowest in together["terms"]]
+    assert together["weights"] == pytest.approx(np.linalg.lstsq(np.column_stack(columns), training.days)[0])
+
+
 def test_cross_validation_survives_an_absurd_value(spark):
     rows = simulate(3000)
     rows.loc[7, "noise"] = 1e12
