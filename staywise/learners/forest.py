@@ -23,6 +23,9 @@ BINS = len(SHARES) + 1
 CANDIDATE_SHARE = 0.25
 SEED = 20_240_611
 
+_KEYS = ["model", "tree", "node", "predictor"]
+_SUMS = [f"{name}{last}" for name in ("n", "total") for last in range(BINS)]
+
 
 def tree_folds() -> np.ndarray:
     """Which folds each tree learns from. Trees come in complementary pairs, so half of them miss any fold."""
@@ -78,33 +81,35 @@ def predict(
 def node_histograms(
     design: Design, edges: dict[int, np.ndarray], predictors: np.ndarray, thresholds: np.ndarray, wanted: np.ndarray
 ) -> DataFrame:
-    """Each task's `counts` of rows and `totals` of the target up to every bin, for the `wanted` nodes of a level.
+    """Each task's number of rows `n<bin>` and `total<bin>` of the target up to every bin, in a level's `wanted` nodes.
 
-    There is a row per `model`, `tree`, `node`, counted within the level, and candidate `predictor`.
+    There is a row per `model`, `tree`, `node`, counted within the level, and candidate `predictor`. A task keeps
+    histograms only for the samples that it meets.
     """
     n_nodes, folds = wanted.shape[2], tree_folds()
     models = [(fit.sample, design.place(fit.target), _candidates(design, fit, n_nodes)) for fit in design.fits()]
+    grown = list(zip(predictors[..., :n_nodes].copy(), thresholds[..., :n_nodes].copy()))
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histograms = [np.zeros((2, *candidates.shape, BINS)) for _, _, candidates in models]
+        histograms = {}
         for sample, block in blocks_by("sample", batches):
-            values, fold = to_matrix(block["x"]), block["fold"].to_numpy()
-            binnings = {own.tobytes(): own for own in edges[sample]}
-            binned = {key: (values[:, : own.shape[1]] > own[:, None]).sum(0, np.uint8) for key, own in binnings.items()}
+            values, members = to_matrix(block["x"]), map(np.flatnonzero, folds[:, block["fold"].to_numpy()])
+            trees = list(zip(members, _binned(values, edges[sample])))
             for model, (owner, place, candidates) in enumerate(models):
-                for tree in range(TREES if owner == sample else 0):
-                    rows = np.flatnonzero(folds[tree, fold])
-                    node = _descend(values, rows, tree, predictors[model], thresholds[model], n_nodes)
-                    bins = binned[edges[sample][tree].tobytes()]
-                    histograms[model][:, tree] += _histogram(bins, rows, node, candidates[tree], values[rows, place])
-        for model, (counts, totals) in enumerate(histogram.cumsum(axis=-1) for histogram in histograms):
-            cells = np.nonzero((counts[..., -1] > 0) & wanted[model, :, :, None])
-            keys = [np.full(len(cells[0]), model), *cells[:2], models[model][2][cells]]
-            columns = [*(key.astype(np.int32) for key in keys), to_arrays(counts[cells]), to_arrays(totals[cells])]
-            yield pa.record_batch(columns, ["model", "tree", "node", "predictor", "counts", "totals"])
-
-    schema = "model int, tree int, node int, predictor int, counts array<double>, totals array<double>"
-    return design.rows.mapInArrow(tally, schema)
+                if owner == sample:
+                    sums = histograms.setdefault(model, np.zeros((2, BINS, *candidates.shape)))
+                    for tree, (rows, bins) in enumerate(trees):
+                        node = _descend(values, rows, tree, *grown[model], n_nodes)
+                        sums[:, :, tree] += _histogram(bins, rows, node, candidates[tree], values[rows, place])
+        for model, sums in histograms.items():
+            is_sent = sums[0].any(axis=0) & wanted[model, :, :, None]
+            tree, node, _ = np.nonzero(is_sent)
+            keys = np.array([np.full(len(tree), model), tree, node, models[model][2][is_sent]], np.int32)
+            counts, totals = sums.reshape(2, BINS, -1).compress(is_sent.ravel(), axis=2).cumsum(axis=1)
+            yield pa.record_batch([*keys, *counts, *totals], _KEYS + _SUMS)
+
+    columns = [f"{name} int" for name in _KEYS] + [f"{name} double" for name in _SUMS]
+    return design.rows.mapInArrow(tally, ", ".join(columns))
 
 
 def best_splits(histograms: DataFrame) -> DataFrame:
@@ -121,13 +126,11 @@ def best_splits(histograms: DataFrame) -> DataFrame:
         rank = f"if({allowed}, {quality}, -2D)" if last < BINS - 1 else "-1D"
         return f"({rank} AS quality, predictor, {last} AS last_bin, n{last} AS left_n, total{last} AS left_total)"
 
-    sums = [f"sum(counts[{last}]) AS n{last}" for last in range(BINS)]
-    sums += [f"sum(totals[{last}]) AS total{last}" for last in range(BINS)]
     best = F.expr(f"max(greatest({', '.join(map(split, range(BINS)))})) AS best")
     return (
         histograms.repartition("model", "tree", "node")
-        .groupBy("model", "tree", "node", "predictor")
-        .agg(*map(F.expr, sums))
+        .groupBy(*_KEYS)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
         .groupBy("model", "tree", "node")
         .agg(F.expr(f"max({n}) AS n"), F.expr(f"max({total}) AS total"), best)
         .selectExpr("* EXCEPT (best)", "best.* EXCEPT (quality)")
@@ -165,9 +168,17 @@ def _descend(
     return node - width
 
 
+def _binned(x: np.ndarray, edges: np.ndarray) -> list[np.ndarray]:
+    """Per tree, the bins by predictor and row. Trees with the same edges share one array."""
+    columns = np.ascontiguousarray(x[:, : edges.shape[2]].T)
+    distinct = {own.tobytes(): own[:-1, :, None] for own in edges}
+    bins = {key: (columns > own).view(np.uint8).sum(0, np.uint8) for key, own in distinct.items()}
+    return [bins[own.tobytes()] for own in edges]
+
+
 def _histogram(bins: np.ndarray, rows: np.ndarray, node: np.ndarray, candidates: np.ndarray, y: np.ndarray) -> list:
-    """The number of rows and their summed `y`, each by node, candidate and bin."""
-    slots = BINS * np.arange(candidates.size).reshape(candidates.shape)
-    slots = (slots[node] + bins.take(candidates[node] + bins.shape[1] * rows[:, None])).ravel()
-    sums = (np.bincount(slots, weights, BINS * candidates.size) for weights in (None, y.repeat(candidates.shape[1])))
-    return [each.reshape(*candidates.shape, BINS) for each in sums]
+    """The number of rows and their summed `y`, each by bin, node and candidate."""
+    cells, starts = np.arange(candidates.size).reshape(candidates.shape), candidates * np.intp(bins.shape[1])
+    slots = bins.take(starts.take(node, axis=0) + rows[:, None]) * np.intp(cells.size) + cells.take(node, axis=0)
+    sums = (np.bincount(slots.ravel(), weights, BINS * cells.size) for weights in (None, y.repeat(cells.shape[1])))
+    return [each.reshape(BINS, *cells.shape) for each in sums]
