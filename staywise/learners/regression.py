@@ -82,8 +82,15 @@ def _strip_sums(
     fitted = np.where(binary, _expit(score), score)
     loss = is_training * np.where(binary, np.logaddexp(0, score) - y * score, (score - y) ** 2 / 2)
     curvature = is_training * np.where(binary, fitted * (1 - fitted), 1)
-    one, other = np.triu_indices(len(z))
-    return loss.sum(axis=1), (is_training * (fitted - y)) @ z.T, curvature @ (z[one] * z[other]).T
+    return loss.sum(axis=1), (is_training * (fitted - y)) @ z.T, curvature @ _pair_products(z).T
+
+
+def _pair_products(z: np.ndarray) -> np.ndarray:
+    """The products of every two lines of `z`, in the order of an upper triangle, written without a copy."""
+    products = np.empty((len(z) * (len(z) + 1) // 2, z.shape[1]))
+    for first, own in enumerate(np.split(products, np.arange(len(z), 1, -1).cumsum())):
+        np.multiply(z[first], z[first:], out=own)
+    return products
 
 
 class Regression:
