@@ -3,7 +3,7 @@
 -- One admission can hold a large share of all results. The salt deals them over all partitions, and the language
 -- is copied to just those salts that the admission has.
 WITH results AS (
-    SELECT *, pmod(xxhash64(labevent_id), ${spark.sql.shuffle.partitions}) AS salt
+    SELECT *, pmod(xxhash64(labevent_id), 4096) AS salt
     FROM hospital_catalog.labevents
     WHERE itemid IN (50909, 50811, 51222)
 ), languages AS (

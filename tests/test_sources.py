@@ -27,7 +27,7 @@ from staywise.session import (
 from staywise.sources.batches import BatchTable
 from staywise.sources.catalog import replace_named_table
 from staywise.sources.csv import read_csv, replace_csv, write_csv
-from staywise.sources.sql_file import fill_catalogs, split_statements
+from staywise.sources.sql_file import fill_catalogs, split_statements, sql_file_export
 from staywise.sources.tables import SchemaMismatch, Source, replace_table
 from tests.support import write_source
 
@@ -233,3 +233,10 @@ def test_bad_lists_are_rejected(spark, small, tmp_path, text, complaint):
     (tmp_path / "confounders_main.csv").write_text(text)
     with pytest.raises(ValueError, match=complaint):
         model_inputs(spark, small, StudyConfig(str(tmp_path)))
+
+
+def test_the_laboratory_export_runs_in_a_session_with_default_settings(spark, small):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.shuffle.partitions")
+    found, expected = (sorted(map(repr, sql_file_export(session, small).collect())) for session in (plain, spark))
+    assert found and found == expected
