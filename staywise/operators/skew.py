@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ HOT_KEY_ROWS = "spark.staywise.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 # Up to this many narrow rows are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
+# A task of a join gets about this many events at most.
+EVENTS_PER_TASK = 500_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -26,19 +29,27 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """All values of `keys` that are too large for one task. `table` has each one's `_hash` and its own `_salts`."""
+    """All values of `keys` that are too large for one task. `table` has each one's `_hash` and its own `_salts`.
+
+    `n_rows` counts the rows of all values, hot or not.
+    """
 
     keys: tuple[str, ...]
     table: DataFrame
     n_keys: int
     n_salts: int
+    n_rows: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Only the keys are read, and they are counted on the map side."""
-        salts = F.ceil(F.count("*") / hot_key_rows(rows.sparkSession)).alias("_salts")
-        table = materialize(rows.groupBy(F.xxhash64(*keys).alias("_hash")).agg(salts).where("_salts > 1"))
-        return cls(tuple(keys), table, *table.agg(F.count("*"), F.zeroifnull(F.sum("_salts"))).first())
+        limit = hot_key_rows(rows.sparkSession)
+        counts = rows.groupBy(F.xxhash64(*keys).alias("_hash")).count()
+        if_hot = F.when(F.col("count") > limit, F.col("_hash")).alias("_hash")
+        sizes = materialize(counts.groupBy(if_hot).agg(F.sum("count").alias("_rows")))
+        sizes = sizes.withColumn("_salts", F.when(F.isnotnull("_hash"), F.ceil(F.col("_rows") / limit)))
+        totals = sizes.agg(F.count("_hash"), F.zeroifnull(F.sum("_salts")), F.zeroifnull(F.sum("_rows"))).first()
+        return cls(tuple(keys), sizes.where("_hash IS NOT NULL").drop("_rows"), *totals)
 
     @property
     def fits_broadcast(self) -> bool:
@@ -70,9 +81,11 @@ def count_with_owner(events: DataFrame, owners: DataFrame, key: str) -> DataFram
     Equal events get one salt, so the join leaves them in one task and counting them takes no second shuffle.
     Only if the copies of one event are themselves too many for a task are they split, and their counts shuffled.
     """
-    if not (hot := _keys_to_salt(events, owners, [key])):
+    if is_small(events):
         joined = events.join(owners, key, "left")
-    elif HotKeys.of(events, events.columns).n_keys:
+    elif not (hot := HotKeys.of(events, [key])).n_keys:
+        joined = _sized_join(events, owners, [key], "left", hot.n_rows)
+    elif HotKeys.of(hot.join(events, "left_semi") if hot.fits_broadcast else events, events.columns).n_keys:
         joined = _salted_join(events, owners, hot, "left", split_copies=True).drop("_salt")
     else:
         joined = _salted_join(events, owners, hot, "left", split_copies=False)
@@ -99,7 +112,19 @@ def _salted_join(events: DataFrame, owners: DataFrame, hot: HotKeys, how: str, s
     salts = F.coalesce("_salts", F.lit(1))
     salted = hot.join(events, "left").withColumn("_salt", F.pmod("_spread", salts)).drop("_spread", "_salts")
     copies = hot.join(owners, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return salted.join(copies, [*keys, "_salt"], how)
+    return _sized_join(salted, copies, [*keys, "_salt"], how, hot.n_rows)
+
+
+def _sized_join(events: DataFrame, owners: DataFrame, keys: list[str], how: str, n_events: int) -> DataFrame:
+    """A join whose number of tasks follows the number of events, once those are more than a task for every core.
+
+    Spark sizes tasks by compressed bytes. That gives each millions of narrow events to sort and to aggregate.
+    """
+    spark, n_tasks = events.sparkSession, math.ceil(n_events / EVENTS_PER_TASK)
+    if events.isStreaming or n_tasks <= spark.sparkContext.defaultParallelism:
+        return events.join(owners, keys, how)
+    n_tasks = max(n_tasks, shuffle_partitions(spark))
+    return events.repartition(n_tasks, *keys).join(owners.repartition(n_tasks, *keys).hint("merge"), keys, how)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread: Column, how: str = "inner") -> DataFrame:

@@ -230,3 +230,20 @@ def test_targeting_converges_from_bad_predictions(spark):
         spark, rows, "effect int, a int, y double, g double, q1 double, q0 double, copies bigint"
     )
     assert_same_rows(targeted_effects(predictions, 62).toArrow(), expected, tolerance=1e-8)
+
+
+@pytest.fixture(params=["id DIV 8", "if(id < 2000, 0, id DIV 8)"], ids=["no hot key", "a hot key"])
+def many_events(request, spark, monkeypatch):
+    """Two copies each of 10,000 events, and their owners, in a session that would join them in two tasks."""
+    session = spark.newSession()
+    settings = {HOT_KEY_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 2}
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    monkeypatch.setattr(skew, "EVENTS_PER_TASK", min(500, 10_000 // spark.sparkContext.defaultParallelism))
+    return session.range(20_000).selectExpr(f"{request.param} AS id", "id DIV 2 AS event"), session.range(2_500)
+
+
+def test_more_events_are_counted_in_more_tasks(many_events):
+    counted = skew.count_with_owner(*many_events, "id")
+    assert tuples(counted.groupBy("copies").count()) == [(2, 10_000)]
+    assert largest_task(counted) < 1_000
