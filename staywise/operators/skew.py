@@ -70,8 +70,12 @@ def join_owner(
     out, the second also separates identical copies, and both are the same when a lost task runs again.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not (hot := _keys_to_salt(events if measure is None else measure, owners, keys)):
+    measure = events if measure is None else measure
+    # Few events cannot overload a task, and few owners are broadcast by Spark, so that no event is shuffled.
+    if is_small(measure) or is_small(owners):
         return events.join(owners, keys, how)
+    if not (hot := HotKeys.of(measure, keys)).n_keys:
+        return _sized_join(events, owners, keys, how, hot.n_rows)
     return _salted_join(events, owners, hot, how, split_copies=True).drop("_salt")
 
 
@@ -92,14 +96,6 @@ def count_with_owner(events: DataFrame, owners: DataFrame, key: str) -> DataFram
     return joined.groupBy(*joined.columns).agg(F.count("*").alias("copies")).drop("_salt")
 
 
-def _keys_to_salt(events: DataFrame, owners: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Few events cannot overload a task, and few owners are broadcast by Spark, so that no event is shuffled."""
-    if is_small(events) or is_small(owners):
-        return None
-    hot = HotKeys.of(events, keys)
-    return hot if hot.n_keys else None
-
-
 def _salted_join(events: DataFrame, owners: DataFrame, hot: HotKeys, how: str, split_copies: bool) -> DataFrame:
     keys = list(hot.keys)
     if events.select(*keys).dtypes != owners.select(*keys).dtypes:

@@ -247,3 +247,10 @@ def test_more_events_are_counted_in_more_tasks(many_events):
     counted = skew.count_with_owner(*many_events, "id")
     assert tuples(counted.groupBy("copies").count()) == [(2, 10_000)]
     assert largest_task(counted) < 1_000
+
+
+def test_more_events_are_joined_in_more_tasks(many_events):
+    events, owners = many_events
+    joined = join_owner(events, owners, "id")
+    assert tuples(joined) == tuples(events)
+    assert largest_task(joined) < 2_000
