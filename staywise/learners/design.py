@@ -5,7 +5,7 @@ from __future__ import annotations
 import copy
 import math
 import threading
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,8 @@ ALL_ROWS = FOLDS
 SHARES = np.arange(1, 8) / 8
 # A task gets about the larger number of rows at most, and one is not started for fewer than the smaller.
 ROWS_PER_TASK = (8_000, 250_000)
+# A row group cannot be split, so small ones let the tasks of a sample share its files evenly.
+ROW_GROUP_BYTES = 2 << 20
 
 _SAMPLES_OF_CELL = "CAST(split(cell, '_') AS array<int>)"
 
@@ -52,13 +54,24 @@ class Fit(NamedTuple):
     left_out: int = ALL_ROWS
 
 
+class Block(NamedTuple):
+    """Some rows of one sample and one fold: their `ids`, and their values `x` as a matrix with contiguous columns."""
+
+    sample: int
+    fold: int
+    ids: np.ndarray
+    x: np.ndarray
+
+
 class Design:
     """A Parquet table of each row's `id`, `fold` and `x`, an array of the `columns`, with the predictors first.
 
     It is partitioned by `cell`, the list of the samples that hold a row. Each row is thus stored once, and a sample
-    reads only its own files. No predictor may be missing, nor a target in a sample that models it. `count`, `mean`
-    and `spread` describe the training sets, by sample, fold left out and column. The spread is the population
-    standard deviation, and exactly 0 for a constant.
+    reads only its own files. No predictor may be missing, nor a target in a sample that models it. `count`, `mean`,
+    `spread`, `low` and `high` describe the training sets, by sample, fold left out and column. The spread is the
+    population standard deviation, and exactly 0 for a constant.
+
+    `x` is also stored `packed` as bytes, which the learners' many scans get whole instead of number by number.
     """
 
     def __init__(self, frame: DataFrame, id_column: str, samples: Sequence[Sample]):
@@ -75,27 +88,40 @@ class Design:
             f"concat_ws('_', {holders}) AS cell",
         ).where("cell != ''")
         order = ["cell", "fold", "id"]
-        ranged = rows.repartitionByRange(_n_tasks(self.spark, rows.count()), *order).sortWithinPartitions(*order)
-        self.table = stored(ranged, "design", "cell")
+        self.n_rows = rows.count()
+        ranged = rows.repartitionByRange(self._tasks_for(self.n_rows), *order)
+        packed = ranged.mapInArrow(_pack, "id long, fold int, x array<double>, cell string, packed binary")
+        options = {"parquet.block.size": ROW_GROUP_BYTES}
+        self.table = stored(packed.sortWithinPartitions(*order), "design", "cell", options=options)
 
         moments = training_moments(self.table).toArrow()
-        arrays = np.zeros((4, len(samples), FOLDS + 1, len(self.columns)))
+        arrays = np.zeros((6, len(samples), FOLDS + 1, len(self.columns)))
         arrays[:, moments["sample"], moments["left_out"], moments["place"]] = moments.columns[3:]
-        self.count, self.mean, self.spread = arrays[0, :, :, 0], arrays[1], arrays[2]
-        self._other_than_flags = arrays[3, :, ALL_ROWS] > 0
+        self.count, (self.mean, self.spread, self.low, self.high) = arrays[0, :, :, 0], arrays[1:5]
+        self._other_than_flags = arrays[5, :, ALL_ROWS] > 0
         self._check_values()
         self._all_rows, self._quantiles, self._finding_quantiles = self.rows, [], threading.Lock()
 
     @property
     def rows(self) -> DataFrame:
         """`sample`, `id`, `fold` and `x`, once for every sample that holds a row."""
-        own = f"array_intersect({_SAMPLES_OF_CELL}, array({', '.join(map(str, self.samples))}))"
-        cells = self.table.where(f"size({own}) > 0").coalesce(self.n_tasks)
-        return cells.selectExpr(f"explode({own}) AS sample", "id", "fold", "x")
+        return self._cells.selectExpr(f"explode({self._own_samples}) AS sample", "id", "fold", "x")
 
     @property
     def n_tasks(self) -> int:
-        return _n_tasks(self.spark, sum(map(self.size, self.samples)))
+        return self._tasks_for(sum(map(self.size, self.samples)))
+
+    def map_blocks(
+        self, function: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str, per_row: bool = False
+    ) -> DataFrame:
+        """Like `mapInArrow` over `rows`, but every task hands `function` its rows as blocks.
+
+        If that answers `per_row`, the task first receives all of its rows, which `ROWS_PER_TASK` bounds. A worker
+        that sends while its input is backed up fills its socket in both directions, where it can stall for good.
+        """
+        samples, rows = list(self.samples), self._cells.select("cell", "fold", "id", "packed")
+        receive = list if per_row else iter
+        return rows.mapInArrow(lambda batches: function(_blocks(receive(batches), samples, in_order=per_row)), schema)
 
     def only(self, targets: Iterable[tuple[int, str]]) -> Design:
         """The same table and statistics, narrowed to some pairs of a sample's number and a target's name."""
@@ -141,6 +167,20 @@ class Design:
                 self._quantiles.append(found.transpose(0, 1, 3, 2))
         return self._quantiles[0]
 
+    @property
+    def _own_samples(self) -> str:
+        return f"array_intersect({_SAMPLES_OF_CELL}, array({', '.join(map(str, self.samples))}))"
+
+    @property
+    def _cells(self) -> DataFrame:
+        return self.table.where(f"size({self._own_samples}) > 0").coalesce(self.n_tasks)
+
+    def _tasks_for(self, n_rows: int) -> int:
+        """Parts of the table are worked on side by side, so each takes only its share of the cores."""
+        (fewest, most), cores = ROWS_PER_TASK, self.spark.sparkContext.defaultParallelism
+        share = math.ceil(cores * n_rows / max(self.n_rows, 1))
+        return max(math.ceil(n_rows / most), min(cores, share, n_rows // fewest), 1)
+
     def _sorted_quantiles(self) -> np.ndarray:
         width = self.width
 
@@ -177,7 +217,7 @@ class Design:
 
 
 def training_moments(table: DataFrame) -> DataFrame:
-    """Per `sample`, fold `left_out` and `place` in `x`: `n`, `mean`, `spread`, and whether any value is not 0 or 1.
+    """Per `sample`, fold `left_out` and `place` in `x`: `n`, `mean`, `spread`, `low`, `high` and `other_than_flags`.
 
     Rows are aggregated once, by cell and fold. Those moments are pooled into the training sets without
     cancellation (Chan et al., 1979). A missing value makes the mean NaN.
@@ -206,11 +246,32 @@ def training_moments(table: DataFrame) -> DataFrame:
             F.sum("n").alias("n"),
             F.max("pooled").alias("mean"),
             F.expr("if(min(low) < max(high), sqrt(sum(n * (variance + pow(mean - pooled, 2))) / sum(n)), 0) AS spread"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
             F.bool_or("other_than_flags").alias("other_than_flags"),
         )
     )
 
 
-def _n_tasks(spark: SparkSession, n_rows: int) -> int:
-    fewest, most = ROWS_PER_TASK
-    return max(math.ceil(n_rows / most), min(spark.sparkContext.defaultParallelism, n_rows // fewest), 1)
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Receives all rows before it sends any, for the reason given in `Design.map_blocks`."""
+    for batch in list(batches):
+        x = to_matrix(batch["x"])
+        packed = pa.Array.from_buffers(pa.binary(x[0].nbytes), len(x), [None, pa.py_buffer(x.tobytes())])
+        yield batch.append_column("packed", packed.cast(pa.binary()))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], samples: Sequence[int], in_order: bool) -> Iterator[Block]:
+    """A block may span cells, unless each sample's rows are to stay `in_order`."""
+    for batch in batches:
+        row_bytes = len(batch["packed"][0].as_py())
+        packed = batch["packed"].cast(pa.binary(row_bytes))
+        x = np.ndarray((len(batch), row_bytes // 8), float, packed.buffers()[1], packed.offset * row_bytes)
+        cells, folds, ids = batch["cell"].dictionary_encode(), batch["fold"].to_numpy(), batch["id"].to_numpy()
+        holders = [cell.split("_") for cell in cells.dictionary.to_pylist()]
+        runs = cells.indices.to_numpy() * FOLDS + folds if in_order else folds
+        for sample in samples:
+            is_held = np.array([str(sample) in own for own in holders])[cells.indices.to_numpy()]
+            for run in np.flatnonzero(np.bincount(runs[is_held])).tolist():
+                rows = np.flatnonzero(is_held & (runs == run))
+                yield Block(sample, run % FOLDS, ids[rows], np.asfortranarray(x.take(rows, axis=0)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions.stats import confidence_interval, normal_p_value
-from staywise.learners.design import Design
+from staywise.learners.design import ALL_ROWS, Design
 from staywise.learners.ensemble import Effect, Ensembles, Tuning, fit_ensembles
 from staywise.learners.targeting import PROPENSITY_BOUNDS, targeted_effects
 from staywise.session import literal_table
@@ -33,10 +33,9 @@ def fit_effect_models(
 
 def outcome_ranges(design: Design, effects: Iterable[Effect]) -> DataFrame:
     """Per `effect`, by its place: the lowest value of its outcome in its sample, `y_low`, and the `y_span` above."""
-    numbered = [(number, each.sample, design.columns.index(each.outcome)) for number, each in enumerate(effects)]
-    places = literal_table(design.spark, numbered, "effect long, sample int, place int")
-    by_effect = design.rows.join(F.broadcast(places), "sample").groupBy("effect")
-    return by_effect.agg(F.expr("min(x[place]) AS y_low"), F.expr("max(x[place]) - min(x[place]) AS y_span"))
+    places = [(each.sample, ALL_ROWS, design.columns.index(each.outcome)) for each in effects]
+    rows = [(number, design.low[place], design.high[place] - design.low[place]) for number, place in enumerate(places)]
+    return literal_table(design.spark, rows, "effect long, y_low double, y_span double")
 
 
 def effect_estimates(

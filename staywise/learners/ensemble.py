@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.learners import forest, hinge, regression
-from staywise.learners.design import ALL_ROWS, Design, Fit, Target
+from staywise.learners.design import ALL_ROWS, Block, Design, Fit, Target
 from staywise.learners.lasso import Lasso
-from staywise.learners.sums import blocks_by, symmetric, to_matrix
+from staywise.learners.sums import symmetric
 from staywise.session import concurrently
 
 # Per learner, the function that predicts a matrix of rows from a fit's parameters.
@@ -74,16 +74,17 @@ class Ensembles:
         """
         parameters, samples, columns = self.parameters, self.design.samples, self.design.columns
 
-        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for sample, block in blocks_by("sample", batches):
-                x, fold, keys = to_matrix(block["x"]), block["fold"].to_numpy(), block.drop_columns("x")
+        def score(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+            for sample, fold, ids, x in blocks:
+                labels = {"sample": np.int32(sample).repeat(len(x)), "id": ids, "fold": np.int32(fold).repeat(len(x))}
+                keys = pa.record_batch(labels)
                 for target, _ in samples[sample].targets:
                     members = parameters[sample, target].items()
                     found = {name: _predict(name, by_fold, x, fold, held_out) for name, by_fold in members}
                     yield _beside(keys, target=pa.repeat(target, len(x)), observed=x[:, columns.index(target)], **found)
 
         doubles = ", ".join(f"{name} double" for name in ("observed", *self.learners))
-        return self.design.rows.mapInArrow(score, f"sample int, id long, fold int, target string, {doubles}")
+        return self.design.map_blocks(score, f"sample int, id long, fold int, target string, {doubles}", per_row=True)
 
     def potential_outcomes(self, effects: Sequence[Effect], held_out: bool = False) -> DataFrame:
         """Per row `id` and `effect`, by its place: the arm `a`, the outcome `y`, and the ensembles' predictions.
@@ -93,16 +94,16 @@ class Ensembles:
         """
         parameters, blends, columns = self.parameters, self.blends, self.design.columns
 
-        def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for sample, block in blocks_by("sample", batches):
-                yield from score_block(sample, block.select(["id"]), to_matrix(block["x"]), block["fold"].to_numpy())
+        def score(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+            for sample, fold, ids, x in blocks:
+                yield from score_block(sample, pa.record_batch({"id": ids}), x, fold)
 
-        def score_block(sample: int, ids: pa.RecordBatch, x: np.ndarray, fold: np.ndarray) -> Iterator[pa.RecordBatch]:
+        def score_block(sample: int, ids: pa.RecordBatch, x: np.ndarray, fold: int) -> Iterator[pa.RecordBatch]:
             @functools.cache
             def blended(target: str, flipped: str | None = None) -> np.ndarray:
                 if (sample, target) not in blends:
                     return np.full(len(x), np.nan)
-                world = np.where([name == flipped for name in columns], 1 - x, x)
+                world = x if flipped is None else _with_other_arm(x, columns.index(flipped))
                 members = zip(blends[sample, target].weights, parameters[sample, target].items())
                 return sum(weight * _predict(*member, world, fold, held_out) for weight, member in members if weight)
 
@@ -113,7 +114,7 @@ class Ensembles:
                     yield _beside(ids, effect=np.full(len(x), number), a=a, y=y, g=blended(treatment), q1=q1, q0=q0)
 
         schema = "id long, effect long, a double, y double, g double, q1 double, q0 double"
-        return self.design.rows.mapInArrow(score, schema)
+        return self.design.map_blocks(score, schema, per_row=True)
 
 
 def fit_ensembles(
@@ -164,18 +165,20 @@ def non_negative_least_squares(gram: np.ndarray, with_target: np.ndarray) -> np.
     return best
 
 
-def _predict(learner: str, by_fold: dict, x: np.ndarray, fold: np.ndarray, held_out: bool) -> np.ndarray:
+def _predict(learner: str, by_fold: dict, x: np.ndarray, fold: int, held_out: bool) -> np.ndarray:
     """One learner's predictions, or NaN where it had no rows to learn from.
 
     The forest is always held out. Trees recall their own rows, so their votes would shrink the residuals and with
     them the standard errors of the effects.
     """
-    left_out = fold if held_out or learner == "forest" else np.full(len(x), ALL_ROWS)
-    predicted = np.full(len(x), np.nan)
-    for own in np.unique(left_out):
-        if by_fold[own]:
-            predicted[left_out == own] = PREDICT[learner](x[left_out == own], **by_fold[own])
-    return predicted
+    parameters = by_fold[fold if held_out or learner == "forest" else ALL_ROWS]
+    return np.full(len(x), PREDICT[learner](x, **parameters) if parameters else np.nan)
+
+
+def _with_other_arm(x: np.ndarray, place: int) -> np.ndarray:
+    changed = x.copy(order="F")
+    changed[:, place] = 1 - x[:, place]
+    return changed
 
 
 def _beside(keys: pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -9,46 +10,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.learners.design import Design, Fit
-from staywise.learners.sums import array_sum, blocks_by, symmetric, to_arrays, to_matrix
+from staywise.learners.design import ALL_ROWS, Block, Design, Fit
+from staywise.learners.sums import array_sum, symmetric, to_arrays, to_matrix
 
 MAX_STEPS = 100
 # How many products of two predictors a task holds at a time.
 STRIP_CELLS = 1 << 19
+# How many rows it sums at a time. So many probabilities of a half or more can be multiplied without underflow.
+STRIP_ROWS = 1_000
+# In a sample of at least so many rows, the fits of a target share a row's curvature if theirs are within this ratio.
+SHARING_ROWS = 20_000
+SHARING_RATIO = 1.25
 
 
-def derivatives(design: Design, fits: Sequence[Fit], beta: np.ndarray) -> DataFrame:
+def derivatives(design: Design, fits: Sequence[Fit], beta: np.ndarray, exact: bool = True) -> DataFrame:
     """For the `fit` at each place of `fits`: its summed `loss`, `gradient` and `hessian`, as an upper triangle.
 
     `beta` has each fit's intercept and its slopes on the predictors, standardised over its own training set. A task
     only shifts its rows to their sample's origin, so that all fits share one set of products of the predictors,
     and standardises the sums instead.
+
+    Unless `exact`, a large sample's logistic Hessians are right only within `SHARING_RATIO`, in every direction.
+    That shapes a Newton step, but not the optimum: losses and gradients are always exact.
     """
     described = [(fit.sample, fit.left_out, design.place(fit.target), fit.target.binary) for fit in fits]
     samples, left_out, places, binary = np.array(described).T
     width, origins = design.width, _origins(design)
     shifts = origins[samples] - design.mean[samples, left_out, :width]
     scales = np.where(design.spread > 0, design.spread, np.inf)[samples, left_out, :width]
-    strip_rows = max(2 * STRIP_CELLS // (1 + width) ** 2, 1)
-
-    def differentiate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        standardise = _standardising_matrices(shifts, scales)
-        coefficients, totals = np.einsum("fi,fij->fj", beta, standardise), {}
-        for sample, block in blocks_by("sample", batches):
-            own = samples == sample
-            for strip in (block.slice(first, strip_rows) for first in range(0, len(block), strip_rows)):
-                columns, is_training = to_matrix(strip["x"]).T, strip["fold"].to_numpy() != left_out[own, None]
-                z = np.ascontiguousarray(np.insert(columns[:width] - origins[sample, :, None], 0, 1, axis=0))
-                sums = _strip_sums(z, columns[places[own]], is_training, coefficients[own], binary[own, None])
-                totals[sample] = list(map(np.add, totals.get(sample, (0, 0, 0)), sums))
-        for sample, (loss, gradient, hessian) in totals.items():
+    ratios = np.where(exact | (design.count[:, ALL_ROWS] < SHARING_ROWS), 1.0, SHARING_RATIO)
+
+    def differentiate(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+        standardise, upper = _standardising_matrices(shifts, scales), np.triu_indices(1 + width)
+        coefficients, met = np.einsum("fi,fij->fj", beta, standardise), set()
+        loss, gradient, hessian = np.zeros(len(beta)), np.zeros(beta.shape), np.zeros((len(beta), len(upper[0])))
+        for sample, fold, _, x in blocks:
+            met.add(sample)
+            learning = (samples == sample) & (left_out != fold)
+            strips = [x[first : first + STRIP_ROWS].T for first in range(0, len(x), STRIP_ROWS)]
+            shifted = [np.insert(strip[:width] - origins[sample, :, None], 0, 1, axis=0) for strip in strips]
+            for place, is_binary in set(zip(places[learning], binary[learning])):
+                own = np.flatnonzero(learning & (places == place) & (binary == is_binary))
+                sums = functools.partial(_logistic_sums, ratio=ratios[sample]) if is_binary else _linear_sums
+                parts = [sums(z, strip[place], coefficients[own]) for z, strip in zip(shifted, strips)]
+                for total, terms in zip((loss, gradient, hessian), zip(*parts)):
+                    total[own] += sum(terms)
+        for sample in met:
             maps = standardise[own := np.flatnonzero(samples == sample)]
-            triangles = (maps @ symmetric(hessian) @ maps.mT)[:, *np.triu_indices(1 + width)]
-            arrays = {"gradient": to_arrays(np.einsum("fij,fj->fi", maps, gradient)), "hessian": to_arrays(triangles)}
-            yield pa.record_batch({"fit": own, "loss": loss} | arrays)
+            triangles = (maps @ symmetric(hessian[own]) @ maps.mT)[:, *upper]
+            gradients = np.einsum("fij,fj->fi", maps, gradient[own])
+            arrays = {"gradient": to_arrays(gradients), "hessian": to_arrays(triangles)}
+            yield pa.record_batch({"fit": own, "loss": loss[own]} | arrays)
 
-    rows = design.only((fit.sample, fit.target.name) for fit in fits).rows
-    parts = rows.mapInArrow(differentiate, "fit long, loss double, gradient array<double>, hessian array<double>")
+    needed = design.only((fit.sample, fit.target.name) for fit in fits)
+    parts = needed.map_blocks(differentiate, "fit long, loss double, gradient array<double>, hessian array<double>")
     return parts.groupBy("fit").agg(F.sum("loss").alias("loss"), array_sum("gradient"), array_sum("hessian"))
 
 
@@ -70,19 +85,43 @@ def _standardising_matrices(shifts: np.ndarray, scales: np.ndarray) -> np.ndarra
     return matrices
 
 
-def _strip_sums(
-    z: np.ndarray, y: np.ndarray, is_training: np.ndarray, coefficients: np.ndarray, binary: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The losses, gradients and Hessians of many fits, the last two by one matrix product each.
+def _linear_sums(z: np.ndarray, y: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Half the squared errors and the gradients of a target's fits, and the one Hessian that they all have.
+
+    `z` has a line per predictor, and `coefficients` one per fit.
+    """
+    errors = coefficients @ z - y
+    return (errors**2).sum(axis=1) / 2, errors @ z.T, _summed_products(z)
+
+
+def _logistic_sums(z: np.ndarray, y: np.ndarray, coefficients: np.ndarray, ratio: float) -> tuple[np.ndarray, ...]:
+    """The log losses, gradients and Hessians of a yes/no target's fits.
 
-    `z` has a line per predictor and the other arrays one per fit. The loss is the log loss of a yes/no target, and
-    else half the squared error.
+    A row whose curvatures under all fits are within `ratio` is multiplied out once for all, with their midpoint.
     """
-    score = coefficients @ z
-    fitted = np.where(binary, _expit(score), score)
-    loss = is_training * np.where(binary, np.logaddexp(0, score) - y * score, (score - y) ** 2 / 2)
-    curvature = is_training * np.where(binary, fitted * (1 - fitted), 1)
-    return loss.sum(axis=1), (is_training * (fitted - y)) @ z.T, curvature @ _pair_products(z).T
+    signed = z * (1 - 2 * y)
+    against = coefficients @ signed
+    odds = np.exp(-np.abs(against))
+    likelier = 1 / (1 + odds)
+    rarer = odds * likelier
+    loss = np.maximum(against, 0).sum(axis=1) - np.log(likelier.prod(axis=1))
+    gradient, curvature = np.where(against > 0, likelier, rarer) @ signed.T, likelier * rarer
+    # Without slopes a fit has one curvature in all rows, and the lasso chooses its penalty from this exact Hessian.
+    if not coefficients[:, 1:].any():
+        return loss, gradient, curvature[:, :1] * _summed_products(z)
+
+    low, high = curvature.min(axis=0), curvature.max(axis=0)
+    is_shared = high <= ratio * low
+    hessian = _summed_products(z * np.sqrt(is_shared * (low + high) / 2))
+    apart, step = np.flatnonzero(~is_shared), max(2 * STRIP_CELLS // len(z) ** 2, 1)
+    for rows in (apart[first : first + step] for first in range(0, len(apart), step)):
+        hessian = hessian + curvature.take(rows, axis=1) @ _pair_products(z.take(rows, axis=1)).T
+    return loss, gradient, hessian
+
+
+def _summed_products(z: np.ndarray) -> np.ndarray:
+    """The sums of `_pair_products`."""
+    return (z @ z.T)[np.tri(len(z), dtype=bool).T]
 
 
 def _pair_products(z: np.ndarray) -> np.ndarray:
@@ -176,7 +215,7 @@ def minimise(design: Design, regressions: Sequence[Regression]) -> None:
             return
         fits = [regression.fits[place] for regression in pending for place in regression.open]
         beta = np.vstack([regression.beta[regression.open] for regression in pending])
-        sums = derivatives(design, fits, beta).toArrow().sort_by("fit")
+        sums = derivatives(design, fits, beta, exact=False).toArrow().sort_by("fit")
         for regression in pending:
             own, sums = sums[: len(regression.open)], sums[len(regression.open) :]
             regression.advance(*regression.unpack(own, regression.open))

@@ -92,11 +92,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+def stored(frame: DataFrame, purpose: str, *partition_by: str, options: dict[str, object] | None = None) -> DataFrame:
     """`frame` as a new Parquet table in the scratch space. Unlike a checkpoint, its readers can skip what they
     do not need, and Spark knows its size."""
     folder = scratch_folder(frame.sparkSession, purpose)
-    frame.write.partitionBy(*partition_by).parquet(folder)
+    frame.write.options(**(options or {})).partitionBy(*partition_by).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
