@@ -6,6 +6,7 @@ fold are then a forest of the other nine, so a single forest predicts every row
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -14,14 +15,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.learners.design import ALL_ROWS, FOLDS, SHARES, Design, Fit
-from staywise.learners.sums import blocks_by, to_arrays, to_matrix
+from staywise.learners import row_sets
+from staywise.learners.design import ALL_ROWS, FOLDS, SHARES, Block, Design, Fit
 
 TREES = 32
 MIN_LEAF = 5
 BINS = len(SHARES) + 1
 CANDIDATE_SHARE = 0.25
 SEED = 20_240_611
+# Sets of rows are faster than single rows up to so many sets a tree, a level's nodes times the sums that each needs,
+# and for predictions from so many rows. Neither limit changes a result.
+MAX_SETS = 256
+MIN_SET_ROWS = 500
 
 _KEYS = ["model", "tree", "node", "predictor"]
 _SUMS = [f"{name}{last}" for name in ("n", "total") for last in range(BINS)]
@@ -74,8 +79,14 @@ def predict(
     x: np.ndarray, predictors: np.ndarray, thresholds: np.ndarray, leaves: np.ndarray, voters: np.ndarray
 ) -> np.ndarray:
     """The mean of the voters' leaves. The arrays have a row per tree."""
-    trees = voters[:, None]
-    return leaves[trees, _descend(x, np.arange(len(x)), trees, predictors, thresholds, leaves.shape[1])].mean(axis=0)
+    trees, width = voters[:, None], leaves.shape[1]
+    if width > MAX_SETS or len(x) < MIN_SET_ROWS:
+        return leaves[trees, _descend(x, trees, predictors, thresholds, width)].mean(axis=0)
+    cuts, at_nodes = np.unique_inverse(row_sets.to_cuts(predictors[voters], thresholds[voters]))
+    leaf = np.zeros((len(voters), len(x)), np.min_scalar_type(width - 1))
+    for nodes in row_sets.by_level(row_sets.up_to(x, cuts)[at_nodes], len(x))[1:]:
+        leaf = 2 * leaf + row_sets.to_flags(np.bitwise_or.reduce(nodes[:, 1::2], axis=1), len(x))
+    return leaves.take(trees * width + leaf).mean(axis=0)
 
 
 def node_histograms(
@@ -84,32 +95,41 @@ def node_histograms(
     """Each task's number of rows `n<bin>` and `total<bin>` of the target up to every bin, in a level's `wanted` nodes.
 
     There is a row per `model`, `tree`, `node`, counted within the level, and candidate `predictor`. A task keeps
-    histograms only for the samples that it meets.
+    histograms only for the samples that it meets. A target of small whole numbers, such as yes/no or days, is
+    summed over sets of rows, and any other row by row.
     """
     n_nodes, folds = wanted.shape[2], tree_folds()
     models = [(fit.sample, design.place(fit.target), _candidates(design, fit, n_nodes)) for fit in design.fits()]
     grown = list(zip(predictors[..., :n_nodes].copy(), thresholds[..., :n_nodes].copy()))
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        histograms = {}
-        for sample, block in blocks_by("sample", batches):
-            values, members = to_matrix(block["x"]), map(np.flatnonzero, folds[:, block["fold"].to_numpy()])
-            trees = list(zip(members, _binned(values, edges[sample])))
+    def tally(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+        histograms, cuts_of = {}, functools.cache(lambda sample: _distinct_cuts(edges[sample]))
+        for sample, fold, _, x in blocks:
+            trees, (cuts, at_edges), binned = np.flatnonzero(folds[:, fold]), cuts_of(sample), None
+            lefts = row_sets.up_to(x, cuts)
             for model, (owner, place, candidates) in enumerate(models):
-                if owner == sample:
-                    sums = histograms.setdefault(model, np.zeros((2, BINS, *candidates.shape)))
-                    for tree, (rows, bins) in enumerate(trees):
-                        node = _descend(values, rows, tree, *grown[model], n_nodes)
-                        sums[:, :, tree] += _histogram(bins, rows, node, candidates[tree], values[rows, place])
+                if owner != sample:
+                    continue
+                sums = histograms.setdefault(model, np.zeros((2, *candidates.shape, BINS)))
+                if (digits := row_sets.binary_digits(x[:, place], MAX_SETS // n_nodes - 1)) is not None:
+                    at_nodes = np.searchsorted(cuts, row_sets.to_cuts(*grown[model])[trees])
+                    nodes = row_sets.by_level(lefts[at_nodes], len(x))[-1]
+                    offered = at_edges[trees[:, None, None], candidates[trees]]
+                    sums[:, trees] += _sums_of_sets(nodes, lefts, offered, digits)
+                else:
+                    binned = binned or _binned(x, edges[sample][trees])
+                    for tree, bins in zip(trees, binned):
+                        node = _descend(x, tree, *grown[model], n_nodes)
+                        sums[:, tree] += _sums_of_rows(bins, node, candidates[tree], x[:, place])
         for model, sums in histograms.items():
-            is_sent = sums[0].any(axis=0) & wanted[model, :, :, None]
+            is_sent = (sums[0, ..., -1] > 0) & wanted[model, :, :, None]
             tree, node, _ = np.nonzero(is_sent)
             keys = np.array([np.full(len(tree), model), tree, node, models[model][2][is_sent]], np.int32)
-            counts, totals = sums.reshape(2, BINS, -1).compress(is_sent.ravel(), axis=2).cumsum(axis=1)
+            counts, totals = np.ascontiguousarray(sums[:, is_sent].mT)
             yield pa.record_batch([*keys, *counts, *totals], _KEYS + _SUMS)
 
     columns = [f"{name} int" for name in _KEYS] + [f"{name} double" for name in _SUMS]
-    return design.rows.mapInArrow(tally, ", ".join(columns))
+    return design.map_blocks(tally, ", ".join(columns))
 
 
 def best_splits(histograms: DataFrame) -> DataFrame:
@@ -146,6 +166,11 @@ def _bin_edges(design: Design, sample: int) -> np.ndarray:
     return np.where(edges == np.roll(edges, -1, axis=1), np.nextafter(edges, -np.inf), edges)
 
 
+def _distinct_cuts(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted cuts at all trees' edges, and the place among them of each edge, by tree, predictor and bin."""
+    return np.unique(row_sets.to_cuts(np.arange(edges.shape[2]), edges).mT, return_inverse=True)
+
+
 def _candidates(design: Design, fit: Fit, n_nodes: int) -> np.ndarray:
     """The places of the predictors that each tree may split on at each node of a level."""
     others = [design.columns.index(name) for name in design.samples[fit.sample].predictors if name != fit.target.name]
@@ -155,16 +180,17 @@ def _candidates(design: Design, fit: Fit, n_nodes: int) -> np.ndarray:
 
 
 def _descend(
-    x: np.ndarray, rows: np.ndarray, trees: np.ndarray | int, predictors: np.ndarray, thresholds: np.ndarray, width: int
+    x: np.ndarray, trees: np.ndarray | int, predictors: np.ndarray, thresholds: np.ndarray, width: int
 ) -> np.ndarray:
     """The node that each of the rows reaches in the trees' level of that `width`, counted within the level.
 
     Node 1 is the root, node n has the children 2n and 2n + 1, and a value above the threshold goes to the second.
     """
-    node, row_starts = np.ones(np.broadcast(trees, rows).shape, np.intp), rows * x.shape[1]
+    values, rows = x.ravel("F"), np.arange(len(x))
+    node = np.ones(np.broadcast(trees, rows).shape, np.intp)
     for _ in range(width.bit_length() - 1):
         split = node + trees * predictors.shape[1]
-        node = 2 * node + (x.take(row_starts + predictors.take(split)) > thresholds.take(split))
+        node = 2 * node + (values.take(predictors.take(split) * np.intp(len(x)) + rows) > thresholds.take(split))
     return node - width
 
 
@@ -176,9 +202,27 @@ def _binned(x: np.ndarray, edges: np.ndarray) -> list[np.ndarray]:
     return [bins[own.tobytes()] for own in edges]
 
 
-def _histogram(bins: np.ndarray, rows: np.ndarray, node: np.ndarray, candidates: np.ndarray, y: np.ndarray) -> list:
-    """The number of rows and their summed `y`, each by bin, node and candidate."""
-    cells, starts = np.arange(candidates.size).reshape(candidates.shape), candidates * np.intp(bins.shape[1])
-    slots = bins.take(starts.take(node, axis=0) + rows[:, None]) * np.intp(cells.size) + cells.take(node, axis=0)
-    sums = (np.bincount(slots.ravel(), weights, BINS * cells.size) for weights in (None, y.repeat(cells.shape[1])))
-    return [each.reshape(BINS, *cells.shape) for each in sums]
+def _sums_of_rows(bins: np.ndarray, node: np.ndarray, candidates: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The number of rows and their summed `y` up to every bin, each by node, candidate and bin."""
+    cells, starts = BINS * np.arange(candidates.size).reshape(candidates.shape), candidates * np.intp(len(y))
+    slots = bins.take(starts.take(node, axis=0) + np.arange(len(y))[:, None]) + cells.take(node, axis=0)
+    sums = [np.bincount(slots.ravel(), weights, BINS * cells.size) for weights in (None, y.repeat(cells.shape[1]))]
+    return np.reshape(sums, (2, *cells.shape, BINS)).cumsum(axis=-1)
+
+
+def _sums_of_sets(nodes: np.ndarray, lefts: np.ndarray, offered: np.ndarray, digits: np.ndarray) -> np.ndarray:
+    """`_sums_of_rows` of several trees. `offered` has the places in `lefts` by tree, node, candidate and bin.
+
+    An empty bin repeats the sums of the one before it, and the last filled one has those of the whole node.
+    """
+    reached = row_sets.sizes(lefts)[offered]
+    is_last = reached == reached[..., -1:]
+    cells = np.flatnonzero((np.diff(reached, prepend=0) > 0) & ~is_last)
+    node, cut, members = cells // math.prod(offered.shape[2:]), offered.take(cells), nodes.reshape(-1, nodes.shape[2])
+    sums = np.zeros((2, offered.size))
+    for own in row_sets.strips(len(cells), nodes.shape[2]):
+        both = members.take(node[own], axis=0)
+        both &= lefts.take(cut[own], axis=0)
+        sums[:, cells[own]] = row_sets.sizes_and_totals(both, digits)
+    carried = np.maximum.accumulate(sums.reshape(2, *offered.shape), axis=-1)
+    return np.where(is_last, row_sets.sizes_and_totals(nodes, digits)[..., None, None], carried)

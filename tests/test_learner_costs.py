@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from staywise.learners import regression
+from staywise.learners import forest, regression
 from staywise.learners.design import ALL_ROWS, FOLDS, Design
 from staywise.learners.ensemble import fit_ensembles
 from tests.brute_force import StandardFit, expit
@@ -45,3 +45,18 @@ def test_fits_that_share_curvatures_reach_their_own_optima(spark):
         for fold in (4, 8, ALL_ROWS):
             expected = StandardFit(rows[rows.stay_id % FOLDS != fold], PREDICTORS, name, binary)(rows)
             assert np.abs(regression.predict(x, **models[0, name]["glm"][fold]) - expected).max() < 1e-6
+
+
+def test_sets_of_rows_grow_the_same_trees_and_give_the_same_votes_as_single_rows(spark, monkeypatch):
+    rows = simulate(3001).assign(days=lambda frame: frame.days.round().clip(0, 28))
+    design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE])
+
+    def grow() -> list[dict]:
+        forests = forest.fit_forests(design, design.fits([4]), depth=6)
+        return [trees | {"votes": forest.predict(rows[list(PREDICTORS)].to_numpy(), **trees)} for trees in forests]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(forest, "_descend", None)
+        by_sets = grow()
+    monkeypatch.setattr(forest, "MAX_SETS", 0)
+    np.testing.assert_equal(by_sets, grow())
