@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywise.learners.sums import to_matrix
+from staywise.learners.sums import blocks_by, to_matrix
 from staywise.operators.ranks import exact_quantiles
 from staywise.operators.skew import hot_key_rows
 from staywise.session import stored
@@ -100,7 +100,8 @@ class Design:
         self.count, (self.mean, self.spread, self.low, self.high) = arrays[0, :, :, 0], arrays[1:5]
         self._other_than_flags = arrays[5, :, ALL_ROWS] > 0
         self._check_values()
-        self._all_rows, self._quantiles, self._finding_quantiles = self.rows, [], threading.Lock()
+        self._quantiles, self._finding_quantiles = [], threading.Lock()
+        self._whole = copy.copy(self)
 
     @property
     def rows(self) -> DataFrame:
@@ -156,14 +157,15 @@ class Design:
         """The predictors' quantiles within single folds, by sample, fold, share and predictor; found once for all.
 
         They are exact, and the lower value where one falls between two rows. Unlike those of a sketch, they do not
-        depend on how rows are dealt to tasks, so a rerun grows the same trees. If every fold fits a task, each is
-        simply sorted there; otherwise the same values are found by bracketing.
+        depend on how rows are dealt to tasks, so a rerun grows the same trees. A task sorts as many of a fold's
+        columns at a time as fit it. If not even one does, the same values are found by bracketing.
         """
         with self._finding_quantiles:
             if not self._quantiles:
                 largest_fold = (self.count[:, [ALL_ROWS]] - self.count).max()
-                fits_a_task = largest_fold <= min(hot_key_rows(self.spark), max(ROWS_PER_TASK))
-                found = self._sorted_quantiles() if fits_a_task else self._bracketed_quantiles()
+                room = min(hot_key_rows(self.spark), max(ROWS_PER_TASK))
+                n_columns = int(self.width * room // max(largest_fold, room))
+                found = self._sorted_quantiles(n_columns) if n_columns else self._bracketed_quantiles()
                 self._quantiles.append(found.transpose(0, 1, 3, 2))
         return self._quantiles[0]
 
@@ -181,18 +183,29 @@ class Design:
         share = math.ceil(cores * n_rows / max(self.n_rows, 1))
         return max(math.ceil(n_rows / most), min(cores, share, n_rows // fewest), 1)
 
-    def _sorted_quantiles(self) -> np.ndarray:
+    def _sorted_quantiles(self, n_columns: int) -> np.ndarray:
+        """Only a block's distinct values are shuffled, with their counts. `key` numbers the columns of all folds."""
         width = self.width
 
-        def of_fold(rows: pa.Table) -> pa.Table:
-            found = np.quantile(to_matrix(rows["x"])[:, :width], SHARES, axis=0, method="lower")
-            return rows.select(["sample", "fold"])[:1].append_column("quantiles", pa.array([found.T.ravel()]))
-
-        by_fold = self._all_rows.groupBy("sample", "fold")
-        sample, fold, found = by_fold.applyInArrow(of_fold, "sample int, fold int, quantiles array<double>").toArrow()
-        quantiles = np.zeros((len(self.count), FOLDS, width, len(SHARES)))
-        quantiles[sample, fold] = np.reshape(found.to_pylist(), (len(found), width, len(SHARES)))
-        return quantiles
+        def count(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+            for sample, fold, _, x in blocks:
+                values, counts = map(list, zip(*map(np.unique_counts, x.T[:width])))
+                keys = (sample * FOLDS + fold) * width + np.arange(width)
+                yield pa.record_batch({"part": keys // n_columns, "key": keys, "values": values, "counts": counts})
+
+        def of_columns(rows: pa.Table) -> pa.Table:
+            found = {}
+            for key, own in blocks_by("key", rows.combine_chunks().to_batches()):
+                values, counts = (own[name].flatten().to_numpy() for name in ("values", "counts"))
+                ends = counts[order := np.argsort(values)].cumsum()
+                found[key] = values[order[np.searchsorted(ends, np.floor((ends[-1] - 1) * SHARES), "right")]]
+            return pa.table({"key": list(found), "quantiles": list(found.values())})
+
+        counted = self._whole.map_blocks(count, "part long, key long, values array<double>, counts array<long>")
+        keys, found = counted.groupBy("part").applyInArrow(of_columns, "key long, quantiles array<double>").toArrow()
+        quantiles = np.zeros((len(self.count) * FOLDS * width, len(SHARES)))
+        quantiles[keys.to_numpy()] = np.reshape(found.to_pylist(), (len(found), len(SHARES)))
+        return quantiles.reshape(len(self.count), FOLDS, width, len(SHARES))
 
     def _bracketed_quantiles(self) -> np.ndarray:
         """Those of a 0/1 column follow from its mean. Spark brackets the others."""
@@ -200,7 +213,7 @@ class Design:
         size, zeros = (np.rint(total[:, [ALL_ROWS]] - total[:, :FOLDS]) for total in (self.count[:, :, None], zeros))
         quantiles = (np.floor((size[..., None] - 1) * SHARES) >= zeros[..., None]).astype(float, order="C")
         if places := ", ".join(map(str, np.flatnonzero(self._other_than_flags.any(axis=0)[: self.width]))):
-            entries = self._all_rows.selectExpr("*", f"explode(array({places})) AS place")
+            entries = self._whole.rows.selectExpr("*", f"explode(array({places})) AS place")
             values = entries.selectExpr(f"(sample * {FOLDS} + fold) * {self.width} + place AS key", "x[place] AS value")
             shares = {f"q{number}": share for number, share in enumerate(SHARES.tolist())}
             keys, *found = exact_quantiles(values, ["key"], "value", shares, interpolate=False).toArrow().columns

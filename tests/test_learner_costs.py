@@ -7,8 +7,9 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
+from staywise.learners import design as designs
 from staywise.learners import forest, regression
-from staywise.learners.design import ALL_ROWS, FOLDS, Design
+from staywise.learners.design import ALL_ROWS, FOLDS, SHARES, Design
 from staywise.learners.ensemble import fit_ensembles
 from tests.brute_force import StandardFit, expit
 from tests.test_learners import PREDICTORS, SAMPLE, simulate
@@ -60,3 +61,12 @@ def test_sets_of_rows_grow_the_same_trees_and_give_the_same_votes_as_single_rows
         by_sets = grow()
     monkeypatch.setattr(forest, "MAX_SETS", 0)
     np.testing.assert_equal(by_sets, grow())
+
+
+def test_a_fold_too_large_for_a_task_is_sorted_a_few_columns_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(designs, "ROWS_PER_TASK", (1, 70))
+    monkeypatch.setattr(designs, "exact_quantiles", Mock(side_effect=AssertionError("bracketed")))
+    rows = simulate(2003)
+    (found,) = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE]).quantiles()
+    for fold, own in rows.groupby(rows.stay_id % FOLDS):
+        assert (found[fold] == np.quantile(own[list(PREDICTORS)], SHARES, axis=0, method="lower")).all()
