@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
-from staywise.learners.design import Design, Fit
-from staywise.learners.regression import Regression
+from staywise.learners.design import ALL_ROWS, Block, Design, Fit
+from staywise.learners.regression import Regression, minimise, predict
 
 # Candidate penalties, in standard errors of the gradient of a predictor that is pure noise.
 PENALTY_STEPS = np.geomspace(6.0, 0.1, 12)
@@ -20,20 +22,30 @@ SHRINKAGE_TOLERANCE = 1e-4
 MAX_SHRINKAGE_STEPS = 100_000
 # The fall in the penalised mean loss below which a step is not worth taking.
 LEAST_GAIN = 1e-9
+# The losses of neighbouring penalties differ little, so the fits that compare them take smaller steps still.
+COMPARISON_TOLERANCE = 1e-9
+# A held-out outcome counts as at least this likely, so that its log loss is finite.
+LEAST_CHANCE = 1e-15
 
 
 class Lasso(Regression):
     """Mean loss plus a penalty times the sum of absolute slopes.
 
     `penalties` has one line of candidates per fit. The first step settles on one of them by generalised
-    cross-validation, which needs only the fit's own training rows.
+    cross-validation, which needs only the fit's own training rows. Alternatively, each fit's penalty is `fixed`. It
+    then applies to slopes per spread of the whole sample, so that it means the same whichever fold is left out.
     """
 
     tolerance = 1e-6
 
-    def __init__(self, design: Design, fits: Sequence[Fit]):
+    def __init__(self, design: Design, fits: Sequence[Fit], fixed: Sequence[float] | None = None):
         super().__init__(design, fits)
         self.penalties = np.outer(design.spread[self.targets] / np.sqrt(np.maximum(self.n, 1)), PENALTY_STEPS)
+        self.units = np.ones((len(fits), design.width))
+        if fixed is not None:
+            self.penalties, self.tolerance = np.array(fixed)[:, None], COMPARISON_TOLERANCE
+            whole = design.spread[self.targets[0], ALL_ROWS, : design.width]
+            self.units = whole * self.per_unit(np.ones(self.beta.shape))
 
     def penalty(self, fits: np.ndarray) -> np.ndarray:
         return (self._thresholds(fits)[:, :, 0] * np.abs(self.beta[fits])).sum(1)
@@ -53,8 +65,8 @@ class Lasso(Regression):
         super().advance(loss, gradient, hessian)
 
     def _thresholds(self, fits: np.ndarray) -> np.ndarray:
-        is_slope = np.arange(1 + self.design.width) > 0
-        return is_slope[:, None] * (self.n[fits, None] * self.penalties[fits])[:, None, :]
+        factors = np.insert(self.units[fits], 0, 0, axis=1)
+        return factors[:, :, None] * (self.n[fits, None] * self.penalties[fits])[:, None, :]
 
     def _best_candidates(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """Around the intercept-only model, both losses are least-squares problems with a known total."""
@@ -66,6 +78,30 @@ class Lasso(Regression):
         return np.argmin(np.abs(residual) / np.maximum(1 - terms / n, 1e-9) ** 2, axis=1)
 
 
+def held_out_losses(design: Design, penalties: Sequence[float]) -> list[float]:
+    """Each penalty's log loss for the design's one yes/no target: the mean over the folds, each held out in turn.
+
+    The fits of all folds and penalties share their scans. At least two folds must have rows.
+    """
+    (whole,) = design.fits()
+    folds = np.flatnonzero(design.filled_folds(whole.sample)).tolist()
+    lasso = Lasso(design, [fit for fit in design.fits(folds) for _ in penalties], np.tile(penalties, len(folds)))
+    minimise(design, [lasso])
+    models = dict(zip(folds, np.reshape(lasso.parameters(), (len(folds), -1)).tolist()))
+
+    def score(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
+        for _, fold, _, x in blocks:
+            predicted = np.array([predict(x, **model) for model in models[fold]])
+            chances = np.where(x[:, place] == 1, predicted, 1 - predicted).clip(LEAST_CHANCE, 1 - LEAST_CHANCE)
+            own = {"fold": np.full(len(chances), fold), "n": np.full(len(chances), len(x))}
+            yield pa.record_batch(own | {"penalty": np.arange(len(chances)), "loss": -np.log(chances).sum(axis=1)})
+
+    place = design.place(whole.target)
+    sums = design.map_blocks(score, "fold long, n long, penalty long, loss double")
+    by_fold = sums.groupBy("penalty", "fold").agg((F.sum("loss") / F.sum("n")).alias("loss")).collect()
+    return np.reshape([row.loss for row in sorted(by_fold)], (len(penalties), -1)).mean(axis=1).tolist()
+
+
 def shrinkage_steps(beta: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Solve L1-penalised quadratics by alternating a ridge solution with soft thresholding (ADMM; Boyd et al., 2011).
 

@@ -7,10 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +16,12 @@ from staywise.functions.stats import double_array
 from staywise.learners.design import ALL_ROWS, FOLDS, Design, Fit
 from staywise.learners.ensemble import Tuning
 from staywise.learners.forest import MIN_LEAF, SEED, TREES
-from staywise.learners.lasso import PENALTY_STEPS
+from staywise.learners.lasso import PENALTY_STEPS, held_out_losses
 from staywise.operators.ordered import OrderedGroups
 from staywise.operators.reshape import union_all
-from staywise.session import MAX_CONCURRENT_JOBS, concurrently, materialize
+from staywise.session import concurrently, materialize
 
-# The relative change of the objective at which a fit stops: while penalties are compared, and for the chosen one.
-SEARCH_TOLERANCE = 1e-4
+# The relative change of the objective at which the fit with the chosen penalty stops.
 FINAL_TOLERANCE = 1e-10
 MAX_ITERATIONS = 1_000
 
@@ -65,7 +62,8 @@ def cross_validated_lasso(design: Design) -> SparseModel | None:
     """The L1-penalised logistic regression of the design's one target; None if that is constant.
 
     The penalty is the candidate with the lowest cross-validated log loss. Rows are dealt to the folds in turn, in
-    order of target and id, so that no fold is empty and all have the same share of events.
+    order of target and id, so that no fold is empty and all have the same share of events. MLlib would scan the rows
+    dozens of times for every fold and candidate, so it fits only the chosen one.
     """
     (fit,) = design.fits()
     place, n = design.place(fit.target), design.size(fit.sample)
@@ -74,23 +72,16 @@ def cross_validated_lasso(design: Design) -> SparseModel | None:
         return None
     centres, scales = double_array(mean), double_array(np.where(spread > 0, spread, math.inf)[: design.width])
     standardised = F.transform(scales, lambda scale, i: (F.col("x")[i] - centres[i]) / scale)
-    rows = design.rows.select("id", F.col("x")[place].alias("label"), array_to_vector(standardised).alias("features"))
-    ranked = OrderedGroups.sliced(rows, [], ["label", "id"]).sum_before(rank=F.lit(1)).result()
-    n_folds = min(FOLDS, n)
-    dealt = ranked.selectExpr("label", "features", f"int(rank % {n_folds}) AS fold")
+    rows = design.rows.select("id", F.col("x")[place].alias("label"), "x")
+    ranked = OrderedGroups.sliced(rows, [], ["label", "id"]).sum_before(_rank=F.lit(1)).result()
+    dealt = materialize(ranked.drop("id").coalesce(design.n_tasks))
+    values = dealt.select("_rank", *(F.col("x")[own].alias(name) for own, name in enumerate(design.columns)))
+    by_rank = Design(values, "_rank", [design.samples[fit.sample]._replace(where="true")])
+    candidates = (spread[place] / math.sqrt(n) * PENALTY_STEPS).tolist()
+    penalty = candidates[np.argmin(held_out_losses(by_rank, candidates))]
 
-    # MLlib would standardise by the sample standard deviation of each training set.
+    # MLlib would standardise by the sample standard deviation.
     lasso = LogisticRegression(family="binomial", elasticNetParam=1.0, standardization=False, maxIter=MAX_ITERATIONS)
-    candidates = (spread[place] / math.sqrt(n) * PENALTY_STEPS).tolist()
-    validator = CrossValidator(
-        estimator=lasso.setTol(SEARCH_TOLERANCE),
-        estimatorParamMaps=ParamGridBuilder().addGrid(lasso.regParam, candidates).build(),
-        evaluator=MulticlassClassificationEvaluator(metricName="logLoss"),
-        numFolds=n_folds,
-        foldCol="fold",
-        parallelism=MAX_CONCURRENT_JOBS,
-    )
-    dealt = materialize(dealt.coalesce(design.n_tasks))
-    penalty = candidates[np.argmin(validator.fit(dealt).avgMetrics)]
-    model = lasso.setRegParam(penalty).setTol(FINAL_TOLERANCE).fit(dealt)
+    training = dealt.select("label", array_to_vector(standardised).alias("features"))
+    model = lasso.setRegParam(penalty).setTol(FINAL_TOLERANCE).fit(training)
     return SparseModel(penalty, model.intercept, model.coefficients.toArray().tolist())

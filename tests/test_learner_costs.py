@@ -11,6 +11,7 @@ from staywise.learners import design as designs
 from staywise.learners import forest, regression
 from staywise.learners.design import ALL_ROWS, FOLDS, SHARES, Design
 from staywise.learners.ensemble import fit_ensembles
+from staywise.learners.lasso import held_out_losses
 from tests.brute_force import StandardFit, expit
 from tests.test_learners import PREDICTORS, SAMPLE, simulate
 
@@ -70,3 +71,23 @@ def test_a_fold_too_large_for_a_task_is_sorted_a_few_columns_at_a_time(spark, mo
     (found,) = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE]).quantiles()
     for fold, own in rows.groupby(rows.stay_id % FOLDS):
         assert (found[fold] == np.quantile(own[list(PREDICTORS)], SHARES, axis=0, method="lower")).all()
+
+
+def test_all_folds_and_penalties_of_the_lasso_share_a_few_scans(spark, monkeypatch):
+    rows, names, penalties = simulate(503), ("severity", "noise", "days"), [0.2, 0.02, 0.002]
+    sample = SAMPLE._replace(predictors=names, targets=SAMPLE.targets[:1])
+    monkeypatch.setattr(regression, "derivatives", scans := Mock(wraps=regression.derivatives))
+    found = held_out_losses(Design(spark.createDataFrame(rows), "stay_id", [sample]), penalties)
+    assert 0 < scans.call_count < FOLDS
+
+    z, y = StandardFit(rows, names, "died").design(rows), rows.died.to_numpy()
+
+    def loss(penalty: float, fold: int) -> float:
+        own, beta = (rows.stay_id % FOLDS == fold).to_numpy(), np.zeros(z.shape[1])
+        for _ in range(500):
+            beta -= 2 * z[~own].T @ (expit(z[~own] @ beta) - y[~own]) / (~own).sum()
+            beta[1:] = np.sign(beta[1:]) * np.maximum(np.abs(beta[1:]) - 2 * penalty, 0)
+        return np.mean(np.logaddexp(0, z[own] @ beta) - y[own] * (z[own] @ beta))
+
+    expected = [np.mean([loss(penalty, fold) for fold in range(FOLDS)]) for penalty in penalties]
+    assert found == pytest.approx(expected, abs=1e-5)
