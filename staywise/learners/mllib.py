@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions.stats import double_array
-from staywise.learners.design import ALL_ROWS, FOLDS, Design, Fit
+from staywise.learners.design import ALL_ROWS, FOLDS, ROWS_PER_TASK, Design, Fit
 from staywise.learners.ensemble import Tuning
 from staywise.learners.forest import MIN_LEAF, SEED, TREES
 from staywise.learners.lasso import PENALTY_STEPS, held_out_losses
 from staywise.operators.ordered import OrderedGroups
 from staywise.operators.reshape import union_all
-from staywise.session import concurrently, materialize
+from staywise.session import cached, concurrently, materialize
 
 # The relative change of the objective at which the fit with the chosen penalty stops.
 FINAL_TOLERANCE = 1e-10
@@ -39,14 +39,14 @@ def out_of_fold_forests(design: Design, tuning: Tuning = Tuning()) -> DataFrame:
 
     Every tree has its own bootstrap sample, and every node its own candidates, as many as the root of the number
     of predictors. The trees are regression trees, whose means are probabilities for a yes/no target.
+
+    MLlib reads a forest's rows several times, so a target's vectors are built once for all of its folds. It also
+    keeps a copy of them per forest, so the more rows there are, the fewer forests grow side by side.
     """
     settings = {"numTrees": TREES, "maxDepth": tuning.tree_depth, "minInstancesPerNode": MIN_LEAF, "seed": SEED}
+    room = 2 * max(ROWS_PER_TASK) * design.spark.sparkContext.defaultParallelism
 
-    def score_fold(fit: Fit) -> DataFrame:
-        name, place = fit.target.name, design.place(fit.target)
-        others = ", ".join(f"x[{other}]" for other in range(design.width) if other != place)
-        features = array_to_vector(F.expr(f"array({others})"))
-        rows = design.rows.withColumns({"target": F.lit(name), "label": F.col("x")[place], "features": features})
+    def score_fold(rows: DataFrame, fit: Fit) -> DataFrame:
         own = F.col("fold") == fit.left_out
         if design.count[fit.sample, fit.left_out]:
             forest = RandomForestRegressor(featureSubsetStrategy="sqrt", bootstrap=True, **settings)
@@ -55,7 +55,17 @@ def out_of_fold_forests(design: Design, tuning: Tuning = Tuning()) -> DataFrame:
             scored = rows.where(own).withColumn("prediction", F.lit(None).cast("double"))
         return scored.selectExpr("target", "id", "fold", "label AS observed", "prediction AS predicted")
 
-    return union_all(concurrently(design.spark, score_fold, design.fits(range(FOLDS))))
+    def score_target(whole: Fit) -> DataFrame:
+        name, place = whole.target.name, design.place(whole.target)
+        others = ", ".join(f"x[{other}]" for other in range(design.width) if other != place)
+        features = array_to_vector(F.expr(f"array({others})"))
+        rows = design.rows.withColumns({"target": F.lit(name), "label": F.col("x")[place], "features": features})
+        fits = [whole._replace(left_out=fold) for fold in range(FOLDS)]
+        at_once = math.ceil(room / max(design.size(whole.sample), 1))
+        with cached(rows.drop("x")) as vectors:
+            return union_all(concurrently(design.spark, lambda fit: score_fold(vectors, fit), fits, at_once))
+
+    return union_all(map(score_target, design.fits()))
 
 
 def cross_validated_lasso(design: Design) -> SparseModel | None:

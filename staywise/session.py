@@ -116,12 +116,14 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int | None = None
+) -> list[Result]:
     """Submit independent Spark jobs side by side, so that none leaves the cluster idle between its stages.
 
-    They start in the given order. A failure cancels those that are still waiting.
+    They start in the given order, and no more than `at_once` run. A failure cancels those that are still waiting.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once or MAX_CONCURRENT_JOBS, MAX_CONCURRENT_JOBS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         wait(running, return_when=FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)

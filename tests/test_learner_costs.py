@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 
 from staywise.learners import design as designs
-from staywise.learners import forest, regression
+from staywise.learners import forest, mllib, regression
 from staywise.learners.design import ALL_ROWS, FOLDS, SHARES, Design
 from staywise.learners.ensemble import fit_ensembles
 from staywise.learners.lasso import held_out_losses
 from tests.brute_force import StandardFit, expit
-from tests.test_learners import PREDICTORS, SAMPLE, simulate
+from tests.test_learners import PREDICTORS, SAMPLE, plan_of, simulate
 
 
 def test_a_scoring_task_has_received_all_its_rows_when_it_first_answers(spark, monkeypatch):
@@ -91,3 +91,20 @@ def test_all_folds_and_penalties_of_the_lasso_share_a_few_scans(spark, monkeypat
 
     expected = [np.mean([loss(penalty, fold) for fold in range(FOLDS)]) for penalty in penalties]
     assert found == pytest.approx(expected, abs=1e-5)
+
+
+def test_large_mllib_forests_grow_in_turn_from_vectors_that_are_built_once(spark, monkeypatch):
+    fit, growing, seen = mllib.RandomForestRegressor.fit, [], []
+
+    def watched(estimator, rows):
+        growing.append(estimator)
+        seen.append((len(growing), "InMemoryTableScan" in plan_of(rows)))
+        model = fit(estimator, rows)
+        growing.remove(estimator)
+        return model
+
+    monkeypatch.setattr(mllib.RandomForestRegressor, "fit", watched)
+    monkeypatch.setattr(mllib, "ROWS_PER_TASK", (1, 1))
+    design = Design(spark.createDataFrame(simulate(600)), "stay_id", [SAMPLE._replace(targets=SAMPLE.targets[:1])])
+    assert mllib.out_of_fold_forests(design, mllib.Tuning(tree_depth=1)).where("predicted IS NOT NULL").count() == 600
+    assert seen == [(1, True)] * FOLDS
