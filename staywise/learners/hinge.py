@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from staywise.learners.design import FOLDS, SHARES, Design, Fit
-from staywise.learners.sums import gram_matrices
-from staywise.session import literal_table
+from staywise.learners.design import FOLDS, SHARES, Block, Design, Fit
+from staywise.learners.sums import GRAM_SCHEMA, partial_grams, summed_grams
 
 # The quantiles at which a predictor may bend.
 KNOT_SHARES = np.array([1, 2, 4, 6, 7]) / 8
@@ -22,12 +20,14 @@ LOWEST = np.append(-np.inf, np.zeros(len(KNOT_SHARES)))
 CONSTANT = (0, 0.0, 0.0, 1.0)
 # Choosing a term from the data costs one degree of freedom on top of its coefficient.
 COST_PER_TERM = 2
+# For how many rows a task holds all candidate terms at a time.
+STRIP_ROWS = 1_000
 
 
 def fit_splines(design: Design, fits: Sequence[Fit], max_terms: int | None) -> list[dict | None]:
     """Each fit's arguments to `predict`, or None if it has no rows.
 
-    Spark evaluates all candidate terms and sums their products with each other and with the targets, per fold.
+    Tasks evaluate all candidate terms, and Spark sums their products with each other and with the targets, per fold.
     That is all that least squares needs, so the forward search never returns to the rows. A fit that leaves out an
     even fold takes its knots from the odd folds, and the other way round: two bases then serve all fits of a
     sample, and none has seen the fold that it predicts. The search ends when another term no longer pays, or
@@ -37,7 +37,7 @@ def fit_splines(design: Design, fits: Sequence[Fit], max_terms: int | None) -> l
     kinds, places = np.nonzero(~np.isnan(bases).all(axis=0))
     knots, size = bases[:, kinds, places], 1 + len(places)
     observed = sorted({*range(design.width, len(design.columns)), *(design.place(fit.target) for fit in fits)})
-    grams = gram_matrices(term_values(design, kinds, places, knots, observed), "part", "terms")
+    grams = summed_grams(term_products(design, kinds, places, knots, observed))
 
     def spline(fit: Fit) -> dict:
         basis, y = 2 * fit.sample + fit.left_out % 2, size + observed.index(design.place(fit.target))
@@ -50,26 +50,26 @@ def fit_splines(design: Design, fits: Sequence[Fit], max_terms: int | None) -> l
     return [spline(fit) if design.count[fit.sample, fit.left_out] else None for fit in fits]
 
 
-def term_values(
+def term_products(
     design: Design, kinds: np.ndarray, places: np.ndarray, knots: np.ndarray, observed: Sequence[int]
 ) -> DataFrame:
-    """Each row's `terms` in both bases of its sample: 1, the candidates, and then the `observed` columns.
+    """Each task's summed products of the terms in both bases of a sample: 1, the candidates, the `observed` columns.
 
-    `knots` has a line per basis, numbered 2 * sample + half, and `part` numbers the folds of the bases. Only the
-    knots are data, so Spark compiles the terms once for all samples. A hinge without a knot is 0, and never chosen.
+    `knots` has a line per basis, numbered 2 * sample + half, and `key` numbers the folds of the bases. A row has
+    several times as many terms as values, so they are formed where they are multiplied. A hinge without a knot is 0,
+    and never chosen.
     """
-    names = [f"knot{number}" for number in range(len(places))]
-    listed = np.where(np.isnan(knots), None, knots)
-    rows = [(sample, basis, *listed[basis]) for sample in design.samples for basis in (2 * sample, 2 * sample + 1)]
-    schema = ", ".join(["sample int, basis int", *(f"{name} double" for name in names)])
-
-    def term(kind: int, place: int, knot: str) -> str:
-        distance = f"x[{place}] - {knot}" if DIRECTIONS[kind] > 0 else f"{knot} - x[{place}]"
-        return f"greatest({distance}, 0D)" if kind else distance
-
-    terms = ["1D", *map(term, kinds, places, names), *(f"coalesce(x[{place}], 0D)" for place in observed)]
-    with_knots = design.rows.join(F.broadcast(literal_table(design.spark, rows, schema)), "sample")
-    return with_knots.selectExpr(f"basis * {FOLDS} + fold AS part", f"array({', '.join(terms)}) AS terms")
+    directions, lowest = DIRECTIONS[kinds, None], LOWEST[kinds, None]
+
+    def terms(blocks: Iterable[Block]) -> Iterator[tuple[int, np.ndarray]]:
+        for sample, fold, _, x in blocks:
+            for strip in (x[first : first + STRIP_ROWS].T for first in range(0, len(x), STRIP_ROWS)):
+                values, targets = strip[places], np.where(np.isnan(strip[observed]), 0, strip[observed])
+                for basis in (2 * sample, 2 * sample + 1):
+                    candidates = np.fmax(directions * (values - knots[basis, :, None]), lowest)
+                    yield basis * FOLDS + fold, np.vstack([np.ones(strip.shape[1]), candidates, targets]).T
+
+    return design.map_blocks(lambda blocks: partial_grams(terms(blocks)), GRAM_SCHEMA)
 
 
 def predict(x: np.ndarray, terms: np.ndarray, weights: np.ndarray, binary: bool) -> np.ndarray:

@@ -11,6 +11,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+GRAM_SCHEMA = "key long, gram array<double>"
+
 
 def array_sum(name: str) -> Column:
     """Aggregate: the element-wise sum of arrays of one length, under the column's own name."""
@@ -47,13 +49,21 @@ def gram_matrices(rows: DataFrame, key: str, vector: str) -> dict[int, np.ndarra
     """Per value of `key`, of which there must be few, the summed products of every two entries of `vector`."""
 
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for value, block in blocks_by(key, batches):
-            matrix = to_matrix(block[vector])
-            totals[value] = totals.get(value, 0) + matrix.T @ matrix
-        for value, total in totals.items():
-            yield pa.record_batch({key: [value], "gram": [total[np.triu_indices(len(total))]]})
-
-    parts = rows.select(key, vector).mapInArrow(multiply, f"{key} long, gram array<double>")
-    keys, grams = parts.groupBy(key).agg(array_sum("gram")).toArrow().columns
-    return {value.as_py(): symmetric(gram.values.to_numpy()) for value, gram in zip(keys, grams)}
+        return partial_grams((value, to_matrix(block[vector])) for value, block in blocks_by(key, batches))
+
+    return summed_grams(rows.select(key, vector).mapInArrow(multiply, GRAM_SCHEMA))
+
+
+def partial_grams(matrices: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """A task's rows of `GRAM_SCHEMA`: per key, the summed products of every two columns of its matrices."""
+    totals = {}
+    for key, matrix in matrices:
+        totals[key] = totals.get(key, 0) + matrix.T @ matrix
+    for key, total in totals.items():
+        yield pa.record_batch({"key": [key], "gram": [total[np.triu_indices(len(total))]]})
+
+
+def summed_grams(parts: DataFrame) -> dict[int, np.ndarray]:
+    """Per key, the whole matrix from the `partial_grams` of all tasks."""
+    keys, grams = parts.groupBy("key").agg(array_sum("gram")).toArrow().columns
+    return {key.as_py(): symmetric(gram.values.to_numpy()) for key, gram in zip(keys, grams)}

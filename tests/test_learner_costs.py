@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from staywise.learners import design as designs
-from staywise.learners import forest, mllib, regression
+from staywise.learners import forest, hinge, mllib, regression
 from staywise.learners.design import ALL_ROWS, FOLDS, SHARES, Design
 from staywise.learners.ensemble import fit_ensembles
 from staywise.learners.lasso import held_out_losses
@@ -108,3 +108,16 @@ def test_large_mllib_forests_grow_in_turn_from_vectors_that_are_built_once(spark
     design = Design(spark.createDataFrame(simulate(600)), "stay_id", [SAMPLE._replace(targets=SAMPLE.targets[:1])])
     assert mllib.out_of_fold_forests(design, mllib.Tuning(tree_depth=1)).where("predicted IS NOT NULL").count() == 600
     assert seen == [(1, True)] * FOLDS
+
+
+def test_the_terms_of_splines_are_formed_where_they_are_multiplied(spark):
+    rows = simulate(300)
+    design = Design(spark.createDataFrame(rows), "stay_id", [SAMPLE])
+    knots = np.array([[0.0, -1.0, 1.0], [0.5, -0.5, np.nan]])
+    parts = hinge.term_products(design, np.array([0, 1, 5]), np.zeros(3, int), knots, [design.columns.index("days")])
+    assert "Join" not in plan_of(parts) and "greatest" not in plan_of(parts)
+
+    own = rows[rows.stay_id % FOLDS == 4]
+    x = own.severity.to_numpy()
+    terms = np.array([np.ones(len(x)), x - 0.5, np.maximum(-0.5 - x, 0), np.zeros(len(x)), own.days])
+    assert hinge.summed_grams(parts)[FOLDS + 4] == pytest.approx(terms @ terms.T)
