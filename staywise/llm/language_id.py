@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from staywise.llm.arrays import group_sums, to_structs
 from staywise.llm.columns import with_fields
 from staywise.llm.texts import SparseRows, blocks, blockwise, character_grams, limit_batches
-from staywise.llm.training import SampleBound, softmax, training_sample
+from staywise.llm.training import DRAW_ORDER, SampleBound, draw_sample, softmax
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -73,11 +73,30 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, bound: SampleBound = SampleBound(), ftrl: Ftrl = Ftrl()) -> LanguageModel:
-    """Learn from `text` and `lang` alone. Rows with a null `lang` or without a letter teach nothing."""
+    """Learn from `text` and `lang` alone. Rows with a null `lang` or without a letter teach nothing.
+
+    The bounded sample is fitted in a task, so Spark's driver receives the weights and never a text or its features.
+    """
     limit_batches(labelled)
     examples = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     idf = _inverse_document_frequencies(examples.select("text"))
-    sample = training_sample(examples.selectExpr("text", "lang AS label"), bound)
+    sample = draw_sample(examples.selectExpr("text", "lang AS label"), bound)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            model = _fit_sample(pa.Table.from_batches(held).sort_by(DRAW_ORDER), idf, ftrl, bound.seed)
+            languages = pa.array([model.languages], pa.list_(held[0]["label"].type))
+            weights = {"cells": [model.cells.tobytes()], "values": [model.values.tobytes()]}
+            yield pa.record_batch({"languages": languages, **weights, "temperature": [model.temperature]})
+
+    schema = f"languages array<{dict(sample.dtypes)['label']}>, cells binary, values binary, temperature double"
+    fitted = sample.repartition(1).mapInArrow(fit, schema).collect()
+    languages, cells, values, temperature = fitted[0] if fitted else ([], b"", b"", 1.0)
+    weights = np.frombuffer(cells, np.uint32), np.frombuffer(values, np.float32)
+    return LanguageModel(languages, idf, *weights, temperature)
+
+
+def _fit_sample(sample: pa.Table, idf: np.ndarray, ftrl: Ftrl, seed: int) -> LanguageModel:
     languages, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
     texts = sample["text"].combine_chunks()
 
@@ -86,7 +105,7 @@ def fit_language_model(labelled: DataFrame, bound: SampleBound = SampleBound(),
         calibrates[np.flatnonzero(labels == label)[CALIBRATE_EVERY - 1 :: CALIBRATE_EVERY]] = True
     taught, unseen = texts.filter(~calibrates), texts.filter(calibrates)
     features = [row for rows in blocks(taught) for row in _tf_idf(taught[rows], idf)]
-    weights = _follow_the_leader(features, labels[~calibrates], len(languages), ftrl, bound.seed)
+    weights = _follow_the_leader(features, labels[~calibrates], len(languages), ftrl, seed)
     model = LanguageModel(languages.tolist(), idf, np.flatnonzero(weights).astype(np.uint32), weights[weights != 0])
     if not len(unseen):
         return model

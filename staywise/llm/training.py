@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from staywise.operators.ordered import OrderedGroups
 from staywise.session import literal_table
 
+DRAW_ORDER = [("draw", "ascending"), ("label", "ascending")]
+
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -23,6 +25,11 @@ class SampleBound:
 
 
 def training_sample(docs: DataFrame, bound: SampleBound, labels: DataFrame | None = None) -> pa.Table:
+    """The rows of `draw_sample`, collected in the order of their draws."""
+    return draw_sample(docs, bound, labels).toArrow().sort_by(DRAW_ORDER)
+
+
+def draw_sample(docs: DataFrame, bound: SampleBound, labels: DataFrame | None = None) -> DataFrame:
     """Draw rows of `text` and `label` by a seeded hash of the text, so that ids and row order play no part.
 
     The label is a column of `docs`, or else of `labels` by `doc_id`. The labels take turns, which gives a rare one
@@ -39,8 +46,7 @@ def training_sample(docs: DataFrame, bound: SampleBound, labels: DataFrame | Non
             chosen.append((row.draw, row.label))
             room -= row.n_bytes
     wanted = literal_table(docs.sparkSession, chosen, f"draw long, label {dict(examples.dtypes)['label']}")
-    sample = drawn.select("draw", "text").join(F.broadcast(wanted), "draw").distinct().toArrow()
-    return sample.sort_by([("draw", "ascending"), ("label", "ascending")])
+    return drawn.select("draw", "text").join(F.broadcast(wanted), "draw").distinct()
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -100,3 +100,15 @@ def test_models_without_labels_or_with_one_class(spark):
     assert set(tuples(predicted, "lang_pred", "score")) == {("en", 1), ("und", 0)}
     scores = dict(tuples(score_quality(alike, fit_quality_model(alike, alike)), "text", "score"))
     assert max(scores.values()) < 0.1 and scores[None] == scores[""]
+
+
+def test_fitting_a_language_model_collects_no_text(spark, small, monkeypatch):
+    docs, collected = read_table(spark, small, "documents"), set()
+
+    def watched(action):
+        return lambda rows: collected.update(rows.columns) or action(rows)
+
+    for name in ("toArrow", "toPandas", "collect"):
+        monkeypatch.setattr(type(docs), name, watched(getattr(type(docs), name)))
+    assert fit_language_model(docs).languages
+    assert collected and "text" not in collected
