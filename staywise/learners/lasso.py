@@ -24,6 +24,7 @@ MAX_SHRINKAGE_STEPS = 100_000
 LEAST_GAIN = 1e-9
 # The losses of neighbouring penalties differ little, so the fits that compare them take smaller steps still.
 COMPARISON_TOLERANCE = 1e-9
+COMPARISON_GAIN = 1e-12
 # A held-out outcome counts as at least this likely, so that its log loss is finite.
 LEAST_CHANCE = 1e-15
 
@@ -37,13 +38,15 @@ class Lasso(Regression):
     """
 
     tolerance = 1e-6
+    least_gain = LEAST_GAIN
 
     def __init__(self, design: Design, fits: Sequence[Fit], fixed: Sequence[float] | None = None):
         super().__init__(design, fits)
         self.penalties = np.outer(design.spread[self.targets] / np.sqrt(np.maximum(self.n, 1)), PENALTY_STEPS)
         self.units = np.ones((len(fits), design.width))
         if fixed is not None:
-            self.penalties, self.tolerance = np.array(fixed)[:, None], COMPARISON_TOLERANCE
+            self.penalties = np.array(fixed)[:, None]
+            self.tolerance, self.least_gain = COMPARISON_TOLERANCE, COMPARISON_GAIN
             whole = design.spread[self.targets[0], ALL_ROWS, : design.width]
             self.units = whole * self.per_unit(np.ones(self.beta.shape))
 
@@ -55,7 +58,7 @@ class Lasso(Regression):
         beta, thresholds = self.beta[fits, :, None], self._thresholds(fits)
         step = shrinkage_steps(self.beta[fits], gradient, hessian, thresholds)
         change = step * (gradient[:, :, None] + hessian @ step / 2) + thresholds * (np.abs(beta + step) - np.abs(beta))
-        return step[:, :, 0] * (-change.sum(1) > LEAST_GAIN * self.n[fits, None])
+        return step[:, :, 0] * (-change.sum(1) > self.least_gain * self.n[fits, None])
 
     def advance(self, loss: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> None:
         if self.penalties.shape[1] > 1:
