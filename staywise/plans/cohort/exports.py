@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.operators.skew import join_owner
@@ -36,7 +36,9 @@ COHORT_OVERVIEW = [
 ]
 
 
-def export_cohort(features: DataFrame, destination: str, report_dir: str) -> DataFrame:
+def export_cohort(
+    features: DataFrame, destination: str, report_dir: str, written: Observation | None = None
+) -> DataFrame:
     """Select the cohort from the feature table, report each step, and write it with all its columns as CSV.
 
     The features are parsed once and each patient's stay is chosen once; both outputs come from those.
@@ -44,7 +46,7 @@ def export_cohort(features: DataFrame, destination: str, report_dir: str) -> Dat
     parsed = materialize(features)
     chosen = materialize(index_stays(parsed))
     report_selection(parsed, report_dir, chosen)
-    return export_features(chosen.where(is_race_known()), destination)
+    return export_features(chosen.where(is_race_known()), destination, written)
 
 
 def sepsis_cohort(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

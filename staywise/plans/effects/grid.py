@@ -47,7 +47,7 @@ def progress_table(spark: SparkSession, folder: str, cohort: Cohort) -> BatchTab
 
 
 def complete_grid(
-    progress: BatchTable,
+    progress: BatchTable | Mapping[str, BatchTable],
     stays: DataFrame,
     estimands: Sequence[Estimand],
     learners: Sequence[str],
@@ -62,12 +62,21 @@ def complete_grid(
     stays are stored once, by race and risk cell, and a batch reads only its own cells. Strata share no model, so
     batching by them repeats no work. Unless `batch_by` says otherwise, a stratum is a batch of its own, except that
     those of a race which are too small to fill a task share their scans. A few batches run at a time, those of the
-    widest risk range first. `max_batches` ends the run early.
+    widest risk range first. `max_batches` ends the run early. `progress` may also name a table for each outcome.
     """
+    spark = stays.sparkSession
     inputs = _inputs(stays, estimands, (tuple(learners), tuning, tuple(bounds)))
-    saved = progress.read().select(*EFFECT_KEY, "inputs", "saved_in_run").collect()
-    current = {tuple(row[: len(EFFECT_KEY)]) for row in saved if row.inputs == inputs.get(row.outcome)}
-    run = 1 + max((row.saved_in_run for row in saved), default=0)
+    tables = progress if isinstance(progress, Mapping) else dict.fromkeys(inputs, progress)
+    saved = {
+        table: table.read().select(*EFFECT_KEY, "inputs", "saved_in_run").collect() for table in set(tables.values())
+    }
+    current = {
+        tuple(row[: len(EFFECT_KEY)])
+        for outcome, expected in inputs.items()
+        for row in saved[tables[outcome]]
+        if (row.outcome, row.inputs) == (outcome, expected)
+    }
+    run = 1 + max((row.saved_in_run for rows in saved.values() for row in rows), default=0)
     missing = [estimand for estimand in estimands if estimand.key not in current]
     grid = GridDesign.of(stays, missing) if missing else None
     batches = defaultdict(list)
@@ -80,16 +89,20 @@ def complete_grid(
         stamped = effects.withColumns({"inputs": relabel("outcome", inputs), "saved_in_run": F.lit(run)})
         by_stratum = defaultdict(list)
         for row in stamped.collect():
-            by_stratum[tuple(row[name] for name in STRATUM)].append(row)
-        for place, rows in enumerate(by_stratum.values()):
-            finished = literal_table(progress.spark, rows, progress.schema).coalesce(1)
-            progress.append(finished, f"run-{run}-batch-{number}-stratum-{place}")
-        logger.info("saved batch %d of %d, with %d estimates, to %s", number, len(batches), len(batch), progress.path)
+            by_stratum[tables[row.outcome], tuple(row[name] for name in STRATUM)].append(row)
+        for place, ((table, _), rows) in enumerate(by_stratum.items()):
+            finished = literal_table(spark, rows, table.schema).coalesce(1)
+            table.append(finished, f"run-{run}-batch-{number}-stratum-{place}")
+        paths = ", ".join(sorted({table.path for table, _ in by_stratum}))
+        logger.info("saved batch %d of %d, with %d estimates, to %s", number, len(batches), len(batch), paths)
 
-    concurrently(progress.spark, finish, enumerate(list(batches.values())[:max_batches], start=1))
-    keys = [(*estimand.key, inputs[estimand.outcome.name]) for estimand in estimands]
-    wanted = literal_table(progress.spark, keys, f"{EFFECT_KEY_SCHEMA}, inputs string")
-    return progress.read().join(wanted, wanted.columns, "left_semi").drop("inputs")
+    def estimates_in(table: BatchTable) -> DataFrame:
+        keys = [(*each.key, inputs[each.outcome.name]) for each in estimands if tables[each.outcome.name] is table]
+        wanted = literal_table(spark, keys, f"{EFFECT_KEY_SCHEMA}, inputs string")
+        return table.read().join(wanted, wanted.columns, "left_semi").drop("inputs")
+
+    concurrently(spark, finish, enumerate(list(batches.values())[:max_batches], start=1))
+    return union_all(map(estimates_in, saved))
 
 
 def _inputs(stays: DataFrame, estimands: Sequence[Estimand], method: tuple) -> dict[str, str]:
@@ -103,7 +116,7 @@ def _inputs(stays: DataFrame, estimands: Sequence[Estimand], method: tuple) -> d
 
 def run_effect_grid(
     analysis: DataFrame,
-    output_dir: str,
+    output_dir: str | Mapping[str, str],
     outcomes: Sequence[str],
     cohort: str = MAIN_COHORT,
     library: str = "full",
@@ -117,16 +130,26 @@ def run_effect_grid(
     `cohort` and `library` name a configured cohort and list of learners. `means` stand in for missing
     confounders, and are by default those of `analysis`. Propensities are clipped to `bounds`. A second call on the
     same `output_dir` computes only what is missing there or was made from other rows or settings.
+
+    `output_dir` may also name a folder for each outcome. Grids that are kept apart in this way still share one
+    training table and, in the strata that they have in common, their propensity models.
     """
     population = Cohort.configured(config, cohort)
     estimands = grid_of(config, population, outcomes)
-    progress = progress_table(analysis.sparkSession, output_dir, population)
+    by_folder, progress = defaultdict(list), {}
+    for outcome in outcomes:
+        by_folder[output_dir[outcome] if isinstance(output_dir, Mapping) else output_dir].append(outcome)
+    for folder, own in by_folder.items():
+        progress |= dict.fromkeys(own, progress_table(analysis.sparkSession, folder, population))
     columns = modelled_columns(population.predictors, outcomes)
     needed = [name for name in analysis.columns if name in (*columns, *population.defining_columns)]
     with cached(analysis.select(*needed)) as parsed:
         stays = population.select(fill_with_means(parsed, population.predictors, means))
         effects = complete_grid(progress, stays, estimands, config.learners(library), tuning, bounds)
-    return write_effect_files(effects.drop("saved_in_run"), output_dir)
+    return union_all(
+        write_effect_files(effects.where(F.col("outcome").isin(own)).drop("saved_in_run"), folder)
+        for folder, own in by_folder.items()
+    )
 
 
 def run_cohort_grids(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.flags import flag
 from staywise.operators.timeline import value_periods
-from staywise.session import scratch_folder
+from staywise.session import counted, scratch_folder
 from staywise.sources.tables import Source, Tables, replace_table
 
 CODE_STATUS_ITEM = 223758
@@ -52,8 +52,8 @@ def stay_code_status(tables: Tables) -> DataFrame:
     return stays.select("stay_id", "first_code", "last_code")
 
 
-def store_code_status(tables: Tables, destination: str) -> DataFrame:
-    return replace_table(stay_code_status(tables), destination)
+def store_code_status(tables: Tables, destination: str, written: Observation | None = None) -> DataFrame:
+    return replace_table(counted(stay_code_status(tables), written), destination)
 
 
 def code_status_table(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:

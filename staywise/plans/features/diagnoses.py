@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.operators.codes import CodeRule, condition_grades, could_match
 from staywise.operators.skew import join_owner
-from staywise.session import scratch_folder
+from staywise.session import counted, scratch_folder
 from staywise.sources.tables import Source, Tables, replace_table
 
 # The study's ICD-10 code lists: chronic conditions, infections present on admission, hospital infections.
@@ -99,8 +99,8 @@ def distinct_version_10_codes(tables: Tables) -> DataFrame:
     return version_10_codes(tables).groupBy("hadm_id", "icd_codes").agg(F.bool_and("translated").alias("translated"))
 
 
-def store_version_10_codes(tables: Tables, destination: str) -> DataFrame:
-    return replace_table(distinct_version_10_codes(tables), destination)
+def store_version_10_codes(tables: Tables, destination: str, written: Observation | None = None) -> DataFrame:
+    return replace_table(counted(distinct_version_10_codes(tables), written), destination)
 
 
 def icd10_code_table(spark: SparkSession, source_dir: str, destination: str | None = None) -> DataFrame:

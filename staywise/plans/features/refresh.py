@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from staywise.functions.time import wall_clock
 from staywise.operators.reshape import union_all
-from staywise.operators.skew import join_owner
+from staywise.operators.skew import is_small, join_owner
 from staywise.plans.features.code_status import first_and_last_status, status_entries, with_code_status
 from staywise.plans.features.infusions import INFUSION_ITEMS, is_given, with_infusions
 from staywise.plans.features.labs import inpatient_results, with_lab_minima
 from staywise.plans.features.table import FEATURE_SCHEMA, build_features
-from staywise.session import materialize, scratch_folder
+from staywise.session import materialize, scratch_folder, stored
 from staywise.sources.batches import BatchTable
 from staywise.sources.tables import Source, Tables
 
@@ -50,20 +50,25 @@ def apply_delivery(store: BatchTable, tables: Tables, delivery: Tables, label: s
     """
     if store.has(label):
         return False
-    stored = store.read()
-    stays = materialize(_touched(stored, delivery).drop(*EVENT_FEATURES))
+    current = store.read()
+    stays = materialize(_touched(current, delivery).drop(*EVENT_FEATURES))
+    # Spark knows the size of a stored table, but not that of a checkpoint.
+    ids = stored(stays.select("stay_id", "hadm_id"), "touched_stays")
 
     def history(events: DataFrame, key: str) -> DataFrame:
-        return join_owner(events, stays.select(key).distinct(), key, "left_semi")
+        """Keys that can be broadcast filter the events in the scan. With more, a filter would have to count the
+        events by key and shuffle them all, so they meet the touched stays only as totals, which no key can skew."""
+        touched = ids.select(key).distinct()
+        return join_owner(events, touched, key, "left_semi") if is_small(touched) else events
 
     events = {
         "inputevents": history(tables["inputevents"].where(is_given(INFUSION_ITEMS)), "stay_id"),
         "labevents": history(inpatient_results(tables["labevents"]), "hadm_id"),
-        "icustay_detail": stays,
+        "icustay_detail": ids,
     }
     statuses = first_and_last_status(history(status_entries(tables["chartevents"]), "stay_id"))
     revised = with_lab_minima(with_infusions(with_code_status(stays, statuses), events), events)
-    return store.append(revised.withColumn("refreshed", F.lit(True)).select(*stored.columns), label)
+    return store.append(revised.withColumn("refreshed", F.lit(True)).select(*current.columns), label)
 
 
 def _touched(stays: DataFrame, delivery: Tables) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from staywise.plans.features.code_status import first_and_last_status, with_code_status
 from staywise.plans.features.demographics import (
@@ -18,7 +18,7 @@ from staywise.plans.features.infusions import with_infusions
 from staywise.plans.features.labs import lab_minima, with_fio2
 from staywise.plans.features.surgery import first_surgical_transfers, surgery_marks
 from staywise.plans.features.treatments import with_treatments
-from staywise.session import materialize, scratch_folder
+from staywise.session import counted, materialize, scratch_folder
 from staywise.sources.csv import read_csv, write_csv
 from staywise.sources.schemas import SOURCE_SCHEMAS, fields
 from staywise.sources.tables import Source, Tables
@@ -79,9 +79,9 @@ def build_features(tables: Tables, helpers: HelperTables | None = None) -> DataF
     return with_clinical_features(with_fio2(icu_stays(tables), tables), tables, helpers).select(*FEATURE_COLUMNS)
 
 
-def export_features(features: DataFrame, destination: str) -> DataFrame:
+def export_features(features: DataFrame, destination: str, written: Observation | None = None) -> DataFrame:
     """Write feature rows as CSV, in `FEATURE_ORDER` within and across its files, and return the export as read back."""
-    write_csv(features.orderBy(*FEATURE_ORDER), destination)
+    write_csv(counted(features.orderBy(*FEATURE_ORDER), written), destination)
     return read_csv(features.sparkSession, destination, FEATURE_SCHEMA)
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from staywise.config import DEFAULT_CONFIG, StudyConfig
 from staywise.operators.fingerprint import digest
@@ -19,7 +21,7 @@ from staywise.plans.features.diagnoses import build_comorbidities, store_version
 from staywise.plans.features.table import FEATURE_SCHEMA, HelperTables, build_features, export_features
 from staywise.plans.reports.baseline import report_baseline
 from staywise.plans.reports.crosstabs import report_positivity, report_sanity
-from staywise.session import concurrently, literal_table, scratch_folder
+from staywise.session import concurrently, counted, literal_table, scratch_folder
 from staywise.sources.batches import BatchTable
 from staywise.sources.csv import read_csv, replace_csv
 from staywise.sources.tables import Source, replace_table
@@ -27,8 +29,14 @@ from staywise.sources.tables import Source, replace_table
 logger = logging.getLogger(__name__)
 
 MANIFEST_SCHEMA = "stage string, stage_no int, row_count bigint, finished_in_run int, inputs string"
+GRID_KINDS = {"binary_effect_grid": "binary", "continuous_effect_grid": "continuous"}
 
-Stage = Callable[[str], DataFrame]
+
+class Step(NamedTuple):
+    """Stages that are made together. `build` takes those that are due, stores them and returns their row counts."""
+
+    stages: list[str]
+    build: Callable[[list[str]], dict[str, int]]
 
 
 class Study:
@@ -60,7 +68,7 @@ class Study:
     def run(self, stop_after: str | None = None) -> DataFrame:
         """Run the unfinished stages, up to and including `stop_after`, and return the manifest."""
         phases = self._phases()
-        names = [name for phase in phases for name in phase]
+        names = [name for phase in phases for step in phase for name in step.stages]
         if stop_after not in (None, *names):
             raise ValueError(f"{stop_after!r} is not one of the stages {', '.join(names)}")
         self.tables.check_schemas()
@@ -73,15 +81,16 @@ class Study:
             logger.warning("the inputs of %s have changed", ", ".join(sorted(entry.stage for entry in outdated)))
             self._record([(entry.stage, entry.stage_no, None, entry.finished_in_run, None) for entry in outdated])
 
-        def finish(stage: tuple[str, Stage]) -> None:
-            name, build = stage
-            logger.info("starting stage %s", name)
-            row_count = build(self.path(name)).count()
-            self._record([(name, names.index(name) + 1, row_count, run, inputs[name])])
-            logger.info("finished stage %s with %d rows", name, row_count)
+        def finish(step: Step) -> None:
+            stages = [name for name in step.stages if name in due]
+            logger.info("starting stage %s", " and ".join(stages))
+            row_counts = step.build(stages)
+            self._record([(name, names.index(name) + 1, row_counts[name], run, inputs[name]) for name in stages])
+            for name in stages:
+                logger.info("finished stage %s with %d rows", name, row_counts[name])
 
         for phase in phases:
-            concurrently(self.spark, finish, [stage for stage in phase.items() if stage[0] in due])
+            concurrently(self.spark, finish, [step for step in phase if due.intersection(step.stages)])
         return self.manifest.read().where("inputs IS NOT NULL").drop("inputs")
 
     def _inputs(self, stages: list[str]) -> dict[str, str]:
@@ -101,27 +110,38 @@ class Study:
     def _record(self, entries: list[tuple]) -> None:
         self.manifest.append(literal_table(self.spark, entries, MANIFEST_SCHEMA).coalesce(1), uuid.uuid4().hex)
 
-    def _phases(self) -> list[dict[str, Stage]]:
-        """The stages in order, each taking its destination. Those of one phase need nothing from each other."""
+    def _phases(self) -> list[list[Step]]:
+        """The steps in order. Those of one phase need nothing from each other."""
         tables, config = self.tables, self.config
         return [
-            {
-                "icd10_code_table": lambda path: store_version_10_codes(tables, path),
-                "code_status_table": lambda path: store_code_status(tables, path),
-            },
-            {"comorbidity_table": self._comorbidities},
-            {"stay_feature_table": self._features},
-            {"sepsis_cohort": self._cohort},
-            {"analysis_table": self._prepare_analysis},
-            {
-                "binary_effect_grid": lambda path: self._grid("binary", path),
-                "continuous_effect_grid": lambda path: self._grid("continuous", path),
-                "table_one": lambda path: report_baseline(self._members(), path),
-                "positivity_table": lambda path: report_positivity(self._members(), path, config),
-                "sanity_table": lambda path: report_sanity(self._members(), path, config),
-            },
+            [
+                self._table_step("icd10_code_table", lambda *output: store_version_10_codes(tables, *output)),
+                self._table_step("code_status_table", lambda *output: store_code_status(tables, *output)),
+            ],
+            [self._table_step("comorbidity_table", self._comorbidities)],
+            [self._table_step("stay_feature_table", self._features)],
+            [self._table_step("sepsis_cohort", self._cohort)],
+            [self._table_step("analysis_table", self._prepare_analysis)],
+            [
+                Step(list(GRID_KINDS), self._grids),
+                self._report_step("table_one", lambda path: report_baseline(self._members(), path)),
+                self._report_step("positivity_table", lambda path: report_positivity(self._members(), path, config)),
+                self._report_step("sanity_table", lambda path: report_sanity(self._members(), path, config)),
+            ],
         ]
 
+    def _table_step(self, stage: str, store: Callable[[str, Observation], DataFrame]) -> Step:
+        """A table grows with the sources, so its rows are counted as they are written rather than read again."""
+
+        def build(_: list[str]) -> dict[str, int]:
+            store(self.path(stage), written := Observation())
+            return {stage: written.get["rows"]}
+
+        return Step([stage], build)
+
+    def _report_step(self, stage: str, report: Callable[[str], DataFrame]) -> Step:
+        return Step([stage], lambda _: {stage: report(self.path(stage)).count()})
+
     def _table(self, stage: str) -> DataFrame:
         return self.spark.read.parquet(self.path(stage))
 
@@ -134,23 +154,26 @@ class Study:
     def _members(self) -> DataFrame:
         return self.cohort.select(self._analysis())
 
-    def _comorbidities(self, path: str) -> DataFrame:
-        return replace_table(build_comorbidities(self.tables, self._table("icd10_code_table")), path)
+    def _comorbidities(self, path: str, written: Observation) -> DataFrame:
+        return replace_table(counted(build_comorbidities(self.tables, self._table("icd10_code_table")), written), path)
 
-    def _features(self, path: str) -> DataFrame:
+    def _features(self, path: str, written: Observation) -> DataFrame:
         helpers = HelperTables(self._table("code_status_table"), self._table("comorbidity_table"))
-        return export_features(build_features(self.tables, helpers), path)
+        return export_features(build_features(self.tables, helpers), path, written)
 
-    def _cohort(self, path: str) -> DataFrame:
-        return export_cohort(self._export("stay_feature_table"), path, self.path("selection_report"))
+    def _cohort(self, path: str, written: Observation) -> DataFrame:
+        return export_cohort(self._export("stay_feature_table"), path, self.path("selection_report"), written)
 
-    def _prepare_analysis(self, path: str) -> DataFrame:
-        features = self._export("sepsis_cohort")
-        return replace_csv(analysis_for(self.tables, [self.cohort], list(ANALYSIS_COLUMNS), features), path)
+    def _prepare_analysis(self, path: str, written: Observation) -> DataFrame:
+        analysis = analysis_for(self.tables, [self.cohort], list(ANALYSIS_COLUMNS), self._export("sepsis_cohort"))
+        return replace_csv(counted(analysis, written), path)
 
-    def _grid(self, kind: str, path: str) -> DataFrame:
-        outcomes = self.config.outcome_names(kind)
-        return run_effect_grid(self._analysis(), path, outcomes, library=self.library, config=self.config)
+    def _grids(self, stages: list[str]) -> dict[str, int]:
+        """The grids have the same stays and propensity models, so they are estimated in one go and stored apart."""
+        stage_of = {outcome: stage for stage in stages for outcome in self.config.outcome_names(GRID_KINDS[stage])}
+        folders = {outcome: self.path(stage) for outcome, stage in stage_of.items()}
+        effects = run_effect_grid(self._analysis(), folders, list(folders), library=self.library, config=self.config)
+        return Counter(stage_of[row.outcome] for row in effects.select("outcome").collect())
 
 
 def study_run(

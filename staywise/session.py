@@ -13,7 +13,8 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -100,6 +101,14 @@ def stored(frame: DataFrame, purpose: str, *partition_by: str, options: dict[str
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def counted(frame: DataFrame, written: Observation | None) -> DataFrame:
+    """`frame`, which leaves its number of `rows` in `written`, if that is given, when it is saved.
+
+    Nothing may be sorted afterwards: Spark samples the input of a sort, and would count it twice.
+    """
+    return frame if written is None else frame.observe(written, F.count("*").alias("rows"))
+
+
 @contextlib.contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` on the executors for the length of a block. What a lost executor held is computed again."""

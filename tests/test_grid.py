@@ -65,6 +65,25 @@ def test_a_used_folder_never_returns_the_estimates_of_other_rows_or_settings(ana
     assert {tuple(row["learners"]) for row in estimate(analysis, "base")} == {("glm", "mean")}
 
 
+def test_grids_in_separate_folders_fit_a_common_stratum_once(spark, analysis, fitted, tmp_path):
+    (tmp_path / "risk_ranges.csv").write_text("min,max\n0,1\n")
+    settings = {"library": "regression", "config": StudyConfig(str(tmp_path))}
+    gaps = {name: F.when(F.col("stay_id") % 7 > 0, F.col(name)) for name in ("sofa", "free_days_rrt_28")}
+    stays = analysis.withColumns(gaps).union(analysis.where("stay_id % 5 = 0"))
+    outcomes = {"deaths": ["mortality_in"], "days": ["free_days_mv_28", "free_days_rrt_28"]}
+    folders = {outcome: str(tmp_path / name) for name, own in outcomes.items() for outcome in own}
+    together = grid.run_effect_grid(stays, folders, list(folders), **settings).toArrow().to_pylist()
+    assert len(fitted) == len(set(fitted)) == 2
+
+    for name, own in outcomes.items():
+        assert sorted(path.name for path in (tmp_path / name / "main").glob("[!.]*")) == own
+        fitted.clear()
+        saved = grid.run_effect_grid(stays, str(tmp_path / name), own, **settings).toArrow()
+        assert not fitted
+        assert_same_rows(saved, [row for row in together if row["outcome"] in own])
+        assert_same_rows(saved, grid.run_effect_grid(stays, str(tmp_path / f"{name}-alone"), own, **settings).toArrow())
+
+
 def test_a_stopped_grid_keeps_its_finished_strata(analysis, estimate, fitted, monkeypatch):
     fit = grid.estimate_effects
 

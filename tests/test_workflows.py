@@ -12,6 +12,7 @@ import pytest
 
 from staywise.cli import DESTINATIONS, all_jobs, main
 from staywise.config import StudyConfig
+from staywise.operators.skew import HotKeys
 from staywise.plans import study
 from staywise.plans.cohort.exports import sepsis_cohort
 from staywise.plans.cohort.release import cohort_release_merge, cohort_store, current_members, merge_release
@@ -78,6 +79,21 @@ def test_changed_sources_are_not_taken_for_finished(spark, tmp_path):
     assert run(2, "code_status_table") == {"icd10_code_table": (0, 2), "code_status_table": (2, 2)}
 
 
+@pytest.mark.parametrize(("n_septic", "n_analysed"), [(3, 2), (0, 0)])
+def test_stages_are_counted_without_reading_them_again(spark, many_files, monkeypatch, tmp_path, n_septic, n_analysed):
+    stays = [stay(1), stay(1), stay(2, first_careunit="two\nlines"), stay(3), stay(4, los_icu=None)]
+    first_days = [septic(1), septic(2), septic(3, oasis_prob=None)][:n_septic]
+    codes = [{"hadm_id": 1, "icd_code": code, "icd_version": 10} for code in ("I10", "I10", None)]
+    source = write_source(tmp_path / "source", icustay_detail=stays, stay_first_day=first_days, diagnoses_icd=codes)
+    monkeypatch.setattr(type(spark.range(0)), "count", None)
+    manifest = study.Study(spark, source, str(tmp_path / "output")).run("analysis_table")
+    counts = [row.row_count for row in manifest.orderBy("stage_no").collect()]
+    # Each copy of the repeated stay meets both of its rows in the code status table.
+    assert counts == [1, 5, 4, 6, n_septic, n_analysed]
+    exports = ["stay_feature_table", "sepsis_cohort", "analysis_table"]
+    assert counts[3:] == [len(csv_rows(tmp_path / "output" / name)) for name in exports]
+
+
 def test_changed_settings_repeat_only_the_stages_that_use_them(spark, small, finished, tmp_path):
     (tmp_path / "risk_ranges.csv").write_text("min,max\n0,1\n")
     output = shutil.copytree(finished, tmp_path / "output")
@@ -272,6 +288,33 @@ def test_a_delivery_rewrites_only_the_stays_it_touches(spark, small, tmp_path):
     assert 0 < rewritten == stored.where("refreshed").count() < stored.count() / 4
 
 
+def test_a_delivery_does_not_scan_the_history_to_count_it(spark, both_plans, monkeypatch, tmp_path):
+    stays = [stay(1), stay(1), stay(2, hadm_id=None), stay(3), stay(4, hadm_id=3), stay(5)]
+    doses = [{"stay_id": number, "itemid": 225158, "amount": 10.0} for number in [1] * 9 + [2, None]]
+    results = [{"hadm_id": number, "itemid": 50909, "valuenum": 4.0} for number in (3, 3, None)]
+    entries = [{"stay_id": 2, "itemid": 223758, "charttime": at(hours=1), "value": "DNR"}]
+    entries += [{"stay_id": 2, "itemid": 223758, "charttime": at()}]
+    events = {"inputevents": doses, "labevents": results, "chartevents": entries}
+    store = feature_store(spark, str(tmp_path / "features"))
+    load_features(store, Source(spark, write_source(tmp_path / "before", icustay_detail=stays)))
+    # The dose of stay 5 is in no delivery, so it must not reach the store.
+    history = events | {"inputevents": [*doses, doses[0] | {"stay_id": 5}]}
+    tables = Source(spark, write_source(tmp_path / "after", icustay_detail=stays, **history))
+    measured, measure = [], HotKeys.of
+    monkeypatch.setattr(HotKeys, "of", lambda rows, keys: measured.extend(rows.inputFiles()) or measure(rows, keys))
+
+    assert apply_delivery(store, tables, Source(spark, write_source(tmp_path / "delivery", **events)), "week-2")
+    assert [path for path in measured if Path(path).stem in DELIVERED_TABLES] == []
+    found = store.read().select("stay_id", "fluids_volume", "cortisol_min", "first_code", "last_code", "refreshed")
+    assert found.orderBy("stay_id").collect() == [
+        *[(1, 90, None, None, None, True)] * 2,
+        (2, 10, None, None, "DNR", True),
+        (3, None, 4, None, None, True),
+        (4, None, 4, None, None, True),
+        (5, None, None, None, None, False),
+    ]
+
+
 def test_a_release_inserts_updates_and_deletes_patients(spark, tmp_path):
     stays = [stay(number, icu_intime=at(days=-400)) for number in (11, 12, 13)]
     stays += [stay(1, subject_id=11), stay(2, subject_id=12, race="OTHER"), stay(23, subject_id=13), stay(14)]
